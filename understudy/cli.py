@@ -1,0 +1,149 @@
+"""The command line: ``python -m understudy <command> ...``."""
+
+import argparse
+import json
+import logging
+import os
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from understudy.jobs.catalog_copy import anonymize_namespace
+from understudy.jobs.database import anonymize_database
+from understudy.jobs.document_store import anonymize_document_store
+from understudy.jobs.live_database import anonymize_in_place
+from understudy.jobs.settings import SECRET_VARIABLE, Passes, Settings
+from understudy.operators.cells import COLUMN_KEY
+from understudy.operators.detection import classify_tables
+from understudy.plans.policy import Policy
+from understudy.plans.rules import DEFAULT_RULES, DetectionRules
+from understudy.session import build_session
+from understudy.sources.jdbc import ConnectionSettings, SqlDatabase
+from understudy.sources.lexicon import DEFAULT_LOCALE, Lexicon
+from understudy.sources.parquet import LEXICON_TABLE, ParquetFolder
+
+_MOST_PRINTED_ROWS = 1000
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if "secret" in arguments and not arguments.secret:
+        parser.error(f"give --secret or set {SECRET_VARIABLE}")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
+    detecting = argparse.ArgumentParser(add_help=False)
+    detecting.add_argument(
+        "--sample-size",
+        type=int,
+        default=DEFAULT_RULES.sample_size,
+        help="distinct values to sample per column (default: %(default)s)",
+    )
+    detecting.add_argument(
+        "--lexicon",
+        help="Parquet table of word, kind and locale (default: name_lexicon.parquet in a source"
+        " folder, else a short built-in list)",
+    )
+    rewriting = argparse.ArgumentParser(add_help=False, parents=[detecting])
+    rewriting.add_argument(
+        "--secret",
+        default=os.environ.get(SECRET_VARIABLE),
+        help=f"keys the pseudonyms; prefer ${SECRET_VARIABLE}, which process lists do not show",
+    )
+    rewriting.add_argument(
+        "--locale", default=DEFAULT_LOCALE, help="locale of invented names (default: %(default)s)"
+    )
+    tabular = argparse.ArgumentParser(add_help=False, parents=[rewriting])
+    tabular.add_argument("--policy", help="YAML file of column rules that override detection")
+    tabular.add_argument("--passes", choices=[p.value for p in Passes], default=Passes.BOTH.value)
+
+    parser = argparse.ArgumentParser(prog="understudy", description="Pseudonymize personal data.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run, options: argparse.ArgumentParser, **places: str):
+        command = commands.add_parser(name, parents=[options], help=run.__doc__)
+        command.set_defaults(run=run)
+        for place, meaning in places.items():
+            command.add_argument(f"--{place}", required=True, help=meaning)
+        return command
+
+    tables, new_folder = "folder of <table>.parquet", "folder to create"
+    add("detect", _detect, detecting, source=tables)
+    add("database", _database, tabular, source=tables, target=new_folder)
+    lines = "Parquet table of line_id, collection_name and body"
+    add("documents", _documents, rewriting, source=lines, target=new_folder)
+    add("catalog", _catalog, tabular, source="namespace", target="namespace").add_argument(
+        "--text-column",
+        action="append",
+        metavar="TABLE.COLUMN",
+        help="a column that holds prose; repeatable (default: by length)",
+    )
+    add("live", _live, tabular).add_argument("--key", default="id", help="primary key column")
+    return parser
+
+
+def _detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """show which columns of a folder of tables hold personal data"""
+    tables = ParquetFolder(spark, arguments.source).discover().tables
+    rules = DetectionRules(sample_size=arguments.sample_size)
+    classes = classify_tables(tables, _lexicon(spark, arguments), rules)
+    classes.orderBy(*COLUMN_KEY).show(sum(len(t.columns) for t in tables.values()), truncate=False)
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """anonymize a folder of tables into a new one, resuming a stopped run"""
+    database = ParquetFolder(spark, arguments.source).discover()
+    result = anonymize_database(database, arguments.target, _settings(spark, arguments))
+    print(json.dumps(result.report, indent=2, ensure_ascii=False))
+
+
+def _documents(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """anonymize the JSON export of a document store"""
+    lines = spark.read.parquet(arguments.source)
+    result = anonymize_document_store(lines, arguments.target, _settings(spark, arguments))
+    result.report().orderBy("collection_name", "path").show(_MOST_PRINTED_ROWS, truncate=False)
+    print(f"{result.quarantine().count()} lines quarantined; the report is in {result.state}")
+
+
+def _catalog(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """copy a catalog namespace into an anonymized twin"""
+    text_columns = arguments.text_column and [tuple(c.split(".", 1)) for c in arguments.text_column]
+    settings = _settings(spark, arguments)
+    written = anonymize_namespace(spark, arguments.source, arguments.target, settings, text_columns)
+    written.show(_MOST_PRINTED_ROWS, truncate=False)
+
+
+def _live(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """anonymize in place the SQL database that the environment names"""
+    database = SqlDatabase(spark, ConnectionSettings.from_environment())
+    updated = anonymize_in_place(database, _settings(spark, arguments), arguments.key)
+    print(json.dumps({"updated_rows": updated}, indent=2, ensure_ascii=False))
+
+
+def _settings(spark: SparkSession, arguments: argparse.Namespace) -> Settings:
+    policy_file = getattr(arguments, "policy", None)
+    return Settings(
+        arguments.secret,
+        _lexicon(spark, arguments),
+        arguments.locale,
+        DetectionRules(sample_size=arguments.sample_size),
+        Policy.load(spark, policy_file) if policy_file else Policy(),
+        Passes(getattr(arguments, "passes", Passes.BOTH.value)),
+    )
+
+
+def _lexicon(spark: SparkSession, arguments: argparse.Namespace) -> Lexicon:
+    if arguments.lexicon:
+        return Lexicon.from_table(spark.read.parquet(arguments.lexicon))
+    if arguments.run in (_detect, _database, _documents):
+        source = arguments.source.rstrip("/")
+        place = os.path.dirname(source) or "." if arguments.run is _documents else source
+        folder = ParquetFolder(spark, place)
+        if LEXICON_TABLE in folder.names():
+            return Lexicon.from_table(folder.table(LEXICON_TABLE))
+    return Lexicon.built_in()

@@ -1,0 +1,130 @@
+"""Rewrite one table once, and derive everything that a run wants to know from that one result."""
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from understudy.functions import segments
+from understudy.functions.expressions import quoted
+from understudy.functions.routing import KEPT, REPLACED, SCRUBBED
+from understudy.operators.frames import spread
+from understudy.operators.reports import ORIGINAL_KEY
+from understudy.operators.rewriting import Anonymizer, trace, trace_name
+from understudy.plans.treatments import Treatments
+from understudy.sources.database import Database
+from understudy.sources.workspace import Scratch
+
+_ROUTES = (REPLACED, SCRUBBED, KEPT)
+COLUMN_COUNTS = ("cells", *_ROUTES, "changed_cells")
+
+_REPLACEMENT = "struct<stage: string, pii_type: string, original: string, pseudonym: string>"
+_MASK = "struct<column_name: string, n_spans: int, masked: string>"
+
+
+class TablePass:
+    """The result of rewriting a table, held in ``scratch``.
+
+    Searching prose costs far more than reading its result again, so it is done once. The counts are
+    observed during that same pass.
+
+    Attributes:
+        n_rows: the table's rows.
+        changed_rows: the rows in which at least one cell changed.
+        columns: the ``COLUMN_COUNTS`` of each treated column.
+    """
+
+    def __init__(
+        self,
+        database: Database,
+        name: str,
+        treatments: Treatments,
+        anonymizer: Anonymizer,
+        scratch: Scratch,
+        with_masks: bool = False,
+    ):
+        table, key = database.tables[name], database.row_key(name)
+        self._name = name
+        self._key = [quoted(column) for column in key]
+        self._all_columns = [quoted(column) for column in table.columns]
+        self._treated_columns = [quoted(column) for column in treatments]
+        self._pseudonyms = anonymizer.pseudonyms
+
+        observation = Observation()
+        traced = anonymizer.traced(spread(table), treatments, key)
+        self._work = scratch.stage(
+            traced.observe(observation, *_measures(treatments)).select(
+                *self._all_columns,
+                _replacements(treatments).alias("_replacements"),
+                _masks(treatments if with_masks else {}).alias("_masks"),
+            )
+        )
+        observed = observation.get
+        self.n_rows = observed["n_rows"]
+        self.changed_rows = observed["changed_rows"]
+        self.columns = {
+            column: {count: observed[f"{count}_{i}"] for count in COLUMN_COUNTS}
+            for i, column in enumerate(treatments)
+        }
+
+    def rows(self) -> DataFrame:
+        """The anonymized table, in the source's schema."""
+        return self._work.select(*self._all_columns)
+
+    def fingerprints(self) -> DataFrame:
+        """Keyed hashes of the distinct originals: enough to count them, and safe to store."""
+        digest = self._pseudonyms.digest("fingerprint", F.col("original"))
+        originals = self._work.select(F.inline("_replacements")).select(*ORIGINAL_KEY).distinct()
+        return originals.select("pii_type", F.substring(digest, 1, 32).alias("fingerprint"))
+
+    def mapping(self) -> DataFrame:
+        """Each original with the pseudonym that was written for it, and how often."""
+        return (
+            self._work.select(F.inline("_replacements"))
+            .groupBy(*ORIGINAL_KEY, "pseudonym")
+            .agg(F.count("*").alias("occurrences"))
+        )
+
+    def review(self) -> DataFrame:
+        """The non-null treated cells with ``n_spans``, ``masked`` and ``new_value``."""
+        values = F.array(*self._treated_columns).cast("array<string>")
+        return (
+            self._work.select("*", F.posexplode("_masks").alias("_position", "_mask"))
+            .select(
+                F.lit(self._name).alias("table_name"),
+                *self._key,
+                "_mask.*",
+                F.get(values, "_position").alias("new_value"),
+            )
+            .where("new_value IS NOT NULL")
+        )
+
+
+def _measures(treatments: Treatments) -> list[Column]:
+    measures, changes = ["count(*) AS n_rows"], ["false"]
+    for i, name in enumerate(treatments):
+        original, route = (quoted(trace_name(name, part)) for part in ("original", "route"))
+        changes.append(f"{quoted(name)} != {original}")
+        measures.append(f"count({original}) AS cells_{i}")
+        measures.append(f"count_if({changes[-1]}) AS changed_cells_{i}")
+        measures.extend(f"count_if({route} = '{way}') AS {way}_{i}" for way in _ROUTES)
+    measures.append(f"count_if({' OR '.join(changes)}) AS changed_rows")
+    return [F.expr(measure) for measure in measures]
+
+
+def _replacements(treatments: Treatments) -> Column:
+    per_column = [
+        segments.replacements(trace(name, "segments"), trace(name, "written"))
+        for name in treatments
+    ]
+    return F.flatten(F.array_compact(F.array(*per_column).cast(f"array<array<{_REPLACEMENT}>>")))
+
+
+def _masks(treatments: Treatments) -> Column:
+    per_column = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            segments.span_count(trace(name, "segments")).alias("n_spans"),
+            segments.masked(trace(name, "segments")).alias("masked"),
+        )
+        for name in treatments
+    ]
+    return F.array(*per_column).cast(f"array<{_MASK}>")

@@ -1,0 +1,135 @@
+"""Parquet tables that change by whole commits, for a single writer at a time.
+
+A commit is a folder that is written under a hidden name and then renamed, so readers see all of it
+or nothing. It carries a label, and committing a label again does nothing: that makes retried jobs
+and replayed micro-batches harmless. Nothing is ever deleted, so earlier versions remain as backups.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from understudy.functions.expressions import column
+from understudy.sources.files import Files, OwnFolder
+
+
+class Commit(NamedTuple):
+    """A snapshot holds the whole table; any other commit adds rows to it."""
+
+    number: int
+    is_snapshot: bool
+    label: str
+
+    @classmethod
+    def from_folder_name(cls, name: str) -> "Commit":
+        """The inverse of ``folder_name``."""
+        number, kind, label = name.split("-", 2)
+        return cls(int(number), kind == "snapshot", unquote(label))
+
+    def folder_name(self) -> str:
+        """A name that sorts in commit order."""
+        kind = "snapshot" if self.is_snapshot else "append"
+        return f"{self.number:010d}-{kind}-{quote(self.label, safe='')}"
+
+
+class CommittedTable:
+    """A table that is the latest snapshot and the rows appended since."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._files = Files(spark)
+
+    def commits(self) -> list[Commit]:
+        """All commits, oldest first."""
+        return [Commit.from_folder_name(name) for name in self._files.names(self.path)]
+
+    def current_commits(self) -> list[Commit]:
+        """The latest snapshot, if there is one, and the commits after it."""
+        commits = self.commits()
+        start = max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0)
+        return commits[start:]
+
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """The current rows, or those of the given commits."""
+        chosen = self.current_commits() if commits is None else commits
+        if not chosen:
+            raise FileNotFoundError(f"nothing has been committed to {self.path}")
+        return self.spark.read.parquet(*(f"{self.path}/{c.folder_name()}" for c in chosen))
+
+    def commit(self, label: str, rows: DataFrame, snapshot: bool = False) -> bool:
+        """Append ``rows``, or make them the whole table. False if the label was used before."""
+        commits = self.commits()
+        if any(commit.label == label for commit in commits):
+            return False
+        name = Commit(commits[-1].number + 1 if commits else 1, snapshot, label).folder_name()
+        pending = OwnFolder(self.spark, self.path, "_pending")
+        try:
+            rows.write.parquet(f"{pending.path}/rows")
+            pending.publish(f"{pending.path}/rows", f"{self.path}/{name}")
+        finally:
+            pending.remove()
+        return True
+
+    def without_stored_keys(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose key the table does not hold yet.
+
+        Only the stored key column is read, and only from row groups in the range of the new keys.
+        """
+        if not self.commits():
+            return rows
+        lowest, highest = rows.agg(F.min(column(key)), F.max(column(key))).first()
+        stored = self.read().select(column(key)).where(column(key).between(lowest, highest))
+        return rows.join(stored, [key], "left_anti").select(*map(column, rows.columns))
+
+
+class MergedTable:
+    """A table with one row per key, into which new rows are merged.
+
+    A commit normally stores just the new rows, and reading merges them in, so its cost does not
+    grow with the table. Every ``snapshot_every``-th commit stores the merged table instead.
+
+    Args:
+        merge: reduces rows to one per key. Merging in any order or grouping must give the same.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        snapshot_every: int,
+    ):
+        self.stored = CommittedTable(spark, path)
+        self._key = list(key)
+        self._merge = merge
+        self._snapshot_every = snapshot_every
+
+    def add(self, label: str, rows: DataFrame) -> bool:
+        """Merge in rows with distinct keys, all or none. False if the label was added before."""
+        current = self.stored.current_commits()
+        if not current:
+            return self.stored.commit(label, rows, snapshot=True)
+        if len(current) < self._snapshot_every:
+            return self.stored.commit(label, rows)
+        if current[1:]:
+            rows = self.stored.read(current[1:]).unionByName(rows)
+        return self.stored.commit(label, self._merged(current[0], rows), snapshot=True)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        current = self.stored.current_commits()
+        if len(current) < 2:
+            return self.stored.read(current)
+        return self._merged(current[0], self.stored.read(current[1:]))
+
+    def _merged(self, snapshot: Commit, newer: DataFrame) -> DataFrame:
+        """Only the keys with newer rows are regrouped; the rest of the snapshot passes through."""
+        base, keys = self.stored.read([snapshot]), newer.select(*map(column, self._key))
+        touched = base.join(keys, self._key, "left_semi").unionByName(newer)
+        merged = base.join(keys, self._key, "left_anti").unionByName(self._merge(touched))
+        return merged.select(*map(column, base.columns))
