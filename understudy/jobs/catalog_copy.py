@@ -11,7 +11,7 @@ from understudy.jobs.settings import Settings
 from understudy.operators.frames import small_frame, spread
 from understudy.operators.rewriting import Anonymizer, trace
 from understudy.plans.treatments import Treatments
-from understudy.sources.catalog import open_namespace
+from understudy.sources.catalog import open_namespace, same_namespace
 from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch
 
@@ -30,7 +30,7 @@ def anonymize_namespace(
     """
     database = open_namespace(spark, source, text_columns)
     spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": target})
-    if spark.catalog.getDatabase(source) == spark.catalog.getDatabase(target):
+    if same_namespace(spark, source, target):
         raise ValueError("the target namespace must differ from the source")
     plan = settings.plan(database)
     to_do = settings.passes.part_of(plan)

@@ -21,7 +21,7 @@ def anonymize_csv(
     schema: StructType,
     treatments: Treatments,
     anonymizer: Anonymizer,
-    line_end: str = "\n",
+    source_line_end: str = "\n",
     review: Sequence[str] = (),
 ) -> None:
     """Read the CSV files in ``source`` by ``schema`` and write them anonymized to ``target``.
@@ -32,7 +32,7 @@ def anonymize_csv(
     """
     unreadable = F.col(UNREADABLE)
     with Scratch(spark) as scratch:
-        records = scratch.stage(read_csv(spark, source, schema, line_end))
+        records = scratch.stage(read_csv(spark, source, schema, source_line_end))
         rejected = records.where(unreadable.isNotNull()).select(unreadable.alias("record"))
         rejected.write.json(f"{target}.quarantine")
 
@@ -40,4 +40,4 @@ def anonymize_csv(
         rewritten = anonymizer.table(readable, treatments, schema.names[:1], masked=review)
         if review:
             rewritten = store(rewritten, f"{target}.review")
-        write_csv(rewritten.select(*map(quoted, schema.names)), target, line_end)
+        write_csv(rewritten.select(*map(quoted, schema.names)), target)

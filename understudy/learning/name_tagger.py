@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.characters import DIGIT, SPACE, word_shape
-from understudy.functions.expressions import column, running_totals
+from understudy.functions.expressions import column, let, running_totals
 from understudy.functions.patterns import NAME
 from understudy.learning.annotations import person_offsets
 from understudy.sources.files import Files
@@ -90,18 +90,6 @@ class NameTagger:
 
     def find(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``segments`` of the column ``text``, whose spans are the names found."""
-        weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>")
-        # HashingTF finds a term's slot with the same MurmurHash3 as the SQL function hash.
-        slots = ", ".join(f"pmod(hash({term}), {_SLOTS})" for term in _feature_hashes())
-        is_name = F.transform(
-            F.expr(f"transform(_tokens, (token, i) -> array({slots}))"),
-            lambda of_token: F.aggregate(
-                of_token,
-                F.lit(self.intercept),
-                lambda score, slot: score + F.get(weights, slot),
-                lambda score: score > 0,
-            ),
-        )
         # A hyphen, comma or digit belongs to a name only between two of its words.
         inside = F.expr(
             "transform(_is_name, (is_name, i) -> is_name AND (upper(left(_shape[i], 1)) = 'A'"
@@ -110,12 +98,27 @@ class NameTagger:
         parts = segments.join_tokens(F.col("_tokens"), F.col("_gaps"), F.col("_inside"), STAGE, NAME)
         return (
             _tokenized(rows, column(text))
-            .withColumn("_is_name", is_name)
+            .withColumn("_is_name", self._verdicts())
             .withColumn("_inside", inside)
             .withColumn("segments", parts)
             .drop(*_WORKING_COLUMNS)
         )
 
+    def _verdicts(self) -> Column:
+        """For each token, whether its score is positive."""
+        # HashingTF finds a term's slot with the same MurmurHash3 as the SQL function hash.
+        slots = ", ".join(f"pmod(hash({term}), {_SLOTS})" for term in _feature_hashes())
+        slots_per_token = F.expr(f"transform(_tokens, (token, i) -> array({slots}))")
+
+        def is_name(of_token: Column, weights: Column) -> Column:
+            start = F.lit(self.intercept)
+            return F.aggregate(of_token, start, lambda score, at: score + F.get(weights, at)) > 0
+
+        return let(
+            F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>"),
+            lambda weights: F.transform(slots_per_token, lambda token: is_name(token, weights)),
+        )
+
 
 def _tokenized(rows: DataFrame, text: Column) -> DataFrame:
     def shape(token: Column, gap: Column) -> Column:

@@ -91,13 +91,9 @@ def first_mappings(
         # The literal bound lets every task keep just its own first rows before the shuffle.
         .where(F.col("sample_rank") <= max(_SAMPLE_SIZES.values()))
         .where(F.col("sample_rank") <= quota)
-        .select(
-            "pii_type",
-            "sample_rank",
-            F.when(F.lit(show_originals), original).alias("original"),
-            "first_seen",
-            pseudonyms.pseudonym(F.col("pii_type"), original).alias("pseudonym"),
-        )
+        .withColumn("pseudonym", pseudonyms.pseudonym(F.col("pii_type"), original))
+        .withColumn("original", F.when(F.lit(show_originals), original))
+        .select("pii_type", "sample_rank", "original", "first_seen", "pseudonym")
     )
 
 

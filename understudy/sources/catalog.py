@@ -14,6 +14,12 @@ def base_table_names(spark: SparkSession, namespace: str) -> list[str]:
     return sorted(t.name for t in listed if not t.isTemporary and t.tableType != "VIEW")
 
 
+def same_namespace(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two names, however qualified or capitalized, mean one existing namespace."""
+    a, b = spark.catalog.getDatabase(one), spark.catalog.getDatabase(other)
+    return (a.catalog, a.name.lower()) == (b.catalog, b.name.lower())
+
+
 def open_namespace(
     spark: SparkSession, namespace: str, text_columns: Iterable[tuple[str, str]] | None = None
 ) -> Database:

@@ -21,11 +21,15 @@ _FORMAT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, line_end: str = "\n") -> None:
-    """Write ``rows`` as a new folder of CSV files."""
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` as a new folder of CSV files.
+
+    Records always end in a line feed: under any other line end, Spark's writer would also rewrite
+    the line feeds inside values.
+    """
     rows.write.options(
         **_FORMAT,
-        lineSep=line_end,
+        lineSep="\n",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     ).csv(path)
@@ -42,6 +46,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str =
             **_FORMAT,
             # Naming the line end keeps the parser from rewriting line breaks inside values.
             lineSep=line_end,
+            # Left unset, this is the NUL character, which the parser then drops from values.
+            charToEscapeQuoteEscaping='"',
             enforceSchema=False,
             columnNameOfCorruptRecord=UNREADABLE,
             # Empty fields are null under any marker; under the default one, "" would be too.
