@@ -4,7 +4,6 @@ import hmac
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import ARABIC_DIGITS
 from tests.support.samples import LEXICON, SECRET, final_plan, in_order, texts
@@ -12,12 +11,12 @@ from understudy.functions.pseudonyms import NameWords, Pseudonymizer
 
 
 def replace(spark, pseudonyms, pii_type, values):
-    return in_order(texts(spark, values), pseudonyms.cell(pii_type, F.col("text")))
+    return in_order(texts(spark, values), pseudonyms.cell(pii_type, "text"))
 
 
 @pytest.mark.parametrize("secret", ["k", "long secret é " * 10])
 def test_digest_is_standard_hmac(spark, secret):
-    (digest,) = in_order(texts(spark, ["Inês"]), Pseudonymizer(secret).digest("name", F.col("text")))
+    (digest,) = in_order(texts(spark, ["Inês"]), Pseudonymizer(secret).digest("name", "text"))
     assert digest == hmac.new(secret.encode(), "name:Inês".encode(), "sha256").hexdigest()
 
 
@@ -48,7 +47,7 @@ def test_pseudonyms_have_the_form_of_their_type(spark, pseudonyms):
     assert name.split(" ")[-1] in LEXICON.words("family")
     padded, bare = replace(spark, pseudonyms, "email", [" É @@ x\n", "É @@ x"])
     assert padded == bare
-    assert re.fullmatch(r"[a-z]+\.[a-z]+@example\.com", bare)
+    assert re.fullmatch(r"user\.[0-9a-f]{28}@example\.com", bare)
     numbers = ["+351 961 234 567", "+351-961-234-567", "(21) 3456 7890 ext. 1", ARABIC_DIGITS]
     for old, new in zip(numbers, replace(spark, pseudonyms, "phone", numbers), strict=True):
         assert new != old
@@ -62,19 +61,15 @@ def test_a_name_is_never_its_own_pseudonym(spark):
 
 
 def test_many_names_and_emails_do_not_collide(spark, pseudonyms):
-    original = F.col("id").cast("string")
-    distinct = spark.range(200_000).select(
-        F.count_distinct(pseudonyms.name(original)), F.count_distinct(pseudonyms.email(original))
-    )
+    drawn = (pseudonyms.name("string(id)"), pseudonyms.email("string(id)"))
+    distinct = spark.range(200_000).selectExpr(*(f"count(DISTINCT {new})" for new in drawn))
     assert distinct.first() == (200_000, 200_000)
 
 
 def test_phone_keys_are_a_permutation_where_random_digits_collide(spark, pseudonyms):
-    original = F.format_string("%08d", "id")
-    drawn = spark.range(60_000).select(
-        original.alias("old"),
-        pseudonyms.phone_key(original).alias("key"),
-        pseudonyms.phone(original).alias("random"),
+    numbers = spark.range(60_000).selectExpr("format_string('%08d', id) AS old")
+    drawn = numbers.selectExpr(
+        "old", f"{pseudonyms.phone_key('old')} AS key", f"{pseudonyms.phone('old')} AS random"
     )
     keys, random_digits, fixed_points = drawn.selectExpr(
         "count(DISTINCT key)", "count(DISTINCT random)", "count_if(key = old)"
@@ -84,8 +79,8 @@ def test_phone_keys_are_a_permutation_where_random_digits_collide(spark, pseudon
 
 
 def test_replacing_needs_no_shuffle_or_python_and_hides_the_key(spark, pseudonyms):
-    value = F.col("id").cast("string")
-    replaced = spark.range(9).select(*(pseudonyms.cell(t, value) for t in ("name", "email", "phone")))
+    new = (f"{pseudonyms.cell(kind, 'string(id)')} AS {kind}" for kind in ("name", "email", "phone"))
+    replaced = spark.range(9).selectExpr(*new)
     plan = final_plan(replaced)
     assert "Exchange" not in plan
     assert "Python" not in plan
@@ -98,4 +93,4 @@ def test_bad_settings_are_refused(pseudonyms, spark):
     with pytest.raises(ValueError, match="at least one"):
         LEXICON.name_words("xx_XX")
     with pytest.raises(ValueError, match="unknown type"):
-        pseudonyms.cell("address", F.lit("x"))
+        pseudonyms.cell("address", "text")

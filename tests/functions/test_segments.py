@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import brute_force as bf
 from tests.support.awkward_rows import ACUTE, ARABIC_DIGITS, BOLD_B, NBSP
@@ -66,7 +65,7 @@ def test_random_texts_are_split_as_by_brute_force(spark, extended):
         finder, stages = SpanFinder(before=EXTENDED_RULES, after=()), bf.EXTENDED_STAGES
     else:
         finder, stages = SpanFinder(names_on_file(cells(spark, KNOWN))), bf.all_stages(KNOWN)
-    both = F.struct(segments.masked("segments"), segments.located_spans("segments"))
+    both = f"struct({segments.masked('segments')}, {segments.located_spans('segments')})"
     found = in_order(finder.find(texts(spark, values), "text"), both)
     for value, (mask, spans) in zip(values, found, strict=True):
         parts = bf.split(value, stages)

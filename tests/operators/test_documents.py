@@ -1,7 +1,6 @@
 """All documents here are made up, some of them deliberately malformed."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.samples import LEXICON, assert_same_rows, frame
 from understudy.operators import documents
@@ -54,10 +53,10 @@ def test_typed_strings_are_reached_through_structs_arrays_and_maps(spark):
     strings = StringPaths(typed.schema)
     assert strings.paths == ["a.b.x/y", "deep[][]", "m[]"]
     assert_same_rows(
-        typed.select(F.inline(strings.leaves(strings.paths))).drop("path"),
+        typed.selectExpr(f"inline({strings.leaves(strings.paths)})").drop("path"),
         [("/a.b/x~1y", "a"), ("/deep/0/0", "b"), ("/m/7", "c")],
     )
-    upper = strings.rewrite(typed, dict.fromkeys(strings.paths, F.upper))
+    upper = strings.rewrite(typed, dict.fromkeys(strings.paths, "upper({})".format))
     assert upper.dtypes == typed.dtypes
     assert upper.orderBy("id").collect() == [
         (1, ("A", 2), [["B", None], None, []], {7: "C"}),
@@ -69,4 +68,4 @@ def test_typed_strings_are_reached_through_structs_arrays_and_maps(spark):
 def test_a_path_without_a_string_is_refused(spark):
     typed = frame(spark, NESTED)
     with pytest.raises(ValueError, match="a.b.n"):
-        StringPaths(typed.schema).rewrite(typed, {"a.b.n": F.upper})
+        StringPaths(typed.schema).rewrite(typed, {"a.b.n": "upper({})".format})

@@ -39,7 +39,7 @@ def test_phrase_search_finds_every_occurrence_of_any_length(spark):
     values = ["".join(chance.choices(["a", "b", "é", " ", " ", "+", "."], k=300)) for _ in range(40)]
     starts = [(chance.choice(values), chance.randrange(250)) for _ in range(400)]
     phrases = {value[at : at + chance.choice([1, 3, 6, 55, 60, 120])] for value, at in starts}
-    index = PhraseIndex(frame(spark, "phrase string", *zip(phrases)), WORD)
+    index = PhraseIndex(frame(spark, "phrase string", *zip(phrases)), f"[{WORD}]")
     search = bf.Phrases(phrases)
     expected = [(i, v[start:end]) for i, v in enumerate(values) for start, end in search.everywhere(v)]
     assert max(len(phrase) for _, phrase in expected) == 120

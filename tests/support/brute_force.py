@@ -5,6 +5,7 @@ import hmac
 import json
 from collections import defaultdict
 from functools import cache, cached_property
+from itertools import count
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -253,11 +254,11 @@ class Pseudonyms:
             return choices[int.from_bytes(mixed.digest(), signed=True) % len(choices)]
 
         if pii_type == "email":
-            letters = digest.translate(str.maketrans("0123456789", "ilmnorstuv"))
-            return f"{letters[:12]}.{letters[12:28]}@example.com"
+            return f"user.{digest[:28]}@example.com"
         if pii_type == "name":
             return " ".join(draw(i, choices) for i, choices in enumerate(self.places, start=1))
-        return "".join(draw(i, "0123456789") if c.isdecimal() else c for i, c in enumerate(original))
+        places = count(1)
+        return "".join(draw(next(places), "0123456789") if c.isdecimal() else c for c in original)
 
     def text(self, parts):
         return parts and "".join(self.of(p.pii_type, p.text) if p.pii_type else p.text for p in parts)

@@ -24,9 +24,10 @@ def cells(spark, values, column="c"):
     return small_frame(spark, rows, "table_name string, column_name string, value string")
 
 
-def in_order(rows, column):
-    """One column or expression of a frame, by ascending id."""
-    return [row[1] for row in sorted(rows.select("id", column).collect(), key=lambda row: row[0])]
+def in_order(rows, expression):
+    """One SQL expression over a frame, by ascending id."""
+    found = rows.selectExpr("id", f"{expression} AS value").collect()
+    return [row.value for row in sorted(found, key=lambda row: row.id)]
 
 
 def bag(rows):

@@ -1,7 +1,6 @@
 """All examples here are made up."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.awkward_rows import PROSE
 from tests.support.samples import LEXICON, frame, in_order, texts
@@ -40,7 +39,7 @@ def test_a_saved_tagger_finds_unseen_names_by_their_context(spark, tagger, tmp_p
 
 def test_tagged_segments_join_up_to_the_text(spark, tagger):
     found = tagger.find(texts(spark, PROSE), "text")
-    assert in_order(found, F.array_join("segments.original", "")) == PROSE
+    assert in_order(found, "array_join(segments.original, '')") == PROSE
 
 
 def test_a_tagger_that_saw_no_names_finds_none(spark):
@@ -54,7 +53,7 @@ def test_a_saved_classifier_predicts_unseen_values(spark, tmp_path):
     rows += [(f"AB-{i}", []) for i in range(50)]
     EntityClassifier.train(frame(spark, EXAMPLES, *rows)).save(str(tmp_path / "model"))
     values = texts(spark, ["Zed Quill", "Zed Quill Lda", "XY-777"])
-    predicted = EntityClassifier.load(str(tmp_path / "model")).predict(values, F.col("text"))
+    predicted = EntityClassifier.load(str(tmp_path / "model")).predict(values, "text")
     assert in_order(predicted, "predicted_label") == ["PER", "ORG", "NONE"]
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,3 +22,8 @@ def for_each(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of several actions, in their order."""
+    return list(for_each(spark, actions, lambda action: action()).values())

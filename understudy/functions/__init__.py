@@ -1 +1,6 @@
-"""Column expressions. Everything here is built from Spark's own functions and runs in the JVM."""
+"""Spark SQL expressions, made of built-in functions and evaluated in the JVM.
+
+They take and return SQL text, for ``selectExpr``, ``where`` or ``F.expr``; a column name is an
+expression too. Scrubbing one column takes hundreds of expression nodes. As text they reach the JVM
+in one call, where the ``Column`` API would spend seconds per table on thousands.
+"""

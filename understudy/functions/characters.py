@@ -1,7 +1,8 @@
 """Unicode-aware character classes, written for Java regular expressions, and trimming."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import re
+
+from understudy.functions.expressions import Sql, literal
 
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
@@ -22,32 +23,51 @@ NOT_AFTER_WORD = f"(?<![{WORD}\N{MATHEMATICAL BOLD CAPITAL A}])"
 NOT_BEFORE_WORD = f"(?![{WORD}])"
 
 
-def trim(value: Column | str) -> Column:
-    """Strip all Unicode white space from both ends; Spark's ``trim`` strips plain spaces only."""
-    return F.btrim(value, F.lit(WHITE_SPACE))
+def latin1_without(excluded: str) -> str:
+    """The class of all printable Latin-1 characters but the ``excluded`` ones.
 
+    Java tests such a list with one table lookup, twice as fast as ranges and categories.
+    """
+    listed = (c for c in map(chr, range(256)) if c.isprintable() and c not in excluded)
+    return f"[{re.escape(''.join(listed))}]"
 
-def fold(value: Column | str) -> Column:
-    """Trim and lower-case, for comparisons in which padding and case do not matter."""
-    return F.lower(trim(value))
+
+def has_match(value: Sql, pattern: str) -> Sql:
+    """Whether ``pattern`` matches anywhere in the value."""
+    return f"rlike({value}, {literal(pattern)})"
+
+
+def matches(value: Sql, pattern: str, group: int = 0) -> Sql:
+    """The leftmost, non-overlapping matches of ``pattern``, or one group of each."""
+    return f"regexp_extract_all({value}, {literal(pattern)}, {group})"
 
 
-def matches(value: Column | str, pattern: str) -> Column:
-    """The leftmost, non-overlapping matches of ``pattern``."""
-    return F.regexp_extract_all(value, F.lit(pattern), 0)
+def substitute(value: Sql, pattern: str, replacement: str) -> Sql:
+    """The value with every match of ``pattern`` replaced."""
+    return f"regexp_replace({value}, {literal(pattern)}, {literal(replacement)})"
+
+
+def trim(value: Sql) -> Sql:
+    """Strip all Unicode white space from both ends; Spark's ``trim`` strips plain spaces only."""
+    return f"btrim({value}, {literal(WHITE_SPACE)})"
+
+
+def fold(value: Sql) -> Sql:
+    """Trim and lower-case, for comparisons in which padding and case do not matter."""
+    return f"lower({trim(value)})"
 
 
-def words(value: Column | str) -> Column:
+def words(value: Sql) -> Sql:
     """The maximal runs without white space."""
     return matches(value, f"[^{SPACE}]+")
 
 
-def digit_count(value: Column | str) -> Column:
+def digit_count(value: Sql) -> Sql:
     """The number of decimal digits, of any script."""
-    return F.regexp_count(value, F.lit(DIGIT))
+    return f"length({substitute(value, f'[^{DIGIT}]+', '')})"
 
 
-def word_shape(value: Column | str) -> Column:
+def word_shape(value: Sql) -> Sql:
     """Each run of capitals as ``A``, of other letters as ``a`` and of digits as ``9``."""
-    shape = F.regexp_replace(value, r"[\p{L}&&\P{Lu}][\p{L}\p{M}&&\P{Lu}]*+", "a")
-    return F.regexp_replace(F.regexp_replace(shape, r"\p{Lu}[\p{Lu}\p{M}]*+", "A"), f"{DIGIT}++", "9")
+    shape = substitute(value, r"[\p{L}&&\P{Lu}][\p{L}\p{M}&&\P{Lu}]*", "a")
+    return substitute(substitute(shape, r"\p{Lu}[\p{Lu}\p{M}]*", "A"), f"{DIGIT}+", "9")

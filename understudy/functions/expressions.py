@@ -1,52 +1,74 @@
-"""Small building blocks for column expressions."""
+"""Small building blocks for SQL expressions."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
+Sql = str
 
-def quoted(name: str) -> str:
+
+def quoted(name: str) -> Sql:
     """Quote an identifier, so that dots, spaces and backticks are taken as part of it."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str) -> Column:
     """The top-level column called exactly ``name``."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
+
+
+def literal(value: str | bytes | None) -> Sql:
+    """A string or binary constant, whatever characters it holds; None is a null string."""
+    if value is None:
+        return "string(NULL)"
+    if isinstance(value, bytes):
+        return f"X'{value.hex().upper()}'"
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    # The parser would take ${...} for a variable, even inside a string.
+    return "'" + escaped.replace("${", "$\\{") + "'"
+
+
+def strings(values: Iterable[str | None]) -> Sql:
+    """An array of string constants."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
+
+
+def struct(**fields: Sql) -> Sql:
+    """A struct with the given fields."""
+    pairs = (f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({', '.join(pairs)})"
+
+
+def named(expressions: Mapping[str, Sql]) -> list[Sql]:
+    """Each expression under its name, as items of a select list."""
+    return [f"{value} AS {quoted(name)}" for name, value in expressions.items()]
+
 
+def let(variable: str, value: Sql, body: Sql) -> Sql:
+    """``body`` with ``variable`` standing for ``value``, which is evaluated once.
 
-def content_hash(fields: Iterable[StructField]) -> Column:
+    Spark does not share common subexpressions inside lambdas or conditional branches.
+    """
+    return f"transform(array({value}), {variable} -> {body})[0]"
+
+
+def content_hash(fields: Iterable[StructField]) -> Sql:
     """A 64-bit hash of some columns. Unlike a bare ``xxhash64``, it tells where the nulls are."""
     parts = []
     for field in fields:
         value = quoted(field.name)
         is_atomic = isinstance(field.dataType, AtomicType)
         parts += [f"{value} IS NULL", value if is_atomic else f"to_json(struct({value}))"]
-    return F.expr(f"xxhash64({', '.join(parts)})")
-
+    return f"xxhash64({', '.join(parts)})"
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` refers to it.
 
-    Spark does not share common subexpressions inside lambdas or conditional branches.
-    """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
-
-
-def running_totals(numbers: Column) -> Column:
+def running_totals(numbers: Sql) -> Sql:
     """Inclusive prefix sums of an integer array, in O(n log n) by doubling the stride."""
-
-    def scan(values: Column) -> Column:
-        doublings = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-        strides = F.transform(doublings, lambda step: F.pow(F.lit(2), step).cast("int"))
-        return F.aggregate(
-            strides,
-            values,
-            lambda sums, stride: F.transform(
-                sums, lambda total, i: total + F.coalesce(F.get(sums, i - stride), F.lit(0))
-            ),
-        )
-
-    return let(numbers, scan)
+    scan = """aggregate(
+        sequence(0, int(log2(greatest(array_size(_numbers), 1)))),
+        _numbers,
+        (_sums, _step) -> transform(
+            _sums, (_sum, _i) -> _sum + coalesce(get(_sums, _i - shiftleft(1, _step)), 0)))"""
+    return let("_numbers", numbers, scan)

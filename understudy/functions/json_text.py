@@ -17,6 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from understudy.functions.expressions import Sql
+
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,9 +53,9 @@ def pieces(body: Column | str) -> Column:
     return _per_document(_cut_at_strings, [(name, pa.string()) for name in names])(body)
 
 
-def string_literal(value: Column) -> Column:
+def as_json(string: Sql) -> Sql:
     """A string as JSON text; null for null."""
-    return F.when(value.isNotNull(), F.btrim(F.to_json(F.array(value)), F.lit("[]")))
+    return f"IF({string} IS NULL, NULL, btrim(to_json(array({string})), '[]'))"
 
 
 def _per_document(convert: Callable[[dict], list[tuple]], fields: list[tuple]) -> Callable:

@@ -1,8 +1,7 @@
 """The patterns that find personal data in prose, as Java regular expressions."""
 
 from dataclasses import dataclass, replace
-
-from pyspark.sql import Column
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from understudy.functions.characters import (
     AFTER_WORD,
@@ -11,11 +10,16 @@ from understudy.functions.characters import (
     NOT_AFTER_WORD,
     NOT_BEFORE_WORD,
     SPACE,
+    latin1_without,
 )
+from understudy.functions.expressions import Sql
 
 NAME, EMAIL, PHONE = "name", "email", "phone"
 PII_TYPES = (NAME, EMAIL, PHONE)
 
+# Found only in prose, by the extended rules.
+CARD, IP = "card", "ip"
+
 LONGEST_NAME = 150
 
 # Fences the spans found so far while a text is searched; see ``segments``.
@@ -36,29 +40,50 @@ STOP_WORDS = tuple(
 )
 
 
-@dataclass(frozen=True, eq=False)
-class SpanRule:
-    """One kind of span to look for in prose.
+@dataclass(frozen=True)
+class PatternRule:
+    """Finds the matches of a regular expression in prose.
 
     None of the expressions may have capturing groups or match ``MARK``.
 
     Attributes:
         stage: the rule's name, reported with each span.
-        pii_type: what its spans hold; None only shields the matches from later rules.
-        pattern: matches a span. A column gives each row its own pattern, null for none.
+        pii_type: what its spans hold.
+        pattern: matches a span.
         filler: matches text in which no span can start. Stepping over it in bulk makes the
             search several times faster, and keeps it linear on degenerate text.
-        set_aside: matches the leading part of a match, possibly all of it, that is no span.
+        set_aside: matches the leading part of a match that does not belong to the span. Where it
+            fails, the whole match is passed over.
+        needs: a substring of every match; texts without it are not searched.
     """
 
     stage: str
-    pii_type: str | None
-    pattern: str | Column
-    filler: str | Column
+    pii_type: str
+    pattern: str
+    filler: str
     set_aside: str | None = None
+    needs: str | None = None
+
+
+@dataclass(frozen=True)
+class PhraseRule:
+    """Finds each row's own phrases as whole words, leftmost and then longest.
+
+    Attributes:
+        stage: the rule's name, reported with each span.
+        pii_type: what its spans hold; None only shields the phrases from later rules.
+        phrases: an array of phrases that start with a letter; may be null or empty.
+    """
+
+    stage: str
+    pii_type: str | None
+    phrases: Sql
+
+
+SpanRule = PatternRule | PhraseRule
 
 
-def _email_rule(letters: str) -> SpanRule:
+def _email_rule(letters: str) -> PatternRule:
     """A mailbox of ``letters``, digits and ``._%+-``, an @ and a domain, as a whole word."""
     mailbox = f"{letters}0-9._%+-"
     word_boundary = f"(?:{NOT_AFTER_WORD}(?=[{letters}0-9_])|{AFTER_WORD}(?=[.%+-]))"
@@ -66,17 +91,18 @@ def _email_rule(letters: str) -> SpanRule:
     fillers = (
         f"[^@{MARK}]*[^@{MARK}{mailbox}]",  # up to the last possible mailbox before an @
         f"[{mailbox}]++(?!{domain})",  # a mailbox without a domain
-        f"[{letters}0-9_]++|[.%+-]++",  # up to the next word boundary
+        f"[{letters}0-9_]+|[.%+-]+",  # up to the next word boundary
     )
-    return SpanRule("email", EMAIL, f"{word_boundary}[{mailbox}]++{domain}", "|".join(fillers))
+    address = f"{word_boundary}(?>[{mailbox}]+){domain}"
+    return PatternRule("email", EMAIL, address, "|".join(fillers), needs="@")
 
 
 EMAILS = _email_rule("A-Za-z")
 
 # Optional country code, bracketed area code and bare area code, then three groups of three digits.
 _GAP = f"[{SPACE}-]?"
-_NO_NUMBER = f"[^+({MARK}{DIGIT}]++"
-PHONES = SpanRule(
+_NO_NUMBER = f"{latin1_without('+(' + digits)}+"
+PHONES = PatternRule(
     "phone",
     PHONE,
     pattern=(
@@ -87,29 +113,27 @@ PHONES = SpanRule(
 )
 
 # Two to four capitalized words of the Portuguese alphabet.
-_CAPITALS = "A-ZÁÀÂÃÉÊÍÓÔÕÚÇ"
-_CAPITALIZED = f"[{_CAPITALS}][a-záàâãéêíóôõúç]++"
-CAPITALIZED_RUNS = SpanRule(
+_CAPITALS = ascii_uppercase + "ÁÀÂÃÉÊÍÓÔÕÚÇ"
+_CAPITALIZED = f"[{_CAPITALS}](?>[{ascii_lowercase}áàâãéêíóôõúç]+)"
+CAPITALIZED_RUNS = PatternRule(
     "capitalized_run",
     NAME,
     pattern=f"{NOT_AFTER_WORD}{_CAPITALIZED}(?:{SPACE}++{_CAPITALIZED}){{1,3}}{NOT_BEFORE_WORD}",
-    filler=f"[^{MARK}{_CAPITALS}]++",
+    filler=f"{latin1_without(_CAPITALS)}+",
 )
 
 # A run without its leading stop words, if two words are left and they are not too long for a name.
 _LEADING_STOP_WORDS = f"(?:(?:{'|'.join(STOP_WORDS)}){SPACE}++)*+"
-_NAME_FOLLOWS = f"(?=[^{MARK}{SPACE}]++{SPACE})(?=[^{MARK}]{{1,{LONGEST_NAME}}}+{MARK})"
+_NAME_FOLLOWS = f"(?={_CAPITALIZED}{SPACE})(?=[^{MARK}]{{1,{LONGEST_NAME}}}+{MARK})"
 NEW_NAMES = replace(
-    CAPITALIZED_RUNS,
-    stage="new_name",
-    set_aside=f"{_LEADING_STOP_WORDS}{_NAME_FOLLOWS}|[^{MARK}]*+",
+    CAPITALIZED_RUNS, stage="new_name", set_aside=f"{_LEADING_STOP_WORDS}{_NAME_FOLLOWS}"
 )
 
 ACCENTED_EMAILS = _email_rule(LETTER)
 
-CARD_NUMBERS = SpanRule(
-    "card",
+CARD_NUMBERS = PatternRule(
     "card",
+    CARD,
     pattern=f"{NOT_AFTER_WORD}[0-9]{{4}}(?:[ -]?[0-9]{{4}}){{3}}{NOT_BEFORE_WORD}",
     filler=_NO_NUMBER,
 )
@@ -120,22 +144,26 @@ def _dotted_quad(number: str) -> str:
 
 
 # A dotted quad with a number above 255 is passed over whole.
-IP_ADDRESSES = SpanRule(
-    "ip",
+IP_ADDRESSES = PatternRule(
     "ip",
+    IP,
     pattern=_dotted_quad("(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"),
     filler=f"{_NO_NUMBER}|{_dotted_quad('[0-9]{1,3}')}",
 )
 
 # North American and Brazilian layouts, whose digits do not come in three groups of three.
-FOREIGN_PHONES = SpanRule(
+FOREIGN_PHONES = PatternRule(
     "foreign_phone",
     PHONE,
     pattern=(
         r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}|(?:\+55 [0-9]{2}|\([0-9]{2}\)) [0-9]{5}-[0-9]{4}"
     ),
-    filler=_NO_NUMBER,
+    filler=f"[^{MARK}+(]+",
+    needs="-",
 )
 
+# Emails go first, so that digits in a mailbox are not taken for a phone number.
+BASIC_RULES = (EMAILS, PHONES)
+
 # Cards and addresses go before PHONES, which would otherwise take some of their digits.
 EXTENDED_RULES = (ACCENTED_EMAILS, CARD_NUMBERS, IP_ADDRESSES, FOREIGN_PHONES, PHONES)

@@ -9,13 +9,10 @@ import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from understudy.functions.characters import DIGIT
-from understudy.functions.expressions import let
+from understudy.functions.characters import DIGIT, substitute
+from understudy.functions.expressions import Sql, let, literal
 from understudy.functions.patterns import EMAIL, NAME, PHONE
-from understudy.functions.values import by_type, canonical, is_replaceable
+from understudy.functions.values import PiiType, TypeIn, by_type, canonical, is_replaceable
 
 # With this many possible names, under one in 1,000 of a billion originals shares its pseudonym.
 _NAME_SPACE = 10**12
@@ -24,6 +21,8 @@ _MOST_NAME_WORDS = 16
 _SHA256_BLOCK = 64
 _FEISTEL_STEPS = 10
 
+_SEGMENT_TYPE = TypeIn("_part.pii_type")
+
 
 @dataclass(frozen=True)
 class NameWords:
@@ -48,7 +47,7 @@ class NameWords:
 class Pseudonymizer:
     """Builds the expressions that turn originals into pseudonyms under one secret.
 
-    ``name_words`` may be left out where no names are replaced.
+    ``name_words`` may be left out where no names are replaced. A null original gives null.
     """
 
     def __init__(self, secret: str, name_words: NameWords | None = None):
@@ -71,131 +70,116 @@ class Pseudonymizer:
         words_check = hashlib.sha256(repr(self._name_words).encode()).hexdigest()
         return {"secret": self.secret_check, "lexicon or locale": words_check}
 
-    def digest(self, domain: str, value: Column) -> Column:
-        """HMAC-SHA256 (RFC 2104) of ``domain:value`` in hex; null for null."""
+    def digest(self, domain: str, value: Sql) -> Sql:
+        """HMAC-SHA256 (RFC 2104) of ``domain:value`` in hex."""
         inner_pad = bytes(byte ^ 0x36 for byte in self._key) + f"{domain}:".encode()
         outer_pad = bytes(byte ^ 0x5C for byte in self._key)
-        inner = F.sha2(F.concat(F.lit(inner_pad), value.cast("binary")), 256)
-        return F.sha2(F.concat(F.lit(outer_pad), F.unhex(inner)), 256)
+        inner = f"sha2(concat({literal(inner_pad)}, binary({value})), 256)"
+        return f"sha2(concat({literal(outer_pad)}, unhex({inner})), 256)"
+
+    def fingerprint(self, original: Sql) -> Sql:
+        """128 keyed bits: enough to tell originals apart and count them, and safe to store."""
+        return f"left({self.digest('fingerprint', original)}, 32)"
 
-    def name(self, original: Column, domain: str = NAME) -> Column:
+    def name(self, original: Sql, domain: str = NAME) -> Sql:
         """An invented full name, given names first. Each ``domain`` draws independently."""
         if self._name_words is None:
-            return F.raise_error("cannot invent a name without name words").cast("string")
+            return "string(raise_error('cannot invent a name without name words'))"
         given, family = self._name_words.given, self._name_words.family
         n_given, n_family = self._name_words.layout()
 
-        def spell(seed: Column) -> Column:
-            def pick(choices: tuple[str, ...], i: Column) -> Column:
-                listed = F.split(F.lit(" ".join(choices)), " ")
-                return F.get(listed, _draw(seed, i, len(choices)))
-
-            places = F.sequence(F.lit(1), F.lit(n_given + n_family))
-            drawn = F.transform(
-                places, lambda i: F.when(i <= n_given, pick(given, i)).otherwise(pick(family, i))
-            )
-            return F.array_join(drawn, " ")
-
-        return let(
-            let(self.digest(domain, original), spell),
-            lambda name: _unless_equal(name, original, F.concat(name, F.lit(f" {family[0]}"))),
-        )
-
-    def email(self, original: Column) -> Column:
-        """An address at a reserved domain. Its 28 letters carry 112 bits, so none collide."""
-        letters = F.translate(
-            F.substring(self.digest(EMAIL, original), 1, 28), "0123456789", "ilmnorstuv"
-        )
-        return F.concat(F.overlay(letters, F.lit("."), 13, 0), F.lit("@example.com"))
-
-    def phone(self, original: Column) -> Column:
-        """The original with a freshly drawn digit in place of each digit."""
+        def pick(choices: tuple[str, ...]) -> Sql:
+            return f"get(split({literal(' '.join(choices))}, ' '), {_draw('_i', len(choices))})"
 
-        def redraw(seed: Column) -> Column:
-            def character(old: Column, i: Column) -> Column:
-                return F.when(old.rlike(DIGIT), _draw(seed, i, 10).cast("string")).otherwise(old)
+        word = f"IF(_i <= {n_given}, {pick(given)}, {pick(family)})"
+        spelled = f"concat_ws(' ', transform(sequence(1, {n_given + n_family}), _i -> {word}))"
+        drawn = let("_seed", self.digest(domain, original), spelled)
+        return _unless_equal(drawn, original, f"concat_ws(' ', _drawn, {literal(family[0])})")
 
-            return F.array_join(F.transform(F.split(original, ""), character), "")
+    def email(self, original: Sql) -> Sql:
+        """An address at a reserved domain. It carries 112 keyed bits, so no two collide."""
+        return f"concat('user.', left({self.digest(EMAIL, original)}, 28), '@example.com')"
 
-        return let(
-            let(self.digest(PHONE, original), redraw),
-            lambda new: _unless_equal(new, original, F.translate(new, "0123456789", "1234567890")),
-        )
+    def phone(self, original: Sql) -> Sql:
+        """The original with a freshly drawn digit in place of each digit."""
+        piece = f"IF(_i = 0, _gap, concat(string({_draw('_i', 10)}), _gap))"
+        spelled = f"concat_ws('', transform({_gaps(original, DIGIT)}, (_gap, _i) -> {piece}))"
+        drawn = let("_seed", self.digest(PHONE, original), spelled)
+        return _unless_equal(drawn, original, "translate(_drawn, '0123456789', '1234567890')")
 
-    def phone_key(self, original: Column) -> Column:
+    def phone_key(self, original: Sql) -> Sql:
         """Like ``phone``, but a permutation: two originals never share a pseudonym.
 
         All digits 0-9 but the last go through a Feistel network (Black and Rogaway, 2002) keyed
         by the layout and the last digit. The last digit then moves by 1 to 9, depending on that
         result, which keeps the whole invertible and rules out a number mapping to itself.
         """
-        digits = F.regexp_replace(original, "[^0-9]", "")
-        layout = F.regexp_replace(original, "[0-9]", "9")
-        last = F.substring(digits, -1, 1)
-
-        def seed_of(*parts: Column) -> Column:
-            return self.digest("phone_key", F.concat_ws(":", *parts, layout))
-
-        def feistel_step(state: Column, step: Column) -> Column:
-            half = F.shiftright(F.length(state), 1)
-            left, right = F.left(state, half), F.substr(state, half + 1)
-            seed = seed_of(step.cast("string"), last, right)
-            return F.concat(right, let(seed, lambda bound: _shift_digits(left, bound)))
-
-        def with_last_digit(head: Column) -> Column:
-            moved = last.cast("int") + 1 + _draw(seed_of(F.lit("last"), head), F.lit(0), 9)
-            return F.concat(head, (moved % 10).cast("string"))
-
-        permuted = F.aggregate(
-            F.sequence(F.lit(1), F.lit(_FEISTEL_STEPS)),
-            F.left(digits, F.length(digits) - 1),
-            feistel_step,
-            with_last_digit,
-        )
-        laid_out = F.zip_with(
-            F.split(original, "[0-9]"),
-            F.split(permuted, ""),
-            lambda before, digit: F.concat_ws("", before, digit),
-        )
-        return F.when(F.length(digits) > 2, F.array_join(laid_out, ""))
-
-    def pseudonym(self, pii_type: str | Column, original: Column) -> Column:
-        """The pseudonym of a name, an email address or a phone number."""
-        builders = {NAME: self.name, EMAIL: self.email, PHONE: self.phone}
-        return by_type(pii_type, lambda kind: builders[kind](original))
-
-    def cell(self, pii_type: str, value: Column) -> Column:
+
+        def keyed(message: Sql, body: Sql) -> Sql:
+            tweaked = f"concat_ws(':', {message}, _layout)"
+            return let("_seed", self.digest("phone_key", tweaked), body)
+
+        half = "shiftright(length(_state), 1)"
+        left, right = f"left(_state, {half})", f"substr(_state, {half} + 1)"
+        shifted = f"transform(split({left}, ''), (_digit, _i) -> {_add('_digit', _draw('_i', 10))})"
+        last = "right(_digits, 1)"
+        step = keyed(f"string(_step), {last}, {right}", f"concat_ws('', {right}, {shifted})")
+        moved_last = _add(last, f"1 + {_draw('0', 9)}")
+        permuted = f"""aggregate(
+            sequence(1, {_FEISTEL_STEPS}),
+            left(_digits, length(_digits) - 1),
+            (_state, _step) -> {step},
+            _state -> {keyed("'last', _state", f"concat(_state, {moved_last})")})"""
+        laid_out = f"""concat_ws('', zip_with(
+            split(_layout, '9'), split({permuted}, ''), (_gap, _new) -> concat_ws('', _gap, _new)))"""
+        in_layout = let("_layout", substitute(original, "[0-9]", "9"), laid_out)
+        digits = substitute(original, "[^0-9]+", "")
+        return let("_digits", digits, f"IF(length(_digits) > 2, {in_layout}, NULL)")
+
+    def pseudonym(self, pii_type: PiiType, original: Sql) -> Sql:
+        """The pseudonym of an original. Cards and other numbers are redrawn like phones."""
+        spelled = {NAME: self.name(original), EMAIL: self.email(original)}
+        return by_type(pii_type, spelled, otherwise=self.phone(original))
+
+    def cell(self, pii_type: str, value: Sql) -> Sql:
         """A whole cell of a personal column: replaced if it holds an original, else kept."""
-        cleaned = canonical(pii_type, value)
-        replaced = self.pseudonym(pii_type, cleaned)
-        return F.when(is_replaceable(pii_type, value), replaced).otherwise(cleaned)
-
-    def written(self, segments: Column | str) -> Column:
-        """What is written for each segment: a span's pseudonym, a stretch as it is."""
-        return F.transform(
-            segments,
-            lambda part: F.when(F.isnull(part["pii_type"]), part["original"]).otherwise(
-                self.pseudonym(part["pii_type"], part["original"])
-            ),
-        )
-
-    def text(self, segments: Column | str) -> Column:
+        replaced = self.pseudonym(pii_type, "_cell")
+        chosen = f"IF({is_replaceable(pii_type, '_cell')}, {replaced}, _cell)"
+        return let("_cell", canonical(pii_type, value), chosen)
+
+    def written(self, segments: Sql, pii_type: PiiType = _SEGMENT_TYPE) -> Sql:
+        """What is written for each segment: a span's pseudonym, a stretch as it is.
+
+        If all spans are known to be of one ``pii_type``, naming it keeps the plan small.
+        """
+        replaced = self.pseudonym(pii_type, "_part.original")
+        chosen = f"IF(_part.pii_type IS NULL, _part.original, {replaced})"
+        return f"transform({segments}, _part -> {chosen})"
+
+    def text(self, segments: Sql) -> Sql:
         """The text with each span replaced by its pseudonym."""
-        return F.array_join(self.written(segments), "")
+        return f"array_join({self.written(segments)}, '')"
+
 
+def _draw(index: Sql, choices: int) -> Sql:
+    """The ``index``-th number below ``choices`` from the secret ``_seed``."""
+    return f"int(pmod(xxhash64(_seed, {index}), {choices}))"
 
-def _draw(seed: Column, index: Column, choices: int) -> Column:
-    """The ``index``-th number below ``choices`` from a secret seed."""
-    return F.pmod(F.xxhash64(seed, index), F.lit(choices)).cast("int")
 
+def _gaps(number: Sql, digit: str) -> Sql:
+    """What stands before, between and after the digits. Splitting at one character is cheap."""
+    return f"split({substitute(number, digit, '9')}, '9')"
 
-def _shift_digits(digits: Column, seed: Column) -> Column:
-    def shift(digit: Column, i: Column) -> Column:
-        return ((digit.cast("int") + _draw(seed, i, 10)) % 10).cast("string")
 
-    return F.array_join(F.transform(F.split(digits, ""), shift), "")
+def _add(digit: Sql, shift: Sql) -> Sql:
+    """A digit character moved round by ``shift`` places."""
+    return f"chr(48 + (ascii({digit}) - 48 + {shift}) % 10)"
 
 
-def _unless_equal(drawn: Column, original: Column, second_choice: Column) -> Column:
+def _unless_equal(drawn: Sql, original: Sql, second_choice: Sql) -> Sql:
     """Keep an original from being its own pseudonym, and a null original null."""
-    return F.when(drawn != original, drawn).when(drawn == original, second_choice)
+    return let(
+        "_drawn",
+        drawn,
+        f"CASE _drawn = {original} WHEN false THEN _drawn WHEN true THEN {second_choice} END",
+    )

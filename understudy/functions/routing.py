@@ -2,54 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from understudy.functions.expressions import Sql, let, literal
+from understudy.functions.patterns import BASIC_RULES, SpanRule
+from understudy.functions.segments import WHOLE_CELL, segment, span_count, split_text
+from understudy.functions.values import PiiType, canonical, is_replaceable, type_sql
 
-from understudy.functions.patterns import EMAILS, PHONES, SpanRule
-from understudy.functions.segments import span_count, split_text, whole
-from understudy.functions.values import canonical, is_replaceable
-
-REPLACED, SCRUBBED, KEPT = "replaced", "scrubbed", "kept"
+REPLACED, SCRUBBED, KEPT = ROUTES = ("replaced", "scrubbed", "kept")
 
 # In a classified TEXT column, a longer cell is prose rather than one value.
 LONGEST_SINGLE_VALUE = 100
 
 
-def route(value: Column, pii_type: str | Column | None, is_text: bool) -> Column:
+def route(value: Sql, pii_type: PiiType | None, is_text: bool) -> Sql:
     """What the first pass does with a cell; null for null cells and unclassified columns.
 
     A TEXT cell that is long, or that lists several addresses or numbers, is scrubbed, since
     replacing it whole would lose everything but one pseudonym.
     """
     if pii_type is None:
-        return F.lit(None).cast("string")
-    chosen = F.when(F.isnull(value) | F.isnull(F.lit(pii_type)), None)
-    if is_text:
-        is_list = span_count(split_text(value, [EMAILS, PHONES])) > 1
-        chosen = chosen.when((F.length(value) > LONGEST_SINGLE_VALUE) | is_list, SCRUBBED)
-    return chosen.when(is_replaceable(pii_type, value), REPLACED).otherwise(KEPT)
+        return literal(None)
+    is_list = f"{span_count(split_text(value, BASIC_RULES))} > 1"
+    is_prose = f"length({value}) > {LONGEST_SINGLE_VALUE} OR {is_list}" if is_text else "false"
+    return f"""CASE
+        WHEN {value} IS NULL OR {type_sql(pii_type)} IS NULL THEN NULL
+        WHEN {is_prose} THEN '{SCRUBBED}'
+        WHEN {is_replaceable(pii_type, value)} THEN '{REPLACED}'
+        ELSE '{KEPT}' END"""
 
 
-def value_segments(value: Column, pii_type: str | Column, cell_route: Column) -> Column:
+def value_segments(value: Sql, pii_type: PiiType, cell_route: Sql) -> Sql:
     """The single segment of a cell that is treated whole; null for a null cell."""
-    single = whole(
-        F.coalesce(canonical(pii_type, value), value), F.when(cell_route == REPLACED, pii_type)
+    single = segment(
+        stage=f"IF({cell_route} = '{REPLACED}', '{WHOLE_CELL}', NULL)",
+        pii_type=f"IF({cell_route} = '{REPLACED}', {type_sql(pii_type)}, NULL)",
+        original=canonical(pii_type, value),
     )
-    return F.when(F.isnotnull(value), single)
+    return f"IF({value} IS NULL, NULL, array({single}))"
 
 
 def text_segments(
-    value: Column,
-    pii_type: str | Column | None,
-    cell_route: Column,
+    value: Sql,
+    pii_type: PiiType | None,
+    cell_route: Sql,
     rules: Sequence[SpanRule],
     second_pass: bool,
-) -> Column:
+) -> Sql:
     """The segments of a TEXT cell. The second pass scrubs whatever the first has left alone."""
     if pii_type is None:
         return split_text(value, rules if second_pass else [])
-    as_prose = ~cell_route.eqNullSafe(REPLACED) if second_pass else cell_route == SCRUBBED
-    prose = F.when(cell_route == KEPT, canonical(pii_type, value)).otherwise(value)
-    return F.when(as_prose, split_text(prose, rules)).otherwise(
-        value_segments(value, pii_type, cell_route)
-    )
+    as_prose = f"IS DISTINCT FROM '{REPLACED}'" if second_pass else f"= '{SCRUBBED}'"
+    prose = f"IF({cell_route} = '{KEPT}', {canonical(pii_type, value)}, {value})"
+    scrubbed = let("_prose", prose, split_text("_prose", rules))
+    return f"IF({cell_route} {as_prose}, {scrubbed}, {value_segments(value, pii_type, cell_route)})"

@@ -7,17 +7,20 @@ is never searched again.
 
 The rules run as a chain of ``regexp_replace`` calls. Each fences its matches with ``MARK`` and a
 one-letter tag, and steps over what earlier rules have fenced. A single ``split`` ends the chain.
+With ``^`` for the mark, an email rule and a name rule give::
+
+    Ask Rui Paz at rui@example.org.
+    Ask Rui Paz at ^arui@example.org^|.
+    Ask ^bRui Paz^| at ^arui@example.org^|.
 """
 
+import re
 from collections.abc import Sequence
 from string import ascii_lowercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from understudy.functions.characters import NOT_AFTER_WORD, NOT_BEFORE_WORD
-from understudy.functions.expressions import running_totals
-from understudy.functions.patterns import MARK, SpanRule
+from understudy.functions.characters import NOT_AFTER_WORD, NOT_BEFORE_WORD, substitute
+from understudy.functions.expressions import Sql, let, literal, running_totals, strings, struct
+from understudy.functions.patterns import MARK, PII_TYPES, PatternRule, PhraseRule, SpanRule
 
 WHOLE_CELL = "cell"
 
@@ -28,156 +31,163 @@ _ESCAPE = "\x02"
 _ESCAPED_ESCAPE = "\x02\x03"
 _ESCAPED_MARK = "\x02\x04"
 
-_FENCED_SPAN = f"{MARK}[a-z][^{MARK}]*+"
-_NO_MATCH = r"\A(?!)"
+_SPAN_TAGS = ascii_lowercase
+_CLOSING = MARK + _STRETCH_TAG
+_FENCED_SPAN = f"{MARK}[a-z][^{MARK}]*"
 
 
-def split_text(text: Column, rules: Sequence[SpanRule]) -> Column:
+def split_text(text: Sql, rules: Sequence[SpanRule]) -> Sql:
     """The segments of ``text``; each rule searches only the stretches left by earlier ones."""
-    tagged = dict(zip(ascii_lowercase[: len(rules)], rules, strict=True))
     marked = _escape(text)
-    for tag, rule in tagged.items():
-        marked = _fence(marked, rule, tag)
-    return _split_marked(marked, {tag: (rule.stage, rule.pii_type) for tag, rule in tagged.items()})
+    for tag, rule in zip(_SPAN_TAGS[: len(rules)], rules, strict=True):
+        fence = _fence_phrases if isinstance(rule, PhraseRule) else _fence_matches
+        marked = fence(marked, rule, MARK + tag)
+    return _split_marked(marked, [(rule.stage, rule.pii_type) for rule in rules])
 
 
-def join_tokens(tokens: Column, gaps: Column, inside: Column, stage: str, pii_type: str) -> Column:
+def join_tokens(tokens: Sql, gaps: Sql, inside: Sql, stage: str, pii_type: str) -> Sql:
     """The segments of a text given as tokens, each followed by a gap of white space.
 
     Every maximal run of tokens flagged in ``inside`` is one span, with the gaps within it.
     """
 
-    def fence(token: Column, i: Column) -> Column:
-        def is_edge(neighbour: Column) -> Column:
-            return F.get(inside, i) & ~F.coalesce(F.get(inside, neighbour), F.lit(False))
+    def fence(mark: str, neighbour: Sql) -> Sql:
+        is_edge = f"{inside}[_i] AND get({inside}, {neighbour}) IS NOT TRUE"
+        return f"IF({is_edge}, {literal(mark)}, '')"
 
-        opening = F.when(is_edge(i - 1), MARK + "a")
-        closing = F.when(is_edge(i + 1), MARK + _STRETCH_TAG)
-        return F.concat_ws("", opening, _escape(token), closing, F.get(gaps, i))
+    opening, closing = fence(MARK + _SPAN_TAGS[0], "_i - 1"), fence(_CLOSING, "_i + 1")
+    fenced = f"concat({opening}, {_escape('_token')}, {closing}, {gaps}[_i])"
+    marked = f"array_join(transform({tokens}, (_token, _i) -> {fenced}), '')"
+    return _split_marked(marked, [(stage, pii_type)])
 
-    return _split_marked(F.array_join(F.transform(tokens, fence), ""), {"a": (stage, pii_type)})
 
-
-def segment(stage: Column, pii_type: Column, original: Column) -> Column:
+def segment(stage: Sql, pii_type: Sql, original: Sql) -> Sql:
     """One element of a segments array."""
-    return F.struct(stage.alias("stage"), pii_type.alias("pii_type"), original.alias("original"))
-
+    return struct(stage=stage, pii_type=pii_type, original=original)
 
-def whole(value: Column, pii_type: Column) -> Column:
-    """``value`` as a single segment: a span of ``pii_type``, or a stretch where that is null."""
-    return F.array(segment(F.when(F.isnotnull(pii_type), WHOLE_CELL), pii_type, value))
 
-
-def phrase_rule(stage: str, pii_type: str | None, phrases: Column) -> SpanRule:
-    """The rule that finds a row's own array of ``phrases`` as whole words, leftmost then longest.
-
-    Every phrase must start with a letter. Descending order puts a phrase before its own prefixes.
-    """
-    ordered = F.sort_array(F.when(F.array_size(phrases) > 0, phrases), asc=False)
-    literals = F.transform(ordered, lambda phrase: F.regexp_replace(phrase, r"\p{Punct}", r"\\$0"))
-    initials = F.array_distinct(F.transform(phrases, lambda phrase: F.substring(phrase, 1, 1)))
-    any_phrase = _escape(F.array_join(literals, "|"))
-    return SpanRule(
-        stage,
-        pii_type,
-        pattern=_concat(f"{NOT_AFTER_WORD}(?:", any_phrase, f"){NOT_BEFORE_WORD}"),
-        filler=_concat(f"[^{MARK}", F.array_join(initials, ""), "]++"),
-    )
+def stretch(text: Sql) -> Sql:
+    """A segment that holds no personal data."""
+    return segment(literal(None), literal(None), text)
 
 
-def spans(segments: Column | str) -> Column:
+def spans(segments: Sql) -> Sql:
     """The segments that hold personal data."""
-    return F.filter(segments, lambda part: F.isnotnull(part["pii_type"]))
+    return f"filter({segments}, _part -> _part.pii_type IS NOT NULL)"
 
 
-def stretches(segments: Column | str) -> Column:
+def stretches(segments: Sql) -> Sql:
     """The texts between the spans."""
-    return F.filter(segments, lambda part: F.isnull(part["pii_type"]))["original"]
+    return f"filter({segments}, _part -> _part.pii_type IS NULL).original"
 
 
-def span_texts(text: Column, rule: SpanRule) -> Column:
+def span_texts(text: Sql, rule: SpanRule) -> Sql:
     """What a single rule finds in ``text``."""
-    return spans(split_text(text, [rule]))["original"]
+    return f"{spans(split_text(text, [rule]))}.original"
 
 
-def span_count(segments: Column | str, pii_type: str | None = None) -> Column:
+def span_count(segments: Sql, pii_type: str | None = None) -> Sql:
     """The number of spans, of one type or of all; 0 for a null text."""
-    if pii_type is None:
-        counted = spans(segments)
-    else:
-        counted = F.filter(segments, lambda part: part["pii_type"] == pii_type)
-    return F.coalesce(F.array_size(counted), F.lit(0))
+    wanted = "IS NOT NULL" if pii_type is None else f"= {literal(pii_type)}"
+    return f"coalesce(array_size(filter({segments}, _part -> _part.pii_type {wanted})), 0)"
 
 
-def differ_from(segments: Column | str, value: Column) -> Column:
+def differ_from(segments: Sql, value: Sql) -> Sql:
     """Whether writing the segments changes ``value``: a span always does, and so does trimming."""
-    joined = F.array_join(F.transform(segments, lambda part: part["original"]), "")
-    return (span_count(segments) > 0) | ~joined.eqNullSafe(value)
+    joined = f"array_join({segments}.original, '')"
+    return f"({span_count(segments)} > 0 OR {joined} IS DISTINCT FROM {value})"
 
 
-def masked(segments: Column | str) -> Column:
+def masked(segments: Sql) -> Sql:
     """The text with each span shown as its type in brackets, such as ``[EMAIL]``."""
+    usual = " ".join(f"WHEN '{kind}' THEN '[{kind.upper()}]'" for kind in PII_TYPES)
+    label = f"CASE _part.pii_type {usual} ELSE concat('[', upper(_part.pii_type), ']') END"
+    shown = f"IF(_part.pii_type IS NULL, _part.original, {label})"
+    return f"array_join(transform({segments}, _part -> {shown}), '')"
 
-    def show(part: Column) -> Column:
-        return F.coalesce(_concat("[", F.upper(part["pii_type"]), "]"), part["original"])
 
-    return F.array_join(F.transform(segments, show), "")
-
-
-def located_spans(segments: Column | str) -> Column:
+def located_spans(segments: Sql) -> Sql:
     """The spans with ``start_pos`` and ``end_pos``: code points from 0, end exclusive."""
-
-    def locate(part: Column, end: Column) -> Column:
-        start = end - F.length(part["original"])
-        return part.withField("start_pos", start).withField("end_pos", end)
-
-    ends = running_totals(F.transform(segments, lambda part: F.length(part["original"])))
-    return spans(F.zip_with(segments, ends, locate))
+    ends = running_totals(f"transform({segments}, _part -> length(_part.original))")
+    located = _extended("_part", start_pos="_end - length(_part.original)", end_pos="_end")
+    return spans(f"zip_with({segments}, {ends}, (_part, _end) -> {located})")
 
 
-def replacements(segments: Column | str, written: Column | str) -> Column:
+def replacements(segments: Sql, written: Sql) -> Sql:
     """The spans, each with the ``pseudonym`` that was written for it."""
-    return spans(F.zip_with(segments, written, lambda part, new: part.withField("pseudonym", new)))
+    replaced = _extended("_part", pseudonym="_new")
+    return spans(f"zip_with({segments}, {written}, (_part, _new) -> {replaced})")
 
 
-def _split_marked(marked: Column, meanings: dict[str, tuple[str, str | None]]) -> Column:
-    stages = _lookup({tag: stage for tag, (stage, _) in meanings.items()})
-    pii_types = _lookup({tag: pii_type for tag, (_, pii_type) in meanings.items() if pii_type})
+def _extended(part: Sql, **fields: Sql) -> Sql:
+    own = {name: f"{part}.{name}" for name in ("stage", "pii_type", "original")}
+    return struct(**own, **fields)
 
-    def to_segment(piece: Column) -> Column:
-        tag = F.substring(piece, 1, 1)
-        return segment(stages[tag], pii_types[tag], _unescape(F.substr(piece, F.lit(2))))
 
-    return F.transform(F.split(F.concat(F.lit(_STRETCH_TAG), marked), MARK), to_segment)
-
-
-def _fence(marked: Column, rule: SpanRule, tag: str) -> Column:
-    opening, closing = MARK + tag, MARK + _STRETCH_TAG
-    search = _concat(r"\G((?>", rule.filler, f"|{_FENCED_SPAN}|(?s:.))*?)(", rule.pattern, ")")
-    marked = F.regexp_replace(
-        marked, F.coalesce(search, F.lit(_NO_MATCH)), F.lit(f"$1{opening}$2{closing}")
+def _split_marked(marked: Sql, meanings: Sequence[tuple[str, str | None]]) -> Sql:
+    """The segments of a fenced text; ``meanings`` has the stage and type behind each tag."""
+    number = f"ascii(_piece) - {ord(_SPAN_TAGS[0])}"
+    part = segment(
+        stage=f"get({strings(stage for stage, _ in meanings)}, {number})",
+        pii_type=f"get({strings(pii_type for _, pii_type in meanings)}, {number})",
+        original=f"substr({_unescape('_piece')}, 2)",
+    )
+    pieces = f"split(concat({literal(_STRETCH_TAG)}, {marked}), {literal(MARK)})"
+    return f"transform({pieces}, _piece -> {part})"
+
+
+def _fence_matches(marked: Sql, rule: PatternRule, opening: str) -> Sql:
+    def fenced(text: Sql) -> Sql:
+        found = _fence(text, literal(rule.filler), literal(rule.pattern), opening)
+        if rule.set_aside is None:
+            return found
+        shortened = f"({opening})({rule.set_aside})"
+        passed_over = f"{opening}([^{MARK}]*){re.escape(_CLOSING)}"
+        return substitute(found, f"{shortened}|{passed_over}", "$2$1$3")
+
+    if rule.needs is None:
+        return fenced(marked)
+    could_match = f"contains(_text, {literal(rule.needs)})"
+    return let("_text", marked, f"IF({could_match}, {fenced('_text')}, _text)")
+
+
+def _fence_phrases(marked: Sql, rule: PhraseRule, opening: str) -> Sql:
+    # Descending order puts a phrase before its own prefixes.
+    ordered = f"sort_array({rule.phrases}, false)"
+    as_pattern = substitute(_escape("_phrase"), r"\p{Punct}", r"\\$0")
+    any_phrase = f"array_join(transform({ordered}, _phrase -> {as_pattern}), '|')"
+    initials = f"array_distinct(transform({rule.phrases}, _phrase -> left(_phrase, 1)))"
+    fenced = _fence(
+        "_text",
+        _between(f"[^{MARK}", f"array_join({initials}, '')", "]+"),
+        _between(f"{NOT_AFTER_WORD}(?:", any_phrase, f"){NOT_BEFORE_WORD}"),
+        opening,
     )
-    if rule.set_aside is None:
-        return marked
-    marked = F.regexp_replace(marked, f"{opening}({rule.set_aside})", f"$1{opening}")
-    return _replace(marked, opening + closing, "")
+    return let("_text", marked, f"IF(array_size({rule.phrases}) > 0, {fenced}, _text)")
 
 
-def _escape(text: Column) -> Column:
-    return _replace(_replace(text, _ESCAPE, _ESCAPED_ESCAPE), MARK, _ESCAPED_MARK)
+def _fence(marked: Sql, filler: Sql, pattern: Sql, opening: str) -> Sql:
+    """Step from the end of each match to the start of the next one, and put that in a fence."""
+    skipped = _between(r"\G((?>", filler, f"|{_FENCED_SPAN}|(?s:.))*?)")
+    search = f"concat({skipped}, {_between('(', pattern, ')')})"
+    return f"regexp_replace({marked}, {search}, {literal(f'$1{opening}$2{_CLOSING}')})"
 
 
-def _unescape(text: Column) -> Column:
-    return _replace(_replace(text, _ESCAPED_MARK, MARK), _ESCAPED_ESCAPE, _ESCAPE)
+def _between(before: str, text: Sql, after: str) -> Sql:
+    return f"concat({literal(before)}, {text}, {literal(after)})"
 
 
-def _replace(text: Column, old: str, new: str) -> Column:
-    return F.replace(text, F.lit(old), F.lit(new))
+def _escape(text: Sql) -> Sql:
+    """Keep a text's own marks from being taken for fences. Testing first is the cheaper way."""
+    has_any = f"contains({text}, {literal(MARK)}) OR contains({text}, {literal(_ESCAPE)})"
+    escaped = _replace(_replace(text, _ESCAPE, _ESCAPED_ESCAPE), MARK, _ESCAPED_MARK)
+    return f"IF({has_any}, {escaped}, {text})"
 
 
-def _concat(*parts: str | Column) -> Column:
-    return F.concat(*map(F.lit, parts))
+def _unescape(text: Sql) -> Sql:
+    plain = _replace(_replace(text, _ESCAPED_MARK, MARK), _ESCAPED_ESCAPE, _ESCAPE)
+    return f"IF(contains({text}, {literal(_ESCAPE)}), {plain}, {text})"
 
 
-def _lookup(entries: dict[str, str]) -> Column:
-    return F.str_to_map(F.lit(",".join(f"{key}:{value}" for key, value in entries.items())))
+def _replace(text: Sql, old: str, new: str) -> Sql:
+    return f"replace({text}, {literal(old)}, {literal(new)})"

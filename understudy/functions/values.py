@@ -1,11 +1,10 @@
 """Tests and clean-ups for single values: names, email addresses and phone numbers."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from understudy.functions.characters import SPACE, digit_count, trim, words
+from understudy.functions.characters import DIGIT, SPACE, digit_count, has_match, trim, words
+from understudy.functions.expressions import Sql, literal
 from understudy.functions.patterns import (
     EMAIL,
     EMAILS,
@@ -24,110 +23,119 @@ _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
 
 
-def by_type(pii_type: str | Column, build: Callable[[str], Column]) -> Column:
-    """``build(pii_type)`` for a fixed type, or chosen row by row; null for any other type."""
-    if isinstance(pii_type, str):
-        if pii_type not in PII_TYPES:
-            raise ValueError(f"unknown type of personal data {pii_type!r}; use one of {PII_TYPES}")
-        return build(pii_type)
-    return (
-        F.when(pii_type == NAME, build(NAME))
-        .when(pii_type == EMAIL, build(EMAIL))
-        .when(pii_type == PHONE, build(PHONE))
-    )
+@dataclass(frozen=True)
+class TypeIn:
+    """A type of personal data that varies from row to row, and the expression that holds it."""
 
+    sql: Sql
 
-def is_replaceable(pii_type: str | Column, value: Column) -> Column:
-    """Whether a cell of this type gets a pseudonym: it is not blank, has an @, has 8 digits."""
 
-    def test(kind: str) -> Column:
-        if kind == NAME:
-            return value.rlike(f"[^{SPACE}]")
-        if kind == EMAIL:
-            return value.contains("@")
-        return digit_count(value) >= FEWEST_PHONE_DIGITS
+PiiType = str | TypeIn
 
-    return by_type(pii_type, test)
+ROW_TYPE = TypeIn("pii_type")
 
 
-def canonical(pii_type: str | Column, value: Column) -> Column:
-    """A cell as it is replaced or kept: addresses and phones lose their padding, names do not."""
+def type_sql(pii_type: PiiType) -> Sql:
+    """The type as an expression."""
+    return pii_type.sql if isinstance(pii_type, TypeIn) else literal(pii_type)
+
+
+def by_type(pii_type: PiiType, choices: Mapping[str, Sql], otherwise: Sql = "NULL") -> Sql:
+    """The expression that ``choices`` has for a fixed type, or for each row's own."""
+    if isinstance(pii_type, TypeIn):
+        branches = " ".join(f"WHEN '{kind}' THEN {choice}" for kind, choice in choices.items())
+        return f"CASE {pii_type.sql} {branches} ELSE {otherwise} END"
+    if pii_type not in PII_TYPES:
+        raise ValueError(f"unknown type of personal data {pii_type!r}; use one of {PII_TYPES}")
+    return choices.get(pii_type, otherwise)
 
-    def clean(kind: str) -> Column:
-        if kind == NAME:
-            return value
-        if kind == EMAIL:
-            return F.when(value.contains("@"), trim(value)).otherwise(value)
-        return trim(value)
 
-    return by_type(pii_type, clean)
+def has_phone_length(value: Sql, digit: str = DIGIT) -> Sql:
+    """Whether the value has enough digits for a phone number."""
+    return has_match(value, rf"\A(?>[^{digit}]*[{digit}]){{{FEWEST_PHONE_DIGITS}}}")
+
+
+def is_replaceable(pii_type: PiiType, value: Sql) -> Sql:
+    """Whether a cell of this type gets a pseudonym: it is not blank, has an @, has 8 digits."""
+    tests = {
+        NAME: has_match(value, f"[^{SPACE}]"),
+        EMAIL: f"contains({value}, '@')",
+        PHONE: has_phone_length(value),
+    }
+    return by_type(pii_type, tests)
+
+
+def canonical(pii_type: PiiType, value: Sql) -> Sql:
+    """A cell as it is replaced or kept: addresses and phones lose their padding, names do not."""
+    trimmed = {EMAIL: f"IF(contains({value}, '@'), {trim(value)}, {value})", PHONE: trim(value)}
+    return by_type(pii_type, trimmed, otherwise=value)
 
 
-def original_of(pii_type: str | Column, value: Column) -> Column:
+def original_of(pii_type: PiiType, value: Sql) -> Sql:
     """The text that a cell's pseudonym stands for; null if the cell gets none."""
-    return F.when(is_replaceable(pii_type, value), canonical(pii_type, value))
+    return f"IF({is_replaceable(pii_type, value)}, {canonical(pii_type, value)}, NULL)"
 
 
-def replaced_count(*cells: tuple[str, Column]) -> Column:
-    """How many of the ``(pii_type, value)`` cells get a pseudonym."""
-    flags = [F.when(is_replaceable(*cell), 1).otherwise(0) for cell in cells]
-    return sum(flags[1:], flags[0])
+def replaced_count(cells: Mapping[Sql, str]) -> Sql:
+    """How many of the cells, each given with its type, get a pseudonym."""
+    flags = (f"IF({is_replaceable(pii_type, value)}, 1, 0)" for value, pii_type in cells.items())
+    return f"({' + '.join(flags)})"
 
 
-def word_count(value: Column) -> Column:
+def word_count(value: Sql) -> Sql:
     """The number of runs without white space."""
-    return F.array_size(words(value))
+    return f"array_size({words(value)})"
 
 
-def capitalized_count(value: Column) -> Column:
+def capitalized_count(value: Sql) -> Sql:
     """The number of words that start with an upper-case letter of any alphabet."""
-    return F.regexp_count(value, F.lit(rf"(?:\A|{SPACE})\p{{Lu}}"))
+    initial_capital = rf"(?:\A|{SPACE})\p{{Lu}}"
+    return f"regexp_count({value}, {literal(initial_capital)})"
 
 
-def has_name_shape(value: Column) -> Column:
+def has_name_shape(value: Sql) -> Sql:
     """3 to 150 characters and 2 to 5 words, at least half of them capitalized."""
-    n_words = word_count(value)
     return (
-        F.length(value).between(3, LONGEST_NAME)
-        & n_words.isin(2, 3, 4, 5)
-        & (capitalized_count(value) * 2 >= n_words)
+        f"(length({value}) >= 3 AND length({value}) <= {LONGEST_NAME}"
+        f" AND {word_count(value)} IN (2, 3, 4, 5)"
+        f" AND {capitalized_count(value)} * 2 >= {word_count(value)})"
     )
 
 
-def starts_with_stop_word(phrase: Column) -> Column:
+def starts_with_stop_word(phrase: Sql) -> Sql:
     """Whether the first word is an everyday word rather than a name; case matters."""
-    return phrase.rlike(rf"\A(?:{'|'.join(STOP_WORDS)})(?:{SPACE}|\z)")
+    return has_match(phrase, rf"\A(?:{'|'.join(STOP_WORDS)})(?:{SPACE}|\z)")
 
 
-def looks_like_email(value: Column) -> Column:
+def looks_like_email(value: Sql) -> Sql:
     """Whether the value starts with an email address."""
-    return value.rlike(rf"\A{EMAILS.pattern}")
+    at_start = has_match(value, rf"\A{EMAILS.pattern}")
+    return f"(contains({value}, '@') AND {at_start})"
 
 
-def looks_like_phone(value: Column) -> Column:
+def looks_like_phone(value: Sql) -> Sql:
     """Whether the value holds a phone number and no @."""
-    return ~value.contains("@") & value.rlike(PHONES.pattern)
+    anywhere = has_match(value, rf"\A(?>{PHONES.filler}|(?s:.))*?{PHONES.pattern}")
+    return f"(NOT contains({value}, '@') AND {anywhere})"
 
 
-def normalize_email(address: Column) -> Column:
+def normalize_email(address: Sql) -> Sql:
     """Drop spaces, and rid the mailbox name of accents, hyphens and capitals."""
-    compact = F.replace(address, F.lit(" "), F.lit(""))
-    mailbox = F.translate(
-        F.substring_index(compact, "@", 1),
-        _ACCENTED + _ACCENTED.upper() + "-",
-        _UNACCENTED + _UNACCENTED.upper(),
+    compact = f"replace({address}, ' ', '')"
+    mailbox = (
+        f"translate(substring_index({compact}, '@', 1),"
+        f" '{_ACCENTED}{_ACCENTED.upper()}-', '{_UNACCENTED}{_UNACCENTED.upper()}')"
     )
-    domain = F.substr(compact, F.instr(compact, "@"))
-    return F.when(compact.contains("@"), F.concat(F.lower(mailbox), domain)).otherwise(compact)
+    domain = f"substr({compact}, instr({compact}, '@'))"
+    return f"IF(contains({address}, '@'), concat(lower({mailbox}), {domain}), {compact})"
 
 
-def phone_traits(phone: Column) -> dict[str, Column]:
+def phone_traits(phone: Sql) -> dict[str, Sql]:
     """The traits that tell one way of writing a phone number from another."""
-    trimmed = trim(phone)
     return {
-        "n_digits": digit_count(trimmed),
-        "has_plus": trimmed.startswith("+"),
-        "has_space": trimmed.contains(" "),
-        "has_dash": trimmed.contains("-"),
-        "has_paren": trimmed.contains("("),
+        "n_digits": digit_count(phone),
+        "has_plus": f"startswith({trim(phone)}, '+')",
+        "has_space": f"contains({trim(phone)}, ' ')",
+        "has_dash": f"contains({phone}, '-')",
+        "has_paren": f"contains({phone}, '(')",
     }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from understudy.concurrency import for_each
+from understudy.concurrency import together
 from understudy.jobs.database import anonymize_database
 from understudy.jobs.document_store import anonymize_document_store
 from understudy.jobs.settings import Settings
@@ -23,14 +23,12 @@ def anonymize_both_stores(
     Each store keeps its own classes and known names. The mappings stay in the state folders beside
     the targets, and must be guarded like the source.
     """
-    jobs = {
-        "tables": lambda: anonymize_database(database, table_target, settings, keep_mapping=True),
-        "documents": lambda: anonymize_document_store(
-            lines, document_target, settings, keep_mapping=True
-        ),
-    }
-    results = for_each(database.spark, jobs, lambda store: jobs[store]())
-    return shared_originals(results["tables"].mapping(), results["documents"].mapping())
+    tables, documents = together(
+        database.spark,
+        lambda: anonymize_database(database, table_target, settings, keep_mapping=True),
+        lambda: anonymize_document_store(lines, document_target, settings, keep_mapping=True),
+    )
+    return shared_originals(tables.mapping(), documents.mapping())
 
 
 def shared_originals(in_tables: DataFrame, in_documents: DataFrame) -> DataFrame:

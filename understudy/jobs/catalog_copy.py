@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from understudy.concurrency import for_each
 from understudy.functions.expressions import column, quoted
 from understudy.jobs.settings import Settings
-from understudy.operators.frames import small_frame, spread
-from understudy.operators.rewriting import Anonymizer, trace
+from understudy.operators.frames import small_frame
+from understudy.operators.rewriting import Anonymizer, is_changed
 from understudy.plans.treatments import Treatments
 from understudy.sources.catalog import open_namespace, same_namespace
 from understudy.sources.database import Database
@@ -52,11 +52,11 @@ def _copy(
     database: Database, name: str, treatments: Treatments, anonymizer: Anonymizer, namespace: str
 ) -> tuple[str, int, int, int]:
     table, twin = database.tables[name], f"{namespace}.{quoted(name)}"
-    changes = (F.count_if(column(c) != trace(c, "original")) for c in treatments)
+    changes = " + ".join(["0", *(f"count_if({is_changed(c)})" for c in treatments)])
     counts = Observation()
     (
-        anonymizer.traced(spread(table), treatments, database.row_key(name))
-        .observe(counts, F.count("*").alias("rows"), sum(changes, F.lit(0)).alias("changed"))
+        anonymizer.traced(table, treatments, database.row_key(name))
+        .observe(counts, F.expr("count(*) AS rows"), F.expr(f"{changes} AS changed"))
         .select(*(column(f.name).alias(f.name, metadata=f.metadata) for f in table.schema))
         .write.mode("overwrite")
         .saveAsTable(twin)

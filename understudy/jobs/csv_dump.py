@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from understudy.functions.expressions import quoted
-from understudy.operators.frames import spread
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
 from understudy.sources.csv_files import UNREADABLE, read_csv, write_csv
@@ -36,7 +35,7 @@ def anonymize_csv(
         rejected = records.where(unreadable.isNotNull()).select(unreadable.alias("record"))
         rejected.write.json(f"{target}.quarantine")
 
-        readable = spread(records.where(unreadable.isNull()).drop(UNREADABLE))
+        readable = records.where(unreadable.isNull()).drop(UNREADABLE)
         rewritten = anonymizer.table(readable, treatments, schema.names[:1], masked=review)
         if review:
             rewritten = store(rewritten, f"{target}.review")

@@ -18,42 +18,47 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.concurrency import for_each
-from understudy.functions.patterns import PII_TYPES
 from understudy.jobs.settings import Settings
-from understudy.jobs.table_pass import COLUMN_COUNTS, TablePass
-from understudy.operators.frames import small_frame
-from understudy.operators.reports import ORIGINAL_KEY
+from understudy.jobs.table_pass import (
+    COLUMN_COUNTS,
+    TableCounts,
+    WorkTable,
+    count_originals,
+    mapping_of,
+)
+from understudy.operators.cells import COLUMN_KEY_SCHEMA
+from understudy.operators.frames import small_frame, union_all
+from understudy.operators.profiles import ROW_AS_JSON
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.parquet import SUFFIX, ParquetFolder
-from understudy.sources.workspace import Scratch
+from understudy.sources.workspace import Scratch, store
 
 log = logging.getLogger(__name__)
 
-_MAPPING_SCHEMA = "pii_type string, original string, pseudonym string, occurrences bigint"
 _PREVIEW_ROWS = 5
+_REVIEW_SCHEMA = f"{COLUMN_KEY_SCHEMA}, n_spans int, masked string, new_value string"
 
 
 @dataclass(frozen=True)
-class FinishedTable:
+class FinishedTable(TableCounts):
     """What is on record about a finished table.
 
     Attributes:
-        columns: for each treated column, its non-null ``cells``, how many of them the first pass
-            ``replaced``, ``scrubbed`` and ``kept``, and its ``changed_cells``.
-        outputs: the folders that were written for the table, by what they hold.
+        attempt: the start, counted from 1, that finished it.
+        preview: a few of the written rows, as JSON.
+        rows: where the anonymized table waits to be published.
+        work: where its work table is.
     """
 
     attempt: int
-    n_rows: int
-    changed_rows: int
-    columns: Mapping[str, Mapping[str, int]]
-    outputs: Mapping[str, str]
+    preview: list[str]
+    rows: str
+    work: str
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,9 @@ class RunResult:
     plan: Plan
     finished: Mapping[str, FinishedTable]
     report: Mapping
+    work: list[WorkTable]
+    has_review: bool
+    has_mapping: bool
 
     def tables(self) -> dict[str, DataFrame]:
         """The published tables."""
@@ -79,42 +87,35 @@ class RunResult:
         )
 
     def column_counts(self) -> DataFrame:
-        """Per treated column, its ``pii_type`` and the counts of ``FinishedTable.columns``."""
+        """Per treated column, its ``pii_type`` and the counts of ``TableCounts.columns``."""
         rows = [
             (table, name, self.plan.treatment(table, name).pii_type, *map(n.get, COLUMN_COUNTS))
             for table, finished in self.finished.items()
             for name, n in finished.columns.items()
         ]
         measures = ", ".join(f"{name} bigint" for name in COLUMN_COUNTS)
-        return small_frame(
-            self.spark, rows, f"table_name string, column_name string, pii_type string, {measures}"
-        )
+        return small_frame(self.spark, rows, f"{COLUMN_KEY_SCHEMA}, pii_type string, {measures}")
 
     def review(self) -> DataFrame:
-        """Each treated cell, ``masked`` and as written; needs a run with ``keep_review``."""
-        return self.spark.read.option("mergeSchema", True).parquet(*self._outputs("review"))
+        """Each treated cell, ``masked`` and as written."""
+        if not self.has_review:
+            raise LookupError("the run was started without keep_review")
+        treated = [table.review() for table in self.work if table.treatments]
+        return union_all(treated or [small_frame(self.spark, [], _REVIEW_SCHEMA)], fill_missing=True)
 
     def mapping(self) -> DataFrame:
-        """Each original with the pseudonym written for it; needs a run with ``keep_mapping``."""
-        return (
-            self.spark.read.schema(_MAPPING_SCHEMA)
-            .parquet(*self._outputs("mapping"))
-            .groupBy(*ORIGINAL_KEY, "pseudonym")
-            .agg(F.sum("occurrences").alias("occurrences"))
-        )
-
-    def _outputs(self, kind: str) -> list[str]:
-        if any(kind not in table.outputs for table in self.finished.values()):
-            raise LookupError(f"the run was started without keep_{kind}")
-        return [table.outputs[kind] for table in self.finished.values()]
+        """Each original with the pseudonym written for it, and how often."""
+        if not self.has_mapping:
+            raise LookupError("the run was started without keep_mapping")
+        return mapping_of(self.work)
 
 
 class DatabaseRun:
     """One attempt at anonymizing ``database`` into ``target``; it continues any earlier one.
 
     Args:
-        keep_review: also store every treated cell in masked form, to check the run by eye.
-        keep_mapping: also store which pseudonym each original got. That undoes the anonymization,
+        keep_review: also keep every treated cell in masked form, to check the run by eye.
+        keep_mapping: also keep which pseudonym each original got. That undoes the anonymization,
             so it is off by default and never goes into the target.
     """
 
@@ -130,9 +131,8 @@ class DatabaseRun:
         self._files = Files(self._spark)
         self._database = database
         self._settings = settings
-        self._keep_review = keep_review
-        self._keep_mapping = keep_mapping
-        self._own_folders: list[OwnFolder] = []
+        self._keep = (keep_review, keep_mapping)
+        self._work_folders: list[OwnFolder] = []
         self.target = target.rstrip("/")
         self.state = f"{self.target}.run"
 
@@ -159,15 +159,11 @@ class DatabaseRun:
             return
         attempt = len(self._files.names(f"{self.state}/attempts")) + 1
         self._files.write_json(f"{self.state}/attempts/{attempt}.json", {"tables": pending})
-        fingerprints = OwnFolder(self._spark, f"{self.state}/output/{attempt}", "fingerprints")
-        self._own_folders.append(fingerprints)
+        work = OwnFolder(self._spark, f"{self.state}/output/{attempt}", "work")
+        self._work_folders.append(work)
         with Scratch(self._spark) as scratch:
             anonymizer = self._settings.anonymizer(self._database, self.plan, scratch)
-            for_each(
-                self._spark,
-                pending,
-                lambda name: self._finish(name, attempt, anonymizer, scratch, fingerprints.path),
-            )
+            for_each(self._spark, pending, lambda name: self._finish(name, attempt, anonymizer, work))
 
     def publish(self) -> RunResult:
         """Report on the run and make all tables appear in the target at once."""
@@ -175,30 +171,27 @@ class DatabaseRun:
         missing = sorted(set(self._database.tables) - set(finished))
         if missing:
             raise RuntimeError(f"cannot publish before {', '.join(missing)} are finished")
+        work = [self._work_table(name, table.work) for name, table in finished.items()]
         report_path = f"{self.state}/report.json"
         if not self._files.exists(report_path):
-            self._files.write_json(report_path, self._report(finished))
+            self._files.write_json(report_path, _report(finished, work))
         if not self._files.exists(self.target):
             for name, table in finished.items():
                 released = f"{self.state}/release/{name}{SUFFIX}"
                 if not self._files.exists(released):
-                    self._files.publish(table.outputs["rows"], released)
+                    self._files.publish(table.rows, released)
             self._files.publish(f"{self.state}/release", self.target)
             log.info("published %s; the report is in %s", self.target, report_path)
-        while self._own_folders:
-            self._own_folders.pop().remove()
+        while self._work_folders and not any(self._keep):
+            self._work_folders.pop().remove()
         report = self._files.read_json(report_path)
-        return RunResult(self._spark, self.target, self.plan, finished, report)
+        return RunResult(self._spark, self.target, self.plan, finished, report, work, *self._keep)
 
     def _pinned_settings(self) -> dict:
-        settings = self._settings
         return {
-            **settings.pseudonyms.identity,
+            **self._settings.identity,
             "source": {name: table.dtypes for name, table in self._database.tables.items()},
-            "set of rules": asdict(settings.rules),
-            "policy": sorted([*key, how.label] for key, how in settings.policy.rules.items()),
-            "choice of passes": settings.passes.value,
-            "choice of outputs": [self._keep_review, self._keep_mapping],
+            "choice of outputs": self._keep,
         }
 
     def _load_or_detect_plan(self) -> Plan:
@@ -207,47 +200,24 @@ class DatabaseRun:
             self._settings.plan(self._database).save(self._spark, path)
         return Plan.load(self._spark, path)
 
-    def _finish(
-        self, name: str, attempt: int, anonymizer: Anonymizer, scratch: Scratch, fingerprints: str
-    ) -> None:
+    def _work_table(self, name: str, path: str) -> WorkTable:
         treatments = self._settings.passes.part_of(self.plan).for_table(name)
-        done = TablePass(self._database, name, treatments, anonymizer, scratch, self._keep_review)
-        results = {"rows": done.rows(), "fingerprints": done.fingerprints()}
-        if self._keep_review:
-            results["review"] = done.review()
-        if self._keep_mapping:
-            results["mapping"] = done.mapping()
-        outputs = {kind: f"{self.state}/output/{attempt}/{kind}/{name}" for kind in results}
-        outputs["fingerprints"] = f"{fingerprints}/{name}"
-        for_each(self._spark, results, lambda kind: results[kind].write.parquet(outputs[kind]))
-
-        record = FinishedTable(attempt, done.n_rows, done.changed_rows, done.columns, outputs)
+        return WorkTable(self._database, name, treatments, path)
+
+    def _finish(self, name: str, attempt: int, anonymizer: Anonymizer, folder: OwnFolder) -> None:
+        work = self._work_table(name, f"{folder.path}/{name}")
+        counts = work.write(anonymizer, *self._keep)
+        rows = f"{self.state}/output/{attempt}/rows/{name}"
+        preview = store(work.rows(), rows).selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)
+        record = FinishedTable(
+            **asdict(counts),
+            attempt=attempt,
+            preview=[row[0] for row in preview],
+            rows=rows,
+            work=work.path,
+        )
         self._files.write_json(f"{self.state}/finished/{name}.json", asdict(record))
-        log.info("finished %s: %s", name, done.columns)
-
-    def _report(self, finished: Mapping[str, FinishedTable]) -> dict:
-        columns = {name: table.columns for name, table in finished.items()}
-        return {
-            "columns": columns,
-            "total_cells": sum(n["cells"] for table in columns.values() for n in table.values()),
-            "distinct_originals": self._count_originals(finished),
-            "preview": self._preview(finished),
-        }
-
-    def _count_originals(self, finished: Mapping[str, FinishedTable]) -> dict[str, int]:
-        paths = [table.outputs["fingerprints"] for table in finished.values()]
-        stored = self._spark.read.schema("pii_type string, fingerprint string").parquet(*paths)
-        counts = stored.distinct().groupBy("pii_type").count().collect()
-        return dict.fromkeys(PII_TYPES, 0) | dict(counts)
-
-    def _preview(self, finished: Mapping[str, FinishedTable]) -> dict[str, list[str]]:
-        def first_rows(name: str) -> list[str]:
-            schema = self._database.tables[name].schema
-            written = self._spark.read.schema(schema).parquet(finished[name].outputs["rows"])
-            as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-            return [row[0] for row in written.select(as_json).take(_PREVIEW_ROWS)]
-
-        return for_each(self._spark, finished, first_rows)
+        log.info("finished %s: %s", name, counts.columns)
 
 
 def anonymize_database(
@@ -257,3 +227,13 @@ def anonymize_database(
     run = DatabaseRun(database, target, settings, **options)
     run.process()
     return run.publish()
+
+
+def _report(finished: Mapping[str, FinishedTable], work: list[WorkTable]) -> dict:
+    columns = {name: table.columns for name, table in finished.items()}
+    return {
+        "columns": columns,
+        "total_cells": sum(n["cells"] for table in columns.values() for n in table.values()),
+        "distinct_originals": count_originals(work),
+        "preview": {name: table.preview for name, table in finished.items()},
+    }

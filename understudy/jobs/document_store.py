@@ -8,16 +8,14 @@ quarantine holds the unreadable lines as they came, personal data included.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.concurrency import for_each
 from understudy.functions import segments
 from understudy.jobs.settings import Settings
 from understudy.operators import documents
 from understudy.operators.cells import COLUMN_KEY
-from understudy.operators.frames import spread
-from understudy.operators.prose import SpanFinder
-from understudy.operators.reports import ORIGINAL_KEY
+from understudy.operators.frames import summarize
+from understudy.operators.reports import written_mapping
 from understudy.operators.rewriting import Anonymizer
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
@@ -67,11 +65,11 @@ def anonymize_document_store(
         raise FileExistsError(target)
     state = OwnFolder(spark, f"{target}.run", "attempt")
     with Scratch(spark) as scratch:
-        pieces = scratch.stage(documents.cut_into_pieces(spread(lines)))
+        pieces = scratch.stage(documents.cut_into_pieces(lines))
         classes = documents.classify_fields(pieces, settings.lexicon, settings.rules)
         fields = store(classes, f"{state.path}/fields")
         known_names = scratch.stage(documents.known_names(pieces, fields))
-        anonymizer = Anonymizer(settings.pseudonyms, SpanFinder(known_names))
+        anonymizer = Anonymizer(settings.pseudonyms, settings.finder(known_names))
         rewritten = documents.rewrite_pieces(pieces, fields, anonymizer)
         work = scratch.stage(_working_columns(rewritten, keep_review, keep_mapping))
 
@@ -88,30 +86,23 @@ def anonymize_document_store(
 def _working_columns(rewritten: DataFrame, keep_review: bool, keep_mapping: bool) -> DataFrame:
     columns = [
         *("line_id", "position", "json", "n_spans", *COLUMN_KEY),
-        F.expr("pii_type IS NOT NULL OR is_text AS is_treated"),
-        F.expr("new_value != value AS is_changed"),
+        "pii_type IS NOT NULL OR is_text AS is_treated",
+        "new_value != value AS is_changed",
     ]
     if keep_review:
-        columns += ["pointer", "new_value", segments.masked("segments").alias("masked")]
+        columns += ["pointer", "new_value", f"{segments.masked('segments')} AS masked"]
     if keep_mapping:
-        columns.append(segments.replacements("segments", "written").alias("replacements"))
-    return rewritten.select(*columns)
+        columns.append(f"{segments.replacements('segments', 'written')} AS replacements")
+    return rewritten.selectExpr(*columns)
 
 
 def _side_outputs(treated: DataFrame) -> dict[str, DataFrame]:
-    outputs = {
-        "report": treated.selectExpr(*documents.AS_FIELD_KEY, "is_changed")
-        .groupBy("collection_name", "path")
-        .agg(F.count("*").alias("strings"), F.count_if("is_changed").alias("changed_strings"))
-    }
+    counts = {"strings": "count(*)", "changed_strings": "count_if(is_changed)"}
+    outputs = {"report": summarize(treated, documents.AS_FIELD_KEY, **counts)}
     if "masked" in treated.columns:
         outputs["review"] = treated.selectExpr(
             "line_id", "pointer", "table_name AS collection_name", "masked", "new_value"
         )
     if "replacements" in treated.columns:
-        outputs["mapping"] = (
-            treated.select(F.inline("replacements"))
-            .groupBy(*ORIGINAL_KEY, "pseudonym")
-            .agg(F.count("*").alias("occurrences"))
-        )
+        outputs["mapping"] = written_mapping(treated, "replacements")
     return outputs

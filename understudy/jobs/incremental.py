@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions.expressions import column
-from understudy.operators.frames import spread
 from understudy.sources.commits import CommittedTable
 from understudy.sources.workspace import Scratch
 
@@ -24,7 +23,7 @@ def add_new_rows(
     with Scratch(source.sparkSession) as scratch:
         missing = target.without_stored_keys(source.select(column(key)), key)
         new_keys, n_new = scratch.stage_counted(missing)
-        new_rows = spread(source).join(new_keys, [key], "left_semi") if n_new else source.limit(0)
+        new_rows = source.join(new_keys, [key], "left_semi") if n_new else source.limit(0)
         rewritten = rewrite(new_rows.select(*map(column, source.columns)))
         target.commit(f"run-{run_no}", rewritten.withColumn("run_no", F.lit(run_no)))
     return n_new

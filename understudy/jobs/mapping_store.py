@@ -4,11 +4,11 @@ The mapping undoes the anonymization. Keep it apart from the data and guard it l
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.cells import cell_originals
-from understudy.operators.reports import ORIGINAL_KEY
+from understudy.operators.frames import summarize
+from understudy.operators.reports import ORIGINAL_KEY, with_pseudonym
 from understudy.plans.treatments import Treatments
 from understudy.sources.commits import MergedTable
 
@@ -27,17 +27,14 @@ class MappingStore:
         Loads are numbered in rising order. A stored pseudonym never changes. Returns False, having
         changed nothing, if this load was merged before.
         """
-        entries = (
-            cell_originals(table, treatments)
-            .groupBy(*ORIGINAL_KEY)
-            .agg(
-                F.lit(load).alias("first_load"),
-                F.lit(load).alias("last_load"),
-                F.count("*").alias("occurrences"),
-            )
-            .withColumn("pseudonym", pseudonyms.pseudonym(F.col("pii_type"), F.col("original")))
+        entries = summarize(
+            cell_originals(table, treatments),
+            ORIGINAL_KEY,
+            first_load=f"{load:d}",
+            last_load=f"{load:d}",
+            occurrences="count(*)",
         )
-        return self._table.add(f"load-{load}", entries)
+        return self._table.add(f"load-{load}", with_pseudonym(entries, pseudonyms))
 
     def read(self) -> DataFrame:
         """The stored mapping."""
@@ -45,9 +42,11 @@ class MappingStore:
 
 
 def _merge(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*ORIGINAL_KEY).agg(
-        F.min("first_load").alias("first_load"),
-        F.max("last_load").alias("last_load"),
-        F.sum("occurrences").alias("occurrences"),
-        F.min_by("pseudonym", "first_load").alias("pseudonym"),
+    return summarize(
+        entries,
+        ORIGINAL_KEY,
+        first_load="min(first_load)",
+        last_load="max(last_load)",
+        occurrences="sum(occurrences)",
+        pseudonym="min_by(pseudonym, first_load)",
     )

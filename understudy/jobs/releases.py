@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from understudy.concurrency import for_each
 from understudy.functions.expressions import column
-from understudy.operators.frames import spread, union_all
+from understudy.operators.frames import union_all
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
 
@@ -28,8 +28,8 @@ def write_releases(
     secrets = {anonymizer.pseudonyms.secret_check for anonymizer in recipients.values()}
     if len(secrets) < len(recipients):
         raise ValueError("every recipient needs a secret of their own")
-    rows, released = spread(table), [column(name) for name in columns]
-    extracts = {name: anonymizer.table(rows, treatments) for name, anonymizer in recipients.items()}
+    released = [column(name) for name in columns]
+    extracts = {to: anonymizer.table(table, treatments) for to, anonymizer in recipients.items()}
 
     def write(name: str) -> None:
         dealt = extracts[name].select(*released).hint("rebalance", *released)

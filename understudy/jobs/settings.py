@@ -1,9 +1,12 @@
 """What every anonymization job needs to know."""
 
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from enum import Enum
 from functools import cached_property
 
+from pyspark.sql import DataFrame
+
+from understudy.functions.patterns import BASIC_RULES, EXTENDED_RULES
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.detection import detect_plan
 from understudy.operators.prose import SpanFinder, names_in_plan
@@ -43,6 +46,8 @@ class Settings:
         rules: how columns are classified.
         policy: hand-written rules that override the classes.
         passes: which passes to run.
+        extended_patterns: whether prose is also searched for accented mailboxes, card numbers,
+            IP addresses and foreign phone layouts.
     """
 
     secret: str = field(repr=False)
@@ -51,12 +56,28 @@ class Settings:
     rules: DetectionRules = DEFAULT_RULES
     policy: Policy = field(default_factory=Policy)
     passes: Passes = Passes.BOTH
+    extended_patterns: bool = False
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
         """The pseudonyms under this secret, lexicon and locale."""
         return Pseudonymizer(self.secret, self.lexicon.name_words(self.locale))
 
+    @property
+    def identity(self) -> dict:
+        """All that decides what is written, without the secret, for a restart to be checked by."""
+        return {
+            **self.pseudonyms.identity,
+            "set of rules": asdict(self.rules),
+            "policy": sorted([*key, how.label] for key, how in self.policy.rules.items()),
+            "choice of passes": self.passes.value,
+            "choice of patterns": self.extended_patterns,
+        }
+
+    def finder(self, known_names: DataFrame | None) -> SpanFinder:
+        """Finds the spans in prose, by the chosen patterns and the given names."""
+        return SpanFinder(known_names, EXTENDED_RULES if self.extended_patterns else BASIC_RULES)
+
     def plan(self, database: Database) -> Plan:
         """Classify a database and lay the policy over the result."""
         self.policy.check(database.tables)
@@ -68,4 +89,4 @@ class Settings:
         if self.passes.part_of(plan).columns(lambda how: how.is_text):
             known_names = scratch.stage(names_in_plan(database.tables, plan))
         second_pass = self.passes is not Passes.STRUCTURED
-        return Anonymizer(self.pseudonyms, SpanFinder(known_names), second_pass)
+        return Anonymizer(self.pseudonyms, self.finder(known_names), second_pass)

@@ -1,130 +1,145 @@
-"""Rewrite one table once, and derive everything that a run wants to know from that one result."""
+"""Rewrite one table once, and read everything that a run wants to know off that one result."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from understudy.functions import segments
-from understudy.functions.expressions import quoted
-from understudy.functions.routing import KEPT, REPLACED, SCRUBBED
-from understudy.operators.frames import spread
-from understudy.operators.reports import ORIGINAL_KEY
-from understudy.operators.rewriting import Anonymizer, trace, trace_name
+from understudy.functions.expressions import Sql, quoted
+from understudy.functions.patterns import PII_TYPES
+from understudy.functions.pseudonyms import Pseudonymizer
+from understudy.functions.routing import ROUTES
+from understudy.operators.cells import melt
+from understudy.operators.reports import written_mapping
+from understudy.operators.rewriting import Anonymizer, is_changed, trace
 from understudy.plans.treatments import Treatments
 from understudy.sources.database import Database
-from understudy.sources.workspace import Scratch
-
-_ROUTES = (REPLACED, SCRUBBED, KEPT)
-COLUMN_COUNTS = ("cells", *_ROUTES, "changed_cells")
 
-_REPLACEMENT = "struct<stage: string, pii_type: string, original: string, pseudonym: string>"
-_MASK = "struct<column_name: string, n_spans: int, masked: string>"
+COLUMN_COUNTS = ("cells", *ROUTES, "changed_cells")
 
+_REPLACEMENTS = "array<struct<pii_type: string, original: string, pseudonym: string>>"
 
-class TablePass:
-    """The result of rewriting a table, held in ``scratch``.
 
-    Searching prose costs far more than reading its result again, so it is done once. The counts are
-    observed during that same pass.
+@dataclass(frozen=True)
+class TableCounts:
+    """What happened to a table.
 
     Attributes:
         n_rows: the table's rows.
         changed_rows: the rows in which at least one cell changed.
-        columns: the ``COLUMN_COUNTS`` of each treated column.
+        columns: for each treated column, its non-null ``cells``, how many of them the first pass
+            ``replaced``, ``scrubbed`` and ``kept``, and its ``changed_cells``.
     """
 
-    def __init__(
-        self,
-        database: Database,
-        name: str,
-        treatments: Treatments,
-        anonymizer: Anonymizer,
-        scratch: Scratch,
-        with_masks: bool = False,
-    ):
-        table, key = database.tables[name], database.row_key(name)
-        self._name = name
-        self._key = [quoted(column) for column in key]
-        self._all_columns = [quoted(column) for column in table.columns]
-        self._treated_columns = [quoted(column) for column in treatments]
-        self._pseudonyms = anonymizer.pseudonyms
+    n_rows: int
+    changed_rows: int
+    columns: Mapping[str, Mapping[str, int]]
+
 
+@dataclass(frozen=True)
+class WorkTable:
+    """An anonymized table with notes on each row, stored at ``path``.
+
+    Searching prose costs far more than reading its result again, so it is done once.
+    """
+
+    database: Database
+    name: str
+    treatments: Treatments
+    path: str
+
+    def write(self, anonymizer: Anonymizer, masks: bool, replacements: bool) -> TableCounts:
+        """Rewrite the source table, counting as it goes.
+
+        The notes always have keyed fingerprints of the originals, which are enough to count them.
+        They show no original unless ``replacements`` asks for it.
+        """
+        table = self.database.tables[self.name]
+        notes = [f"{_fingerprints(self.treatments, anonymizer.pseudonyms)} AS _fingerprints"]
+        if replacements and self.treatments:
+            notes.append(f"{_replacements(self.treatments)} AS _replacements")
+        for name in self.treatments if masks else ():
+            parts = trace(name, "segments")
+            notes.append(f"{segments.span_count(parts)} AS {trace(name, 'n_spans')}")
+            notes.append(f"{segments.masked(parts)} AS {trace(name, 'masked')}")
         observation = Observation()
-        traced = anonymizer.traced(spread(table), treatments, key)
-        self._work = scratch.stage(
-            traced.observe(observation, *_measures(treatments)).select(
-                *self._all_columns,
-                _replacements(treatments).alias("_replacements"),
-                _masks(treatments if with_masks else {}).alias("_masks"),
-            )
+        (
+            anonymizer.traced(table, self.treatments, self.database.row_key(self.name))
+            .observe(observation, *map(F.expr, _measures(self.treatments)))
+            .selectExpr(*map(quoted, table.columns), *notes)
+            .write.parquet(self.path)
         )
-        observed = observation.get
-        self.n_rows = observed["n_rows"]
-        self.changed_rows = observed["changed_rows"]
-        self.columns = {
-            column: {count: observed[f"{count}_{i}"] for count in COLUMN_COUNTS}
-            for i, column in enumerate(treatments)
+        seen = observation.get
+        columns = {
+            name: {count: seen[f"{count}_{i}"] for count in COLUMN_COUNTS}
+            for i, name in enumerate(self.treatments)
         }
+        return TableCounts(seen["n_rows"], seen["changed_rows"], columns)
 
     def rows(self) -> DataFrame:
         """The anonymized table, in the source's schema."""
-        return self._work.select(*self._all_columns)
-
-    def fingerprints(self) -> DataFrame:
-        """Keyed hashes of the distinct originals: enough to count them, and safe to store."""
-        digest = self._pseudonyms.digest("fingerprint", F.col("original"))
-        originals = self._work.select(F.inline("_replacements")).select(*ORIGINAL_KEY).distinct()
-        return originals.select("pii_type", F.substring(digest, 1, 32).alias("fingerprint"))
-
-    def mapping(self) -> DataFrame:
-        """Each original with the pseudonym that was written for it, and how often."""
-        return (
-            self._work.select(F.inline("_replacements"))
-            .groupBy(*ORIGINAL_KEY, "pseudonym")
-            .agg(F.count("*").alias("occurrences"))
-        )
+        schema = self.database.tables[self.name].schema
+        return self.database.spark.read.schema(schema).parquet(self.path)
 
     def review(self) -> DataFrame:
         """The non-null treated cells with ``n_spans``, ``masked`` and ``new_value``."""
-        values = F.array(*self._treated_columns).cast("array<string>")
-        return (
-            self._work.select("*", F.posexplode("_masks").alias("_position", "_mask"))
-            .select(
-                F.lit(self._name).alias("table_name"),
-                *self._key,
-                "_mask.*",
-                F.get(values, "_position").alias("new_value"),
-            )
-            .where("new_value IS NOT NULL")
-        )
+        fields = [self.database.tables[self.name].schema.toDDL()]
+        fields += [f"{trace(c, 'n_spans')} int, {trace(c, 'masked')} string" for c in self.treatments]
+        return melt(
+            {self.name: self.database.spark.read.schema(", ".join(fields)).parquet(self.path)},
+            {self.name: list(self.treatments)},
+            self.database.row_key(self.name),
+            traits=lambda _, name: {part: trace(name, part) for part in ("n_spans", "masked")},
+        ).withColumnRenamed("value", "new_value")
+
 
+def count_originals(tables: Sequence[WorkTable]) -> dict[str, int]:
+    """The distinct originals of each type that were replaced in any of the tables."""
+    counts = (
+        _read_note(tables, "_fingerprints string")
+        .where("_fingerprints != ''")
+        .selectExpr("explode(split(_fingerprints, ' ')) AS fingerprint")
+        .distinct()
+        .groupBy(F.expr("substring_index(fingerprint, ':', 1)"))
+        .count()
+    )
+    return dict.fromkeys(PII_TYPES, 0) | dict(counts.collect())
 
-def _measures(treatments: Treatments) -> list[Column]:
-    measures, changes = ["count(*) AS n_rows"], ["false"]
+
+def mapping_of(tables: Sequence[WorkTable]) -> DataFrame:
+    """Each original with the pseudonym that was written for it, and how often."""
+    return written_mapping(_read_note(tables, f"_replacements {_REPLACEMENTS}"), "_replacements")
+
+
+def _read_note(tables: Sequence[WorkTable], field: str) -> DataFrame:
+    return tables[0].database.spark.read.schema(field).parquet(*(table.path for table in tables))
+
+
+def _measures(treatments: Treatments) -> list[Sql]:
+    any_change = " OR ".join(["false", *map(is_changed, treatments)])
+    measures = ["count(*) AS n_rows", f"count_if({any_change}) AS changed_rows"]
     for i, name in enumerate(treatments):
-        original, route = (quoted(trace_name(name, part)) for part in ("original", "route"))
-        changes.append(f"{quoted(name)} != {original}")
-        measures.append(f"count({original}) AS cells_{i}")
-        measures.append(f"count_if({changes[-1]}) AS changed_cells_{i}")
-        measures.extend(f"count_if({route} = '{way}') AS {way}_{i}" for way in _ROUTES)
-    measures.append(f"count_if({' OR '.join(changes)}) AS changed_rows")
-    return [F.expr(measure) for measure in measures]
+        measures.append(f"count({quoted(name)}) AS cells_{i}")
+        measures.append(f"count_if({is_changed(name)}) AS changed_cells_{i}")
+        measures += [f"count_if({trace(name, 'route')} = '{way}') AS {way}_{i}" for way in ROUTES]
+    return measures
 
 
-def _replacements(treatments: Treatments) -> Column:
-    per_column = [
-        segments.replacements(trace(name, "segments"), trace(name, "written"))
+def _fingerprints(treatments: Treatments, pseudonyms: Pseudonymizer) -> Sql:
+    """``type:fingerprint`` for each span of a row, as one string, which is cheap to store."""
+    typed = f"concat(_span.pii_type, ':', {pseudonyms.fingerprint('_span.original')})"
+    per_column = (
+        f", transform({segments.spans(trace(name, 'segments'))}, _span -> {typed})"
         for name in treatments
-    ]
-    return F.flatten(F.array_compact(F.array(*per_column).cast(f"array<array<{_REPLACEMENT}>>")))
+    )
+    return f"concat_ws(' '{''.join(per_column)})"
 
 
-def _masks(treatments: Treatments) -> Column:
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            segments.span_count(trace(name, "segments")).alias("n_spans"),
-            segments.masked(trace(name, "segments")).alias("masked"),
-        )
+def _replacements(treatments: Treatments) -> Sql:
+    per_column = (
+        segments.replacements(trace(name, "segments"), trace(name, "written"))
         for name in treatments
-    ]
-    return F.array(*per_column).cast(f"array<{_MASK}>")
+    )
+    return f"flatten(array_compact(array({', '.join(per_column)})))"

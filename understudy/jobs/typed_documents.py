@@ -3,11 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from understudy.functions import segments
-from understudy.functions.expressions import let, quoted
+from understudy.functions.expressions import Sql, let, quoted, struct
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.frames import spread
 from understudy.operators.nested import StringPaths
@@ -40,26 +39,26 @@ def scrub_prose_fields(
     """
     strings = StringPaths(documents.schema)
     prose_paths = strings.longer_than(documents, PROSE_LENGTH)
-    finder = SpanFinder(names_on_file(documents.select(F.inline(strings.leaves(name_paths)))))
-
-    def describe(parts: Column) -> Column:
-        return F.struct(
-            segments.span_count(parts).alias("n_spans"),
-            segments.masked(parts).alias("masked"),
-            pseudonyms.text(parts).alias("scrubbed"),
-        )
+    finder = SpanFinder(names_on_file(documents.selectExpr(f"inline({strings.leaves(name_paths)})")))
+    described = struct(
+        n_spans=segments.span_count("_parts"),
+        masked=segments.masked("_parts"),
+        scrubbed=pseudonyms.text("_parts"),
+    )
 
-    def scrub(text: Column) -> Column:
-        return F.when(text.isNotNull(), let(segments.split_text(text, finder.rules), describe))
+    def scrub(text: Sql) -> Sql:
+        parts = segments.split_text(text, finder.rules)
+        return f"IF({text} IS NULL, NULL, {let('_parts', parts, described)})"
 
-    all_prose = F.array_join(strings.leaves(prose_paths)["value"], "\n")
-    prepared = finder.prepare(spread(documents), all_prose, key)
+    all_prose = f"array_join({strings.leaves(prose_paths)}.value, '\\n')"
+    prepared = finder.prepare(documents, all_prose, key)
     annotated = strings.rewrite(prepared, dict.fromkeys(prose_paths, scrub))
-    review = store(annotated.select(*map(quoted, documents.columns)), f"{target}.review")
-    plain = strings.rewrite(review, dict.fromkeys(prose_paths, lambda leaf: leaf["scrubbed"]))
+    review = store(annotated.selectExpr(*map(quoted, documents.columns)), f"{target}.review")
+    plain = strings.rewrite(review, dict.fromkeys(prose_paths, lambda leaf: f"{leaf}.scrubbed"))
     plain.write.parquet(target)
+    key = [quoted(name) for name in key]
     return (
-        review.select(*key, F.inline(strings.leaves(prose_paths)))
-        .withColumn("value", F.col("value").cast(_SCRUBBED))
-        .select(*key, "pointer", "value.*")
+        review.selectExpr(*key, f"inline({strings.leaves(prose_paths)})")
+        .selectExpr(*key, "pointer", f"CAST(value AS {_SCRUBBED}) AS value")
+        .selectExpr(*key, "pointer", "value.*")
     )

@@ -1,10 +1,9 @@
 """Check, before updating in place, that keys identify rows and new values fit their columns."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from understudy.functions.expressions import column, content_hash, quoted
-from understudy.operators.frames import small_frame, spread, string_columns, union_all
+from understudy.functions.expressions import content_hash, literal, quoted
+from understudy.operators.frames import small_frame, string_columns, summarize, union_all
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database
@@ -25,24 +24,27 @@ def validate_update(
     table and a ``reason``. The database is only read.
     """
     rows = union_all(_checked_rows(database, name, plan, anonymizer) for name in database.tables)
-    per_key = rows.groupBy("table_name", "id").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("min(content) != max(content) AS is_conflicting"),
-        F.expr("sum(overlong_before) AS overlong_before"),
-        F.expr("sum(overlong_after) AS overlong_after"),
+    overlong = {name: f"sum({name})" for name in ("overlong_before", "overlong_after")}
+    per_key = summarize(
+        rows,
+        ["table_name", "id"],
+        n_rows="count(*)",
+        is_conflicting="min(content) != max(content)",
+        **overlong,
     )
     with Scratch(database.spark) as scratch:
         per_key = scratch.stage(per_key)
         rejects = per_key.selectExpr("table_name", "id", f"explode({_REASONS}) AS reason")
         rejects.write.parquet(reject_list)
-        per_table = per_key.groupBy("table_name").agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count_if(n_rows > 1) AS repeated_ids"),
-            F.expr("count_if(is_conflicting) AS conflicting_ids"),
-            F.expr("sum(IF(is_conflicting, n_rows, 0)) AS blocked_rows"),
-            F.expr("NOT bool_or(is_conflicting) AS keys_ok"),
-            F.expr("sum(overlong_before) AS overlong_before"),
-            F.expr("sum(overlong_after) AS overlong_after"),
+        per_table = summarize(
+            per_key,
+            ["table_name"],
+            n_rows="sum(n_rows)",
+            repeated_ids="count_if(n_rows > 1)",
+            conflicting_ids="count_if(is_conflicting)",
+            blocked_rows="sum(IF(is_conflicting, n_rows, 0))",
+            keys_ok="NOT bool_or(is_conflicting)",
+            **overlong,
         )
         found = {row["table_name"]: row for row in per_table.collect()}
     summaries = [found.get(name, (name, 0, 0, 0, 0, True, 0, 0)) for name in database.tables]
@@ -54,20 +56,16 @@ def _checked_rows(database: Database, name: str, plan: Plan, anonymizer: Anonymi
     table = database.tables[name]
     limits = {c: database.declared_type(name, c).max_length for c in string_columns(table)}
     limits = {column_name: limit for column_name, limit in limits.items() if limit is not None}
-    overlong = _overlong_cells(limits)
-    measured = spread(table).withColumns(
-        {"_content": content_hash(table.schema), "_overlong": overlong}
+    tests = [f"IF(length({quoted(c)}) > {limit}, 1, 0)" for c, limit in limits.items()]
+    overlong = " + ".join(tests) or "0"
+    measured = table.selectExpr(
+        "*", f"{content_hash(table.schema)} AS _content", f"{overlong} AS _overlong"
     )
     treatments = {c: how for c, how in plan.for_table(name).items() if c in limits}
-    return anonymizer.table(measured, treatments, [database.key]).select(
-        F.lit(name).alias("table_name"),
-        column(database.key).alias("id"),
-        F.col("_content").alias("content"),
-        F.col("_overlong").alias("overlong_before"),
-        overlong.alias("overlong_after"),
+    return anonymizer.table(measured, treatments, [database.key]).selectExpr(
+        f"{literal(name)} AS table_name",
+        f"{quoted(database.key)} AS id",
+        "_content AS content",
+        "_overlong AS overlong_before",
+        f"{overlong} AS overlong_after",
     )
-
-
-def _overlong_cells(limits: dict[str, int]) -> Column:
-    tests = [f"IF(length({quoted(name)}) > {limit}, 1, 0)" for name, limit in limits.items()]
-    return F.expr(" + ".join(tests) or "0")

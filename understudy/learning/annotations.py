@@ -4,51 +4,58 @@ An example has a ``body`` and ``entities``: an array of ``start_pos``, ``end_pos
 0, end exclusive) and a ``label``. Any list, element or field of them may be null.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 
 from understudy.functions import segments
+from understudy.functions.expressions import Sql, literal, struct
 
 PERSON, NO_ENTITY = "PER", "NONE"
 LABELS = (PERSON, "LOC", "ORG", "MISC", NO_ENTITY)
 
-
-def first_label() -> Column:
-    """The label of an example's first entity, or ``NONE``."""
-    return F.coalesce(F.get("entities", 0)["label"], F.lit(NO_ENTITY))
+# The label of an example's first entity.
+FIRST_LABEL = f"coalesce(get(entities, 0).label, '{NO_ENTITY}')"
 
 
-def person_offsets() -> Column:
+def person_offsets() -> Sql:
     """The distinct ``(start_pos, end_pos)`` of the people marked in an example."""
-    marked = F.expr(
-        f"filter(entities, e -> e.label = '{PERSON}'"
-        " AND e.start_pos IS NOT NULL AND e.end_pos IS NOT NULL)"
-    )
-    return F.coalesce(F.array_distinct(_offsets(marked)), F.array())
+    is_person = f"e.label = '{PERSON}' AND e.start_pos IS NOT NULL AND e.end_pos IS NOT NULL"
+    return f"coalesce(array_distinct({_offsets(f'filter(entities, e -> {is_person})')}), array())"
 
 
-def span_accuracy(segmented: DataFrame) -> DataFrame:
-    """One row that scores the examples' ``segments`` against the marked people.
+def span_accuracy(examples: DataFrame, predictions: Mapping[str, Sql]) -> DataFrame:
+    """Score each named prediction of segments against the marked people; one row per ``rule``.
 
     A span is correct only if both its offsets are. A ratio is null if its divisor is 0.
     """
-    counts = segmented.select(
-        person_offsets().alias("marked"),
-        _offsets(segments.located_spans("segments")).alias("predicted"),
-    ).selectExpr(
-        "coalesce(sum(array_size(marked)), 0) AS n_true",
-        "coalesce(sum(array_size(predicted)), 0) AS n_predicted",
-        "coalesce(sum(array_size(array_intersect(predicted, marked))), 0) AS n_correct",
+
+    def total(offsets: Sql) -> Sql:
+        return f"coalesce(sum(array_size({offsets})), 0)"
+
+    def score(number: int, name: str) -> Sql:
+        return struct(
+            rule=literal(name),
+            n_true=total("marked"),
+            n_predicted=total(f"predicted_{number}"),
+            n_correct=total(f"array_intersect(predicted_{number}, marked)"),
+        )
+
+    predicted = (
+        f"{_offsets(segments.located_spans(found))} AS predicted_{number}"
+        for number, found in enumerate(predictions.values())
     )
-    return counts.selectExpr(
-        "*",
-        "try_divide(n_correct, n_predicted) AS span_precision",
-        "try_divide(n_correct, n_true) AS span_recall",
+    scores = ", ".join(score(number, name) for number, name in enumerate(predictions))
+    return (
+        examples.selectExpr(f"{person_offsets()} AS marked", *predicted)
+        .selectExpr(f"inline(array({scores}))")
+        .selectExpr(
+            "*",
+            "try_divide(n_correct, n_predicted) AS span_precision",
+            "try_divide(n_correct, n_true) AS span_recall",
+        )
     )
 
 
-def _offsets(spans: Column) -> Column:
-    return F.transform(
-        spans,
-        lambda span: F.struct(span["start_pos"].alias("start_pos"), span["end_pos"].alias("end_pos")),
-    )
+def _offsets(spans: Sql) -> Sql:
+    return f"transform({spans}, s -> {struct(start_pos='s.start_pos', end_pos='s.end_pos')})"

@@ -7,13 +7,14 @@ of a fixed size however many there are.
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from understudy.functions.characters import trim, word_shape, words
+from understudy.functions.expressions import Sql, strings
 from understudy.functions.patterns import LONGEST_NAME
-from understudy.learning.annotations import LABELS, PERSON, first_label
+from understudy.learning.annotations import FIRST_LABEL, LABELS, PERSON
 from understudy.operators.cells import COLUMN_KEY, melt
+from understudy.operators.frames import summarize
 from understudy.sources.database import Tables
 
 _FEATURE_SLOTS = 1 << 15
@@ -40,11 +41,13 @@ class EntityClassifier:
     @classmethod
     def train(cls, examples: DataFrame) -> "EntityClassifier":
         """Learn from examples of one value each, labelled by their first entity."""
-        labelled = examples.withColumn("_label", first_label()).where(F.col("_label").isin(*LABELS))
+        labelled = examples.selectExpr("body", f"{FIRST_LABEL} AS _label").where(
+            f"array_contains({strings(LABELS)}, _label)"
+        )
         labels = sorted(row[0] for row in labelled.select("_label").distinct().collect())
         if not labels:
             raise ValueError("there are no examples to learn from")
-        number = F.array_position(F.lit(labels), F.col("_label")) - 1
+        number = f"array_position({strings(labels)}, _label) - 1 AS label"
         stages = [
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=_FEATURE_SLOTS),
             NaiveBayes(
@@ -56,7 +59,7 @@ class EntityClassifier:
             ),
             IndexToString(inputCol="_prediction", outputCol="predicted_label", labels=labels),
         ]
-        training = _with_terms(labelled.withColumn("label", number), F.col("body"))
+        training = _with_terms(labelled.selectExpr("body", number), "body")
         return cls(Pipeline(stages=stages).fit(training))
 
     @classmethod
@@ -68,7 +71,7 @@ class EntityClassifier:
         """Store the model for later runs."""
         self._model.save(path)
 
-    def predict(self, rows: DataFrame, value: Column) -> DataFrame:
+    def predict(self, rows: DataFrame, value: Sql) -> DataFrame:
         """Add the ``predicted_label`` of a non-null value."""
         predicted = self._model.transform(_with_terms(rows, value))
         return predicted.drop("_terms", "_features", "_prediction")
@@ -78,20 +81,16 @@ class EntityClassifier:
 
         Blank values and values too long for a name count as no person.
         """
-        could_be_name = (F.length("value") <= LONGEST_NAME) & (trim("value") != "")
-        judged = F.when(could_be_name, F.col("value")).otherwise("")
-        is_person = could_be_name & (F.col("predicted_label") == PERSON)
-        return (
-            self.predict(melt(tables).distinct(), judged)
-            .groupBy(*COLUMN_KEY)
-            .agg(F.count("*").alias("n_values"), F.count_if(is_person).alias("person_values"))
-            .withColumn("is_name", F.expr(f"person_values * 100 > n_values * {percent}"))
-        )
-
-
-def _with_terms(rows: DataFrame, value: Column) -> DataFrame:
-    return (
-        rows.withColumns({"_words": words(F.lower(value)), "_shapes": words(word_shape(value))})
-        .withColumn("_terms", F.expr(_TERMS))
-        .drop("_words", "_shapes")
-    )
+        could_be_name = f"length(value) <= {LONGEST_NAME} AND {trim('value')} != ''"
+        return summarize(
+            self.predict(melt(tables).distinct(), f"IF({could_be_name}, value, '')"),
+            COLUMN_KEY,
+            n_values="count(*)",
+            person_values=f"count_if({could_be_name} AND predicted_label = '{PERSON}')",
+        ).selectExpr("*", f"person_values * 100 > n_values * {percent} AS is_name")
+
+
+def _with_terms(rows: DataFrame, value: Sql) -> DataFrame:
+    return rows.selectExpr(
+        "*", f"{words(f'lower({value})')} AS _words", f"{words(word_shape(value))} AS _shapes"
+    ).selectExpr("* EXCEPT (_words, _shapes)", f"{_TERMS} AS _terms")

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions import segments
-from understudy.functions.characters import DIGIT, SPACE, word_shape
-from understudy.functions.expressions import column, let, running_totals
+from understudy.functions.characters import DIGIT, SPACE, matches, word_shape
+from understudy.functions.expressions import Sql, let, quoted, running_totals
 from understudy.functions.patterns import NAME
 from understudy.learning.annotations import person_offsets
+from understudy.operators.frames import spread
 from understudy.sources.files import Files
 
 STAGE = "learned_name"
@@ -26,8 +26,7 @@ _SLOTS = 1 << 16
 _SCALE = 1000
 
 # A token is a word, a number or any other single character; its gap is the white space after it.
-_TOKEN_AND_GAP = rf"([\p{{L}}\p{{M}}]++|{DIGIT}++|(?s:.))({SPACE}*+)"
-_WORKING_COLUMNS = ("_tokens", "_gaps", "_word", "_ending", "_shape", "_is_name", "_inside")
+_TOKEN_AND_GAP = rf"([\p{{L}}\p{{M}}]+|{DIGIT}+|(?s:.))({SPACE}*)"
 
 # Each feature combines traits of the tokens at some distances from the one that is judged.
 _FEATURES = (
@@ -57,10 +56,10 @@ class NameTagger:
             "exists(_marked, span -> span.start_pos <= _ends[i] - length(concat(token, _gaps[i]))"
             " AND _ends[i] - length(_gaps[i]) <= span.end_pos)"
         )
-        lengths = F.expr("zip_with(_tokens, _gaps, (token, gap) -> length(token) + length(gap))")
+        lengths = "zip_with(_tokens, _gaps, (token, gap) -> length(token) + length(gap))"
         tokens = (
-            _tokenized(examples, F.col("body"))
-            .withColumns({"_ends": running_totals(lengths), "_marked": person_offsets()})
+            _tokenized(examples, "body")
+            .selectExpr("*", f"{running_totals(lengths)} AS _ends", f"{person_offsets()} AS _marked")
             .selectExpr(
                 "inline(transform(_tokens, (token, i) -> named_struct("
                 f"'terms', array({', '.join(_feature_hashes())}), 'label', double({is_marked}))))"
@@ -91,59 +90,51 @@ class NameTagger:
     def find(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``segments`` of the column ``text``, whose spans are the names found."""
         # A hyphen, comma or digit belongs to a name only between two of its words.
-        inside = F.expr(
-            "transform(_is_name, (is_name, i) -> is_name AND (upper(left(_shape[i], 1)) = 'A'"
-            " OR (get(_is_name, i - 1) AND get(_is_name, i + 1)) <=> true))"
+        inside = (
+            "transform(_is_name, (is_name, i) -> is_name AND (rlike(_tokens[i], r'\\p{L}')"
+            " OR (get(_is_name, i - 1) AND get(_is_name, i + 1)) IS TRUE))"
         )
-        parts = segments.join_tokens(F.col("_tokens"), F.col("_gaps"), F.col("_inside"), STAGE, NAME)
+        parts = segments.join_tokens("_tokens", "_gaps", "_inside", STAGE, NAME)
         return (
-            _tokenized(rows, column(text))
-            .withColumn("_is_name", self._verdicts())
-            .withColumn("_inside", inside)
-            .withColumn("segments", parts)
-            .drop(*_WORKING_COLUMNS)
+            _tokenized(rows, quoted(text))
+            .selectExpr("*", f"{self._verdicts()} AS _is_name")
+            .selectExpr("*", f"{inside} AS _inside")
+            .selectExpr(*map(quoted, rows.columns), f"{parts} AS segments")
         )
 
-    def _verdicts(self) -> Column:
+    def _verdicts(self) -> Sql:
         """For each token, whether its score is positive."""
         # HashingTF finds a term's slot with the same MurmurHash3 as the SQL function hash.
-        slots = ", ".join(f"pmod(hash({term}), {_SLOTS})" for term in _feature_hashes())
-        slots_per_token = F.expr(f"transform(_tokens, (token, i) -> array({slots}))")
-
-        def is_name(of_token: Column, weights: Column) -> Column:
-            start = F.lit(self.intercept)
-            return F.aggregate(of_token, start, lambda score, at: score + F.get(weights, at)) > 0
-
+        terms = (f"_weights[hash({term}) & {_SLOTS - 1}]" for term in _feature_hashes())
         return let(
-            F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<int>"),
-            lambda weights: F.transform(slots_per_token, lambda token: is_name(token, weights)),
+            "_weights",
+            f"CAST(split('{','.join(map(str, self.weights))}', ',') AS array<int>)",
+            f"transform(_tokens, (token, i) -> {self.intercept} + {' + '.join(terms)} > 0)",
         )
 
 
-def _tokenized(rows: DataFrame, text: Column) -> DataFrame:
-    def shape(token: Column, gap: Column) -> Column:
-        spacing = F.when(gap == "", "").when(gap.contains("\n"), "\n").otherwise(" ")
-        return F.concat(word_shape(token), spacing)
-
+def _tokenized(rows: DataFrame, text: Sql) -> DataFrame:
+    """Add a text's tokens, their gaps, and a hash of each trait of each token."""
+    spacing = r"CASE WHEN gap = '' THEN 0 WHEN contains(gap, '\n') THEN 1 ELSE 2 END"
+    shape = f"hash({word_shape('token')}, {spacing})"
     return (
-        rows.withColumns(
-            {
-                "_tokens": F.regexp_extract_all(text, F.lit(_TOKEN_AND_GAP), 1),
-                "_gaps": F.regexp_extract_all(text, F.lit(_TOKEN_AND_GAP), 2),
-            }
+        spread(rows)
+        .selectExpr(
+            "*",
+            f"{matches(text, _TOKEN_AND_GAP, group=1)} AS _tokens",
+            f"{matches(text, _TOKEN_AND_GAP, group=2)} AS _gaps",
         )
-        .withColumns(
-            {
-                "_word": F.expr("transform(_tokens, token -> lower(token))"),
-                "_shape": F.zip_with("_tokens", "_gaps", shape),
-            }
+        .selectExpr(
+            "*",
+            "transform(_tokens, token -> hash(lower(token))) AS _word",
+            "transform(_tokens, token -> hash(lower(right(token, 3)))) AS _ending",
+            f"zip_with(_tokens, _gaps, (token, gap) -> {shape}) AS _shape",
         )
-        .withColumn("_ending", F.expr("transform(_word, word -> right(word, 3))"))
     )
 
 
-def _feature_hashes() -> list[str]:
-    """SQL for the features of the token at index ``i``, each as one integer."""
+def _feature_hashes() -> list[Sql]:
+    """The features of the token at index ``i``, each as one integer."""
     return [
         f"hash({number}, {', '.join(f'get({trait}, i + {offset})' for trait, offset in feature)})"
         for number, feature in enumerate(_FEATURES)

@@ -17,9 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from understudy.functions import segments
-from understudy.functions.characters import LETTER, trim
-from understudy.functions.patterns import LONGEST_NAME, NAME, NEW_NAMES
+from understudy.functions.characters import LETTER, has_match, trim
+from understudy.functions.expressions import Sql
+from understudy.functions.patterns import LONGEST_NAME, NAME, NEW_NAMES, PhraseRule
 from understudy.functions.values import has_name_shape
 from understudy.learning.annotations import PERSON
 from understudy.operators.cells import melt
@@ -79,7 +79,7 @@ def gazetteer_model(lexicon: Lexicon) -> ModelLoader:
     return lambda: lambda texts: map(entities, texts)
 
 
-def recognize(text: Column, model: ModelLoader) -> Column:
+def recognize(text: Sql, model: ModelLoader) -> Column:
     """The model's entities in a text, as an array of ``text`` and ``label``; empty for null."""
     result_type = pa.list_(pa.struct([("text", pa.string()), ("label", pa.string())]))
 
@@ -89,20 +89,19 @@ def recognize(text: Column, model: ModelLoader) -> Column:
             found = recognizer([value or "" for value in batch.to_pylist()])
             yield pa.array([list(entities) for entities in found], result_type)
 
-    return F.arrow_udf(run, "array<struct<text: string, label: string>>")(text)
+    return F.arrow_udf(run, "array<struct<text: string, label: string>>")(F.expr(text))
 
 
 def detect_plan_with_model(
     database: Database, model: ModelLoader, rules: DetectionRules = DEFAULT_RULES
 ) -> Plan:
     """Like ``detect_plan``, but the model casts the name votes. Shape counts only if it abstains."""
-    value = F.col("value")
-    is_voter = (F.col("sample_rank") <= rules.name_voters) & (F.length(value) <= LONGEST_NAME)
+    is_voter = f"sample_rank <= {rules.name_voters} AND length(value) <= {LONGEST_NAME}"
     sample = sample_values(melt(database.tables), rules.sample_size).withColumn(
-        _ENTITIES, recognize(F.when(is_voter, trim(value)), model)
+        _ENTITIES, recognize(f"IF({is_voter}, {trim('value')}, NULL)", model)
     )
-    labels = F.col(_ENTITIES)["label"]
-    is_person = F.array_contains(labels, PERSON) | ((F.size(labels) == 0) & has_name_shape(value))
+    by_model = f"array_contains({_ENTITIES}.label, '{PERSON}')"
+    is_person = f"IF(array_size({_ENTITIES}) > 0, {by_model}, {has_name_shape('value')})"
     return plan_from(database, decide(sample_votes(sample, is_person, rules), rules))
 
 
@@ -110,18 +109,16 @@ class ModelSpanFinder(SpanFinder):
     """A ``SpanFinder`` that also replaces the model's persons and spares its other entities."""
 
     def __init__(self, model: ModelLoader, known_names: DataFrame | None = None):
-        def found(are_persons: bool) -> Column:
-            def is_wanted(entity: Column) -> Column:
-                is_person = entity["label"] == PERSON
-                return (is_person == are_persons) & entity["text"].rlike(rf"\A{LETTER}")
+        def found(label_test: Sql) -> Sql:
+            is_phrase = has_match("_entity.text", rf"\A{LETTER}")
+            wanted = f"filter({_ENTITIES}, _entity -> _entity.label {label_test} AND {is_phrase})"
+            return f"array_distinct({wanted}.text)"
 
-            return F.array_distinct(F.filter(_ENTITIES, is_wanted)["text"])
-
-        persons = segments.phrase_rule("model_name", NAME, found(True))
-        others = segments.phrase_rule("spared_entity", None, found(False))
+        persons = PhraseRule("model_name", NAME, found(f"= '{PERSON}'"))
+        others = PhraseRule("spared_entity", None, found(f"!= '{PERSON}'"))
         super().__init__(known_names, after=(persons, others, NEW_NAMES))
         self._model = model
 
-    def prepare(self, rows: DataFrame, text: Column, row_key: Sequence[str] = ()) -> DataFrame:
+    def prepare(self, rows: DataFrame, text: Sql, row_key: Sequence[str] = ()) -> DataFrame:
         prepared = super().prepare(rows, text, row_key)
         return prepared.withColumn(_ENTITIES, recognize(text, self._model))

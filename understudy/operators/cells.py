@@ -3,19 +3,20 @@
 A cells frame has ``table_name``, ``column_name`` and a non-null string ``value``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from understudy.functions.expressions import column, quoted
+from understudy.functions.expressions import Sql, literal, named, quoted
 from understudy.functions.values import original_of
-from understudy.operators.frames import small_frame, spread, string_columns, union_all
+from understudy.operators.frames import small_frame, string_columns, union_all
 from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Tables
 
 COLUMN_KEY = ["table_name", "column_name"]
+COLUMN_KEY_SCHEMA = "table_name string, column_name string"
 
 Columns = Mapping[str, Sequence[str]]
 
@@ -25,22 +26,32 @@ def all_string_columns(tables: Tables) -> dict[str, list[str]]:
     return {name: string_columns(table) for name, table in tables.items()}
 
 
-def melt(tables: Tables, columns: Columns | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """The non-null cells of ``columns`` (all string columns by default), with ``keep`` beside."""
+def melt(
+    tables: Tables,
+    columns: Columns | None = None,
+    keep: Sequence[str] = (),
+    traits: Callable[[str, str], dict[str, Sql]] = lambda table, column: {},
+) -> DataFrame:
+    """The non-null cells of ``columns``, by default all string columns, in one scan per table.
+
+    Args:
+        keep: columns of the tables, such as a key, to put beside each cell.
+        traits: gives further constant columns for the cells of a table's column.
+    """
     if columns is None:
         columns = all_string_columns(tables)
     kept = [quoted(name) for name in keep]
-    parts = [
-        tables[name]
-        .unpivot(kept, list(map(quoted, names)), "column_name", "value")
-        .select(F.lit(name).alias("table_name"), "column_name", *kept, "value")
-        for name, names in columns.items()
-        if names
-    ]
-    if not parts:
-        nothing = dict.fromkeys([*COLUMN_KEY, "value"], F.lit(""))
-        return next(iter(tables.values())).select(*kept).withColumns(nothing).limit(0)
-    return union_all(parts).where("value IS NOT NULL")
+
+    def cells_of(table: str, values: Mapping[str, Sql]) -> DataFrame:
+        rows = [
+            {"column_name": literal(name), **traits(table, name), "value": value}
+            for name, value in values.items()
+        ]
+        return tables[table].selectExpr(f"{literal(table)} AS table_name", *kept, *_stacked(rows))
+
+    parts = [cells_of(t, {c: quoted(c) for c in names}) for t, names in columns.items() if names]
+    no_cells = {"": literal(None)}
+    return union_all(parts or [cells_of(next(iter(tables)), no_cells)]).where("value IS NOT NULL")
 
 
 def planned_cells(
@@ -53,37 +64,27 @@ def planned_cells(
     if columns is None:
         columns = plan.columns()
 
+    def class_of(table: str, name: str) -> dict[str, Sql]:
+        return {"pii_type": literal(plan.treatment(table, name).pii_type)}
+
     def scan(is_text: bool) -> DataFrame:
         chosen = {
             table: [name for name in names if plan.treatment(table, name).is_text == is_text]
             for table, names in columns.items()
         }
-        return spread(melt(tables, chosen, keep)).withColumn("is_text", F.lit(is_text))
+        return melt(tables, chosen, keep, class_of).selectExpr("*", f"{is_text} AS is_text")
 
-    return with_pii_type(scan(True).unionByName(scan(False)), plan)
+    return scan(True).unionByName(scan(False))
 
 
 def cell_originals(table: DataFrame, treatments: Treatments, keep: Sequence[str] = ()) -> DataFrame:
     """``pii_type`` and ``original`` of each cell of a classified column that gets a pseudonym."""
     originals = [
-        F.struct(
-            F.lit(how.pii_type).alias("pii_type"),
-            original_of(how.pii_type, column(name)).alias("original"),
-        )
+        {"pii_type": literal(how.pii_type), "original": original_of(how.pii_type, quoted(name))}
         for name, how in treatments.items()
         if how.pii_type
     ]
-    return table.select(*keep, F.inline(F.array(*originals))).where("original IS NOT NULL")
-
-
-def with_pii_type(cells: DataFrame, plan: Plan) -> DataFrame:
-    """Add the class that the plan gives each row's column, or null."""
-    classes = small_frame(
-        cells.sparkSession,
-        [(table, name, how.pii_type) for table, name, how in plan],
-        "table_name string, column_name string, pii_type string",
-    )
-    return cells.join(F.broadcast(classes), COLUMN_KEY, "left")
+    return table.selectExpr(*map(quoted, keep), *_stacked(originals)).where("original IS NOT NULL")
 
 
 def schema_frame(tables: Tables) -> DataFrame:
@@ -94,12 +95,28 @@ def schema_frame(tables: Tables) -> DataFrame:
         for ordinal, field in enumerate(table.schema, start=1)
     ]
     spark = next(iter(tables.values())).sparkSession
-    return small_frame(
-        spark, rows, "table_name string, column_name string, ordinal int, is_string boolean"
-    )
+    return small_frame(spark, rows, f"{COLUMN_KEY_SCHEMA}, ordinal int, is_string boolean")
+
+
+def column_frame(spark: SparkSession, columns: Columns) -> DataFrame:
+    """One row per listed column."""
+    rows = [(table, name) for table, names in columns.items() for name in names]
+    return small_frame(spark, rows, COLUMN_KEY_SCHEMA)
+
+
+def beside(listed: DataFrame, *aggregates: DataFrame) -> DataFrame:
+    """Put aggregates of one row per column beside a list of columns, with nulls where they lack it.
+
+    The schemas bound their size, so they are broadcast.
+    """
+    for per_column in aggregates:
+        listed = listed.join(F.broadcast(per_column), COLUMN_KEY, "left")
+    return listed
 
 
-def for_every_string_column(tables: Tables, per_column: DataFrame) -> DataFrame:
-    """Complete an aggregate of cells with a row of nulls for each column that has no cells."""
-    listed = schema_frame(tables).where("is_string").select(*COLUMN_KEY)
-    return listed.join(per_column, COLUMN_KEY, "left")
+def _stacked(rows: Sequence[Mapping[str, Sql]]) -> list[Sql]:
+    """A select list that turns each input row into ``rows``, which all have the same columns."""
+    if len(rows) == 1:
+        return named(rows[0])
+    values = ", ".join(value for row in rows for value in row.values())
+    return [f"stack({len(rows)}, {values}) AS ({', '.join(rows[0])})"]

@@ -3,17 +3,14 @@
 A column is judged by keywords in its name and by a vote among its distinct sampled values.
 """
 
-import re
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from understudy.functions.expressions import column
+from understudy.functions.characters import has_match
+from understudy.functions.expressions import Sql, quoted
 from understudy.functions.patterns import EMAIL, LONGEST_NAME, NAME, PHONE
 from understudy.functions.values import has_name_shape, looks_like_email, looks_like_phone
-from understudy.operators.cells import COLUMN_KEY, all_string_columns, melt, schema_frame
-from understudy.operators.frames import string_columns
+from understudy.operators.cells import COLUMN_KEY, all_string_columns, beside, melt, schema_frame
+from understudy.operators.frames import string_columns, summarize, with_sql
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES, PROSE_LENGTH, DetectionRules
 from understudy.plans.treatments import Plan, Treatment
@@ -24,52 +21,46 @@ from understudy.sources.lexicon import Lexicon
 _PRECEDENCE = (EMAIL, PHONE, NAME)
 
 
-def keyword_flags(name: Column, rules: DetectionRules = DEFAULT_RULES) -> dict[str, Column]:
+def keyword_flags(name: Sql, rules: DetectionRules = DEFAULT_RULES) -> dict[str, Sql]:
     """Which keyword lists a column name hits. The flags are independent of each other."""
-    lowered = F.lower(name)
-
-    def hit(keywords: Sequence[str]) -> Column:
-        return lowered.rlike("|".join(re.escape(word.lower()) for word in keywords) or "(?!)")
-
-    return {
-        "email_hit": hit(rules.email_keywords),
-        "phone_hit": hit(rules.phone_keywords),
-        "name_hit": hit(rules.name_keywords),
-        "veto_hit": hit(rules.veto_keywords),
+    lists = {
+        "email_hit": rules.email_keywords,
+        "phone_hit": rules.phone_keywords,
+        "name_hit": rules.name_keywords,
+        "veto_hit": rules.veto_keywords,
     }
+    return {flag: has_match(name, rules.keyword_pattern(words)) for flag, words in lists.items()}
 
 
-def mentions_person(value: Column, lexicon: Lexicon) -> Column:
+def mentions_person(value: Sql, lexicon: Lexicon) -> Sql:
     """Whether a value is short enough for a name and holds a listed given name."""
-    return (F.length(value) <= LONGEST_NAME) & lexicon.has_given_name(value)
+    return f"(length({value}) <= {LONGEST_NAME} AND {lexicon.has_given_name(value)})"
 
 
-def looks_like_person(lexicon: Lexicon) -> Column:
+def looks_like_person(lexicon: Lexicon) -> Sql:
     """The usual name vote on ``value``: a listed given name, or the shape of a name."""
-    value = F.col("value")
-    return mentions_person(value, lexicon) | has_name_shape(value)
+    return f"({mentions_person('value', lexicon)} OR {has_name_shape('value')})"
 
 
-def count_votes(values: DataFrame, is_person: Column, votes_on_names: Column) -> DataFrame:
+def count_votes(values: DataFrame, is_person: Sql, votes_on_names: Sql = "true") -> DataFrame:
     """Per column, the number of distinct ``values`` and of the hits for each class."""
-    value = F.col("value")
-    return values.groupBy(*COLUMN_KEY).agg(
-        F.count("*").alias("voters"),
-        F.count_if(looks_like_email(value)).alias("email_hits"),
-        F.count_if(looks_like_phone(value)).alias("phone_hits"),
-        F.count_if(votes_on_names).alias("name_voters"),
-        F.count_if(votes_on_names & is_person).alias("name_hits"),
+    return summarize(
+        values,
+        COLUMN_KEY,
+        voters="count(*)",
+        email_hits=f"count_if({looks_like_email('value')})",
+        phone_hits=f"count_if({looks_like_phone('value')})",
+        name_voters=f"count_if({votes_on_names})",
+        name_hits=f"count_if({votes_on_names} AND {is_person})",
     )
 
 
 def sample_votes(
-    sample: DataFrame, is_person: Column, rules: DetectionRules = DEFAULT_RULES
+    sample: DataFrame, is_person: Sql, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """The votes of a sample; a larger one than the rules ask for is cut to their size."""
-    rank = F.col("sample_rank")
-    return count_votes(
-        sample.where(rank <= rules.sample_size), is_person, rank <= rules.name_voters
-    )
+    voters = sample.where(f"sample_rank <= {rules.sample_size}")
+    return count_votes(voters, is_person, f"sample_rank <= {rules.name_voters}")
 
 
 def decide(
@@ -80,30 +71,28 @@ def decide(
     Adds the keyword flags, ``<class>_keyword`` and ``is_<class>`` for each class, the winning
     ``pii_type`` and its ``reason``: ``keyword`` or ``content``.
     """
-    flags = keyword_flags(F.col(name_column), rules)
-    vetoed = F.col("veto_hit")
     by_keyword = {
-        EMAIL: F.col("email_hit"),
-        PHONE: F.col("phone_hit") & ~F.col("email_hit"),
-        NAME: F.col("name_hit") & ~vetoed,
+        EMAIL: "email_hit",
+        PHONE: "phone_hit AND NOT email_hit",
+        NAME: "name_hit AND NOT veto_hit",
     }
     by_content = {
-        EMAIL: F.expr(f"email_hits * 100 > voters * {rules.email_percent}"),
-        PHONE: F.expr(f"phone_hits * 100 > voters * {rules.phone_percent}"),
-        NAME: F.expr(f"name_hits * 100 > name_voters * {rules.name_percent}") & ~vetoed,
+        EMAIL: f"email_hits * 100 > voters * {rules.email_percent}",
+        PHONE: f"phone_hits * 100 > voters * {rules.phone_percent}",
+        NAME: f"name_hits * 100 > name_voters * {rules.name_percent} AND NOT veto_hit",
     }
     verdicts, types, reasons = {}, [], []
     for kind in _PRECEDENCE:
-        verdicts[f"{kind}_keyword"] = by_keyword[kind]
-        verdicts[f"is_{kind}"] = by_keyword[kind] | by_content[kind]
-        types.append(F.when(verdicts[f"is_{kind}"], kind))
-        reasons.append(F.when(by_keyword[kind], "keyword").when(by_content[kind], "content"))
-    winner = {"pii_type": F.coalesce(*types), "reason": F.coalesce(*reasons)}
-    return votes.withColumns(flags).withColumns(verdicts | winner)
+        qualifies = f"{by_keyword[kind]} OR {by_content[kind]}"
+        verdicts |= {f"{kind}_keyword": by_keyword[kind], f"is_{kind}": qualifies}
+        types.append(f"WHEN {qualifies} THEN '{kind}'")
+        reasons.append(f"WHEN {qualifies} THEN IF({by_keyword[kind]}, 'keyword', 'content')")
+    winner = {"pii_type": f"CASE {' '.join(types)} END", "reason": f"CASE {' '.join(reasons)} END"}
+    return with_sql(with_sql(votes, keyword_flags(name_column, rules)), verdicts | winner)
 
 
 def classify_cells(
-    cells: DataFrame, is_person: Column, rules: DetectionRules = DEFAULT_RULES
+    cells: DataFrame, is_person: Sql, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Sample, vote and decide for every column that has cells."""
     return decide(sample_votes(sample_values(cells, rules.sample_size), is_person, rules), rules)
@@ -118,12 +107,8 @@ def evidence(tables: Tables, *rule_sets: DetectionRules) -> DataFrame:
 
     def with_placeholders(table: DataFrame) -> DataFrame:
         others = set(table.columns) - set(string_columns(table))
-        placeholders = {
-            name: F.when(column(name).isNotNull(), "")
-            for name in others
-            if any(rules.has_keyword(name) for rules in rule_sets)
-        }
-        return table.withColumns(placeholders) if placeholders else table
+        flagged = (name for name in others if any(rules.has_keyword(name) for rules in rule_sets))
+        return with_sql(table, {name: f"nvl2({quoted(name)}, '', NULL)" for name in flagged})
 
     return melt({name: with_placeholders(table) for name, table in tables.items()})
 
@@ -133,36 +118,40 @@ def classify_tables(
 ) -> DataFrame:
     """Every column's ``pii_type`` and ``reason``, and whether a run would have it ``rewritten``."""
     verdicts = classify_cells(evidence(tables, rules), looks_like_person(lexicon), rules)
-    rewritten = F.col("is_string") & F.col("pii_type").isNotNull()
-    return (
-        schema_frame(tables)
-        .join(verdicts, COLUMN_KEY, "left")
-        .select(*COLUMN_KEY, "pii_type", "reason", rewritten.alias("rewritten"))
+    return beside(schema_frame(tables), verdicts).selectExpr(
+        *COLUMN_KEY, "pii_type", "reason", "is_string AND pii_type IS NOT NULL AS rewritten"
     )
 
 
 def compare_rules(
-    tables: Tables, lexicon: Lexicon, custom: DetectionRules, default: DetectionRules = DEFAULT_RULES
+    tables: Tables,
+    lexicon: Lexicon,
+    custom: DetectionRules,
+    default: DetectionRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every column's class under two sets of rules, from one sample of the larger size."""
     size = max(custom.sample_size, default.sample_size)
     sample = sample_values(evidence(tables, default, custom), size)
-    is_person = looks_like_person(lexicon)
-    compared = schema_frame(tables).select(*COLUMN_KEY)
-    for name, rules in (("default_type", default), ("custom_type", custom)):
-        verdicts = decide(sample_votes(sample, is_person, rules), rules)
-        classes = verdicts.select(*COLUMN_KEY, F.col("pii_type").alias(name))
-        compared = compared.join(classes, COLUMN_KEY, "left")
-    return compared.withColumn("differs", F.expr("default_type IS DISTINCT FROM custom_type"))
+
+    def classes(rules: DetectionRules, name: str) -> DataFrame:
+        verdicts = decide(sample_votes(sample, looks_like_person(lexicon), rules), rules)
+        return verdicts.selectExpr(*COLUMN_KEY, f"pii_type AS {name}")
+
+    both = (classes(default, "default_type"), classes(custom, "custom_type"))
+    return beside(schema_frame(tables), *both).selectExpr(
+        *COLUMN_KEY,
+        "default_type",
+        "custom_type",
+        "default_type IS DISTINCT FROM custom_type AS differs",
+    )
 
 
 def compare_with_full_scan(
     tables: Tables, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Classes from all distinct values of each string column, beside those from its sample."""
-    cells = melt(tables)
-    is_person = looks_like_person(lexicon)
-    full = decide(count_votes(cells.distinct(), is_person, F.lit(True)), rules).selectExpr(
+    cells, is_person = melt(tables), looks_like_person(lexicon)
+    full = decide(count_votes(cells.distinct(), is_person), rules).selectExpr(
         *COLUMN_KEY,
         "voters AS n_values",
         "email_hits",
@@ -171,22 +160,21 @@ def compare_with_full_scan(
         "pii_type AS full_type",
     )
     sampled = classify_cells(cells, is_person, rules)
-    return full.join(sampled.selectExpr(*COLUMN_KEY, "pii_type AS sampled_type"), COLUMN_KEY)
+    return beside(full, sampled.selectExpr(*COLUMN_KEY, "pii_type AS sampled_type"))
 
 
 def class_drift(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     """How each column's class has changed: ``same``, ``new``, ``gone`` or ``reclassified``."""
-    before, after = F.col("saved_type"), F.col("fresh_type")
-    drift = (
-        F.when(before.eqNullSafe(after), "same")
-        .when(before.isNull(), "new")
-        .when(after.isNull(), "gone")
-        .otherwise("reclassified")
-    )
     return (
         saved.selectExpr(*COLUMN_KEY, "pii_type AS saved_type")
         .join(fresh.selectExpr(*COLUMN_KEY, "pii_type AS fresh_type"), COLUMN_KEY, "full")
-        .withColumn("drift", drift)
+        .selectExpr(
+            "*",
+            """CASE WHEN saved_type <=> fresh_type THEN 'same'
+                    WHEN saved_type IS NULL THEN 'new'
+                    WHEN fresh_type IS NULL THEN 'gone'
+                    ELSE 'reclassified' END AS drift""",
+        )
     )
 
 
@@ -194,7 +182,7 @@ def text_columns(database: Database) -> set[tuple[str, str]]:
     """The columns that may hold prose: by declared type or, without types, by length."""
     if database.declared is not None:
         return {key for key in database.declared if database.is_declared_text(*key)}
-    long_cells = melt(database.tables).where(F.length("value") > PROSE_LENGTH)
+    long_cells = melt(database.tables).where(f"length(value) > {PROSE_LENGTH}")
     return {tuple(row) for row in long_cells.select(*COLUMN_KEY).distinct().collect()}
 
 

@@ -13,6 +13,7 @@ from understudy.functions import json_text, segments
 from understudy.functions.patterns import NAME
 from understudy.operators.cells import COLUMN_KEY
 from understudy.operators.detection import decide, looks_like_person, sample_votes
+from understudy.operators.frames import spread, summarize, with_sql
 from understudy.operators.prose import names_on_file
 from understudy.operators.rewriting import Anonymizer
 from understudy.operators.sampling import sample_values
@@ -27,11 +28,9 @@ AS_FIELD_KEY = ["table_name AS collection_name", "column_name AS path"]
 
 def field_paths(lines: DataFrame) -> DataFrame:
     """Per collection, path and JSON type, the number of leaves and of the lines that hold one."""
-    return (
-        lines.select("collection_name", F.inline(json_text.leaf_counts("body")))
-        .groupBy("collection_name", "path", "json_type")
-        .agg(F.sum("n_values").alias("n_values"), F.count("*").alias("n_lines"))
-    )
+    leaves = spread(lines).select("collection_name", F.inline(json_text.leaf_counts("body")))
+    key = ["collection_name", "path", "json_type"]
+    return summarize(leaves, key, n_values="sum(n_values)", n_lines="count(*)")
 
 
 def cut_into_pieces(lines: DataFrame) -> DataFrame:
@@ -39,7 +38,7 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
 
     A bad line gives a single row with a null ``position`` and its text in ``bad_body``.
     """
-    parsed = lines.withColumn("pieces", json_text.pieces("body"))
+    parsed = spread(lines).withColumn("pieces", json_text.pieces("body"))
     return (
         parsed.selectExpr(
             "line_id",
@@ -47,8 +46,8 @@ def cut_into_pieces(lines: DataFrame) -> DataFrame:
             "IF(pieces IS NULL, body, NULL) AS bad_body",
             "pieces",
         )
-        .select("*", F.posexplode_outer("pieces").alias("position", "piece"))
-        .select("line_id", "table_name", "bad_body", "position", "piece.*")
+        .selectExpr("*", "posexplode_outer(pieces) AS (position, piece)")
+        .selectExpr("line_id", "table_name", "bad_body", "position", "piece.*")
         .withColumnRenamed("path", "column_name")
     )
 
@@ -68,14 +67,11 @@ def classify_fields(
     Keywords are tested on a path's last key; where several keys spell one path, on the shortest.
     """
     strings = pieces.where("value IS NOT NULL")
-    shapes = (
-        strings.groupBy(*COLUMN_KEY, "last_key")
-        .agg(F.max(F.length("value")).alias("longest"))
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.expr("min_by(last_key, struct(length(last_key), last_key)) AS last_key"),
-            (F.max("longest") > PROSE_LENGTH).alias("is_text"),
-        )
+    shapes = summarize(
+        summarize(strings, [*COLUMN_KEY, "last_key"], longest="max(length(value))"),
+        COLUMN_KEY,
+        last_key="min_by(last_key, struct(length(last_key), last_key))",
+        is_text=f"max(longest) > {PROSE_LENGTH}",
     )
     sample = sample_values(strings, rules.sample_size)
     votes = sample_votes(sample, looks_like_person(lexicon), rules).join(shapes, COLUMN_KEY)
@@ -86,7 +82,7 @@ def classify_fields(
 
 def known_names(pieces: DataFrame, fields: DataFrame) -> DataFrame:
     """The names on file at the name paths of all collections."""
-    name_paths = fields.where(F.col("pii_type") == NAME)
+    name_paths = fields.where(f"pii_type = '{NAME}'")
     return names_on_file(pieces.join(name_paths, COLUMN_KEY, "left_semi"))
 
 
@@ -101,17 +97,18 @@ def rewrite_pieces(pieces: DataFrame, fields: DataFrame, anonymizer: Anonymizer)
         .join(fields.select(*COLUMN_KEY, "pii_type", "is_text"), COLUMN_KEY, "left")
         .withColumn("is_text", F.expr("coalesce(is_text, value IS NOT NULL)"))
     )
-    unchanged_literal = F.expr("IF(new_value = value, literal, NULL)")
-    literal = F.coalesce(unchanged_literal, json_text.string_literal(F.col("new_value")))
-    return anonymizer.cells(cells, ["line_id"]).withColumns(
-        {"n_spans": segments.span_count("segments"), "json": F.concat_ws("", "before", literal)}
+    literal = f"coalesce(IF(new_value = value, literal, NULL), {json_text.as_json('new_value')})"
+    return with_sql(
+        anonymizer.cells(cells, ["line_id"]),
+        {"n_spans": segments.span_count("segments"), "json": f"concat_ws('', before, {literal})"},
     )
 
 
 def assemble(rewritten: DataFrame) -> DataFrame:
     """Join rewritten pieces into one ``new_body`` per line, with its number of pseudonyms."""
-    in_order = F.sort_array(F.collect_list(F.struct("position", "json")))
-    return rewritten.groupBy("line_id", F.col("table_name").alias("collection_name")).agg(
-        F.sum("n_spans").cast("int").alias("n_replaced"),
-        F.array_join(in_order["json"], "").alias("new_body"),
+    return summarize(
+        rewritten,
+        ["line_id", "table_name AS collection_name"],
+        n_replaced="int(sum(n_spans))",
+        new_body="array_join(sort_array(collect_list(struct(position, json))).json, '')",
     )

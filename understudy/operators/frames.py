@@ -1,19 +1,20 @@
 """General DataFrame helpers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from understudy.functions.expressions import Sql, quoted
 from understudy.sources.files import Files
 
 _ROW_GROUP_BYTES = 128 << 20
-_SMALLEST_SHARE_BYTES = 128 << 10
+_SMALLEST_SHARE_BYTES = 200 << 10
 
 
 def string_columns(table: DataFrame) -> list[str]:
@@ -21,9 +22,21 @@ def string_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, StringType)]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more frames with the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def with_sql(rows: DataFrame, columns: Mapping[str, Sql]) -> DataFrame:
+    """``withColumns`` for SQL expressions."""
+    expressions = {name: F.expr(value) for name, value in columns.items()}
+    return rows.withColumns(expressions) if expressions else rows
+
+
+def summarize(rows: DataFrame, by: Sequence[Sql], **measures: Sql) -> DataFrame:
+    """``groupBy`` and ``agg`` for SQL expressions."""
+    aggregates = [F.expr(f"{value} AS {name}") for name, value in measures.items()]
+    return rows.groupBy(*map(F.expr, by)).agg(*aggregates)
+
+
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more frames, matched by column name; missing columns are null if asked."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -33,30 +46,35 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, name: str, costly: Sql) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 
     Spark pushes a filter through a projection by copying the expression into it, but it does
     not push one through a generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(costly)))
+    return rows.withColumn(name, F.expr(f"explode_outer(array({costly}))"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a small file among the cores before CPU-heavy work; large inputs are left alone.
+def few_file_sizes(rows: DataFrame) -> list[int]:
+    """The sizes of the files that ``rows`` come from, if there are fewer of them than cores."""
+    spark = rows.sparkSession
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(paths) < spark.sparkContext.defaultParallelism:
+        return []
+    files = Files(spark)
+    return [files.size(unquote(path)) for path in paths]
+
+
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Share a few files among the cores before CPU-heavy work; large inputs are left alone.
 
     A Parquet row group is read by one task, so a few files of few row groups would otherwise keep
-    most of the cluster idle.
+    most of the cluster idle. After a join, ``source`` names the side whose files count.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < cores:
-        return rows
-    files = Files(spark)
-    size = sum(files.size(unquote(path)) for path in paths)
-    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if size >= cores * _ROW_GROUP_BYTES or shares <= len(paths):
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = few_file_sizes(rows if source is None else source)
+    shares = min(cores, sum(sizes) // _SMALLEST_SHARE_BYTES)
+    if sum(sizes) >= cores * _ROW_GROUP_BYTES or shares <= len(sizes):
         return rows
     return rows.repartition(shares)
 
@@ -68,9 +86,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     partitions, but only where both sides come straight out of a shuffle. An aggregate on the join
     key is already partitioned and gets none, so the join runs on an extra, derived key.
     """
-    route = F.hash(*on)
+    route = f"hash({', '.join(map(quoted, on))}) AS _route"
     return (
-        rows.withColumn("_route", route)
-        .join(lookup.withColumn("_route", route), ["_route", *on], how)
+        rows.selectExpr("*", route)
+        .join(lookup.selectExpr("*", route), ["_route", *on], how)
         .drop("_route")
     )

@@ -28,8 +28,8 @@ def grow_lexicon(
         lexicon: the known names, with ``kind`` and ``word``.
     """
     pairs = (
-        names.where(has_name_shape(F.col("value")))
-        .select(words("value").alias("words"))
+        names.where(has_name_shape("value"))
+        .selectExpr(f"{words('value')} AS words")
         .selectExpr("words[0] AS first", "element_at(words, -1) AS last")
         .distinct()
     )

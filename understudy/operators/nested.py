@@ -7,13 +7,13 @@ null parents all stay.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from understudy.functions.expressions import column, quoted
+from understudy.functions.expressions import Sql, literal, quoted, struct
+from understudy.operators.frames import with_sql
 
-Rewrite = Callable[[Column], Column]
+Rewrite = Callable[[Sql], Sql]
 
 
 class StringPaths:
@@ -30,13 +30,13 @@ class StringPaths:
         """
         self._check(rewrites)
         changed = {
-            field.name: _rewritten(column(field.name), field.name, field.dataType, rewrites)
+            field.name: _rewritten(quoted(field.name), field.name, field.dataType, rewrites)
             for field in self._schema
             if _leads_to(rewrites, field.name, field.dataType)
         }
-        return documents.withColumns(changed) if changed else documents
+        return with_sql(documents, changed)
 
-    def leaves(self, paths: Iterable[str]) -> Column:
+    def leaves(self, paths: Iterable[str]) -> Sql:
         """A document's non-null values at ``paths``: an array of ``path``, ``pointer``, ``value``.
 
         ``pointer`` is a JSON Pointer (RFC 6901), such as ``/metadata/remarks/0``.
@@ -44,22 +44,18 @@ class StringPaths:
         wanted = set(paths)
         self._check(wanted)
         found = [
-            _leaves(column(field.name), field.name, _step(field.name), field.dataType, wanted)
-            for field in self._schema
-            if _leads_to(wanted, field.name, field.dataType)
+            _leaves(quoted(f.name), f.name, _step("''", literal(f.name)), f.dataType, wanted)
+            for f in self._schema
+            if _leads_to(wanted, f.name, f.dataType)
         ]
         if not found:
-            return F.array().cast("array<struct<path: string, pointer: string, value: void>>")
-        return F.filter(F.concat(*found), lambda leaf: leaf["value"].isNotNull())
+            return "CAST(array() AS array<struct<path: string, pointer: string, value: void>>)"
+        return f"filter(concat({', '.join(found)}), _leaf -> _leaf.value IS NOT NULL)"
 
     def longer_than(self, documents: DataFrame, length: int) -> list[str]:
         """The paths at which some document has a string of more than ``length`` code points."""
-        long_paths = (
-            documents.select(F.inline(self.leaves(self.paths)))
-            .where(F.length("value") > length)
-            .select("path")
-            .distinct()
-        )
+        strings = documents.selectExpr(f"inline({self.leaves(self.paths)})")
+        long_paths = strings.where(f"length(value) > {length}").select("path").distinct()
         return sorted(row["path"] for row in long_paths.collect())
 
     def _check(self, paths: Iterable[str]) -> None:
@@ -84,54 +80,53 @@ def _leads_to(wanted: Iterable[str], path: str, kind: DataType) -> bool:
     return not set(wanted).isdisjoint(_paths(path, kind))
 
 
-def _rewritten(value: Column, path: str, kind: DataType, rewrites: Mapping[str, Rewrite]) -> Column:
+def _variables(path: str) -> tuple[Sql, Sql]:
+    """Names for an element of the array or map at ``path`` and for its position or key."""
+    depth = path.count("[]")
+    return f"_item{depth}", f"_key{depth}"
+
+
+def _rewritten(value: Sql, path: str, kind: DataType, rewrites: Mapping[str, Rewrite]) -> Sql:
+    item, key = _variables(path)
+    if not _leads_to(rewrites, path, kind):
+        return value
     if isinstance(kind, ArrayType):
-        return F.transform(
-            value, lambda item: _rewritten(item, f"{path}[]", kind.elementType, rewrites)
-        )
+        new = _rewritten(item, f"{path}[]", kind.elementType, rewrites)
+        return f"transform({value}, {item} -> {new})"
     if isinstance(kind, MapType):
-        return F.transform_values(
-            value, lambda _, item: _rewritten(item, f"{path}[]", kind.valueType, rewrites)
-        )
+        new = _rewritten(item, f"{path}[]", kind.valueType, rewrites)
+        return f"transform_values({value}, ({key}, {item}) -> {new})"
     if isinstance(kind, StructType):
-        result = value
-        for field in kind:
-            inner = f"{path}.{field.name}"
-            if _leads_to(rewrites, inner, field.dataType):
-                new = _rewritten(value[field.name], inner, field.dataType, rewrites)
-                result = result.withField(quoted(field.name), new)
-        return result
+        fields = {
+            f.name: _rewritten(f"{value}.{quoted(f.name)}", f"{path}.{f.name}", f.dataType, rewrites)
+            for f in kind
+        }
+        return f"IF({value} IS NULL, NULL, {struct(**fields)})"
     return rewrites[path](value)
 
 
-def _leaves(value: Column, path: str, pointer: Column, kind: DataType, wanted: set[str]) -> Column:
-    def below(item: Column, inner: str, key: str | Column, inner_kind: DataType) -> Column:
-        return _leaves(item, inner, F.concat(pointer, _step(key)), inner_kind, wanted)
+def _leaves(value: Sql, path: str, pointer: Sql, kind: DataType, wanted: set[str]) -> Sql:
+    def below(child: Sql, inner: str, step: Sql, inner_kind: DataType) -> Sql:
+        return _leaves(child, inner, _step(pointer, step), inner_kind, wanted)
 
+    item, key = _variables(path)
     if isinstance(kind, StructType):
-        fields = [(f"{path}.{field.name}", field.name, field.dataType) for field in kind]
-        return F.concat(
-            *(
-                below(value[name], inner, name, inner_kind)
-                for inner, name, inner_kind in fields
-                if _leads_to(wanted, inner, inner_kind)
-            )
+        fields = (
+            below(f"{value}.{quoted(f.name)}", f"{path}.{f.name}", literal(f.name), f.dataType)
+            for f in kind
+            if _leads_to(wanted, f"{path}.{f.name}", f.dataType)
         )
+        return f"concat({', '.join(fields)})"
     if isinstance(kind, ArrayType):
-        nested = F.transform(value, lambda item, i: below(item, f"{path}[]", i, kind.elementType))
+        of_element = below(item, f"{path}[]", key, kind.elementType)
+        nested = f"transform({value}, ({item}, {key}) -> {of_element})"
     elif isinstance(kind, MapType):
-        nested = F.transform(
-            F.map_entries(value),
-            lambda entry: below(entry["value"], f"{path}[]", entry["key"], kind.valueType),
-        )
+        of_entry = below(f"{item}.value", f"{path}[]", f"{item}.key", kind.valueType)
+        nested = f"transform(map_entries({value}), {item} -> {of_entry})"
     else:
-        leaf = F.struct(F.lit(path).alias("path"), pointer.alias("pointer"), value.alias("value"))
-        return F.array(leaf)
-    return F.coalesce(F.flatten(nested), F.array())
+        return f"array({struct(path=literal(path), pointer=pointer, value=value)})"
+    return f"coalesce(flatten({nested}), array())"
 
 
-def _step(key: str | Column) -> Column:
-    if isinstance(key, str):
-        return F.lit("/" + key.replace("~", "~0").replace("/", "~1"))
-    tildes_escaped = F.replace(key.cast("string"), F.lit("~"), F.lit("~0"))
-    return F.concat(F.lit("/"), F.replace(tildes_escaped, F.lit("/"), F.lit("~1")))
+def _step(pointer: Sql, key: Sql) -> Sql:
+    return f"concat({pointer}, '/', replace(replace(string({key}), '~', '~0'), '/', '~1'))"

@@ -1,14 +1,13 @@
 """Group records into persons, so that one person can get one pseudonym across all spellings."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from understudy.functions.characters import fold
-from understudy.functions.expressions import column
+from understudy.functions.characters import fold, substitute
+from understudy.functions.expressions import Sql, quoted
 from understudy.functions.patterns import NAME
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.components import connected_components
-from understudy.operators.frames import lookup_join
+from understudy.operators.frames import lookup_join, summarize
 from understudy.sources.workspace import Scratch
 
 # An address or number on more records than this is a placeholder and links nothing.
@@ -17,33 +16,35 @@ MOST_SHARERS = 10
 _NATIONAL_DIGITS = 9
 
 
-def mail_identifier(mail: Column) -> Column:
+def mail_identifier(mail: Sql) -> Sql:
     """An address without padding and capitals; null if it has no @."""
-    return F.when(mail.contains("@"), fold(mail))
+    return f"IF(contains({mail}, '@'), {fold(mail)}, NULL)"
 
 
-def phone_identifier(phone: Column) -> Column:
+def phone_identifier(phone: Sql) -> Sql:
     """The last nine digits of a number, whatever its layout; null if it has fewer."""
-    digits = F.regexp_replace(phone, "[^0-9]", "")
-    return F.when(F.length(digits) >= _NATIONAL_DIGITS, F.right(digits, F.lit(_NATIONAL_DIGITS)))
+    digits = substitute(phone, "[^0-9]+", "")
+    return f"IF(length({digits}) >= {_NATIONAL_DIGITS}, right({digits}, {_NATIONAL_DIGITS}), NULL)"
 
 
 def identifiers(records: DataFrame, key: str, mail: str, phone: str) -> DataFrame:
     """Each ``record`` with each ``identifier`` that is no placeholder, and its ``first_record``."""
-    both = F.array(mail_identifier(column(mail)), phone_identifier(column(phone)))
-    sharers = Window.partitionBy("identifier")
+    both = f"array({mail_identifier(quoted(mail))}, {phone_identifier(quoted(phone))})"
     return (
-        records.select(column(key).alias("record"), F.explode(both).alias("identifier"))
+        records.selectExpr(f"{quoted(key)} AS record", f"explode({both}) AS identifier")
         .where("identifier IS NOT NULL")
         # One record more than the limit proves a placeholder, and Spark applies this bound in every
         # task before the shuffle, so a hot identifier never gathers in one place.
-        .withColumn("rank", F.row_number().over(sharers.orderBy("record")))
-        .where(F.col("rank") <= MOST_SHARERS + 1)
-        .withColumns(
-            {"sharers": F.max("rank").over(sharers), "first_record": F.min("record").over(sharers)}
+        .selectExpr("*", "row_number() OVER (PARTITION BY identifier ORDER BY record) AS rank")
+        .where(f"rank <= {MOST_SHARERS + 1}")
+        .selectExpr(
+            "record",
+            "identifier",
+            "min(record) OVER (PARTITION BY identifier) AS first_record",
+            "max(rank) OVER (PARTITION BY identifier) AS sharers",
         )
-        .where(F.col("sharers") <= MOST_SHARERS)
-        .select("record", "identifier", "first_record")
+        .where(f"sharers <= {MOST_SHARERS}")
+        .drop("sharers")
     )
 
 
@@ -54,17 +55,15 @@ def link_records(records: DataFrame, key: str, shared: DataFrame, scratch: Scrat
     """
     edges = shared.selectExpr("first_record AS a", "record AS b")
     components = scratch.stage(connected_components(edges, scratch))
-    persons = components.groupBy("component").agg(
-        F.min("node").alias("person_id"), F.count("*").alias("n_records")
-    )
+    persons = summarize(components, ["component"], person_id="min(node)", n_records="count(*)")
     linked = lookup_join(components, persons, ["component"], "inner").withColumnRenamed("node", key)
     return (
-        records.select(column(key))
+        records.select(quoted(key))
         .join(linked, [key], "left")
-        .select(
-            column(key),
-            F.coalesce("person_id", column(key)).alias("person_id"),
-            F.coalesce("n_records", F.lit(1)).alias("n_records"),
+        .selectExpr(
+            quoted(key),
+            f"coalesce(person_id, {quoted(key)}) AS person_id",
+            "coalesce(n_records, 1) AS n_records",
         )
     )
 
@@ -78,14 +77,14 @@ def attribute_rows(
         .join(linked.withColumnRenamed(key, "record"), "record")
         .select("identifier", "person_id")
     )
-    rows = rows.withColumn("identifier", mail_identifier(column(mail)))
+    rows = rows.selectExpr("*", f"{mail_identifier(quoted(mail))} AS identifier")
     in_use = owners.join(rows.groupBy("identifier").count(), "identifier")
-    totals = in_use.groupBy("person_id").agg(F.sum("count").alias("person_rows"))
+    totals = summarize(in_use, ["person_id"], person_rows="sum(count)")
     persons = lookup_join(in_use.drop("count"), totals, ["person_id"], "inner")
     return lookup_join(rows, persons, ["identifier"], "left").drop("identifier")
 
 
-def person_name(person_id: Column, written_name: Column, pseudonyms: Pseudonymizer) -> Column:
+def person_name(person_id: Sql, written_name: Sql, pseudonyms: Pseudonymizer) -> Sql:
     """A person's one invented name; without a person, the pseudonym of the name as written."""
-    of_person = pseudonyms.name(person_id.cast("string"), domain="person")
-    return F.when(person_id.isNotNull(), of_person).otherwise(pseudonyms.cell(NAME, written_name))
+    of_person = pseudonyms.name(f"string({person_id})", domain="person")
+    return f"IF({person_id} IS NULL, {pseudonyms.cell(NAME, written_name)}, {of_person})"

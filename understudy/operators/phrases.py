@@ -6,13 +6,12 @@ enough to join the phrases with those runs that start with the first word of som
 as many pieces as it has. Neither side is collected, and the phrases are never broadcast unchecked.
 """
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions.characters import matches
-from understudy.operators.frames import evaluate_once, lookup_join
+from understudy.functions.expressions import Sql
+from understudy.operators.frames import evaluate_once, lookup_join, summarize
 
 # First words are hashed into this many slots, each listing at most _SHORT sizes. That bounds the
 # only table that is broadcast; a shared slot merely adds runs that join with nothing.
@@ -25,92 +24,88 @@ class PhraseIndex:
 
     Args:
         phrases: rows with a non-empty ``phrase``; other columns are passed on with each hit.
-        word_characters: the body of the character class that words are made of.
+        word_character: the character class that words are made of.
     """
 
-    def __init__(self, phrases: DataFrame, word_characters: str):
-        self._piece = f"[{word_characters}]*+[^{word_characters}]"
-        self._phrases = phrases.withColumn("_size", F.array_size(self._pieces(F.col("phrase"))))
+    def __init__(self, phrases: DataFrame, word_character: str):
+        self._piece = f"{word_character}*(?s:.)"
+        # The join would add this filter to its own side only, which then shares no shuffle.
+        self._phrases = phrases.where("phrase IS NOT NULL")
+        self._long_phrases = phrases.where(
+            f"length(phrase) >= {_SHORT} AND array_size({self._pieces('phrase')}) > {_SHORT}"
+        )
+        self._has_long_phrases = not self._long_phrases.isEmpty()
 
     def search(self, texts: DataFrame) -> DataFrame:
         """One row per occurrence in the column ``text``, overlapping ones included.
 
         The rows have the other columns of ``texts`` and the columns of the phrases.
         """
-        if not self._has_long_phrases:
-            return self._search_short(texts, self._phrases).drop("_start")
-        short = self._search_short(texts, self._phrases.where(f"_size <= {_SHORT}"))
-        return short.unionByName(self._search_long(texts)).drop("_start")
-
-    @cached_property
-    def _long_phrases(self) -> DataFrame:
-        return self._phrases.where(f"length(phrase) >= {_SHORT} AND _size > {_SHORT}")
-
-    @cached_property
-    def _has_long_phrases(self) -> bool:
-        return not self._long_phrases.isEmpty()
+        found = self._search_short(texts, self._phrases)
+        if self._has_long_phrases:
+            found = found.unionByName(self._search_long(texts))
+        return found.drop("_start")
 
     def _search_short(self, texts: DataFrame, phrases: DataFrame) -> DataFrame:
-        first_piece = F.regexp_extract(F.concat("phrase", F.lit(" ")), self._piece, 0)
-        sizes = phrases.groupBy(_slot(first_piece).alias("_slot")).agg(
-            F.expr("bit_or(shiftleft(1L, _size))").alias("_bits")
-        )
-        listed = F.expr(f"filter(sequence(1, {_SHORT}), size -> bit_get(_bits, size) = 1)")
+        size_bit = f"IF(array_size(_pieces) <= {_SHORT}, shiftleft(1L, array_size(_pieces)), 0)"
+        cut_phrases = phrases.selectExpr(f"{self._pieces('phrase')} AS _pieces")
+        sizes = summarize(
+            cut_phrases, [f"{_slot('_pieces[0]')} AS _slot"], _bits=f"bit_or({size_bit})"
+        ).selectExpr("_slot", f"filter(sequence(1, {_SHORT}), n -> bit_get(_bits, n) = 1) AS _sizes")
         starts = (
             self._cut(texts)
-            .select("*", F.posexplode_outer("_pieces").alias("_start", "_piece"))
-            .withColumn("_slot", _slot(F.col("_piece")))
-            .join(F.broadcast(sizes.select("_slot", listed.alias("_sizes"))), "_slot")
-            .drop("_slot", "_piece")
+            .selectExpr("*", "posexplode_outer(_pieces) AS (_start, _piece)")
+            .selectExpr("* EXCEPT (_piece)", f"{_slot('_piece')} AS _slot")
+            .join(F.broadcast(sizes), "_slot")
+            .drop("_slot")
         )
-        return lookup_join(_runs(starts), phrases.drop("_size"), ["phrase"], "inner")
+        return lookup_join(_runs(starts), phrases, ["phrase"], "inner")
 
     def _search_long(self, texts: DataFrame) -> DataFrame:
         """Search for the openings of long phrases first, and cut long runs only where one is."""
-        opening = _unpadded(F.concat_ws("", F.slice(self._pieces(F.col("phrase")), 1, _SHORT)))
-        openings = (
-            self._long_phrases.groupBy(opening.alias("phrase"))
-            .agg(F.sort_array(F.collect_set("_size")).alias("_sizes"))
-            .withColumn("_size", F.lit(_SHORT))
+        opening = _unpadded(f"concat_ws('', slice(_pieces, 1, {_SHORT}))")
+        openings = summarize(
+            self._long_phrases.selectExpr(f"{self._pieces('phrase')} AS _pieces"),
+            [f"{opening} AS phrase"],
+            _sizes="collect_set(array_size(_pieces))",
         )
-        keyed = texts.withColumn("_text_hash", F.xxhash64("text"))
-        opened = (
-            self._search_short(keyed.select("_text_hash", "text"), openings)
-            .groupBy("_text_hash")
-            .agg(F.collect_set(F.struct("_start", "_sizes")).alias("_openings"))
+        keyed = texts.selectExpr("*", "sha2(text, 256) AS _text_digest")
+        opened = summarize(
+            self._search_short(keyed.selectExpr("_text_digest", "text"), openings),
+            ["_text_digest"],
+            _openings="collect_set(struct(_start, _sizes))",
         )
-        starts = (
-            self._cut(lookup_join(keyed, opened, ["_text_hash"], "inner"))
-            .select("*", F.inline("_openings"))
-            .drop("_text_hash", "_openings")
+        starts = self._cut(lookup_join(keyed, opened, ["_text_digest"], "inner")).selectExpr(
+            "* EXCEPT (_text_digest, _openings)", "inline(_openings)"
         )
-        digest = F.sha2("phrase", 256)
-        runs = _runs(starts).withColumn("_digest", digest).drop("phrase")
-        phrases = self._long_phrases.drop("_size").withColumn("_digest", digest)
+        digest = "sha2(phrase, 256) AS _digest"
+        runs = _runs(starts).selectExpr("* EXCEPT (phrase)", digest)
+        phrases = self._long_phrases.selectExpr("*", digest)
         return lookup_join(runs, phrases, ["_digest"], "inner").drop("_digest")
 
-    def _pieces(self, text: Column) -> Column:
-        return matches(F.concat(text, F.lit(" ")), self._piece)
+    def _pieces(self, text: Sql) -> Sql:
+        return matches(f"concat({text}, ' ')", self._piece)
 
     def _cut(self, texts: DataFrame) -> DataFrame:
-        return texts.withColumn("_pieces", self._pieces(F.col("text"))).drop("text")
+        return texts.selectExpr("*", f"{self._pieces('text')} AS _pieces").drop("text")
 
 
 def _runs(starts: DataFrame) -> DataFrame:
     """For each start, the runs of its ``_sizes`` that fit into the text, as ``phrase``."""
-    fitting = starts.withColumn("_size", F.explode_outer("_sizes")).where(
+    fitting = starts.selectExpr("*", "explode_outer(_sizes) AS _size").where(
         "_start + _size <= array_size(_pieces)"
     )
-    joined = evaluate_once(fitting, "_run", F.expr("concat_ws('', slice(_pieces, _start + 1, _size))"))
-    return joined.withColumn("phrase", _unpadded(F.col("_run"))).drop(
-        "_pieces", "_sizes", "_size", "_run"
+    joined = evaluate_once(fitting, "_run", "concat_ws('', slice(_pieces, _start + 1, _size))")
+    return joined.selectExpr(
+        "* EXCEPT (_pieces, _sizes, _size, _run)", f"{_unpadded('_run')} AS phrase"
     )
 
 
-def _unpadded(pieces: Column) -> Column:
+def _unpadded(pieces: Sql) -> Sql:
     """Joined pieces without the character that follows their last word."""
-    return F.substr(pieces, F.lit(1), F.length(pieces) - 1)
+    return f"substr({pieces}, 1, length({pieces}) - 1)"
 
 
-def _slot(piece: Column) -> Column:
-    return F.xxhash64(_unpadded(piece)).bitwiseAND(_SLOTS - 1)
+def _slot(piece: Sql) -> Sql:
+    """The slot of a piece's word or, if that is empty, of its one character."""
+    return f"xxhash64(substr({piece}, 1, greatest(length({piece}) - 1, 1))) & {_SLOTS - 1}"

@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.characters import fold
-from understudy.functions.expressions import column, quoted
+from understudy.functions.expressions import literal, named, quoted, struct
 from understudy.functions.values import FEWEST_PHONE_DIGITS, phone_traits
 from understudy.operators.cells import (
     COLUMN_KEY,
+    COLUMN_KEY_SCHEMA,
     Columns,
-    for_every_string_column,
+    all_string_columns,
+    beside,
+    column_frame,
     melt,
-    schema_frame,
-    with_pii_type,
+    planned_cells,
 )
 from understudy.operators.detection import mentions_person
-from understudy.operators.frames import small_frame, union_all
+from understudy.operators.frames import small_frame, summarize, union_all
 from understudy.operators.prose import SpanFinder
 from understudy.operators.sampling import lowest_hashes
 from understudy.plans.rules import PROSE_LENGTH
@@ -28,6 +30,8 @@ from understudy.sources.lexicon import Lexicon
 
 ALL = "*"
 
+ROW_AS_JSON = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_PRECISION = 14
 # A frequent-items sketch of this size is off by at most 0.035% of all items.
@@ -36,41 +40,40 @@ _TRACKED_ITEMS = 10_000
 
 def table_sizes(catalog: DataFrame, tables: Tables) -> DataFrame:
     """The catalog's base tables with ``n_columns``, and ``n_rows`` for those that are stored."""
-    sizes = union_all(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, table in tables.items()
-    )
-    return base_tables(catalog).join(sizes, "table_name", "left")
+    rows = [
+        table.selectExpr(f"{literal(name)} AS table_name", "1 AS n") for name, table in tables.items()
+    ]
+    stored = small_frame(catalog.sparkSession, [(t, 0) for t in tables], "table_name string, n int")
+    sizes = summarize(union_all([stored, *rows]), ["table_name"], n_rows="sum(n)")
+    return base_tables(catalog).join(F.broadcast(sizes), "table_name", "left")
 
 
-def fill_counts(tables: Tables) -> DataFrame:
-    """``n_filled`` and ``n_null`` of every column, from one scan per table."""
+def column_listing(database: Database) -> DataFrame:
+    """Every column with its position, its declared type and how full it is, in one scan."""
 
-    def count(name: str, table: DataFrame) -> DataFrame:
-        filled = ", ".join(f"count({quoted(column_name)})" for column_name in table.columns)
-        return table.selectExpr("count(*) AS n_rows", f"array({filled}) AS filled").select(
-            F.lit(name).alias("table_name"),
-            "n_rows",
-            F.posexplode("filled").alias("position", "n_filled"),
+    def null_flags(name: str, table: DataFrame) -> DataFrame:
+        flags = ", ".join(f"{quoted(column)} IS NULL" for column in table.columns)
+        return table.selectExpr(
+            f"{literal(name)} AS table_name", f"posexplode(array({flags})) AS (position, is_null)"
         )
 
-    counts = union_all(count(name, table) for name, table in tables.items()).selectExpr(
-        "table_name", "position + 1 AS ordinal", "n_filled", "n_rows - n_filled AS n_null"
+    counts = summarize(
+        union_all(null_flags(name, table) for name, table in database.tables.items()),
+        ["table_name", "position + 1 AS ordinal"],
+        n_filled="count_if(NOT is_null)",
+        n_null="count_if(is_null)",
     )
-    return counts.join(schema_frame(tables), ["table_name", "ordinal"])
-
-
-def column_listing(database: Database) -> DataFrame:
-    """Every column with its position, its declared type and how full it is."""
-    declared = small_frame(
+    listed = small_frame(
         database.spark,
-        [(*key, it.data_type, it.max_length) for key, it in (database.declared or {}).items()],
-        "table_name string, column_name string, data_type string, max_length int",
+        [
+            (name, column, ordinal, *database.declared_type(name, column))
+            for name, table in database.tables.items()
+            for ordinal, column in enumerate(table.columns, start=1)
+        ],
+        f"{COLUMN_KEY_SCHEMA}, ordinal int, data_type string, max_length int",
     )
-    return (
-        fill_counts(database.tables)
-        .join(declared, COLUMN_KEY, "left")
-        .select(*COLUMN_KEY, "ordinal", "data_type", "max_length", "n_filled", "n_null")
+    return listed.join(F.broadcast(counts), ["table_name", "ordinal"], "left").selectExpr(
+        *listed.columns, "coalesce(n_filled, 0) AS n_filled", "coalesce(n_null, 0) AS n_null"
     )
 
 
@@ -78,62 +81,56 @@ def prose_evidence(database: Database) -> DataFrame:
     """For every string column, whether it is prose ``by_type`` and whether ``by_length``."""
     declared = small_frame(
         database.spark,
-        [(*key, True) for key in database.declared or {} if database.is_declared_text(*key)],
-        "table_name string, column_name string, by_type boolean",
-    )
-    length = F.length("value")
-    lengths = (
-        melt(database.tables)
-        .groupBy(*COLUMN_KEY)
-        .agg(F.max(length).alias("longest"), F.count_if(length > PROSE_LENGTH).alias("long_cells"))
-    )
-    return (
-        for_every_string_column(database.tables, lengths)
-        .join(declared, COLUMN_KEY, "left")
-        .fillna({"by_type": False, "long_cells": 0})
-        .selectExpr(*COLUMN_KEY, "by_type", "longest", "long_cells", "long_cells > 0 AS by_length")
-    )
+        [
+            (table, name, database.is_declared_text(table, name))
+            for table, names in all_string_columns(database.tables).items()
+            for name in names
+        ],
+        f"{COLUMN_KEY_SCHEMA}, by_type boolean",
+    )
+    lengths = melt(database.tables).selectExpr(*COLUMN_KEY, "length(value) AS length")
+    return summarize(
+        lengths.unionByName(declared, allowMissingColumns=True),
+        COLUMN_KEY,
+        by_type="bool_or(by_type)",
+        longest="max(length)",
+        long_cells=f"count_if(length > {PROSE_LENGTH})",
+    ).selectExpr("*", "long_cells > 0 AS by_length")
 
 
 def preview(tables: Tables, key: str = "id", n_rows: int = 5) -> DataFrame:
     """Each table's rows with the lowest keys, as JSON objects."""
-
-    def first_rows(name: str, table: DataFrame) -> DataFrame:
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        return (
-            table.orderBy(quoted(key))
-            .limit(n_rows)
-            .select(F.lit(name).alias("table_name"), column(key), as_json.alias("row_json"))
-        )
-
-    row_no = F.row_number().over(Window.partitionBy("table_name").orderBy(quoted(key), "row_json"))
-    return union_all(first_rows(name, table) for name, table in tables.items()).select(
-        "table_name", row_no.alias("row_no"), column(key), "row_json"
+    by = quoted(key)
+    first_rows = union_all(
+        table.orderBy(by)
+        .limit(n_rows)
+        .selectExpr(f"{literal(name)} AS table_name", by, f"{ROW_AS_JSON} AS row_json")
+        for name, table in tables.items()
     )
+    row_no = f"row_number() OVER (PARTITION BY table_name ORDER BY {by}, row_json) AS row_no"
+    return first_rows.selectExpr("table_name", row_no, by, "row_json")
 
 
 def person_votes(tables: Tables, lexicon: Lexicon) -> DataFrame:
     """Per string column, its distinct values and how many of them mention a person."""
-    votes = (
-        melt(tables)
-        .distinct()
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(mentions_person(F.col("value"), lexicon)).alias("person_values"),
-        )
+    values = melt(tables).distinct()
+    listed = column_frame(values.sparkSession, all_string_columns(tables))
+    return summarize(
+        values.unionByName(listed, allowMissingColumns=True),
+        COLUMN_KEY,
+        n_values="count(value)",
+        person_values=f"count_if({mentions_person('value', lexicon)})",
     )
-    return for_every_string_column(tables, votes).fillna(0)
 
 
 def phone_layouts(cells: DataFrame) -> DataFrame:
     """How many cells of each column are written in each layout, and whether it can be replaced."""
-    traits = phone_traits(F.col("value"))
-    return (
-        cells.withColumns(traits)
-        .withColumn("is_valid", F.col("n_digits") >= FEWEST_PHONE_DIGITS)
-        .groupBy(*COLUMN_KEY, *traits, "is_valid")
-        .agg(F.count("*").alias("cells"))
+    traits = phone_traits("value")
+    return summarize(
+        cells.selectExpr(*COLUMN_KEY, *named(traits)),
+        [*COLUMN_KEY, *traits],
+        is_valid=f"n_digits >= {FEWEST_PHONE_DIGITS}",
+        cells="count(*)",
     )
 
 
@@ -143,24 +140,22 @@ def value_overlap(tables: Tables) -> DataFrame:
     Values are counted by the set of columns that hold them. Only those few sets, whose size the
     schema bounds, are expanded into pairs.
     """
-    by_holders = (
-        melt(tables)
-        .select(F.concat_ws(".", *COLUMN_KEY).alias("holder"), fold("value").alias("value"))
-        .groupBy("value")
-        .agg(F.sort_array(F.collect_set("holder")).alias("holders"))
-        .groupBy("holders")
-        .agg(F.count_if(F.col("value") != "").alias("n_values"))
+    values = summarize(
+        melt(tables),
+        [f"{fold('value')} AS folded"],
+        holders="sort_array(collect_set(concat(table_name, '.', column_name)))",
     )
-    own_size = F.max(F.expr("IF(column_a = column_b, shared_values, NULL)"))
+    pairs = (
+        summarize(values, ["holders"], n_values="count_if(folded != '')")
+        .selectExpr("*", "explode(holders) AS column_a")
+        .selectExpr("*", "explode(holders) AS column_b")
+    )
+    own_size = "max(IF(column_a = column_b, shared_values, NULL)) OVER (PARTITION BY column_a)"
     return (
-        by_holders.withColumn("column_a", F.explode("holders"))
-        .withColumn("column_b", F.explode("holders"))
-        .groupBy("column_a", "column_b")
-        .agg(F.sum("n_values").alias("shared_values"))
-        .withColumn("values_a", own_size.over(Window.partitionBy("column_a")))
+        summarize(pairs, ["column_a", "column_b"], shared_values="sum(n_values)")
+        .selectExpr("column_a", "column_b", f"{own_size} AS values_a", "shared_values")
         .where("column_a != column_b AND shared_values > 0")
-        .select("column_a", "column_b", "values_a", "shared_values")
-        .withColumn("containment", F.expr("shared_values / values_a"))
+        .selectExpr("*", "shared_values / values_a AS containment")
     )
 
 
@@ -169,20 +164,17 @@ def length_quantiles(tables: Tables) -> DataFrame:
 
     A histogram of lengths is about as small as a quantile sketch would be, and it is exact.
     """
-    per_column = Window.partitionBy(*COLUMN_KEY)
-    quantiles = [
-        F.expr(f"min(length) FILTER (WHERE up_to * 100 >= cells * {percent}) AS p{percent}")
+    histogram = summarize(melt(tables), [*COLUMN_KEY, "length(value) AS length"], n="count(*)")
+    cumulated = histogram.selectExpr(
+        "*",
+        "sum(n) OVER (PARTITION BY table_name, column_name) AS cells",
+        "sum(n) OVER (PARTITION BY table_name, column_name ORDER BY length) AS up_to",
+    )
+    quantiles = {
+        f"p{percent}": f"min(length) FILTER (WHERE up_to * 100 >= cells * {percent})"
         for percent in (50, 90, 99)
-    ]
-    return (
-        melt(tables)
-        .groupBy(*COLUMN_KEY, F.length("value").alias("length"))
-        .count()
-        .withColumn("cells", F.sum("count").over(per_column))
-        .withColumn("up_to", F.sum("count").over(per_column.orderBy("length")))
-        .groupBy(*COLUMN_KEY, "cells")
-        .agg(F.max("length").alias("longest"), *quantiles)
-    )
+    }
+    return summarize(cumulated, [*COLUMN_KEY, "cells"], longest="max(length)", **quantiles)
 
 
 def distinct_estimates(tables: Tables, plan: Plan) -> DataFrame:
@@ -190,11 +182,12 @@ def distinct_estimates(tables: Tables, plan: Plan) -> DataFrame:
 
     The totals merge the tables' HyperLogLog sketches, so the data is scanned once and not shuffled.
     """
-    cells = with_pii_type(melt(tables, plan.classified().columns()), plan)
-    sketches = cells.groupBy("pii_type", "table_name").agg(
-        F.count("*").alias("cells"),
+    sketches = summarize(
+        planned_cells(tables, plan.classified()),
+        ["pii_type", "table_name"],
+        cells="count(*)",
         # The sketch skips empty strings, but not their hash.
-        F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_PRECISION).alias("sketch"),
+        sketch=f"hll_sketch_agg(xxhash64(value), {_SKETCH_PRECISION})",
     )
     return (
         sketches.groupingSets([["pii_type", "table_name"], ["pii_type"]], "table_name", "pii_type")
@@ -214,11 +207,11 @@ def heavy_hitters(rows: DataFrame, item: str, share: float) -> DataFrame:
     """
     if not 0.002 <= share <= 1:
         raise ValueError("the sketch resolves shares from 0.002 to 1")
-    top = F.expr(f"approx_top_k({quoted(item)}, {int(2 / share)}, {_TRACKED_ITEMS})")
+    top = f"approx_top_k({quoted(item)}, {int(2 / share)}, {_TRACKED_ITEMS})"
     return (
-        rows.agg(top.alias("top"), F.count("*").alias("total"))
-        .select(F.inline("top").alias(item, "estimate"), "total")
-        .where(F.col("estimate") >= F.col("total") * share * 0.75)
+        rows.selectExpr(f"{top} AS top", "count(*) AS total")
+        .selectExpr(f"inline(top) AS ({quoted(item)}, estimate)", "total")
+        .where(f"estimate >= total * {share * 0.75}D")
     )
 
 
@@ -230,20 +223,14 @@ def text_share_estimates(
     ``key`` must identify the rows. It decides the sample, which makes the estimate repeatable.
     """
     cells = melt(tables, columns, key)
-    sample = lowest_hashes(cells, COLUMN_KEY, F.xxhash64(*map(quoted, key)), size)
-    has_span = (segments.span_count("segments") > 0).cast("double")
-    shares = (
-        finder.find(sample.drop("sample_rank"), "value", key)
-        .groupBy(*COLUMN_KEY)
-        .agg(F.count("*").alias("sampled"), F.avg(has_span).alias("share_estimate"))
-    )
-    listed = small_frame(
-        cells.sparkSession,
-        [(table, name) for table, names in columns.items() for name in names],
-        "table_name string, column_name string",
-    )
-    return (
-        listed.join(cells.groupBy(*COLUMN_KEY).agg(F.count("*").alias("cells")), COLUMN_KEY, "left")
-        .join(shares, COLUMN_KEY, "left")
-        .fillna({"cells": 0, "sampled": 0})
-    )
+    identity = f"string({struct(**{name: quoted(name) for name in key})})"
+    sample = lowest_hashes(cells, COLUMN_KEY, identity, size).drop("sample_rank")
+    shares = summarize(
+        finder.find(sample, "value", key),
+        COLUMN_KEY,
+        sampled="count(*)",
+        share_estimate=f"avg(double({segments.span_count('segments')} > 0))",
+    )
+    counts = summarize(cells, COLUMN_KEY, cells="count(*)")
+    listed = column_frame(cells.sparkSession, columns)
+    return beside(listed, counts, shares).fillna({"cells": 0, "sampled": 0})

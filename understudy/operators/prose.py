@@ -2,28 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from understudy.functions import segments
-from understudy.functions.characters import LETTER, SPACE, trim
-from understudy.functions.expressions import column, quoted
-from understudy.functions.patterns import EMAILS, NAME, NEW_NAMES, PHONES, SpanRule
+from understudy.functions.characters import LETTER, SPACE, has_match, trim
+from understudy.functions.expressions import Sql, quoted
+from understudy.functions.patterns import BASIC_RULES, NAME, NEW_NAMES, PhraseRule, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.cells import melt
-from understudy.operators.frames import lookup_join
+from understudy.operators.frames import lookup_join, spread, summarize, with_sql
 from understudy.operators.phrases import PhraseIndex
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Tables
 from understudy.sources.lexicon import Lexicon
 
-_NAMES_IN_ROW = "_known_names"
+KNOWN_NAMES = PhraseRule("known_name", NAME, phrases="_known_names")
 
 
 def names_on_file(cells: DataFrame) -> DataFrame:
     """The distinct trimmed values that start and end with a letter, as ``name``."""
-    is_name = F.col("value").rlike(rf"(?s)\A{SPACE}*+(?={LETTER}).*{LETTER}{SPACE}*+\z")
-    return cells.where(is_name).select(trim("value").alias("name")).distinct()
+    is_name = has_match("value", rf"(?s)\A{SPACE}*+(?={LETTER}).*{LETTER}{SPACE}*+\z")
+    return cells.where(is_name).selectExpr(f"{trim('value')} AS name").distinct()
 
 
 def names_in_plan(tables: Tables, plan: Plan) -> DataFrame:
@@ -34,8 +33,7 @@ def names_in_plan(tables: Tables, plan: Plan) -> DataFrame:
 class SpanFinder:
     """Cuts texts into segments: by some rules, then by known names, then by further rules.
 
-    The defaults find emails, phones, known names and new names, in that order. Emails go first so
-    that digits in a mailbox are not taken for a phone number.
+    The defaults find emails, phones, known names and new names, in that order.
 
     Args:
         known_names: the result of ``names_on_file``, of any size; None for no known names.
@@ -44,65 +42,57 @@ class SpanFinder:
     def __init__(
         self,
         known_names: DataFrame | None = None,
-        before: Sequence[SpanRule] = (EMAILS, PHONES),
+        before: Sequence[SpanRule] = BASIC_RULES,
         after: Sequence[SpanRule] = (NEW_NAMES,),
     ):
         self._index = None
         self.rules = [*before, *after]
         if known_names is not None:
             self._index = PhraseIndex(known_names.selectExpr("name AS phrase"), LETTER)
-            known = segments.phrase_rule("known_name", NAME, F.col(_NAMES_IN_ROW))
-            self.rules.insert(len(before), known)
+            self.rules.insert(len(before), KNOWN_NAMES)
 
-    def prepare(self, rows: DataFrame, text: Column, row_key: Sequence[str] = ()) -> DataFrame:
+    def prepare(self, rows: DataFrame, text: Sql, row_key: Sequence[str] = ()) -> DataFrame:
         """Give each row the few known names that ``text`` holds, which ``rules`` then refer to.
 
         The join may offer a row too many names, but never too few: the rule has the last word.
         ``row_key`` names columns, such as an id, that salt the join where many texts are equal.
         """
         if self._index is None:
-            return rows
-        keyed = rows.withColumn("_row", F.xxhash64(text, *map(quoted, row_key)))
-        found = (
-            self._index.search(keyed.select("_row", text.alias("text")))
-            .groupBy("_row")
-            .agg(F.collect_set("phrase").alias(_NAMES_IN_ROW))
-        )
-        return lookup_join(keyed, found, ["_row"], "left").drop("_row")
+            return spread(rows)
+        row = f"xxhash64({', '.join([text, *map(quoted, row_key)])}) AS _row"
+        hits = self._index.search(spread(rows.selectExpr(row, f"{text} AS text")))
+        names = summarize(hits, ["_row"], **{KNOWN_NAMES.phrases: "collect_set(phrase)"})
+        joined = lookup_join(rows.selectExpr("*", row), names, ["_row"], "left")
+        return spread(joined.drop("_row"), source=rows)
 
     def find(self, rows: DataFrame, text: str, row_key: Sequence[str] = ()) -> DataFrame:
         """Add the ``segments`` of the column ``text``."""
-        return (
-            self.prepare(rows, column(text), row_key)
-            .withColumn("segments", segments.split_text(column(text), self.rules))
-            .drop(_NAMES_IN_ROW)
+        return self.prepare(rows, quoted(text), row_key).selectExpr(
+            *map(quoted, rows.columns),
+            f"{segments.split_text(quoted(text), self.rules)} AS segments",
         )
 
 
 def scrub(segmented: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
     """Add ``n_spans`` and the ``masked`` and ``scrubbed`` text to rows with ``segments``."""
-    return segmented.withColumns(
+    return with_sql(
+        segmented,
         {
             "n_spans": segments.span_count("segments"),
             "masked": segments.masked("segments"),
             "scrubbed": pseudonyms.text("segments"),
-        }
+        },
     )
 
 
 def explode_spans(segmented: DataFrame, keep: Sequence[str], located: bool = False) -> DataFrame:
     """One row per span: ``keep``, ``stage``, ``pii_type``, ``original`` and, if asked, offsets."""
     found = segments.located_spans("segments") if located else segments.spans("segments")
-    return segmented.select(*keep, F.inline(found))
+    return segmented.selectExpr(*map(quoted, keep), f"inline({found})")
 
 
-def keep_listed_persons(candidates: Column | str, lexicon: Lexicon) -> Column:
+def keep_listed_persons(candidates: Sql, lexicon: Lexicon) -> Sql:
     """Turn the spans without a listed given name into stretches, sparing places and firms."""
-
-    def judge(part: Column) -> Column:
-        nothing = F.lit(None).cast("string")
-        is_spared = (part["pii_type"] == NAME) & ~lexicon.has_given_name(part["original"])
-        spared = segments.segment(nothing, nothing, part["original"])
-        return F.when(part["pii_type"].isNull(), part).when(is_spared, spared).otherwise(part)
-
-    return F.transform(candidates, judge)
+    is_spared = f"_part.pii_type <=> '{NAME}' AND NOT {lexicon.has_given_name('_part.original')}"
+    judged = f"IF({is_spared}, {segments.stretch('_part.original')}, _part)"
+    return f"transform({candidates}, _part -> {judged})"

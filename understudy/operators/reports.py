@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from understudy.functions import segments
 from understudy.functions.characters import fold
+from understudy.functions.expressions import literal, quoted
 from understudy.functions.patterns import (
     CAPITALIZED_RUNS,
     EMAIL,
@@ -18,9 +18,9 @@ from understudy.functions.patterns import (
 )
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.routing import KEPT
-from understudy.functions.values import starts_with_stop_word
-from understudy.operators.cells import COLUMN_KEY
-from understudy.operators.frames import small_frame, union_all
+from understudy.functions.values import ROW_TYPE, by_type, starts_with_stop_word
+from understudy.operators.cells import COLUMN_KEY, column_frame
+from understudy.operators.frames import small_frame, spread, summarize, union_all
 from understudy.operators.profiles import ALL
 from understudy.operators.prose import explode_spans
 from understudy.plans.treatments import Plan
@@ -31,10 +31,15 @@ ORIGINAL_KEY = ["pii_type", "original"]
 _SAMPLE_SIZES = {NAME: 5, EMAIL: 3, PHONE: 3}
 
 
-def for_every_type(counts: DataFrame) -> DataFrame:
-    """Complete counts per ``pii_type`` with zeros for the types that did not occur."""
-    types = small_frame(counts.sparkSession, [(kind,) for kind in PII_TYPES], "pii_type string")
-    return types.join(counts, "pii_type", "left").fillna(0)
+def with_every_type(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls for each ``pii_type``, so that counting by type gives zeros too."""
+    types = small_frame(rows.sparkSession, zip(PII_TYPES), "pii_type string")
+    return rows.unionByName(types, allowMissingColumns=True)
+
+
+def with_pseudonym(originals: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
+    """Add the ``pseudonym`` to rows with a ``pii_type`` and an ``original``."""
+    return originals.selectExpr("*", f"{pseudonyms.pseudonym(ROW_TYPE, 'original')} AS pseudonym")
 
 
 def mapping(cells: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
@@ -42,34 +47,36 @@ def mapping(cells: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
 
     The result undoes the anonymization: store it apart from the data.
     """
-    return (
-        explode_spans(cells, ["table_name"])
-        .groupBy(*ORIGINAL_KEY)
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_distinct("table_name").cast("int").alias("n_tables"),
-        )
-        .withColumn("pseudonym", pseudonyms.pseudonym(F.col("pii_type"), F.col("original")))
+    originals = summarize(
+        explode_spans(cells, ["table_name"]),
+        ORIGINAL_KEY,
+        occurrences="count(*)",
+        n_tables="int(count(DISTINCT table_name))",
     )
+    return with_pseudonym(originals, pseudonyms)
+
+
+def written_mapping(rows: DataFrame, replacements: str) -> DataFrame:
+    """Each original with the pseudonym that was written for it, from arrays of replacements."""
+    replaced = rows.selectExpr(f"inline({replacements})")
+    return summarize(replaced, [*ORIGINAL_KEY, "pseudonym"], occurrences="count(*)")
 
 
 def statistics(cells: DataFrame) -> DataFrame:
     """Per type, the distinct originals, where they were found, and all their replacements."""
-    per_original = (
-        explode_spans(cells, [])
-        .groupBy(*ORIGINAL_KEY)
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.bool_or(F.col("stage") == segments.WHOLE_CELL).alias("in_cell"),
-        )
+    per_original = summarize(
+        explode_spans(cells, []),
+        ORIGINAL_KEY,
+        occurrences="count(*)",
+        in_cell=f"bool_or(stage = '{segments.WHOLE_CELL}')",
     )
-    return for_every_type(
-        per_original.groupBy("pii_type").agg(
-            F.count("*").alias("originals"),
-            F.count_if("in_cell").alias("in_cells"),
-            F.count_if(~F.col("in_cell")).alias("prose_only"),
-            F.sum("occurrences").alias("occurrences"),
-        )
+    return summarize(
+        with_every_type(per_original),
+        ["pii_type"],
+        originals="count(in_cell)",
+        in_cells="count_if(in_cell)",
+        prose_only="count_if(NOT in_cell)",
+        occurrences="coalesce(sum(occurrences), 0)",
     )
 
 
@@ -80,43 +87,39 @@ def first_mappings(
 
     The column ``original`` is null unless ``show_originals`` asks for the real values.
     """
-    earliest = Window.partitionBy("pii_type").orderBy(F.asc_nulls_last("first_seen"), "original")
-    quota = F.coalesce(*(F.when(F.col("pii_type") == kind, n) for kind, n in _SAMPLE_SIZES.items()))
-    original = F.col("original")
-    return (
-        explode_spans(cells, [time_column])
-        .groupBy(*ORIGINAL_KEY)
-        .agg(F.min(time_column).alias("first_seen"))
-        .withColumn("sample_rank", F.row_number().over(earliest))
-        # The literal bound lets every task keep just its own first rows before the shuffle.
-        .where(F.col("sample_rank") <= max(_SAMPLE_SIZES.values()))
-        .where(F.col("sample_rank") <= quota)
-        .withColumn("pseudonym", pseudonyms.pseudonym(F.col("pii_type"), original))
-        .withColumn("original", F.when(F.lit(show_originals), original))
-        .select("pii_type", "sample_rank", "original", "first_seen", "pseudonym")
+    originals = summarize(
+        explode_spans(cells, [time_column]), ORIGINAL_KEY, first_seen=f"min({quoted(time_column)})"
+    )
+    rank = "row_number() OVER (PARTITION BY pii_type ORDER BY first_seen NULLS LAST, original)"
+    quota = by_type(ROW_TYPE, {kind: str(size) for kind, size in _SAMPLE_SIZES.items()})
+    # The constant bound lets every task keep just its own first rows before the shuffle.
+    first = originals.selectExpr("*", f"{rank} AS sample_rank").where(
+        f"sample_rank <= {max(_SAMPLE_SIZES.values())} AND sample_rank <= {quota}"
+    )
+    return with_pseudonym(first, pseudonyms).selectExpr(
+        "pii_type",
+        "sample_rank",
+        f"IF({show_originals}, original, NULL) AS original",
+        "first_seen",
+        "pseudonym",
     )
 
 
 def pass_report(cells: DataFrame, plan: Plan) -> DataFrame:
     """The cells that each pass handled and changed per column, with sums under ``*``."""
-    left_to_second_pass = F.coalesce(F.col("route") == KEPT, F.lit(True))
-    has_span = segments.span_count("segments") > 0
-    counts = cells.groupBy(*COLUMN_KEY).agg(
-        F.count("route").alias("pass1_cells"),
-        F.count_if(left_to_second_pass & has_span).alias("pass2_changed"),
-        F.count_if(segments.differ_from("segments", F.col("value"))).alias("changed_cells"),
-    )
-    measures = counts.columns[len(COLUMN_KEY) :]
-    planned = small_frame(
-        cells.sparkSession,
-        [(table, name) for table, name, _ in plan],
-        "table_name string, column_name string",
-    )
+    has_span = f"{segments.span_count('segments')} > 0"
+    measures = {
+        "pass1_cells": "count(route)",
+        "pass2_changed": f"count_if(coalesce(route = '{KEPT}', true) AND {has_span})",
+        "changed_cells": f"count_if({segments.differ_from('segments', 'value')})",
+    }
     return (
-        planned.unionByName(counts, allowMissingColumns=True)
+        summarize(cells, COLUMN_KEY, **measures)
+        .unionByName(column_frame(cells.sparkSession, plan.columns()), allowMissingColumns=True)
         .fillna(0)
         .rollup(*COLUMN_KEY)
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .sum(*measures)
+        .toDF(*COLUMN_KEY, *measures)
         .fillna(ALL)
     )
 
@@ -128,54 +131,48 @@ def address_footprint(columns: Mapping[str, DataFrame], texts: DataFrame) -> Dat
         columns: plain cells of address columns, under the name of the count to make of each.
         texts: plain cells of prose, for ``mentions`` and the ``mention_cells`` that hold them.
     """
+    has_address = "contains(value, '@')"
     sightings = [
-        cells.where(F.col("value").contains("@")).select(
-            fold("value").alias("address"), F.lit(name).alias("counter")
+        cells.where(has_address).selectExpr(
+            f"{fold('value')} AS address", f"{literal(name)} AS counter"
         )
         for name, cells in columns.items()
     ]
-    mentioned = F.transform(segments.span_texts(F.col("value"), EMAILS), lambda hit: F.lower(hit))
+    mentioned = f"transform({segments.span_texts('value', EMAILS)}, hit -> lower(hit))"
     in_prose = (
-        texts.where(F.col("value").contains("@"))
-        .select(mentioned.alias("found"))
+        spread(texts.where(has_address))
+        .selectExpr(f"{mentioned} AS found")
         .selectExpr("stack(2, 'mentions', found, 'mention_cells', array_distinct(found))")
         .toDF("counter", "found")
-        .select(F.explode("found").alias("address"), "counter")
+        .selectExpr("explode(found) AS address", "counter")
     )
     counters = [*columns, "mentions", "mention_cells"]
-    return (
-        union_all([*sightings, in_prose])
-        .groupBy("address")
-        .agg(*(F.count_if(F.col("counter") == name).alias(name) for name in counters))
-        .where(F.col(counters[0]) > 0)
+    counts = {name: f"count_if(counter = {literal(name)})" for name in counters}
+    return summarize(union_all([*sightings, in_prose]), ["address"], **counts).where(
+        f"{counters[0]} > 0"
     )
 
 
 def capitalized_runs(rows: DataFrame, text: str) -> DataFrame:
     """Each distinct run of capitalized words, and whether an everyday first word rejects it."""
-    return (
-        rows.select(F.explode(segments.span_texts(F.col(text), CAPITALIZED_RUNS)).alias("run"))
-        .groupBy("run")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("rejected", starts_with_stop_word(F.col("run")))
-    )
+    found = segments.span_texts(quoted(text), CAPITALIZED_RUNS)
+    runs = spread(rows).selectExpr(f"explode({found}) AS run")
+    return summarize(runs, ["run"], occurrences="count(*)", rejected=starts_with_stop_word("run"))
 
 
 def frequent_new_names(
     segmented: DataFrame, key: Sequence[str], lexicon: Lexicon, top: int = 100
 ) -> DataFrame:
     """The phrases taken for new names in the most rows: candidates for further stop words."""
-    order = [F.desc("n_rows"), F.asc("span_text")]
-    leaders = (
-        explode_spans(segmented, key)
-        .where(F.col("stage") == NEW_NAMES.stage)
-        .groupBy(F.col("original").alias("span_text"))
-        .agg(F.count_distinct(*key).alias("n_rows"), F.count("*").alias("occurrences"))
-        .orderBy(*order)
-        .limit(top)
+    phrases = summarize(
+        explode_spans(segmented, key).where(f"stage = '{NEW_NAMES.stage}'"),
+        ["original AS span_text"],
+        n_rows=f"count(DISTINCT {', '.join(map(quoted, key))})",
+        occurrences="count(*)",
     )
-    return leaders.select(
-        F.row_number().over(Window.orderBy(*order)).alias("phrase_rank"),
+    leaders = phrases.orderBy("n_rows", "span_text", ascending=[False, True]).limit(top)
+    return leaders.selectExpr(
+        "row_number() OVER (ORDER BY n_rows DESC, span_text) AS phrase_rank",
         "*",
-        lexicon.has_given_name(F.col("span_text")).alias("has_given_name"),
+        f"{lexicon.has_given_name('span_text')} AS has_given_name",
     )

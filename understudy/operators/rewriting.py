@@ -6,24 +6,25 @@ first has left alone.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from understudy.functions import routing, segments
-from understudy.functions.expressions import column, quoted
+from understudy.functions.expressions import Sql, named, quoted
 from understudy.functions.pseudonyms import Pseudonymizer
+from understudy.functions.values import ROW_TYPE, PiiType
+from understudy.operators.frames import spread
 from understudy.operators.prose import SpanFinder
-from understudy.plans.treatments import Treatments
+from understudy.plans.treatments import Treatment, Treatments
 
 
-def trace_name(name: str, part: str) -> str:
-    """The name of the column that holds one part of the trace of the column ``name``."""
-    return f"{name}__{part}"
+def trace(name: str, part: str) -> Sql:
+    """The column that holds one part of the trace of the column ``name``."""
+    return quoted(f"{name}__{part}")
 
 
-def trace(name: str, part: str) -> Column:
-    """One part of the trace of the column ``name``."""
-    return column(trace_name(name, part))
+def is_changed(name: str) -> Sql:
+    """Whether the cell of a traced column differs from its original; null for a null cell."""
+    return f"{quoted(name)} != {trace(name, 'original')}"
 
 
 class Anonymizer:
@@ -57,11 +58,9 @@ class Anonymizer:
         For each column in ``masked``, ``trace(name, "masked")`` is added: the new value with every
         pseudonym shown as its type. Apart from that, the schema stays.
         """
-        masks = [
-            segments.masked(trace(name, "segments")).alias(trace_name(name, "masked"))
-            for name in masked
-        ]
-        return self.traced(table, treatments, row_key).select(*map(quoted, table.columns), *masks)
+        masks = [f"{segments.masked(trace(c, 'segments'))} AS {trace(c, 'masked')}" for c in masked]
+        traced = self.traced(table, treatments, row_key)
+        return traced.selectExpr(*map(quoted, table.columns), *masks)
 
     def traced(
         self, table: DataFrame, treatments: Treatments, row_key: Sequence[str] = ()
@@ -71,50 +70,55 @@ class Anonymizer:
         Its parts are the ``original`` cell, its ``route``, its ``segments`` and what was
         ``written`` for each of them.
         """
-        texts = [quoted(name) for name, how in treatments.items() if how.is_text]
-        if texts:
-            table = self.finder.prepare(table, F.concat_ws("\n", *texts), row_key)
-        routed, segmented, written, rewritten = {}, {}, {}, {}
-        for name, how in treatments.items():
-            value = column(name)
-            routed[trace_name(name, "original")] = value
-            routed[trace_name(name, "route")] = routing.route(value, how.pii_type, how.is_text)
-            segmented[trace_name(name, "segments")] = self._segments(
-                value, how.pii_type, how.is_text, trace(name, "route")
-            )
-            written[trace_name(name, "written")] = (
-                self.pseudonyms.written(trace(name, "segments"))
-                if how.is_text
-                else F.when(value.isNotNull(), F.array(self.pseudonyms.cell(how.pii_type, value)))
-            )
-            rewritten[name] = F.array_join(trace(name, "written"), "")
-        for step in filter(None, (routed, segmented, written, rewritten)):
-            table = table.withColumns(step)
-        return table
+        if not treatments:
+            return table
+        if texts := ", ".join(quoted(name) for name, how in treatments.items() if how.is_text):
+            rows = self.finder.prepare(table, f"concat_ws('\\n', {texts})", row_key)
+        else:
+            rows = spread(table)
+        traces = {name: self._trace(name, how) for name, how in treatments.items()}
+        for part in ("route", "segments", "written"):
+            rows = rows.selectExpr("*", *(f"{traces[c][part]} AS {trace(c, part)}" for c in traces))
+        new_values = {name: f"array_join({trace(name, 'written')}, '')" for name in treatments}
+        return rows.selectExpr(
+            *named({name: new_values.get(name, quoted(name)) for name in table.columns}),
+            *(f"{quoted(name)} AS {trace(name, 'original')}" for name in treatments),
+            *(trace(name, part) for name in treatments for part in traces[name]),
+        )
 
     def cells(self, cells: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
         """Rewrite cells that carry their own ``pii_type`` and ``is_text``.
 
         Adds ``route``, ``segments``, what is ``written`` for each segment, and ``new_value``.
         """
-        value, pii_type = F.col("value"), F.col("pii_type")
 
         def segmented(rows: DataFrame, is_text: bool) -> DataFrame:
-            parts = self._segments(value, pii_type, is_text, F.col("route"))
-            routed = rows.withColumn("route", routing.route(value, pii_type, is_text))
-            return routed.select(*map(quoted, cells.columns), "route", parts.alias("segments"))
+            parts = self._segments("value", ROW_TYPE, is_text, "route")
+            routed = rows.selectExpr("*", f"{routing.route('value', ROW_TYPE, is_text)} AS route")
+            return routed.selectExpr(*map(quoted, cells.columns), "route", f"{parts} AS segments")
 
-        texts = self.finder.prepare(cells.where("is_text"), value, row_key)
+        texts = self.finder.prepare(cells.where("is_text"), "value", row_key)
         return (
             segmented(texts, True)
             .unionByName(segmented(cells.where("NOT is_text"), False))
-            .withColumn("written", self.pseudonyms.written("segments"))
-            .withColumn("new_value", F.array_join("written", ""))
+            .selectExpr("*", f"{self.pseudonyms.written('segments')} AS written")
+            .selectExpr("*", "array_join(written, '') AS new_value")
         )
 
-    def _segments(
-        self, value: Column, pii_type: str | Column | None, is_text: bool, route: Column
-    ) -> Column:
+    def _trace(self, name: str, how: Treatment) -> dict[str, Sql]:
+        """The expression of each part of a column's trace, in terms of the parts before it."""
+        value, parts = quoted(name), trace(name, "segments")
+        return {
+            "route": routing.route(value, how.pii_type, how.is_text),
+            "segments": self._segments(value, how.pii_type, how.is_text, trace(name, "route")),
+            "written": (
+                self.pseudonyms.written(parts)
+                if how.is_text
+                else self.pseudonyms.written(parts, how.pii_type)
+            ),
+        }
+
+    def _segments(self, value: Sql, pii_type: PiiType | None, is_text: bool, route: Sql) -> Sql:
         if not is_text:
             return routing.value_segments(value, pii_type, route)
         return routing.text_segments(value, pii_type, route, self.finder.rules, self._second_pass)

@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from understudy.functions.expressions import Sql
 from understudy.operators.cells import COLUMN_KEY
+from understudy.operators.frames import few_file_sizes, summarize
+
+# Up to this size, shuffling the whole input is quicker than scanning it twice.
+_SMALL_INPUT_BYTES = 16 << 20
 
 # Bounds the broadcast of cut-offs. A group without one is ranked in full, with the same result.
 _MOST_CUT_OFFS = 100_000
@@ -13,38 +18,38 @@ _MOST_CUT_OFFS = 100_000
 
 def sample_values(cells: DataFrame, size: int) -> DataFrame:
     """Each column's ``size`` distinct values with the lowest SHA-256, with ``sample_rank``."""
-    return lowest_hashes(cells.select(*COLUMN_KEY, "value"), COLUMN_KEY, F.sha2("value", 256), size)
+    return lowest_hashes(cells.selectExpr(*COLUMN_KEY, "value"), COLUMN_KEY, "value", size)
 
 
-def lowest_hashes(rows: DataFrame, group: Sequence[str], digest: Column, size: int) -> DataFrame:
-    """Each group's ``size`` distinct rows with the lowest ``digest``, with ``sample_rank`` from 1.
+def lowest_hashes(rows: DataFrame, group: Sequence[str], identity: Sql, size: int) -> DataFrame:
+    """Each group's ``size`` distinct rows with the lowest SHA-256 of the string ``identity``.
 
-    Deduplicating first would shuffle the whole input. Instead a first scan finds a cut-off that
-    the sample cannot exceed, and only the few rows under it are deduplicated and ranked.
+    They get a ``sample_rank`` from 1. Deduplicating first would shuffle the whole input. Instead a
+    first scan finds a cut-off that the sample cannot exceed, and only the few rows under it are
+    deduplicated and ranked.
     """
-    hashed = rows.withColumn("_digest", digest)
-    contenders = (
-        hashed.join(F.broadcast(_cut_offs(hashed, group, size)), list(group), "left")
-        .where("_cut_off IS NULL OR _digest <= _cut_off")
-        .drop("_cut_off")
-        .distinct()
-    )
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy("_digest"))
-    return contenders.withColumn("sample_rank", rank).where(f"sample_rank <= {size}").drop("_digest")
-
-
-def _cut_offs(hashed: DataFrame, group: Sequence[str], size: int) -> DataFrame:
-    """A digest per group with at least ``size`` distinct digests at or under it.
-
-    The digests are dealt into a fixed number of buckets, whose minima are distinct and are found
+    digest = f"sha2({identity}, 256)"
+    if not 0 < sum(few_file_sizes(rows)) <= _SMALL_INPUT_BYTES:
+        leading_bits = f"bigint(conv(left({digest}, 15), 16, 10))"
+        rows = (
+            rows.join(F.broadcast(_cut_offs(rows, group, leading_bits, size)), list(group), "left")
+            .where(f"_cut_off IS NULL OR {leading_bits} <= _cut_off")
+            .drop("_cut_off")
+        )
+    rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {digest})"
+    return rows.distinct().selectExpr("*", f"{rank} AS sample_rank").where(f"sample_rank <= {size}")
+
+
+def _cut_offs(rows: DataFrame, group: Sequence[str], number: Sql, size: int) -> DataFrame:
+    """Per group, a bound with at least ``size`` distinct numbers at or under it.
+
+    The numbers are dealt into a fixed number of buckets, whose minima are distinct and are found
     map-side. The ``size``-th lowest minimum is such a bound, and a tight one.
     """
-    bucket = F.pmod(F.hash("_digest"), F.lit(4 * size))
+    numbered = rows.selectExpr(*group, f"{number} AS _number")
+    minima = summarize(numbered, [*group, f"_number % {4 * size}"], _lowest="min(_number)")
     return (
-        hashed.groupBy(*group, bucket)
-        .agg(F.min("_digest").alias("_lowest"))
-        .groupBy(*group)
-        .agg(F.get(F.sort_array(F.collect_list("_lowest")), size - 1).alias("_cut_off"))
+        summarize(minima, group, _cut_off=f"get(sort_array(collect_list(_lowest)), {size - 1})")
         .where("_cut_off IS NOT NULL")
         .orderBy("_cut_off")
         .limit(_MOST_CUT_OFFS)

@@ -6,9 +6,9 @@ itself up under the three lengths that it could have come from.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from understudy.functions.characters import fold
+from understudy.operators.frames import summarize
 
 SHORTEST_NAME = 8
 
@@ -23,13 +23,12 @@ def near_misses(written: DataFrame, on_file: DataFrame) -> DataFrame:
     Both arguments are frames of cells. Names are compared trimmed and lower-cased, and a name that
     is on file is no variant. ``n_cells`` counts the cells that bear the variant.
     """
-    names = (
-        written.selectExpr("value", "false AS is_known")
-        .unionByName(on_file.selectExpr("value", "true AS is_known"))
-        .groupBy(fold("value").alias("name"))
-        .agg(F.bool_or("is_known").alias("is_known"), F.count("*").alias("n_cells"))
-        .where(F.length("name") >= SHORTEST_NAME)
+    both = written.selectExpr("value", "false AS is_known").unionByName(
+        on_file.selectExpr("value", "true AS is_known")
     )
+    names = summarize(
+        both, [f"{fold('value')} AS name"], is_known="bool_or(is_known)", n_cells="count(*)"
+    ).where(f"length(name) >= {SHORTEST_NAME}")
     known = _keyed(names.where("is_known"), "array(length(name))").selectExpr(
         "key", "name AS known_name"
     )
@@ -38,7 +37,7 @@ def near_misses(written: DataFrame, on_file: DataFrame) -> DataFrame:
     ).selectExpr("key", "name AS variant", "n_cells")
     return (
         variants.join(known, "key")
-        .where(F.levenshtein("variant", "known_name", 1) == 1)
+        .where("levenshtein(variant, known_name, 1) = 1")
         .select("variant", "known_name", "n_cells")
         .distinct()
     )
@@ -54,5 +53,5 @@ def _keyed(names: DataFrame, known_lengths: str) -> DataFrame:
             "left(name, CAST(block * size DIV blocks AS INT)) AS head",
             "right(name, size - CAST((block + 1) * size DIV blocks AS INT)) AS tail",
         )
-        .withColumn("key", F.xxhash64("size", "block", "head", "tail"))
+        .selectExpr("*", "xxhash64(size, block, head, tail) AS key")
     )

@@ -1,5 +1,7 @@
 """The keywords, thresholds and sample size that column detection goes by."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 # Parts of column names, in English, Portuguese and Spanish, that point to each kind of content.
@@ -25,14 +27,19 @@ VETO_KEYWORDS = tuple(
 # Where no type is declared, a column or document path with a longer value is TEXT.
 PROSE_LENGTH = 50
 
+# Between two words of a column name: not inside a run of letters, unless a capital starts there.
+_WORD_EDGE = r"(?:(?<!\p{L})|(?!\p{L})|(?<=\p{Ll})(?=\p{Lu}))"
+
 
 @dataclass(frozen=True)
 class DetectionRules:
     """Settings of column detection.
 
-    Keywords match anywhere in the lower-cased column name. A vote passes if strictly more than
-    its percentage of the distinct sampled values are hits. Only the first ``name_voters`` values
-    of a sample take part in the name vote.
+    Keywords match anywhere in a column name, whatever its case. With ``whole_words`` they match
+    only whole words of it, so that ``hotel`` is no ``tel`` and ``middle_name`` no ``id``.
+
+    A vote passes if strictly more than its percentage of the distinct sampled values are hits.
+    Only the first ``name_voters`` values of a sample take part in the name vote.
     """
 
     sample_size: int = 100
@@ -44,6 +51,7 @@ class DetectionRules:
     phone_keywords: tuple[str, ...] = PHONE_KEYWORDS
     name_keywords: tuple[str, ...] = NAME_KEYWORDS
     veto_keywords: tuple[str, ...] = VETO_KEYWORDS
+    whole_words: bool = False
 
     def __post_init__(self) -> None:
         if self.sample_size < 1 or self.name_voters < 1:
@@ -52,6 +60,12 @@ class DetectionRules:
         if not all(0 <= percent <= 100 for percent in percents):
             raise ValueError("vote thresholds are percentages, from 0 to 100")
 
+    def keyword_pattern(self, keywords: Sequence[str]) -> str:
+        """The Java regular expression that finds any of the keywords in a column name."""
+        caseless = (f"(?{'i' if word.isascii() else 'iu'}:{re.escape(word)})" for word in keywords)
+        edge = _WORD_EDGE if self.whole_words else ""
+        return f"{edge}(?:{'|'.join(caseless) or '(?!)'}){edge}"
+
     def has_keyword(self, column_name: str) -> bool:
         """Whether a column's name could classify it at all."""
         keywords = self.email_keywords + self.phone_keywords + self.name_keywords

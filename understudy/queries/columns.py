@@ -1,15 +1,15 @@
 """Replace the values of single columns."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.functions import segments, values
-from understudy.functions.characters import DIGIT, trim
+from understudy.functions.characters import DIGIT, substitute, trim
 from understudy.functions.patterns import EMAIL, NAME, PHONE
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.mapping_store import MappingStore
 from understudy.jobs.releases import write_releases
 from understudy.operators.cells import COLUMN_KEY, planned_cells
+from understudy.operators.frames import spread, summarize
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, Plan, Treatment
 from understudy.queries.helpdesk import CONTACT_TREATMENTS, KEY, HelpDesk, secret
@@ -29,15 +29,15 @@ def pseudonymize_emails(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymize_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Each contact's number replaced by an invented one in the same layout."""
     data = HelpDesk(spark, folder)
-    return _replace_contact_column(data, "telefone", PHONE, Pseudonymizer(secret())).select(
-        "id", "replaced", F.regexp_replace("new_value", DIGIT, "9").alias("layout"), "new_value"
+    return _replace_contact_column(data, "telefone", PHONE, Pseudonymizer(secret())).selectExpr(
+        "id", "replaced", f"{substitute('new_value', DIGIT, '9')} AS layout", "new_value"
     )
 
 
 def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Contacts' addresses without spaces, and their mailboxes without accents or capitals."""
     contacts = HelpDesk(spark, folder).table("contacts")
-    return contacts.withColumn("normalized", values.normalize_email(F.col("mail"))).selectExpr(
+    return contacts.selectExpr("*", f"{values.normalize_email('mail')} AS normalized").selectExpr(
         "id", "normalized", "normalized IS DISTINCT FROM mail AS changed"
     )
 
@@ -45,15 +45,14 @@ def normalize_emails(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymize_phone_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers that join contacts to legacy records, each with a pseudonym of its own."""
     cells = HelpDesk(spark, folder).cells({"contacts": ["telefone"], "legacy_records": ["field3"]})
-    return (
-        cells.where(F.regexp_count("value", F.lit("[0-9]")) >= values.FEWEST_PHONE_DIGITS)
-        .groupBy(trim("value").alias("original"))
-        .agg(
-            F.expr("count_if(table_name = 'contacts') AS contact_rows"),
-            F.expr("count_if(table_name = 'legacy_records') AS legacy_rows"),
-        )
-        .withColumn("pseudonym", Pseudonymizer(secret()).phone_key(F.col("original")))
+    numbers = summarize(
+        cells.where(values.has_phone_length("value", digit="0-9")),
+        [f"{trim('value')} AS original"],
+        contact_rows="count_if(table_name = 'contacts')",
+        legacy_rows="count_if(table_name = 'legacy_records')",
     )
+    pseudonym = Pseudonymizer(secret()).phone_key("original")
+    return spread(numbers).selectExpr("*", f"{pseudonym} AS pseudonym")
 
 
 def anonymize_column(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +66,8 @@ def anonymize_column(spark: SparkSession, folder: str) -> DataFrame:
         ]
     )
     first_pass = Anonymizer(data.pseudonyms, data.finder, second_pass=False)
-    return first_pass.cells(planned_cells(data.tables(plan.columns()), plan, KEY), KEY).select(
-        *COLUMN_KEY, "id", "route", segments.masked("segments").alias("masked"), "new_value"
+    return first_pass.cells(planned_cells(data.tables(plan.columns()), plan, KEY), KEY).selectExpr(
+        *COLUMN_KEY, "id", "route", f"{segments.masked('segments')} AS masked", "new_value"
     )
 
 
@@ -87,8 +86,8 @@ def unlinkable_releases(spark: SparkSession, folder: str) -> DataFrame:
     data = HelpDesk(spark, folder)
     treatments = {"requester_nome": AS_NAME, "requester_correio": AS_EMAIL}
     released = [*treatments, "status"]
-    n_replaced = values.replaced_count(*((how.pii_type, F.col(c)) for c, how in treatments.items()))
-    tickets = data.table("support_tickets").select("id", *released, n_replaced.alias("n_replaced"))
+    n_replaced = values.replaced_count({name: how.pii_type for name, how in treatments.items()})
+    tickets = data.keyed("support_tickets", *released, f"{n_replaced} AS n_replaced")
     recipients = {
         name: Anonymizer(Pseudonymizer(f"{secret()}/recipient/{name}", data.lexicon.name_words()))
         for name in ("a", "b")
@@ -99,9 +98,8 @@ def unlinkable_releases(spark: SparkSession, folder: str) -> DataFrame:
 def _replace_contact_column(
     data: HelpDesk, name: str, pii_type: str, pseudonyms: Pseudonymizer
 ) -> DataFrame:
-    value = F.col(name)
-    return data.table("contacts").select(
-        "id",
-        values.is_replaceable(pii_type, value).eqNullSafe(True).alias("replaced"),
-        pseudonyms.cell(pii_type, value).alias("new_value"),
+    return data.keyed(
+        "contacts",
+        f"{values.is_replaceable(pii_type, name)} IS TRUE AS replaced",
+        f"{pseudonyms.cell(pii_type, name)} AS new_value",
     )

@@ -2,12 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions import values
+from understudy.functions.expressions import Sql, named
 from understudy.operators import detection, profiles
-from understudy.operators.cells import COLUMN_KEY, melt
+from understudy.operators.cells import COLUMN_KEY, beside, melt
 from understudy.plans.rules import DEFAULT_RULES, NAME_KEYWORDS
 from understudy.queries.helpdesk import HelpDesk
 from understudy.sources.parquet import CATALOG_TABLE
@@ -26,23 +26,19 @@ SITE_RULES = replace(
 
 def column_keyword_match(spark: SparkSession, folder: str) -> DataFrame:
     """The keyword lists that each column name of the whole catalog hits."""
-    columns = HelpDesk(spark, folder).table(CATALOG_TABLE).select("table_schema", *COLUMN_KEY)
-    return columns.withColumns(detection.keyword_flags(F.col("column_name")))
+    flags = named(detection.keyword_flags("column_name"))
+    catalog = HelpDesk(spark, folder).table(CATALOG_TABLE)
+    return catalog.selectExpr("table_schema", *COLUMN_KEY, *flags)
 
 
 def name_shape_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The contacts whose name is shaped like one, with its words and capitalized words."""
-    name = F.col("pessoa")
-    return (
-        HelpDesk(spark, folder)
-        .table("contacts")
-        .where(values.has_name_shape(name))
-        .select(
-            "id",
-            name,
-            values.word_count(name).alias("n_words"),
-            values.capitalized_count(name).alias("n_capitalized"),
-        )
+    contacts = HelpDesk(spark, folder).table("contacts")
+    return contacts.where(values.has_name_shape("pessoa")).selectExpr(
+        "id",
+        "pessoa",
+        f"{values.word_count('pessoa')} AS n_words",
+        f"{values.capitalized_count('pessoa')} AS n_capitalized",
     )
 
 
@@ -111,26 +107,23 @@ def detect_warehouse_columns(spark: SparkSession, folder: str) -> DataFrame:
     data = HelpDesk(spark, folder)
     tables = data.tables(WAREHOUSE_TABLES)
     cells = melt(tables).groupBy(*COLUMN_KEY).count()
-    return (
-        detection.classify_tables(tables, data.lexicon)
-        .join(cells, COLUMN_KEY, "left")
-        .selectExpr(*COLUMN_KEY, "pii_type", "reason", "IF(rewritten, count, 0) AS cells_at_stake")
+    return beside(detection.classify_tables(tables, data.lexicon), cells).selectExpr(
+        *COLUMN_KEY, "pii_type", "reason", "IF(rewritten, count, 0) AS cells_at_stake"
     )
 
 
 def saved_plan_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the classes saved from the rows before 2024 differ from those of all later rows."""
     data = HelpDesk(spark, folder)
-    is_early = F.expr("created_at < TIMESTAMP_NTZ '2024-01-01'").eqNullSafe(True)
+    is_early = "created_at < TIMESTAMP_NTZ '2024-01-01'"
 
-    def classes(rows: Column) -> DataFrame:
+    def classes(rows: Sql) -> DataFrame:
         tables = {name: table.where(rows) for name, table in data.database_tables.items()}
         return detection.classify_tables(tables, data.lexicon)
 
     saved = store(classes(is_early), data.output("column_classes"))
-    return detection.class_drift(saved, classes(~is_early))
+    return detection.class_drift(saved, classes(f"created_at IS NULL OR NOT {is_early}"))
 
 
-def _verdicts(data: HelpDesk, is_person: Column | None = None) -> DataFrame:
-    name_vote = F.lit(False) if is_person is None else is_person
-    return detection.classify_cells(melt(data.database_tables), name_vote)
+def _verdicts(data: HelpDesk, is_person: Sql = "false") -> DataFrame:
+    return detection.classify_cells(melt(data.database_tables), is_person)

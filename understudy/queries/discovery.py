@@ -1,13 +1,13 @@
 """Get to know a database: its tables, columns, samples and value profiles."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.patterns import EMAILS
 from understudy.operators import profiles
 from understudy.operators.cells import COLUMN_KEY, melt
 from understudy.operators.detection import detect_plan
+from understudy.operators.frames import spread
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES
 from understudy.queries.helpdesk import KEY, TEXT_COLUMNS, HelpDesk
@@ -33,7 +33,8 @@ def free_text_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyed_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The non-null cells of the TEXT columns with their row ids: the work list for scrubbing."""
-    return HelpDesk(spark, folder).cells(TEXT_COLUMNS, KEY).withColumnRenamed("value", "cell_value")
+    cells = HelpDesk(spark, folder).cells(TEXT_COLUMNS, KEY)
+    return cells.selectExpr(*COLUMN_KEY, *KEY, "value AS cell_value")
 
 
 def sample_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +75,8 @@ def approx_pii_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_originals(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses with 0.5% or more of all mentions in tickets: the easiest to recognize."""
     tickets = HelpDesk(spark, folder).keyed("support_tickets", "description")
-    text = F.col("description")
-    mentions = tickets.where(text.contains("@")).select(
-        F.explode(segments.span_texts(text, EMAILS)).alias("address")
+    mentions = spread(tickets.where("contains(description, '@')")).selectExpr(
+        f"explode({segments.span_texts('description', EMAILS)}) AS address"
     )
     frequent = profiles.heavy_hitters(mentions, "address", share=0.005)
     return frequent.withColumnRenamed("estimate", "mentions_estimate")

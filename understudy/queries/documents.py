@@ -1,13 +1,11 @@
 """Anonymize nested documents, typed ones and raw JSON."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions.patterns import EMAIL, NAME, PHONE
-from understudy.functions.values import is_replaceable, replaced_count
+from understudy.functions.values import replaced_count
 from understudy.jobs import document_store, typed_documents
 from understudy.operators import documents
-from understudy.operators.frames import spread
 from understudy.queries.helpdesk import KEY, HelpDesk
 from understudy.sources.workspace import Scratch, store
 
@@ -22,14 +20,14 @@ _TEAM_FIELDS = {"team[].member_name": NAME, "team[].member_email": EMAIL, "team[
 
 def nested_field_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every collection, at any depth, with the JSON types found there."""
-    return documents.field_paths(spread(HelpDesk(spark, folder).table("collection_dump")))
+    return documents.field_paths(HelpDesk(spark, folder).table("collection_dump"))
 
 
 def detect_nested_pii(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document field that holds strings."""
     data = HelpDesk(spark, folder)
     with Scratch(spark) as scratch:
-        pieces = scratch.stage(documents.cut_into_pieces(spread(data.table("collection_dump"))))
+        pieces = scratch.stage(documents.cut_into_pieces(data.table("collection_dump")))
         fields = store(documents.classify_fields(pieces, data.lexicon), data.output("fields"))
     return fields.selectExpr(*documents.AS_FIELD_KEY, "sampled", "pii_type", "reason")
 
@@ -45,26 +43,21 @@ def anonymize_document_store(spark: SparkSession, folder: str) -> DataFrame:
 def anonymize_nested_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the orders with buyer and seller replaced; returns one flat row per written order."""
     # A value gets a pseudonym exactly if that pseudonym would get one, so the count holds after.
-    n_replaced = replaced_count(*((kind, F.col(path)) for path, kind in _STRUCT_FIELDS.items()))
-    return _replace_order_fields(HelpDesk(spark, folder), _STRUCT_FIELDS).select(
+    return _replace_order_fields(HelpDesk(spark, folder), _STRUCT_FIELDS).selectExpr(
         "id",
-        F.isnotnull("customer").alias("has_customer"),
-        F.isnotnull("customer.info").alias("has_info"),
-        F.isnotnull("metadata").alias("has_metadata"),
+        "customer IS NOT NULL AS has_customer",
+        "customer.info IS NOT NULL AS has_info",
+        "metadata IS NOT NULL AS has_metadata",
         *_STRUCT_FIELDS,
         "customer.tier",
-        n_replaced.alias("n_replaced"),
+        f"{replaced_count(_STRUCT_FIELDS)} AS n_replaced",
     )
 
 
 def anonymize_nested_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Write the orders with their teams replaced; returns one row per written team member."""
-
-    def add_phone(count: Column, phone: Column) -> Column:
-        return count + F.when(is_replaceable(PHONE, phone), 1).otherwise(0)
-
-    in_fields = replaced_count((NAME, F.col("member_name")), (EMAIL, F.col("member_email")))
-    n_replaced = F.coalesce(F.aggregate("phones", in_fields, add_phone), in_fields)
+    in_fields = replaced_count({"member_name": NAME, "member_email": EMAIL})
+    in_phones = f"aggregate(phones, 0, (n, phone) -> n + {replaced_count({'phone': PHONE})})"
     return (
         _replace_order_fields(HelpDesk(spark, folder), _TEAM_FIELDS)
         .selectExpr("id", "team IS NULL AS no_team", "team")
@@ -79,7 +72,7 @@ def anonymize_nested_arrays(spark: SparkSession, folder: str) -> DataFrame:
             *("member.member_name", "member.member_email", "member.phones", "member.duty"),
             "array_size(member.phones) AS n_phones",
         )
-        .withColumn("n_replaced", n_replaced)
+        .selectExpr("*", f"{in_fields} + coalesce({in_phones}, 0) AS n_replaced")
     )
 
 

@@ -8,11 +8,11 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
+from understudy.concurrency import together
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.database import RunResult, anonymize_database
 from understudy.jobs.settings import SECRET_VARIABLE, Settings
 from understudy.operators.cells import Columns, melt, planned_cells
-from understudy.operators.frames import spread
 from understudy.operators.prose import SpanFinder, names_in_plan, names_on_file
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, Plan
@@ -90,13 +90,18 @@ class HelpDesk(ParquetFolder):
     @cached_property
     def database(self) -> Database:
         """The relational database with its declared types."""
-        catalog = self.tables([CATALOG_TABLE, *DATABASE_TABLES])[CATALOG_TABLE]
-        return Database(self.database_tables, declared_types(catalog, DATABASE_TABLES))
+        tables, declared = together(
+            self.spark,
+            lambda: self.database_tables,
+            lambda: declared_types(self.table(CATALOG_TABLE), DATABASE_TABLES),
+        )
+        return Database(tables, declared)
 
     @cached_property
     def plan(self) -> Plan:
         """What detection makes of the database."""
-        return self.settings.plan(self.database)
+        settings, database = self._settings_and_database()
+        return settings.plan(database)
 
     @cached_property
     def names_on_file(self) -> DataFrame:
@@ -111,15 +116,15 @@ class HelpDesk(ParquetFolder):
     @cached_property
     def anonymizer(self) -> Anonymizer:
         """Rewrites tables, knowing the names of contacts and employees."""
-        return Anonymizer(self.pseudonyms, self.finder)
+        return Anonymizer(*together(self.spark, lambda: self.pseudonyms, lambda: self.finder))
 
     def cells(self, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
         """The non-null cells of some columns."""
         return melt(self.tables(columns), columns, keep)
 
     def keyed(self, table: str, *columns: str) -> DataFrame:
-        """``id`` and some columns of a table, shared among the cores for heavy work per row."""
-        return spread(self.table(table).select(*KEY, *columns))
+        """``id`` and some columns of a table."""
+        return self.table(table).selectExpr(*KEY, *columns)
 
     def rewritten_cells(self, keep: Sequence[str] = (), columns: Columns | None = None) -> DataFrame:
         """The database's cells as a whole run would rewrite them; nothing is written."""
@@ -129,10 +134,13 @@ class HelpDesk(ParquetFolder):
 
     def run(self, keep_review: bool = False, **settings: object) -> RunResult:
         """Anonymize the database into a new folder; ``settings`` override the default ones."""
-        target = self.output("database")
-        chosen = replace(self.settings, **settings)
-        return anonymize_database(self.database, target, chosen, keep_review=keep_review)
+        defaults, database = self._settings_and_database()
+        chosen = replace(defaults, **settings)
+        return anonymize_database(database, self.output("database"), chosen, keep_review=keep_review)
 
     def output(self, name: str) -> str:
         """An unused path for a job to write to."""
         return f"{new_folder(self.spark, 'output')}/{name}"
+
+    def _settings_and_database(self) -> list:
+        return together(self.spark, lambda: self.settings, lambda: self.database)

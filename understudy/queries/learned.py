@@ -4,16 +4,14 @@ import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.patterns import NEW_NAMES
 from understudy.learning import pretrained
-from understudy.learning.annotations import first_label, span_accuracy
+from understudy.learning.annotations import FIRST_LABEL, span_accuracy
 from understudy.learning.entity_classifier import EntityClassifier
 from understudy.learning.name_tagger import NameTagger
 from understudy.operators.cells import COLUMN_KEY, planned_cells
-from understudy.operators.frames import spread, union_all
 from understudy.operators.prose import (
     SpanFinder,
     explode_spans,
@@ -34,22 +32,16 @@ MODEL_VARIABLE = "UNDERSTUDY_SPACY_MODEL"
 def name_rule_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall on the marked prose of two rules: capitalized runs, and listed ones."""
     data = HelpDesk(spark, folder)
-    runs = SpanFinder(before=(), after=[NEW_NAMES]).find(spread(_examples(data, "prose")), "body")
-    rules = {
-        "capitalized": runs,
-        "lexicon": runs.withColumn("segments", keep_listed_persons("segments", data.lexicon)),
-    }
-    return union_all(
-        span_accuracy(found).select(F.lit(name).alias("name_rule"), "*")
-        for name, found in rules.items()
-    )
+    runs = SpanFinder(before=(), after=[NEW_NAMES]).find(_examples(data, "prose"), "body")
+    rules = {"capitalized": "segments", "lexicon": keep_listed_persons("segments", data.lexicon)}
+    return span_accuracy(runs, rules).withColumnRenamed("rule", "name_rule")
 
 
 def learn_entity_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save a model of single values; returns its predictions for the test fold."""
     data = HelpDesk(spark, folder)
-    predicted = _trained_classifier(data).predict(_examples(data, "cell", "test"), F.col("body"))
-    return predicted.select("id", first_label().alias("true_label"), "predicted_label")
+    predicted = _trained_classifier(data).predict(_examples(data, "cell", "test"), "body")
+    return predicted.selectExpr("id", f"{FIRST_LABEL} AS true_label", "predicted_label")
 
 
 def detect_name_columns_learned(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +53,10 @@ def detect_name_columns_learned(spark: SparkSession, folder: str) -> DataFrame:
 def learn_name_tagger(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save and score a tagger of names in prose; returns its spans in the test fold."""
     data = HelpDesk(spark, folder)
-    tagged = _trained_tagger(data).find(spread(_examples(data, "prose", "test")), "body")
+    tagged = _trained_tagger(data).find(_examples(data, "prose", "test"), "body")
     evaluation = data.output("evaluation")
     tagged = store(tagged.select("id", "entities", "segments"), f"{evaluation}/predictions")
-    scores = span_accuracy(tagged).first().asDict()
+    scores = span_accuracy(tagged, {"learned": "segments"}).first().asDict()
     Files(spark).write_json(f"{evaluation}/scores.json", scores)
     log.info("name tagger on the test fold: %s", scores)
     return explode_spans(tagged, KEY, located=True).selectExpr(
@@ -96,18 +88,18 @@ def pretrained_entity_scrub(spark: SparkSession, folder: str) -> DataFrame:
     return (
         Anonymizer(data.pseudonyms, finder)
         .cells(cells, KEY)
-        .select(
+        .selectExpr(
             *(*COLUMN_KEY, "id", "pii_type"),
-            segments.span_count("segments").alias("n_spans"),
-            segments.masked("segments").alias("masked"),
+            f"{segments.span_count('segments')} AS n_spans",
+            f"{segments.masked('segments')} AS masked",
             "new_value",
         )
     )
 
 
 def _examples(data: HelpDesk, kind: str, fold: str | None = None) -> DataFrame:
-    examples = data.table("annotated_texts").where(F.col("kind") == kind)
-    return examples.where(F.col("fold") == fold) if fold else examples
+    examples = data.table("annotated_texts").where(f"kind = '{kind}'")
+    return examples.where(f"fold = '{fold}'") if fold else examples
 
 
 def _trained_classifier(data: HelpDesk) -> EntityClassifier:
@@ -117,6 +109,6 @@ def _trained_classifier(data: HelpDesk) -> EntityClassifier:
 
 
 def _trained_tagger(data: HelpDesk) -> NameTagger:
-    model = NameTagger.train(spread(_examples(data, "prose", "train")))
+    model = NameTagger.train(_examples(data, "prose", "train"))
     model.save(data.spark, data.output("name_tagger.json"))
     return model

@@ -1,7 +1,6 @@
 """Recognize one person behind several records, spellings and unlisted names."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.operators import persons
 from understudy.operators.lexicon_growth import grow_lexicon
@@ -29,9 +28,9 @@ def pseudonymize_by_person(spark: SparkSession, folder: str) -> DataFrame:
         link_person_records(spark, folder),
         "id",
     )
-    new_name = persons.person_name(F.col("person_id"), F.col("requester_nome"), data.pseudonyms)
-    return tickets.select(
-        "id", "person_id", F.col("person_rows").alias("person_tickets"), new_name.alias("new_name")
+    new_name = persons.person_name("person_id", "requester_nome", data.pseudonyms)
+    return tickets.selectExpr(
+        "id", "person_id", "person_rows AS person_tickets", f"{new_name} AS new_name"
     )
 
 

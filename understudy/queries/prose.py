@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions import segments
+from understudy.functions.expressions import Sql
 from understudy.functions.patterns import EMAILS, EXTENDED_RULES, NEW_NAMES, PHONES, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators import reports
-from understudy.operators.frames import evaluate_once, spread, union_all
+from understudy.operators.frames import evaluate_once, union_all
 from understudy.operators.prose import SpanFinder, explode_spans, keep_listed_persons, scrub
 from understudy.queries.helpdesk import KEY, HelpDesk, secret
 from understudy.sources.workspace import store
@@ -51,7 +51,7 @@ def extract_pii_spans(spark: SparkSession, folder: str) -> DataFrame:
 def scrub_text(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket descriptions with all emails, phones and names replaced, each exactly once."""
     data = HelpDesk(spark, folder)
-    return scrub(_segmented_tickets(data), data.pseudonyms).select(
+    return scrub(_segmented_tickets(data), data.pseudonyms).selectExpr(
         "id", *_counts("email", "phone", "name"), "masked", "scrubbed"
     )
 
@@ -60,9 +60,8 @@ def changed_text_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Only the reviews that scrubbing changes, stored as the smallest set of updates."""
     data = HelpDesk(spark, folder)
     reviews = data.finder.find(data.keyed("reviews", "review_text"), "review_text", KEY)
-    changed = evaluate_once(reviews, "segments", F.col("segments")).where(
-        segments.span_count("segments") > 0
-    )
+    has_span = f"{segments.span_count('segments')} > 0"
+    changed = evaluate_once(reviews, "segments", "segments").where(has_span)
     updates = store(scrub(changed, data.pseudonyms).select(SCRUBBED_COLUMNS), data.output("updates"))
     log.info("scrubbing changes %d reviews", updates.count())
     return updates
@@ -71,15 +70,11 @@ def changed_text_rows(spark: SparkSession, folder: str) -> DataFrame:
 def scrub_text_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Project notes with only those capitalized runs replaced that hold a listed given name."""
     data = HelpDesk(spark, folder)
-    persons = (
-        _only(NEW_NAMES)
-        .find(data.keyed("projects", "notes"), "notes")
-        .withColumns(
-            {
-                "n_candidates": segments.span_count("segments"),
-                "segments": keep_listed_persons("segments", data.lexicon),
-            }
-        )
+    candidates = _only(NEW_NAMES).find(data.keyed("projects", "notes"), "notes")
+    persons = candidates.selectExpr(
+        "id",
+        f"{segments.span_count('segments')} AS n_candidates",
+        f"{keep_listed_persons('segments', data.lexicon)} AS segments",
     )
     return scrub(persons, data.pseudonyms).selectExpr(
         "id", "n_spans AS n_persons", "n_candidates - n_spans AS n_spared", "masked", "scrubbed"
@@ -93,11 +88,11 @@ def extra_pii_patterns(spark: SparkSession, folder: str) -> DataFrame:
     return (
         _only(*EXTENDED_RULES)
         .find(texts, "text")
-        .select(
+        .selectExpr(
             "table_name",
             "id",
             *_counts("email", "card", "ip", "phone"),
-            segments.masked("segments").alias("masked"),
+            f"{segments.masked('segments')} AS masked",
         )
     )
 
@@ -133,8 +128,8 @@ def _only(*rules: SpanRule) -> SpanFinder:
     return SpanFinder(before=rules, after=())
 
 
-def _counts(*pii_types: str) -> list[Column]:
-    return [segments.span_count("segments", kind).alias(f"n_{kind}s") for kind in pii_types]
+def _counts(*pii_types: str) -> list[Sql]:
+    return [f"{segments.span_count('segments', kind)} AS n_{kind}s" for kind in pii_types]
 
 
 def _segmented_tickets(data: HelpDesk, finder: SpanFinder | None = None) -> DataFrame:
@@ -155,4 +150,4 @@ def _texts(data: HelpDesk, **columns: tuple[str, ...]) -> DataFrame:
         )
 
     tables = data.tables(columns)
-    return spread(union_all(aligned(name, tables[name], *columns[name]) for name in columns))
+    return union_all(aligned(name, tables[name], *columns[name]) for name in columns)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.operators import reports
-from understudy.operators.frames import spread
 from understudy.queries.helpdesk import TEXT_COLUMNS, HelpDesk
 from understudy.sources.workspace import store
 
@@ -35,10 +34,9 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
 def pii_footprint(spark: SparkSession, folder: str) -> DataFrame:
     """For each contact's address, the rows that bear it and the prose that mentions it."""
     data = HelpDesk(spark, folder)
-    texts = spread(data.cells(TEXT_COLUMNS))
     columns = {
         "contact_rows": data.cells({"contacts": ["mail"]}),
         "ticket_rows": data.cells({"support_tickets": ["requester_correio"]}),
         "review_rows": data.cells({"reviews": ["reviewer_contact"]}),
     }
-    return reports.address_footprint(columns, texts)
+    return reports.address_footprint(columns, data.cells(TEXT_COLUMNS))

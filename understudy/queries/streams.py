@@ -22,9 +22,9 @@ def anonymize_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The ticket feed anonymized by saved classes, each change once however late or repeated."""
     data = HelpDesk(spark, folder)
     job = AnonymizedFeed(spark, data.output("feed"), *_saved_classes(data), masked=["description"])
-    return job.catch_up(_feed(data)).select(
+    return job.catch_up(_feed(data)).selectExpr(
         *("change_id", "ticket_id", "op", "changed_at", *TICKET_TREATMENTS),
-        trace("description", "masked").alias("masked"),
+        f"{trace('description', 'masked')} AS masked",
     )
 
 
@@ -43,9 +43,9 @@ def stream_replica_upsert(spark: SparkSession, folder: str) -> DataFrame:
         masked=["description"],
     )
     job.initialize(data.table("support_tickets"))
-    return job.catch_up(_feed(data)).select(
+    return job.catch_up(_feed(data)).selectExpr(
         *("id", "last_change_id", "status", *TICKET_TREATMENTS),
-        trace("description", "masked").alias("masked"),
+        f"{trace('description', 'masked')} AS masked",
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,7 @@ Tables = Mapping[str, DataFrame]
 DEFAULT_SCHEMA = "public"
 
 
-@dataclass(frozen=True)
-class DeclaredType:
+class DeclaredType(NamedTuple):
     """A column's SQL type, such as ``text`` or ``character varying`` with a length."""
 
     data_type: str | None = None

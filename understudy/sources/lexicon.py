@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from understudy.functions.characters import LETTER, matches
+from understudy.functions.expressions import Sql
 from understudy.functions.pseudonyms import NameWords
 
 GIVEN, FAMILY = "given", "family"
@@ -47,11 +47,11 @@ class Lexicon:
     @classmethod
     def from_table(cls, table: DataFrame) -> "Lexicon":
         """Load a table with the columns ``word``, ``kind`` and ``locale``."""
-        entries = table.select("word", "kind", "locale").dropna()
+        entries = table.selectExpr("word", "kind", "locale")
         for candidate in (entries, entries.distinct()):
             rows = candidate.take(MOST_ENTRIES + 1)
             if len(rows) <= MOST_ENTRIES:
-                return cls(frozenset(map(tuple, rows)))
+                return cls(frozenset(tuple(row) for row in rows if None not in tuple(row)))
         raise ValueError(f"a name lexicon may have at most {MOST_ENTRIES} distinct entries")
 
     @classmethod
@@ -73,11 +73,9 @@ class Lexicon:
         """The words to invent names from."""
         return NameWords(self.words(GIVEN, locale), self.words(FAMILY, locale))
 
-    def has_given_name(self, value: Column) -> Column:
+    def has_given_name(self, value: Sql) -> Sql:
         """Whether one of the value's runs of letters is a given name; case and accents matter."""
         listed = ", ".join(f"'{word}'" for word in self.words(GIVEN) if word.isalpha())
         if not listed:
-            return F.lit(False)
-        # One parsed IN list instead of Column.isin, which makes several JVM calls per word.
-        is_listed = F.expr(f"word -> word IN ({listed})")
-        return F.call_function("exists", matches(value, f"{LETTER}+"), is_listed)
+            return "false"
+        return f"exists({matches(value, f'{LETTER}+')}, _word -> _word IN ({listed}))"

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.settings import Settings
 from understudy.operators import documents
-from understudy.operators.frames import spread
 from understudy.operators.prose import SpanFinder
 from understudy.operators.rewriting import Anonymizer
 from understudy.sources.commits import CommittedTable
@@ -23,7 +22,7 @@ def save_field_classes(folder: str, lines: DataFrame, settings: Settings) -> Non
     The known names are real: guard the folder like the source.
     """
     with Scratch(lines.sparkSession) as scratch:
-        pieces = scratch.stage(documents.cut_into_pieces(spread(lines)))
+        pieces = scratch.stage(documents.cut_into_pieces(lines))
         classes = documents.classify_fields(pieces, settings.lexicon, settings.rules)
         fields = store(classes, f"{folder}/fields")
         documents.known_names(pieces, fields).write.parquet(f"{folder}/known_names")
@@ -51,7 +50,7 @@ class AnonymizedDocuments(StreamJob):
         with Scratch(self.spark) as scratch:
             pieces = scratch.stage(documents.cut_into_pieces(batch))
             self.quarantine.commit(label, documents.bad_lines(pieces))
-            rewritten = documents.rewrite_pieces(spread(pieces), self._fields, self._anonymizer)
+            rewritten = documents.rewrite_pieces(pieces, self._fields, self._anonymizer)
             self._append(documents.assemble(rewritten), label)
 
     def result(self) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from understudy.functions.expressions import column, quoted
-from understudy.operators.frames import spread
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
 from understudy.sources.commits import CommittedTable, MergedTable
@@ -90,7 +89,7 @@ class AnonymizedReplica(StreamJob):
 
     def initialize(self, table: DataFrame) -> None:
         """Write the first replica from the table's state before the feed, unless that is done."""
-        rows = spread(table).select(
+        rows = table.select(
             column(self._key),
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(False).alias("is_deleted"),

@@ -4,14 +4,14 @@ from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.patterns import PII_TYPES
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.cells import cell_originals
+from understudy.operators.frames import summarize
 from understudy.operators.prose import SpanFinder
-from understudy.operators.reports import ORIGINAL_KEY
+from understudy.operators.reports import ORIGINAL_KEY, with_pseudonym
 from understudy.plans.treatments import Treatments
 from understudy.sources.commits import CommittedTable, MergedTable
 from understudy.streaming.base import StreamJob
@@ -40,7 +40,7 @@ class RunningAggregate(StreamJob):
         self._totals = MergedTable(spark, f"{folder}/totals", key, self.merge, snapshot_every)
 
     @abstractmethod
-    def summarize(self, changes: DataFrame) -> DataFrame:
+    def totals_of(self, changes: DataFrame) -> DataFrame:
         """The totals of some changes, one row per key."""
 
     @abstractmethod
@@ -49,7 +49,7 @@ class RunningAggregate(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = first_deliveries(batch, self._counted)
-        self._totals.add(label, self.summarize(fresh))
+        self._totals.add(label, self.totals_of(fresh))
         self._counted.commit(label, fresh.select(CHANGE_ID))
 
     def result(self) -> DataFrame:
@@ -66,24 +66,17 @@ class DailySpanCounts(RunningAggregate):
         self._text = text
         self._finder = finder
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
-        per_type = [
-            F.struct(
-                F.lit(pii_type).alias("pii_type"),
-                segments.span_count("segments", pii_type).alias("n_spans"),
-                F.lit(1).alias("n_changes"),
-            )
-            for pii_type in PII_TYPES
-        ]
-        counts = self._finder.find(changes, self._text, [CHANGE_ID]).select(
-            F.to_date(CHANGED_AT).alias("change_date"), F.inline(F.array(*per_type))
+    def totals_of(self, changes: DataFrame) -> DataFrame:
+        per_type = ", ".join(f"'{it}', {segments.span_count('segments', it)}" for it in PII_TYPES)
+        counts = self._finder.find(changes, self._text, [CHANGE_ID]).selectExpr(
+            f"to_date({CHANGED_AT}) AS change_date",
+            f"stack({len(PII_TYPES)}, {per_type}) AS (pii_type, n_spans)",
+            "1 AS n_changes",
         )
         return self.merge(counts.where("n_spans > 0"))
 
     def merge(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*self._KEY).agg(
-            F.sum("n_spans").alias("n_spans"), F.sum("n_changes").alias("n_changes")
-        )
+        return summarize(totals, self._KEY, n_spans="sum(n_spans)", n_changes="sum(n_changes)")
 
 
 class OriginalsRegister(RunningAggregate):
@@ -104,22 +97,21 @@ class OriginalsRegister(RunningAggregate):
         self._treatments = treatments
         self._pseudonyms = pseudonyms
 
-    def summarize(self, changes: DataFrame) -> DataFrame:
-        pseudonym = self._pseudonyms.pseudonym(F.col("pii_type"), F.col("original"))
-        return (
-            cell_originals(changes, self._treatments, [CHANGED_AT])
-            .groupBy(*ORIGINAL_KEY)
-            .agg(
-                F.min(CHANGED_AT).alias("first_seen"),
-                F.max(CHANGED_AT).alias("last_seen"),
-                F.count("*").alias("occurrences"),
-            )
-            .withColumn("pseudonym", pseudonym)
+    def totals_of(self, changes: DataFrame) -> DataFrame:
+        originals = summarize(
+            cell_originals(changes, self._treatments, [CHANGED_AT]),
+            ORIGINAL_KEY,
+            first_seen=f"min({CHANGED_AT})",
+            last_seen=f"max({CHANGED_AT})",
+            occurrences="count(*)",
         )
+        return with_pseudonym(originals, self._pseudonyms)
 
     def merge(self, totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*ORIGINAL_KEY, "pseudonym").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("occurrences").alias("occurrences"),
+        return summarize(
+            totals,
+            [*ORIGINAL_KEY, "pseudonym"],
+            first_seen="min(first_seen)",
+            last_seen="max(last_seen)",
+            occurrences="sum(occurrences)",
         )
