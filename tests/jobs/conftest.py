@@ -1,7 +1,10 @@
+import uuid
+
 import pytest
 
 from tests.support.samples import frame
 from understudy.sources.database import TEXT, Database
+from understudy.sources.jdbc import ConnectionSettings, SqlDatabase
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +20,18 @@ def shop(spark):
         "leads": frame(spark, users),
     }
     return Database(tables, {("log book", "the.note"): TEXT})
+
+
+@pytest.fixture
+def sql(spark):
+    """A made-up database in Derby, inside Spark's own JVM, which takes no server."""
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    database = SqlDatabase(spark, ConnectionSettings(url))
+    database.execute(
+        'CREATE TABLE "users" ("id" INT PRIMARY KEY, "full name" VARCHAR(150), "age" INT)',
+        """INSERT INTO "users" VALUES (1, 'rui da paz', 30), (5, '', 40), (9, NULL, NULL)""",
+        'CREATE TABLE "memos" ("id" INT PRIMARY KEY, "text" CLOB, "mail" VARCHAR(60))',
+        """INSERT INTO "memos" VALUES (1, 'ask rui da paz', NULL), (2, NULL, 'a@example.org')""",
+        'CREATE VIEW "sheet" AS SELECT * FROM "users"',
+    )
+    return database

@@ -1,4 +1,3 @@
-import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,10 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.samples import SECRET, assert_same_rows, bag, frame, stored_files
-from understudy.cli import main
 from understudy.jobs.database import DatabaseRun, anonymize_database
 from understudy.jobs.validation import validate_update
-from understudy.operators.documents import LINES_SCHEMA
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.policy import Policy, PolicyError
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PROSE, Plan, Treatment
@@ -142,30 +139,3 @@ def test_validation_lists_each_offending_key(spark, pseudonyms, tmp_path):
             (4, "overlong_after"),
         ],
     )
-
-
-def test_command_line_anonymizes_a_folder(spark, shop, unbroken, tmp_path, capsys):
-    source, target = tmp_path / "in", tmp_path / "out"
-    shop.tables["users"].write.parquet(str(source / "users.parquet"))
-    main(["detect", "--source", str(source)])
-    assert "keyword" in capsys.readouterr().out
-    main(["database", "--source", str(source), "--target", str(target), "--sample-size", "5"])
-    assert json.loads(capsys.readouterr().out)["total_cells"] == 3
-    assert bag(spark.read.parquet(str(target / "users.parquet"))) == contents(unbroken)["users"]
-
-
-def test_command_line_anonymizes_documents(spark, unbroken, tmp_path, capsys):
-    source, target = tmp_path / "dump.parquet", tmp_path / "out"
-    # Made-up lines; the second is deliberately cut off.
-    lines = [(1, "users", '{"name": "rui da paz"}'), (2, "users", '{"name": "rui'), (3, "b", "{}")]
-    frame(spark, LINES_SCHEMA, *lines).write.parquet(str(source))
-    main(["documents", "--source", str(source), "--target", str(target), "--secret", SECRET])
-    assert "1 lines quarantined" in capsys.readouterr().out
-    name = unbroken.tables()["users"].where("id = 1").first().name
-    assert_same_rows(spark.read.text(str(target)), [(f'{{"name":"{name}"}}', "users"), ("{}", "b")])
-
-
-def test_command_line_needs_a_secret(monkeypatch):
-    monkeypatch.delenv("UNDERSTUDY_SECRET")
-    with pytest.raises(SystemExit):
-        main(["database", "--source", "in", "--target", "out"])

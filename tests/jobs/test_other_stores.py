@@ -1,7 +1,6 @@
 """CSV files, catalogs and SQL databases. All rows and credentials here are made up."""
 
 import random
-import uuid
 from datetime import datetime
 
 import pytest
@@ -14,7 +13,7 @@ from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_NAME
 from understudy.sources.catalog import base_table_names
 from understudy.sources.csv_files import UNREADABLE, read_csv
-from understudy.sources.jdbc import ConnectionSettings, SqlDatabase
+from understudy.sources.jdbc import ConnectionSettings
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -77,34 +76,21 @@ def test_catalog_twin_has_the_tables_but_no_views(spark, shop, settings):
     assert_same_rows(spark.table("shop.users"), shop.tables["users"])
 
 
-@pytest.fixture
-def sql(spark):
-    """Derby inside Spark's own JVM, which takes no server."""
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    database = SqlDatabase(spark, ConnectionSettings(url))
-    database.execute(
-        'CREATE TABLE "users" ("id" INT PRIMARY KEY, "full name" VARCHAR(150), "age" INT)',
-        """INSERT INTO "users" VALUES (1, 'rui da paz', 30), (5, '', 40), (9, NULL, NULL)""",
-        'CREATE TABLE "memos" ("id" INT PRIMARY KEY, "text" CLOB, "mail" VARCHAR(60))',
-        """INSERT INTO "memos" VALUES (1, 'ask rui da paz', NULL), (2, NULL, 'a@example.org')""",
-        'CREATE VIEW "sheet" AS SELECT * FROM "users"',
-    )
-    return database
-
-
 def stored(sql):
     return {name: sorted(sql.read(name, "id").collect()) for name in ("users", "memos")}
 
 
 def test_a_live_database_is_updated_once(sql, settings):
-    assert anonymize_in_place(sql, settings) == {"users": 1, "memos": 2}
+    result = anonymize_in_place(sql, settings)
+    assert result.updated_rows == {"users": 1, "memos": 2}
+    assert result.distinct_originals == {"name": 1, "email": 1, "phone": 0}
     after = stored(sql)
     name = after["users"][0]["full name"]
     assert name != "rui da paz"
     assert after["users"] == [(1, name, 30), (5, "", 40), (9, None, None)]
     assert after["memos"][0] == (1, f"ask {name}", None)
     assert sql.table_names() == ["memos", DONE_TABLE, "users"]
-    assert anonymize_in_place(sql, settings) == {}
+    assert anonymize_in_place(sql, settings).updated_rows == {}
     assert stored(sql) == after
 
 
@@ -115,7 +101,7 @@ def test_a_failed_update_changes_no_table_and_can_be_retried(sql, settings):
         anonymize_in_place(sql, settings)
     assert stored(sql) == before
     sql.execute('ALTER TABLE "users" DROP CONSTRAINT brief')
-    assert anonymize_in_place(sql, settings) == {"users": 1, "memos": 2}
+    assert anonymize_in_place(sql, settings).updated_rows == {"users": 1, "memos": 2}
 
 
 def test_a_pseudonym_that_would_not_fit_stops_the_update(sql, settings):

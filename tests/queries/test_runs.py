@@ -1,8 +1,9 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.support import brute_force as bf
 from tests.support.samples import assert_same_rows
 from understudy.queries import runs
+from understudy.queries.helpdesk import DATABASE_TABLES
 
 
 def by_column(cells):
@@ -21,6 +22,16 @@ def test_both_passes(spark, folder, model):
     assert_same_rows(runs.anonymize_database(spark, folder), expected)
 
 
+def test_a_second_sitting_finishes_the_other_tables(spark, folder, model):
+    changed = [cell for cell in model.cells if model.new.text(cell.parts) != cell.value]
+    rows = Counter(table for table, _ in {(cell.table, id(cell.row)) for cell in changed})
+    expected = [
+        (table, 1 if table in ("contacts", "employees") else 2, len(model.rows(table)), rows[table])
+        for table in DATABASE_TABLES
+    ]
+    assert_same_rows(runs.anonymize_database_resume(spark, folder), expected)
+
+
 def test_first_pass_alone(spark, folder, model):
     plan = {key: how for key, how in model.plan.items() if how[0]}
     expected = [

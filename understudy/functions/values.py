@@ -82,6 +82,15 @@ def replaced_count(cells: Mapping[Sql, str]) -> Sql:
     return f"({' + '.join(flags)})"
 
 
+def shortened(value: Sql) -> Sql:
+    """Spares shuffling whole texts where values are only told apart and tested for being names.
+
+    A value that is too long for a name gives way to its SHA-256, padded to stay too long.
+    """
+    digest = f"rpad(sha2({value}, 256), {LONGEST_NAME + 1})"
+    return f"IF(length({value}) > {LONGEST_NAME}, {digest}, {value})"
+
+
 def word_count(value: Sql) -> Sql:
     """The number of runs without white space."""
     return f"array_size({words(value)})"

@@ -1,15 +1,17 @@
 """Turn a table's CSV export into an anonymized CSV export of the same layout."""
 
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from understudy.functions.expressions import quoted
+from understudy.jobs.settings import Settings
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
 from understudy.sources.csv_files import UNREADABLE, read_csv, write_csv
+from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch, store
 
 
@@ -29,14 +31,39 @@ def anonymize_csv(
     do not fit it go to ``<target>.quarantine`` as they came, personal data included. If ``review``
     names columns, ``<target>.review`` gets a Parquet copy with those columns also in masked form.
     """
-    unreadable = F.col(UNREADABLE)
     with Scratch(spark) as scratch:
-        records = scratch.stage(read_csv(spark, source, schema, source_line_end))
-        rejected = records.where(unreadable.isNotNull()).select(unreadable.alias("record"))
-        rejected.write.json(f"{target}.quarantine")
-
-        readable = records.where(unreadable.isNull()).drop(UNREADABLE)
-        rewritten = anonymizer.table(readable, treatments, schema.names[:1], masked=review)
+        table = _readable(scratch.stage(read_csv(spark, source, schema, source_line_end)), target)
+        rewritten = anonymizer.table(table, treatments, schema.names[:1], masked=review)
         if review:
             rewritten = store(rewritten, f"{target}.review")
         write_csv(rewritten.select(*map(quoted, schema.names)), target)
+
+
+def detect_and_anonymize_csv(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    schema: StructType,
+    settings: Settings,
+    source_line_end: str = "\n",
+) -> Treatments:
+    """Like ``anonymize_csv``, by the classes and known names of the export itself; returns those.
+
+    In a policy, the table goes by the name of ``source`` without its extension.
+    """
+    name = PurePosixPath(source).stem
+    with Scratch(spark) as scratch:
+        table = _readable(scratch.stage(read_csv(spark, source, schema, source_line_end)), target)
+        database = Database({name: table})
+        plan = settings.plan(database)
+        treatments = settings.passes.part_of(plan).for_table(name)
+        anonymizer = settings.anonymizer(database, plan, scratch)
+        write_csv(anonymizer.table(table, treatments, schema.names[:1]), target)
+    return treatments
+
+
+def _readable(records: DataFrame, target: str) -> DataFrame:
+    """The records that fit the schema, after quarantining the others."""
+    rejected = records.where(f"{UNREADABLE} IS NOT NULL").selectExpr(f"{UNREADABLE} AS record")
+    rejected.write.json(f"{target}.quarantine")
+    return records.where(f"{UNREADABLE} IS NULL").drop(UNREADABLE)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.concurrency import for_each
 from understudy.jobs.settings import Settings
-from understudy.jobs.table_pass import (
+from understudy.jobs.work_table import (
     COLUMN_COUNTS,
     TableCounts,
     WorkTable,
@@ -134,7 +134,7 @@ class DatabaseRun:
         self._keep = (keep_review, keep_mapping)
         self._work_folders: list[OwnFolder] = []
         self.target = target.rstrip("/")
-        self.state = f"{self.target}.run"
+        self.state = state_folder(target)
 
         if self._files.exists(self.target) and not self._files.exists(f"{self.state}/report.json"):
             raise FileExistsError(f"{self.target} exists and was not written by this run")
@@ -229,6 +229,18 @@ def anonymize_database(
     return run.publish()
 
 
+def state_folder(target: str) -> str:
+    """Where a run keeps everything that does not belong in its target."""
+    return f"{target.rstrip('/')}.run"
+
+
+def published_plan(spark: SparkSession, target: str, settings: Settings) -> Plan:
+    """The plan that ``target`` was written by; refuses settings other than that run's."""
+    plan = Plan.load(spark, f"{state_folder(target)}/plan.json")
+    Files(spark).pin(f"{state_folder(target)}/settings.json", settings.identity)
+    return plan
+
+
 def _report(finished: Mapping[str, FinishedTable], work: list[WorkTable]) -> dict:
     columns = {name: table.columns for name, table in finished.items()}
     return {

@@ -16,7 +16,6 @@ from understudy.operators import documents
 from understudy.operators.cells import COLUMN_KEY
 from understudy.operators.frames import summarize
 from understudy.operators.reports import written_mapping
-from understudy.operators.rewriting import Anonymizer
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
 
@@ -69,7 +68,7 @@ def anonymize_document_store(
         classes = documents.classify_fields(pieces, settings.lexicon, settings.rules)
         fields = store(classes, f"{state.path}/fields")
         known_names = scratch.stage(documents.known_names(pieces, fields))
-        anonymizer = Anonymizer(settings.pseudonyms, settings.finder(known_names))
+        anonymizer = settings.anonymizer_knowing(known_names)
         rewritten = documents.rewrite_pieces(pieces, fields, anonymizer)
         work = scratch.stage(_working_columns(rewritten, keep_review, keep_mapping))
 

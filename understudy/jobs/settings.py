@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from understudy.functions.patterns import BASIC_RULES, EXTENDED_RULES
 from understudy.functions.pseudonyms import Pseudonymizer
+from understudy.learning.pretrained import ModelLoader, ModelSpanFinder, detect_plan_with_model
 from understudy.operators.detection import detect_plan
 from understudy.operators.prose import SpanFinder, names_in_plan
 from understudy.operators.rewriting import Anonymizer
@@ -48,6 +49,7 @@ class Settings:
         passes: which passes to run.
         extended_patterns: whether prose is also searched for accented mailboxes, card numbers,
             IP addresses and foreign phone layouts.
+        entity_model: a pretrained model that casts the name votes and finds further names.
     """
 
     secret: str = field(repr=False)
@@ -57,6 +59,7 @@ class Settings:
     policy: Policy = field(default_factory=Policy)
     passes: Passes = Passes.BOTH
     extended_patterns: bool = False
+    entity_model: ModelLoader | None = None
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
@@ -72,21 +75,30 @@ class Settings:
             "policy": sorted([*key, how.label] for key, how in self.policy.rules.items()),
             "choice of passes": self.passes.value,
             "choice of patterns": self.extended_patterns,
+            "use of an entity model": self.entity_model is not None,
         }
 
     def finder(self, known_names: DataFrame | None) -> SpanFinder:
-        """Finds the spans in prose, by the chosen patterns and the given names."""
-        return SpanFinder(known_names, EXTENDED_RULES if self.extended_patterns else BASIC_RULES)
+        """Finds the spans in prose, by the chosen patterns and model and the given names."""
+        patterns = EXTENDED_RULES if self.extended_patterns else BASIC_RULES
+        if self.entity_model is None:
+            return SpanFinder(known_names, patterns)
+        return ModelSpanFinder(self.entity_model, known_names, patterns)
 
     def plan(self, database: Database) -> Plan:
         """Classify a database and lay the policy over the result."""
         self.policy.check(database.tables)
-        return self.policy.apply(detect_plan(database, self.lexicon, self.rules))
+        if self.entity_model is None:
+            return self.policy.apply(detect_plan(database, self.lexicon, self.rules))
+        return self.policy.apply(detect_plan_with_model(database, self.entity_model, self.rules))
 
     def anonymizer(self, database: Database, plan: Plan, scratch: Scratch) -> Anonymizer:
         """An anonymizer for all tables of a run; the known names are gathered once."""
-        known_names = None
-        if self.passes.part_of(plan).columns(lambda how: how.is_text):
-            known_names = scratch.stage(names_in_plan(database.tables, plan))
+        if not self.passes.part_of(plan).columns(lambda how: how.is_text):
+            return self.anonymizer_knowing(None)
+        return self.anonymizer_knowing(scratch.stage(names_in_plan(database.tables, plan)))
+
+    def anonymizer_knowing(self, known_names: DataFrame | None) -> Anonymizer:
+        """An anonymizer that also looks for the given names in prose."""
         second_pass = self.passes is not Passes.STRUCTURED
         return Anonymizer(self.pseudonyms, self.finder(known_names), second_pass)

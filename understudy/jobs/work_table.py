@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from understudy.functions import segments
 from understudy.functions.expressions import Sql, quoted
@@ -50,14 +51,19 @@ class WorkTable:
     treatments: Treatments
     path: str
 
-    def write(self, anonymizer: Anonymizer, masks: bool, replacements: bool) -> TableCounts:
+    def write(
+        self, anonymizer: Anonymizer, masks: bool = False, replacements: bool = False
+    ) -> TableCounts:
         """Rewrite the source table, counting as it goes.
 
         The notes always have keyed fingerprints of the originals, which are enough to count them.
         They show no original unless ``replacements`` asks for it.
         """
         table = self.database.tables[self.name]
-        notes = [f"{_fingerprints(self.treatments, anonymizer.pseudonyms)} AS _fingerprints"]
+        notes = [
+            f"{_any_change(self.treatments)} AS _is_changed",
+            f"{_fingerprints(self.treatments, anonymizer.pseudonyms)} AS _fingerprints",
+        ]
         if replacements and self.treatments:
             notes.append(f"{_replacements(self.treatments)} AS _replacements")
         for name in self.treatments if masks else ():
@@ -80,20 +86,27 @@ class WorkTable:
 
     def rows(self) -> DataFrame:
         """The anonymized table, in the source's schema."""
-        schema = self.database.tables[self.name].schema
-        return self.database.spark.read.schema(schema).parquet(self.path)
+        return self._read()
+
+    def changes(self) -> DataFrame:
+        """The key and the treated columns of the rows that changed."""
+        columns = [*self.database.row_key(self.name), *self.treatments]
+        return self._read("_is_changed boolean").where("_is_changed").select(*map(quoted, columns))
 
     def review(self) -> DataFrame:
         """The non-null treated cells with ``n_spans``, ``masked`` and ``new_value``."""
-        fields = [self.database.tables[self.name].schema.toDDL()]
-        fields += [f"{trace(c, 'n_spans')} int, {trace(c, 'masked')} string" for c in self.treatments]
+        notes = (f"{trace(c, 'n_spans')} int, {trace(c, 'masked')} string" for c in self.treatments)
         return melt(
-            {self.name: self.database.spark.read.schema(", ".join(fields)).parquet(self.path)},
+            {self.name: self._read(", ".join(notes))},
             {self.name: list(self.treatments)},
             self.database.row_key(self.name),
             traits=lambda _, name: {part: trace(name, part) for part in ("n_spans", "masked")},
         ).withColumnRenamed("value", "new_value")
 
+    def _read(self, notes: str = "") -> DataFrame:
+        fields = [*self.database.tables[self.name].schema, *(notes and StructType.fromDDL(notes))]
+        return self.database.spark.read.schema(StructType(fields)).parquet(self.path)
+
 
 def count_originals(tables: Sequence[WorkTable]) -> dict[str, int]:
     """The distinct originals of each type that were replaced in any of the tables."""
@@ -117,9 +130,12 @@ def _read_note(tables: Sequence[WorkTable], field: str) -> DataFrame:
     return tables[0].database.spark.read.schema(field).parquet(*(table.path for table in tables))
 
 
+def _any_change(treatments: Treatments) -> Sql:
+    return " OR ".join(["false", *map(is_changed, treatments)])
+
+
 def _measures(treatments: Treatments) -> list[Sql]:
-    any_change = " OR ".join(["false", *map(is_changed, treatments)])
-    measures = ["count(*) AS n_rows", f"count_if({any_change}) AS changed_rows"]
+    measures = ["count(*) AS n_rows", f"count_if({_any_change(treatments)}) AS changed_rows"]
     for i, name in enumerate(treatments):
         measures.append(f"count({quoted(name)}) AS cells_{i}")
         measures.append(f"count_if({is_changed(name)}) AS changed_cells_{i}")

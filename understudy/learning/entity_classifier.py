@@ -13,7 +13,7 @@ from understudy.functions.characters import trim, word_shape, words
 from understudy.functions.expressions import Sql, strings
 from understudy.functions.patterns import LONGEST_NAME
 from understudy.learning.annotations import FIRST_LABEL, LABELS, PERSON
-from understudy.operators.cells import COLUMN_KEY, melt
+from understudy.operators.cells import COLUMN_KEY, distinct_values, melt
 from understudy.operators.frames import summarize
 from understudy.sources.database import Tables
 
@@ -83,7 +83,7 @@ class EntityClassifier:
         """
         could_be_name = f"length(value) <= {LONGEST_NAME} AND {trim('value')} != ''"
         return summarize(
-            self.predict(melt(tables).distinct(), f"IF({could_be_name}, value, '')"),
+            self.predict(distinct_values(melt(tables)), f"IF({could_be_name}, value, '')"),
             COLUMN_KEY,
             n_values="count(*)",
             person_values=f"count_if({could_be_name} AND predicted_label = '{PERSON}')",

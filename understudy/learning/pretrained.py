@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 
 from understudy.functions.characters import LETTER, has_match, trim
 from understudy.functions.expressions import Sql
-from understudy.functions.patterns import LONGEST_NAME, NAME, NEW_NAMES, PhraseRule
+from understudy.functions.patterns import (
+    BASIC_RULES,
+    LONGEST_NAME,
+    NAME,
+    NEW_NAMES,
+    PhraseRule,
+    SpanRule,
+)
 from understudy.functions.values import has_name_shape
 from understudy.learning.annotations import PERSON
 from understudy.operators.cells import melt
@@ -108,7 +115,12 @@ def detect_plan_with_model(
 class ModelSpanFinder(SpanFinder):
     """A ``SpanFinder`` that also replaces the model's persons and spares its other entities."""
 
-    def __init__(self, model: ModelLoader, known_names: DataFrame | None = None):
+    def __init__(
+        self,
+        model: ModelLoader,
+        known_names: DataFrame | None = None,
+        before: Sequence[SpanRule] = BASIC_RULES,
+    ):
         def found(label_test: Sql) -> Sql:
             is_phrase = has_match("_entity.text", rf"\A{LETTER}")
             wanted = f"filter({_ENTITIES}, _entity -> _entity.label {label_test} AND {is_phrase})"
@@ -116,7 +128,7 @@ class ModelSpanFinder(SpanFinder):
 
         persons = PhraseRule("model_name", NAME, found(f"= '{PERSON}'"))
         others = PhraseRule("spared_entity", None, found(f"!= '{PERSON}'"))
-        super().__init__(known_names, after=(persons, others, NEW_NAMES))
+        super().__init__(known_names, before, after=(persons, others, NEW_NAMES))
         self._model = model
 
     def prepare(self, rows: DataFrame, text: Sql, row_key: Sequence[str] = ()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from understudy.functions.expressions import Sql, literal, named, quoted
-from understudy.functions.values import original_of
+from understudy.functions.values import original_of, shortened
 from understudy.operators.frames import small_frame, string_columns, union_all
 from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Tables
@@ -77,6 +77,11 @@ def planned_cells(
     return scan(True).unionByName(scan(False))
 
 
+def distinct_values(cells: DataFrame) -> DataFrame:
+    """The distinct cells, with long texts ``shortened``."""
+    return cells.selectExpr("* EXCEPT (value)", f"{shortened('value')} AS value").distinct()
+
+
 def cell_originals(table: DataFrame, treatments: Treatments, keep: Sequence[str] = ()) -> DataFrame:
     """``pii_type`` and ``original`` of each cell of a classified column that gets a pseudonym."""
     originals = [

@@ -9,7 +9,14 @@ from understudy.functions.characters import has_match
 from understudy.functions.expressions import Sql, quoted
 from understudy.functions.patterns import EMAIL, LONGEST_NAME, NAME, PHONE
 from understudy.functions.values import has_name_shape, looks_like_email, looks_like_phone
-from understudy.operators.cells import COLUMN_KEY, all_string_columns, beside, melt, schema_frame
+from understudy.operators.cells import (
+    COLUMN_KEY,
+    all_string_columns,
+    beside,
+    distinct_values,
+    melt,
+    schema_frame,
+)
 from understudy.operators.frames import string_columns, summarize, with_sql
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES, PROSE_LENGTH, DetectionRules
@@ -42,14 +49,21 @@ def looks_like_person(lexicon: Lexicon) -> Sql:
     return f"({mentions_person('value', lexicon)} OR {has_name_shape('value')})"
 
 
+def with_pattern_votes(cells: DataFrame) -> DataFrame:
+    """Add whether each value ``votes_email`` and whether it ``votes_phone``."""
+    return with_sql(
+        cells, {"votes_email": looks_like_email("value"), "votes_phone": looks_like_phone("value")}
+    )
+
+
 def count_votes(values: DataFrame, is_person: Sql, votes_on_names: Sql = "true") -> DataFrame:
-    """Per column, the number of distinct ``values`` and of the hits for each class."""
+    """Per column, the distinct ``values``, which have pattern votes, and each class's hits."""
     return summarize(
         values,
         COLUMN_KEY,
         voters="count(*)",
-        email_hits=f"count_if({looks_like_email('value')})",
-        phone_hits=f"count_if({looks_like_phone('value')})",
+        email_hits="count_if(votes_email)",
+        phone_hits="count_if(votes_phone)",
         name_voters=f"count_if({votes_on_names})",
         name_hits=f"count_if({votes_on_names} AND {is_person})",
     )
@@ -59,7 +73,7 @@ def sample_votes(
     sample: DataFrame, is_person: Sql, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """The votes of a sample; a larger one than the rules ask for is cut to their size."""
-    voters = sample.where(f"sample_rank <= {rules.sample_size}")
+    voters = with_pattern_votes(sample.where(f"sample_rank <= {rules.sample_size}"))
     return count_votes(voters, is_person, f"sample_rank <= {rules.name_voters}")
 
 
@@ -151,7 +165,8 @@ def compare_with_full_scan(
 ) -> DataFrame:
     """Classes from all distinct values of each string column, beside those from its sample."""
     cells, is_person = melt(tables), looks_like_person(lexicon)
-    full = decide(count_votes(cells.distinct(), is_person), rules).selectExpr(
+    votes = count_votes(distinct_values(with_pattern_votes(cells)), is_person)
+    full = decide(votes, rules).selectExpr(
         *COLUMN_KEY,
         "voters AS n_values",
         "email_hits",

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructType
 from understudy.functions.expressions import Sql, quoted
 from understudy.sources.files import Files
 
+_FEW_FILES = 64
 _ROW_GROUP_BYTES = 128 << 20
 _SMALLEST_SHARE_BYTES = 200 << 10
 
@@ -46,6 +47,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def materialized(per_column: DataFrame) -> DataFrame:
+    """Compute a result of at most a few rows per column or table now, and keep it in memory."""
+    return small_frame(per_column.sparkSession, per_column.collect(), per_column.schema.toDDL())
+
+
 def evaluate_once(rows: DataFrame, name: str, costly: Sql) -> DataFrame:
     """Add a column that later filters read instead of computing it again.
 
@@ -56,12 +62,11 @@ def evaluate_once(rows: DataFrame, name: str, costly: Sql) -> DataFrame:
 
 
 def few_file_sizes(rows: DataFrame) -> list[int]:
-    """The sizes of the files that ``rows`` come from, if there are fewer of them than cores."""
-    spark = rows.sparkSession
+    """The sizes of the files that ``rows`` come from; empty if there are too many to look at."""
     paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) < spark.sparkContext.defaultParallelism:
+    if not 0 < len(paths) <= _FEW_FILES:
         return []
-    files = Files(spark)
+    files = Files(rows.sparkSession)
     return [files.size(unquote(path)) for path in paths]
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.characters import fold
-from understudy.functions.expressions import literal, named, quoted, struct
-from understudy.functions.values import FEWEST_PHONE_DIGITS, phone_traits
+from understudy.functions.expressions import literal, named, quoted, strings, struct
+from understudy.functions.values import FEWEST_PHONE_DIGITS, phone_traits, shortened
 from understudy.operators.cells import (
     COLUMN_KEY,
     COLUMN_KEY_SCHEMA,
@@ -16,6 +16,7 @@ from understudy.operators.cells import (
     all_string_columns,
     beside,
     column_frame,
+    distinct_values,
     melt,
     planned_cells,
 )
@@ -113,7 +114,7 @@ def preview(tables: Tables, key: str = "id", n_rows: int = 5) -> DataFrame:
 
 def person_votes(tables: Tables, lexicon: Lexicon) -> DataFrame:
     """Per string column, its distinct values and how many of them mention a person."""
-    values = melt(tables).distinct()
+    values = distinct_values(melt(tables))
     listed = column_frame(values.sparkSession, all_string_columns(tables))
     return summarize(
         values.unionByName(listed, allowMissingColumns=True),
@@ -137,16 +138,23 @@ def phone_layouts(cells: DataFrame) -> DataFrame:
 def value_overlap(tables: Tables) -> DataFrame:
     """For each ordered pair of columns with values in common, how much of one the other holds.
 
-    Values are counted by the set of columns that hold them. Only those few sets, whose size the
-    schema bounds, are expanded into pairs.
+    Values are counted by the set of columns that hold them, kept as bits of 64-bit words. Only
+    those few sets, whose size the schema bounds, are expanded into pairs.
     """
-    values = summarize(
-        melt(tables),
-        [f"{fold('value')} AS folded"],
-        holders="sort_array(collect_set(concat(table_name, '.', column_name)))",
-    )
+    columns = [(table, c) for table, names in all_string_columns(tables).items() for c in names]
+    numbers = {key: {"number": str(number)} for number, key in enumerate(columns)}
+    words = {
+        f"word_{i}": f"bit_or(IF(number DIV 64 = {i}, shiftleft(1L, number % 64), 0))"
+        for i in range(len(columns) // 64 + 1)
+    }
+    cells = melt(tables, traits=lambda *key: numbers[key])
+    folded = cells.selectExpr("number", f"{fold('value')} AS folded")
+    values = summarize(folded, [f"{shortened('folded')} AS value"], **words)
+    holds = f"bit_get(array({', '.join(words)})[i DIV 64], i % 64) = 1"
+    holders = f"filter({strings(map('.'.join, columns))}, (name, i) -> {holds})"
     pairs = (
-        summarize(values, ["holders"], n_values="count_if(folded != '')")
+        summarize(values, list(words), n_values="count_if(value != '')")
+        .selectExpr("n_values", f"{holders} AS holders")
         .selectExpr("*", "explode(holders) AS column_a")
         .selectExpr("*", "explode(holders) AS column_b")
     )

@@ -61,7 +61,8 @@ class SpanFinder:
             return spread(rows)
         row = f"xxhash64({', '.join([text, *map(quoted, row_key)])}) AS _row"
         hits = self._index.search(spread(rows.selectExpr(row, f"{text} AS text")))
-        names = summarize(hits, ["_row"], **{KNOWN_NAMES.phrases: "collect_set(phrase)"})
+        # Sorted, so that a task that is run again deals its rows to the same partitions.
+        names = summarize(hits, ["_row"], _known_names="sort_array(collect_set(phrase))")
         joined = lookup_join(rows.selectExpr("*", row), names, ["_row"], "left")
         return spread(joined.drop("_row"), source=rows)
 

@@ -15,6 +15,9 @@ _SMALL_INPUT_BYTES = 16 << 20
 # Bounds the broadcast of cut-offs. A group without one is ranked in full, with the same result.
 _MOST_CUT_OFFS = 100_000
 
+# A cut-off is the first hex digits of a digest, as many as fit a long.
+_DIGITS = 15
+
 
 def sample_values(cells: DataFrame, size: int) -> DataFrame:
     """Each column's ``size`` distinct values with the lowest SHA-256, with ``sample_rank``."""
@@ -30,27 +33,30 @@ def lowest_hashes(rows: DataFrame, group: Sequence[str], identity: Sql, size: in
     """
     digest = f"sha2({identity}, 256)"
     if not 0 < sum(few_file_sizes(rows)) <= _SMALL_INPUT_BYTES:
-        leading_bits = f"bigint(conv(left({digest}, 15), 16, 10))"
         rows = (
-            rows.join(F.broadcast(_cut_offs(rows, group, leading_bits, size)), list(group), "left")
-            .where(f"_cut_off IS NULL OR {leading_bits} <= _cut_off")
+            rows.join(F.broadcast(_cut_offs(rows, group, identity, size)), list(group), "left")
+            .where(f"_cut_off IS NULL OR left({digest}, {_DIGITS}) <= _cut_off")
             .drop("_cut_off")
         )
     rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {digest})"
     return rows.distinct().selectExpr("*", f"{rank} AS sample_rank").where(f"sample_rank <= {size}")
 
 
-def _cut_offs(rows: DataFrame, group: Sequence[str], number: Sql, size: int) -> DataFrame:
-    """Per group, a bound with at least ``size`` distinct numbers at or under it.
+def _cut_offs(rows: DataFrame, group: Sequence[str], identity: Sql, size: int) -> DataFrame:
+    """Per group, a bound with at least ``size`` distinct digests at or under it.
 
-    The numbers are dealt into a fixed number of buckets, whose minima are distinct and are found
-    map-side. The ``size``-th lowest minimum is such a bound, and a tight one.
+    The digests are dealt into a fixed number of buckets, whose minima are distinct and are found
+    map-side. The ``size``-th lowest minimum is such a bound. It is one for any part of the values
+    too, only looser, so a cheap hash picks the sixteenth of them that is worth a SHA-256 here.
     """
-    numbered = rows.selectExpr(*group, f"{number} AS _number")
+    numbered = rows.where(f"xxhash64({identity}) & 15 = 0").selectExpr(
+        *group, f"bigint(conv(left(sha2({identity}, 256), {_DIGITS}), 16, 10)) AS _number"
+    )
     minima = summarize(numbered, [*group, f"_number % {4 * size}"], _lowest="min(_number)")
     return (
-        summarize(minima, group, _cut_off=f"get(sort_array(collect_list(_lowest)), {size - 1})")
-        .where("_cut_off IS NOT NULL")
+        summarize(minima, group, _bound=f"get(sort_array(collect_list(_lowest)), {size - 1})")
+        .where("_bound IS NOT NULL")
+        .selectExpr(*group, f"format_string('%0{_DIGITS}x', _bound) AS _cut_off")
         .orderBy("_cut_off")
         .limit(_MOST_CUT_OFFS)
     )

@@ -59,6 +59,15 @@ class Policy:
                 raise PolicyError(f"{table}.{column} has two different types")
         return cls(rules)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules as a new policy file."""
+        types = {treatment: kind for kind, treatment in _TYPES.items()}
+        tables: dict[str, dict] = {}
+        for (table, column), treatment in sorted(self.rules.items()):
+            section = tables.setdefault(table, {"columns": []})
+            section["columns"].append({"name": column, "type": types[treatment]})
+        Files(spark).write_text(path, yaml.safe_dump({"tables": tables}, allow_unicode=True))
+
     def check(self, tables: Tables) -> None:
         """Reject rules that name no column, since a misspelled rule would leave data in clear."""
         for (table, column), treatment in self.rules.items():

@@ -7,8 +7,6 @@ from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.validation import validate_update
 from understudy.operators import audits, reports
 from understudy.operators.cells import all_string_columns
-from understudy.operators.prose import SpanFinder, names_in_plan
-from understudy.operators.rewriting import Anonymizer
 from understudy.queries.helpdesk import KEY, TICKET_TREATMENTS, HelpDesk, secret
 from understudy.sources.workspace import Scratch, store
 
@@ -18,7 +16,8 @@ def leak_audit(spark: SparkSession, folder: str) -> DataFrame:
     data = HelpDesk(spark, folder)
     cells = data.rewritten_cells(columns=all_string_columns(data.database_tables))
     with Scratch(spark) as scratch:
-        return store(audits.leaks(cells, KEY, scratch), data.output("leaks"))
+        segmented = audits.stage_segments(cells, KEY, scratch)
+        return store(audits.leaks(segmented, KEY, scratch), data.output("leaks"))
 
 
 def missed_pii_cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +71,7 @@ def before_after_diff(spark: SparkSession, folder: str) -> DataFrame:
 def validate_before_write(spark: SparkSession, folder: str) -> DataFrame:
     """Per table, what would block an update in place; offending ids go to a reject list."""
     data = HelpDesk(spark, folder)
-    finder = SpanFinder(names_in_plan(data.database_tables, data.plan))
-    anonymizer = Anonymizer(data.pseudonyms, finder)
-    return validate_update(data.database, data.plan, anonymizer, data.output("rejects"))
+    return validate_update(data.database, data.plan, data.run_anonymizer, data.output("rejects"))
 
 
 def frequency_linkage_risk(spark: SparkSession, folder: str) -> DataFrame:

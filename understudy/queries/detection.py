@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions import values
 from understudy.functions.expressions import Sql, named
+from understudy.jobs.inspection import draft_policy
 from understudy.operators import detection, profiles
 from understudy.operators.cells import COLUMN_KEY, beside, melt
 from understudy.plans.rules import DEFAULT_RULES, NAME_KEYWORDS
@@ -96,6 +97,20 @@ def detect_custom_rules(spark: SparkSession, folder: str) -> DataFrame:
     return detection.compare_rules(data.database_tables, data.lexicon, SITE_RULES)
 
 
+def detect_whole_word_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column's class as it is, and if keywords matched only whole words of its name."""
+    data = HelpDesk(spark, folder)
+    strict = replace(DEFAULT_RULES, whole_words=True)
+    compared = detection.compare_rules(data.database_tables, data.lexicon, strict)
+    return compared.withColumnRenamed("custom_type", "whole_word_type")
+
+
+def suggest_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """The kept columns that hold personal data all the same, also written as a policy file."""
+    data = HelpDesk(spark, folder)
+    return draft_policy(data.database_tables, data.plan, data.output("policy.yaml"))
+
+
 def detect_pii_full_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Classes from all values of each column, to see where the small sample decided otherwise."""
     data = HelpDesk(spark, folder)

@@ -118,6 +118,11 @@ class HelpDesk(ParquetFolder):
         """Rewrites tables, knowing the names of contacts and employees."""
         return Anonymizer(*together(self.spark, lambda: self.pseudonyms, lambda: self.finder))
 
+    @cached_property
+    def run_anonymizer(self) -> Anonymizer:
+        """Rewrites tables as a whole run does, knowing the names in all name columns."""
+        return self.settings.anonymizer_knowing(names_in_plan(self.database_tables, self.plan))
+
     def cells(self, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
         """The non-null cells of some columns."""
         return melt(self.tables(columns), columns, keep)
@@ -128,9 +133,8 @@ class HelpDesk(ParquetFolder):
 
     def rewritten_cells(self, keep: Sequence[str] = (), columns: Columns | None = None) -> DataFrame:
         """The database's cells as a whole run would rewrite them; nothing is written."""
-        finder = SpanFinder(names_in_plan(self.database_tables, self.plan))
         cells = planned_cells(self.database_tables, self.plan, [*KEY, *keep], columns)
-        return Anonymizer(self.pseudonyms, finder).cells(cells, KEY)
+        return self.run_anonymizer.cells(cells, KEY)
 
     def run(self, keep_review: bool = False, **settings: object) -> RunResult:
         """Anonymize the database into a new folder; ``settings`` override the default ones."""

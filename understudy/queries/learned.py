@@ -2,6 +2,7 @@
 
 import logging
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,15 +12,8 @@ from understudy.learning import pretrained
 from understudy.learning.annotations import FIRST_LABEL, span_accuracy
 from understudy.learning.entity_classifier import EntityClassifier
 from understudy.learning.name_tagger import NameTagger
-from understudy.operators.cells import COLUMN_KEY, planned_cells
-from understudy.operators.prose import (
-    SpanFinder,
-    explode_spans,
-    keep_listed_persons,
-    names_in_plan,
-    scrub,
-)
-from understudy.operators.rewriting import Anonymizer
+from understudy.operators.cells import COLUMN_KEY
+from understudy.operators.prose import SpanFinder, explode_spans, keep_listed_persons, scrub
 from understudy.queries.helpdesk import KEY, HelpDesk
 from understudy.sources.files import Files
 from understudy.sources.workspace import store
@@ -82,18 +76,12 @@ def pretrained_entity_scrub(spark: SparkSession, folder: str) -> DataFrame:
     data = HelpDesk(spark, folder)
     name = os.environ.get(MODEL_VARIABLE)
     model = pretrained.spacy_model(name) if name else pretrained.gazetteer_model(data.lexicon)
-    plan = pretrained.detect_plan_with_model(data.database, model)
-    finder = pretrained.ModelSpanFinder(model, names_in_plan(data.database_tables, plan))
-    cells = planned_cells(data.database_tables, plan, KEY)
-    return (
-        Anonymizer(data.pseudonyms, finder)
-        .cells(cells, KEY)
-        .selectExpr(
-            *(*COLUMN_KEY, "id", "pii_type"),
-            f"{segments.span_count('segments')} AS n_spans",
-            f"{segments.masked('segments')} AS masked",
-            "new_value",
-        )
+    data.settings = replace(data.settings, entity_model=model)
+    return data.rewritten_cells().selectExpr(
+        *(*COLUMN_KEY, "id", "pii_type"),
+        f"{segments.span_count('segments')} AS n_spans",
+        f"{segments.masked('segments')} AS masked",
+        "new_value",
     )
 
 

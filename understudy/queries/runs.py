@@ -3,14 +3,13 @@
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from understudy.jobs import both_stores
+from understudy.jobs import both_stores, database
 from understudy.jobs.settings import Passes
-from understudy.operators.cells import COLUMN_KEY, all_string_columns, melt
-from understudy.operators.frames import small_frame
+from understudy.operators.cells import COLUMN_KEY, COLUMN_KEY_SCHEMA, all_string_columns, beside, melt
+from understudy.operators.frames import small_frame, summarize
 from understudy.plans.policy import Policy
-from understudy.queries.helpdesk import HelpDesk
+from understudy.queries.helpdesk import PEOPLE_ON_FILE, HelpDesk
 
 
 def anonymize_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,16 +18,23 @@ def anonymize_database(spark: SparkSession, folder: str) -> DataFrame:
     return run.review().select(*COLUMN_KEY, "id", "masked", "new_value")
 
 
+def anonymize_database_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """A run in two sittings, of which the first does only the tables of people.
+
+    The second starts from nothing but stored files. Returns which of them finished each table.
+    """
+    first, second = HelpDesk(spark, folder), HelpDesk(spark, folder)
+    target = first.output("database")
+    database.DatabaseRun(first.database, target, first.settings).process(PEOPLE_ON_FILE)
+    return database.anonymize_database(second.database, target, second.settings).table_counts()
+
+
 def anonymize_structured(spark: SparkSession, folder: str) -> DataFrame:
     """The first pass alone; returns how the cells of each classified column were handled."""
     run = HelpDesk(spark, folder).run(passes=Passes.STRUCTURED)
-    distinct_values = (
-        melt(run.tables(), run.plan.classified().columns())
-        .groupBy(*COLUMN_KEY)
-        .agg(F.count_distinct("value").alias("distinct_after"))
-    )
-    counts = run.column_counts().drop("changed_cells")
-    return counts.join(distinct_values, COLUMN_KEY, "left").fillna(0)
+    written = melt(run.tables(), run.plan.classified().columns())
+    distinct = summarize(written, COLUMN_KEY, distinct_after="count(DISTINCT value)")
+    return beside(run.column_counts().drop("changed_cells"), distinct).fillna(0)
 
 
 def anonymize_free_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +61,11 @@ def apply_policy(spark: SparkSession, folder: str) -> DataFrame:
             for table, names in all_string_columns(data.database_tables).items()
             for name in names
         ],
-        "table_name string, column_name string, treatment string, decided_by string",
-    )
-    cells = melt(data.database_tables).groupBy(*COLUMN_KEY).agg(F.count("*").alias("cells"))
-    return (
-        treatments.join(cells, COLUMN_KEY, "left")
-        .join(run.column_counts().select(*COLUMN_KEY, "changed_cells"), COLUMN_KEY, "left")
-        .fillna(0)
+        f"{COLUMN_KEY_SCHEMA}, treatment string, decided_by string",
     )
+    cells = summarize(melt(data.database_tables), COLUMN_KEY, cells="count(*)")
+    changes = run.column_counts().select(*COLUMN_KEY, "changed_cells")
+    return beside(treatments, cells, changes).fillna(0)
 
 
 def anonymize_both_stores(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from understudy.operators.documents import LINES_SCHEMA
 from understudy.operators.rewriting import Anonymizer, trace
 from understudy.plans.treatments import Plan, Treatments
 from understudy.queries.helpdesk import TICKET_TREATMENTS, HelpDesk
-from understudy.streaming.base import load_classes, save_classes
+from understudy.streaming.base import SavedClasses
 from understudy.streaming.documents import AnonymizedDocuments, save_field_classes
 from understudy.streaming.feed import AnonymizedFeed, AnonymizedReplica
 from understudy.streaming.monitors import DailySpanCounts, OriginalsRegister
@@ -78,7 +78,6 @@ def _feed(data: HelpDesk) -> DataFrame:
 
 def _saved_classes(data: HelpDesk) -> tuple[Treatments, Anonymizer]:
     """Fix the tickets' classes and known names, and load them as a restarted stream would."""
-    saved = data.output("column_classes")
-    save_classes(saved, Plan.of({"support_tickets": TICKET_TREATMENTS}), data.names_on_file)
-    plan, anonymizer = load_classes(data.spark, saved, data.pseudonyms)
-    return plan.for_table("support_tickets"), anonymizer
+    classes = SavedClasses(data.spark, data.output("tickets"))
+    classes.save(Plan.of({"support_tickets": TICKET_TREATMENTS}), data.names_on_file)
+    return classes.load("support_tickets", data.settings)

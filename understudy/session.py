@@ -9,6 +9,9 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keys derived from the secret are literals of the query plan; keep them out of plan output.
     "spark.sql.redaction.string.regex": "[0-9A-F]{128,}",
+    # One run generates more classes than the default cache of 100 holds, many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,8 +11,7 @@ class Files:
     """The few file operations that jobs need beside Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
@@ -48,18 +47,22 @@ class Files:
         system, location = self._locate(target)
         if system.exists(location):
             raise FileExistsError(target)
-        system.mkdirs(location.getParent())
+        system.mkdirs(system.makeQualified(location).getParent())
         if not system.rename(self._path_class(staged), location):
             raise OSError(f"could not rename {staged} to {target}")
 
     def write_json(self, path: str, content: Any) -> None:
-        """Create a JSON file; readers see all of it or nothing."""
+        """Create a small JSON file."""
+        self.write_text(path, json.dumps(content, indent=2))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file; readers see all of it or nothing."""
         folder, _, name = path.rpartition("/")
         staged = f"{folder or '.'}/_{name}-{uuid.uuid4().hex}"
         system, location = self._locate(staged)
         stream = system.create(location, False)
         try:
-            stream.write(json.dumps(content, indent=2).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         self.publish(staged, path)
@@ -84,7 +87,7 @@ class Files:
             return
         stored = self.read_json(path)
         wanted = json.loads(json.dumps(settings))
-        changed = sorted(name for name in stored | wanted if stored.get(name) != wanted.get(name))
+        changed = sorted(name for name in wanted if stored.get(name) != wanted[name])
         if changed:
             raise ValueError(f"cannot continue with another {', '.join(changed)}; see {path}")
 

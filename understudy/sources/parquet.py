@@ -49,7 +49,7 @@ class ParquetFolder:
             path = f"{path[:-1]}[{path[-1]}]"
         return self.spark.readStream.schema(schema).options(**options).parquet(path)
 
-    def discover(self, schema: str = DEFAULT_SCHEMA) -> Database:
+    def discover(self, schema: str = DEFAULT_SCHEMA, key: str = "id") -> Database:
         """The database that the folder holds.
 
         With a ``column_catalog`` table, these are the stored base tables of ``schema`` with their
@@ -57,8 +57,8 @@ class ParquetFolder:
         """
         stored = self.names()
         if CATALOG_TABLE not in stored:
-            return Database(self.tables(name for name in stored if name != LEXICON_TABLE))
+            return Database(self.tables(name for name in stored if name != LEXICON_TABLE), key=key)
         catalog = self.table(CATALOG_TABLE)
         listed = base_tables(catalog, schema).where(catalog["table_name"].isin(stored))
         names = sorted(row["table_name"] for row in listed.collect())
-        return Database(self.tables(names), declared_types(catalog, names, schema))
+        return Database(self.tables(names), declared_types(catalog, names, schema), key)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from understudy.functions.pseudonyms import Pseudonymizer
-from understudy.operators.prose import SpanFinder
+from understudy.jobs.settings import Settings
 from understudy.operators.rewriting import Anonymizer
-from understudy.plans.treatments import Plan
+from understudy.plans.treatments import Plan, Treatments
+from understudy.sources.commits import CommittedTable
 from understudy.sources.files import Files
 
 
@@ -52,19 +53,29 @@ class StreamJob(ABC):
         return self.result()
 
 
-def save_classes(folder: str, plan: Plan, known_names: DataFrame) -> None:
-    """Fix the column classes and known names that a stream will go by.
+class SavedClasses:
+    """The column classes and known names that a stream goes by, fixed before it starts.
 
-    The known names are real: guard the folder like the source.
+    They are kept in ``<folder>.classes``. The known names are real: guard it like the source.
     """
-    known_names.write.parquet(f"{folder}/known_names")
-    plan.save(known_names.sparkSession, f"{folder}/plan.json")
 
-
-def load_classes(
-    spark: SparkSession, folder: str, pseudonyms: Pseudonymizer
-) -> tuple[Plan, Anonymizer]:
-    """The plan that ``save_classes`` stored, and an anonymizer with its known names."""
-    plan = Plan.load(spark, f"{folder}/plan.json")
-    known_names = spark.read.schema("name string").parquet(f"{folder}/known_names")
-    return plan, Anonymizer(pseudonyms, SpanFinder(known_names))
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._path = f"{folder.rstrip('/')}.classes"
+        self._known_names = CommittedTable(spark, f"{self._path}/known_names")
+
+    def exist(self) -> bool:
+        """Whether they have been saved."""
+        return Files(self._spark).exists(f"{self._path}/plan.json")
+
+    def save(self, plan: Plan, known_names: DataFrame) -> None:
+        """Store both; saving can be repeated after a stop."""
+        self._known_names.commit("fixed", known_names, snapshot=True)
+        plan.save(self._spark, f"{self._path}/plan.json")
+
+    def load(self, table: str, settings: Settings) -> tuple[Treatments, Anonymizer]:
+        """One table's treatments, and an anonymizer with the known names."""
+        plan = settings.passes.part_of(Plan.load(self._spark, f"{self._path}/plan.json"))
+        if table not in plan.columns():
+            raise LookupError(f"no column of {table!r} is treated; see {self._path}/plan.json")
+        return plan.for_table(table), settings.anonymizer_knowing(self._known_names.read())
