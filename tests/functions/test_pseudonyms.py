@@ -7,6 +7,7 @@ import pytest
 
 from tests.support.awkward_rows import ARABIC_DIGITS
 from tests.support.samples import LEXICON, SECRET, final_plan, in_order, texts
+from understudy.functions.patterns import PII_TYPES
 from understudy.functions.pseudonyms import NameWords, Pseudonymizer
 
 
@@ -79,7 +80,7 @@ def test_phone_keys_are_a_permutation_where_random_digits_collide(spark, pseudon
 
 
 def test_replacing_needs_no_shuffle_or_python_and_hides_the_key(spark, pseudonyms):
-    new = (f"{pseudonyms.cell(kind, 'string(id)')} AS {kind}" for kind in ("name", "email", "phone"))
+    new = (f"{pseudonyms.cell(kind, 'string(id)')} AS {kind}" for kind in PII_TYPES)
     replaced = spark.range(9).selectExpr(*new)
     plan = final_plan(replaced)
     assert "Exchange" not in plan

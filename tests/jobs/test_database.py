@@ -101,8 +101,9 @@ def test_an_existing_folder_is_never_replaced(shop, settings, tmp_path):
     ],
 )
 def test_a_policy_that_does_not_fit_writes_nothing(shop, settings, tmp_path, table, column, kind):
+    text = f"tables: {{{table}: {{columns: [{{name: {column}, type: {kind}}}]}}}}"
     with pytest.raises(PolicyError):
-        policy = Policy.parse(f"tables: {{{table}: {{columns: [{{name: {column}, type: {kind}}}]}}}}")
+        policy = Policy.parse(text)
         anonymize_database(shop, str(tmp_path / "out"), replace(settings, policy=policy))
     assert not stored_files(tmp_path)
 

@@ -22,7 +22,8 @@ def test_csv_job_loses_nothing(spark, pseudonyms, tmp_path, line_end):
     alphabet = [*"\"\"',,\\\n\r \t#aé🙂\x00", "\r\n", "\N{BYTE ORDER MARK}", "\\N"]
 
     def value():
-        return chance.choice([None, *["".join(chance.choices(alphabet, k=chance.randrange(5)))] * 7])
+        text = "".join(chance.choices(alphabet, k=chance.randrange(5)))
+        return chance.choice([None, *[text] * 7])
 
     moment = datetime(2024, 2, 29, 23, 59, 59, 123456)
     rows = [(value(), i, value(), chance.choice([moment, None]), value()) for i in range(20_000)]

@@ -64,8 +64,8 @@ def test_incremental_runs_add_each_row_once(spark, tmp_path):
     source = texts(spark, "abcde")
 
     def run(condition, new_text="upper(text)"):
-        rows = source.where(condition)
-        return add_new_rows(rows, target, "id", lambda new: new.withColumn("text", F.expr(new_text)))
+        rows, text = source.where(condition), F.expr(new_text)
+        return add_new_rows(rows, target, "id", lambda new: new.withColumn("text", text))
 
     assert run("id IN (1, 3)") == 2
     with pytest.raises(Exception, match="made-up fault"):
@@ -95,7 +95,7 @@ def test_releases_share_neither_pseudonyms_nor_ids_nor_row_order(spark, tmp_path
 
     def release(**secrets):
         words = LEXICON.name_words()
-        recipients = {to: Anonymizer(Pseudonymizer(secret, words)) for to, secret in secrets.items()}
+        recipients = {to: Anonymizer(Pseudonymizer(own, words)) for to, own in secrets.items()}
         write_releases(people, ["text", "rank"], {"text": AS_NAME}, recipients, str(tmp_path))
 
     with pytest.raises(ValueError, match="secret"):

@@ -53,7 +53,8 @@ def test_stores_that_disagree_fail(spark):
 
 def test_sample_mappings_withhold_originals_by_default(spark, pseudonyms):
     cells = planned_cells({"t": frame(spark, PEOPLE, (1, "Rui Paz", 30))}, PLAN, ["age"])
-    (row,) = reports.first_mappings(Anonymizer(pseudonyms).cells(cells), pseudonyms, "age").collect()
+    rewritten = Anonymizer(pseudonyms).cells(cells)
+    (row,) = reports.first_mappings(rewritten, pseudonyms, "age").collect()
     assert row.original is None
     assert row.pseudonym
 

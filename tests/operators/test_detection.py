@@ -48,6 +48,13 @@ def test_columns_are_classified_by_keyword_then_by_strict_majority(spark):
     assert found == {name: (pii_type, reason) for name, _, pii_type, reason in CASES}
 
 
+def test_keywords_can_be_held_to_whole_words(spark):
+    expected = {"hotel": None, "middle_name": "name", "homeTel2": "phone", "E-MAIL": "email"}
+    table = frame(spark, ", ".join(f"`{name}` string" for name in expected), "abcd")
+    verdicts = classify_tables({"t": table}, LEXICON, DetectionRules(whole_words=True))
+    assert dict(verdicts.select("column_name", "pii_type").collect()) == expected
+
+
 def test_other_types_are_judged_by_keywords_and_never_rewritten(spark):
     table = frame(spark, "order_number bigint, big bigint, phone int", (1, 961234567, None))
     found = {row[1]: row[2:] for row in classify_tables({"t": table}, LEXICON).collect()}
@@ -66,12 +73,12 @@ def test_without_declared_types_long_columns_are_text(spark, tmp_path):
     assert Plan.load(spark, str(tmp_path / "plan.json")) == plan
 
 
-@pytest.mark.parametrize("size", [1, 100, 700])
+@pytest.mark.parametrize("size", [1, 100, 700, 5000])
 def test_sample_is_exact_despite_a_hot_value(spark, size):
-    values = spark.range(30_000).selectExpr(
-        "'t' AS table_name", "'c' AS column_name", "string(IF(id % 3 = 0, 0, id % 1000)) AS value"
+    values = spark.range(150_000).selectExpr(
+        "'t' AS table_name", "'c' AS column_name", "string(IF(id % 3 = 0, 0, id % 50000)) AS value"
     )
-    ordered = sorted(map(str, range(1000)), key=lambda v: hashlib.sha256(v.encode()).digest())
+    ordered = sorted(map(str, range(50_000)), key=lambda v: hashlib.sha256(v.encode()).digest())
     drawn = sample_values(values, size).orderBy("sample_rank").collect()
     assert [row.value for row in drawn] == ordered[:size]
 

@@ -7,7 +7,9 @@ from understudy.operators import documents
 from understudy.operators.nested import StringPaths
 from understudy.operators.rewriting import Anonymizer
 
-NESTED = "id int, `a.b` struct<`x/y`: string, n: int>, deep array<array<string>>, m map<int, string>"
+NESTED = """
+    id int, `a.b` struct<`x/y`: string, n: int>, deep array<array<string>>, m map<int, string>
+"""
 
 
 def rewritten_bodies(spark, pseudonyms, bodies, classified_from=None):

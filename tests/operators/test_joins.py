@@ -36,12 +36,12 @@ def as_if_large(spark):
 
 def test_phrase_search_finds_every_occurrence_of_any_length(spark):
     chance = random.Random(3)
-    values = ["".join(chance.choices(["a", "b", "é", " ", " ", "+", "."], k=300)) for _ in range(40)]
+    values = ["".join(chance.choices("abé  +.", k=300)) for _ in range(40)]
     starts = [(chance.choice(values), chance.randrange(250)) for _ in range(400)]
     phrases = {value[at : at + chance.choice([1, 3, 6, 55, 60, 120])] for value, at in starts}
     index = PhraseIndex(frame(spark, "phrase string", *zip(phrases)), f"[{WORD}]")
     search = bf.Phrases(phrases)
-    expected = [(i, v[start:end]) for i, v in enumerate(values) for start, end in search.everywhere(v)]
+    expected = [(i, v[slice(*at)]) for i, v in enumerate(values) for at in search.everywhere(v)]
     assert max(len(phrase) for _, phrase in expected) == 120
     assert_same_rows(index.search(texts(spark, values)).select("id", "phrase"), expected)
 
@@ -83,7 +83,8 @@ def test_an_identifier_on_eleven_records_is_a_placeholder(spark):
 def test_near_misses_are_all_pairs_one_edit_apart(spark):
     short = ["".join(letters) for n in (8, 9) for letters in product("a🙂", repeat=n)]
     long = "".join(random.Random(1).choices("abc", k=700))
-    typos = [long[:i] + new + long[i + cut :] for i in (0, 3, 350, 699) for new in ("", "z") for cut in (0, 1, 2)]
+    edits = product((0, 3, 350, 699), ("", "z"), (0, 1, 2))
+    typos = [long[:i] + new + long[i + cut :] for i, new, cut in edits]
     known = {*short[::3], long}
     written = set(short + typos) - known
     expected = [(v, k, 1) for v in written for k in known if bf.one_edit_apart(v, k)]

@@ -44,7 +44,8 @@ def test_preview_shows_whole_rows_with_the_lowest_ids(spark, folder, model):
 
 def test_value_overlap_equals_set_intersections(spark, folder, model):
     sets = {
-        ".".join(key): set(map(bf.fold, model.values(*key))) - {""} for key in model.string_columns()
+        ".".join(key): set(map(bf.fold, model.values(*key))) - {""}
+        for key in model.string_columns()
     }
     expected = [
         (a, b, len(sets[a]), shared, shared / len(sets[a]))
@@ -79,7 +80,8 @@ def test_frequent_addresses_are_all_found_and_rare_ones_are_not(spark, folder, m
     descriptions = model.values("support_tickets", "description")
     mentions = Counter(address for text in descriptions for address in bf.found(bf.EMAIL, text))
     total = mentions.total()
-    reported = {row.address: row for row in discovery.approx_frequent_originals(spark, folder).collect()}
+    frequent = discovery.approx_frequent_originals(spark, folder)
+    reported = {row.address: row for row in frequent.collect()}
     assert {address for address, n in mentions.items() if n >= 0.005 * total} <= set(reported)
     for address, row in reported.items():
         assert row.total == total

@@ -65,7 +65,11 @@ def test_misspellings_equal_a_comparison_of_all_pairs(spark, folder, model):
 
 
 def test_lexicon_grows_until_nothing_is_added(spark, folder, model):
-    columns = [("contacts", "pessoa"), ("reviews", "reviewer"), ("support_tickets", "requester_nome")]
+    columns = [
+        ("contacts", "pessoa"),
+        ("reviews", "reviewer"),
+        ("support_tickets", "requester_nome"),
+    ]
     names = [bf.words(v) for key in columns for v in model.values(*key) if bf.has_name_shape(v)]
     pairs = {(("given", words[0]), ("family", words[-1])) for words in names}
     links = pairs | {pair[::-1] for pair in pairs}

@@ -126,7 +126,8 @@ def _extra_rows():
         for name, mail, phones in zip(NAMES, cycle(EMAILS), cycle([PHONES, [], None]))
     ]
     infos = [{"full_name": n, "email": e, "telefone": p} for n, e, p in zip(NAMES, EMAILS, PHONES)]
-    marks = [None, [None], [{"label": "PER"}], [{"start_pos": 0, "end_pos": 14, "label": "PER"}] * 2]
+    person = {"start_pos": 0, "end_pos": 14, "label": "PER"}
+    marks = [None, [None], [{"label": "PER"}], [person, person]]
     return {
         "support_tickets": _rows(created_at=TIMES, **ticket),
         "contacts": _rows(

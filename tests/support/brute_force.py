@@ -1,4 +1,4 @@
-"""The rules restated in plain Python, one value at a time, for the Spark jobs to be compared with."""
+"""The rules restated in plain Python, one value at a time, to compare the Spark jobs with."""
 
 import hashlib
 import hmac
@@ -178,7 +178,9 @@ def treat(value, pii_type, is_text, stages, second_pass=True):
 
 def keyword_hits(name, rules=DEFAULT_RULES):
     lists = (rules.email_keywords, rules.phone_keywords, rules.name_keywords, rules.veto_keywords)
-    return [any(keyword in name.lower() for keyword in keywords) for keywords in lists]
+    own_words = [word.lower() for word in found(r"\p{Lu}*\p{Ll}*", name)]
+    searched = own_words if rules.whole_words else name.lower()
+    return [any(keyword in searched for keyword in keywords) for keywords in lists]
 
 
 def sample(values, size=100):
@@ -261,7 +263,7 @@ class Pseudonyms:
         return "".join(draw(next(places), "0123456789") if c.isdecimal() else c for c in original)
 
     def text(self, parts):
-        return parts and "".join(self.of(p.pii_type, p.text) if p.pii_type else p.text for p in parts)
+        return parts and "".join(self.of(kind, text) if kind else text for _, kind, text in parts)
 
     def cell(self, pii_type, value):
         return None if value is None else self.text(treat(value, pii_type, False, [])[1])
@@ -323,7 +325,10 @@ class Model:
         return len(value) <= 150 and not self.given_names.isdisjoint(found(r"\p{L}+", value))
 
     def only_persons(self, parts):
-        return parts and [p if self.mentions_person(p.text) else Part(None, None, p.text) for p in parts]
+        return parts and [
+            part if self.mentions_person(part.text) else Part(None, None, part.text)
+            for part in parts
+        ]
 
     def votes_name(self, value):
         return self.mentions_person(value) or has_name_shape(value)

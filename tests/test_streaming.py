@@ -109,5 +109,6 @@ def test_documents_are_written_or_quarantined_once(spark, settings, deliver, tmp
 
 def test_a_stream_does_not_go_on_under_another_secret(spark, pseudonyms, tmp_path):
     OriginalsRegister(spark, str(tmp_path), TREATMENTS, pseudonyms)
+    other = Pseudonymizer("x", LEXICON.name_words())
     with pytest.raises(ValueError, match="secret"):
-        OriginalsRegister(spark, str(tmp_path), TREATMENTS, Pseudonymizer("x", LEXICON.name_words()))
+        OriginalsRegister(spark, str(tmp_path), TREATMENTS, other)

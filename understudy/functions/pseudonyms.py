@@ -131,7 +131,9 @@ class Pseudonymizer:
             (_state, _step) -> {step},
             _state -> {keyed("'last', _state", f"concat(_state, {moved_last})")})"""
         laid_out = f"""concat_ws('', zip_with(
-            split(_layout, '9'), split({permuted}, ''), (_gap, _new) -> concat_ws('', _gap, _new)))"""
+            split(_layout, '9'),
+            split({permuted}, ''),
+            (_gap, _new) -> concat_ws('', _gap, _new)))"""
         in_layout = let("_layout", substitute(original, "[0-9]", "9"), laid_out)
         digits = substitute(original, "[^0-9]+", "")
         return let("_digits", digits, f"IF(length(_digits) > 2, {in_layout}, NULL)")

@@ -42,23 +42,7 @@ def split_text(text: Sql, rules: Sequence[SpanRule]) -> Sql:
     for tag, rule in zip(_SPAN_TAGS[: len(rules)], rules, strict=True):
         fence = _fence_phrases if isinstance(rule, PhraseRule) else _fence_matches
         marked = fence(marked, rule, MARK + tag)
-    return _split_marked(marked, [(rule.stage, rule.pii_type) for rule in rules])
-
-
-def join_tokens(tokens: Sql, gaps: Sql, inside: Sql, stage: str, pii_type: str) -> Sql:
-    """The segments of a text given as tokens, each followed by a gap of white space.
-
-    Every maximal run of tokens flagged in ``inside`` is one span, with the gaps within it.
-    """
-
-    def fence(mark: str, neighbour: Sql) -> Sql:
-        is_edge = f"{inside}[_i] AND get({inside}, {neighbour}) IS NOT TRUE"
-        return f"IF({is_edge}, {literal(mark)}, '')"
-
-    opening, closing = fence(MARK + _SPAN_TAGS[0], "_i - 1"), fence(_CLOSING, "_i + 1")
-    fenced = f"concat({opening}, {_escape('_token')}, {closing}, {gaps}[_i])"
-    marked = f"array_join(transform({tokens}, (_token, _i) -> {fenced}), '')"
-    return _split_marked(marked, [(stage, pii_type)])
+    return _split_marked(marked, rules)
 
 
 def segment(stage: Sql, pii_type: Sql, original: Sql) -> Sql:
@@ -124,12 +108,11 @@ def _extended(part: Sql, **fields: Sql) -> Sql:
     return struct(**own, **fields)
 
 
-def _split_marked(marked: Sql, meanings: Sequence[tuple[str, str | None]]) -> Sql:
-    """The segments of a fenced text; ``meanings`` has the stage and type behind each tag."""
-    number = f"ascii(_piece) - {ord(_SPAN_TAGS[0])}"
+def _split_marked(marked: Sql, rules: Sequence[SpanRule]) -> Sql:
+    rule_no = f"ascii(_piece) - {ord(_SPAN_TAGS[0])}"
     part = segment(
-        stage=f"get({strings(stage for stage, _ in meanings)}, {number})",
-        pii_type=f"get({strings(pii_type for _, pii_type in meanings)}, {number})",
+        stage=f"get({strings(rule.stage for rule in rules)}, {rule_no})",
+        pii_type=f"get({strings(rule.pii_type for rule in rules)}, {rule_no})",
         original=f"substr({_unescape('_piece')}, 2)",
     )
     pieces = f"split(concat({literal(_STRETCH_TAG)}, {marked}), {literal(MARK)})"

@@ -104,10 +104,10 @@ def capitalized_count(value: Sql) -> Sql:
 
 def has_name_shape(value: Sql) -> Sql:
     """3 to 150 characters and 2 to 5 words, at least half of them capitalized."""
+    n_words = word_count(value)
     return (
         f"(length({value}) >= 3 AND length({value}) <= {LONGEST_NAME}"
-        f" AND {word_count(value)} IN (2, 3, 4, 5)"
-        f" AND {capitalized_count(value)} * 2 >= {word_count(value)})"
+        f" AND {n_words} IN (2, 3, 4, 5) AND {capitalized_count(value)} * 2 >= {n_words})"
     )
 
 

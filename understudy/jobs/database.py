@@ -16,6 +16,7 @@ picked up. The target appears with a single rename.
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -101,7 +102,9 @@ class RunResult:
         if not self.has_review:
             raise LookupError("the run was started without keep_review")
         treated = [table.review() for table in self.work if table.treatments]
-        return union_all(treated or [small_frame(self.spark, [], _REVIEW_SCHEMA)], fill_missing=True)
+        if not treated:
+            return small_frame(self.spark, [], _REVIEW_SCHEMA)
+        return union_all(treated, fill_missing=True)
 
     def mapping(self) -> DataFrame:
         """Each original with the pseudonym written for it, and how often."""
@@ -163,7 +166,7 @@ class DatabaseRun:
         self._work_folders.append(work)
         with Scratch(self._spark) as scratch:
             anonymizer = self._settings.anonymizer(self._database, self.plan, scratch)
-            for_each(self._spark, pending, lambda name: self._finish(name, attempt, anonymizer, work))
+            for_each(self._spark, pending, partial(self._finish, attempt, anonymizer, work))
 
     def publish(self) -> RunResult:
         """Report on the run and make all tables appear in the target at once."""
@@ -204,7 +207,7 @@ class DatabaseRun:
         treatments = self._settings.passes.part_of(self.plan).for_table(name)
         return WorkTable(self._database, name, treatments, path)
 
-    def _finish(self, name: str, attempt: int, anonymizer: Anonymizer, folder: OwnFolder) -> None:
+    def _finish(self, attempt: int, anonymizer: Anonymizer, folder: OwnFolder, name: str) -> None:
         work = self._work_table(name, f"{folder.path}/{name}")
         counts = work.write(anonymizer, *self._keep)
         rows = f"{self.state}/output/{attempt}/rows/{name}"

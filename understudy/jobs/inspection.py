@@ -33,9 +33,9 @@ def overlooked_columns(tables: Tables, plan: Plan) -> DataFrame:
         *COLUMN_KEY, "n", "text", f"{segments.spans('segments')} AS spans"
     )
     kinds = (EMAIL, PHONE, NAME)
-    holding = {f"with_{it}": f"sum(IF(array_contains(spans.pii_type, '{it}'), n, 0))" for it in kinds}
+    holding = {f"with_{k}": f"sum(IF(array_contains(spans.pii_type, '{k}'), n, 0))" for k in kinds}
     whole = "IF(get(spans, 0).original = trim(text), get(spans, 0).pii_type, NULL)"
-    classes = (f"WHEN sum(IF({whole} = '{it}', n, 0)) * 2 > sum(n) THEN '{it}'" for it in kinds)
+    classes = (f"WHEN sum(IF({whole} = '{k}', n, 0)) * 2 > sum(n) THEN '{k}'" for k in kinds)
     suggestion = f"CASE {' '.join(classes)} ELSE '{_FREE_TEXT}' END"
     counts = summarize(found, COLUMN_KEY, cells="sum(n)", **holding, suggestion=suggestion)
     return counts.where(f"{' + '.join(holding)} > 0")

@@ -39,7 +39,8 @@ def scrub_prose_fields(
     """
     strings = StringPaths(documents.schema)
     prose_paths = strings.longer_than(documents, PROSE_LENGTH)
-    finder = SpanFinder(names_on_file(documents.selectExpr(f"inline({strings.leaves(name_paths)})")))
+    names = documents.selectExpr(f"inline({strings.leaves(name_paths)})")
+    finder = SpanFinder(names_on_file(names))
     described = struct(
         n_spans=segments.span_count("_parts"),
         masked=segments.masked("_parts"),

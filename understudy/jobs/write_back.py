@@ -1,11 +1,10 @@
 """Merge changed cells into a stored table by key, all or nothing."""
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from understudy.functions.expressions import column, quoted
+from understudy.functions.expressions import content_hash, named, quoted
+from understudy.operators.frames import summarize
 from understudy.sources.commits import CommittedTable
 from understudy.sources.workspace import Scratch
 
@@ -18,31 +17,45 @@ def merge_changes(table: CommittedTable, changes: DataFrame, key: str) -> int:
     """Set the other columns of ``changes`` in the rows with its keys; returns how many rows differ.
 
     Nothing is inserted or deleted. The merged table is one new commit, and the previous version
-    stays as a backup. A change set that changes nothing commits nothing.
+    stays as a backup. The change set that was merged last is recognized, and commits nothing.
     """
     stored = table.read()
     foreign = sorted(name for name, _ in set(changes.dtypes) - set(stored.dtypes))
     if foreign:
         raise ChangeSetError(f"the table has no such column or another type: {', '.join(foreign)}")
     names = [name for name in changes.columns if name != key]
-    values = F.struct(*map(quoted, names))
+    values = f"struct({', '.join(map(quoted, names))})"
+    updated = {name: f"IF(_new IS NULL, {quoted(name)}, _new.{quoted(name)})" for name in names}
 
     with Scratch(table.spark) as scratch:
-        staged = scratch.stage(changes.select(column(key), values.alias("_new")))
-        repeated = staged.agg(F.count(column(key)) - F.count_distinct(column(key))).first()[0]
-        if repeated:
-            raise ChangeSetError(f"the change set repeats a key {repeated} times")
-        unknown, differing = (
-            staged.join(stored.select(column(key), values.alias("_old")), [key], "left")
-            .selectExpr("count_if(_old IS NULL)", "count_if(_old != _new)")
-            .first()
+        row_hash = content_hash(changes.schema)
+        staged, checksum = scratch.stage_measured(changes, f"bit_xor({row_hash})")
+        _require_known_keys_once(staged, stored, key)
+        latest = table.commits()[-1]
+        if latest.label.endswith(f"_{checksum}"):
+            return 0
+        counts = Observation()
+        merged = (
+            stored.join(staged.selectExpr(quoted(key), f"{values} AS _new"), [key], "left")
+            .observe(counts, F.expr(f"count_if(_new != {values}) AS differing"))
+            .selectExpr(*named({name: updated.get(name, quoted(name)) for name in stored.columns}))
         )
-        if unknown:
-            raise ChangeSetError(f"the change set has {unknown} keys that the table lacks")
-        if differing:
-            new = F.col("_new")
-            updates = {n: F.when(new.isNull(), column(n)).otherwise(new[n]) for n in names}
-            merged = stored.join(staged, [key], "left").withColumns(updates)
-            label = f"merge-{uuid.uuid4().hex}"
-            table.commit(label, merged.select(*map(quoted, stored.columns)), snapshot=True)
-    return differing
+        table.commit(f"merge_{latest.number}_{checksum}", merged, snapshot=True)
+    return counts.get["differing"]
+
+
+def _require_known_keys_once(changes: DataFrame, stored: DataFrame, key: str) -> None:
+    def keys(rows: DataFrame, is_stored: bool) -> DataFrame:
+        return rows.selectExpr(f"{quoted(key)} AS key", f"{is_stored} AS is_stored")
+
+    per_key = summarize(
+        keys(changes, False).unionByName(keys(stored, True)),
+        ["key"],
+        changes="count_if(NOT is_stored)",
+        is_known="bool_or(is_stored) AND key IS NOT NULL",
+    )
+    repeated, unknown = per_key.selectExpr(
+        "count_if(changes > 1)", "count_if(changes > 0 AND NOT is_known)"
+    ).first()
+    if repeated or unknown:
+        raise ChangeSetError(f"the change set has {repeated} repeated and {unknown} unknown keys")

@@ -2,22 +2,31 @@
 
 A logistic regression decides for each token, from the tokens around it, whether it is part of a
 name; a run of such tokens is a span. Spark ML trains it. Its hashed weights have a fixed size and
-are applied inside each row, so tagging shuffles nothing and also works on a stream.
+are applied to Arrow batches, so tagging shuffles nothing and also works on a stream.
 """
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from understudy.functions import segments
-from understudy.functions.characters import DIGIT, SPACE, matches, word_shape
-from understudy.functions.expressions import Sql, let, quoted, running_totals
+from understudy.functions.expressions import column
 from understudy.functions.patterns import NAME
 from understudy.learning.annotations import person_offsets
+from understudy.learning.tokens import Tokens
 from understudy.operators.frames import spread
 from understudy.sources.files import Files
+from understudy.sources.workspace import Scratch
+
+# Ship this module's functions with the tasks, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STAGE = "learned_name"
 
@@ -25,21 +34,7 @@ _SLOTS = 1 << 16
 # Weights are kept as whole thousandths, so that scores do not depend on the order of addition.
 _SCALE = 1000
 
-# A token is a word, a number or any other single character; its gap is the white space after it.
-_TOKEN_AND_GAP = rf"([\p{{L}}\p{{M}}]+|{DIGIT}+|(?s:.))({SPACE}*)"
-
-# Each feature combines traits of the tokens at some distances from the one that is judged.
-_FEATURES = (
-    *([("_word", distance)] for distance in range(-3, 4)),
-    *([("_shape", distance)] for distance in range(-2, 3)),
-    *([("_ending", distance)] for distance in range(-1, 2)),
-    [("_shape", -1), ("_shape", 0), ("_shape", 1)],
-    [("_shape", -1), ("_word", 0), ("_shape", 1)],
-    [("_word", -1), ("_shape", 0)],
-    [("_shape", 0), ("_word", 1)],
-    [("_word", -2), ("_shape", -1), ("_shape", 0)],
-    [("_shape", 0), ("_shape", 1), ("_word", 2)],
-)
+_SEGMENT_FIELDS = ("stage", "pii_type", "original")
 
 
 @dataclass(frozen=True)
@@ -52,18 +47,9 @@ class NameTagger:
     @classmethod
     def train(cls, examples: DataFrame) -> "NameTagger":
         """Learn from marked prose. Tokens that look alike are counted and trained on once."""
-        is_marked = (
-            "exists(_marked, span -> span.start_pos <= _ends[i] - length(concat(token, _gaps[i]))"
-            " AND _ends[i] - length(_gaps[i]) <= span.end_pos)"
-        )
-        lengths = "zip_with(_tokens, _gaps, (token, gap) -> length(token) + length(gap))"
         tokens = (
-            _tokenized(examples, "body")
-            .selectExpr("*", f"{running_totals(lengths)} AS _ends", f"{person_offsets()} AS _marked")
-            .selectExpr(
-                "inline(transform(_tokens, (token, i) -> named_struct("
-                f"'terms', array({', '.join(_feature_hashes())}), 'label', double({is_marked}))))"
-            )
+            spread(examples.selectExpr("body", f"{person_offsets()} AS marked"))
+            .mapInArrow(_labelled_tokens, "terms array<int>, label int")
             .groupBy("terms", "label")
             .count()
         )
@@ -71,7 +57,8 @@ class NameTagger:
         learner = LogisticRegression(
             weightCol="count", family="binomial", regParam=1e-4, standardization=False, maxIter=40
         )
-        model = learner.fit(hashed.transform(tokens))
+        with Scratch(examples.sparkSession) as scratch:
+            model = learner.fit(hashed.transform(scratch.stage(tokens)))
         # Examples of one class only give an infinite intercept.
         intercept = max(-_SCALE, min(_SCALE, model.intercept))
         weights = (model.coefficients.toArray() * _SCALE).round().astype(int)
@@ -89,53 +76,59 @@ class NameTagger:
 
     def find(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``segments`` of the column ``text``, whose spans are the names found."""
-        # A hyphen, comma or digit belongs to a name only between two of its words.
-        inside = (
-            "transform(_is_name, (is_name, i) -> is_name AND (rlike(_tokens[i], r'\\p{L}')"
-            " OR (get(_is_name, i - 1) AND get(_is_name, i + 1)) IS TRUE))"
-        )
-        parts = segments.join_tokens("_tokens", "_gaps", "_inside", STAGE, NAME)
-        return (
-            _tokenized(rows, quoted(text))
-            .selectExpr("*", f"{self._verdicts()} AS _is_name")
-            .selectExpr("*", f"{inside} AS _inside")
-            .selectExpr(*map(quoted, rows.columns), f"{parts} AS segments")
-        )
-
-    def _verdicts(self) -> Sql:
-        """For each token, whether its score is positive."""
-        # HashingTF finds a term's slot with the same MurmurHash3 as the SQL function hash.
-        terms = (f"_weights[hash({term}) & {_SLOTS - 1}]" for term in _feature_hashes())
-        return let(
-            "_weights",
-            f"CAST(split('{','.join(map(str, self.weights))}', ',') AS array<int>)",
-            f"transform(_tokens, (token, i) -> {self.intercept} + {' + '.join(terms)} > 0)",
-        )
-
-
-def _tokenized(rows: DataFrame, text: Sql) -> DataFrame:
-    """Add a text's tokens, their gaps, and a hash of each trait of each token."""
-    spacing = r"CASE WHEN gap = '' THEN 0 WHEN contains(gap, '\n') THEN 1 ELSE 2 END"
-    shape = f"hash({word_shape('token')}, {spacing})"
-    return (
-        spread(rows)
-        .selectExpr(
-            "*",
-            f"{matches(text, _TOKEN_AND_GAP, group=1)} AS _tokens",
-            f"{matches(text, _TOKEN_AND_GAP, group=2)} AS _gaps",
-        )
-        .selectExpr(
-            "*",
-            "transform(_tokens, token -> hash(lower(token))) AS _word",
-            "transform(_tokens, token -> hash(lower(right(token, 3)))) AS _ending",
-            f"zip_with(_tokens, _gaps, (token, gap) -> {shape}) AS _shape",
-        )
-    )
-
-
-def _feature_hashes() -> list[Sql]:
-    """The features of the token at index ``i``, each as one integer."""
-    return [
-        f"hash({number}, {', '.join(f'get({trait}, i + {offset})' for trait, offset in feature)})"
-        for number, feature in enumerate(_FEATURES)
+        intercept, weights = self.intercept, np.array(self.weights, np.int32)
+        fields = ", ".join(f"{name}: string" for name in _SEGMENT_FIELDS)
+
+        @F.arrow_udf(f"array<struct<{fields}>>")
+        def tag(batch: pa.Array) -> pa.Array:
+            tokens = Tokens(texts := batch.to_pylist())
+            scores = intercept + sum(weights[_slots(terms)] for terms in tokens.features())
+            return _segments(texts, tokens, scores > 0)
+
+        return spread(rows).withColumn("segments", tag(column(text)))
+
+
+def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token's features, and whether it lies inside a marked name."""
+    for batch in batches:
+        tokens = Tokens(batch["body"].to_pylist())
+        labels = np.zeros(len(tokens.start), np.int32)
+        firsts = np.searchsorted(tokens.text_no, np.arange(len(batch) + 1))
+        for text_no, marked in enumerate(batch["marked"].to_pylist()):
+            own = slice(firsts[text_no], firsts[text_no + 1])
+            for start, end in (span.values() for span in marked):
+                labels[own] |= (start <= tokens.start[own]) & (tokens.end[own] <= end)
+        terms = np.column_stack(list(tokens.features())).view(np.int32)
+        offsets = np.arange(len(terms) + 1, dtype=np.int32) * terms.shape[1]
+        per_token = pa.ListArray.from_arrays(offsets, terms.ravel())
+        yield pa.record_batch({"terms": per_token, "label": labels})
+
+
+def _slots(terms: np.ndarray) -> np.ndarray:
+    """Where ``HashingTF`` puts 32-bit terms: by their MurmurHash3 with the seed 42."""
+
+    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
+        return (bits << by) | (bits >> (32 - by))
+
+    mixed = rotated(42 ^ (rotated(terms * 0xCC9E2D51, 15) * 0x1B873593), 13) * 5 + 0xE6546B64
+    mixed ^= terms.itemsize
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        mixed = (mixed ^ (mixed >> shift)) * factor
+    return mixed % _SLOTS
+
+
+def _segments(texts: list[str | None], tokens: Tokens, is_name: np.ndarray) -> pa.Array:
+    # A hyphen, comma or digit belongs to a name only between two of its words.
+    is_between = tokens.beside(is_name, -1) & tokens.beside(is_name, 1)
+    inside = is_name & (tokens.is_word | is_between)
+    opens, closes = (inside & ~tokens.beside(inside, distance) for distance in (-1, 1))
+    names = zip(tokens.text_no[opens], tokens.start[opens], tokens.end[closes], strict=True)
+    parts, covered = [[] for _ in texts], [0] * len(texts)
+    for i, start, end in names:
+        parts[i] += [(None, None, texts[i][covered[i] : start]), (STAGE, NAME, texts[i][start:end])]
+        covered[i] = end
+    segments = [
+        None if text is None else [*parts[i], (None, None, text[covered[i] :])]
+        for i, text in enumerate(texts)
     ]
+    return pa.array(segments, pa.list_(pa.struct(dict.fromkeys(_SEGMENT_FIELDS, pa.string()))))

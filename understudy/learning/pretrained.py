@@ -68,7 +68,7 @@ def spacy_model(name: str = "pt_core_news_lg") -> ModelLoader:
 
 
 def gazetteer_model(lexicon: Lexicon) -> ModelLoader:
-    """A word-list recognizer for sites without a trained model; it only sees capitalized phrases."""
+    """A recognizer of capitalized phrases by word lists, for sites without a trained model."""
     cues = {"ORG": _FIRM_WORDS.split(), "LOC": _PLACE_WORDS.split(), PERSON: lexicon.words(GIVEN)}
     cues = {label: frozenset(listed) for label, listed in cues.items()}
     word = r"[A-ZÀ-Þ][^\W\d_]*(?:['-][^\W\d_]+)*"
@@ -102,7 +102,7 @@ def recognize(text: Sql, model: ModelLoader) -> Column:
 def detect_plan_with_model(
     database: Database, model: ModelLoader, rules: DetectionRules = DEFAULT_RULES
 ) -> Plan:
-    """Like ``detect_plan``, but the model casts the name votes. Shape counts only if it abstains."""
+    """Like ``detect_plan``, but the model votes on names. Shape counts only if it abstains."""
     is_voter = f"sample_rank <= {rules.name_voters} AND length(value) <= {LONGEST_NAME}"
     sample = sample_values(melt(database.tables), rules.sample_size).withColumn(
         _ENTITIES, recognize(f"IF({is_voter}, {trim('value')}, NULL)", model)

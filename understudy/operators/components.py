@@ -17,10 +17,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     A component is named after one of its nodes. Each step is stored in ``scratch``, which cuts the
     lineage and spares recomputing earlier steps when an executor is lost.
     """
-    edges, remaining = scratch.stage_counted(edges.select("a", "b").where("a != b"))
+    edges, remaining = scratch.stage_measured(edges.select("a", "b").where("a != b"))
     steps = [_leaders(edges, seed=0)]
     while remaining:
-        edges, remaining = scratch.stage_counted(_contract(edges, steps[-1]))
+        edges, remaining = scratch.stage_measured(_contract(edges, steps[-1]))
         if remaining:
             steps.append(_leaders(edges, seed=len(steps)))
 

@@ -3,15 +3,15 @@
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from understudy.functions.characters import words
 from understudy.functions.values import has_name_shape
-from understudy.operators.frames import union_all
+from understudy.operators.frames import small_frame, summarize
 from understudy.sources.lexicon import FAMILY, GIVEN
 from understudy.sources.workspace import Scratch
 
 _WORD_KEY = ["kind", "word"]
+_LEARNED_SCHEMA = "kind string, word string, round_no int, support bigint"
 
 
 def grow_lexicon(
@@ -21,7 +21,7 @@ def grow_lexicon(
 
     An unknown first word becomes a given name once it is paired with ``least_support`` known family
     names, and the other way round. What one iteration learns counts as known in the next, until one
-    learns nothing. Only the pairs of still unknown words are carried from one to the next.
+    learns nothing. They go over the distinct pairs of unlisted words only, which are stored once.
 
     Args:
         names: cells of full names.
@@ -33,31 +33,31 @@ def grow_lexicon(
         .selectExpr("words[0] AS first", "element_at(words, -1) AS last")
         .distinct()
     )
-    links = pairs.selectExpr(
+    both_ways = pairs.selectExpr(
         f"stack(2, '{GIVEN}', first, '{FAMILY}', last, '{FAMILY}', last, '{GIVEN}', first)"
         " AS (kind, word, partner_kind, partner)",
         "false AS is_supported",
     )
-    learned, additions = lexicon.select(*_WORD_KEY).distinct(), []
+    links = scratch.stage(_knowing(both_ways, lexicon.select(*_WORD_KEY).distinct()))
+    learned = small_frame(names.sparkSession, [], _LEARNED_SCHEMA)
     for round_no in count(1):
-        links = scratch.stage(_after_learning(links, learned))
-        learned, n_learned = scratch.stage_counted(
-            links.where("is_supported")
-            .groupBy(*_WORD_KEY)
-            .agg(F.lit(round_no).alias("round_no"), F.count("*").alias("support"))
-            .where(F.col("support") >= least_support)
+        supported = _knowing(links, learned).where("is_supported")
+        candidates = summarize(supported, _WORD_KEY, round_no=str(round_no), support="count(*)")
+        learned, n_new = scratch.stage_measured(
+            learned.unionByName(candidates.where(f"support >= {least_support}")),
+            f"count_if(round_no = {round_no})",
         )
-        additions.append(learned)
-        if not n_learned:
-            return union_all(additions)
+        if not n_new:
+            return learned
 
 
-def _after_learning(links: DataFrame, learned: DataFrame) -> DataFrame:
-    """Drop the links of words that are now known, and flag those whose partner is."""
-    partners = learned.selectExpr("kind AS partner_kind", "word AS partner", "true AS is_learned")
+def _knowing(links: DataFrame, known: DataFrame) -> DataFrame:
+    """Drop the links of words that are known, and flag those whose partner is."""
+    partners = known.selectExpr("kind AS partner_kind", "word AS partner", "true AS is_known")
     return (
-        links.join(learned, _WORD_KEY, "left_anti")
+        links.join(known, _WORD_KEY, "left_anti")
         .join(partners, ["partner_kind", "partner"], "left")
-        .withColumn("is_supported", F.expr("is_supported OR is_learned IS NOT NULL"))
-        .drop("is_learned")
+        .selectExpr(
+            "* EXCEPT (is_supported, is_known)", "is_supported OR is_known IS TRUE AS is_supported"
+        )
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from understudy.functions.expressions import Sql, literal, quoted, struct
-from understudy.operators.frames import with_sql
+from understudy.operators.frames import spread, with_sql
 
 Rewrite = Callable[[Sql], Sql]
 
@@ -54,7 +54,7 @@ class StringPaths:
 
     def longer_than(self, documents: DataFrame, length: int) -> list[str]:
         """The paths at which some document has a string of more than ``length`` code points."""
-        strings = documents.selectExpr(f"inline({self.leaves(self.paths)})")
+        strings = spread(documents).selectExpr(f"inline({self.leaves(self.paths)})")
         long_paths = strings.where(f"length(value) > {length}").select("path").distinct()
         return sorted(row["path"] for row in long_paths.collect())
 
@@ -98,8 +98,8 @@ def _rewritten(value: Sql, path: str, kind: DataType, rewrites: Mapping[str, Rew
         return f"transform_values({value}, ({key}, {item}) -> {new})"
     if isinstance(kind, StructType):
         fields = {
-            f.name: _rewritten(f"{value}.{quoted(f.name)}", f"{path}.{f.name}", f.dataType, rewrites)
-            for f in kind
+            name: _rewritten(f"{value}.{quoted(name)}", f"{path}.{name}", field.dataType, rewrites)
+            for name, field in zip(kind.names, kind, strict=True)
         }
         return f"IF({value} IS NULL, NULL, {struct(**fields)})"
     return rewrites[path](value)

@@ -47,11 +47,11 @@ class PhraseIndex:
         return found.drop("_start")
 
     def _search_short(self, texts: DataFrame, phrases: DataFrame) -> DataFrame:
-        size_bit = f"IF(array_size(_pieces) <= {_SHORT}, shiftleft(1L, array_size(_pieces)), 0)"
+        bit = f"IF(array_size(_pieces) <= {_SHORT}, shiftleft(1L, array_size(_pieces)), 0)"
         cut_phrases = phrases.selectExpr(f"{self._pieces('phrase')} AS _pieces")
-        sizes = summarize(
-            cut_phrases, [f"{_slot('_pieces[0]')} AS _slot"], _bits=f"bit_or({size_bit})"
-        ).selectExpr("_slot", f"filter(sequence(1, {_SHORT}), n -> bit_get(_bits, n) = 1) AS _sizes")
+        slots = summarize(cut_phrases, [f"{_slot('_pieces[0]')} AS _slot"], bits=f"bit_or({bit})")
+        listed = f"filter(sequence(1, {_SHORT}), size -> bit_get(bits, size) = 1)"
+        sizes = slots.selectExpr("_slot", f"{listed} AS _sizes")
         starts = (
             self._cut(texts)
             .selectExpr("*", "posexplode_outer(_pieces) AS (_start, _piece)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.characters import fold
-from understudy.functions.expressions import literal, named, quoted, strings, struct
+from understudy.functions.expressions import literal, named, quoted, strings
 from understudy.functions.values import FEWEST_PHONE_DIGITS, phone_traits, shortened
 from understudy.operators.cells import (
     COLUMN_KEY,
@@ -21,13 +21,14 @@ from understudy.operators.cells import (
     planned_cells,
 )
 from understudy.operators.detection import mentions_person
-from understudy.operators.frames import small_frame, summarize, union_all
+from understudy.operators.frames import materialized, small_frame, summarize, union_all
 from understudy.operators.prose import SpanFinder
-from understudy.operators.sampling import lowest_hashes
+from understudy.operators.sampling import sample_cells
 from understudy.plans.rules import PROSE_LENGTH
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database, Tables, base_tables
 from understudy.sources.lexicon import Lexicon
+from understudy.sources.workspace import Scratch
 
 ALL = "*"
 
@@ -41,9 +42,7 @@ _TRACKED_ITEMS = 10_000
 
 def table_sizes(catalog: DataFrame, tables: Tables) -> DataFrame:
     """The catalog's base tables with ``n_columns``, and ``n_rows`` for those that are stored."""
-    rows = [
-        table.selectExpr(f"{literal(name)} AS table_name", "1 AS n") for name, table in tables.items()
-    ]
+    rows = [tables[name].selectExpr(f"{literal(name)} AS table_name", "1 AS n") for name in tables]
     stored = small_frame(catalog.sparkSession, [(t, 0) for t in tables], "table_name string, n int")
     sizes = summarize(union_all([stored, *rows]), ["table_name"], n_rows="sum(n)")
     return base_tables(catalog).join(F.broadcast(sizes), "table_name", "left")
@@ -231,14 +230,14 @@ def text_share_estimates(
     ``key`` must identify the rows. It decides the sample, which makes the estimate repeatable.
     """
     cells = melt(tables, columns, key)
-    identity = f"string({struct(**{name: quoted(name) for name in key})})"
-    sample = lowest_hashes(cells, COLUMN_KEY, identity, size).drop("sample_rank")
-    shares = summarize(
-        finder.find(sample, "value", key),
-        COLUMN_KEY,
-        sampled="count(*)",
-        share_estimate=f"avg(double({segments.span_count('segments')} > 0))",
-    )
-    counts = summarize(cells, COLUMN_KEY, cells="count(*)")
-    listed = column_frame(cells.sparkSession, columns)
-    return beside(listed, counts, shares).fillna({"cells": 0, "sampled": 0})
+    counts = materialized(summarize(cells, COLUMN_KEY, cells="count(*)"))
+    with Scratch(cells.sparkSession) as scratch:
+        sample = scratch.stage(sample_cells(cells, key, counts, size))
+        shares = summarize(
+            finder.find(sample, "value", key),
+            COLUMN_KEY,
+            sampled="count(*)",
+            share_estimate=f"avg(double({segments.span_count('segments')} > 0))",
+        )
+        estimates = beside(column_frame(cells.sparkSession, columns), counts, materialized(shares))
+    return estimates.fillna({"cells": 0, "sampled": 0})

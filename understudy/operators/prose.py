@@ -10,7 +10,7 @@ from understudy.functions.expressions import Sql, quoted
 from understudy.functions.patterns import BASIC_RULES, NAME, NEW_NAMES, PhraseRule, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.cells import melt
-from understudy.operators.frames import lookup_join, spread, summarize, with_sql
+from understudy.operators.frames import evaluate_once, lookup_join, spread, summarize, with_sql
 from understudy.operators.phrases import PhraseIndex
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Tables
@@ -86,6 +86,12 @@ def scrub(segmented: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
     )
 
 
+def rows_with_spans(segmented: DataFrame) -> DataFrame:
+    """The rows whose ``segments`` hold a span, which are those that scrubbing changes."""
+    searched = evaluate_once(segmented, "segments", "segments")
+    return searched.where(f"{segments.span_count('segments')} > 0")
+
+
 def explode_spans(segmented: DataFrame, keep: Sequence[str], located: bool = False) -> DataFrame:
     """One row per span: ``keep``, ``stage``, ``pii_type``, ``original`` and, if asked, offsets."""
     found = segments.located_spans("segments") if located else segments.spans("segments")

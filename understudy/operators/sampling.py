@@ -1,62 +1,74 @@
-"""Repeatable samples: the rows with the lowest hashes, whatever the order of the input."""
+"""Repeatable samples of cells: those with the lowest hashes, whatever the order of the input."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.functions.expressions import Sql
-from understudy.operators.cells import COLUMN_KEY
+from understudy.functions.expressions import Sql, quoted
+from understudy.operators.cells import COLUMN_KEY, beside
 from understudy.operators.frames import few_file_sizes, summarize
 
 # Up to this size, shuffling the whole input is quicker than scanning it twice.
 _SMALL_INPUT_BYTES = 16 << 20
 
-# Bounds the broadcast of cut-offs. A group without one is ranked in full, with the same result.
+# Bounds the broadcast of cut-offs. A column without one is ranked in full, with the same result.
 _MOST_CUT_OFFS = 100_000
 
+_DIGEST = "sha2(value, 256)"
 # A cut-off is the first hex digits of a digest, as many as fit a long.
 _DIGITS = 15
 
 
 def sample_values(cells: DataFrame, size: int) -> DataFrame:
-    """Each column's ``size`` distinct values with the lowest SHA-256, with ``sample_rank``."""
-    return lowest_hashes(cells.selectExpr(*COLUMN_KEY, "value"), COLUMN_KEY, "value", size)
+    """Each column's ``size`` distinct values with the lowest SHA-256, with ``sample_rank`` from 1.
 
-
-def lowest_hashes(rows: DataFrame, group: Sequence[str], identity: Sql, size: int) -> DataFrame:
-    """Each group's ``size`` distinct rows with the lowest SHA-256 of the string ``identity``.
-
-    They get a ``sample_rank`` from 1. Deduplicating first would shuffle the whole input. Instead a
-    first scan finds a cut-off that the sample cannot exceed, and only the few rows under it are
-    deduplicated and ranked.
+    Deduplicating first would shuffle the whole input. Instead a first scan finds a cut-off that
+    the sample cannot exceed, and only the few values under it are deduplicated and ranked.
     """
-    digest = f"sha2({identity}, 256)"
-    if not 0 < sum(few_file_sizes(rows)) <= _SMALL_INPUT_BYTES:
-        rows = (
-            rows.join(F.broadcast(_cut_offs(rows, group, identity, size)), list(group), "left")
-            .where(f"_cut_off IS NULL OR left({digest}, {_DIGITS}) <= _cut_off")
+    values = cells.selectExpr(*COLUMN_KEY, "value")
+    if not 0 < sum(few_file_sizes(values)) <= _SMALL_INPUT_BYTES:
+        values = (
+            values.join(F.broadcast(_cut_offs(values, size)), COLUMN_KEY, "left")
+            .where(f"_cut_off IS NULL OR left({_DIGEST}, {_DIGITS}) <= _cut_off")
             .drop("_cut_off")
         )
-    rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {digest})"
-    return rows.distinct().selectExpr("*", f"{rank} AS sample_rank").where(f"sample_rank <= {size}")
+    return _lowest(values.distinct(), _DIGEST, size)
+
+
+def sample_cells(cells: DataFrame, key: Sequence[str], counts: DataFrame, size: int) -> DataFrame:
+    """A uniform sample of ``size`` cells per column, decided by a ``key`` that identifies rows.
+
+    ``counts`` has each column's number of ``cells``. It tells how low a hash must be to stand a
+    chance, give or take ten standard deviations, so little more than the sample is shuffled.
+    """
+    draw = f"xxhash64({', '.join(map(quoted, key))})"
+    contenders = beside(cells, counts).where(
+        f"({draw} / pow(2, 64) + 0.5) * cells <= {size + 10 * size**0.5 + 100}"
+    )
+    return _lowest(contenders.drop("cells"), draw, size)
+
+
+def _lowest(cells: DataFrame, order: Sql, size: int) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY table_name, column_name ORDER BY {order})"
+    return cells.selectExpr("*", f"{rank} AS sample_rank").where(f"sample_rank <= {size}")
 
 
-def _cut_offs(rows: DataFrame, group: Sequence[str], identity: Sql, size: int) -> DataFrame:
-    """Per group, a bound with at least ``size`` distinct digests at or under it.
+def _cut_offs(values: DataFrame, size: int) -> DataFrame:
+    """Per column, a bound with at least ``size`` distinct digests at or under it.
 
     The digests are dealt into a fixed number of buckets, whose minima are distinct and are found
-    map-side. The ``size``-th lowest minimum is such a bound. It is one for any part of the values
-    too, only looser, so a cheap hash picks the sixteenth of them that is worth a SHA-256 here.
+    map-side. The ``size``-th lowest minimum is such a bound. Any part of the values gives one too,
+    only looser, so a cheap hash picks a sixteenth of them to spend a SHA-256 on here.
     """
-    numbered = rows.where(f"xxhash64({identity}) & 15 = 0").selectExpr(
-        *group, f"bigint(conv(left(sha2({identity}, 256), {_DIGITS}), 16, 10)) AS _number"
+    numbered = values.where("xxhash64(value) & 15 = 0").selectExpr(
+        *COLUMN_KEY, f"bigint(conv(left({_DIGEST}, {_DIGITS}), 16, 10)) AS number"
     )
-    minima = summarize(numbered, [*group, f"_number % {4 * size}"], _lowest="min(_number)")
+    minima = summarize(numbered, [*COLUMN_KEY, f"number % {4 * size}"], lowest="min(number)")
     return (
-        summarize(minima, group, _bound=f"get(sort_array(collect_list(_lowest)), {size - 1})")
-        .where("_bound IS NOT NULL")
-        .selectExpr(*group, f"format_string('%0{_DIGITS}x', _bound) AS _cut_off")
+        summarize(minima, COLUMN_KEY, bound=f"get(sort_array(collect_list(lowest)), {size - 1})")
+        .where("bound IS NOT NULL")
+        .selectExpr(*COLUMN_KEY, f"format_string('%0{_DIGITS}x', bound) AS _cut_off")
         .orderBy("_cut_off")
         .limit(_MOST_CUT_OFFS)
     )

@@ -131,7 +131,9 @@ class HelpDesk(ParquetFolder):
         """``id`` and some columns of a table."""
         return self.table(table).selectExpr(*KEY, *columns)
 
-    def rewritten_cells(self, keep: Sequence[str] = (), columns: Columns | None = None) -> DataFrame:
+    def rewritten_cells(
+        self, keep: Sequence[str] = (), columns: Columns | None = None
+    ) -> DataFrame:
         """The database's cells as a whole run would rewrite them; nothing is written."""
         cells = planned_cells(self.database_tables, self.plan, [*KEY, *keep], columns)
         return self.run_anonymizer.cells(cells, KEY)
@@ -139,8 +141,8 @@ class HelpDesk(ParquetFolder):
     def run(self, keep_review: bool = False, **settings: object) -> RunResult:
         """Anonymize the database into a new folder; ``settings`` override the default ones."""
         defaults, database = self._settings_and_database()
-        chosen = replace(defaults, **settings)
-        return anonymize_database(database, self.output("database"), chosen, keep_review=keep_review)
+        chosen, target = replace(defaults, **settings), self.output("database")
+        return anonymize_database(database, target, chosen, keep_review=keep_review)
 
     def output(self, name: str) -> str:
         """An unused path for a job to write to."""

@@ -9,8 +9,14 @@ from understudy.functions.expressions import Sql
 from understudy.functions.patterns import EMAILS, EXTENDED_RULES, NEW_NAMES, PHONES, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators import reports
-from understudy.operators.frames import evaluate_once, union_all
-from understudy.operators.prose import SpanFinder, explode_spans, keep_listed_persons, scrub
+from understudy.operators.frames import union_all
+from understudy.operators.prose import (
+    SpanFinder,
+    explode_spans,
+    keep_listed_persons,
+    rows_with_spans,
+    scrub,
+)
 from understudy.queries.helpdesk import KEY, HelpDesk, secret
 from understudy.sources.workspace import store
 
@@ -60,9 +66,8 @@ def changed_text_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Only the reviews that scrubbing changes, stored as the smallest set of updates."""
     data = HelpDesk(spark, folder)
     reviews = data.finder.find(data.keyed("reviews", "review_text"), "review_text", KEY)
-    has_span = f"{segments.span_count('segments')} > 0"
-    changed = evaluate_once(reviews, "segments", "segments").where(has_span)
-    updates = store(scrub(changed, data.pseudonyms).select(SCRUBBED_COLUMNS), data.output("updates"))
+    changed = scrub(rows_with_spans(reviews), data.pseudonyms).select(SCRUBBED_COLUMNS)
+    updates = store(changed, data.output("updates"))
     log.info("scrubbing changes %d reviews", updates.count())
     return updates
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.jobs import both_stores, database
 from understudy.jobs.settings import Passes
-from understudy.operators.cells import COLUMN_KEY, COLUMN_KEY_SCHEMA, all_string_columns, beside, melt
+from understudy.operators.cells import (
+    COLUMN_KEY,
+    COLUMN_KEY_SCHEMA,
+    all_string_columns,
+    beside,
+    melt,
+)
 from understudy.operators.frames import small_frame, summarize
 from understudy.plans.policy import Policy
 from understudy.queries.helpdesk import PEOPLE_ON_FILE, HelpDesk

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +53,8 @@ class Scratch:
         """Store ``rows`` until the job ends."""
         return store(rows, self.new_path())
 
-    def stage_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like ``stage``, also counting the rows as they are written."""
+    def stage_measured(self, rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
+        """Like ``stage``, also computing an aggregate of the rows as they are written."""
         written = Observation()
-        staged = self.stage(rows.observe(written, F.count(F.lit(1)).alias("rows")))
-        return staged, written.get["rows"]
+        staged = self.stage(rows.observe(written, F.expr(f"{measure} AS measure")))
+        return staged, written.get["measure"]
