@@ -14,7 +14,7 @@ from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_NAME, AS_PROSE
 from understudy.sources.files import Files
 from understudy.streaming.documents import AnonymizedDocuments, save_field_classes
-from understudy.streaming.feed import AnonymizedFeed, AnonymizedReplica
+from understudy.streaming.feed import AnonymizedFeed, AnonymizedReplica, first_deliveries
 from understudy.streaming.monitors import DailySpanCounts, OriginalsRegister
 
 FEED = "change_id bigint, row bigint, op string, who string, note string, changed_at timestamp_ntz"
@@ -61,6 +61,16 @@ def test_feed_has_every_change_once(spark, pseudonyms, deliver):
     assert_same_rows(result, anonymizer.table(frame(spark, FEED, *CHANGES.values()), TREATMENTS))
 
 
+def test_a_watermark_lets_old_ids_be_forgotten(spark, tmp_path):
+    frame(spark, FEED, *CHANGES.values(), CHANGES[5]).write.parquet(str(tmp_path / "in"))
+    feed = spark.readStream.schema(FEED).parquet(str(tmp_path / "in"))
+    bounded = feed.selectExpr("*", "timestamp(changed_at) AS at").withWatermark("at", "30 days")
+    query = first_deliveries(bounded).writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(batch.sink.numOutputRows for batch in query.recentProgress) == len(CHANGES)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == len(CHANGES) - 1
+
+
 @pytest.mark.parametrize("snapshot_every", [2, 100])
 def test_late_changes_neither_revive_nor_overwrite_rows(spark, pseudonyms, deliver, snapshot_every):
     anonymizer, schema = Anonymizer(pseudonyms), "id bigint, who string, note string"

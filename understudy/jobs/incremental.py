@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from understudy.functions.expressions import column
@@ -20,10 +20,12 @@ def add_new_rows(
     key columns are compared; whole rows are touched for the new keys alone.
     """
     run_no = len(target.commits()) + 1
+    counts = Observation()
     with Scratch(source.sparkSession) as scratch:
-        missing = target.without_stored_keys(source.select(column(key)), key)
-        new_keys, n_new = scratch.stage_counted(missing)
-        new_rows = source.join(new_keys, [key], "left_semi") if n_new else source.limit(0)
-        rewritten = rewrite(new_rows.select(*map(column, source.columns)))
-        target.commit(f"run-{run_no}", rewritten.withColumn("run_no", F.lit(run_no)))
-    return n_new
+        if run_no > 1:
+            missing = source.select(column(key)).join(target.read(), [key], "left_anti")
+            new_rows = source.join(scratch.stage(missing), [key], "left_semi")
+            source = new_rows.select(*map(column, source.columns))
+        added = rewrite(source).withColumn("run_no", F.lit(run_no))
+        target.commit(f"run-{run_no}", added.observe(counts, F.count("*").alias("rows")))
+    return counts.get["rows"]

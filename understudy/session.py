@@ -7,6 +7,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feed's state has one id per change, which should not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Keys derived from the secret are literals of the query plan; keep them out of plan output.
     "spark.sql.redaction.string.regex": "[0-9A-F]{128,}",
     # One run generates more classes than the default cache of 100 holds, many of them twice.

@@ -10,7 +10,6 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from understudy.functions.expressions import column
 from understudy.sources.files import Files, OwnFolder
@@ -74,17 +73,6 @@ class CommittedTable:
             pending.remove()
         return True
 
-    def without_stored_keys(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key the table does not hold yet.
-
-        Only the stored key column is read, and only from row groups in the range of the new keys.
-        """
-        if not self.commits():
-            return rows
-        lowest, highest = rows.agg(F.min(column(key)), F.max(column(key))).first()
-        stored = self.read().select(column(key)).where(column(key).between(lowest, highest))
-        return rows.join(stored, [key], "left_anti").select(*map(column, rows.columns))
-
 
 class MergedTable:
     """A table with one row per key, into which new rows are merged.

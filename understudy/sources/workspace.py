@@ -37,6 +37,7 @@ class Scratch:
     """Intermediate tables of one job. They may hold personal data, so they go when it ends."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
 
     def __enter__(self) -> "Scratch":
@@ -50,8 +51,9 @@ class Scratch:
         return f"{self._folder.path}/{uuid.uuid4().hex}"
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` until the job ends."""
-        return store(rows, self.new_path())
+        """Store ``rows`` until the job ends, and read them back in the job's own session."""
+        rows.write.parquet(path := self.new_path())
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def stage_measured(self, rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
         """Like ``stage``, also computing an aggregate of the rows as they are written."""

@@ -2,9 +2,6 @@
 
 Each job owns one folder, with Spark's checkpoint and the job's output side by side. A micro-batch
 is committed under its number, so a batch that is replayed after a stop is stored once.
-
-No job keeps state in the executors. The feeds may be arbitrarily late, so no watermark could ever
-expire such state; what has been seen is looked up in the stored output instead.
 """
 
 from abc import ABC, abstractmethod

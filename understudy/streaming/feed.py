@@ -4,26 +4,51 @@ Every change has a ``change_id`` that rises in commit order; rows with equal ids
 may come in any order and more than once.
 """
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from understudy.functions.expressions import column, quoted
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
 from understudy.sources.commits import CommittedTable, MergedTable
+from understudy.sources.workspace import Scratch
 from understudy.streaming.base import StreamJob
 
 CHANGE_ID = "change_id"
 
 
-def first_deliveries(batch: DataFrame, stored: CommittedTable) -> DataFrame:
-    """The changes of a batch that ``stored`` does not hold yet, each once."""
-    return stored.without_stored_keys(batch, CHANGE_ID).dropDuplicates([CHANGE_ID])
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """The stream with each change once.
 
+    Spark's state store keeps every id, so that no change is ever too late. Where lateness has a
+    known bound, give ``feed`` a watermark, and the ids behind it are forgotten.
+    """
+    if any("spark.watermarkDelayMs" in field.metadata for field in feed.schema):
+        return feed.dropDuplicatesWithinWatermark([CHANGE_ID])
+    return feed.dropDuplicates([CHANGE_ID])
+
+
+class OncePerChange(StreamJob):
+    """A job that must not see a redelivered change again."""
+
+    @abstractmethod
+    def store(self, changes: DataFrame, label: str) -> None:
+        """Like ``process``, for the changes that no earlier batch had."""
+
+    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
+        return super().start(first_deliveries(stream), **trigger)
 
-class AnonymizedFeed(StreamJob):
+    def process(self, batch: DataFrame, label: str) -> None:
+        # Reading a stateful batch commits its state. That must happen once, even on a replay.
+        with Scratch(self.spark) as scratch:
+            self.store(scratch.stage(batch), label)
+
+
+class AnonymizedFeed(OncePerChange):
     """Appends each change, anonymized, to ``<folder>/changes`` exactly once, however late it is.
 
     Args:
@@ -44,11 +69,9 @@ class AnonymizedFeed(StreamJob):
         self._anonymizer = anonymizer
         self._masked = masked
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = first_deliveries(batch, self._changes)
-        self._changes.commit(
-            label, self._anonymizer.table(fresh, self._treatments, [CHANGE_ID], self._masked)
-        )
+    def store(self, changes: DataFrame, label: str) -> None:
+        anonymized = self._anonymizer.table(changes, self._treatments, [CHANGE_ID], self._masked)
+        self._changes.commit(label, anonymized)
 
     def result(self) -> DataFrame:
         return self._changes.read()

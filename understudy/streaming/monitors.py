@@ -13,19 +13,14 @@ from understudy.operators.frames import summarize
 from understudy.operators.prose import SpanFinder
 from understudy.operators.reports import ORIGINAL_KEY, with_pseudonym
 from understudy.plans.treatments import Treatments
-from understudy.sources.commits import CommittedTable, MergedTable
-from understudy.streaming.base import StreamJob
-from understudy.streaming.feed import CHANGE_ID, first_deliveries
+from understudy.sources.commits import MergedTable
+from understudy.streaming.feed import CHANGE_ID, OncePerChange
 
 CHANGED_AT = "changed_at"
 
 
-class RunningAggregate(StreamJob):
-    """Merges a summary of each batch's new changes into ``<folder>/totals``.
-
-    The ids of a batch go to ``<folder>/counted`` only after its summary is committed. A batch that
-    is replayed between the two finds its summary stored, and just records the ids.
-    """
+class RunningAggregate(OncePerChange):
+    """Merges the totals of each batch's changes into ``<folder>/totals``."""
 
     def __init__(
         self,
@@ -36,7 +31,6 @@ class RunningAggregate(StreamJob):
         pseudonyms: Pseudonymizer | None = None,
     ):
         super().__init__(spark, folder, pseudonyms)
-        self._counted = CommittedTable(spark, f"{folder}/counted")
         self._totals = MergedTable(spark, f"{folder}/totals", key, self.merge, snapshot_every)
 
     @abstractmethod
@@ -47,10 +41,8 @@ class RunningAggregate(StreamJob):
     def merge(self, totals: DataFrame) -> DataFrame:
         """Add up totals that share a key."""
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = first_deliveries(batch, self._counted)
-        self._totals.add(label, self.totals_of(fresh))
-        self._counted.commit(label, fresh.select(CHANGE_ID))
+    def store(self, changes: DataFrame, label: str) -> None:
+        self._totals.add(label, self.totals_of(changes))
 
     def result(self) -> DataFrame:
         return self._totals.read()
