@@ -58,7 +58,10 @@ class NameTagger:
             weightCol="count", family="binomial", regParam=1e-4, standardization=False, maxIter=40
         )
         with Scratch(examples.sparkSession) as scratch:
-            model = learner.fit(hashed.transform(scratch.stage(tokens)))
+            stored, n_tokens = scratch.stage_measured(tokens)
+            if not n_tokens:
+                raise ValueError("there are no examples to learn from")
+            model = learner.fit(hashed.transform(stored))
         # Examples of one class only give an infinite intercept.
         intercept = max(-_SCALE, min(_SCALE, model.intercept))
         weights = (model.coefficients.toArray() * _SCALE).round().astype(int)

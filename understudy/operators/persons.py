@@ -69,7 +69,7 @@ def link_records(records: DataFrame, key: str, shared: DataFrame, scratch: Scrat
 
 
 def attribute_rows(
-    rows: DataFrame, mail: str, shared: DataFrame, linked: DataFrame, key: str
+    rows: DataFrame, mail: str, shared: DataFrame, linked: DataFrame, key: str, scratch: Scratch
 ) -> DataFrame:
     """Add the ``person_id`` whose address is in ``mail`` and that person's ``person_rows``."""
     owners = (
@@ -78,7 +78,7 @@ def attribute_rows(
         .select("identifier", "person_id")
     )
     rows = rows.selectExpr("*", f"{mail_identifier(quoted(mail))} AS identifier")
-    in_use = owners.join(rows.groupBy("identifier").count(), "identifier")
+    in_use = scratch.stage(owners.join(rows.groupBy("identifier").count(), "identifier"))
     totals = summarize(in_use, ["person_id"], person_rows="sum(count)")
     persons = lookup_join(in_use.drop("count"), totals, ["person_id"], "inner")
     return lookup_join(rows, persons, ["identifier"], "left").drop("identifier")

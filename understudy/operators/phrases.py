@@ -52,6 +52,7 @@ class PhraseIndex:
         slots = summarize(cut_phrases, [f"{_slot('_pieces[0]')} AS _slot"], bits=f"bit_or({bit})")
         listed = f"filter(sequence(1, {_SHORT}), size -> bit_get(bits, size) = 1)"
         sizes = slots.selectExpr("_slot", f"{listed} AS _sizes")
+        # From here to the runs is one generated loop, which passes _pieces on without copying it.
         starts = (
             self._cut(texts)
             .selectExpr("*", "posexplode_outer(_pieces) AS (_start, _piece)")

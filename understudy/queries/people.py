@@ -21,17 +21,16 @@ def link_person_records(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymize_by_person(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticket with one invented name per person, so that per-person analysis still works."""
     data = HelpDesk(spark, folder)
-    tickets = persons.attribute_rows(
-        data.keyed("support_tickets", "requester_nome", "requester_correio"),
-        "requester_correio",
-        _identifiers(data),
-        link_person_records(spark, folder),
-        "id",
-    )
+    tickets = data.keyed("support_tickets", "requester_nome", "requester_correio")
     new_name = persons.person_name("person_id", "requester_nome", data.pseudonyms)
-    return tickets.selectExpr(
-        "id", "person_id", "person_rows AS person_tickets", f"{new_name} AS new_name"
-    )
+    with Scratch(spark) as scratch:
+        shared = scratch.stage(_identifiers(data))
+        linked = persons.link_records(data.table("contacts"), "id", shared, scratch)
+        owned = persons.attribute_rows(tickets, "requester_correio", shared, linked, "id", scratch)
+        renamed = owned.selectExpr(
+            "id", "person_id", "person_rows AS person_tickets", f"{new_name} AS new_name"
+        )
+        return store(renamed, data.output("tickets"))
 
 
 def match_misspelled_names(spark: SparkSession, folder: str) -> DataFrame:
