@@ -84,6 +84,16 @@ def test_json_exports_become_one_folder_per_collection(spark, run, tmp_path):
     assert_same_rows(spark.read.text(str(target)), expected)
 
 
+def test_nested_fields_are_reported_by_one_command_and_replaced_by_another(spark, run, tmp_path):
+    table, schema = str(tmp_path / "in/t.parquet"), "team array<struct<name: string, n: int>>"
+    frame(spark, schema, ([("rui da paz", 1), None],), (None,)).write.parquet(table)
+    report = json.loads(run("database", source=tmp_path / "in", target=tmp_path / "copy"))
+    assert report["nested_fields_not_examined"] == ["t.team[].name"]
+    printed = run("nested", source=table, target=tmp_path / "out")
+    assert json.loads(printed) == {"team[].name": "name"}
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [([(NAME, 1), None],), (None,)])
+
+
 def test_a_csv_export_is_classified_and_scrubbed_by_the_extended_patterns(spark, run, tmp_path):
     card, address = "4111 1111 1111 1111", "10.0.0.1"
     note = "rui da paz paid for the whole order with {} from {}"

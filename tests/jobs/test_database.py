@@ -86,6 +86,17 @@ def test_one_failing_table_publishes_none(shop, settings, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_database_without_personal_data_is_copied(shop, settings, tmp_path):
+    stock = replace(shop, tables={"stock": shop.tables["stock"]})
+    result = anonymize_database(
+        stock, str(tmp_path / "out"), settings, keep_review=True, keep_mapping=True
+    )
+    assert contents(result) == {"stock": bag(shop.tables["stock"])}
+    assert result.report["distinct_originals"] == {"name": 0, "email": 0, "phone": 0}
+    assert result.review().isEmpty()
+    assert result.mapping().isEmpty()
+
+
 def test_an_existing_folder_is_never_replaced(shop, settings, tmp_path):
     with pytest.raises(FileExistsError):
         anonymize_database(shop, str(tmp_path), settings)

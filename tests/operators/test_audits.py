@@ -73,3 +73,9 @@ def test_a_sampled_share_is_close_even_where_rows_are_ordered(spark):
     ((_, _, cells, sampled, share),) = estimate.collect()
     assert (cells, sampled) == (50_000, 10_000)
     assert abs(share - 0.2) < 0.03
+
+
+def test_overlap_is_found_among_more_columns_than_a_word_has_bits(spark):
+    columns = [f"concat('value {number % 129} ', id) AS c{number}" for number in range(130)]
+    overlap = profiles.value_overlap({"t": spark.range(3).selectExpr(*columns)})
+    assert_same_rows(overlap, [("t.c0", "t.c129", 3, 3, 1.0), ("t.c129", "t.c0", 3, 3, 1.0)])

@@ -95,3 +95,22 @@ def test_every_path_with_a_long_string_is_scrubbed(spark, folder, model):
         if path in prose_paths and (parts := bf.split(value, stages))
     ]
     assert_same_rows(documents.scrub_nested_text(spark, folder), expected)
+
+
+def test_typed_documents_are_classified_and_treated_like_tables(spark, folder, model):
+    strings = defaultdict(list)
+    for order in model.rows("order_docs"):
+        for path, pointer, key, value in bf.leaves(order):
+            if isinstance(value, str):
+                strings[path, key].append((order["id"], pointer, value))
+    values = {field: [value for *_, value in found] for field, found in strings.items()}
+    plan = {f: (model.classify(f[1], vs)[0], max(map(len, vs)) > 50) for f, vs in values.items()}
+    stages = bf.all_stages(v for field in plan if plan[field][0] == "name" for v in values[field])
+    expected = [
+        (key, field[0], pointer, model.new.text(bf.treat(value, *how, stages)[1]))
+        for field, how in plan.items()
+        for key, pointer, value in strings[field]
+        if any(how)
+    ]
+    assert plan["team[].phones[]", "phones"][0] == "phone"
+    assert_same_rows(documents.anonymize_typed_documents(spark, folder), expected)

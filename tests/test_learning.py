@@ -1,5 +1,8 @@
 """All examples here are made up."""
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support.awkward_rows import PROSE
@@ -7,7 +10,7 @@ from tests.support.samples import LEXICON, frame, in_order, texts
 from understudy.functions import segments
 from understudy.learning.entity_classifier import EntityClassifier
 from understudy.learning.name_tagger import NameTagger
-from understudy.learning.pretrained import ModelSpanFinder, detect_plan_with_model
+from understudy.learning.pretrained import ModelSpanFinder, detect_plan_with_model, spacy_model
 from understudy.plans.treatments import AS_NAME, Plan
 from understudy.sources.database import Database
 
@@ -47,6 +50,12 @@ def test_a_tagger_that_saw_no_names_finds_none(spark):
     assert in_order(blind.find(texts(spark, NAMES), "text"), segments.masked("segments")) == NAMES
 
 
+@pytest.mark.parametrize("model", [NameTagger, EntityClassifier])
+def test_training_needs_examples(spark, model):
+    with pytest.raises(ValueError, match="no examples"):
+        model.train(frame(spark, EXAMPLES))
+
+
 def test_a_saved_classifier_predicts_unseen_values(spark, tmp_path):
     rows = [marked("", name, "", "PER") for name in NAMES]
     rows += [marked("", f"{name} Lda", "", "ORG") for name in NAMES]
@@ -73,3 +82,10 @@ def test_a_callers_model_overrules_name_shape_in_columns(spark, own_model):
     database = Database({"t": frame(spark, "a string, b string, c string", *rows)})
     expected = Plan.of({"t": {"b": AS_NAME, "c": AS_NAME}})
     assert detect_plan_with_model(database, own_model) == expected
+
+
+def test_a_spacy_pipeline_is_read_as_pairs_of_text_and_label(monkeypatch):
+    found = [SimpleNamespace(text="zed", label_="PERSON"), SimpleNamespace(text="x", label_="LOC")]
+    pipeline = SimpleNamespace(pipe=lambda values: [SimpleNamespace(ents=found) for _ in values])
+    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load={"made_up": pipeline}.get))
+    assert list(spacy_model("made_up")()(["text"])) == [[("zed", "PER"), ("x", "LOC")]]

@@ -18,12 +18,14 @@ from understudy.jobs.document_store import anonymize_document_store
 from understudy.jobs.inspection import draft_policy
 from understudy.jobs.live_database import anonymize_in_place, data_tables
 from understudy.jobs.settings import Passes, Settings
+from understudy.jobs.typed_documents import anonymize_typed_documents
 from understudy.learning.pretrained import spacy_model
 from understudy.operators.detection import classify_tables, plan_from
 from understudy.operators.frames import materialized
 from understudy.operators.prose import names_in_plan
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DetectionRules
+from understudy.plans.treatments import Treatments
 from understudy.sources.database import Database
 from understudy.sources.jdbc import ConnectionSettings, SqlDatabase
 from understudy.sources.json_lines import read_export
@@ -94,7 +96,7 @@ def csv(spark: SparkSession, arguments: Namespace) -> None:
         _settings(spark, arguments),
         source_line_end="\r\n" if arguments.crlf else "\n",
     )
-    _print({name: how.label for name, how in treated.items()})
+    _print_treatments(treated)
 
 
 def documents(spark: SparkSession, arguments: Namespace) -> None:
@@ -106,6 +108,13 @@ def documents(spark: SparkSession, arguments: Namespace) -> None:
     print(f"{result.quarantine().count()} lines quarantined; the report is in {result.state}")
 
 
+def nested(spark: SparkSession, arguments: Namespace) -> None:
+    """anonymize a Parquet table with strings inside structs, arrays and maps"""
+    table, settings = spark.read.parquet(arguments.source), _settings(spark, arguments)
+    key = [name for name in table.columns if name == arguments.key]
+    _print_treatments(anonymize_typed_documents(table, arguments.target, settings, key))
+
+
 def feed(spark: SparkSession, arguments: Namespace) -> None:
     """anonymize a table's change feed as it arrives"""
     settings, classes = _settings(spark, arguments), SavedClasses(spark, arguments.target)
@@ -165,3 +174,7 @@ def _show(per_column: DataFrame) -> None:
 
 def _print(report: dict) -> None:
     print(json.dumps(report, indent=2, ensure_ascii=False))
+
+
+def _print_treatments(treatments: Treatments) -> None:
+    _print({name: how.label for name, how in treatments.items()})

@@ -58,6 +58,7 @@ def _parser() -> ArgumentParser:
     csv.add_argument("--crlf", action="store_true", help="the source's records end in CR LF")
     lines = "folder of <collection>.json, or a .parquet table of line_id, collection_name, body"
     add(commands.documents, _rewriting_options, source=lines, target=_NEW_FOLDER)
+    add(commands.nested, _rewriting_options, source="a Parquet table", target=_NEW_FOLDER)
     feed = add(
         commands.feed,
         _table_options,

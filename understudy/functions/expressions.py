@@ -1,5 +1,6 @@
 """Small building blocks for SQL expressions."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -8,9 +9,14 @@ from pyspark.sql.types import AtomicType, StructField
 
 Sql = str
 
+# The parser replaces these before it parses, even inside quotes.
+_VARIABLE = re.compile(r"\$\{\S+?\}")
+
 
 def quoted(name: str) -> Sql:
     """Quote an identifier, so that dots, spaces and backticks are taken as part of it."""
+    if _VARIABLE.search(name):
+        raise ValueError(f"Spark SQL would substitute a variable in the name {name!r}; rename it")
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -26,7 +32,6 @@ def literal(value: str | bytes | None) -> Sql:
     if isinstance(value, bytes):
         return f"X'{value.hex().upper()}'"
     escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    # The parser would take ${...} for a variable, even inside a string.
     return "'" + escaped.replace("${", "$\\{") + "'"
 
 

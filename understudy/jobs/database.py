@@ -31,13 +31,14 @@ from understudy.jobs.work_table import (
 )
 from understudy.operators.cells import COLUMN_KEY_SCHEMA
 from understudy.operators.frames import small_frame, union_all
+from understudy.operators.nested import StringPaths
 from understudy.operators.profiles import ROW_AS_JSON
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.parquet import SUFFIX, ParquetFolder
-from understudy.sources.workspace import Scratch, store
+from understudy.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -110,7 +111,7 @@ class RunResult:
         """Each original with the pseudonym written for it, and how often."""
         if not self.has_mapping:
             raise LookupError("the run was started without keep_mapping")
-        return mapping_of(self.work)
+        return mapping_of(self.spark, self.work)
 
 
 class DatabaseRun:
@@ -142,6 +143,8 @@ class DatabaseRun:
         if self._files.exists(self.target) and not self._files.exists(f"{self.state}/report.json"):
             raise FileExistsError(f"{self.target} exists and was not written by this run")
         settings.policy.check(database.tables)
+        if nested := _nested_fields(database):
+            log.warning("copied unexamined; use the job for typed documents on them: %s", nested)
         self._files.pin(f"{self.state}/settings.json", self._pinned_settings())
         self.plan = self._load_or_detect_plan()
 
@@ -177,7 +180,7 @@ class DatabaseRun:
         work = [self._work_table(name, table.work) for name, table in finished.items()]
         report_path = f"{self.state}/report.json"
         if not self._files.exists(report_path):
-            self._files.write_json(report_path, _report(finished, work))
+            self._files.write_json(report_path, _report(self._database, finished, work))
         if not self._files.exists(self.target):
             for name, table in finished.items():
                 released = f"{self.state}/release/{name}{SUFFIX}"
@@ -210,8 +213,11 @@ class DatabaseRun:
     def _finish(self, attempt: int, anonymizer: Anonymizer, folder: OwnFolder, name: str) -> None:
         work = self._work_table(name, f"{folder.path}/{name}")
         counts = work.write(anonymizer, *self._keep)
-        rows = f"{self.state}/output/{attempt}/rows/{name}"
-        preview = store(work.rows(), rows).selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)
+        preview = work.rows().selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)
+        rows = work.path
+        if work.treatments:
+            rows = f"{self.state}/output/{attempt}/rows/{name}"
+            work.rows().write.parquet(rows)
         record = FinishedTable(
             **asdict(counts),
             attempt=attempt,
@@ -244,11 +250,23 @@ def published_plan(spark: SparkSession, target: str, settings: Settings) -> Plan
     return plan
 
 
-def _report(finished: Mapping[str, FinishedTable], work: list[WorkTable]) -> dict:
+def _report(
+    database: Database, finished: Mapping[str, FinishedTable], work: list[WorkTable]
+) -> dict:
     columns = {name: table.columns for name, table in finished.items()}
     return {
         "columns": columns,
         "total_cells": sum(n["cells"] for table in columns.values() for n in table.values()),
-        "distinct_originals": count_originals(work),
+        "distinct_originals": count_originals(database.spark, work),
+        "nested_fields_not_examined": _nested_fields(database),
         "preview": {name: table.preview for name, table in finished.items()},
     }
+
+
+def _nested_fields(database: Database) -> list[str]:
+    return [
+        f"{name}.{path}"
+        for name, table in database.tables.items()
+        for path in StringPaths(table.schema).paths
+        if path not in table.columns
+    ]

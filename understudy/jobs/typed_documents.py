@@ -7,14 +7,42 @@ from pyspark.sql import DataFrame
 
 from understudy.functions import segments
 from understudy.functions.expressions import Sql, let, quoted, struct
+from understudy.functions.patterns import NAME
 from understudy.functions.pseudonyms import Pseudonymizer
+from understudy.jobs.settings import Settings
+from understudy.operators.documents import classify_fields
 from understudy.operators.frames import spread
 from understudy.operators.nested import StringPaths
 from understudy.operators.prose import SpanFinder, names_on_file
 from understudy.plans.rules import PROSE_LENGTH
+from understudy.plans.treatments import Treatment, Treatments
 from understudy.sources.workspace import store
 
 _SCRUBBED = "struct<n_spans: int, masked: string, scrubbed: string>"
+_LAST_KEY = "btrim(substring_index(path, '.', -1), '[]')"
+
+
+def anonymize_typed_documents(
+    documents: DataFrame, target: str, settings: Settings, key: Sequence[str] = ()
+) -> Treatments:
+    """Classify the strings at every path and run both passes on them; returns the treated paths."""
+    strings = StringPaths(documents.schema)
+    cells = strings.values(spread(documents), strings.paths).selectExpr(
+        "'' AS table_name", "path AS column_name", f"{_LAST_KEY} AS last_key", "value"
+    )
+    treatments = {
+        field.column_name: Treatment(field.pii_type, field.is_text)
+        for field in sorted(classify_fields(cells, settings.lexicon, settings.rules).collect())
+        if field.pii_type or field.is_text
+    }
+    name_paths = [path for path, how in treatments.items() if how.pii_type == NAME]
+    prose_paths = [path for path, how in treatments.items() if how.is_text]
+    anonymizer = settings.anonymizer_knowing(names_on_file(strings.values(documents, name_paths)))
+    prepared = anonymizer.finder.prepare(documents, strings.joined(prose_paths), key)
+    rewrites = {path: partial(anonymizer.value, how) for path, how in treatments.items()}
+    rewritten = strings.rewrite(prepared, rewrites)
+    rewritten.selectExpr(*map(quoted, documents.columns)).write.parquet(target)
+    return treatments
 
 
 def replace_fields(
@@ -39,8 +67,7 @@ def scrub_prose_fields(
     """
     strings = StringPaths(documents.schema)
     prose_paths = strings.longer_than(documents, PROSE_LENGTH)
-    names = documents.selectExpr(f"inline({strings.leaves(name_paths)})")
-    finder = SpanFinder(names_on_file(names))
+    finder = SpanFinder(names_on_file(strings.values(documents, name_paths)))
     described = struct(
         n_spans=segments.span_count("_parts"),
         masked=segments.masked("_parts"),
@@ -51,15 +78,13 @@ def scrub_prose_fields(
         parts = segments.split_text(text, finder.rules)
         return f"IF({text} IS NULL, NULL, {let('_parts', parts, described)})"
 
-    all_prose = f"array_join({strings.leaves(prose_paths)}.value, '\\n')"
-    prepared = finder.prepare(documents, all_prose, key)
+    prepared = finder.prepare(documents, strings.joined(prose_paths), key)
     annotated = strings.rewrite(prepared, dict.fromkeys(prose_paths, scrub))
     review = store(annotated.selectExpr(*map(quoted, documents.columns)), f"{target}.review")
     plain = strings.rewrite(review, dict.fromkeys(prose_paths, lambda leaf: f"{leaf}.scrubbed"))
     plain.write.parquet(target)
-    key = [quoted(name) for name in key]
     return (
-        review.selectExpr(*key, f"inline({strings.leaves(prose_paths)})")
-        .selectExpr(*key, "pointer", f"CAST(value AS {_SCRUBBED}) AS value")
-        .selectExpr(*key, "pointer", "value.*")
+        strings.values(review, prose_paths, key)
+        .selectExpr("* EXCEPT (path, value)", f"CAST(value AS {_SCRUBBED}) AS value")
+        .selectExpr("* EXCEPT (value)", "value.*")
     )

@@ -1,9 +1,9 @@
 """Rewrite one table once, and read everything that a run wants to know off that one result."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,7 +43,8 @@ class TableCounts:
 class WorkTable:
     """An anonymized table with notes on each row, stored at ``path``.
 
-    Searching prose costs far more than reading its result again, so it is done once.
+    Searching prose costs far more than reading its result again, so it is done once. A table
+    without treated columns gets no notes, so its work table is a plain copy.
     """
 
     database: Database
@@ -60,16 +61,7 @@ class WorkTable:
         They show no original unless ``replacements`` asks for it.
         """
         table = self.database.tables[self.name]
-        notes = [
-            f"{_any_change(self.treatments)} AS _is_changed",
-            f"{_fingerprints(self.treatments, anonymizer.pseudonyms)} AS _fingerprints",
-        ]
-        if replacements and self.treatments:
-            notes.append(f"{_replacements(self.treatments)} AS _replacements")
-        for name in self.treatments if masks else ():
-            parts = trace(name, "segments")
-            notes.append(f"{segments.span_count(parts)} AS {trace(name, 'n_spans')}")
-            notes.append(f"{segments.masked(parts)} AS {trace(name, 'masked')}")
+        notes = self._notes(anonymizer.pseudonyms, masks, replacements) if self.treatments else []
         observation = Observation()
         (
             anonymizer.traced(table, self.treatments, self.database.row_key(self.name))
@@ -103,15 +95,26 @@ class WorkTable:
             traits=lambda _, name: {part: trace(name, part) for part in ("n_spans", "masked")},
         ).withColumnRenamed("value", "new_value")
 
+    def _notes(self, pseudonyms: Pseudonymizer, masks: bool, replacements: bool) -> Iterator[Sql]:
+        yield f"{_any_change(self.treatments)} AS _is_changed"
+        yield f"{_fingerprints(self.treatments, pseudonyms)} AS _fingerprints"
+        if replacements:
+            yield f"{_replacements(self.treatments)} AS _replacements"
+        for name in self.treatments if masks else ():
+            yield f"{segments.span_count(trace(name, 'segments'))} AS {trace(name, 'n_spans')}"
+            yield f"{segments.masked(trace(name, 'segments'))} AS {trace(name, 'masked')}"
+
     def _read(self, notes: str = "") -> DataFrame:
-        fields = [*self.database.tables[self.name].schema, *(notes and StructType.fromDDL(notes))]
+        fields = list(self.database.tables[self.name].schema)
+        if notes:
+            fields += StructType.fromDDL(notes)
         return self.database.spark.read.schema(StructType(fields)).parquet(self.path)
 
 
-def count_originals(tables: Sequence[WorkTable]) -> dict[str, int]:
+def count_originals(spark: SparkSession, tables: Sequence[WorkTable]) -> dict[str, int]:
     """The distinct originals of each type that were replaced in any of the tables."""
     counts = (
-        _read_note(tables, "_fingerprints string")
+        _read_note(spark, tables, "_fingerprints string")
         .where("_fingerprints != ''")
         .selectExpr("explode(split(_fingerprints, ' ')) AS fingerprint")
         .distinct()
@@ -121,13 +124,14 @@ def count_originals(tables: Sequence[WorkTable]) -> dict[str, int]:
     return dict.fromkeys(PII_TYPES, 0) | dict(counts.collect())
 
 
-def mapping_of(tables: Sequence[WorkTable]) -> DataFrame:
+def mapping_of(spark: SparkSession, tables: Sequence[WorkTable]) -> DataFrame:
     """Each original with the pseudonym that was written for it, and how often."""
-    return written_mapping(_read_note(tables, f"_replacements {_REPLACEMENTS}"), "_replacements")
+    notes = _read_note(spark, tables, f"_replacements {_REPLACEMENTS}")
+    return written_mapping(notes, "_replacements")
 
 
-def _read_note(tables: Sequence[WorkTable], field: str) -> DataFrame:
-    return tables[0].database.spark.read.schema(field).parquet(*(table.path for table in tables))
+def _read_note(spark: SparkSession, tables: Sequence[WorkTable], field: str) -> DataFrame:
+    return spark.read.schema(field).parquet(*(table.path for table in tables if table.treatments))
 
 
 def _any_change(treatments: Treatments) -> Sql:
@@ -147,10 +151,10 @@ def _fingerprints(treatments: Treatments, pseudonyms: Pseudonymizer) -> Sql:
     """``type:fingerprint`` for each span of a row, as one string, which is cheap to store."""
     typed = f"concat(_span.pii_type, ':', {pseudonyms.fingerprint('_span.original')})"
     per_column = (
-        f", transform({segments.spans(trace(name, 'segments'))}, _span -> {typed})"
+        f"transform({segments.spans(trace(name, 'segments'))}, _span -> {typed})"
         for name in treatments
     )
-    return f"concat_ws(' '{''.join(per_column)})"
+    return f"concat_ws(' ', {', '.join(per_column)})"
 
 
 def _replacements(treatments: Treatments) -> Sql:

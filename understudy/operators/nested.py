@@ -5,7 +5,7 @@ map, as in ``team[].phones[]``. Rewriting is a plain projection: order, repeats,
 null parents all stay.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -52,9 +52,19 @@ class StringPaths:
             return "CAST(array() AS array<struct<path: string, pointer: string, value: void>>)"
         return f"filter(concat({', '.join(found)}), _leaf -> _leaf.value IS NOT NULL)"
 
+    def values(
+        self, documents: DataFrame, paths: Iterable[str], keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """One row for each of the documents' ``leaves``, beside the columns in ``keep``."""
+        return documents.selectExpr(*map(quoted, keep), f"inline({self.leaves(paths)})")
+
+    def joined(self, paths: Iterable[str]) -> Sql:
+        """A document's strings at ``paths`` as one text, a line each."""
+        return f"concat_ws('\\n', CAST({self.leaves(paths)}.value AS array<string>))"
+
     def longer_than(self, documents: DataFrame, length: int) -> list[str]:
         """The paths at which some document has a string of more than ``length`` code points."""
-        strings = spread(documents).selectExpr(f"inline({self.leaves(self.paths)})")
+        strings = self.values(spread(documents), self.paths)
         long_paths = strings.where(f"length(value) > {length}").select("path").distinct()
         return sorted(row["path"] for row in long_paths.collect())
 

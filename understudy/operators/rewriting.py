@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from understudy.functions import routing, segments
-from understudy.functions.expressions import Sql, named, quoted
+from understudy.functions.expressions import Sql, let, named, quoted
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.values import ROW_TYPE, PiiType
 from understudy.operators.frames import spread
@@ -105,19 +105,26 @@ class Anonymizer:
             .selectExpr("*", "array_join(written, '') AS new_value")
         )
 
+    def value(self, how: Treatment, value: Sql) -> Sql:
+        """One rewritten string, as an expression over rows that ``finder`` has prepared."""
+        parts = self._segments(value, how.pii_type, how.is_text, "_way")
+        rewritten = f"array_join({self._written(parts, how)}, '')"
+        return let("_way", routing.route(value, how.pii_type, how.is_text), rewritten)
+
     def _trace(self, name: str, how: Treatment) -> dict[str, Sql]:
         """The expression of each part of a column's trace, in terms of the parts before it."""
-        value, parts = quoted(name), trace(name, "segments")
+        value = quoted(name)
         return {
             "route": routing.route(value, how.pii_type, how.is_text),
             "segments": self._segments(value, how.pii_type, how.is_text, trace(name, "route")),
-            "written": (
-                self.pseudonyms.written(parts)
-                if how.is_text
-                else self.pseudonyms.written(parts, how.pii_type)
-            ),
+            "written": self._written(trace(name, "segments"), how),
         }
 
+    def _written(self, parts: Sql, how: Treatment) -> Sql:
+        if how.is_text:
+            return self.pseudonyms.written(parts)
+        return self.pseudonyms.written(parts, how.pii_type)
+
     def _segments(self, value: Sql, pii_type: PiiType | None, is_text: bool, route: Sql) -> Sql:
         if not is_text:
             return routing.value_segments(value, pii_type, route)

@@ -6,6 +6,7 @@ from understudy.functions.patterns import EMAIL, NAME, PHONE
 from understudy.functions.values import replaced_count
 from understudy.jobs import document_store, typed_documents
 from understudy.operators import documents
+from understudy.operators.nested import StringPaths
 from understudy.queries.helpdesk import KEY, HelpDesk
 from understudy.sources.workspace import Scratch, store
 
@@ -40,6 +41,15 @@ def anonymize_document_store(spark: SparkSession, folder: str) -> DataFrame:
     ).review()
 
 
+def anonymize_typed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the orders anonymized, with no field named in advance; returns each treated string."""
+    data = HelpDesk(spark, folder)
+    orders, target = data.table("order_docs"), data.output("order_docs")
+    treated = typed_documents.anonymize_typed_documents(orders, target, data.settings, KEY)
+    written = StringPaths(orders.schema).values(spark.read.parquet(target), treated, KEY)
+    return written.withColumnRenamed("value", "new_value")
+
+
 def anonymize_nested_structs(spark: SparkSession, folder: str) -> DataFrame:
     """Write the orders with buyer and seller replaced; returns one flat row per written order."""
     # A value gets a pseudonym exactly if that pseudonym would get one, so the count holds after.
