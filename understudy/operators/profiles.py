@@ -154,8 +154,9 @@ def value_overlap(tables: Tables) -> DataFrame:
     pairs = (
         summarize(values, list(words), n_values="count_if(value != '')")
         .selectExpr("n_values", f"{holders} AS holders")
-        .selectExpr("*", "explode(holders) AS column_a")
-        .selectExpr("*", "explode(holders) AS column_b")
+        # From a plain explode, Spark would infer a filter on holders and run it on every value.
+        .selectExpr("*", "explode_outer(holders) AS column_a")
+        .selectExpr("*", "explode_outer(holders) AS column_b")
     )
     own_size = "max(IF(column_a = column_b, shared_values, NULL)) OVER (PARTITION BY column_a)"
     return (
