@@ -13,6 +13,14 @@ def by_column(cells):
     return grouped
 
 
+def with_spans(model, cells):
+    return [
+        (*cell.place, len(bf.spans(cell.parts)), bf.masked(cell.parts), model.new.text(cell.parts))
+        for cell in cells
+        if bf.spans(cell.parts)
+    ]
+
+
 def test_both_passes(spark, folder, model):
     expected = [
         (*cell.place, bf.masked(cell.parts), model.new.text(cell.parts))
@@ -49,14 +57,16 @@ def test_first_pass_alone(spark, folder, model):
 
 def test_second_pass_alone(spark, folder, model):
     plan = {key: (None, True) for key, (_, is_text) in model.plan.items() if is_text}
-    expected = [
-        (*cell.place, len(bf.spans(cell.parts)), bf.masked(cell.parts), model.new.text(cell.parts))
-        for cell in model.run(plan, names_from=model.plan)
-        if bf.spans(cell.parts)
-    ]
+    expected = with_spans(model, model.run(plan, names_from=model.plan))
     assert_same_rows(runs.anonymize_free_text(spark, folder), expected)
 
 
+def test_a_thorough_run_scrubs_every_column_by_the_extended_patterns(spark, folder, model):
+    plan = {key: (pii_type, True) for key, (pii_type, _) in model.plan.items()}
+    expected = with_spans(model, model.run(plan, patterns=bf.EXTENDED_STAGES))
+    assert_same_rows(runs.anonymize_database_thorough(spark, folder), expected)
+
+
 def test_policy_overrides_detection(spark, folder, model):
     policy = {
         ("legacy_records", "field5"): ("name", False),

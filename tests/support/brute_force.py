@@ -125,8 +125,8 @@ def known_names(values):
     return "known_name", "name", Phrases(n for n in names if n[:1].isalpha() and n[-1].isalpha())
 
 
-def all_stages(names=()):
-    return [EMAILS, PHONES, known_names(names), NEW_NAMES]
+def all_stages(names=(), patterns=(EMAILS, PHONES)):
+    return [*patterns, known_names(names), NEW_NAMES]
 
 
 class Part(NamedTuple):
@@ -248,6 +248,7 @@ class Pseudonyms:
         self.places = [sorted(given)] * layout[0] + [sorted(family)] * layout[1]
 
     def of(self, pii_type, original, domain=None):
+        pii_type = pii_type if pii_type in ("name", "email") else "phone"
         message = f"{domain or pii_type}:{original}".encode()
         digest = hmac.new(self.secret.encode(), message, "sha256").hexdigest()
 
@@ -362,10 +363,10 @@ class Model:
             for key in self.string_columns()
         }
 
-    def run(self, plan, second_pass=True, names_from=None):
+    def run(self, plan, second_pass=True, names_from=None, patterns=(EMAILS, PHONES)):
         """Every non-null cell of the plan's columns, rewritten."""
         name_columns = [key for key, how in (names_from or plan).items() if how[0] == "name"]
-        stages = all_stages(value for key in name_columns for value in self.values(*key))
+        stages = all_stages((name for key in name_columns for name in self.values(*key)), patterns)
         return [
             Cell(table, column, row, value, any(how), *treat(value, *how, stages, second_pass))
             for (table, column), how in plan.items()

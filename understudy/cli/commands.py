@@ -145,14 +145,15 @@ def _rules(arguments: Namespace) -> DetectionRules:
 
 def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
     return Settings(
-        arguments.secret,
-        _lexicon(spark, arguments),
-        arguments.locale,
-        _rules(arguments),
-        Policy.load(spark, arguments.policy) if arguments.policy else Policy(),
-        Passes(arguments.passes),
-        arguments.extended_patterns,
-        spacy_model(arguments.spacy_model) if arguments.spacy_model else None,
+        secret=arguments.secret,
+        lexicon=_lexicon(spark, arguments),
+        locale=arguments.locale,
+        rules=_rules(arguments),
+        policy=Policy.load(spark, arguments.policy) if arguments.policy else Policy(),
+        passes=Passes(arguments.passes),
+        extended_patterns=arguments.extended_patterns,
+        all_columns_as_text=arguments.all_columns_as_text,
+        entity_model=spacy_model(arguments.spacy_model) if arguments.spacy_model else None,
     )
 
 

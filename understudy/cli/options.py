@@ -24,7 +24,13 @@ def parse(argv: Sequence[str] | None) -> Namespace:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="understudy", description="Find and pseudonymize personal data.")
-    parser.set_defaults(source=None, policy=None, passes=Passes.BOTH.value, spacy_model=None)
+    parser.set_defaults(
+        source=None,
+        policy=None,
+        passes=Passes.BOTH.value,
+        all_columns_as_text=False,
+        spacy_model=None,
+    )
     choices = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, options: Callable, **required: str) -> ArgumentParser:
@@ -110,4 +116,9 @@ def _table_options(command: ArgumentParser) -> None:
     _rewriting_options(command)
     command.add_argument("--policy", help="YAML file of column rules that override detection")
     command.add_argument("--passes", choices=[p.value for p in Passes], default=Passes.BOTH.value)
+    command.add_argument(
+        "--all-columns-as-text",
+        action="store_true",
+        help="run the second pass on every string column, not only on text columns",
+    )
     command.add_argument("--spacy-model", help="an installed spaCy pipeline to recognize names by")

@@ -1,6 +1,6 @@
 """What every anonymization job needs to know."""
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from enum import Enum
 from functools import cached_property
 
@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from understudy.functions.patterns import BASIC_RULES, EXTENDED_RULES
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.learning.pretrained import ModelLoader, ModelSpanFinder, detect_plan_with_model
+from understudy.operators.cells import all_string_columns
 from understudy.operators.detection import detect_plan
 from understudy.operators.prose import SpanFinder, names_in_plan
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Plan
-from understudy.sources.database import Database
+from understudy.sources.database import TEXT, Database
 from understudy.sources.lexicon import DEFAULT_LOCALE, Lexicon
 from understudy.sources.workspace import Scratch
 
@@ -49,6 +50,8 @@ class Settings:
         passes: which passes to run.
         extended_patterns: whether prose is also searched for accented mailboxes, card numbers,
             IP addresses and foreign phone layouts.
+        all_columns_as_text: whether the second pass covers every string column, so that it also
+            catches a phone among addresses or a name in a subject line.
         entity_model: a pretrained model that casts the name votes and finds further names.
     """
 
@@ -59,6 +62,7 @@ class Settings:
     policy: Policy = field(default_factory=Policy)
     passes: Passes = Passes.BOTH
     extended_patterns: bool = False
+    all_columns_as_text: bool = False
     entity_model: ModelLoader | None = None
 
     @cached_property
@@ -75,6 +79,7 @@ class Settings:
             "policy": sorted([*key, how.label] for key, how in self.policy.rules.items()),
             "choice of passes": self.passes.value,
             "choice of patterns": self.extended_patterns,
+            "choice of text columns": self.all_columns_as_text,
             "use of an entity model": self.entity_model is not None,
         }
 
@@ -88,6 +93,9 @@ class Settings:
     def plan(self, database: Database) -> Plan:
         """Classify a database and lay the policy over the result."""
         self.policy.check(database.tables)
+        if self.all_columns_as_text:
+            columns = all_string_columns(database.tables).items()
+            database = replace(database, declared={(t, c): TEXT for t, cs in columns for c in cs})
         if self.entity_model is None:
             return self.policy.apply(detect_plan(database, self.lexicon, self.rules))
         return self.policy.apply(detect_plan_with_model(database, self.entity_model, self.rules))

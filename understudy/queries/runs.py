@@ -17,6 +17,8 @@ from understudy.operators.frames import small_frame, summarize
 from understudy.plans.policy import Policy
 from understudy.queries.helpdesk import PEOPLE_ON_FILE, HelpDesk
 
+_CHANGED_CELL = [*COLUMN_KEY, "id", "n_spans", "masked", "new_value"]
+
 
 def anonymize_database(spark: SparkSession, folder: str) -> DataFrame:
     """Both passes, with no configuration; returns each treated cell, masked and as written."""
@@ -46,8 +48,17 @@ def anonymize_structured(spark: SparkSession, folder: str) -> DataFrame:
 def anonymize_free_text(spark: SparkSession, folder: str) -> DataFrame:
     """The second pass alone; returns each TEXT cell in which something was replaced."""
     run = HelpDesk(spark, folder).run(keep_review=True, passes=Passes.FREE_TEXT)
-    changed = run.review().where("n_spans > 0")
-    return changed.select(*COLUMN_KEY, "id", "n_spans", "masked", "new_value")
+    return run.review().where("n_spans > 0").select(*_CHANGED_CELL)
+
+
+def anonymize_database_thorough(spark: SparkSession, folder: str) -> DataFrame:
+    """A run that leaves as little as it can: every string column, by the extended patterns.
+
+    It also replaces harmless titles and places. Returns each cell in which something was replaced.
+    """
+    data = HelpDesk(spark, folder)
+    run = data.run(keep_review=True, extended_patterns=True, all_columns_as_text=True)
+    return run.review().where("n_spans > 0").select(*_CHANGED_CELL)
 
 
 def apply_policy(spark: SparkSession, folder: str) -> DataFrame:
