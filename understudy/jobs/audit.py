@@ -27,7 +27,7 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
         cells = planned_cells(
             source.tables, settings.passes.part_of(plan), key, all_string_columns(source.tables)
         )
-        rewritten = settings.anonymizer(source, plan, scratch).cells(cells, key)
+        rewritten = settings.anonymizer(source, plan).cells(cells, key)
         segmented = audits.stage_segments(rewritten, key, scratch)
         leaks = store(audits.leaks(segmented, key, scratch), f"{folder.path}/leaks")
         collisions = audits.collisions(reports.mapping(segmented, settings.pseudonyms)).collect()

@@ -35,11 +35,11 @@ def anonymize_namespace(
     plan = settings.plan(database)
     to_do = settings.passes.part_of(plan)
     with Scratch(spark) as scratch:
-        anonymizer = settings.anonymizer(database, plan, scratch)
+        anonymizers = settings.anonymizer(database, plan).per_table(database, to_do, scratch)
         written = for_each(
             spark,
             database.tables,
-            lambda name: _copy(database, name, to_do.for_table(name), anonymizer, target),
+            lambda name: _copy(database, name, to_do.for_table(name), anonymizers[name], target),
         )
     return small_frame(
         spark,

@@ -57,7 +57,7 @@ def detect_and_anonymize_csv(
         database = Database({name: table})
         plan = settings.plan(database)
         treatments = settings.passes.part_of(plan).for_table(name)
-        anonymizer = settings.anonymizer(database, plan, scratch)
+        anonymizer = settings.anonymizer(database, plan)
         write_csv(anonymizer.table(table, treatments, schema.names[:1]), target)
     return treatments
 

@@ -16,7 +16,6 @@ picked up. The target appears with a single rename.
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -167,9 +166,11 @@ class DatabaseRun:
         self._files.write_json(f"{self.state}/attempts/{attempt}.json", {"tables": pending})
         work = OwnFolder(self._spark, f"{self.state}/output/{attempt}", "work")
         self._work_folders.append(work)
+        anonymizer = self._settings.anonymizer(self._database, self.plan)
+        to_do = self._settings.passes.part_of(self.plan).only(pending)
         with Scratch(self._spark) as scratch:
-            anonymizer = self._settings.anonymizer(self._database, self.plan, scratch)
-            for_each(self._spark, pending, partial(self._finish, attempt, anonymizer, work))
+            ready = anonymizer.per_table(self._database, to_do, scratch)
+            for_each(self._spark, pending, lambda it: self._finish(it, ready[it], attempt, work))
 
     def publish(self) -> RunResult:
         """Report on the run and make all tables appear in the target at once."""
@@ -210,7 +211,7 @@ class DatabaseRun:
         treatments = self._settings.passes.part_of(self.plan).for_table(name)
         return WorkTable(self._database, name, treatments, path)
 
-    def _finish(self, attempt: int, anonymizer: Anonymizer, folder: OwnFolder, name: str) -> None:
+    def _finish(self, name: str, anonymizer: Anonymizer, attempt: int, folder: OwnFolder) -> None:
         work = self._work_table(name, f"{folder.path}/{name}")
         counts = work.write(anonymizer, *self._keep)
         preview = work.rows().selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)

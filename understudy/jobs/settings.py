@@ -18,7 +18,6 @@ from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Plan
 from understudy.sources.database import TEXT, Database
 from understudy.sources.lexicon import DEFAULT_LOCALE, Lexicon
-from understudy.sources.workspace import Scratch
 
 SECRET_VARIABLE = "UNDERSTUDY_SECRET"
 
@@ -100,11 +99,11 @@ class Settings:
             return self.policy.apply(detect_plan(database, self.lexicon, self.rules))
         return self.policy.apply(detect_plan_with_model(database, self.entity_model, self.rules))
 
-    def anonymizer(self, database: Database, plan: Plan, scratch: Scratch) -> Anonymizer:
-        """An anonymizer for all tables of a run; the known names are gathered once."""
+    def anonymizer(self, database: Database, plan: Plan) -> Anonymizer:
+        """An anonymizer that knows the names in all the name columns of a database."""
         if not self.passes.part_of(plan).columns(lambda how: how.is_text):
             return self.anonymizer_knowing(None)
-        return self.anonymizer_knowing(scratch.stage(names_in_plan(database.tables, plan)))
+        return self.anonymizer_knowing(names_in_plan(database.tables, plan))
 
     def anonymizer_knowing(self, known_names: DataFrame | None) -> Anonymizer:
         """An anonymizer that also looks for the given names in prose."""

@@ -1,6 +1,7 @@
 """Find and replace personal data inside prose."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,11 @@ def names_in_plan(tables: Tables, plan: Plan) -> DataFrame:
     return names_on_file(melt(tables, plan.columns(lambda how: how.pii_type == NAME)))
 
 
+def keyed_texts(rows: DataFrame, text: Sql, row_key: Sequence[str]) -> DataFrame:
+    """Each row's ``text``, under a key by which the names found in it get back to the row."""
+    return rows.selectExpr(_text_key(text, row_key), f"{text} AS text")
+
+
 class SpanFinder:
     """Cuts texts into segments: by some rules, then by known names, then by further rules.
 
@@ -45,12 +51,25 @@ class SpanFinder:
         before: Sequence[SpanRule] = BASIC_RULES,
         after: Sequence[SpanRule] = (NEW_NAMES,),
     ):
-        self._index = None
+        self._index = self._mentions = None
         self.rules = [*before, *after]
         if known_names is not None:
             self._index = PhraseIndex(known_names.selectExpr("name AS phrase"), LETTER)
             self.rules.insert(len(before), KNOWN_NAMES)
 
+    def mentions(self, texts: DataFrame) -> DataFrame:
+        """Those ``keyed_texts`` that hold known names, with these in place of the text."""
+        hits = self._index.search(spread(texts))
+        place = [name for name in texts.columns if name != "text"]
+        # Sorted, so that a task that is run again deals its rows to the same partitions.
+        return summarize(hits, place, _known_names="sort_array(collect_set(phrase))")
+
+    def with_mentions(self, mentions: DataFrame) -> "SpanFinder":
+        """A finder that searches no more, for rows whose ``mentions`` were found beforehand."""
+        finder = copy(self)
+        finder._mentions = mentions
+        return finder
+
     def prepare(self, rows: DataFrame, text: Sql, row_key: Sequence[str] = ()) -> DataFrame:
         """Give each row the few known names that ``text`` holds, which ``rules`` then refer to.
 
@@ -59,11 +78,11 @@ class SpanFinder:
         """
         if self._index is None:
             return spread(rows)
-        row = f"xxhash64({', '.join([text, *map(quoted, row_key)])}) AS _row"
-        hits = self._index.search(spread(rows.selectExpr(row, f"{text} AS text")))
-        # Sorted, so that a task that is run again deals its rows to the same partitions.
-        names = summarize(hits, ["_row"], _known_names="sort_array(collect_set(phrase))")
-        joined = lookup_join(rows.selectExpr("*", row), names, ["_row"], "left")
+        mentions = self._mentions
+        if mentions is None:
+            mentions = self.mentions(keyed_texts(rows, text, row_key))
+        keyed = rows.selectExpr("*", _text_key(text, row_key))
+        joined = lookup_join(keyed, mentions, ["_row"], "left")
         return spread(joined.drop("_row"), source=rows)
 
     def find(self, rows: DataFrame, text: str, row_key: Sequence[str] = ()) -> DataFrame:
@@ -103,3 +122,7 @@ def keep_listed_persons(candidates: Sql, lexicon: Lexicon) -> Sql:
     is_spared = f"_part.pii_type <=> '{NAME}' AND NOT {lexicon.has_given_name('_part.original')}"
     judged = f"IF({is_spared}, {segments.stretch('_part.original')}, _part)"
     return f"transform({candidates}, _part -> {judged})"
+
+
+def _text_key(text: Sql, row_key: Sequence[str]) -> Sql:
+    return f"xxhash64({', '.join([text, *map(quoted, row_key)])}) AS _row"

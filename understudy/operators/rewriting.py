@@ -5,6 +5,7 @@ first has left alone.
 """
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,11 @@ from understudy.functions import routing, segments
 from understudy.functions.expressions import Sql, let, named, quoted
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.values import ROW_TYPE, PiiType
-from understudy.operators.frames import spread
-from understudy.operators.prose import SpanFinder
-from understudy.plans.treatments import Treatment, Treatments
+from understudy.operators.frames import spread, union_all
+from understudy.operators.prose import SpanFinder, keyed_texts
+from understudy.plans.treatments import Plan, Treatment, Treatments
+from understudy.sources.database import Database
+from understudy.sources.workspace import Scratch
 
 
 def trace(name: str, part: str) -> Sql:
@@ -46,6 +49,27 @@ class Anonymizer:
         self.finder = finder or SpanFinder()
         self._second_pass = second_pass
 
+    def per_table(self, database: Database, plan: Plan, scratch: Scratch) -> dict[str, Self]:
+        """An anonymizer for each table under ``plan``, after one search of all their prose.
+
+        However many tables there are, the known names are shuffled once. And since what was found
+        is stored, a table with few mentions gets them by broadcast and is not shuffled at all.
+        """
+        texts = {
+            name: keyed_texts(table, prose, database.row_key(name))
+            for name, table in database.tables.items()
+            if (prose := _all_prose(plan.for_table(name)))
+        }
+        anonymizers = dict.fromkeys(database.tables, self)
+        if texts:
+            numbered = (t.selectExpr("*", f"{i} AS _table") for i, t in enumerate(texts.values()))
+            found = self.finder.mentions(union_all(numbered))
+            parts = scratch.stage_parts(found, "_table", len(texts))
+            for name, mentions in zip(texts, parts, strict=True):
+                finder = self.finder.with_mentions(mentions)
+                anonymizers[name] = Anonymizer(self.pseudonyms, finder, self._second_pass)
+        return anonymizers
+
     def table(
         self,
         table: DataFrame,
@@ -72,10 +96,8 @@ class Anonymizer:
         """
         if not treatments:
             return table
-        if texts := ", ".join(quoted(name) for name, how in treatments.items() if how.is_text):
-            rows = self.finder.prepare(table, f"concat_ws('\\n', {texts})", row_key)
-        else:
-            rows = spread(table)
+        prose = _all_prose(treatments)
+        rows = self.finder.prepare(table, prose, row_key) if prose else spread(table)
         traces = {name: self._trace(name, how) for name, how in treatments.items()}
         for part in ("route", "segments", "written"):
             rows = rows.selectExpr("*", *(f"{traces[c][part]} AS {trace(c, part)}" for c in traces))
@@ -129,3 +151,9 @@ class Anonymizer:
         if not is_text:
             return routing.value_segments(value, pii_type, route)
         return routing.text_segments(value, pii_type, route, self.finder.rules, self._second_pass)
+
+
+def _all_prose(treatments: Treatments) -> Sql | None:
+    """A row's TEXT cells as one text, a line each; None if no column is TEXT."""
+    texts = ", ".join(quoted(name) for name, how in treatments.items() if how.is_text)
+    return f"concat_ws('\\n', {texts})" if texts else None

@@ -1,6 +1,6 @@
 """The plan of a run: how each column is treated. It holds no values and can be saved."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
@@ -93,6 +93,10 @@ class Plan:
                 found.setdefault(table, []).append(column)
         return found
 
+    def only(self, tables: Container[str]) -> "Plan":
+        """The part of the plan for some of the tables."""
+        return Plan(entry for entry in self if entry[0] in tables)
+
     def classified(self) -> "Plan":
         """The part of the plan that the first pass carries out."""
         return Plan(entry for entry in self if entry[2].pii_type)

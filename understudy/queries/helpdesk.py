@@ -13,7 +13,7 @@ from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.database import RunResult, anonymize_database
 from understudy.jobs.settings import SECRET_VARIABLE, Settings
 from understudy.operators.cells import Columns, melt, planned_cells
-from understudy.operators.prose import SpanFinder, names_in_plan, names_on_file
+from understudy.operators.prose import SpanFinder, names_on_file
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, Plan
 from understudy.sources.database import Database, declared_types
@@ -121,7 +121,8 @@ class HelpDesk(ParquetFolder):
     @cached_property
     def run_anonymizer(self) -> Anonymizer:
         """Rewrites tables as a whole run does, knowing the names in all name columns."""
-        return self.settings.anonymizer_knowing(names_in_plan(self.database_tables, self.plan))
+        settings, database = self._settings_and_database()
+        return settings.anonymizer(database, self.plan)
 
     def cells(self, columns: Columns, keep: Sequence[str] = ()) -> DataFrame:
         """The non-null cells of some columns."""
@@ -135,8 +136,9 @@ class HelpDesk(ParquetFolder):
         self, keep: Sequence[str] = (), columns: Columns | None = None
     ) -> DataFrame:
         """The database's cells as a whole run would rewrite them; nothing is written."""
-        cells = planned_cells(self.database_tables, self.plan, [*KEY, *keep], columns)
-        return self.run_anonymizer.cells(cells, KEY)
+        return self.run_anonymizer.cells(
+            planned_cells(self.database_tables, self.plan, [*KEY, *keep], columns), KEY
+        )
 
     def run(self, keep_review: bool = False, **settings: object) -> RunResult:
         """Anonymize the database into a new folder; ``settings`` override the default ones."""

@@ -55,6 +55,15 @@ class Scratch:
         rows.write.parquet(path := self.new_path())
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def stage_parts(self, rows: DataFrame, number: str, n_parts: int) -> list[DataFrame]:
+        """Like ``stage``, as one table for each value from 0 of the column ``number``."""
+        rows.write.partitionBy(number).parquet(path := self.new_path())
+        folders = [f"{path}/{number}={i}" for i in range(n_parts)]
+        for folder in folders:
+            self._folder.make_folder(folder)
+        schema = rows.drop(number).schema
+        return [self._spark.read.schema(schema).parquet(folder) for folder in folders]
+
     def stage_measured(self, rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
         """Like ``stage``, also computing an aggregate of the rows as they are written."""
         written = Observation()
