@@ -97,6 +97,14 @@ def test_a_database_without_personal_data_is_copied(shop, settings, tmp_path):
     assert result.mapping().isEmpty()
 
 
+def test_table_names_need_not_be_valid_file_names(shop, settings, unbroken, tmp_path):
+    names = {"_migrations": "stock", "../a:b[1]": "users"}
+    renamed = Database({new: shop.tables[old] for new, old in names.items()})
+    result = anonymize_database(renamed, str(tmp_path / "out"), settings)
+    assert contents(result) == {new: contents(unbroken)[old] for new, old in names.items()}
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["out", "out.run"]
+
+
 def test_an_existing_folder_is_never_replaced(shop, settings, tmp_path):
     with pytest.raises(FileExistsError):
         anonymize_database(shop, str(tmp_path), settings)

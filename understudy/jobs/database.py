@@ -36,7 +36,7 @@ from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database
 from understudy.sources.files import Files, OwnFolder
-from understudy.sources.parquet import SUFFIX, ParquetFolder
+from understudy.sources.parquet import ParquetFolder, file_stem
 from understudy.sources.workspace import Scratch
 
 log = logging.getLogger(__name__)
@@ -149,10 +149,10 @@ class DatabaseRun:
 
     def finished(self) -> dict[str, FinishedTable]:
         """The tables that this attempt or an earlier one has finished."""
-        folder = f"{self.state}/finished"
         return {
-            entry.removesuffix(".json"): FinishedTable(**self._files.read_json(f"{folder}/{entry}"))
-            for entry in self._files.names(folder)
+            name: FinishedTable(**self._files.read_json(record))
+            for name in sorted(self._database.tables)
+            if self._files.exists(record := self._record_path(name))
         }
 
     def process(self, tables: Iterable[str] | None = None) -> None:
@@ -183,11 +183,11 @@ class DatabaseRun:
         if not self._files.exists(report_path):
             self._files.write_json(report_path, _report(self._database, finished, work))
         if not self._files.exists(self.target):
+            release = ParquetFolder(self._spark, f"{self.state}/release")
             for name, table in finished.items():
-                released = f"{self.state}/release/{name}{SUFFIX}"
-                if not self._files.exists(released):
-                    self._files.publish(table.rows, released)
-            self._files.publish(f"{self.state}/release", self.target)
+                if not self._files.exists(release.path(name)):
+                    self._files.publish(table.rows, release.path(name))
+            self._files.publish(release.folder, self.target)
             log.info("published %s; the report is in %s", self.target, report_path)
         while self._work_folders and not any(self._keep):
             self._work_folders.pop().remove()
@@ -207,17 +207,20 @@ class DatabaseRun:
             self._settings.plan(self._database).save(self._spark, path)
         return Plan.load(self._spark, path)
 
+    def _record_path(self, name: str) -> str:
+        return f"{self.state}/finished/{file_stem(name)}.json"
+
     def _work_table(self, name: str, path: str) -> WorkTable:
         treatments = self._settings.passes.part_of(self.plan).for_table(name)
         return WorkTable(self._database, name, treatments, path)
 
     def _finish(self, name: str, anonymizer: Anonymizer, attempt: int, folder: OwnFolder) -> None:
-        work = self._work_table(name, f"{folder.path}/{name}")
+        work = self._work_table(name, f"{folder.path}/{file_stem(name)}")
         counts = work.write(anonymizer, *self._keep)
         preview = work.rows().selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)
         rows = work.path
         if work.treatments:
-            rows = f"{self.state}/output/{attempt}/rows/{name}"
+            rows = f"{self.state}/output/{attempt}/rows/{file_stem(name)}"
             work.rows().write.parquet(rows)
         record = FinishedTable(
             **asdict(counts),
@@ -226,7 +229,7 @@ class DatabaseRun:
             rows=rows,
             work=work.path,
         )
-        self._files.write_json(f"{self.state}/finished/{name}.json", asdict(record))
+        self._files.write_json(self._record_path(name), asdict(record))
         log.info("finished %s: %s", name, counts.columns)
 
 

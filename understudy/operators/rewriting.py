@@ -14,7 +14,7 @@ from understudy.functions.expressions import Sql, let, named, quoted
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.values import ROW_TYPE, PiiType
 from understudy.operators.frames import spread, union_all
-from understudy.operators.prose import SpanFinder, keyed_texts
+from understudy.operators.prose import KNOWN_NAMES, SpanFinder, keyed_texts
 from understudy.plans.treatments import Plan, Treatment, Treatments
 from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch
@@ -61,7 +61,7 @@ class Anonymizer:
             if (prose := _all_prose(plan.for_table(name)))
         }
         anonymizers = dict.fromkeys(database.tables, self)
-        if texts:
+        if texts and KNOWN_NAMES in self.finder.rules:
             numbered = (t.selectExpr("*", f"{i} AS _table") for i, t in enumerate(texts.values()))
             found = self.finder.mentions(union_all(numbered))
             parts = scratch.stage_parts(found, "_table", len(texts))

@@ -1,5 +1,6 @@
 """A folder in which each table is a Parquet file or folder called ``<table>.parquet``."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,14 @@ SUFFIX = ".parquet"
 CATALOG_TABLE = "column_catalog"
 LEXICON_TABLE = "name_lexicon"
 
+# What would make Spark skip a file, or read its name as a path or a glob.
+_UNSAFE_IN_FILE_NAME = re.compile(r"^[_.]|[/\\:*?\[\]{}]")
+
+
+def file_stem(table: str) -> str:
+    """A table's name as it stands in file names."""
+    return _UNSAFE_IN_FILE_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", table)
+
 
 class ParquetFolder:
     """Reads the tables of one folder, each at most once per instance."""
@@ -24,7 +33,7 @@ class ParquetFolder:
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
-        return f"{self.folder}/{name}{SUFFIX}"
+        return f"{self.folder}/{file_stem(name)}{SUFFIX}"
 
     def names(self) -> list[str]:
         """The names of all stored tables."""
