@@ -72,6 +72,14 @@ def test_a_sql_database_is_copied_or_updated_alike(spark, run, sql, tmp_path, mo
     assert_same_rows(sql.read("memos", "id"), expected)
 
 
+def test_a_namespace_gets_a_twin(spark, run):
+    spark.sql("CREATE NAMESPACE desk")
+    rows = frame(spark, "name string, memo string", ("rui da paz", "ask rui da paz"))
+    rows.write.saveAsTable("desk.users")
+    assert "users" in run("catalog", source="desk", target="safe_desk", text_column="users.memo")
+    assert_same_rows(spark.table("safe_desk.users"), [(NAME, f"ask {NAME}")])
+
+
 def test_json_exports_become_one_folder_per_collection(spark, run, tmp_path):
     source, target = tmp_path / "dump", tmp_path / "out"
     source.mkdir()

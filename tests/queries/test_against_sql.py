@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from tests.support.samples import assert_same_rows
-from understudy.queries import audits, columns, detection, discovery, sql
+from understudy.queries import audits, columns, detection, discovery, people, sql
 
 QUERIES = [
     discovery.list_tables,
@@ -15,6 +15,12 @@ QUERIES = [
     detection.column_keyword_match,
     detection.name_shape_filter,
     detection.person_entity_vote,
+    detection.detect_email_columns,
+    detection.detect_phone_columns,
+    detection.detect_name_columns,
+    discovery.column_value_overlap,
+    people.link_person_records,
+    people.match_misspelled_names,
     columns.normalize_emails,
     audits.join_preservation_audit,
     audits.frequency_linkage_risk,

@@ -59,7 +59,8 @@ def _cut_offs(values: DataFrame, size: int) -> DataFrame:
 
     The digests are dealt into a fixed number of buckets, whose minima are distinct and are found
     map-side. The ``size``-th lowest minimum is such a bound. Any part of the values gives one too,
-    only looser, so a cheap hash picks a sixteenth of them to spend a SHA-256 on here.
+    only looser, so a cheap hash picks a sixteenth of them to spend a SHA-256 on here. All values
+    are then held against the bound, so the sample is exact.
     """
     numbered = values.where("xxhash64(value) & 15 = 0").selectExpr(
         *COLUMN_KEY, f"bigint(conv(left({_DIGEST}, {_DIGITS}), 16, 10)) AS number"

@@ -1,8 +1,13 @@
-"""DuckDB SQL that states what some queries return, over the tables as views. Tests compare both."""
+"""DuckDB SQL that states what some queries return, over the tables as views. Tests compare both.
 
+``{{name}}`` in a statement stands for the subquery or expression in ``parts/name.sql``.
+"""
+
+import re
 from importlib.resources import files
 
 
 def statement(name: str) -> str:
     """The SQL for the query called ``name``."""
-    return files(__package__).joinpath(f"{name}.sql").read_text("utf-8")
+    text = files(__package__).joinpath(f"{name}.sql").read_text("utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{statement(f'parts/{part[1]}')})", text)

@@ -1,13 +1,2 @@
-SELECT table_schema, table_name, column_name,
-       regexp_matches(lower(column_name), 'correio|correo|mail') AS email_hit,
-       regexp_matches(lower(column_name),
-           'cell|celular|fone|mobile|movel|movil|number|numero|phone|tel|whatsapp') AS phone_hit,
-       regexp_matches(lower(column_name),
-           'approver|aprovador|assigned|author|autor|client|contact|contato|creator|criador|'
-           || 'customer|name|nombre|nome|owner|person|pessoa|proprietario|reviewer|revisor|user|'
-           || 'usuario') AS name_hit,
-       regexp_matches(lower(column_name),
-           'amount|assunto|content|conteudo|data|date|descricao|description|email|id|item|nota|'
-           || 'note|observacao|observacoes|observation|phone|preco|price|product|produto|project|'
-           || 'projeto|quantia|subject|telefone|text|title|titulo|valor|value') AS veto_hit
+SELECT table_schema, table_name, column_name, unnest({{keyword_flags}})
 FROM column_catalog

@@ -1,28 +1,6 @@
-WITH cells AS (
-    SELECT 'support_tickets' AS table_name, column_name, value FROM support_tickets
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (id, created_at)))
-    UNION ALL
-    SELECT 'contacts' AS table_name, column_name, value FROM contacts
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (id, created_at)))
-    UNION ALL
-    SELECT 'employees' AS table_name, column_name, value FROM employees
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (id, created_at)))
-    UNION ALL
-    SELECT 'projects' AS table_name, column_name, value FROM projects
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (id, created_at)))
-    UNION ALL
-    SELECT 'reviews' AS table_name, column_name, value FROM reviews
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (id, rating, created_at)))
-    UNION ALL
-    SELECT 'legacy_records' AS table_name, column_name, value FROM legacy_records
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (id, order_number, created_at)))
-), persons AS (
-    SELECT value
-    FROM (SELECT value, unnest(regexp_extract_all(value, '\pL+')) AS word FROM cells)
-    WHERE length(value) <= 150 AND word IN (SELECT word FROM name_lexicon WHERE kind = 'given')
-)
 SELECT table_name, column_name,
-       count(DISTINCT value) AS n_values,
-       count(DISTINCT value) FILTER (value IN (SELECT value FROM persons)) AS person_values
-FROM cells
+       count(sample_rank) AS n_values,
+       count(*) FILTER (mentions_person) AS person_values
+FROM (SELECT DISTINCT table_name, column_name FROM {{string_cells}})
+LEFT JOIN {{votes}} USING (table_name, column_name)
 GROUP BY table_name, column_name

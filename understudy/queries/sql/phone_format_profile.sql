@@ -3,8 +3,7 @@ WITH cells(table_name, column_name, value) AS (
     UNION ALL SELECT 'legacy_records', 'field3', field3 FROM legacy_records
     UNION ALL SELECT 'legacy_records', 'whatsapp', whatsapp FROM legacy_records
 ), trimmed AS (
-    SELECT *, regexp_replace(value, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS phone
-    FROM cells WHERE value IS NOT NULL
+    SELECT *, {{trimmed_value}} AS phone FROM cells WHERE value IS NOT NULL
 )
 SELECT table_name, column_name,
        len(regexp_extract_all(phone, '\p{Nd}'))::INT AS n_digits,
