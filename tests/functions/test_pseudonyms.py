@@ -55,6 +55,15 @@ def test_pseudonyms_have_the_form_of_their_type(spark, pseudonyms):
         assert re.sub("[0-9]", "9", new) == re.sub(r"\d", "9", old)
 
 
+def test_names_can_be_kept_short(spark):
+    (name,) = replace(spark, Pseudonymizer(SECRET, LEXICON.name_words(length=2)), "name", ["x"])
+    given, family = name.split(" ")
+    assert given in LEXICON.words("given")
+    assert family in LEXICON.words("family")
+    with pytest.raises(ValueError, match="2 to 16"):
+        LEXICON.name_words(length=1)
+
+
 def test_a_name_is_never_its_own_pseudonym(spark):
     only_one = Pseudonymizer(SECRET, NameWords(("Ana",), ("Paz",)))
     (drawn,) = replace(spark, only_one, "name", ["anybody"])

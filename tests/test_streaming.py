@@ -61,6 +61,15 @@ def test_feed_has_every_change_once(spark, pseudonyms, deliver):
     assert_same_rows(result, anonymizer.table(frame(spark, FEED, *CHANGES.values()), TREATMENTS))
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    frame(spark, FEED, CHANGES[1], *[CHANGES[2]] * 30_000).write.parquet(str(tmp_path / "in"))
+    feed = first_deliveries(spark.readStream.schema(FEED).parquet(str(tmp_path / "in")))
+    query = feed.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.sink.numOutputRows == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 300
+
+
 def test_a_watermark_lets_old_ids_be_forgotten(spark, tmp_path):
     frame(spark, FEED, *CHANGES.values(), CHANGES[5]).write.parquet(str(tmp_path / "in"))
     feed = spark.readStream.schema(FEED).parquet(str(tmp_path / "in"))

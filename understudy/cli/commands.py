@@ -148,6 +148,7 @@ def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
         secret=arguments.secret,
         lexicon=_lexicon(spark, arguments),
         locale=arguments.locale,
+        name_length=arguments.name_length,
         rules=_rules(arguments),
         policy=Policy.load(spark, arguments.policy) if arguments.policy else Policy(),
         passes=Passes(arguments.passes),

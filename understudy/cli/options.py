@@ -104,6 +104,9 @@ def _rewriting_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--locale", default=DEFAULT_LOCALE, help="locale of invented names (default: %(default)s)"
     )
+    command.add_argument(
+        "--name-length", type=int, help="words per invented name (default: enough not to collide)"
+    )
     command.add_argument(
         "--extended-patterns",
         action="store_true",

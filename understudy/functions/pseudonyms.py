@@ -16,7 +16,7 @@ from understudy.functions.values import PiiType, TypeIn, by_type, canonical, is_
 
 # With this many possible names, under one in 1,000 of a billion originals shares its pseudonym.
 _NAME_SPACE = 10**12
-_MOST_NAME_WORDS = 16
+_NAME_LENGTHS = range(2, 17)
 
 _SHA256_BLOCK = 64
 _FEISTEL_STEPS = 10
@@ -26,18 +26,25 @@ _SEGMENT_TYPE = TypeIn("_part.pii_type")
 
 @dataclass(frozen=True)
 class NameWords:
-    """The words that invented names are made of; none contains white space."""
+    """The words that invented names are made of; none contains white space.
+
+    A name has as many words as it takes to make collisions rare. A fixed ``length`` gives shorter
+    names, which more people share.
+    """
 
     given: tuple[str, ...]
     family: tuple[str, ...]
+    length: int | None = None
 
     def __post_init__(self) -> None:
         if not self.given or not self.family:
             raise ValueError("inventing names takes at least one given and one family name")
+        if self.length not in (None, *_NAME_LENGTHS):
+            raise ValueError(f"a name has {_NAME_LENGTHS[0]} to {_NAME_LENGTHS[-1]} words")
 
     def layout(self) -> tuple[int, int]:
-        """How many given and family names an invented name needs to make collisions rare."""
-        for n_words in range(2, _MOST_NAME_WORDS + 1):
+        """How many given and how many family names an invented name has."""
+        for n_words in [self.length] if self.length else _NAME_LENGTHS:
             n_given, n_family = n_words // 2, n_words - n_words // 2
             if len(self.given) ** n_given * len(self.family) ** n_family >= _NAME_SPACE:
                 break

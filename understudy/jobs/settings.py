@@ -52,6 +52,7 @@ class Settings:
         all_columns_as_text: whether the second pass covers every string column, so that it also
             catches a phone among addresses or a name in a subject line.
         entity_model: a pretrained model that casts the name votes and finds further names.
+        name_length: the words of an invented name; by default enough to make collisions rare.
     """
 
     secret: str = field(repr=False)
@@ -63,11 +64,12 @@ class Settings:
     extended_patterns: bool = False
     all_columns_as_text: bool = False
     entity_model: ModelLoader | None = None
+    name_length: int | None = None
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
         """The pseudonyms under this secret, lexicon and locale."""
-        return Pseudonymizer(self.secret, self.lexicon.name_words(self.locale))
+        return Pseudonymizer(self.secret, self.lexicon.name_words(self.locale, self.name_length))
 
     @property
     def identity(self) -> dict:

@@ -69,9 +69,9 @@ class Lexicon:
         }
         return tuple(sorted(listed))
 
-    def name_words(self, locale: str = DEFAULT_LOCALE) -> NameWords:
+    def name_words(self, locale: str = DEFAULT_LOCALE, length: int | None = None) -> NameWords:
         """The words to invent names from."""
-        return NameWords(self.words(GIVEN, locale), self.words(FAMILY, locale))
+        return NameWords(self.words(GIVEN, locale), self.words(FAMILY, locale), length)
 
     def has_given_name(self, value: Sql) -> Sql:
         """Whether one of the value's runs of letters is a given name; case and accents matter."""

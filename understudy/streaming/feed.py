@@ -5,8 +5,10 @@ may come in any order and more than once.
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,9 +29,17 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     Spark's state store keeps every id, so that no change is ever too late. Where lateness has a
     known bound, give ``feed`` a watermark, and the ids behind it are forgotten.
     """
+
+    # A stream is not combined before its shuffle, which would send a storm of copies to one task.
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch[CHANGE_ID], return_index=True)
+            yield batch.take(first_copies)
+
+    arrivals = feed.mapInArrow(thinned, feed.schema)
     if any("spark.watermarkDelayMs" in field.metadata for field in feed.schema):
-        return feed.dropDuplicatesWithinWatermark([CHANGE_ID])
-    return feed.dropDuplicates([CHANGE_ID])
+        return arrivals.dropDuplicatesWithinWatermark([CHANGE_ID])
+    return arrivals.dropDuplicates([CHANGE_ID])
 
 
 class OncePerChange(StreamJob):
