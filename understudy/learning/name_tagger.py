@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STAGE = "learned_name"
 
 _SLOTS = 1 << 16
+_FEWEST_PARTITIONS = 4
 # Weights are kept as whole thousandths, so that scores do not depend on the order of addition.
 _SCALE = 1000
 
@@ -61,7 +62,9 @@ class NameTagger:
             stored, n_tokens = scratch.stage_measured(tokens)
             if not n_tokens:
                 raise ValueError("there are no examples to learn from")
-            model = learner.fit(hashed.transform(stored))
+            # In every iteration each partition sends a whole gradient, so none should be tiny.
+            few = stored.coalesce(max(_FEWEST_PARTITIONS, n_tokens // _SLOTS))
+            model = learner.fit(hashed.transform(few))
         # Examples of one class only give an infinite intercept.
         intercept = max(-_SCALE, min(_SCALE, model.intercept))
         weights = (model.coefficients.toArray() * _SCALE).round().astype(int)

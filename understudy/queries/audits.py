@@ -56,7 +56,9 @@ def text_column_consistency(spark: SparkSession, folder: str) -> DataFrame:
     data = HelpDesk(spark, folder)
     requester = {"requester_nome": NAME, "requester_correio": EMAIL}
     treatments = {name: TICKET_TREATMENTS[name] for name in [*requester, "description"]}
-    traced = data.anonymizer.traced(data.keyed("support_tickets", *treatments), treatments, KEY)
+    tickets = data.keyed("support_tickets", *treatments)
+    mentioning = audits.mentioning_rows(tickets, "description", requester)
+    traced = data.anonymizer.traced(mentioning, treatments, KEY)
     return audits.mention_consistency(traced, KEY, "description", requester)
 
 
