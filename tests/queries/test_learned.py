@@ -75,7 +75,7 @@ def test_tagger_finds_held_out_names(spark, larger):
     bodies = {row["id"]: row["body"] for row in held_out}
     spans = learned.learn_name_tagger(spark, larger.folder).collect()
     assert all(text and bodies[key][start:end] == text for key, start, end, text in spans)
-    assert f1_score({span[:3] for span in spans}, marked_people(held_out)) >= 0.8
+    assert f1_score({span[:3] for span in spans}, marked_people(held_out)) >= 0.85
 
 
 def test_tagger_hides_authors_who_name_themselves(spark, larger):

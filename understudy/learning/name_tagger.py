@@ -5,6 +5,7 @@ name; a run of such tokens is a span. Spark ML trains it. Its hashed weights hav
 are applied to Arrow batches, so tagging shuffles nothing and also works on a stream.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ _SLOTS = 1 << 16
 _FEWEST_PARTITIONS = 4
 # Weights are kept as whole thousandths, so that scores do not depend on the order of addition.
 _SCALE = 1000
+# Leaving part of a name in clear counts as much as replacing this many other tokens.
+_COST_OF_A_MISS = 3
 
 _SEGMENT_FIELDS = ("stage", "pii_type", "original")
 
@@ -56,7 +59,7 @@ class NameTagger:
         )
         hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS)
         learner = LogisticRegression(
-            weightCol="count", family="binomial", regParam=1e-4, standardization=False, maxIter=40
+            weightCol="count", family="binomial", regParam=1e-5, standardization=False, maxIter=40
         )
         with Scratch(examples.sparkSession) as scratch:
             stored, n_tokens = scratch.stage_measured(tokens)
@@ -66,7 +69,7 @@ class NameTagger:
             few = stored.coalesce(max(_FEWEST_PARTITIONS, n_tokens // _SLOTS))
             model = learner.fit(hashed.transform(few))
         # Examples of one class only give an infinite intercept.
-        intercept = max(-_SCALE, min(_SCALE, model.intercept))
+        intercept = max(-_SCALE, min(_SCALE, model.intercept + math.log(_COST_OF_A_MISS)))
         weights = (model.coefficients.toArray() * _SCALE).round().astype(int)
         return cls(round(intercept * _SCALE), tuple(weights.tolist()))
 
@@ -102,7 +105,7 @@ def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         firsts = np.searchsorted(tokens.text_no, np.arange(len(batch) + 1))
         for text_no, marked in enumerate(batch["marked"].to_pylist()):
             own = slice(firsts[text_no], firsts[text_no + 1])
-            for start, end in (span.values() for span in marked):
+            for start, end in ((span["start_pos"], span["end_pos"]) for span in marked):
                 labels[own] |= (start <= tokens.start[own]) & (tokens.end[own] <= end)
         terms = np.column_stack(list(tokens.features())).view(np.int32)
         offsets = np.arange(len(terms) + 1, dtype=np.int32) * terms.shape[1]
