@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
             "spark.buffer.pageSize": "2m",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
