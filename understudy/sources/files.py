@@ -24,6 +24,11 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def uri(self, path: str) -> str:
+        """The absolute URI of ``path``, by which any machine can find it."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, location = self._locate(path)
