@@ -34,10 +34,11 @@ def noisy_examples(seed, n_rows):
 
 def test_ngrams_are_counted_within_each_text():
     counts = ngram_counts(pa.array(["Ab, ab!", None, "É😀é", "", "ab ab"]))
+    features, values = (np.split(x, counts.offsets[1:]) for x in (counts.features, counts.values))
     for row, padded in enumerate([" ab ab ", " ", " é😀é ", " ", " ab ab "]):
         grams = Counter(padded[i : i + n] for n in range(1, 5) for i in range(len(padded) - n + 1))
-        assert sorted(counts.take(np.array([row])).values) == sorted(grams.values())
-    assert (counts.take(np.array([0])).features == counts.take(np.array([4])).features).all()
+        assert sorted(values[row]) == sorted(grams.values())
+    assert (features[0] == features[4]).all()
 
 
 def test_the_l1_penalty_leaves_only_telling_features():

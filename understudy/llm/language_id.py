@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.llm.arrays import as_lists, as_structs, flat_bytes, flat_values, run_starts, slices
+from understudy.llm.arrays import as_structs, flat_bytes, flat_values, run_starts, slices
 from understudy.llm.frames import even_sample, with_text_fields
 from understudy.llm.logistic import Classifier, Ftrl, SparseRows
 
@@ -32,6 +32,11 @@ _SLICE_BYTES = 1 << 18
 # One in so many sampled texts of a language is kept back to calibrate the scores.
 _CALIBRATION_PERIOD = 5
 
+_FITTED = """
+    languages array<string>, columns array<int>, weights array<float>, bias array<float>,
+    temperature double
+"""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -60,7 +65,8 @@ def train_language_model(
 
     Document frequencies are counted over all rows. The classifier is fitted on at most
     ``sample_rows`` distinct whole texts, about equally many per language; raise that bound for many
-    languages. A fifth of them is kept back to calibrate the temperature.
+    languages. A fifth of them is kept back to calibrate the temperature. One task does the fitting,
+    and only the weights are collected.
 
     Rows without a language, or without a letter in their text, teach nothing. If none is left, the
     model knows no language.
@@ -69,24 +75,18 @@ def train_language_model(
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     idf = _inverse_document_frequencies(rows)
 
-    sample = with_text_fields(
-        even_sample(rows, "lang", "text", sample_rows),
-        _ngram_lists,
-        "features array<int>, counts array<float>",
-        _SLICE_BYTES,
-        _SLICE_ROWS,
-    )
-    sample = sample.drop("text").toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
-    features, offsets = flat_values(sample["features"])
-    examples = _tf_idf(SparseRows(features, flat_values(sample["counts"])[0], offsets), idf)
-    languages, firsts, labels = np.unique(
-        sample["lang"].to_numpy(), return_index=True, return_inverse=True
-    )
-
-    kept_back = (np.arange(len(labels)) - firsts[labels] + 1) % _CALIBRATION_PERIOD == 0
-    targets = np.eye(max(len(languages), 1))[labels[~kept_back]]
-    classifier = optimizer.fit(examples.take(~kept_back), targets, _N_FEATURES)
-    classifier = classifier.calibrated(examples.take(kept_back), labels[kept_back])
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := list(batches):
+            yield _fitted(pa.Table.from_batches(sample), idf, optimizer)
+
+    sample = even_sample(rows, "lang", "text", sample_rows)
+    fitted = sample.coalesce(1).mapInArrow(fit, _FITTED).toArrow()
+    if not len(fitted):
+        untaught = optimizer.fit(SparseRows.of_sets([]), np.empty((0, 1)), _N_FEATURES)
+        return LanguageModel((), idf, untaught)
+    languages, columns, weights, bias = (flat_values(lists)[0] for lists in fitted.columns[:-1])
+    temperature = fitted["temperature"][0].as_py()
+    classifier = Classifier(columns, weights.reshape(len(bias), -1), bias, temperature)
     return LanguageModel(tuple(languages), idf, classifier)
 
 
@@ -139,17 +139,35 @@ def ngram_counts(texts: pa.Array) -> SparseRows:
     firsts = np.flatnonzero(run_starts(keys))
     distinct = keys[firsts]
     return SparseRows(
-        (distinct & (_N_FEATURES - 1)).astype(np.int64),
+        (distinct & (_N_FEATURES - 1)).view(np.int32),
         np.diff(firsts, append=len(keys)).astype(np.float32),
         np.searchsorted(distinct, row_keys),
     )
 
 
-def _ngram_lists(texts: pa.Array) -> pa.StructArray:
-    counts = ngram_counts(texts)
-    return as_structs(
-        features=as_lists(counts.features.astype(np.int32), counts.offsets),
-        counts=as_lists(counts.values, counts.offsets),
+def _fitted(sample: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> pa.RecordBatch:
+    """The calibrated classifier of a sample, as one row of ``_FITTED``."""
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    languages, firsts, labels = np.unique(
+        sample["lang"].to_numpy(), return_index=True, return_inverse=True
+    )
+    kept_back = (np.arange(len(labels)) - firsts[labels] + 1) % _CALIBRATION_PERIOD == 0
+
+    def examples(chosen: np.ndarray) -> SparseRows:
+        parts = slices(sample["text"].filter(chosen).chunks, _SLICE_BYTES, _SLICE_ROWS)
+        return SparseRows.concatenated([_tf_idf(ngram_counts(texts), idf) for texts in parts])
+
+    targets = np.eye(len(languages))[labels[~kept_back]]
+    classifier = optimizer.fit(examples(~kept_back), targets, _N_FEATURES)
+    classifier = classifier.calibrated(examples(kept_back), labels[kept_back])
+    return pa.record_batch(
+        {
+            "languages": [languages],
+            "columns": [classifier.columns],
+            "weights": [classifier.weights.ravel()],
+            "bias": [classifier.bias],
+            "temperature": [classifier.temperature],
+        }
     )
 
 

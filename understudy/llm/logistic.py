@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from understudy.llm.arrays import offsets_of, owners_of, ranges
+from understudy.llm.arrays import offsets_of, owners_of
 
 _TEMPERATURES = np.geomspace(1 / 16, 16, 161)
 
@@ -24,15 +24,20 @@ class SparseRows:
         features = np.array([feature for row in rows for feature in row], np.int64)
         return cls(features, np.ones(len(features)), offsets_of([len(row) for row in rows]))
 
+    @classmethod
+    def concatenated(cls, parts: Sequence["SparseRows"]) -> "SparseRows":
+        """The rows of all parts."""
+        if not parts:
+            return cls.of_sets([])
+        return cls(
+            np.concatenate([part.features for part in parts]),
+            np.concatenate([part.values for part in parts]),
+            offsets_of(np.concatenate([np.diff(part.offsets) for part in parts])),
+        )
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        """The rows that an array of indices or a mask picks."""
-        lengths = np.diff(self.offsets)[rows]
-        picked = ranges(self.offsets[:-1][rows], lengths)
-        return SparseRows(self.features[picked], self.values[picked], offsets_of(lengths))
-
 
 @dataclass(frozen=True)
 class Classifier:
@@ -99,7 +104,9 @@ class Ftrl:
 
     def fit(self, rows: SparseRows, targets: np.ndarray, n_features: int) -> Classifier:
         """Learn ``targets``, which hold each row's probability of each class."""
-        seen, slots = np.unique(rows.features, return_inverse=True)
+        is_seen = np.zeros(n_features, bool)
+        is_seen[rows.features] = True
+        seen, slots = np.flatnonzero(is_seen), np.cumsum(is_seen) - 1
         bias_slot = len(seen)
         leaders = np.zeros((len(seen) + 1, targets.shape[1]))
         squares = np.zeros_like(leaders)
@@ -108,13 +115,15 @@ class Ftrl:
         for _ in range(max(self.epochs, self.least_updates // max(len(rows), 1))):
             for row in random.permutation(len(rows)):
                 own = slice(rows.offsets[row], rows.offsets[row + 1])
-                active, values = np.append(slots[own], bias_slot), np.append(rows.values[own], 1)
+                active = np.append(slots[rows.features[own]], bias_slot)
+                values = np.append(rows.values[own], 1)
                 leader, square = leaders.take(active, axis=0), squares.take(active, axis=0)
                 root = np.sqrt(square)
                 weights = self._weights(leader, root)
                 gradient = np.outer(values, _softmax(values @ weights) - targets[row])
                 squares[active] = square = square + gradient**2
-                leaders[active] = leader + gradient - (np.sqrt(square) - root) / self.alpha * weights
+                stiffening = (np.sqrt(square) - root) / self.alpha
+                leaders[active] = leader + gradient - stiffening * weights
 
         weights = self._weights(leaders, np.sqrt(squares)).astype(np.float32)
         kept = np.flatnonzero(weights[:bias_slot].any(axis=1))
