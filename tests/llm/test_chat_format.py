@@ -58,7 +58,7 @@ def test_any_turns_survive_the_round_trip(turns):
 
 def test_turns_are_found_in_an_unknown_template():
     def numbered(turns):
-        return "same" + "".join(f"#{i} same {text.strip()} same" for i, (_, text) in enumerate(turns))
+        return "same" + "".join(f"#{i} same {t.text.strip()} same" for i, t in enumerate(turns))
 
     rendering = render_incrementally(numbered, DIALOGUE)
     assert rendering.rewritten_at is None
@@ -83,7 +83,8 @@ def test_digests_match_the_input_however_conversations_are_cut(spark, segment_tu
 
     expected = Counter()
     for conv_id in {row[0] for row in rows}:
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id]
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = [(n is None, n or 0, role or "", text or "") for n, role, text in own]
         turns = [Turn(*row[2:]) for row in sorted(own)]
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")

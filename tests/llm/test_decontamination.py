@@ -36,7 +36,9 @@ def brute_force(text, items, window):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(-1, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(0, 3), max_size=200), st.lists(st.integers(-1, 5), min_size=1, max_size=4)
+)
 def test_index_finds_every_occurrence(symbols, phrase):
     text = [symbol + 1 for symbol in symbols] + [0]
     assert suffix_array(np.array(text)).tolist() == sorted(range(len(text)), key=lambda i: text[i:])

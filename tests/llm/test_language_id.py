@@ -67,7 +67,9 @@ def test_the_sample_is_bounded_even_and_free_of_copies(spark):
 
 
 def test_unseen_texts_are_identified_by_all_their_words(spark, language_model):
-    rows = [document(i, prose(-i, 8, lang), "wrong", lang) for i in range(1, 9) for lang in LANGUAGES]
+    rows = [
+        document(i, prose(-i, 8, lang), "wrong", lang) for i in range(1, 9) for lang in LANGUAGES
+    ]
     rows.append(document(99, f"{'thering ' * 3000}{prose(0, 3000, 'fr')}", "en", "fr"))
     for row in identify_languages(frame(spark, rows), language_model).collect():
         assert row.lang_pred == row.source and 0.65 < row.score <= 1

@@ -90,7 +90,8 @@ def test_sequences_hold_every_piece_whatever_the_partitioning(spark):
 
 def test_other_columns_are_carried_and_bad_lengths_refused(spark):
     placed = pack(frame(spark, [(1, 0, 3), (2, 0, 5)], PIECES), 8)
-    assert tuples(placed, "sequence_id", "offset", "rank") == {(0, 0, "extra"): 1, (0, 5, "extra"): 1}
+    places = tuples(placed, "sequence_id", "offset", "rank")
+    assert places == {(0, 0, "extra"): 1, (0, 5, "extra"): 1}
     assert pack(frame(spark, [], PIECES), 8).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
         pack(frame(spark, [(1, 0, 9), (2, 0, None)], PIECES), 8)

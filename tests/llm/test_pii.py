@@ -55,9 +55,12 @@ def base_spans(text):
     def n_digits(value):
         return len(re.findall("[0-9]", value))
 
+    def has_octets(value):
+        return max(map(int, value.split("."))) < 256
+
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
-        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: max(map(int, v.split("."))) < 256),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", has_octets),
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= n_digits(v) <= 19 and luhn(v)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= n_digits(v) <= 15),
     }
@@ -100,7 +103,8 @@ def test_reliabilities_are_recovered_without_labels():
     reliabilities = np.array([0.95, 0.8, 0.7, 0.55])
     truth = np.where(chance.random(20_000) < 0.3, 1, -1)
     votes = truth[:, None] * np.where(chance.random((20_000, 4)) < reliabilities, 1, -1)
-    votes, counts = np.unique(votes * (chance.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= chance.random(votes.shape) < 0.7
+    votes, counts = np.unique(votes, axis=0, return_counts=True)
     model = LabelModel.fit(np.zeros(len(votes), int), votes, counts, 1, np.full(4, 0.75))
     assert model.reliabilities == pytest.approx(reliabilities, abs=0.02)
     assert model.rates == pytest.approx([0.3], abs=0.02)
@@ -124,7 +128,8 @@ def test_base_spans_stay_even_if_nothing_was_learned(spark):
 
 
 def test_the_corpus_has_its_base_spans_and_its_secrets_found(spark, corpus):
-    texts = dict(spark.read.parquet(f"{corpus}/documents.parquet").select("doc_id", "text").collect())
+    documents = spark.read.parquet(f"{corpus}/documents.parquet")
+    texts = dict(documents.select("doc_id", "text").collect())
     found = queries.find_personal_data(spark, corpus).collect()
     assert len(found) == len(texts)
     for row in found:

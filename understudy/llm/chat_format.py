@@ -49,9 +49,9 @@ def format_conversations(
     - ``loss_spans``: the assistant's texts, without their markers.
     - ``rewritten_at``: the first turn at which the template changed earlier output, or null.
 
-    Turns go by number, with null last, and equal numbers by role and text. Repeated rows are repeated
-    turns. A null role or text is empty, and rows without a ``conv_id`` form one conversation. Other
-    columns are ignored, and an empty table gives an empty result.
+    Turns go by number, with null last, and equal numbers by role and text. Repeated rows are
+    repeated turns. A null role or text is empty, and rows without a ``conv_id`` form one
+    conversation. Other columns are ignored, and an empty table gives an empty result.
 
     Args:
         turns: has ``conv_id``, ``turn``, ``role`` and ``text``.

@@ -84,8 +84,8 @@ def render_incrementally(template: Template, turns: Sequence[Turn]) -> Rendering
     """Find the turns in the output of a template about which nothing is known.
 
     Each prefix of the turns is rendered. What it adds to the output before is its last turn's span.
-    Within that, the text is whatever changes when the turn is given another text, so nothing is ever
-    searched for, and a text that looks like a marker or like another turn does no harm.
+    Within that, the text is whatever changes when the turn is given another text, so nothing is
+    ever searched for, and a text that looks like a marker or like another turn does no harm.
 
     If some output does not continue the one before, the template rewrites history, and no prefix
     tells anything about the whole. Each text is then located by changing it in the whole

@@ -21,7 +21,7 @@ _OWN_COLUMNS = ("curve_index", "shard", "slot")
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The position on the curve of each column of coordinates below ``2 ** bits`` (Skilling, 2004)."""
+    """The curve position of each column of coordinates below ``2 ** bits`` (Skilling, 2004)."""
     axes = cells.astype(np.int64)
     levels = [1 << bit for bit in range(bits - 1, 0, -1)]
     for level in levels:
@@ -53,8 +53,8 @@ def assign_shards(
     """Add ``curve_index``, ``shard`` and the gapless ``slot`` there, replacing columns so named.
 
     Each dimension is cut at its exact quantiles, so skewed numbers and strings spread evenly, and
-    null comes first. The rows are sorted along the curve and cut into runs. A common value or cell is
-    split between shards like any other.
+    null comes first. The rows are sorted along the curve and cut into runs. A common value or cell
+    is split between shards like any other.
 
     Rows of one cell go by the tie breakers, and rows that tie on those too get neighbouring places
     in any order. With few rows, some shards stay empty; an empty table gives an empty result.
@@ -64,8 +64,8 @@ def assign_shards(
         dimensions: the columns that readers will filter on, of any sortable atomic type.
         tie_breakers: columns that tell rows apart, such as an id.
         n_shards: shards are numbered from 0 to below this.
-        size_column: if given, shards get equal sums of it, give or take their largest row; a null or
-            smaller size counts as 1. Otherwise their row counts differ by at most one.
+        size_column: if given, shards get equal sums of it, give or take their largest row; a null
+            or smaller size counts as 1. Otherwise their row counts differ by at most one.
         bits: each dimension has ``2 ** bits`` cells.
     """
     if not 0 < bits * len(dimensions) < 64:

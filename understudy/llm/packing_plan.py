@@ -17,7 +17,7 @@ _GRADIENT_STEPS = 60
 
 @dataclass(frozen=True)
 class Pattern:
-    """``repeats`` sequences that each hold, for every ``(length, n)`` of ``runs``, n such pieces."""
+    """``repeats`` sequences that each hold n pieces for every ``(length, n)`` of ``runs``."""
 
     runs: tuple[tuple[int, int], ...]
     repeats: int

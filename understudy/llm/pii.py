@@ -63,9 +63,9 @@ def train_pii_model(
     """Learn from the whole ``text`` of every document; null counts as empty.
 
     The reliabilities come from all candidates, of which only a count per kind and combination of
-    votes is collected. The classifier is fitted on at most ``sample_rows`` distinct candidates, about
-    equally many for each such combination. From a corpus without candidates it learns nothing, and
-    accepts none.
+    votes is collected. The classifier is fitted on at most ``sample_rows`` distinct candidates,
+    about equally many for each such combination. From a corpus without candidates it learns
+    nothing, and accepts none.
     """
 
     def vote(texts: pa.Array) -> pa.StructArray:
@@ -93,8 +93,8 @@ def train_pii_model(
 def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``, replacing a column of that name.
 
-    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and ``is_base`` if a
-    strict pattern found it; those always stay. Spans may overlap. A null or empty text has none,
+    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and ``is_base`` if
+    a strict pattern found it; those always stay. Spans may overlap. A null or empty text has none,
     repeated texts have the same, and an empty table gives an empty result.
     """
 
@@ -123,7 +123,8 @@ def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
     row = F.col("row").withField("text", F.coalesce("changed", "row.text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.coalesce(F.length("changed"), "row.n_chars"))
-    return with_text_fields(packed, redact, "changed string").select(row.alias("row")).select("row.*")
+    redacted = with_text_fields(packed, redact, "changed string")
+    return redacted.select(row.alias("row")).select("row.*")
 
 
 def _ballots(texts: pa.Array, gazetteer: Gazetteer) -> pa.StructArray:

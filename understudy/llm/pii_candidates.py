@@ -11,7 +11,7 @@ EMAIL, IP, CARD, PHONE = BASE_KINDS = ("email", "ip", "card", "phone")
 IBAN, SECRET, NAME = "iban", "secret", "name"
 KINDS = (*BASE_KINDS, IBAN, SECRET, NAME)
 
-# The first two also match a run that leads nowhere, without group 1, so that it is passed only once.
+# The first two also match a run that leads nowhere, without group 1, to pass it only once.
 _BASE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
 _BASE_IP = re.compile(r"[0-9][0-9]*+((?:\.[0-9]++){3})?")
 _BASE_CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
@@ -20,8 +20,9 @@ _BASE_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _AT, _DOT = r"(?:@| ?[\[(]at[\])] ?)", r"(?:\.| ?[\[(]dot[\])] ?)"
 _LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++")
 _NUMBER_START, _NUMBER_END = r"(?<![\w+])(?<!\d[.,-])", r"(?!\w|[.,-]\d)"
+_DOTTED_QUAD, _HEX_GROUP = r"\d{1,3}(?:\.\d{1,3}){3}", r"[\da-fA-F]{1,4}"
 _WITH_DIGITS = {
-    IP: r"(?<![\w:.])(?:\d{1,3}(?:\.\d{1,3}){3}|[\da-fA-F]{1,4}(?:::?[\da-fA-F]{1,4}){2,7})(?![\w:])",
+    IP: rf"(?<![\w:.])(?:{_DOTTED_QUAD}|{_HEX_GROUP}(?:::?{_HEX_GROUP}){{2,7}})(?![\w:])",
     CARD: rf"{_NUMBER_START}(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4,6}}){{2,3}}){_NUMBER_END}",
     PHONE: rf"{_NUMBER_START}(?:\(\d{{2,4}}\)|\d{{2,4}})(?:[ .-]?\d{{3,4}}){{2}}{_NUMBER_END}",
     IBAN: r"\b[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?\b",

@@ -116,7 +116,10 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "crc32(coalesce(text, '')) AS text_crc32",
     )
     assigned = hilbert_sharding.assign_shards(
-        stored(described, "document-sizes"), ["lang", "source", "size"], ["text_crc32", "doc_id"], 24
+        stored(described, "document-sizes"),
+        dimensions=["lang", "source", "size"],
+        tie_breakers=["text_crc32", "doc_id"],
+        n_shards=24,
     )
     return assigned.selectExpr(
         "doc_id",
@@ -140,7 +143,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Documents as pieces of token ids, with ``ids_crc32``. The folder defaults to TOKENIZER_DIR."""
+    """Pieces of token ids with their ``ids_crc32``. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = tokenization.cut_into_pieces(documents, path, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -51,10 +51,10 @@ def top_k(
     and so scores 0. Ranks count from 1, and ties go to the smaller id. With fewer candidates than
     ``k``, all are returned.
 
-    Rows without an id take no part, and null terms are no terms. A repeated corpus row is a candidate
-    each time. A repeated query is answered once, and different queries under one id each on their
-    own. Other columns are ignored, and an empty table gives an empty result. Weights so large that a
-    score might not fit in 64 bits fail the job.
+    Rows without an id take no part, and null terms are no terms. A repeated corpus row is a
+    candidate each time. A repeated query is answered once, and different queries under one id each
+    on their own. Other columns are ignored, and an empty table gives an empty result. Weights so
+    large that a score might not fit in 64 bits fail the job.
 
     Args:
         queries: has ``id`` and the integer arrays ``terms`` and ``weights``, of equal length.

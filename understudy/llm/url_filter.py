@@ -62,10 +62,10 @@ def judge_urls(
     of equally long ones that with the longer host, then the blocking one. Without a rule, the
     host's scores decide.
 
-    A URL that is null or lacks ``://`` has an empty host and path, no scores, and is allowed. A null
-    page has no links, and a long one is read whole. A link between two hosts counts once, however
-    many pages or repeated rows make it; ``nofollow`` links do not count. Every input row gives one
-    row. Other columns are ignored, and an empty table gives an empty result.
+    A URL that is null or lacks ``://`` has an empty host and path, no scores, and is allowed. A
+    null page has no links, and a long one is read whole. A link between two hosts counts once,
+    however many pages or repeated rows make it; ``nofollow`` links do not count. Every input row
+    gives one row. Other columns are ignored, and an empty table gives an empty result.
 
     Args:
         pages: has ``page_id``, ``url`` and ``html``. It is read once.

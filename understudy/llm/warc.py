@@ -45,9 +45,9 @@ def page_chunks(
     """One record per page, in chunks. The payload is the page's ``html`` in UTF-8.
 
     Of pages with equal payloads of at least ``least_revisit_bytes``, that with the smallest
-    ``page_id`` is a response. The others are revisits, which refer to it and have no payload. A null
-    id comes last and equal ids go by ``url``; a wholly repeated row repeats its record. A null page
-    has an empty payload. Other columns are ignored, and an empty table gives an empty result.
+    ``page_id`` is a response. The others are revisits, which refer to it and have no payload. A
+    null id comes last and equal ids go by ``url``; a wholly repeated row repeats its record. A null
+    page has an empty payload. Other columns are ignored, and an empty table gives an empty result.
     """
     records = pages.selectExpr(
         "struct(page_id IS NULL AS lacks_id, bigint(page_id) AS page_id, url) AS page",
@@ -106,7 +106,8 @@ def write_archives(
                     if chunk["is_last"] and file.tell() >= archive_bytes:
                         break
                 writer.finish()
-            yield pa.record_batch({"uri": [f"{folder_uri}/{name}"], "n_records": [writer.n_records]})
+            entry = {"uri": f"{folder_uri}/{name}", "n_records": writer.n_records}
+            yield pa.RecordBatch.from_pylist([entry])
 
     return store(chunks.mapInArrow(write, "uri string, n_records long"), f"{folder}/manifest")
 
@@ -115,7 +116,8 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """``CHUNK_COLUMNS`` for all records of the files in the ``uri`` column, one task per file.
 
     Files may be plain or, if named ``.gz``, compressed. ``payload_digest`` is the SHA-256 that the
-    header claims, and ``running_digest`` that of the bytes read so far. A damaged file fails the job.
+    header claims, and ``running_digest`` that of the bytes read so far. A damaged file fails the
+    job.
     """
     schema = StructType.fromDDL(CHUNK_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
@@ -132,9 +134,10 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 def summarize_records(chunks: DataFrame) -> DataFrame:
     """One row per response or revisit among the chunks that ``read_chunks`` gives.
 
-    It has ``page_id``, ``url``, ``record_type``, and the ``payload_bytes`` and ``payload_digest`` of
-    the bytes that were read. A revisit takes both from its response, whose page is ``refers_to``;
-    they are null if that record is missing. ``is_intact`` says that the header's digest agrees.
+    It has ``page_id``, ``url``, ``record_type``, and the ``payload_bytes`` and ``payload_digest``
+    of the bytes that were read. A revisit takes both from its response, whose page is
+    ``refers_to``; they are null if that record is missing. ``is_intact`` says that the header's
+    digest agrees.
     """
     last_chunks = chunks.where(f"is_last AND record_type IN ('{RESPONSE}', '{REVISIT}')")
     records = stored(last_chunks.drop("data"), "archive-records")
@@ -154,7 +157,7 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
 
 
 def _record_id(page: Sql) -> Sql:
-    """A version 8 UUID that a page and its payload determine, so a revisit can name its response."""
+    """A version 8 UUID of a page and its payload, so that a revisit can name its response."""
     digits = f"sha2(to_json({page}) || digest, 256)"
     groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return f"regexp_replace({digits}, '{groups}', '<urn:uuid:$1-$2-8$3-8$4-$5>')"

@@ -114,6 +114,7 @@ def _read_record_head(file: BinaryIO) -> Chunk:
     if fields.get("content-type", "").startswith("application/http"):
         payload_fields, http_bytes = _read_fields(file, min(block_bytes, _MOST_HEADER_BYTES))
     page_id, url = fields.get(_PAGE_ID_FIELD.lower()), fields.get("warc-target-uri")
+    _, _, digest = fields.get("warc-payload-digest", "").partition(_DIGEST_PREFIX)
     return {
         "record_id": fields.get("warc-record-id"),
         "record_type": fields.get("warc-type"),
@@ -122,7 +123,7 @@ def _read_record_head(file: BinaryIO) -> Chunk:
         "media_type": payload_fields.get("content-type"),
         "refers_to": fields.get("warc-refers-to"),
         "payload_bytes": block_bytes - http_bytes,
-        "payload_digest": fields.get("warc-payload-digest", "").partition(_DIGEST_PREFIX)[2] or None,
+        "payload_digest": digest or None,
     }
 
 
