@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the other tables, and
-works on all that the one before kept. All but the last return the columns they were given, whatever
-those are called. Every stage turns an empty table into an empty one.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the other tables,
+and works on all that the one before kept. All but the last return the columns they were given,
+whatever those are called. Every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
