@@ -61,7 +61,7 @@ def evaluate_once(rows: DataFrame, name: str, costly: Sql) -> DataFrame:
     return rows.withColumn(name, F.expr(f"explode_outer(array({costly}))"))
 
 
-def few_file_sizes(rows: DataFrame) -> list[int]:
+def _few_file_sizes(rows: DataFrame) -> list[int]:
     """The sizes of the files that ``rows`` come from; empty if there are too many to look at."""
     paths = [] if rows.isStreaming else rows.inputFiles()
     if not 0 < len(paths) <= _FEW_FILES:
@@ -77,7 +77,7 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     most of the cluster idle. After a join, ``source`` names the side whose files count.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sizes = few_file_sizes(rows if source is None else source)
+    sizes = _few_file_sizes(rows if source is None else source)
     shares = min(cores, sum(sizes) // _SMALLEST_SHARE_BYTES)
     if sum(sizes) >= cores * _ROW_GROUP_BYTES or shares <= len(sizes):
         return rows

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from understudy.functions.expressions import Sql, quoted
 from understudy.operators.cells import COLUMN_KEY, beside
-from understudy.operators.frames import few_file_sizes, summarize
-
-# Up to this size, shuffling the whole input is quicker than scanning it twice.
-_SMALL_INPUT_BYTES = 16 << 20
+from understudy.operators.frames import summarize
 
 # Bounds the broadcast of cut-offs. A column without one is ranked in full, with the same result.
 _MOST_CUT_OFFS = 100_000
@@ -27,13 +24,12 @@ def sample_values(cells: DataFrame, size: int) -> DataFrame:
     the sample cannot exceed, and only the few values under it are deduplicated and ranked.
     """
     values = cells.selectExpr(*COLUMN_KEY, "value")
-    if not 0 < sum(few_file_sizes(values)) <= _SMALL_INPUT_BYTES:
-        values = (
-            values.join(F.broadcast(_cut_offs(values, size)), COLUMN_KEY, "left")
-            .where(f"_cut_off IS NULL OR left({_DIGEST}, {_DIGITS}) <= _cut_off")
-            .drop("_cut_off")
-        )
-    return _lowest(values.distinct(), _DIGEST, size)
+    contenders = (
+        values.join(F.broadcast(_cut_offs(values, size)), COLUMN_KEY, "left")
+        .where(f"_cut_off IS NULL OR left({_DIGEST}, {_DIGITS}) <= _cut_off")
+        .drop("_cut_off")
+    )
+    return _lowest(contenders.distinct(), _DIGEST, size)
 
 
 def sample_cells(cells: DataFrame, key: Sequence[str], counts: DataFrame, size: int) -> DataFrame:
