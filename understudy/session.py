@@ -1,19 +1,16 @@
-"""A Spark session with the settings that these jobs run best under."""
+"""Spark sessions with the settings that these jobs rely on."""
+
+import logging
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A feed's state has one id per change, which should not have to fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keys derived from the secret are literals of the query plan; keep them out of plan output.
-    "spark.sql.redaction.string.regex": "[0-9A-F]{128,}",
     # One run generates more classes than the default cache of 100 holds, many of them twice.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -21,7 +18,39 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_UNLESS_SET = {
+    # A feed's state has one id per change, which should not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task writes rows and notes to folders of their own, and would otherwise sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
+_REDACTION = "spark.sql.redaction.string.regex"
+_KEY_LITERAL = "[0-9A-F]{128,}"
+
 
 def build_session(app_name: str = "understudy", **settings: str) -> SparkSession:
     """Get or create a session; ``settings`` are Spark properties that override the defaults."""
-    return SparkSession.builder.appName(app_name).config(map=_SETTINGS | settings).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=_SETTINGS | settings).getOrCreate()
+    prepare_session(spark)
+    return spark
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make any session fit for the jobs, which call this themselves. Settings made earlier stay.
+
+    Keys are hidden in plan output, and stream state goes to RocksDB.
+    """
+    for name, value in _UNLESS_SET.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    hidden = spark.conf.get(_REDACTION, None)
+    if _KEY_LITERAL not in (hidden or ""):
+        spark.conf.set(_REDACTION, f"{hidden}|{_KEY_LITERAL}" if hidden else _KEY_LITERAL)
+        for name in _SKEW_SETTINGS:
+            if spark.conf.get(name).lower() != "true":
+                log.warning("%s is off, so a common name or text will be joined in one task", name)

@@ -1,5 +1,7 @@
 """Working space on storage that every executor reaches and that outlives any of them."""
 
+import atexit
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -11,14 +13,19 @@ from understudy.sources.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a local session gets a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``; a local session gets a temporary one.
+
+    That one may come to hold personal data, so it goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="understudy-"))
+    temporary = tempfile.TemporaryDirectory(prefix="understudy-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
