@@ -1,11 +1,10 @@
 """Merge changed cells into a stored table by key, all or nothing."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from understudy.functions.expressions import content_hash, named, quoted
+from understudy.functions.expressions import named, quoted
 from understudy.operators.frames import summarize
-from understudy.sources.commits import CommittedTable
+from understudy.sources.commits import CommittedTable, overlaid
 from understudy.sources.workspace import Scratch
 
 
@@ -13,11 +12,14 @@ class ChangeSetError(ValueError):
     """A change set does not fit the table that it is to be merged into."""
 
 
-def merge_changes(table: CommittedTable, changes: DataFrame, key: str) -> int:
+def merge_changes(
+    table: CommittedTable, changes: DataFrame, key: str, snapshot_every: int = 20
+) -> int:
     """Set the other columns of ``changes`` in the rows with its keys; returns how many rows differ.
 
-    Nothing is inserted or deleted. The merged table is one new commit, and the previous version
-    stays as a backup. The change set that was merged last is recognized, and commits nothing.
+    Nothing is inserted or deleted. One new commit holds just the rows with those keys, and the
+    previous version stays as a backup. Reading lays the commits over each other, so every
+    ``snapshot_every``-th stores the whole table. A change set that changes nothing commits nothing.
     """
     stored = table.read()
     foreign = sorted(name for name, _ in set(changes.dtypes) - set(stored.dtypes))
@@ -25,23 +27,22 @@ def merge_changes(table: CommittedTable, changes: DataFrame, key: str) -> int:
         raise ChangeSetError(f"the table has no such column or another type: {', '.join(foreign)}")
     names = [name for name in changes.columns if name != key]
     values = f"struct({', '.join(map(quoted, names))})"
-    updated = {name: f"IF(_new IS NULL, {quoted(name)}, _new.{quoted(name)})" for name in names}
+    columns = named({c: f"_new.{quoted(c)}" if c in names else quoted(c) for c in stored.columns})
 
     with Scratch(table.spark) as scratch:
-        row_hash = content_hash(changes.schema)
-        staged, checksum = scratch.stage_measured(changes, f"bit_xor({row_hash})")
+        staged = scratch.stage(changes)
         _require_known_keys_once(staged, stored, key)
-        latest = table.commits()[-1]
-        if latest.label.endswith(f"_{checksum}"):
-            return 0
-        counts = Observation()
-        merged = (
-            stored.join(staged.selectExpr(quoted(key), f"{values} AS _new"), [key], "left")
-            .observe(counts, F.expr(f"count_if(_new != {values}) AS differing"))
-            .selectExpr(*named({name: updated.get(name, quoted(name)) for name in stored.columns}))
+        touched = stored.join(staged.selectExpr(quoted(key), f"{values} AS _new"), [key])
+        touched, n_differing = scratch.stage_measured(
+            touched.selectExpr(*columns, f"_new != {values} AS _differs"), "count_if(_differs)"
         )
-        table.commit(f"merge_{latest.number}_{checksum}", merged, snapshot=True)
-    return counts.get["differing"]
+        rows, current = touched.drop("_differs"), table.current_commits()
+        label = f"merge_{current[-1].number}"
+        if n_differing and len(current) < snapshot_every:
+            table.commit(label, rows, key=key)
+        elif n_differing:
+            table.commit(label, overlaid(stored, rows, key), snapshot=True)
+    return n_differing
 
 
 def _require_known_keys_once(changes: DataFrame, stored: DataFrame, key: str) -> None:

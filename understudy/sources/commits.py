@@ -6,6 +6,7 @@ and replayed micro-batches harmless. Nothing is ever deleted, so earlier version
 """
 
 from collections.abc import Callable, Sequence
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -16,63 +17,103 @@ from understudy.sources.files import Files, OwnFolder
 
 
 class Commit(NamedTuple):
-    """A snapshot holds the whole table; any other commit adds rows to it."""
+    """A snapshot holds the whole table. Any other commit adds rows to it.
+
+    If it names a ``key``, its rows take the place of the earlier ones with the same keys.
+    """
 
     number: int
     is_snapshot: bool
     label: str
+    key: str | None = None
 
     @classmethod
     def from_folder_name(cls, name: str) -> "Commit":
         """The inverse of ``folder_name``."""
-        number, kind, label = name.split("-", 2)
-        return cls(int(number), kind == "snapshot", unquote(label))
+        number, kind, rest = name.split("-", 2)
+        return cls(int(number), kind == "snapshot", *map(unquote, rest.split("@")))
 
     def folder_name(self) -> str:
         """A name that sorts in commit order."""
-        kind = "snapshot" if self.is_snapshot else "append"
-        return f"{self.number:010d}-{kind}-{quote(self.label, safe='')}"
+        kind = "snapshot" if self.is_snapshot else "update" if self.key else "append"
+        parts = [self.label, self.key] if self.key else [self.label]
+        return f"{self.number:010d}-{kind}-{'@'.join(quote(part, safe='') for part in parts)}"
 
 
 class CommittedTable:
-    """A table that is the latest snapshot and the rows appended since."""
+    """A table that is the latest snapshot and the commits since.
+
+    The commits are listed once. After that, one lookup tells whether anybody has claimed the next
+    number, so a stream's cost per batch does not grow with its history.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = Files(spark)
+        self._by_label: dict[str, Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        return [Commit.from_folder_name(name) for name in self._files.names(self.path)]
+        return list(self._known().values())
 
     def current_commits(self) -> list[Commit]:
         """The latest snapshot, if there is one, and the commits after it."""
-        commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
+        current = []
+        for commit in reversed(self._known().values()):
+            current.append(commit)
+            if commit.is_snapshot:
+                break
+        return current[::-1]
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The current rows, or those of the given commits."""
         chosen = self.current_commits() if commits is None else commits
         if not chosen:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return self.spark.read.parquet(*(f"{self.path}/{c.folder_name()}" for c in chosen))
-
-    def commit(self, label: str, rows: DataFrame, snapshot: bool = False) -> bool:
-        """Append ``rows``, or make them the whole table. False if the label was used before."""
-        commits = self.commits()
-        if any(commit.label == label for commit in commits):
+        rows = None
+        for update, run in groupby(chosen, lambda commit: commit.key and commit):
+            added = self.spark.read.parquet(*(f"{self.path}/{c.folder_name()}" for c in run))
+            rows = added if rows is None else overlaid(rows, added, update and update.key)
+        return rows
+
+    def commit(
+        self, label: str, rows: DataFrame, snapshot: bool = False, key: str | None = None
+    ) -> bool:
+        """Store ``rows`` as the next ``Commit``. False if the label was used before."""
+        if label in self._known():
             return False
-        name = Commit(commits[-1].number + 1 if commits else 1, snapshot, label).folder_name()
+        commit = Commit(self._next_number(), snapshot, label, key)
         pending = OwnFolder(self.spark, self.path, "_pending")
         try:
             rows.write.parquet(f"{pending.path}/rows")
-            pending.publish(f"{pending.path}/rows", f"{self.path}/{name}")
+            self._files.make_folder(self._claim(commit.number))
+            pending.publish(f"{pending.path}/rows", f"{self.path}/{commit.folder_name()}")
         finally:
             pending.remove()
+        self._by_label[label] = commit
         return True
 
+    def _known(self) -> dict[str, Commit]:
+        if self._by_label is None or self._files.exists(self._claim(self._next_number())):
+            listed = map(Commit.from_folder_name, self._files.names(self.path))
+            self._by_label = {commit.label: commit for commit in listed}
+        return self._by_label
+
+    def _next_number(self) -> int:
+        latest = next(reversed(self._by_label.values()), None)
+        return latest.number + 1 if latest else 1
+
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/_claims/{number}"
+
+
+def overlaid(rows: DataFrame, newer: DataFrame, key: str | None) -> DataFrame:
+    """The rows of both tables; with a ``key``, without those of the first that the second has."""
+    if key:
+        rows = rows.join(newer, [key], "left_anti").select(*map(column, rows.columns))
+    return rows.unionByName(newer)
+
 
 class MergedTable:
     """A table with one row per key, into which new rows are merged.
