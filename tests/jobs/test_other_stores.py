@@ -48,6 +48,27 @@ def test_unreadable_csv_records_are_quarantined(spark, pseudonyms, tmp_path):
     assert_same_rows(spark.read.json(f"{target}.quarantine"), [("x,Eva Sá",), ("3,Ana,extra",)])
 
 
+def test_a_csv_file_without_line_breaks_in_values_is_read_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    (tmp_path / "in.csv").write_text("id,who\n" + "".join(f'{i},"a, ""b"""\n' for i in range(9000)))
+    schema = frame(spark, "id bigint, who string").schema
+    records = read_csv(session, str(tmp_path / "in.csv"), schema, multi_line=False)
+    assert_same_rows(records, [(i, 'a, "b"', None) for i in range(9000)])
+    assert records.rdd.getNumPartitions() > 4
+
+
+def test_a_table_with_a_text_key_is_read_in_parts(sql):
+    rows = [(None, -1), ("o'x", -2), *((f"k{i % 20}", i) for i in range(30))]
+    sql.execute(
+        'CREATE TABLE "codes" ("id" VARCHAR(9), "n" INT)',
+        *((f'INSERT INTO "codes" VALUES (?, {n})', key) for key, n in rows),
+    )
+    table = sql.read("codes", "id")
+    assert_same_rows(table, rows)
+    assert table.rdd.getNumPartitions() == sql.settings.connections
+
+
 def test_a_wrong_csv_header_writes_nothing(spark, pseudonyms, tmp_path):
     schema = frame(spark, "code string, who string").schema
     (tmp_path / "in.csv").write_text("who,code\nRui Paz,1\n")

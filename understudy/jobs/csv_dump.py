@@ -24,15 +24,18 @@ def anonymize_csv(
     anonymizer: Anonymizer,
     source_line_end: str = "\n",
     review: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> None:
     """Read the CSV files in ``source`` by ``schema`` and write them anonymized to ``target``.
 
     A header that does not match the schema fails the job before anything is written. Records that
     do not fit it go to ``<target>.quarantine`` as they came, personal data included. If ``review``
     names columns, ``<target>.review`` gets a Parquet copy with those columns also in masked form.
+    If no value holds a line break, turn ``multi_line`` off, and any number of tasks share a file.
     """
     with Scratch(spark) as scratch:
-        table = _readable(scratch.stage(read_csv(spark, source, schema, source_line_end)), target)
+        records = read_csv(spark, source, schema, source_line_end, multi_line)
+        table = _readable(scratch.stage(records), target)
         rewritten = anonymizer.table(table, treatments, schema.names[:1], masked=review)
         if review:
             rewritten = store(rewritten, f"{target}.review")
@@ -46,6 +49,7 @@ def detect_and_anonymize_csv(
     schema: StructType,
     settings: Settings,
     source_line_end: str = "\n",
+    multi_line: bool = True,
 ) -> Treatments:
     """Like ``anonymize_csv``, by the classes and known names of the export itself; returns those.
 
@@ -53,7 +57,8 @@ def detect_and_anonymize_csv(
     """
     name = PurePosixPath(source).stem
     with Scratch(spark) as scratch:
-        table = _readable(scratch.stage(read_csv(spark, source, schema, source_line_end)), target)
+        records = read_csv(spark, source, schema, source_line_end, multi_line)
+        table = _readable(scratch.stage(records), target)
         database = Database({name: table})
         plan = settings.plan(database)
         treatments = settings.passes.part_of(plan).for_table(name)

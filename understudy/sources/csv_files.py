@@ -1,7 +1,7 @@
 """CSV files (RFC 4180, UTF-8, with a header) that lose nothing on the way out and back in.
 
 Quotes, line breaks, padding and microseconds survive. An empty field is null, and ``""`` is the
-empty string. Since a record can span lines, each file is read by one task: keep files moderate.
+empty string. Where a record can span lines, each file is read by one task: keep those moderate.
 """
 
 import uuid
@@ -15,7 +15,6 @@ _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -35,15 +34,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    line_end: str = "\n",
+    multi_line: bool = True,
+) -> DataFrame:
     """Read CSV files; a header that does not match ``schema`` fails the read.
 
     The extra column ``UNREADABLE`` holds the text of each record that does not fit the schema.
+    Without ``multi_line``, every line is a record, and a large file is split among tasks.
     """
     return (
         spark.read.schema(StructType([*schema, StructField(UNREADABLE, StringType())]))
         .options(
             **_FORMAT,
+            multiLine=multi_line,
             # Naming the line end keeps the parser from rewriting line breaks inside values.
             lineSep=line_end,
             # Left unset, this is the NUL character, which the parser then drops from values.
