@@ -1,14 +1,19 @@
 """All secrets, names and numbers here are made up."""
 
 import hmac
+import ipaddress
 import re
 
 import pytest
 
 from tests.support.awkward_rows import ARABIC_DIGITS
+from tests.support.brute_force import Pseudonyms
 from tests.support.samples import LEXICON, SECRET, final_plan, in_order, texts
+from understudy.functions.lifelike import LifelikePseudonymizer
 from understudy.functions.patterns import PII_TYPES
 from understudy.functions.pseudonyms import NameWords, Pseudonymizer
+from understudy.operators.rewriting import Anonymizer
+from understudy.plans.treatments import AS_NAME
 
 
 def replace(spark, pseudonyms, pii_type, values):
@@ -18,7 +23,7 @@ def replace(spark, pseudonyms, pii_type, values):
 @pytest.mark.parametrize("secret", ["k", "long secret é " * 10])
 def test_digest_is_standard_hmac(spark, secret):
     (digest,) = in_order(texts(spark, ["Inês"]), Pseudonymizer(secret).digest("name", "text"))
-    assert digest == hmac.new(secret.encode(), "name:Inês".encode(), "sha256").hexdigest()
+    assert digest == hmac.new(Pseudonyms(secret).key, "name:Inês".encode(), "sha256").hexdigest()
 
 
 @pytest.mark.parametrize(
@@ -104,3 +109,46 @@ def test_bad_settings_are_refused(pseudonyms, spark):
         LEXICON.name_words("xx_XX")
     with pytest.raises(ValueError, match="unknown type"):
         pseudonyms.cell("address", "text")
+
+
+def test_a_plain_session_shows_neither_the_secret_nor_its_key(spark, pseudonyms, capsys):
+    session = spark.newSession()
+    assert session.conf.get("spark.sql.redaction.string.regex", None) is None
+    names = session.range(1).selectExpr("string(id) AS name")
+    Anonymizer(pseudonyms).table(names, {"name": AS_NAME}).explain(extended=True)
+    assert "36363636" not in capsys.readouterr().out
+    padded = bytes(byte ^ 0x36 for byte in SECRET.encode())
+    assert padded.hex().upper() not in pseudonyms.digest("name", "name")
+
+
+def test_ip_addresses_get_valid_ones(spark, pseudonyms):
+    addresses = [f"192.168.100.{i}" for i in range(200)]
+    drawn = in_order(texts(spark, addresses), pseudonyms.ip_address("text"))
+    assert len(set(map(ipaddress.IPv4Address, drawn))) == 200
+
+
+@pytest.mark.parametrize("largest", [2**31 - 1, 2**63 - 1])
+def test_a_number_keeps_its_sign_and_length_and_fits_its_type(spark, pseudonyms, largest):
+    numbers = [start + i for start in (10**7, largest - 99) for i in range(100)]
+    numbers += [-number for number in numbers]
+    drawn = in_order(texts(spark, map(str, numbers)), pseudonyms.phone_number("text", largest))
+    assert len(set(drawn)) == len(numbers)
+    for old, new in zip(numbers, map(int, drawn), strict=True):
+        assert new != old and new * old > 0 and abs(new) <= largest
+        assert len(str(new)) == len(str(old))
+
+
+def test_lifelike_stand_ins_keep_to_a_tight_length(spark):
+    tight = LifelikePseudonymizer(SECRET, LEXICON.name_words(), 28, ["+44"])
+    for pii_type in ("name", "email"):
+        assert max(map(len, replace(spark, tight, pii_type, [f"{i}@" for i in range(500)]))) <= 28
+    numbers = [f"+44 {i:06d}" for i in range(20)]
+    assert {new[:4] for new in replace(spark, tight, "phone", numbers)} == {"+44 "}
+    with pytest.raises(ValueError, match="at most 20"):
+        LifelikePseudonymizer(SECRET, LEXICON.name_words(), 20)
+
+
+def test_a_lifelike_number_never_stays_as_it_was(spark):
+    lifelike = LifelikePseudonymizer(SECRET, LEXICON.name_words(), country_codes=["0035100"])
+    numbers = [f"0035100{'-' * gap}{digit}" for gap in range(9) for digit in range(10)]
+    assert all(map(str.__ne__, numbers, replace(spark, lifelike, "phone", numbers)))

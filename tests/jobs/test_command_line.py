@@ -41,15 +41,23 @@ def test_a_drafted_policy_closes_what_detection_leaves(spark, run, source, tmp_p
     options = {"policy": policy, "sample_size": 5, "mapping": mapping}
     assert json.loads(run("database", source=source, target=target, **options))["total_cells"] == 5
     assert_same_rows(
-        spark.read.parquet(str(target / "users.parquet")).drop("subject"),
-        [(1, NAME, EMAIL), (2, "", None)],
+        spark.read.parquet(str(target / "users.parquet")),
+        [(1, NAME, EMAIL, f"from {NAME}"), (2, "", None, "hello")],
     )
     assert_same_rows(
         spark.read.parquet(str(mapping)),
-        [("name", "rui da paz", NAME, 1), ("email", "rui@example.org", EMAIL, 1)],
+        [("name", "rui da paz", NAME, 2), ("email", "rui@example.org", EMAIL, 1)],
     )
 
 
+def test_detection_takes_thresholds_and_keywords_and_saves_every_class(run, source, tmp_path):
+    options = {"email_keyword": "subj", "veto_keyword": "name", "name_percent": 90}
+    run("detect", source=source, save=tmp_path / "classes.json", **options)
+    saved = json.loads((tmp_path / "classes.json").read_text())
+    classes = {row["column_name"]: row["pii_type"] for row in saved}
+    assert classes == {"id": None, "name": None, "email": "email", "subject": "email"}
+
+
 def test_the_audit_finds_leaks_and_damage(spark, run, source, tmp_path):
     places = {"source": source, "target": tmp_path / "out"}
     run("database", **places)
@@ -92,14 +100,15 @@ def test_json_exports_become_one_folder_per_collection(spark, run, tmp_path):
     assert_same_rows(spark.read.text(str(target)), expected)
 
 
-def test_nested_fields_are_reported_by_one_command_and_replaced_by_another(spark, run, tmp_path):
+def test_nested_fields_are_replaced_in_a_database_and_in_a_single_table(spark, run, tmp_path):
     table, schema = str(tmp_path / "in/t.parquet"), "team array<struct<name: string, n: int>>"
     frame(spark, schema, ([("rui da paz", 1), None],), (None,)).write.parquet(table)
     report = json.loads(run("database", source=tmp_path / "in", target=tmp_path / "copy"))
-    assert report["nested_fields_not_examined"] == ["t.team[].name"]
+    assert report["columns"]["t"]["team[].name"]["changed_cells"] == 1
     printed = run("nested", source=table, target=tmp_path / "out")
     assert json.loads(printed) == {"team[].name": "name"}
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), [([(NAME, 1), None],), (None,)])
+    for written in (tmp_path / "copy/t.parquet", tmp_path / "out"):
+        assert_same_rows(spark.read.parquet(str(written)), [([(NAME, 1), None],), (None,)])
 
 
 def test_a_csv_export_is_classified_and_scrubbed_by_the_extended_patterns(spark, run, tmp_path):
@@ -108,9 +117,9 @@ def test_a_csv_export_is_classified_and_scrubbed_by_the_extended_patterns(spark,
     source, target = tmp_path / "users.csv", tmp_path / "out"
     source.write_text(f"name,note\r\nrui da paz,{note.format(card, address)}\r\n")
     options = {"source": source, "target": target, "schema": "name string, note string"}
-    printed = run("csv", "--crlf", "--extended-patterns", **options)
+    printed = run("csv", "--crlf", "--single-line", "--extended-patterns", **options)
     assert json.loads(printed)["name"] == "name"
-    scrubbed = note.format(NEW.of("phone", card), NEW.of("phone", address))
+    scrubbed = note.format(NEW.of("phone", card), NEW.of("ip", address))
     written = spark.read.csv(str(target), header=True)
     assert_same_rows(written, [(NAME, scrubbed.replace("rui da paz", NAME))])
 

@@ -12,6 +12,7 @@ from understudy.operators.rewriting import Anonymizer
 from understudy.plans.policy import Policy, PolicyError
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PROSE, Plan, Treatment
 from understudy.sources.database import Database, DeclaredType
+from understudy.sources.parquet import ParquetFolder
 from understudy.sources.workspace import shared_folder
 
 
@@ -37,7 +38,7 @@ def test_columns_and_prose_agree_and_schemas_stay(shop, unbroken):
 def test_report_has_counts_and_a_preview(unbroken):
     assert unbroken.report["distinct_originals"] == {"name": 1, "email": 1, "phone": 0}
     assert unbroken.report["total_cells"] == 5
-    assert unbroken.report["preview"]["stock"] == ['{"id":1,"amount":5}']
+    assert unbroken.preview()["stock"] == ['{"id":1,"amount":5}']
     assert ("users", "name", "name", 2, 1, 0, 1, 1) in unbroken.column_counts().collect()
 
 
@@ -73,11 +74,41 @@ def test_a_stopped_run_resumes_without_redoing_or_exposing_anything(
         [("users", 1, 2, 1), ("log book", 2, 3, 2), ("stock", 2, 1, 0), ("leads", 2, 0, 0)],
     )
 
+    work = [path for path in stored_files(tmp_path / "out.run") if path.suffix == ".parquet"]
+    assert {path.parent.name for path in work if path != half_written} == {"_part=fingerprints"}
+    assert not list(tmp_path.glob("out.run/output/2/work-*"))
+
     before = stored_files(tmp_path)
     anonymize_database(shop, str(target), settings)
     assert stored_files(tmp_path) == before
 
 
+def test_a_table_is_written_once_beside_narrow_notes(spark, settings, tmp_path):
+    def n_bytes(folder):
+        return sum(path.stat().st_size for path in stored_files(folder))
+
+    word = "translate(md5(concat(id, ' ', i)), '0123456789', 'ghijklmnop')"
+    words = f"transform(sequence(1, 30), i -> {word}), concat('u', id % 700, '@example.org')"
+    memos = spark.range(3000).selectExpr("id", f"concat_ws(' ', {words}) AS note")
+    run = DatabaseRun(Database({"memos": memos}), str(tmp_path / "out"), settings)
+    run.process()
+    written = n_bytes(tmp_path)
+    assert run.publish().report["distinct_originals"]["email"] == 700
+    assert written < 1.15 * n_bytes(tmp_path / "out")
+    assert n_bytes(tmp_path / "out.run") < 0.01 * written
+
+
+def test_a_listed_table_without_a_file_is_reported(spark, shop, settings, tmp_path):
+    columns = """table_schema string, table_name string, table_type string, column_name string,
+                 data_type string, max_length int"""
+    listed = [("public", name, "BASE TABLE", "id", "bigint", None) for name in ("stock", "gone")]
+    frame(spark, columns, *listed).write.parquet(str(tmp_path / "column_catalog.parquet"))
+    shop.tables["stock"].write.parquet(str(tmp_path / "stock.parquet"))
+    source = ParquetFolder(spark, str(tmp_path)).discover()
+    report = anonymize_database(source, str(tmp_path / "out"), settings).report
+    assert report["listed_but_missing_tables"] == ["gone"]
+
+
 def test_one_failing_table_publishes_none(shop, settings, tmp_path):
     broken = shop.spark.range(2).withColumn("amount", F.raise_error("made-up fault").cast("int"))
     failing = replace(shop, tables={"users": shop.tables["users"], "stock": broken})
@@ -116,7 +147,7 @@ def test_an_existing_folder_is_never_replaced(shop, settings, tmp_path):
         ("nobody", "name", "keep"),
         ("users", "nmae", "keep"),
         ("users", "name", "nickname"),
-        ("stock", "amount", "phone"),
+        ("stock", "amount", "email"),
     ],
 )
 def test_a_policy_that_does_not_fit_writes_nothing(shop, settings, tmp_path, table, column, kind):

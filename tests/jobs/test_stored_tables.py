@@ -8,9 +8,11 @@ from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.incremental import add_new_rows
 from understudy.jobs.mapping_store import MappingStore
 from understudy.jobs.releases import write_releases
+from understudy.jobs.rescrub import ScrubbedCopy
 from understudy.jobs.write_back import ChangeSetError, merge_changes
+from understudy.operators.prose import SpanFinder
 from understudy.operators.rewriting import Anonymizer
-from understudy.plans.treatments import AS_NAME
+from understudy.plans.treatments import AS_NAME, AS_PROSE
 from understudy.sources.commits import CommittedTable
 
 ROWS = [(1, "a", 10), (2, "b", 20), (3, None, 30)]
@@ -33,6 +35,15 @@ def test_a_merge_touches_only_its_cells_and_keeps_a_backup(spark, table):
     assert_same_rows(table.read([backup]), ROWS)
 
 
+def test_a_merge_stores_only_its_rows_until_a_snapshot_is_due(spark, table):
+    reader = CommittedTable(spark, table.path)
+    for key, note in [(1, "x"), (1, "y"), (2, "z"), (1, "x")]:
+        assert merge_changes(table, frame(spark, CHANGES, (key, note)), "id", snapshot_every=3) == 1
+        assert reader.read().where(f"id = {key}").collect() == [(key, note, 10 * key)]
+    assert [reader.read([commit]).count() for commit in reader.commits()] == [3, 1, 1, 3, 1]
+    assert_same_rows(reader.read(), [(1, "x", 10), (2, "z", 20), (3, None, 30)])
+
+
 @pytest.mark.parametrize(
     "schema, rows",
     [
@@ -76,6 +87,20 @@ def test_incremental_runs_add_each_row_once(spark, tmp_path):
     )
 
 
+def test_new_names_refresh_only_the_texts_whose_spans_change(spark, pseudonyms, tmp_path):
+    source = texts(spark, ["ask eva", "ask Rui Paz", "ask ana", None])
+    earlier, later = (
+        Anonymizer(pseudonyms, SpanFinder(frame(spark, "name string", *zip(names))))
+        for names in (["ana"], ["ana", "eva", "Rui Paz"])
+    )
+    copy = ScrubbedCopy(CommittedTable(spark, str(tmp_path)), "id", "text", {"text": AS_PROSE})
+    copy.initialize(source, earlier)
+    assert [copy.refresh(source, later) for _ in range(2)] == [1, 0]
+    afresh = later.table(source, {"text": AS_PROSE})
+    assert_same_rows(copy.stored.read().select("id", "text"), afresh)
+    assert len(copy.stored.commits()) == 2
+
+
 def test_a_stored_pseudonym_outlives_later_loads(spark, pseudonyms, tmp_path):
     store, names = MappingStore(spark, str(tmp_path / "mapping")), {"text": AS_NAME}
     assert store.merge_load(1, texts(spark, ["Eva", "Ana", " "]), names, pseudonyms)

@@ -65,10 +65,11 @@ def test_other_types_are_judged_by_keywords_and_never_rewritten(spark):
     }
 
 
-def test_without_declared_types_long_columns_are_text(spark, tmp_path):
-    table = frame(spark, "owner string, a string, b string", ("x", "y" * 50, "z" * 51))
+def test_without_declared_types_long_values_and_patterns_make_a_column_text(spark, tmp_path):
+    rows = [("x", "y" * 50, "z" * 51, "write to ana@x.pt"), (None, None, None, "done")]
+    table = frame(spark, "owner string, a string, b string, c string", *rows)
     plan = detect_plan(Database({"t": table}), LEXICON)
-    assert plan == Plan.of({"t": {"owner": AS_NAME, "b": AS_PROSE}})
+    assert plan == Plan.of({"t": {"owner": AS_NAME, "b": AS_PROSE, "c": AS_PROSE}})
     plan.save(spark, str(tmp_path / "plan.json"))
     assert Plan.load(spark, str(tmp_path / "plan.json")) == plan
 

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support.samples import LEXICON, assert_same_rows, frame
+from tests.support.samples import LEXICON, assert_same_rows, final_plan, frame
 from understudy.operators import documents
 from understudy.operators.nested import StringPaths
 from understudy.operators.rewriting import Anonymizer
+from understudy.sources.workspace import Scratch
 
 NESTED = """
     id int, `a.b` struct<`x/y`: string, n: int>, deep array<array<string>>, m map<int, string>
@@ -13,13 +14,15 @@ NESTED = """
 
 
 def rewritten_bodies(spark, pseudonyms, bodies, classified_from=None):
-    def pieces(chosen):
+    def parsed(chosen):
         lines = [(i, "c", body) for i, body in enumerate(chosen)]
-        return documents.cut_into_pieces(frame(spark, documents.LINES_SCHEMA, *lines))
+        return documents.parse_lines(frame(spark, documents.LINES_SCHEMA, *lines))
 
-    fields = documents.classify_fields(pieces(classified_from or bodies), LEXICON)
-    rewritten = documents.rewrite_pieces(pieces(bodies), fields, Anonymizer(pseudonyms))
-    return [row.new_body for row in documents.assemble(rewritten).orderBy("line_id").collect()]
+    fields = documents.classify_fields(parsed(classified_from or bodies), LEXICON)
+    with Scratch(spark) as scratch:
+        rewritten = documents.rewrite_lines(parsed(bodies), fields, Anonymizer(pseudonyms), scratch)
+        assert "Exchange hashpartitioning" not in final_plan(rewritten), "no line is taken apart"
+        return [row.new_body for row in sorted(rewritten.collect())]
 
 
 def test_documents_without_personal_data_come_back_character_for_character(spark, pseudonyms):

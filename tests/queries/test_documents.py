@@ -104,7 +104,11 @@ def test_typed_documents_are_classified_and_treated_like_tables(spark, folder, m
             if isinstance(value, str):
                 strings[path, key].append((order["id"], pointer, value))
     values = {field: [value for *_, value in found] for field, found in strings.items()}
-    plan = {f: (model.classify(f[1], vs)[0], max(map(len, vs)) > 50) for f, vs in values.items()}
+    plan = {}
+    for field, own in values.items():
+        pii_type = model.classify(field[1], own)[0]
+        has_pattern = any(bf.spans(bf.split(value, [bf.EMAILS, bf.PHONES])) for value in own)
+        plan[field] = pii_type, max(map(len, own)) > 50 or (has_pattern and not pii_type)
     stages = bf.all_stages(v for field in plan if plan[field][0] == "name" for v in values[field])
     expected = [
         (key, field[0], pointer, model.new.text(bf.treat(value, *how, stages)[1]))

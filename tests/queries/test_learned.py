@@ -5,7 +5,9 @@ import os
 import pytest
 
 from tests.support import brute_force as bf
-from tests.support.samples import SECRET, assert_same_rows
+from tests.support.samples import SECRET, assert_same_rows, in_order, texts
+from understudy.functions import segments
+from understudy.learning.pretrained import ModelSpanFinder, saved_model, train_model
 from understudy.queries import learned
 
 
@@ -96,9 +98,22 @@ def test_tagger_hides_authors_who_name_themselves(spark, larger):
         assert (row.scrubbed == review["review_text"]) == (row.n_spans == 0)
 
 
-def test_entity_model_spares_a_column_of_places(spark, folder, model):
-    rows = learned.pretrained_entity_scrub(spark, folder).collect()
+def test_a_saved_entity_model_hides_people_and_spares_places(spark, larger, tmp_path, monkeypatch):
+    marked = spark.read.parquet(f"{larger.folder}/annotated_texts.parquet")
+    train_model(marked.where("fold = 'train'"), str(tmp_path))
+    monkeypatch.setenv(learned.MODEL_VARIABLE, str(tmp_path))
+    rows = learned.pretrained_entity_scrub(spark, larger.folder).collect()
     classes = {(row.column_name, row.pii_type) for row in rows}
     assert ("field1", "name") in classes
-    assert model.plan["legacy_records", "city"][0] == "name"
+    assert larger.plan["legacy_records", "city"][0] == "name"
     assert ("city", "name") not in classes
+
+    places = {place for place in larger.values("legacy_records", "city") if bf.found(bf.RUN, place)}
+    prose = " ".join(row.masked for row in rows if row.column_name == "description")
+    original = " ".join(larger.values("support_tickets", "description"))
+    assert sum(map(prose.count, places)) >= 0.8 * sum(map(original.count, places)) > 0
+
+    # Made-up people whose family names are also words for places.
+    sentence = texts(spark, ["Falei com Ana Monte e Rui Serra hoje."])
+    found = ModelSpanFinder(saved_model(spark, str(tmp_path))).find(sentence, "text")
+    assert in_order(found, segments.masked("segments")) == ["Falei com [NAME] e [NAME] hoje."]

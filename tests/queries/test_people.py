@@ -1,12 +1,13 @@
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import count
 
 import pytest
 
 from tests.support import brute_force as bf
 from tests.support.samples import assert_same_rows
-from understudy.queries import people
+from understudy.queries import people, runs
 
 
 @pytest.fixture(scope="module")
@@ -83,3 +84,30 @@ def test_lexicon_grows_until_nothing_is_added(spark, folder, model):
         known |= set(added)
         expected += [(*word, number, n) for word, n in added.items()]
     assert_same_rows(people.grow_name_lexicon(spark, folder), expected)
+
+
+def test_only_the_values_of_inactive_persons_are_replaced(spark, folder, model, sharers, person_of):
+    def is_recent(row):
+        return row["created_at"] is None or row["created_at"] >= datetime(2025, 1, 1)
+
+    def term(span):
+        digits = re.sub("[^0-9]", "", span.text)[-9:]
+        return span.pii_type, digits if span.pii_type == "phone" else bf.fold(span.text)
+
+    holders = defaultdict(set)
+    for identifier, ids in sharers.items():
+        holders["email" if "@" in identifier else "phone", identifier].add(person_of[ids[0]])
+    for row in model.rows("contacts"):
+        holders["name", bf.fold(row["pessoa"] or "")].add(person_of[row["id"]])
+    active = {person_of[key] for key in model.values("contacts", "id", is_recent)}
+    for address in model.values("support_tickets", "requester_correio", is_recent):
+        active |= holders.get(("email", bf.fold(address)), set())
+    expired = {key for key, persons in holders.items() if not persons & active}
+
+    expected = []
+    for cell in model.cells:
+        parts = [p if term(p) in expired else bf.Part(None, None, p.text) for p in cell.parts]
+        if spans := bf.spans(parts):
+            expected.append((*cell.place, len(spans), bf.masked(parts), model.new.text(parts)))
+    assert 0 < len(expected) < sum(bool(bf.spans(cell.parts)) for cell in model.cells)
+    assert_same_rows(runs.anonymize_inactive_persons(spark, folder), expected)

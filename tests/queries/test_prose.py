@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import brute_force as bf
 from tests.support.samples import assert_same_rows
-from understudy.functions.patterns import STOP_WORDS
+from tests.support.stated_rules import STOP_WORDS
 from understudy.queries import prose
 
 
@@ -108,3 +108,37 @@ def test_new_names_are_ranked_by_tickets(spark, folder, model):
         for rank, text in enumerate(leaders, start=1)
     ]
     assert_same_rows(prose.frequent_prose_names(spark, folder), expected)
+
+
+def test_names_in_any_case_get_the_pseudonyms_of_those_on_file(spark, folder, model):
+    on_file = model.stages[2][2].phrases
+    first = {bf.simple_lower(name): name for name in sorted(on_file, reverse=True)}
+    search = bf.Phrases(first)
+    stage = ("known_name", "name", lambda text: search(bf.simple_lower(text)))
+    expected = []
+    for key, parts in split_column(model, [stage]):
+        recased = [span for span in bf.spans(parts) if span.text not in on_file]
+        filed = {span: span._replace(text=first[bf.simple_lower(span.text)]) for span in recased}
+        n_spans, *texts = scrubbed(model, parts and [filed.get(part, part) for part in parts])
+        expected.append((key, n_spans, len(recased), *texts))
+    assert any(row[2] for row in expected)
+    assert_same_rows(prose.scrub_text_caseless_names(spark, folder), expected)
+
+
+def test_names_found_in_one_text_are_sought_in_all(spark, folder, model):
+    cells = [
+        (*column, key, parts)
+        for column, (_, is_text) in model.plan.items()
+        if is_text
+        for key, parts in split_column(model, model.stages, *column)
+        if parts
+    ]
+    found = {span.text for *_, parts in cells for span in parts if span.stage == "new_name"}
+    stage = ("remembered", "name", bf.Phrases(found | model.stages[2][2].phrases, r"\p{L}"))
+    expected = []
+    for *place, first in cells:
+        parts = [p for old in first for p in ([old] if old.stage else bf.split(old.text, [stage]))]
+        n_spans, *texts = scrubbed(model, parts)
+        expected.append((*place, n_spans, sum(p.stage == "remembered" for p in parts), *texts))
+    assert any(row[4] for row in expected)
+    assert_same_rows(prose.scrub_text_remembered_names(spark, folder), expected)

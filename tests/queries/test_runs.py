@@ -1,9 +1,10 @@
+import re
 from collections import Counter, defaultdict
 
 from tests.support import brute_force as bf
 from tests.support.samples import assert_same_rows
+from tests.support.stated_rules import DATABASE_TABLES
 from understudy.queries import runs
-from understudy.queries.helpdesk import DATABASE_TABLES
 
 
 def by_column(cells):
@@ -99,3 +100,66 @@ def test_both_stores_agree_on_every_shared_original(spark, folder, model):
         if key in in_documents
     ]
     assert_same_rows(runs.anonymize_both_stores(spark, folder), expected)
+
+
+def test_flat_and_nested_tables_share_their_known_names(spark, folder, model):
+    strings = defaultdict(list)
+    for table in (*DATABASE_TABLES, "order_docs"):
+        for row in model.rows(table):
+            for path, pointer, key, value in bf.leaves(row):
+                if isinstance(value, str):
+                    strings[table, path, key].append((row["id"], pointer, value))
+    values = {field: [value for *_, value in found] for field, found in strings.items()}
+    plan = {
+        field: model.plan.get(field[:2])
+        or (model.classify(field[2], own)[0], max(map(len, own)) > 50)
+        for field, own in values.items()
+    }
+    stages = bf.all_stages(v for field in plan if plan[field][0] == "name" for v in values[field])
+    expected = [
+        (field[0], key, pointer, bf.masked(parts), model.new.text(parts))
+        for field, how in plan.items()
+        for key, pointer, value in strings[field]
+        if any(how) and (parts := bf.treat(value, *how, stages)[1])
+    ]
+    assert_same_rows(runs.anonymize_mixed_database(spark, folder), expected)
+
+
+def test_lifelike_stand_ins_look_real_and_fit(spark, folder, model):
+    rows = runs.anonymize_lifelike(spark, folder).collect()
+    assert_same_rows([row[:3] for row in rows], [(*k, len(v)) for k, v in model.replaced.items()])
+    bearers = Counter((row.pii_type, row.pseudonym) for row in rows)
+    given, family = model.listed("given", "pt_PT"), model.listed("family", "pt_PT")
+    for pii_type, original, _, new, collides in rows:
+        assert new != original and collides == (bearers[pii_type, new] > 1)
+        if pii_type == "phone":
+            assert re.sub("[0-9]", "9", new) == re.sub(r"\d", "9", original)
+            assert new.startswith(re.match(r"\+351|00351|\+55|\+1|", original)[0])
+            continue
+        assert len(new) <= 40 and not collides
+        if pii_type == "email":
+            assert re.fullmatch(r"[a-z]+\.[a-z]+[0-9]{0,6}@example\.(com|org|net)", new)
+        else:
+            first, *middle, last = new.split(" ")
+            assert first in given and last in family and len(middle) <= 2
+            assert set(middle) <= given | family
+
+
+def test_numbers_stay_numbers_and_agree_with_their_text(spark, folder, model):
+    numbers = [("legacy_records", r["id"], r["order_number"]) for r in model.rows("legacy_records")]
+    numbers += [
+        ("contactos", line["line_id"], (bf.parse_document(line["body"]) or {}).get("telefone"))
+        for line in model.rows("collection_dump")
+        if line["collection_name"] == "contactos"
+    ]
+    expected = [
+        (*place, len(str(abs(n))), abs(n) >= 10**7, model.new.cell("phone", str(n)))
+        for *place, n in numbers
+        if type(n) is int and -(2**63) <= n < 2**63
+    ]
+    rows = runs.pseudonymize_numeric_phones(spark, folder).collect()
+    assert_same_rows([(*row[:4], row.text_value) for row in rows], expected)
+    for row in rows:
+        assert len(str(row.new_value)) == len(row.text_value)
+        is_number = str(int(row.text_value)) == row.text_value and abs(int(row.text_value)) < 2**63
+        assert (str(row.new_value) == row.text_value) == is_number

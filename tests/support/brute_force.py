@@ -14,9 +14,7 @@ import pyarrow.parquet as pq
 import regex
 import xxhash
 
-from understudy.functions.patterns import STOP_WORDS
-from understudy.plans.rules import DEFAULT_RULES
-from understudy.queries.helpdesk import DATABASE_TABLES
+from tests.support.stated_rules import DATABASE_TABLES, DEFAULT_RULES, STOP_WORDS
 
 WORD = r"[\p{L}\p{N}_]"
 SPACE = r"\p{White_Space}"
@@ -37,6 +35,10 @@ def fold(value):
     return trim(value).lower()
 
 
+def simple_lower(value):
+    return "".join(character.lower()[0] for character in value)
+
+
 def words(value):
     return compiled(f"[^{SPACE}]+").findall(value)
 
@@ -79,15 +81,16 @@ def new_names(text):
 class Phrases:
     """Tries every phrase that starts with the right characters at every word boundary."""
 
-    def __init__(self, phrases):
+    def __init__(self, phrases, word=WORD):
+        self.word = word
         self.phrases = set(phrases)
         self.lengths = defaultdict(set)
         for phrase in self.phrases:
             self.lengths[phrase[0]].add(len(phrase))
 
     def everywhere(self, text):
-        ends = {end for end, _ in matcher(f"(?!{WORD})")(text)}
-        for start, _ in matcher(f"(?<!{WORD})(?s:.)")(text):
+        ends = {end for end, _ in matcher(f"(?!{self.word})")(text)}
+        for start, _ in matcher(f"(?<!{self.word})(?s:.)")(text):
             for length in sorted(self.lengths.get(text[start], ()), reverse=True):
                 if start + length in ends and text[start : start + length] in self.phrases:
                     yield start, start + length
@@ -180,7 +183,7 @@ def keyword_hits(name, rules=DEFAULT_RULES):
     lists = (rules.email_keywords, rules.phone_keywords, rules.name_keywords, rules.veto_keywords)
     own_words = [word.lower() for word in found(r"\p{Lu}*\p{Ll}*", name)]
     searched = own_words if rules.whole_words else name.lower()
-    return [any(keyword in searched for keyword in keywords) for keywords in lists]
+    return [any(keyword in searched for keyword in keywords.split()) for keywords in lists]
 
 
 def sample(values, size=100):
@@ -244,13 +247,13 @@ class Pseudonyms:
     """Pins the pseudonyms: data that was anonymized earlier must still join with new data."""
 
     def __init__(self, secret, given=(), family=(), layout=(2, 3)):
-        self.secret = secret
+        self.key = hashlib.pbkdf2_hmac("sha256", secret.encode(), b"pseudonym key", 50_000)
         self.places = [sorted(given)] * layout[0] + [sorted(family)] * layout[1]
 
     def of(self, pii_type, original, domain=None):
-        pii_type = pii_type if pii_type in ("name", "email") else "phone"
+        pii_type = pii_type if pii_type in ("name", "email", "ip") else "phone"
         message = f"{domain or pii_type}:{original}".encode()
-        digest = hmac.new(self.secret.encode(), message, "sha256").hexdigest()
+        digest = hmac.new(self.key, message, "sha256").hexdigest()
 
         def draw(i, choices):
             mixed = xxhash.xxh64(i.to_bytes(4, "little"), xxhash.xxh64_intdigest(digest, 42))
@@ -260,6 +263,8 @@ class Pseudonyms:
             return f"user.{digest[:28]}@example.com"
         if pii_type == "name":
             return " ".join(draw(i, choices) for i, choices in enumerate(self.places, start=1))
+        if pii_type == "ip":
+            return ".".join(str(draw(i, range(256))) for i in range(1, 5))
         places = count(1)
         return "".join(draw(next(places), "0123456789") if c.isdecimal() else c for c in original)
 

@@ -29,12 +29,21 @@ def test_known_names_take_equi_joins_and_read_only_their_columns(spark, folder):
 
 def test_the_words_of_a_text_never_leave_their_generated_loop(spark):
     found = SpanFinder(names_on_file(cells(spark, ["Eva"]))).find(texts(spark, ["Eva"]), "text")
-    generators = re.findall(r"(\S+) Generate ", final_plan(found))
+    generators = re.findall(r"(\S+) Generate (?:pos)?explode", final_plan(found))
     assert len(generators) == 3
     assert len(set(generators)) == 1
     assert generators[0].startswith("*(")
 
 
+def test_a_very_long_name_adds_no_scan_of_the_texts(spark, tmp_path):
+    long_name = " ".join(["eva"] * 40)
+    texts(spark, [f"to {long_name}, eva"]).write.parquet(str(tmp_path / "texts"))
+    finder = SpanFinder(names_on_file(cells(spark, ["Rui", long_name])))
+    found = finder.find(spark.read.parquet(str(tmp_path / "texts")), "text")
+    assert final_plan(found).count("FileScan") == 2
+    assert [part.original for part in found.first().segments] == ["to ", long_name, ", eva"]
+
+
 def test_a_scan_of_cells_pushes_its_filter_down(spark, folder):
     plan = final_plan(discovery.keyed_scan(spark, folder))
     assert "PushedFilters: [IsNotNull(description)]" in plan
@@ -49,8 +58,9 @@ def test_only_a_few_files_are_shared_among_the_cores(spark, tmp_path, n_files):
     assert (spread(rows) is rows) == (n_files >= min(70, spark.sparkContext.defaultParallelism))
 
 
-def test_a_cluster_must_name_its_shared_folder(spark):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(spark, master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")

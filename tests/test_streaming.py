@@ -6,13 +6,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.samples import LEXICON, assert_same_rows, frame
+from tests.support.samples import LEXICON, assert_same_rows, frame, stored_files
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators.documents import LINES_SCHEMA
 from understudy.operators.prose import SpanFinder
 from understudy.operators.rewriting import Anonymizer
-from understudy.plans.treatments import AS_NAME, AS_PROSE
+from understudy.plans.treatments import AS_NAME, AS_PROSE, Plan
 from understudy.sources.files import Files
+from understudy.streaming.base import SavedClasses
 from understudy.streaming.documents import AnonymizedDocuments, save_field_classes
 from understudy.streaming.feed import AnonymizedFeed, AnonymizedReplica, first_deliveries
 from understudy.streaming.monitors import DailySpanCounts, OriginalsRegister
@@ -61,6 +62,27 @@ def test_feed_has_every_change_once(spark, pseudonyms, deliver):
     assert_same_rows(result, anonymizer.table(frame(spark, FEED, *CHANGES.values()), TREATMENTS))
 
 
+def test_a_long_run_in_a_plain_session_keeps_its_costs_flat(spark, settings, tmp_path, monkeypatch):
+    session, folder, arriving = spark.newSession(), str(tmp_path / "job"), str(tmp_path / "in")
+    for newest in range(8):
+        rows = [(i, *CHANGES[2][1:]) for i in (100 + newest, 100, -newest)]
+        frame(session, FEED, *rows).coalesce(1).write.mode("append").parquet(arriving)
+    classes = SavedClasses(session, folder)
+    classes.save(Plan.of({"t": TREATMENTS}), frame(session, "name string", ("Eva",)))
+    job = AnonymizedFeed(session, folder, *classes.load("t", settings))
+    index, listed, names = stored_files(f"{folder}.classes"), [], Files.names
+    monkeypatch.setattr(Files, "names", lambda own, path: listed.append(path) or names(own, path))
+
+    feed = session.readStream.schema(FEED).option("maxFilesPerTrigger", 1).parquet(arriving)
+    query = job.start(feed, availableNow=True)
+    query.awaitTermination()
+    assert_same_rows(job.result().select("change_id"), zip([*range(-7, 1), *range(100, 108)]))
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert listed == [f"{folder}/changes"]
+    classes.load("t", settings)
+    assert stored_files(f"{folder}.classes") == index
+
+
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
     frame(spark, FEED, CHANGES[1], *[CHANGES[2]] * 30_000).write.parquet(str(tmp_path / "in"))
     feed = first_deliveries(spark.readStream.schema(FEED).parquet(str(tmp_path / "in")))
@@ -115,7 +137,7 @@ def test_documents_are_written_or_quarantined_once(spark, settings, deliver, tmp
     batches = [[(1, "a", good)], [(2, "a", good), (3, "b", "{}"), (4, "b", "{")], [(5, "a", None)]]
     save_field_classes(classes, frame(spark, LINES_SCHEMA, *batches[0]), settings)
     result = deliver(
-        lambda folder: AnonymizedDocuments(spark, folder, classes, settings.pseudonyms),
+        lambda folder: AnonymizedDocuments(spark, folder, classes, settings),
         LINES_SCHEMA,
         batches,
     )

@@ -10,6 +10,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from understudy.functions.lifelike import COUNTRY_CODES
 from understudy.jobs.audit import audit_run
 from understudy.jobs.catalog_copy import anonymize_namespace
 from understudy.jobs.csv_dump import detect_and_anonymize_csv
@@ -19,14 +20,15 @@ from understudy.jobs.inspection import draft_policy
 from understudy.jobs.live_database import anonymize_in_place, data_tables
 from understudy.jobs.settings import Passes, Settings
 from understudy.jobs.typed_documents import anonymize_typed_documents
-from understudy.learning.pretrained import spacy_model
+from understudy.learning.pretrained import ModelLoader, saved_model, spacy_model
 from understudy.operators.detection import classify_tables, plan_from
-from understudy.operators.frames import materialized
+from understudy.operators.frames import materialized, summarize
 from understudy.operators.prose import names_in_plan
 from understudy.plans.policy import Policy
-from understudy.plans.rules import DetectionRules
+from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Treatments
 from understudy.sources.database import Database
+from understudy.sources.files import Files
 from understudy.sources.jdbc import ConnectionSettings, SqlDatabase
 from understudy.sources.json_lines import read_export
 from understudy.sources.lexicon import Lexicon
@@ -36,8 +38,8 @@ from understudy.streaming.base import SavedClasses
 from understudy.streaming.feed import AnonymizedFeed
 
 SQL_SOURCE = "sql"
-
-_MOST_PRINTED_ROWS = 10_000
+VOTES = ("email", "phone", "name")
+KEYWORD_LISTS = (*VOTES, "veto")
 
 
 def detect(spark: SparkSession, arguments: Namespace) -> None:
@@ -46,6 +48,8 @@ def detect(spark: SparkSession, arguments: Namespace) -> None:
         lexicon = _lexicon(spark, arguments)
         classes = materialized(classify_tables(source.tables, lexicon, _rules(arguments)))
         _show(classes)
+        if arguments.save:
+            Files(spark).write_json(arguments.save, [row.asDict() for row in classes.collect()])
         if arguments.draft_policy:
             _show(draft_policy(source.tables, plan_from(source, classes), arguments.draft_policy))
 
@@ -64,7 +68,7 @@ def database(spark: SparkSession, arguments: Namespace) -> None:
         result.review().write.parquet(arguments.review)
     if arguments.mapping:
         result.mapping().write.parquet(arguments.mapping)
-    _print(result.report)
+    _print({**result.report, "preview": result.preview()})
 
 
 def audit(spark: SparkSession, arguments: Namespace) -> None:
@@ -95,6 +99,7 @@ def csv(spark: SparkSession, arguments: Namespace) -> None:
         StructType.fromDDL(arguments.schema),
         _settings(spark, arguments),
         source_line_end="\r\n" if arguments.crlf else "\n",
+        multi_line=not arguments.single_line,
     )
     _print_treatments(treated)
 
@@ -104,7 +109,8 @@ def documents(spark: SparkSession, arguments: Namespace) -> None:
     source = arguments.source.rstrip("/")
     lines = spark.read.parquet(source) if source.endswith(SUFFIX) else read_export(spark, source)
     result = anonymize_document_store(lines, arguments.target, _settings(spark, arguments))
-    _show(result.report())
+    totals = {name: f"sum({name})" for name in ("strings", "changed_strings")}
+    _show(summarize(result.report(), ["collection_name"], treated_paths="count(*)", **totals))
     print(f"{result.quarantine().count()} lines quarantined; the report is in {result.state}")
 
 
@@ -112,7 +118,8 @@ def nested(spark: SparkSession, arguments: Namespace) -> None:
     """anonymize a Parquet table with strings inside structs, arrays and maps"""
     table, settings = spark.read.parquet(arguments.source), _settings(spark, arguments)
     key = [name for name in table.columns if name == arguments.key]
-    _print_treatments(anonymize_typed_documents(table, arguments.target, settings, key))
+    table_name = posixpath.basename(arguments.source.rstrip("/")).removesuffix(SUFFIX)
+    _print_treatments(anonymize_typed_documents(table, table_name, arguments.target, settings, key))
 
 
 def feed(spark: SparkSession, arguments: Namespace) -> None:
@@ -140,7 +147,16 @@ def _source_database(spark: SparkSession, arguments: Namespace) -> Iterator[Data
 
 
 def _rules(arguments: Namespace) -> DetectionRules:
-    return DetectionRules(sample_size=arguments.sample_size, whole_words=arguments.whole_words)
+    given, built_in = vars(arguments), asdict(DEFAULT_RULES)
+    return DetectionRules(
+        sample_size=arguments.sample_size,
+        whole_words=arguments.whole_words,
+        **{f"{kind}_percent": given[f"{kind}_percent"] for kind in VOTES},
+        **{
+            f"{kind}_keywords": (*built_in[f"{kind}_keywords"], *given[f"{kind}_keyword"])
+            for kind in KEYWORD_LISTS
+        },
+    )
 
 
 def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
@@ -154,10 +170,20 @@ def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
         passes=Passes(arguments.passes),
         extended_patterns=arguments.extended_patterns,
         all_columns_as_text=arguments.all_columns_as_text,
-        entity_model=spacy_model(arguments.spacy_model) if arguments.spacy_model else None,
+        entity_model=_entity_model(spark, arguments),
+        ignore_case=arguments.ignore_case,
+        max_length=arguments.max_length,
+        country_codes=tuple(arguments.country_code or COUNTRY_CODES),
+        extended_json=arguments.extended_json,
     )
 
 
+def _entity_model(spark: SparkSession, arguments: Namespace) -> ModelLoader | None:
+    if arguments.entity_model:
+        return saved_model(spark, arguments.entity_model)
+    return spacy_model(arguments.spacy_model) if arguments.spacy_model else None
+
+
 def _lexicon(spark: SparkSession, arguments: Namespace) -> Lexicon:
     if arguments.lexicon:
         return Lexicon.from_table(spark.read.parquet(arguments.lexicon))
@@ -171,7 +197,8 @@ def _lexicon(spark: SparkSession, arguments: Namespace) -> Lexicon:
 
 
 def _show(per_column: DataFrame) -> None:
-    per_column.orderBy(*per_column.columns[:2]).show(_MOST_PRINTED_ROWS, truncate=False)
+    rows = materialized(per_column)
+    rows.orderBy(*rows.columns[:2]).show(rows.count(), truncate=False)
 
 
 def _print(report: dict) -> None:

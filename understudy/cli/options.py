@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from understudy.cli import commands
+from understudy.functions.lifelike import COUNTRY_CODES
 from understudy.jobs.settings import SECRET_VARIABLE, Passes
 from understudy.plans.rules import DEFAULT_RULES
 from understudy.sources.lexicon import DEFAULT_LOCALE
@@ -24,13 +25,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="understudy", description="Find and pseudonymize personal data.")
-    parser.set_defaults(
-        source=None,
-        policy=None,
-        passes=Passes.BOTH.value,
-        all_columns_as_text=False,
-        spacy_model=None,
-    )
+    parser.set_defaults(source=None, spacy_model=None, entity_model=None, extended_json=False)
     choices = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, options: Callable, **required: str) -> ArgumentParser:
@@ -42,6 +37,7 @@ def _parser() -> ArgumentParser:
         return command
 
     detect = add(commands.detect, _detection_options, source=_TABLES)
+    detect.add_argument("--save", metavar="FILE", help="also write all classes as JSON")
     detect.add_argument(
         "--draft-policy", metavar="FILE", help="also scan the other columns and suggest rules"
     )
@@ -62,9 +58,19 @@ def _parser() -> ArgumentParser:
     schema = "the columns, as in 'id bigint, name string'"
     csv = add(commands.csv, _table_options, source="CSV files", target=_NEW_FOLDER, schema=schema)
     csv.add_argument("--crlf", action="store_true", help="the source's records end in CR LF")
+    csv.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no value holds a line break, so a large file can be read by many tasks",
+    )
     lines = "folder of <collection>.json, or a .parquet table of line_id, collection_name, body"
-    add(commands.documents, _rewriting_options, source=lines, target=_NEW_FOLDER)
-    add(commands.nested, _rewriting_options, source="a Parquet table", target=_NEW_FOLDER)
+    documents = add(commands.documents, _rewriting_options, source=lines, target=_NEW_FOLDER)
+    documents.add_argument(
+        "--extended-json",
+        action="store_true",
+        help="keep the numbers, dates and ids that the export wraps in $numberLong and the like",
+    )
+    add(commands.nested, _table_options, source="a Parquet table", target=_NEW_FOLDER)
     feed = add(
         commands.feed,
         _table_options,
@@ -84,6 +90,21 @@ def _detection_options(command: ArgumentParser) -> None:
         default=DEFAULT_RULES.sample_size,
         help="distinct values to sample per column (default: %(default)s)",
     )
+    for kind in commands.VOTES:
+        command.add_argument(
+            f"--{kind}-percent",
+            type=int,
+            default=getattr(DEFAULT_RULES, f"{kind}_percent"),
+            help=f"a vote for {kind} needs more than this share of hits (default: %(default)s)",
+        )
+    for kind in commands.KEYWORD_LISTS:
+        command.add_argument(
+            f"--{kind}-keyword",
+            action="append",
+            default=[],
+            metavar="WORD",
+            help=f"a further {kind} keyword in column names; repeatable",
+        )
     command.add_argument(
         "--whole-words", action="store_true", help="match keywords only as whole words of a name"
     )
@@ -107,16 +128,24 @@ def _rewriting_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--name-length", type=int, help="words per invented name (default: enough not to collide)"
     )
+    command.add_argument(
+        "--max-length",
+        type=int,
+        help="give lifelike stand-ins, with names and addresses of at most this length",
+    )
+    command.add_argument(
+        "--country-code",
+        action="append",
+        help=f"one that lifelike numbers keep; repeatable (default: {' '.join(COUNTRY_CODES)})",
+    )
+    command.add_argument(
+        "--ignore-case", action="store_true", help="find names on file in prose whatever their case"
+    )
     command.add_argument(
         "--extended-patterns",
         action="store_true",
         help="also replace accented mailboxes, cards, IP addresses and foreign phones in prose",
     )
-    _detection_options(command)
-
-
-def _table_options(command: ArgumentParser) -> None:
-    _rewriting_options(command)
     command.add_argument("--policy", help="YAML file of column rules that override detection")
     command.add_argument("--passes", choices=[p.value for p in Passes], default=Passes.BOTH.value)
     command.add_argument(
@@ -124,4 +153,11 @@ def _table_options(command: ArgumentParser) -> None:
         action="store_true",
         help="run the second pass on every string column, not only on text columns",
     )
-    command.add_argument("--spacy-model", help="an installed spaCy pipeline to recognize names by")
+    _detection_options(command)
+
+
+def _table_options(command: ArgumentParser) -> None:
+    _rewriting_options(command)
+    model = command.add_mutually_exclusive_group()
+    model.add_argument("--spacy-model", help="an installed spaCy pipeline to recognize names by")
+    model.add_argument("--entity-model", metavar="FOLDER", help="a saved entity model instead")

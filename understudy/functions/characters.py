@@ -21,6 +21,8 @@ WORD = r"\p{L}\p{N}_"
 AFTER_WORD = f"(?<=[{WORD}\N{MATHEMATICAL BOLD CAPITAL A}])"
 NOT_AFTER_WORD = f"(?<![{WORD}\N{MATHEMATICAL BOLD CAPITAL A}])"
 NOT_BEFORE_WORD = f"(?![{WORD}])"
+NOT_AFTER_LETTER = f"(?<![{LETTER}\N{MATHEMATICAL BOLD CAPITAL A}])"
+NOT_BEFORE_LETTER = f"(?!{LETTER})"
 
 
 def latin1_without(excluded: str) -> str:
@@ -57,6 +59,11 @@ def fold(value: Sql) -> Sql:
     return f"lower({trim(value)})"
 
 
+def simple_lower(value: Sql) -> Sql:
+    """Lower-case each code point on its own. ``lower`` would expand İ and spell Σ by its place."""
+    return f"lower(replace(replace({value}, 'İ', 'i'), 'Σ', 'σ'))"
+
+
 def words(value: Sql) -> Sql:
     """The maximal runs without white space."""
     return matches(value, f"[^{SPACE}]+")

@@ -8,7 +8,7 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -23,6 +23,12 @@ from understudy.functions.expressions import Sql
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LONE_SURROGATE = re.compile(f"[{chr(0xD800)}-{chr(0xDFFF)}]")
+_WHOLE_NUMBER = re.compile("-?(?:0|[1-9][0-9]{0,18})")
+
+# The keys under which Extended JSON writes numbers, dates, ids and bytes as strings.
+_TYPE_KEYS = "numberInt numberLong numberDouble numberDecimal date timestamp oid uuid binary type"
+_TYPE_WRAPPER = re.compile(rf"/\$(?:{'|'.join(_TYPE_KEYS.split())})(?:/|$)")
+_WHOLE_NUMBER_WRAPPER = re.compile(r"\.\$numberLong$")
 
 
 class _Number(str):
@@ -39,18 +45,36 @@ class _Node(NamedTuple):
 def leaf_counts(body: Column | str) -> Column:
     """A document's leaves counted by ``path`` and ``json_type``; null if it is no JSON object."""
     fields = [("path", pa.string()), ("json_type", pa.string()), ("n_values", pa.int64())]
-    return _per_document(_count_leaves, fields)(body)
+    return _per_document(lambda _, document: _count_leaves(document), fields)(F.lit(""), body)
 
 
-def pieces(body: Column | str) -> Column:
+def pieces(
+    collection: Column | str,
+    body: Column | str,
+    numbers_at: Collection[tuple[str, str]] = (),
+    extended_json: bool = False,
+) -> Column:
     """A document as its strings, each with the JSON text before it; null if it is no JSON object.
 
     A piece has ``before``, the string's ``path``, ``last_key``, ``pointer`` and decoded ``value``,
-    and its JSON ``literal`` if the value could not be decoded exactly. The last piece has only the
-    text that closes the document.
+    and its JSON ``literal`` if the value could not be decoded exactly. ``path_number`` is the rank
+    of its path among the document's. The last piece has only the text that closes the document.
+
+    Args:
+        numbers_at: the collections and paths at which a whole number of up to 64 bits is a piece
+            too, one that ``is_number``.
+        extended_json: whether the strings in type wrappers, as in ``{"$numberLong": "5"}``, are
+            taken for the numbers, dates and ids that they are.
     """
+    wanted = frozenset(numbers_at)
+
+    def cut(name: str, document: dict) -> list[tuple]:
+        return _cut_at_values(document, lambda path: (name, path) in wanted, extended_json)
+
     names = ("before", "path", "last_key", "pointer", "value", "literal")
-    return _per_document(_cut_at_strings, [(name, pa.string()) for name in names])(body)
+    fields = [(name, pa.string()) for name in names]
+    fields += [("is_number", pa.bool_()), ("path_number", pa.int32())]
+    return _per_document(cut, fields)(collection, body)
 
 
 def as_json(string: Sql) -> Sql:
@@ -58,12 +82,13 @@ def as_json(string: Sql) -> Sql:
     return f"IF({string} IS NULL, NULL, btrim(to_json(array({string})), '[]'))"
 
 
-def _per_document(convert: Callable[[dict], list[tuple]], fields: list[tuple]) -> Callable:
+def _per_document(convert: Callable[[str, dict], list[tuple]], fields: list[tuple]) -> Callable:
     result_type = pa.list_(pa.struct(fields))
 
-    def convert_batch(bodies: pa.Array) -> pa.Array:
-        documents = map(_parse, bodies.to_pylist())
-        return pa.array([None if doc is None else convert(doc) for doc in documents], result_type)
+    def convert_batch(collections: pa.Array, bodies: pa.Array) -> pa.Array:
+        lines = zip(collections.to_pylist(), map(_parse, bodies.to_pylist()), strict=True)
+        converted = [None if parsed is None else convert(name, parsed) for name, parsed in lines]
+        return pa.array(converted, result_type)
 
     return F.arrow_udf(convert_batch, from_arrow_type(result_type))
 
@@ -122,19 +147,38 @@ def _count_leaves(document: dict) -> list[tuple]:
     return [(*key, n_values) for key, n_values in counts.items()]
 
 
-def _cut_at_strings(document: dict) -> list[tuple]:
+def _cut_at_values(
+    document: dict, wants_number: Callable[[str], bool], extended_json: bool
+) -> list[tuple]:
     found, between = [], []
     for node in _walk(document):
         if isinstance(node, str):
             between.append(node)
-        elif _json_type(node.value) != "string":
-            between.append(node.value if isinstance(node.value, str) else json.dumps(node.value))
-        else:
-            value = _encodable(node.value)
-            literal = None if value == node.value else _quote(node.value)
-            found.append(("".join(between), node.path, node.last_key, node.pointer, value, literal))
+            continue
+        path, last_key, pointer, value = node
+        kind = _json_type(value)
+        is_wrapped = extended_json and kind == "string" and bool(_TYPE_WRAPPER.search(pointer))
+        if is_wrapped:
+            path = _WHOLE_NUMBER_WRAPPER.sub("", path)
+
+        if kind == "string" and not is_wrapped:
+            decoded = _encodable(value)
+            literal = None if decoded == value else _quote(value)
+            found.append(("".join(between), path, last_key, pointer, decoded, literal, False))
             between = []
-    return [*found, ("".join(between), None, None, None, None, None)]
+        elif isinstance(value, str) and wants_number(path) and _is_bigint(value):
+            quote = '"' * is_wrapped
+            before = "".join(between) + quote
+            found.append((before, path, last_key, pointer, str(value), None, True))
+            between = [quote]
+        else:
+            between.append(value if kind == "number" else json.dumps(value))
+    numbers = {path: number for number, path in enumerate(sorted({piece[1] for piece in found}))}
+    return [*((*piece, numbers[piece[1]]) for piece in found), ("".join(between), *[None] * 7)]
+
+
+def _is_bigint(text: str) -> bool:
+    return bool(_WHOLE_NUMBER.fullmatch(text)) and -(2**63) <= int(text) < 2**63
 
 
 def _encodable(text: str) -> str:

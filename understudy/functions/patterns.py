@@ -73,11 +73,16 @@ class PhraseRule:
         stage: the rule's name, reported with each span.
         pii_type: what its spans hold; None only shields the phrases from later rules.
         phrases: an array of phrases that start with a letter; may be null or empty.
+        edges: what must match directly before and after a phrase, and belongs to its span.
+        stand_for: an array of ``phrase`` and ``name``. A span stands for the first name listed for
+            its phrase, which then is its original.
     """
 
     stage: str
     pii_type: str | None
     phrases: Sql
+    edges: tuple[str, str] = (NOT_AFTER_WORD, NOT_BEFORE_WORD)
+    stand_for: Sql | None = None
 
 
 SpanRule = PatternRule | PhraseRule
@@ -122,6 +127,9 @@ CAPITALIZED_RUNS = PatternRule(
     filler=f"{latin1_without(_CAPITALS)}+",
 )
 
+# The end of a word, and the capitalized words that go on from there.
+REST_OF_RUN = f"{NOT_BEFORE_WORD}(?: {_CAPITALIZED}{NOT_BEFORE_WORD}){{0,3}}"
+
 # A run without its leading stop words, if two words are left and they are not too long for a name.
 _LEADING_STOP_WORDS = f"(?:(?:{'|'.join(STOP_WORDS)}){SPACE}++)*+"
 _NAME_FOLLOWS = f"(?={_CAPITALIZED}{SPACE})(?=[^{MARK}]{{1,{LONGEST_NAME}}}+{MARK})"

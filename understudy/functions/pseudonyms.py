@@ -1,17 +1,18 @@
 """Pseudonyms as a pure function of a secret and the original.
 
-Each pseudonym is drawn from ``HMAC-SHA256(secret, type + ":" + original)``. There is no mapping
-table to share, so replacing values needs no shuffle and no state, and one original gets one
-pseudonym in every table, run, retried task and stream.
+Each pseudonym is drawn from ``HMAC-SHA256(key, type + ":" + original)``. There is no mapping table
+to share, so replacing values needs no shuffle and no state, and one original gets one pseudonym in
+every table, run, retried task and stream. The key is a constant of the query plan, so it is derived
+from the secret by a slow one-way function.
 """
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from understudy.functions.characters import DIGIT, substitute
 from understudy.functions.expressions import Sql, let, literal
-from understudy.functions.patterns import EMAIL, NAME, PHONE
+from understudy.functions.patterns import EMAIL, IP, NAME, PHONE
 from understudy.functions.values import PiiType, TypeIn, by_type, canonical, is_replaceable
 
 # With this many possible names, under one in 1,000 of a billion originals shares its pseudonym.
@@ -19,6 +20,7 @@ _NAME_SPACE = 10**12
 _NAME_LENGTHS = range(2, 17)
 
 _SHA256_BLOCK = 64
+_KEY_ITERATIONS = 50_000
 _FEISTEL_STEPS = 10
 
 _SEGMENT_TYPE = TypeIn("_part.pii_type")
@@ -60,16 +62,14 @@ class Pseudonymizer:
     def __init__(self, secret: str, name_words: NameWords | None = None):
         if not secret:
             raise ValueError("the secret must not be empty")
-        key = secret.encode()
-        if len(key) > _SHA256_BLOCK:
-            key = hashlib.sha256(key).digest()
+        key = hashlib.pbkdf2_hmac("sha256", secret.encode(), b"pseudonym key", _KEY_ITERATIONS)
         self._key = key.ljust(_SHA256_BLOCK, b"\0")
         self._name_words = name_words
 
-    @cached_property
+    @property
     def secret_check(self) -> str:
         """A slow hash of the secret: safe to store, and equal only for equal secrets."""
-        return hashlib.pbkdf2_hmac("sha256", self._key, b"secret check", 100_000).hex()
+        return hashlib.sha256(b"secret check" + self._key).hexdigest()
 
     @property
     def identity(self) -> dict[str, str]:
@@ -94,14 +94,10 @@ class Pseudonymizer:
             return "string(raise_error('cannot invent a name without name words'))"
         given, family = self._name_words.given, self._name_words.family
         n_given, n_family = self._name_words.layout()
-
-        def pick(choices: tuple[str, ...]) -> Sql:
-            return f"get(split({literal(' '.join(choices))}, ' '), {_draw('_i', len(choices))})"
-
-        word = f"IF(_i <= {n_given}, {pick(given)}, {pick(family)})"
+        word = f"IF(_i <= {n_given}, {pick('_i', given)}, {pick('_i', family)})"
         spelled = f"concat_ws(' ', transform(sequence(1, {n_given + n_family}), _i -> {word}))"
         drawn = let("_seed", self.digest(domain, original), spelled)
-        return _unless_equal(drawn, original, f"concat_ws(' ', _drawn, {literal(family[0])})")
+        return unless_equal(drawn, original, self._other_name("_drawn"))
 
     def email(self, original: Sql) -> Sql:
         """An address at a reserved domain. It carries 112 keyed bits, so no two collide."""
@@ -109,10 +105,33 @@ class Pseudonymizer:
 
     def phone(self, original: Sql) -> Sql:
         """The original with a freshly drawn digit in place of each digit."""
-        piece = f"IF(_i = 0, _gap, concat(string({_draw('_i', 10)}), _gap))"
+        piece = f"IF(_i = 0, _gap, concat(string({draw('_i', 10)}), _gap))"
         spelled = f"concat_ws('', transform({_gaps(original, DIGIT)}, (_gap, _i) -> {piece}))"
         drawn = let("_seed", self.digest(PHONE, original), spelled)
-        return _unless_equal(drawn, original, "translate(_drawn, '0123456789', '1234567890')")
+        return unless_equal(drawn, original, other_digits("_drawn"))
+
+    def phone_number(self, number: Sql, largest: int = 2**63 - 1) -> Sql:
+        """For a phone stored as a whole number, another with its sign and length, as text.
+
+        It is what ``phone`` gives for the number's text, so both forms of a phone agree, unless
+        that starts with a zero or exceeds ``largest``. Then it is drawn from the numbers that do
+        fit.
+        """
+        length, digest = "length(ltrim('-', _number))", self.digest("phone_number", "_number")
+        lowest = f"CAST(rpad('1', {length}, '0') AS decimal(20))"
+        choices = f"(least({lowest} * 10 - 1, {largest}) - {lowest} + 1)"
+        step = f"1 + CAST(conv(left({digest}, 16), 16, 10) AS decimal(20)) % ({choices} - 1)"
+        moved = f"{lowest} + (abs(CAST(_number AS decimal(20))) - {lowest} + {step}) % {choices}"
+        redrawn = f"concat(IF(startswith(_number, '-'), '-', ''), string(bigint({moved})))"
+        fits = f"abs(CAST(_text AS decimal(20))) <= {largest} AND NOT rlike(_text, '^-?0')"
+        chosen = let("_text", self.phone("_number"), f"IF({fits}, _text, {redrawn})")
+        return let("_number", f"string({number})", chosen)
+
+    def ip_address(self, original: Sql) -> Sql:
+        """An IPv4 address of four freshly drawn octets."""
+        octets = f"concat_ws('.', transform(sequence(1, 4), _i -> string({draw('_i', 256)})))"
+        drawn = let("_seed", self.digest(IP, original), octets)
+        return unless_equal(drawn, original, "IF(_drawn = '192.0.2.1', '192.0.2.2', '192.0.2.1')")
 
     def phone_key(self, original: Sql) -> Sql:
         """Like ``phone``, but a permutation: two originals never share a pseudonym.
@@ -128,10 +147,10 @@ class Pseudonymizer:
 
         half = "shiftright(length(_state), 1)"
         left, right = f"left(_state, {half})", f"substr(_state, {half} + 1)"
-        shifted = f"transform(split({left}, ''), (_digit, _i) -> {_add('_digit', _draw('_i', 10))})"
+        shifted = f"transform(split({left}, ''), (_digit, _i) -> {_add('_digit', draw('_i', 10))})"
         last = "right(_digits, 1)"
         step = keyed(f"string(_step), {last}, {right}", f"concat_ws('', {right}, {shifted})")
-        moved_last = _add(last, f"1 + {_draw('0', 9)}")
+        moved_last = _add(last, f"1 + {draw('0', 9)}")
         permuted = f"""aggregate(
             sequence(1, {_FEISTEL_STEPS}),
             left(_digits, length(_digits) - 1),
@@ -146,8 +165,9 @@ class Pseudonymizer:
         return let("_digits", digits, f"IF(length(_digits) > 2, {in_layout}, NULL)")
 
     def pseudonym(self, pii_type: PiiType, original: Sql) -> Sql:
-        """The pseudonym of an original. Cards and other numbers are redrawn like phones."""
-        spelled = {NAME: self.name(original), EMAIL: self.email(original)}
+        """The pseudonym of an original. Cards are redrawn like phones."""
+        makers = {NAME: self.name, EMAIL: self.email, IP: self.ip_address}
+        spelled = {kind: make(original) for kind, make in makers.items()}
         return by_type(pii_type, spelled, otherwise=self.phone(original))
 
     def cell(self, pii_type: str, value: Sql) -> Sql:
@@ -165,12 +185,32 @@ class Pseudonymizer:
         chosen = f"IF(_part.pii_type IS NULL, _part.original, {replaced})"
         return f"transform({segments}, _part -> {chosen})"
 
+    def written_number(self, segments: Sql, largest: int = 2**63 - 1) -> Sql:
+        """Like ``written``, for the one segment of a phone that is stored as a whole number."""
+        replaced = self.phone_number("_part.original", largest)
+        chosen = f"IF(_part.pii_type IS NULL, _part.original, {replaced})"
+        return f"transform({segments}, _part -> {chosen})"
+
     def text(self, segments: Sql) -> Sql:
         """The text with each span replaced by its pseudonym."""
         return f"array_join({self.written(segments)}, '')"
 
+    def _other_name(self, name: Sql) -> Sql:
+        """The second choice for a name that has drawn itself."""
+        return f"concat_ws(' ', {name}, {literal(self._name_words.family[0])})"
+
+
+def pick(index: Sql, words: Sequence[str]) -> Sql:
+    """The ``index``-th choice among some words from the secret ``_seed``."""
+    return f"get(split({literal(' '.join(words))}, ' '), {draw(index, len(words))})"
+
+
+def other_digits(number: Sql) -> Sql:
+    """The text with each digit changed."""
+    return f"translate({number}, '0123456789', '1234567890')"
+
 
-def _draw(index: Sql, choices: int) -> Sql:
+def draw(index: Sql, choices: int) -> Sql:
     """The ``index``-th number below ``choices`` from the secret ``_seed``."""
     return f"int(pmod(xxhash64(_seed, {index}), {choices}))"
 
@@ -185,7 +225,7 @@ def _add(digit: Sql, shift: Sql) -> Sql:
     return f"chr(48 + (ascii({digit}) - 48 + {shift}) % 10)"
 
 
-def _unless_equal(drawn: Sql, original: Sql, second_choice: Sql) -> Sql:
+def unless_equal(drawn: Sql, original: Sql, second_choice: Sql) -> Sql:
     """Keep an original from being its own pseudonym, and a null original null."""
     return let(
         "_drawn",

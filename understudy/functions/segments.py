@@ -3,7 +3,7 @@
 Segments are an ``array<struct<stage, pii_type, original>>`` whose ``original`` fields join up to
 the text. ``stage`` and ``pii_type`` are null for a stretch. Counting, masking, replacing and
 locating personal data are all read off that one array, so they cannot disagree, and a pseudonym
-is never searched again.
+is never searched again. Where case is ignored, a name's ``original`` is spelled as it is on file.
 
 The rules run as a chain of ``regexp_replace`` calls. Each fences its matches with ``MARK`` and a
 one-letter tag, and steps over what earlier rules have fenced. A single ``split`` ends the chain.
@@ -18,7 +18,7 @@ import re
 from collections.abc import Sequence
 from string import ascii_lowercase
 
-from understudy.functions.characters import NOT_AFTER_WORD, NOT_BEFORE_WORD, substitute
+from understudy.functions.characters import substitute
 from understudy.functions.expressions import Sql, let, literal, running_totals, strings, struct
 from understudy.functions.patterns import MARK, PII_TYPES, PatternRule, PhraseRule, SpanRule
 
@@ -42,7 +42,18 @@ def split_text(text: Sql, rules: Sequence[SpanRule]) -> Sql:
     for tag, rule in zip(_SPAN_TAGS[: len(rules)], rules, strict=True):
         fence = _fence_phrases if isinstance(rule, PhraseRule) else _fence_matches
         marked = fence(marked, rule, MARK + tag)
-    return _split_marked(marked, rules)
+    parts = _split_marked(marked, rules)
+    for rule in rules:
+        if isinstance(rule, PhraseRule) and rule.stand_for:
+            parts = _respelled(parts, rule)
+    return parts
+
+
+def split_further(segments: Sql, rules: Sequence[SpanRule]) -> Sql:
+    """The segments with each stretch searched by more rules, as a text of its own."""
+    searched = split_text("_earlier.original", rules)
+    parts = f"IF(_earlier.pii_type IS NULL, {searched}, array(_earlier))"
+    return f"flatten(transform({segments}, _earlier -> {parts}))"
 
 
 def segment(stage: Sql, pii_type: Sql, original: Sql) -> Sql:
@@ -108,6 +119,13 @@ def _extended(part: Sql, **fields: Sql) -> Sql:
     return struct(**own, **fields)
 
 
+def _respelled(segments: Sql, rule: PhraseRule) -> Sql:
+    position = f"int(array_position({rule.stand_for}.phrase, _part.original)) - 1"
+    respelled = segment("_part.stage", "_part.pii_type", f"get({rule.stand_for}, {position}).name")
+    chosen = f"IF(_part.stage = {literal(rule.stage)}, {respelled}, _part)"
+    return f"transform({segments}, _part -> {chosen})"
+
+
 def _split_marked(marked: Sql, rules: Sequence[SpanRule]) -> Sql:
     rule_no = f"ascii(_piece) - {ord(_SPAN_TAGS[0])}"
     part = segment(
@@ -143,7 +161,7 @@ def _fence_phrases(marked: Sql, rule: PhraseRule, opening: str) -> Sql:
     fenced = _fence(
         "_text",
         _between(f"[^{MARK}", f"array_join({initials}, '')", "]+"),
-        _between(f"{NOT_AFTER_WORD}(?:", any_phrase, f"){NOT_BEFORE_WORD}"),
+        _between(f"{rule.edges[0]}(?:", any_phrase, f"){rule.edges[1]}"),
         opening,
     )
     return let("_text", marked, f"IF(array_size({rule.phrases}) > 0, {fenced}, _text)")

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql.types import IntegerType, LongType
+
 from understudy.functions.characters import DIGIT, SPACE, digit_count, has_match, trim, words
 from understudy.functions.expressions import Sql, literal
 from understudy.functions.patterns import (
@@ -18,6 +20,9 @@ from understudy.functions.patterns import (
 
 FEWEST_PHONE_DIGITS = 8
 
+# The types in which a phone can be stored as a number, and the largest number of each.
+LARGEST_NUMBERS = {IntegerType(): 2**31 - 1, LongType(): 2**63 - 1}
+
 # The accented letters that are dropped from mailbox names, and their base letters.
 _ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
 _UNACCENTED = "aaaaaeeeeiiiiooooouuuucn"
@@ -139,6 +144,11 @@ def normalize_email(address: Sql) -> Sql:
     return f"IF(contains({address}, '@'), concat(lower({mailbox}), {domain}), {compact})"
 
 
+def mailbox_word(word: str) -> str:
+    """A word as ``normalize_email`` would leave it in a mailbox name."""
+    return word.lower().translate(str.maketrans(_ACCENTED, _UNACCENTED, "- "))
+
+
 def phone_traits(phone: Sql) -> dict[str, Sql]:
     """The traits that tell one way of writing a phone number from another."""
     return {

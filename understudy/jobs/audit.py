@@ -3,7 +3,7 @@
 from understudy.jobs.database import published_plan, state_folder
 from understudy.jobs.settings import Settings
 from understudy.operators import audits, reports
-from understudy.operators.cells import COLUMN_KEY, all_string_columns, planned_cells
+from understudy.operators.cells import COLUMN_KEY, all_string_paths, planned_cells
 from understudy.operators.frames import summarize
 from understudy.sources.database import Database
 from understudy.sources.files import OwnFolder
@@ -25,7 +25,7 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
     folder = OwnFolder(spark, state_folder(target), "audit")
     with Scratch(spark) as scratch:
         cells = planned_cells(
-            source.tables, settings.passes.part_of(plan), key, all_string_columns(source.tables)
+            source.tables, settings.passes.part_of(plan), key, all_string_paths(source.tables)
         )
         rewritten = settings.anonymizer(source, plan).cells(cells, key)
         segmented = audits.stage_segments(rewritten, key, scratch)

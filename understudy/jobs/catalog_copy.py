@@ -2,14 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from understudy.concurrency import for_each
 from understudy.functions.expressions import column, quoted
 from understudy.jobs.settings import Settings
+from understudy.jobs.work_table import CountedWrite
 from understudy.operators.frames import small_frame
-from understudy.operators.rewriting import Anonymizer, is_changed
+from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
 from understudy.sources.catalog import open_namespace, same_namespace
 from understudy.sources.database import Database
@@ -52,13 +52,13 @@ def _copy(
     database: Database, name: str, treatments: Treatments, anonymizer: Anonymizer, namespace: str
 ) -> tuple[str, int, int, int]:
     table, twin = database.tables[name], f"{namespace}.{quoted(name)}"
-    changes = " + ".join(["0", *(f"count_if({is_changed(c)})" for c in treatments)])
-    counts = Observation()
+    counter = CountedWrite(table.schema, treatments)
     (
-        anonymizer.traced(table, treatments, database.row_key(name))
-        .observe(counts, F.expr("count(*) AS rows"), F.expr(f"{changes} AS changed"))
+        counter.watch(anonymizer.traced(table, treatments, database.row_key(name)))
         .select(*(column(f.name).alias(f.name, metadata=f.metadata) for f in table.schema))
         .write.mode("overwrite")
         .saveAsTable(twin)
     )
-    return name, len(database.spark.table(twin).columns), counts.get["rows"], counts.get["changed"]
+    counts = counter.counts()
+    changed_cells = sum(n["changed_cells"] for n in counts.columns.values())
+    return name, len(database.spark.table(twin).columns), counts.n_rows, changed_cells

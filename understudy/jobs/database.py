@@ -3,37 +3,47 @@
 Until the last table is finished, everything lives in the state folder ``<target>.run``::
 
     settings.json           what a restart must agree with; no secret, only a check value
-    plan.json               the column classes
+    plan.json               the classes of columns and nested paths
     attempts/<n>.json       one per start
     output/<n>/...          what attempt n wrote, finished or not
-    finished/<table>.json   the attempt that finished the table, and its counts
-    report.json             the counts of the whole run and five written rows per table
+    finished/<table>.json   the attempt that finished the table, its counts and five written rows
+    report.json             the counts of the whole run, without any value
 
-A table counts as finished once its file in ``finished`` exists, so half-written output is never
-picked up. The target appears with a single rename.
+Each table is written once. It counts as finished once its file in ``finished`` exists, so
+half-written output is never picked up, and the target appears by renames alone. The attempt that
+publishes then removes its own work folder. Those of earlier attempts are not its to remove; for a
+finished table they hold only keyed fingerprints.
 """
 
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.concurrency import for_each
+from understudy.functions import notes
 from understudy.jobs.settings import Settings
 from understudy.jobs.work_table import (
     COLUMN_COUNTS,
+    FINGERPRINTS,
+    MAPPING,
+    REVIEW,
+    ROWS,
     TableCounts,
     WorkTable,
+    all_notes,
+    count_collisions,
     count_originals,
-    mapping_of,
 )
 from understudy.operators.cells import COLUMN_KEY_SCHEMA
+from understudy.operators.detection import classify_other_types
 from understudy.operators.frames import small_frame, union_all
-from understudy.operators.nested import StringPaths
 from understudy.operators.profiles import ROW_AS_JSON
 from understudy.operators.rewriting import Anonymizer
-from understudy.plans.treatments import Plan
+from understudy.operators.selection import SelectiveAnonymizer
+from understudy.plans.treatments import KEEP, Plan
 from understudy.sources.database import Database
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.parquet import ParquetFolder, file_stem
@@ -42,7 +52,20 @@ from understudy.sources.workspace import Scratch
 log = logging.getLogger(__name__)
 
 _PREVIEW_ROWS = 5
-_REVIEW_SCHEMA = f"{COLUMN_KEY_SCHEMA}, n_spans int, masked string, new_value string"
+_REVIEW_SCHEMA = (
+    f"{COLUMN_KEY_SCHEMA}, pointer string, n_spans int, masked string, new_value string"
+)
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Restricts a run to the originals of some ``terms``, as ``SelectiveAnonymizer`` does.
+
+    ``description`` goes into the report, and a restart must agree with it.
+    """
+
+    terms: DataFrame
+    description: Mapping[str, object]
 
 
 @dataclass(frozen=True)
@@ -52,14 +75,12 @@ class FinishedTable(TableCounts):
     Attributes:
         attempt: the start, counted from 1, that finished it.
         preview: a few of the written rows, as JSON.
-        rows: where the anonymized table waits to be published.
-        work: where its work table is.
+        folders: where each part of its work table is.
     """
 
     attempt: int
     preview: list[str]
-    rows: str
-    work: str
+    folders: Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -71,14 +92,17 @@ class RunResult:
     plan: Plan
     finished: Mapping[str, FinishedTable]
     report: Mapping
-    work: list[WorkTable]
-    has_review: bool
-    has_mapping: bool
+    treated: list[WorkTable]
+    extras: list[str]
 
     def tables(self) -> dict[str, DataFrame]:
         """The published tables."""
         return ParquetFolder(self.spark, self.target).tables(self.finished)
 
+    def preview(self) -> dict[str, list[str]]:
+        """Five written rows of each table, as JSON."""
+        return {name: table.preview for name, table in self.finished.items()}
+
     def table_counts(self) -> DataFrame:
         """Per table, the ``attempt`` that finished it, ``n_rows`` and ``changed_rows``."""
         return small_frame(
@@ -88,7 +112,7 @@ class RunResult:
         )
 
     def column_counts(self) -> DataFrame:
-        """Per treated column, its ``pii_type`` and the counts of ``TableCounts.columns``."""
+        """Per treated column or path, its ``pii_type`` and the ``TableCounts.columns``."""
         rows = [
             (table, name, self.plan.treatment(table, name).pii_type, *map(n.get, COLUMN_COUNTS))
             for table, finished in self.finished.items()
@@ -98,28 +122,30 @@ class RunResult:
         return small_frame(self.spark, rows, f"{COLUMN_KEY_SCHEMA}, pii_type string, {measures}")
 
     def review(self) -> DataFrame:
-        """Each treated cell, ``masked`` and as written."""
-        if not self.has_review:
+        """Each treated cell with its JSON ``pointer`` in the row, ``masked`` and as written."""
+        if REVIEW not in self.extras:
             raise LookupError("the run was started without keep_review")
-        treated = [table.review() for table in self.work if table.treatments]
-        if not treated:
+        if not self.treated:
             return small_frame(self.spark, [], _REVIEW_SCHEMA)
-        return union_all(treated, fill_missing=True)
+        reviews = (work.review(self.finished[work.name].folders[REVIEW]) for work in self.treated)
+        return union_all(reviews, fill_missing=True)
 
     def mapping(self) -> DataFrame:
         """Each original with the pseudonym written for it, and how often."""
-        if not self.has_mapping:
+        if MAPPING not in self.extras:
             raise LookupError("the run was started without keep_mapping")
-        return mapping_of(self.spark, self.work)
+        per_table = _notes(self.treated, self.finished, MAPPING)
+        return notes.read_mapping(all_notes(self.spark, per_table))
 
 
 class DatabaseRun:
     """One attempt at anonymizing ``database`` into ``target``; it continues any earlier one.
 
     Args:
-        keep_review: also keep every treated cell in masked form, to check the run by eye.
+        keep_review: also keep every treated cell with its spans marked, to check the run by eye.
         keep_mapping: also keep which pseudonym each original got. That undoes the anonymization,
             so it is off by default and never goes into the target.
+        selection: if given, only these originals are replaced.
     """
 
     def __init__(
@@ -129,12 +155,14 @@ class DatabaseRun:
         settings: Settings,
         keep_review: bool = False,
         keep_mapping: bool = False,
+        selection: Selection | None = None,
     ):
         self._spark = database.spark
         self._files = Files(self._spark)
         self._database = database
         self._settings = settings
-        self._keep = (keep_review, keep_mapping)
+        self._selection = selection
+        self._extras = list(compress([REVIEW, MAPPING], [keep_review, keep_mapping]))
         self._work_folders: list[OwnFolder] = []
         self.target = target.rstrip("/")
         self.state = state_folder(target)
@@ -142,10 +170,9 @@ class DatabaseRun:
         if self._files.exists(self.target) and not self._files.exists(f"{self.state}/report.json"):
             raise FileExistsError(f"{self.target} exists and was not written by this run")
         settings.policy.check(database.tables)
-        if nested := _nested_fields(database):
-            log.warning("copied unexamined; use the job for typed documents on them: %s", nested)
         self._files.pin(f"{self.state}/settings.json", self._pinned_settings())
         self.plan = self._load_or_detect_plan()
+        self._to_do = settings.passes.part_of(self.plan)
 
     def finished(self) -> dict[str, FinishedTable]:
         """The tables that this attempt or an earlier one has finished."""
@@ -167,9 +194,10 @@ class DatabaseRun:
         work = OwnFolder(self._spark, f"{self.state}/output/{attempt}", "work")
         self._work_folders.append(work)
         anonymizer = self._settings.anonymizer(self._database, self.plan)
-        to_do = self._settings.passes.part_of(self.plan).only(pending)
+        if self._selection:
+            anonymizer = SelectiveAnonymizer(anonymizer, self._selection.terms)
         with Scratch(self._spark) as scratch:
-            ready = anonymizer.per_table(self._database, to_do, scratch)
+            ready = anonymizer.per_table(self._database, self._to_do.only(pending), scratch)
             for_each(self._spark, pending, lambda it: self._finish(it, ready[it], attempt, work))
 
     def publish(self) -> RunResult:
@@ -178,27 +206,30 @@ class DatabaseRun:
         missing = sorted(set(self._database.tables) - set(finished))
         if missing:
             raise RuntimeError(f"cannot publish before {', '.join(missing)} are finished")
-        work = [self._work_table(name, table.work) for name, table in finished.items()]
+        treated = [work for work in map(self._work_table, finished) if work.treatments]
         report_path = f"{self.state}/report.json"
         if not self._files.exists(report_path):
-            self._files.write_json(report_path, _report(self._database, finished, work))
+            self._files.write_json(report_path, self._report(finished, treated))
         if not self._files.exists(self.target):
             release = ParquetFolder(self._spark, f"{self.state}/release")
             for name, table in finished.items():
                 if not self._files.exists(release.path(name)):
-                    self._files.publish(table.rows, release.path(name))
+                    self._files.publish(table.folders[ROWS], release.path(name))
             self._files.publish(release.folder, self.target)
             log.info("published %s; the report is in %s", self.target, report_path)
-        while self._work_folders and not any(self._keep):
+        while self._work_folders:
             self._work_folders.pop().remove()
         report = self._files.read_json(report_path)
-        return RunResult(self._spark, self.target, self.plan, finished, report, work, *self._keep)
+        return RunResult(
+            self._spark, self.target, self.plan, finished, report, treated, self._extras
+        )
 
     def _pinned_settings(self) -> dict:
         return {
             **self._settings.identity,
             "source": {name: table.dtypes for name, table in self._database.tables.items()},
-            "choice of outputs": self._keep,
+            "choice of outputs": self._extras,
+            "selection": self._selection and self._selection.description,
         }
 
     def _load_or_detect_plan(self) -> Plan:
@@ -210,31 +241,54 @@ class DatabaseRun:
     def _record_path(self, name: str) -> str:
         return f"{self.state}/finished/{file_stem(name)}.json"
 
-    def _work_table(self, name: str, path: str) -> WorkTable:
-        treatments = self._settings.passes.part_of(self.plan).for_table(name)
-        return WorkTable(self._database, name, treatments, path)
+    def _work_table(self, name: str) -> WorkTable:
+        return WorkTable(self._database, name, self._to_do.for_table(name))
 
     def _finish(self, name: str, anonymizer: Anonymizer, attempt: int, folder: OwnFolder) -> None:
-        work = self._work_table(name, f"{folder.path}/{file_stem(name)}")
-        counts = work.write(anonymizer, *self._keep)
-        preview = work.rows().selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)
-        rows = work.path
-        if work.treatments:
-            rows = f"{self.state}/output/{attempt}/rows/{file_stem(name)}"
-            work.rows().write.parquet(rows)
+        work = self._work_table(name)
+        counts, folders = work.write(anonymizer, f"{folder.path}/{file_stem(name)}", self._extras)
+        for part in folders.keys() - {FINGERPRINTS}:
+            lasting = f"{self.state}/output/{attempt}/{part}/{file_stem(name)}"
+            self._files.publish(folders[part], lasting)
+            folders[part] = lasting
+        preview = work.rows(folders[ROWS]).selectExpr(ROW_AS_JSON).take(_PREVIEW_ROWS)
         record = FinishedTable(
-            **asdict(counts),
-            attempt=attempt,
-            preview=[row[0] for row in preview],
-            rows=rows,
-            work=work.path,
+            **asdict(counts), attempt=attempt, preview=[row[0] for row in preview], folders=folders
         )
         self._files.write_json(self._record_path(name), asdict(record))
         log.info("finished %s: %s", name, counts.columns)
 
+    def _report(self, finished: Mapping[str, FinishedTable], treated: list[WorkTable]) -> dict:
+        columns = {name: table.columns for name, table in finished.items()}
+        fingerprints = _notes(treated, finished, FINGERPRINTS)
+        report = {
+            "columns": columns,
+            "total_cells": sum(n["cells"] for table in columns.values() for n in table.values()),
+            "distinct_originals": count_originals(self._spark, fingerprints),
+            "classified_but_left_alone": self._left_alone(),
+            "listed_but_missing_tables": list(self._database.missing),
+        }
+        if self._settings.max_length:
+            report["colliding_originals"] = count_collisions(self._spark, fingerprints)
+        if self._selection:
+            report["selection"] = self._selection.description
+        return report
+
+    def _left_alone(self) -> list[dict]:
+        """The columns that look personal but stay in clear: for their type, or by the passes."""
+        other_types = classify_other_types(self._database.tables, self._settings.rules)
+        left = [
+            {"table": table, "column": name, "pii_type": how.pii_type}
+            for table, name, how in Plan([*other_types, *self.plan.classified()])
+            if self._to_do.treatment(table, name) == KEEP
+        ]
+        if left:
+            log.warning("left in clear although they look personal: %s", left)
+        return left
+
 
 def anonymize_database(
-    database: Database, target: str, settings: Settings, **options: bool
+    database: Database, target: str, settings: Settings, **options: object
 ) -> RunResult:
     """Run or resume a ``DatabaseRun`` to its end. Calling it again rewrites nothing."""
     run = DatabaseRun(database, target, settings, **options)
@@ -254,23 +308,7 @@ def published_plan(spark: SparkSession, target: str, settings: Settings) -> Plan
     return plan
 
 
-def _report(
-    database: Database, finished: Mapping[str, FinishedTable], work: list[WorkTable]
-) -> dict:
-    columns = {name: table.columns for name, table in finished.items()}
-    return {
-        "columns": columns,
-        "total_cells": sum(n["cells"] for table in columns.values() for n in table.values()),
-        "distinct_originals": count_originals(database.spark, work),
-        "nested_fields_not_examined": _nested_fields(database),
-        "preview": {name: table.preview for name, table in finished.items()},
-    }
-
-
-def _nested_fields(database: Database) -> list[str]:
-    return [
-        f"{name}.{path}"
-        for name, table in database.tables.items()
-        for path in StringPaths(table.schema).paths
-        if path not in table.columns
-    ]
+def _notes(
+    treated: list[WorkTable], finished: Mapping[str, FinishedTable], part: str
+) -> list[DataFrame]:
+    return [work.notes(finished[work.name].folders[part]) for work in treated]

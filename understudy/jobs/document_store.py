@@ -3,22 +3,33 @@
 The target gets one folder of JSON Lines files per collection, and appears with a single rename.
 A folder beside it, ``<target>.run``, gets the field classes, the report and the quarantine. The
 quarantine holds the unreadable lines as they came, personal data included.
+
+In a policy, a collection is a table and a path such as ``customer.phones[]`` a column. Whole
+numbers are replaced only at the paths that it gives the type ``phone``.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from understudy.concurrency import for_each
-from understudy.functions import segments
-from understudy.jobs.settings import Settings
+from understudy.concurrency import together
+from understudy.functions import notes
+from understudy.functions.patterns import PHONE
+from understudy.jobs.settings import Passes, Settings
 from understudy.operators import documents
-from understudy.operators.cells import COLUMN_KEY
-from understudy.operators.frames import summarize
-from understudy.operators.reports import written_mapping
+from understudy.operators.cells import COLUMN_KEY, COLUMN_KEY_SCHEMA
+from understudy.operators.frames import small_frame, summarize, with_sql
+from understudy.plans.policy import Policy
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
 
+log = logging.getLogger(__name__)
+
+_LINE_KEY = "line_id bigint, collection_name string"
+_CHANGES = "collection_name string, paths array<string>, is_changed array<boolean>"
+
 
 @dataclass(frozen=True)
 class DocumentRunResult:
@@ -30,22 +41,22 @@ class DocumentRunResult:
 
     def report(self) -> DataFrame:
         """Per treated path, its ``strings`` and ``changed_strings``."""
-        return self._read("report")
+        return self.spark.read.parquet(f"{self.state}/report")
 
     def quarantine(self) -> DataFrame:
         """The lines that were left out because they hold no JSON object."""
-        return self._read("quarantine")
+        return self.spark.read.parquet(f"{self.state}/quarantine")
 
     def review(self) -> DataFrame:
-        """Each treated string by line and pointer, masked and as written; needs ``keep_review``."""
-        return self._read("review")
+        """Each treated value by line and pointer, masked and as written; needs ``keep_review``."""
+        key = StructType.fromDDL(_LINE_KEY)
+        return notes.read_review(_notes(self.spark, f"{self.state}/review"), key).select(
+            "line_id", "pointer", "collection_name", "masked", "new_value"
+        )
 
     def mapping(self) -> DataFrame:
         """Each original with the pseudonym written for it; needs ``keep_mapping``."""
-        return self._read("mapping")
-
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/{name}")
+        return notes.read_mapping(_notes(self.spark, f"{self.state}/mapping"))
 
 
 def anonymize_document_store(
@@ -57,51 +68,112 @@ def anonymize_document_store(
 ) -> DocumentRunResult:
     """Classify the fields of all collections and write the documents with their strings replaced.
 
-    Each line is parsed once. The options are those of ``DatabaseRun``.
+    Each line is parsed once and rewritten once, and the notes on it go to folders of their own in
+    the same write. The options are those of ``DatabaseRun``.
     """
     spark, target = lines.sparkSession, target.rstrip("/")
     if Files(spark).exists(target):
         raise FileExistsError(target)
-    state = OwnFolder(spark, f"{target}.run", "attempt")
+    extras = {}
+    if keep_review:
+        extras["review"] = notes.review("treated", ["line_id", "collection_name"])
+    if keep_mapping:
+        extras["mapping"] = notes.mapping("treated")
+
     with Scratch(spark) as scratch:
-        pieces = scratch.stage(documents.cut_into_pieces(lines))
-        classes = documents.classify_fields(pieces, settings.lexicon, settings.rules)
-        fields = store(classes, f"{state.path}/fields")
-        known_names = scratch.stage(documents.known_names(pieces, fields))
+        parsed = scratch.stage(parse_under(settings, lines))
+        state = OwnFolder(spark, f"{target}.run", "attempt")
+        fields, _ = together(
+            spark,
+            lambda: store(field_classes(parsed, settings), f"{state.path}/fields"),
+            lambda: documents.bad_lines(parsed).write.parquet(f"{state.path}/quarantine"),
+        )
+        known_names = scratch.stage(documents.known_names(parsed, fields))
         anonymizer = settings.anonymizer_knowing(known_names)
-        rewritten = documents.rewrite_pieces(pieces, fields, anonymizer)
-        work = scratch.stage(_working_columns(rewritten, keep_review, keep_mapping))
-
-        outputs = _side_outputs(work.where("is_treated"))
-        outputs["quarantine"] = documents.bad_lines(pieces)
-        writers = {name: rows.write.format("parquet") for name, rows in outputs.items()}
-        bodies = documents.assemble(work).select("collection_name", "new_body")
-        writers["collections"] = bodies.write.partitionBy("collection_name").format("text")
-        for_each(spark, writers, lambda name: writers[name].save(f"{state.path}/{name}"))
+        to_do = part_of_fields(settings.passes, fields)
+        _write(documents.rewrite_lines(parsed, to_do, anonymizer, scratch), extras, state.path)
     state.publish(f"{state.path}/collections", target)
     return DocumentRunResult(spark, target, state.path)
 
 
-def _working_columns(rewritten: DataFrame, keep_review: bool, keep_mapping: bool) -> DataFrame:
-    columns = [
-        *("line_id", "position", "json", "n_spans", *COLUMN_KEY),
-        "pii_type IS NOT NULL OR is_text AS is_treated",
-        "new_value != value AS is_changed",
-    ]
-    if keep_review:
-        columns += ["pointer", "new_value", f"{segments.masked('segments')} AS masked"]
-    if keep_mapping:
-        columns.append(f"{segments.replacements('segments', 'written')} AS replacements")
-    return rewritten.selectExpr(*columns)
-
-
-def _side_outputs(treated: DataFrame) -> dict[str, DataFrame]:
-    counts = {"strings": "count(*)", "changed_strings": "count_if(is_changed)"}
-    outputs = {"report": summarize(treated, documents.AS_FIELD_KEY, **counts)}
-    if "masked" in treated.columns:
-        outputs["review"] = treated.selectExpr(
-            "line_id", "pointer", "table_name AS collection_name", "masked", "new_value"
-        )
-    if "replacements" in treated.columns:
-        outputs["mapping"] = written_mapping(treated, "replacements")
-    return outputs
+def parse_under(settings: Settings, lines: DataFrame) -> DataFrame:
+    """``documents.parse_lines`` as the settings ask for it."""
+    if settings.entity_model is not None:
+        raise ValueError("an entity model cannot classify schemaless documents")
+    phones = [path for path, how in settings.policy.rules.items() if how.pii_type == PHONE]
+    return documents.parse_lines(lines, phones, settings.extended_json)
+
+
+def field_classes(parsed: DataFrame, settings: Settings) -> DataFrame:
+    """The detected class of every path, with the policy laid over it."""
+    fields = documents.classify_fields(parsed, settings.lexicon, settings.rules)
+    if settings.all_columns_as_text:
+        fields = with_sql(fields, {"is_text": "true"})
+    return _under_policy(fields, settings.policy, parsed) if settings.policy.rules else fields
+
+
+def part_of_fields(passes: Passes, fields: DataFrame) -> DataFrame:
+    """Like ``Passes.part_of``, for classes that are a table."""
+    if passes is Passes.STRUCTURED:
+        return with_sql(fields, {"is_text": "is_text AND pii_type IS NOT NULL"})
+    return with_sql(fields, {"pii_type": "string(NULL)"}) if passes is Passes.FREE_TEXT else fields
+
+
+def _under_policy(fields: DataFrame, policy: Policy, parsed: DataFrame) -> DataFrame:
+    rules = small_frame(
+        fields.sparkSession,
+        [(*path, how.pii_type, how.is_text) for path, how in policy.rules.items()],
+        f"{COLUMN_KEY_SCHEMA}, ruled_type string, ruled_text boolean",
+    )
+    # A path may well be missing from one export, so unlike a missing column this is no error.
+    paths = parsed.selectExpr("collection_name", "explode(pieces.path)").toDF(*COLUMN_KEY)
+    for collection, path, *_ in rules.join(paths.distinct(), COLUMN_KEY, "left_anti").collect():
+        log.warning("the policy names %s in %s, where no document has a value", path, collection)
+
+    has_rule = "ruled_text IS NOT NULL"
+    stays_text = f"coalesce(is_text, false) AND (ruled_type IS NOT NULL OR NOT {has_rule})"
+    return fields.join(rules, COLUMN_KEY, "full").selectExpr(
+        *COLUMN_KEY,
+        "coalesce(sampled, 0) AS sampled",
+        f"IF({has_rule}, ruled_type, pii_type) AS pii_type",
+        f"IF({has_rule}, 'policy', reason) AS reason",
+        f"coalesce(ruled_text, false) OR ({stays_text}) AS is_text",
+    )
+
+
+def _write(rewritten: DataFrame, extras: dict[str, str], state: str) -> None:
+    """Leave ``collections``, ``report`` and a folder for each of the extra notes in ``state``."""
+    spark = rewritten.sparkSession
+    changes = "to_json(struct(collection_name, treated.path AS paths, treated.is_changed))"
+    parts = {"collections": "new_body", "changes": changes, **extras}
+    entries = ", ".join(f"'{part}', {text}" for part, text in parts.items())
+    tagged = (
+        rewritten.selectExpr("collection_name", f"map({entries}) AS parts")
+        .selectExpr("collection_name", "explode_outer(parts) AS (part, text)")
+        .where("text != ''")
+        .selectExpr("part", "IF(part = 'collections', collection_name, 'all')", "text")
+        .toDF("part", "collection_name", "text")
+    )
+    work = OwnFolder(spark, state, "work")
+    try:
+        tagged.write.partitionBy("part", "collection_name").text(f"{work.path}/lines")
+        folders = {part: f"{work.path}/lines/part={part}" for part in parts}
+        for folder in folders.values():
+            work.make_folder(folder)
+        _report(_notes(spark, folders.pop("changes"))).write.parquet(f"{state}/report")
+        for part, folder in folders.items():
+            work.publish(folder, f"{state}/{part}")
+    finally:
+        work.remove()
+
+
+def _report(changes: DataFrame) -> DataFrame:
+    strings = notes.unpacked(changes, _CHANGES).select("note.*")
+    each = "inline(arrays_zip(paths, is_changed)) AS (path, differs)"
+    strings = strings.selectExpr("collection_name", each)
+    counts = {"strings": "count(*)", "changed_strings": "count_if(differs)"}
+    return summarize(strings, ["collection_name", "path"], **counts)
+
+
+def _notes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.text(folder, recursiveFileLookup=True).toDF("note")

@@ -15,7 +15,7 @@ _FREE_TEXT = AS_PROSE.label
 
 
 def overlooked_columns(tables: Tables, plan: Plan) -> DataFrame:
-    """The columns that a plan keeps although they hold emails, phones or full names on file.
+    """The columns that a plan keeps although they hold emails, phones or names on file.
 
     Unlike detection, this reads every cell and ignores case, so it also finds the subject line
     with an occasional address and the column of names in lower case. Each column has its ``cells``,
@@ -26,15 +26,14 @@ def overlooked_columns(tables: Tables, plan: Plan) -> DataFrame:
         table: [name for name in names if plan.treatment(table, name) == KEEP]
         for table, names in all_string_columns(tables).items()
     }
-    names = names_in_plan(tables, plan).where("contains(name, ' ')")
-    finder = SpanFinder(names.selectExpr("lower(name) AS name").distinct(), BASIC_RULES, after=())
-    values = summarize(melt(tables, kept), [*COLUMN_KEY, "lower(value) AS text"], n="count(*)")
+    finder = SpanFinder(names_in_plan(tables, plan), BASIC_RULES, after=(), ignore_case=True)
+    values = summarize(melt(tables, kept), [*COLUMN_KEY, "value AS text"], n="count(*)")
     found = finder.find(values, "text", COLUMN_KEY).selectExpr(
         *COLUMN_KEY, "n", "text", f"{segments.spans('segments')} AS spans"
     )
     kinds = (EMAIL, PHONE, NAME)
     holding = {f"with_{k}": f"sum(IF(array_contains(spans.pii_type, '{k}'), n, 0))" for k in kinds}
-    whole = "IF(get(spans, 0).original = trim(text), get(spans, 0).pii_type, NULL)"
+    whole = "IF(length(get(spans, 0).original) = length(trim(text)), get(spans, 0).pii_type, NULL)"
     classes = (f"WHEN sum(IF({whole} = '{k}', n, 0)) * 2 > sum(n) THEN '{k}'" for k in kinds)
     suggestion = f"CASE {' '.join(classes)} ELSE '{_FREE_TEXT}' END"
     counts = summarize(found, COLUMN_KEY, cells="sum(n)", **holding, suggestion=suggestion)
@@ -42,13 +41,15 @@ def overlooked_columns(tables: Tables, plan: Plan) -> DataFrame:
 
 
 def draft_policy(tables: Tables, plan: Plan, path: str) -> DataFrame:
-    """Write the suggestions of ``overlooked_columns`` as a policy file, and return them."""
+    """Write the suggestions of ``overlooked_columns`` as a policy file, and return them.
+
+    The policy ignores case, and has a column with a class searched as prose too. So a run under it
+    leaves none of the values that were found.
+    """
     overlooked = materialized(overlooked_columns(tables, plan))
     rules = {
-        (row.table_name, row.column_name): (
-            AS_PROSE if row.suggestion == _FREE_TEXT else Treatment(row.suggestion)
-        )
-        for row in overlooked.collect()
+        (table, name): Treatment(None if suggestion == _FREE_TEXT else suggestion, is_text=True)
+        for table, name, *_, suggestion in overlooked.collect()
     }
-    Policy(rules).save(overlooked.sparkSession, path)
+    Policy(rules, ignore_case=True).save(overlooked.sparkSession, path)
     return overlooked

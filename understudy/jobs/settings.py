@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from understudy.functions.lifelike import COUNTRY_CODES, LifelikePseudonymizer
 from understudy.functions.patterns import BASIC_RULES, EXTENDED_RULES
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.learning.pretrained import ModelLoader, ModelSpanFinder, detect_plan_with_model
@@ -53,6 +54,12 @@ class Settings:
             catches a phone among addresses or a name in a subject line.
         entity_model: a pretrained model that casts the name votes and finds further names.
         name_length: the words of an invented name; by default enough to make collisions rare.
+        ignore_case: whether names on file are found in prose whatever their case.
+        max_length: if given, stand-ins look like real values, and names and addresses have at most
+            this many characters. A few originals may then share one.
+        country_codes: those that such lifelike numbers keep.
+        extended_json: whether JSON documents wrap their numbers, dates and ids in strings, as
+            ``{"$numberLong": "5"}`` does. These then stay as they are.
     """
 
     secret: str = field(repr=False)
@@ -65,11 +72,18 @@ class Settings:
     all_columns_as_text: bool = False
     entity_model: ModelLoader | None = None
     name_length: int | None = None
+    ignore_case: bool = False
+    max_length: int | None = None
+    country_codes: tuple[str, ...] = COUNTRY_CODES
+    extended_json: bool = False
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
         """The pseudonyms under this secret, lexicon and locale."""
-        return Pseudonymizer(self.secret, self.lexicon.name_words(self.locale, self.name_length))
+        words = self.lexicon.name_words(self.locale, self.name_length)
+        if self.max_length is None:
+            return Pseudonymizer(self.secret, words)
+        return LifelikePseudonymizer(self.secret, words, self.max_length, self.country_codes)
 
     @property
     def identity(self) -> dict:
@@ -77,7 +91,9 @@ class Settings:
         return {
             **self.pseudonyms.identity,
             "set of rules": asdict(self.rules),
-            "policy": sorted([*key, how.label] for key, how in self.policy.rules.items()),
+            "policy": sorted([*key, str(how)] for key, how in self.policy.rules.items()),
+            "regard for case": self.ignore_case or self.policy.ignore_case,
+            "kind of JSON": self.extended_json,
             "choice of passes": self.passes.value,
             "choice of patterns": self.extended_patterns,
             "choice of text columns": self.all_columns_as_text,
@@ -87,9 +103,10 @@ class Settings:
     def finder(self, known_names: DataFrame | None) -> SpanFinder:
         """Finds the spans in prose, by the chosen patterns and model and the given names."""
         patterns = EXTENDED_RULES if self.extended_patterns else BASIC_RULES
+        ignore_case = self.ignore_case or self.policy.ignore_case
         if self.entity_model is None:
-            return SpanFinder(known_names, patterns)
-        return ModelSpanFinder(self.entity_model, known_names, patterns)
+            return SpanFinder(known_names, patterns, ignore_case=ignore_case)
+        return ModelSpanFinder(self.entity_model, known_names, patterns, ignore_case)
 
     def plan(self, database: Database) -> Plan:
         """Classify a database and lay the policy over the result."""

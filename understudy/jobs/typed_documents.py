@@ -7,41 +7,30 @@ from pyspark.sql import DataFrame
 
 from understudy.functions import segments
 from understudy.functions.expressions import Sql, let, quoted, struct
-from understudy.functions.patterns import NAME
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.settings import Settings
-from understudy.operators.documents import classify_fields
 from understudy.operators.frames import spread
 from understudy.operators.nested import StringPaths
 from understudy.operators.prose import SpanFinder, names_on_file
 from understudy.plans.rules import PROSE_LENGTH
-from understudy.plans.treatments import Treatment, Treatments
+from understudy.plans.treatments import Treatments
+from understudy.sources.database import Database
 from understudy.sources.workspace import store
 
 _SCRUBBED = "struct<n_spans: int, masked: string, scrubbed: string>"
-_LAST_KEY = "btrim(substring_index(path, '.', -1), '[]')"
 
 
 def anonymize_typed_documents(
-    documents: DataFrame, target: str, settings: Settings, key: Sequence[str] = ()
+    documents: DataFrame, name: str, target: str, settings: Settings, key: Sequence[str] = ()
 ) -> Treatments:
-    """Classify the strings at every path and run both passes on them; returns the treated paths."""
-    strings = StringPaths(documents.schema)
-    cells = strings.values(spread(documents), strings.paths).selectExpr(
-        "'' AS table_name", "path AS column_name", f"{_LAST_KEY} AS last_key", "value"
-    )
-    treatments = {
-        field.column_name: Treatment(field.pii_type, field.is_text)
-        for field in sorted(classify_fields(cells, settings.lexicon, settings.rules).collect())
-        if field.pii_type or field.is_text
-    }
-    name_paths = [path for path, how in treatments.items() if how.pii_type == NAME]
-    prose_paths = [path for path, how in treatments.items() if how.is_text]
-    anonymizer = settings.anonymizer_knowing(names_on_file(strings.values(documents, name_paths)))
-    prepared = anonymizer.finder.prepare(documents, strings.joined(prose_paths), key)
-    rewrites = {path: partial(anonymizer.value, how) for path, how in treatments.items()}
-    rewritten = strings.rewrite(prepared, rewrites)
-    rewritten.selectExpr(*map(quoted, documents.columns)).write.parquet(target)
+    """Classify the strings at every path of one table and rewrite them; returns the treated paths.
+
+    ``name`` is what a policy calls the table.
+    """
+    database = Database({name: documents})
+    plan = settings.plan(database)
+    treatments = settings.passes.part_of(plan).for_table(name)
+    settings.anonymizer(database, plan).table(documents, treatments, key).write.parquet(target)
     return treatments
 
 

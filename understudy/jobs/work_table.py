@@ -1,26 +1,42 @@
-"""Rewrite one table once, and read everything that a run wants to know off that one result."""
+"""Rewrite one table in a single write, which also stores the notes that a run needs on it.
 
-from collections.abc import Iterator, Mapping, Sequence
+Searching prose costs far more than anything else, so it is done once. Each row is written as it
+will be published, and its notes go to folders of their own in the same write. A write has only one
+schema, so a note travels as a row that is null but for one of the table's strings.
+"""
+
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from understudy.functions import segments
-from understudy.functions.expressions import Sql, quoted
+from understudy.functions import notes
+from understudy.functions.expressions import Sql, literal, named, quoted
 from understudy.functions.patterns import PII_TYPES
-from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.routing import ROUTES
-from understudy.operators.cells import melt
-from understudy.operators.reports import written_mapping
-from understudy.operators.rewriting import Anonymizer, is_changed, trace
+from understudy.operators.frames import small_frame, summarize, union_all
+from understudy.operators.nested import StringPaths
+from understudy.operators.rewriting import (
+    NESTED_TRACES,
+    Anonymizer,
+    is_changed,
+    split_treatments,
+    trace,
+    traced_cells,
+)
 from understudy.plans.treatments import Treatments
 from understudy.sources.database import Database
+from understudy.sources.files import Files
 
 COLUMN_COUNTS = ("cells", *ROUTES, "changed_cells")
 
-_REPLACEMENTS = "array<struct<pii_type: string, original: string, pseudonym: string>>"
+# The parts of a work table. Only the mapping shows originals.
+ROWS, FINGERPRINTS, REVIEW, MAPPING = "rows", "fingerprints", "review", "mapping"
+
+_NOTE_FIELD = StructField("_note", StringType())
 
 
 @dataclass(frozen=True)
@@ -30,8 +46,8 @@ class TableCounts:
     Attributes:
         n_rows: the table's rows.
         changed_rows: the rows in which at least one cell changed.
-        columns: for each treated column, its non-null ``cells``, how many of them the first pass
-            ``replaced``, ``scrubbed`` and ``kept``, and its ``changed_cells``.
+        columns: for each treated column or path, its non-null ``cells``, how many of them the first
+            pass ``replaced``, ``scrubbed`` and ``kept``, and its ``changed_cells``.
     """
 
     n_rows: int
@@ -39,127 +55,179 @@ class TableCounts:
     columns: Mapping[str, Mapping[str, int]]
 
 
+class CountedWrite:
+    """Counts what a traced table holds while it is being written."""
+
+    def __init__(self, schema: StructType, treatments: Treatments):
+        flat, nested = split_treatments(schema, treatments)
+        self._per_row: dict[str, dict[str, list[Sql]]] = {
+            name: {count: [] for count in COLUMN_COUNTS} for name in treatments
+        }
+        for name in flat:
+            is_cell = f"{quoted(name)} IS NOT NULL"
+            for count, test in _cell_tests(is_cell, trace(name, "route"), is_changed(name)).items():
+                self._per_row[name][count].append(f"IF({test}, 1, 0)")
+        differs = "array_join(_leaf.value.written, '') != _leaf.value.original"
+        for path in nested:
+            for count, test in _cell_tests("true", "_leaf.value.route", differs).items():
+                wanted = f"_leaf -> _leaf.path = {literal(path)} AND {test}"
+                self._per_row[path][count].append(f"array_size(filter({NESTED_TRACES}, {wanted}))")
+        changes = [n for counts in self._per_row.values() for n in counts["changed_cells"]]
+        self.row_is_changed = f"{' + '.join(['0', *changes])} > 0"
+        self._observation = Observation()
+
+    def watch(self, traced: DataFrame) -> DataFrame:
+        """The same rows, to be written once."""
+        measures = ["count(*) AS n_rows", f"count_if({self.row_is_changed}) AS changed_rows"]
+        for i, counts in enumerate(self._per_row.values()):
+            measures += [f"sum({' + '.join(ns)}) AS {count}_{i}" for count, ns in counts.items()]
+        return traced.observe(self._observation, *map(F.expr, measures))
+
+    def counts(self) -> TableCounts:
+        """What the write has seen."""
+        seen = self._observation.get
+        columns = {
+            name: {count: seen[f"{count}_{i}"] or 0 for count in COLUMN_COUNTS}
+            for i, name in enumerate(self._per_row)
+        }
+        return TableCounts(seen["n_rows"], seen["changed_rows"], columns)
+
+
 @dataclass(frozen=True)
 class WorkTable:
-    """An anonymized table with notes on each row, stored at ``path``.
+    """One table of a database with its treatments.
 
-    Searching prose costs far more than reading its result again, so it is done once. A table
-    without treated columns gets no notes, so its work table is a plain copy.
+    With ``only_changes``, its rows are just the key and the treated columns of the changed rows.
     """
 
     database: Database
     name: str
     treatments: Treatments
-    path: str
+    only_changes: bool = False
+
+    @cached_property
+    def schema(self) -> StructType:
+        """The schema of the written rows."""
+        whole = self.database.tables[self.name].schema
+        if not self.only_changes:
+            return whole
+        return StructType([whole[name] for name in [*self._key, *self.treatments]])
 
     def write(
-        self, anonymizer: Anonymizer, masks: bool = False, replacements: bool = False
-    ) -> TableCounts:
-        """Rewrite the source table, counting as it goes.
+        self, anonymizer: Anonymizer, path: str, extras: Collection[str] = ()
+    ) -> tuple[TableCounts, dict[str, str]]:
+        """Rewrite the table under ``path``; returns its counts and the folder of each part.
 
-        The notes always have keyed fingerprints of the originals, which are enough to count them.
-        They show no original unless ``replacements`` asks for it.
+        A treated table always gets ``FINGERPRINTS``, which are enough to count its originals.
+        ``extras`` may ask for ``REVIEW`` and ``MAPPING``.
         """
-        table = self.database.tables[self.name]
-        notes = self._notes(anonymizer.pseudonyms, masks, replacements) if self.treatments else []
-        observation = Observation()
-        (
-            anonymizer.traced(table, self.treatments, self.database.row_key(self.name))
-            .observe(observation, *map(F.expr, _measures(self.treatments)))
-            .selectExpr(*map(quoted, table.columns), *notes)
-            .write.parquet(self.path)
+        source, columns = self.database.tables[self.name], list(map(quoted, self.schema.names))
+        wanted = self._notes(anonymizer, extras) if self.treatments else {}
+        folders = {part: f"{path}/_part={part}" for part in [ROWS, *wanted]}
+        counter = CountedWrite(source.schema, self.treatments)
+        is_written = counter.row_is_changed if self.only_changes else "true"
+        traced = anonymizer.traced(source, self.treatments, self._key)
+
+        if wanted and self._carrier:
+            noted = counter.watch(traced).where(is_written).selectExpr(*columns, _listed(wanted))
+            self._in_one_schema(noted).write.partitionBy("_part").parquet(path)
+        else:
+            counter.watch(traced).where(is_written).select(columns).write.parquet(folders[ROWS])
+            for part, note in wanted.items():
+                traced.selectExpr(f"{note} AS _note").write.parquet(folders[part])
+
+        files = Files(self.database.spark)
+        if not files.exists(folders[ROWS]):
+            source.select(columns).limit(0).write.parquet(folders[ROWS])
+        for folder in folders.values():
+            files.make_folder(folder)
+        return counter.counts(), folders
+
+    def rows(self, folder: str) -> DataFrame:
+        """The ``ROWS`` in a folder that ``write`` has named."""
+        return self.database.spark.read.schema(self.schema).parquet(folder)
+
+    def notes(self, folder: str) -> DataFrame:
+        """The ``note`` column of any other part."""
+        if not self._carrier:
+            rows = self.database.spark.read.schema(StructType([_NOTE_FIELD])).parquet(folder)
+            return rows.toDF("note").where("note != ''")
+        field, path = self._carrier
+        rows = self.database.spark.read.schema(StructType([field])).parquet(folder)
+        return rows.selectExpr(f"{StringPaths(rows.schema).joined([path])} AS note")
+
+    def review(self, folder: str) -> DataFrame:
+        """The ``REVIEW``: each treated cell with ``n_spans``, ``masked`` and ``new_value``."""
+        cells = notes.read_review(self.notes(folder), [self.schema[name] for name in self._key])
+        return cells.selectExpr(
+            f"{literal(self.name)} AS table_name", "path AS column_name", "* EXCEPT (path)"
         )
-        seen = observation.get
-        columns = {
-            name: {count: seen[f"{count}_{i}"] for count in COLUMN_COUNTS}
-            for i, name in enumerate(self.treatments)
-        }
-        return TableCounts(seen["n_rows"], seen["changed_rows"], columns)
 
-    def rows(self) -> DataFrame:
-        """The anonymized table, in the source's schema."""
-        return self._read()
-
-    def changes(self) -> DataFrame:
-        """The key and the treated columns of the rows that changed."""
-        columns = [*self.database.row_key(self.name), *self.treatments]
-        return self._read("_is_changed boolean").where("_is_changed").select(*map(quoted, columns))
-
-    def review(self) -> DataFrame:
-        """The non-null treated cells with ``n_spans``, ``masked`` and ``new_value``."""
-        notes = (f"{trace(c, 'n_spans')} int, {trace(c, 'masked')} string" for c in self.treatments)
-        return melt(
-            {self.name: self._read(", ".join(notes))},
-            {self.name: list(self.treatments)},
-            self.database.row_key(self.name),
-            traits=lambda _, name: {part: trace(name, part) for part in ("n_spans", "masked")},
-        ).withColumnRenamed("value", "new_value")
-
-    def _notes(self, pseudonyms: Pseudonymizer, masks: bool, replacements: bool) -> Iterator[Sql]:
-        yield f"{_any_change(self.treatments)} AS _is_changed"
-        yield f"{_fingerprints(self.treatments, pseudonyms)} AS _fingerprints"
-        if replacements:
-            yield f"{_replacements(self.treatments)} AS _replacements"
-        for name in self.treatments if masks else ():
-            yield f"{segments.span_count(trace(name, 'segments'))} AS {trace(name, 'n_spans')}"
-            yield f"{segments.masked(trace(name, 'segments'))} AS {trace(name, 'masked')}"
-
-    def _read(self, notes: str = "") -> DataFrame:
-        fields = list(self.database.tables[self.name].schema)
-        if notes:
-            fields += StructType.fromDDL(notes)
-        return self.database.spark.read.schema(StructType(fields)).parquet(self.path)
-
-
-def count_originals(spark: SparkSession, tables: Sequence[WorkTable]) -> dict[str, int]:
-    """The distinct originals of each type that were replaced in any of the tables."""
-    counts = (
-        _read_note(spark, tables, "_fingerprints string")
-        .where("_fingerprints != ''")
-        .selectExpr("explode(split(_fingerprints, ' ')) AS fingerprint")
-        .distinct()
-        .groupBy(F.expr("substring_index(fingerprint, ':', 1)"))
-        .count()
-    )
-    return dict.fromkeys(PII_TYPES, 0) | dict(counts.collect())
+    @property
+    def _key(self) -> list[str]:
+        return self.database.row_key(self.name)
+
+    @cached_property
+    def _carrier(self) -> tuple[StructField, str] | None:
+        """The column and path of the string that carries the notes.
+
+        A table without a string outside maps has none, and is read again for its notes.
+        """
+        for field in self.schema:
+            strings = StringPaths(StructType([field]))
+            for path in strings.paths:
+                if path not in strings.paths_in_maps:
+                    return field, path
+        return None
+
+    def _notes(self, anonymizer: Anonymizer, extras: Collection[str]) -> dict[str, Sql]:
+        cells = traced_cells(self.database.tables[self.name].schema, self.treatments)
+        every = {
+            FINGERPRINTS: notes.fingerprints(cells, anonymizer.pseudonyms),
+            REVIEW: notes.review(cells, self._key),
+            MAPPING: notes.mapping(cells),
+        }
+        return {part: every[part] for part in [FINGERPRINTS, *extras]}
+
+    def _in_one_schema(self, noted: DataFrame) -> DataFrame:
+        """Each row as itself, and once more for each of its notes, tagged by ``_part``."""
+        field, path = self._carrier
+        carried = {field.name: StringPaths(StructType([field])).holding(path, "_note")}
+        values = {
+            name: f"IF(_part = '{ROWS}', {quoted(name)}, {carried.get(name, 'NULL')})"
+            for name in self.schema.names
+        }
+        tagged = noted.selectExpr("* EXCEPT (_notes)", "explode_outer(_notes) AS (_part, _note)")
+        return tagged.where("_note != ''").selectExpr("_part", *named(values))
 
 
-def mapping_of(spark: SparkSession, tables: Sequence[WorkTable]) -> DataFrame:
-    """Each original with the pseudonym that was written for it, and how often."""
-    notes = _read_note(spark, tables, f"_replacements {_REPLACEMENTS}")
-    return written_mapping(notes, "_replacements")
+def count_originals(spark: SparkSession, fingerprints: Iterable[DataFrame]) -> dict[str, int]:
+    """The distinct originals of each type in the ``FINGERPRINTS`` of some tables."""
+    counts = _distinct_fingerprints(spark, fingerprints).groupBy("pii_type").count()
+    return dict.fromkeys(PII_TYPES, 0) | dict(counts.collect())
 
 
-def _read_note(spark: SparkSession, tables: Sequence[WorkTable], field: str) -> DataFrame:
-    return spark.read.schema(field).parquet(*(table.path for table in tables if table.treatments))
+def count_collisions(spark: SparkSession, fingerprints: Iterable[DataFrame]) -> dict[str, int]:
+    """Likewise, the originals of each type that share their pseudonym with another."""
+    bearers = _distinct_fingerprints(spark, fingerprints).groupBy("pii_type", "pseudonym").count()
+    counts = summarize(bearers.where("count > 1"), ["pii_type"], colliding="sum(count)")
+    return dict.fromkeys(PII_TYPES, 0) | dict(counts.collect())
 
 
-def _any_change(treatments: Treatments) -> Sql:
-    return " OR ".join(["false", *map(is_changed, treatments)])
+def all_notes(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """The notes of any number of tables."""
+    return union_all([small_frame(spark, [], "note string"), *parts])
 
 
-def _measures(treatments: Treatments) -> list[Sql]:
-    measures = ["count(*) AS n_rows", f"count_if({_any_change(treatments)}) AS changed_rows"]
-    for i, name in enumerate(treatments):
-        measures.append(f"count({quoted(name)}) AS cells_{i}")
-        measures.append(f"count_if({is_changed(name)}) AS changed_cells_{i}")
-        measures += [f"count_if({trace(name, 'route')} = '{way}') AS {way}_{i}" for way in ROUTES]
-    return measures
+def _distinct_fingerprints(spark: SparkSession, fingerprints: Iterable[DataFrame]) -> DataFrame:
+    return notes.read_fingerprints(all_notes(spark, fingerprints))
 
 
-def _fingerprints(treatments: Treatments, pseudonyms: Pseudonymizer) -> Sql:
-    """``type:fingerprint`` for each span of a row, as one string, which is cheap to store."""
-    typed = f"concat(_span.pii_type, ':', {pseudonyms.fingerprint('_span.original')})"
-    per_column = (
-        f"transform({segments.spans(trace(name, 'segments'))}, _span -> {typed})"
-        for name in treatments
-    )
-    return f"concat_ws(' ', {', '.join(per_column)})"
+def _listed(wanted: Mapping[str, Sql]) -> Sql:
+    entries = ", ".join(f"'{part}', {note}" for part, note in wanted.items())
+    return f"map('{ROWS}', 'the row itself', {entries}) AS _notes"
 
 
-def _replacements(treatments: Treatments) -> Sql:
-    per_column = (
-        segments.replacements(trace(name, "segments"), trace(name, "written"))
-        for name in treatments
-    )
-    return f"flatten(array_compact(array({', '.join(per_column)})))"
+def _cell_tests(is_cell: Sql, route: Sql, differs: Sql) -> dict[str, Sql]:
+    routes = {way: f"{route} = '{way}'" for way in ROUTES}
+    return {"cells": is_cell, **routes, "changed_cells": differs}

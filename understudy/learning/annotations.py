@@ -4,24 +4,26 @@ An example has a ``body`` and ``entities``: an array of ``start_pos``, ``end_pos
 0, end exclusive) and a ``label``. Any list, element or field of them may be null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from understudy.functions import segments
-from understudy.functions.expressions import Sql, literal, struct
+from understudy.functions.expressions import Sql, literal, strings, struct
 
 PERSON, NO_ENTITY = "PER", "NONE"
-LABELS = (PERSON, "LOC", "ORG", "MISC", NO_ENTITY)
+THINGS = ("LOC", "ORG", "MISC")
+LABELS = (PERSON, *THINGS, NO_ENTITY)
 
 # The label of an example's first entity.
 FIRST_LABEL = f"coalesce(get(entities, 0).label, '{NO_ENTITY}')"
 
 
-def person_offsets() -> Sql:
-    """The distinct ``(start_pos, end_pos)`` of the people marked in an example."""
-    is_person = f"e.label = '{PERSON}' AND e.start_pos IS NOT NULL AND e.end_pos IS NOT NULL"
-    return f"coalesce(array_distinct({_offsets(f'filter(entities, e -> {is_person})')}), array())"
+def marked_offsets(labels: Sequence[str] = (PERSON,)) -> Sql:
+    """The distinct ``(start_pos, end_pos)`` of an example's entities with one of the labels."""
+    is_located = "e.start_pos IS NOT NULL AND e.end_pos IS NOT NULL"
+    wanted = f"filter(entities, e -> array_contains({strings(labels)}, e.label) AND {is_located})"
+    return f"coalesce(array_distinct({_offsets(wanted)}), array())"
 
 
 def span_accuracy(examples: DataFrame, predictions: Mapping[str, Sql]) -> DataFrame:
@@ -47,7 +49,7 @@ def span_accuracy(examples: DataFrame, predictions: Mapping[str, Sql]) -> DataFr
     )
     scores = ", ".join(score(number, name) for number, name in enumerate(predictions))
     return (
-        examples.selectExpr(f"{person_offsets()} AS marked", *predicted)
+        examples.selectExpr(f"{marked_offsets()} AS marked", *predicted)
         .selectExpr(f"inline(array({scores}))")
         .selectExpr(
             "*",

@@ -7,20 +7,20 @@ are applied to Arrow batches, so tagging shuffles nothing and also works on a st
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from understudy.functions.expressions import column
 from understudy.functions.patterns import NAME
-from understudy.learning.annotations import person_offsets
+from understudy.learning.annotations import PERSON, marked_offsets
 from understudy.learning.tokens import Tokens
 from understudy.operators.frames import spread
 from understudy.sources.files import Files
@@ -31,12 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STAGE = "learned_name"
 
-_SLOTS = 1 << 16
+_SLOT_BITS = 16
+_SLOTS = 1 << _SLOT_BITS
+_ODD_MULTIPLIER = np.uint32(2654435761)
 _FEWEST_PARTITIONS = 4
 # Weights are kept as whole thousandths, so that scores do not depend on the order of addition.
 _SCALE = 1000
-# Leaving part of a name in clear counts as much as replacing this many other tokens.
-_COST_OF_A_MISS = 3
 
 _SEGMENT_FIELDS = ("stage", "pii_type", "original")
 
@@ -49,15 +49,21 @@ class NameTagger:
     weights: tuple[int, ...]
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "NameTagger":
-        """Learn from marked prose. Tokens that look alike are counted and trained on once."""
+    def train(
+        cls, examples: DataFrame, labels: Sequence[str] = (PERSON,), cost_of_a_miss: float = 3
+    ) -> "NameTagger":
+        """Learn the entities with some labels. Tokens that look alike are trained on once.
+
+        Missing a token of a name counts as much as tagging ``cost_of_a_miss`` other tokens.
+        """
         tokens = (
-            spread(examples.selectExpr("body", f"{person_offsets()} AS marked"))
-            .mapInArrow(_labelled_tokens, "terms array<int>, label int")
-            .groupBy("terms", "label")
+            spread(examples.selectExpr("body", f"{marked_offsets(labels)} AS marked"))
+            .mapInArrow(_labelled_tokens, "slots array<int>, label int")
+            .groupBy("slots", "label")
             .count()
+            .withColumn("slots", F.col("slots").cast("array<string>"))
         )
-        hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS)
+        counter = CountVectorizer(inputCol="slots", outputCol="features", vocabSize=_SLOTS)
         learner = LogisticRegression(
             weightCol="count", family="binomial", regParam=1e-5, standardization=False, maxIter=40
         )
@@ -67,10 +73,12 @@ class NameTagger:
                 raise ValueError("there are no examples to learn from")
             # In every iteration each partition sends a whole gradient, so none should be tiny.
             few = stored.coalesce(max(_FEWEST_PARTITIONS, n_tokens // _SLOTS))
-            model = learner.fit(hashed.transform(few))
+            vectors = counter.fit(few)
+            model = learner.fit(vectors.transform(few))
         # Examples of one class only give an infinite intercept.
-        intercept = max(-_SCALE, min(_SCALE, model.intercept + math.log(_COST_OF_A_MISS)))
-        weights = (model.coefficients.toArray() * _SCALE).round().astype(int)
+        intercept = max(-_SCALE, min(_SCALE, model.intercept + math.log(cost_of_a_miss)))
+        weights, slots = np.zeros(_SLOTS, int), list(map(int, vectors.vocabulary))
+        weights[slots] = (model.coefficients.toArray() * _SCALE).round()
         return cls(round(intercept * _SCALE), tuple(weights.tolist()))
 
     @classmethod
@@ -90,13 +98,22 @@ class NameTagger:
 
         @F.arrow_udf(f"array<struct<{fields}>>")
         def tag(batch: pa.Array) -> pa.Array:
-            tokens = Tokens(texts := batch.to_pylist())
-            scores = intercept + sum(weights[_slots(terms)] for terms in tokens.features())
-            return _segments(texts, tokens, scores > 0)
+            texts = batch.to_pylist()
+            return _segments(texts, tagged_spans(Tokens(texts), intercept, weights))
 
         return spread(rows).withColumn("segments", tag(column(text)))
 
 
+def tagged_spans(tokens: Tokens, intercept: int, weights: np.ndarray) -> Iterator[tuple]:
+    """The number of the text, the start and the end of each name that a model finds."""
+    is_name = intercept + sum(weights[slots] for slots in _slots(tokens)) > 0
+    # A hyphen, comma or digit belongs to a name only between two of its words.
+    is_between = tokens.beside(is_name, -1) & tokens.beside(is_name, 1)
+    inside = is_name & (tokens.is_word | is_between)
+    opens, closes = (inside & ~tokens.beside(inside, distance) for distance in (-1, 1))
+    return zip(tokens.text_no[opens], tokens.start[opens], tokens.end[closes], strict=True)
+
+
 def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each token's features, and whether it lies inside a marked name."""
     for batch in batches:
@@ -107,31 +124,18 @@ def _labelled_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             own = slice(firsts[text_no], firsts[text_no + 1])
             for start, end in ((span["start_pos"], span["end_pos"]) for span in marked):
                 labels[own] |= (start <= tokens.start[own]) & (tokens.end[own] <= end)
-        terms = np.column_stack(list(tokens.features())).view(np.int32)
-        offsets = np.arange(len(terms) + 1, dtype=np.int32) * terms.shape[1]
-        per_token = pa.ListArray.from_arrays(offsets, terms.ravel())
-        yield pa.record_batch({"terms": per_token, "label": labels})
+        slots = np.column_stack(list(_slots(tokens))).view(np.int32)
+        offsets = np.arange(len(slots) + 1, dtype=np.int32) * slots.shape[1]
+        per_token = pa.ListArray.from_arrays(offsets, slots.ravel())
+        yield pa.record_batch({"slots": per_token, "label": labels})
 
 
-def _slots(terms: np.ndarray) -> np.ndarray:
-    """Where ``HashingTF`` puts 32-bit terms: by their MurmurHash3 with the seed 42."""
+def _slots(tokens: Tokens) -> Iterator[np.ndarray]:
+    """Each feature in turn, as the slot of its weight. Training and tagging both use this."""
+    return (hashed * _ODD_MULTIPLIER >> (32 - _SLOT_BITS) for hashed in tokens.features())
 
-    def rotated(bits: np.ndarray, by: int) -> np.ndarray:
-        return (bits << by) | (bits >> (32 - by))
 
-    mixed = rotated(42 ^ (rotated(terms * 0xCC9E2D51, 15) * 0x1B873593), 13) * 5 + 0xE6546B64
-    mixed ^= terms.itemsize
-    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
-        mixed = (mixed ^ (mixed >> shift)) * factor
-    return mixed % _SLOTS
-
-
-def _segments(texts: list[str | None], tokens: Tokens, is_name: np.ndarray) -> pa.Array:
-    # A hyphen, comma or digit belongs to a name only between two of its words.
-    is_between = tokens.beside(is_name, -1) & tokens.beside(is_name, 1)
-    inside = is_name & (tokens.is_word | is_between)
-    opens, closes = (inside & ~tokens.beside(inside, distance) for distance in (-1, 1))
-    names = zip(tokens.text_no[opens], tokens.start[opens], tokens.end[closes], strict=True)
+def _segments(texts: list[str | None], names: Iterator[tuple]) -> pa.Array:
     parts, covered = [[] for _ in texts], [0] * len(texts)
     for i, start, end in names:
         parts[i] += [(None, None, texts[i][covered[i] : start]), (STAGE, NAME, texts[i][start:end])]

@@ -8,35 +8,38 @@ recognizer takes a list of texts and gives, for each, its entities as ``(text, l
 ``PER`` as the label of a person.
 """
 
-import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understudy.functions.characters import LETTER, has_match, trim
+from understudy.concurrency import for_each
+from understudy.functions.characters import LETTER, NOT_AFTER_WORD, has_match, trim
 from understudy.functions.expressions import Sql
 from understudy.functions.patterns import (
     BASIC_RULES,
     LONGEST_NAME,
     NAME,
     NEW_NAMES,
+    REST_OF_RUN,
     PhraseRule,
     SpanRule,
 )
 from understudy.functions.values import has_name_shape
-from understudy.learning.annotations import PERSON
-from understudy.operators.cells import melt
-from understudy.operators.detection import decide, plan_from, sample_votes
+from understudy.learning.annotations import PERSON, THINGS
+from understudy.learning.name_tagger import NameTagger, tagged_spans
+from understudy.learning.tokens import Tokens
+from understudy.operators.cells import all_string_paths, melt
+from understudy.operators.detection import decide_by_last_key, plan_from, sample_votes
 from understudy.operators.prose import SpanFinder
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database
-from understudy.sources.lexicon import GIVEN, Lexicon
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,9 +49,9 @@ ModelLoader = Callable[[], Recognizer]
 
 _ENTITIES = "_entities"
 
-# Portuguese and English words that mark a capitalized phrase as a place or as a firm.
-_PLACE_WORDS = "Aldeia Avenida Falls Monte Ponte Porto Praia Rua Serra Street Velha Vila"
-_FIRM_WORDS = "Banco Bank Estalagem Group Grupo Hotel Inc Lda Logistics Ltd Oficinas Trading"
+# The two taggers of a saved model, each with the labels it learns and what a missed token costs.
+# Sparing a phrase may leave a person in clear, so things must be the likelier reading.
+_TAGGERS = {PERSON: ((PERSON,), 3), "THING": (THINGS, 1)}
 
 
 def spacy_model(name: str = "pt_core_news_lg") -> ModelLoader:
@@ -67,23 +70,29 @@ def spacy_model(name: str = "pt_core_news_lg") -> ModelLoader:
     return load
 
 
-def gazetteer_model(lexicon: Lexicon) -> ModelLoader:
-    """A recognizer of capitalized phrases by word lists, for sites without a trained model."""
-    cues = {"ORG": _FIRM_WORDS.split(), "LOC": _PLACE_WORDS.split(), PERSON: lexicon.words(GIVEN)}
-    cues = {label: frozenset(listed) for label, listed in cues.items()}
-    word = r"[A-ZÀ-Þ][^\W\d_]*(?:['-][^\W\d_]+)*"
-    phrase = re.compile(rf"(?<!\w){word}(?: (?:d[aeo]s? )?{word})*")
+def train_model(examples: DataFrame, folder: str) -> None:
+    """Train taggers of persons and of places, firms and products on marked examples; save both."""
 
-    def entities(text: str) -> Iterator[tuple[str, str]]:
-        for found in phrase.findall(text):
-            parts = found.split(" ")
-            label = next((label for label in cues if not cues[label].isdisjoint(parts)), None)
-            if label == PERSON:
-                parts = parts[[part in cues[PERSON] for part in parts].index(True) :]
-            if label:
-                yield " ".join(parts), label
+    def train(label: str) -> None:
+        tagger = NameTagger.train(examples, *_TAGGERS[label])
+        tagger.save(examples.sparkSession, f"{folder}/{label}.json")
 
-    return lambda: lambda texts: map(entities, texts)
+    for_each(examples.sparkSession, _TAGGERS, train)
+
+
+def saved_model(spark: SparkSession, folder: str) -> ModelLoader:
+    """The model that ``train_model`` has saved."""
+    taggers = {label: NameTagger.load(spark, f"{folder}/{label}.json") for label in _TAGGERS}
+    models = {label: (t.intercept, np.array(t.weights, np.int32)) for label, t in taggers.items()}
+
+    def entities(texts: list[str]) -> list[list[tuple[str, str]]]:
+        tokens, found = Tokens(texts), [[] for _ in texts]
+        for label, model in models.items():
+            for number, start, end in tagged_spans(tokens, *model):
+                found[number].append((texts[number][start:end], label))
+        return found
+
+    return lambda: entities
 
 
 def recognize(text: Sql, model: ModelLoader) -> Column:
@@ -104,31 +113,38 @@ def detect_plan_with_model(
 ) -> Plan:
     """Like ``detect_plan``, but the model votes on names. Shape counts only if it abstains."""
     is_voter = f"sample_rank <= {rules.name_voters} AND length(value) <= {LONGEST_NAME}"
-    sample = sample_values(melt(database.tables), rules.sample_size).withColumn(
+    cells = melt(database.tables, all_string_paths(database.tables))
+    sample = sample_values(cells, rules.sample_size).withColumn(
         _ENTITIES, recognize(f"IF({is_voter}, {trim('value')}, NULL)", model)
     )
     by_model = f"array_contains({_ENTITIES}.label, '{PERSON}')"
     is_person = f"IF(array_size({_ENTITIES}) > 0, {by_model}, {has_name_shape('value')})"
-    return plan_from(database, decide(sample_votes(sample, is_person, rules), rules))
+    votes = sample_votes(sample, is_person, rules)
+    return plan_from(database, decide_by_last_key(votes, database.tables, rules))
 
 
 class ModelSpanFinder(SpanFinder):
-    """A ``SpanFinder`` that also replaces the model's persons and spares its other entities."""
+    """A ``SpanFinder`` that also replaces the model's persons and spares its other entities.
+
+    Capitalized words directly after a person go with it, since a model may miss a family name.
+    """
 
     def __init__(
         self,
         model: ModelLoader,
         known_names: DataFrame | None = None,
         before: Sequence[SpanRule] = BASIC_RULES,
+        ignore_case: bool = False,
     ):
         def found(label_test: Sql) -> Sql:
             is_phrase = has_match("_entity.text", rf"\A{LETTER}")
             wanted = f"filter({_ENTITIES}, _entity -> _entity.label {label_test} AND {is_phrase})"
             return f"array_distinct({wanted}.text)"
 
-        persons = PhraseRule("model_name", NAME, found(f"= '{PERSON}'"))
+        whole_name = (NOT_AFTER_WORD, REST_OF_RUN)
+        persons = PhraseRule("model_name", NAME, found(f"= '{PERSON}'"), whole_name)
         others = PhraseRule("spared_entity", None, found(f"!= '{PERSON}'"))
-        super().__init__(known_names, before, after=(persons, others, NEW_NAMES))
+        super().__init__(known_names, before, (persons, others, NEW_NAMES), ignore_case)
         self._model = model
 
     def prepare(self, rows: DataFrame, text: Sql, row_key: Sequence[str] = ()) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from understudy.functions.expressions import Sql, literal, named, quoted
-from understudy.functions.values import original_of, shortened
+from understudy.functions.expressions import Sql, literal, named, quoted, struct
+from understudy.functions.values import LARGEST_NUMBERS, original_of, shortened
 from understudy.operators.frames import small_frame, string_columns, union_all
+from understudy.operators.nested import StringPaths
 from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Tables
 
@@ -26,6 +27,16 @@ def all_string_columns(tables: Tables) -> dict[str, list[str]]:
     return {name: string_columns(table) for name, table in tables.items()}
 
 
+def nested_string_paths(tables: Tables) -> dict[str, list[str]]:
+    """The paths to the strings inside every table's structs, arrays and maps."""
+    return {name: StringPaths.nested_in(table.schema).paths for name, table in tables.items()}
+
+
+def all_string_paths(tables: Tables) -> dict[str, list[str]]:
+    """The string columns and the nested string paths of every table."""
+    return {name: list(StringPaths(table.schema).last_keys) for name, table in tables.items()}
+
+
 def melt(
     tables: Tables,
     columns: Columns | None = None,
@@ -34,6 +45,8 @@ def melt(
 ) -> DataFrame:
     """The non-null cells of ``columns``, by default all string columns, in one scan per table.
 
+    ``columns`` may also name nested paths, which are scanned apart, and columns of whole numbers.
+
     Args:
         keep: columns of the tables, such as a key, to put beside each cell.
         traits: gives further constant columns for the cells of a table's column.
@@ -49,7 +62,24 @@ def melt(
         ]
         return tables[table].selectExpr(f"{literal(table)} AS table_name", *kept, *_stacked(rows))
 
-    parts = [cells_of(t, {c: quoted(c) for c in names}) for t, names in columns.items() if names]
+    def nested_cells_of(table: str, strings: StringPaths, paths: Sequence[str]) -> DataFrame:
+        def at(path: str) -> Sql:
+            cell = struct(column_name=literal(path), **traits(table, path), value="_leaf.value")
+            return f"transform({strings.leaves([path])}, _leaf -> {cell})"
+
+        listed = f"inline_outer(concat({', '.join(map(at, paths))}))"
+        return tables[table].selectExpr(f"{literal(table)} AS table_name", *kept, listed)
+
+    parts = []
+    for table, names in columns.items():
+        schema = tables[table].schema
+        strings = StringPaths.nested_in(schema)
+        numeric = (field.name for field in schema if field.dataType in LARGEST_NUMBERS)
+        numbers = {name: f"string({quoted(name)})" for name in numeric}
+        if flat := [name for name in names if name in schema.names or name not in strings.paths]:
+            parts.append(cells_of(table, {name: numbers.get(name, quoted(name)) for name in flat}))
+        if nested := [name for name in names if name in strings.paths]:
+            parts.append(nested_cells_of(table, strings, nested))
     no_cells = {"": literal(None)}
     return union_all(parts or [cells_of(next(iter(tables)), no_cells)]).where("value IS NOT NULL")
 

@@ -1,23 +1,31 @@
 """Work out which columns hold email addresses, phone numbers or people's names.
 
-A column is judged by keywords in its name and by a vote among its distinct sampled values.
+A column is judged by keywords in its name and by a vote among its distinct sampled values. The
+strings at a nested path are judged like a column that is named after the path's last key.
 """
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, StringType
 
+from understudy.functions import segments
 from understudy.functions.characters import has_match
 from understudy.functions.expressions import Sql, quoted
-from understudy.functions.patterns import EMAIL, LONGEST_NAME, NAME, PHONE
+from understudy.functions.patterns import BASIC_RULES, EMAIL, LONGEST_NAME, NAME, PHONE
 from understudy.functions.values import has_name_shape, looks_like_email, looks_like_phone
 from understudy.operators.cells import (
     COLUMN_KEY,
-    all_string_columns,
+    COLUMN_KEY_SCHEMA,
+    all_string_paths,
     beside,
     distinct_values,
     melt,
+    nested_string_paths,
     schema_frame,
 )
-from understudy.operators.frames import string_columns, summarize, with_sql
+from understudy.operators.frames import small_frame, string_columns, summarize, with_sql
+from understudy.operators.nested import StringPaths, is_map_key, leaves_of
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES, PROSE_LENGTH, DetectionRules
 from understudy.plans.treatments import Plan, Treatment
@@ -105,6 +113,18 @@ def decide(
     return with_sql(with_sql(votes, keyword_flags(name_column, rules)), verdicts | winner)
 
 
+def decide_by_last_key(votes: DataFrame, tables: Tables, rules: DetectionRules) -> DataFrame:
+    """``decide`` for votes on the columns and nested paths of some tables."""
+    keys = [
+        (name, *entry)
+        for name, table in tables.items()
+        for entry in StringPaths.nested_in(table.schema).last_keys.items()
+    ]
+    listed = small_frame(votes.sparkSession, keys, f"{COLUMN_KEY_SCHEMA}, last_key string")
+    named = with_sql(beside(votes, listed), {"last_key": "coalesce(last_key, column_name)"})
+    return decide(named, rules, name_column="last_key")
+
+
 def classify_cells(
     cells: DataFrame, is_person: Sql, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -120,23 +140,46 @@ def evidence(tables: Tables, *rule_sets: DetectionRules) -> DataFrame:
     """
 
     def with_placeholders(table: DataFrame) -> DataFrame:
-        others = set(table.columns) - set(string_columns(table))
+        atomic = {field.name for field in table.schema if isinstance(field.dataType, AtomicType)}
+        others = atomic - set(string_columns(table))
         flagged = (name for name in others if any(rules.has_keyword(name) for rules in rule_sets))
         return with_sql(table, {name: f"nvl2({quoted(name)}, '', NULL)" for name in flagged})
 
-    return melt({name: with_placeholders(table) for name, table in tables.items()})
+    standing_in = {name: with_placeholders(table) for name, table in tables.items()}
+    return melt(standing_in, all_string_paths(standing_in))
 
 
 def classify_tables(
     tables: Tables, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every column's ``pii_type`` and ``reason``, and whether a run would have it ``rewritten``."""
-    verdicts = classify_cells(evidence(tables, rules), looks_like_person(lexicon), rules)
-    return beside(schema_frame(tables), verdicts).selectExpr(
+    """Each column's and path's ``pii_type`` and ``reason``, and whether it is ``rewritten``."""
+    sample = sample_values(evidence(tables, rules), rules.sample_size)
+    votes = sample_votes(sample, looks_like_person(lexicon), rules)
+    nested = nested_string_paths(tables)
+    paths = [(table, path, None, True) for table in nested for path in nested[table]]
+    columns = schema_frame(tables)
+    listed = columns.union(small_frame(columns.sparkSession, paths, columns.schema.toDDL()))
+    return beside(listed, decide_by_last_key(votes, tables, rules)).selectExpr(
         *COLUMN_KEY, "pii_type", "reason", "is_string AND pii_type IS NOT NULL AS rewritten"
     )
 
 
+def classify_other_types(tables: Tables, rules: DetectionRules = DEFAULT_RULES) -> Plan:
+    """The classes that keywords give to columns and nested fields that are no strings."""
+    fields = [
+        (name, leaf.path, leaf.last_key)
+        for name, table in tables.items()
+        for leaf in leaves_of(table.schema)
+        if not isinstance(leaf.kind, StringType)
+    ]
+    spark = next(iter(tables.values())).sparkSession
+    listed = small_frame(spark, fields, f"{COLUMN_KEY_SCHEMA}, last_key string")
+    no_votes = dict.fromkeys("voters email_hits phone_hits name_voters name_hits".split(), "0")
+    verdicts = decide(with_sql(listed, no_votes), rules, name_column="last_key")
+    rows = verdicts.select(*COLUMN_KEY, "pii_type").collect()
+    return Plan((table, path, Treatment(pii_type)) for table, path, pii_type in rows)
+
+
 def compare_rules(
     tables: Tables,
     lexicon: Lexicon,
@@ -193,22 +236,43 @@ def class_drift(saved: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def text_columns(database: Database) -> set[tuple[str, str]]:
-    """The columns that may hold prose: by declared type or, without types, by length."""
-    if database.declared is not None:
-        return {key for key in database.declared if database.is_declared_text(*key)}
-    long_cells = melt(database.tables).where(f"length(value) > {PROSE_LENGTH}")
-    return {tuple(row) for row in long_cells.select(*COLUMN_KEY).distinct().collect()}
+def text_columns(
+    database: Database, classified: Container[tuple[str, str]]
+) -> set[tuple[str, str]]:
+    """The columns and nested paths that may hold prose.
+
+    A declared type decides where there is one. Elsewhere one long value does, and in a source
+    without any types, so does an email or phone in a column that is not ``classified``. The strings
+    of a map always count, since its entries may each hold something else.
+    """
+    tables, has_types = database.tables, database.declared is not None
+    found = {key for key in database.declared or () if database.is_declared_text(*key)}
+    for name, table in tables.items():
+        found |= {(name, path) for path in StringPaths(table.schema).paths_in_maps}
+    untyped = nested_string_paths(tables) if has_types else all_string_paths(tables)
+    if not any(untyped.values()):
+        return found
+
+    def is_searched(*key: str) -> dict[str, Sql]:
+        return {"is_searched": str(not has_types and key not in classified)}
+
+    has_pattern = f"{segments.span_count(segments.split_text('value', BASIC_RULES))} > 0"
+    is_prose = f"length(value) > {PROSE_LENGTH} OR (is_searched AND {has_pattern})"
+    prose = melt(tables, untyped, traits=is_searched).where(is_prose)
+    return found | {tuple(row) for row in prose.select(*COLUMN_KEY).distinct().collect()}
 
 
 def plan_from(database: Database, verdicts: DataFrame) -> Plan:
-    """The plan for ``verdicts``, which have at most one row per column of the database."""
+    """The plan for ``verdicts``, which have at most one row per column or path of the database.
+
+    The keys of a map are only ever scrubbed as prose, since trimming could make two of them equal.
+    """
     rows = verdicts.select(*COLUMN_KEY, "pii_type").collect()
-    classes = {(table, name): pii_type for table, name, pii_type in rows}
-    prose = text_columns(database)
+    classes = {(table, name): kind for table, name, kind in rows if kind and not is_map_key(name)}
+    prose = text_columns(database, classes)
     return Plan(
         (table, name, Treatment(classes.get((table, name)), (table, name) in prose))
-        for table, names in all_string_columns(database.tables).items()
+        for table, names in all_string_paths(database.tables).items()
         for name in names
     )
 
@@ -216,6 +280,8 @@ def plan_from(database: Database, verdicts: DataFrame) -> Plan:
 def detect_plan(
     database: Database, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
 ) -> Plan:
-    """Sample and classify a database, and plan how each of its string columns is treated."""
-    verdicts = classify_cells(melt(database.tables), looks_like_person(lexicon), rules)
-    return plan_from(database, verdicts)
+    """Sample and classify a database, and plan how each string column and path is treated."""
+    tables = database.tables
+    sample = sample_values(melt(tables, all_string_paths(tables)), rules.sample_size)
+    votes = sample_votes(sample, looks_like_person(lexicon), rules)
+    return plan_from(database, decide_by_last_key(votes, tables, rules))

@@ -1,30 +1,39 @@
 """Classify and rewrite schemaless JSON documents.
 
 ``lines`` have a unique ``line_id``, a ``collection_name`` and a JSON ``body``. A line is good if
-its body is exactly one JSON object. Each string becomes a cell, with its collection for the table
-and its path for the column, and is then treated like any other cell. Keys can be data, so the
-number of paths is unbounded and their classes stay a DataFrame.
+its body is exactly one JSON object. For classification each string becomes a cell, with its
+collection for the table and its path for the column. Keys can be data, so the number of paths is
+unbounded and their classes stay a DataFrame. Rewriting happens on the line's own row.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import json_text, segments
+from understudy.functions.expressions import let, struct
 from understudy.functions.patterns import NAME
+from understudy.functions.values import TypeIn
 from understudy.operators.cells import COLUMN_KEY
 from understudy.operators.detection import decide, looks_like_person, sample_votes
-from understudy.operators.frames import spread, summarize, with_sql
-from understudy.operators.prose import names_on_file
+from understudy.operators.frames import lookup_join, spread, summarize
+from understudy.operators.prose import keyed_texts, names_on_file
 from understudy.operators.rewriting import Anonymizer
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES, PROSE_LENGTH, DetectionRules
+from understudy.session import prepare_session
 from understudy.sources.lexicon import Lexicon
+from understudy.sources.workspace import Scratch
 
 LINES_SCHEMA = "line_id bigint, collection_name string, body string"
 
 # What the cell columns are called when they describe documents.
 AS_FIELD_KEY = ["table_name AS collection_name", "column_name AS path"]
 
+# A line's distinct paths, in the order that its pieces number them.
+_PATHS = "sort_array(array_distinct(array_compact(pieces.path))) AS paths"
+
 
 def field_paths(lines: DataFrame) -> DataFrame:
     """Per collection, path and JSON type, the number of leaves and of the lines that hold one."""
@@ -33,40 +42,44 @@ def field_paths(lines: DataFrame) -> DataFrame:
     return summarize(leaves, key, n_values="sum(n_values)", n_lines="count(*)")
 
 
-def cut_into_pieces(lines: DataFrame) -> DataFrame:
-    """One cell per string of a good line, and one without a ``value`` for the rest of its text.
+def parse_lines(
+    lines: DataFrame, numbers_at: Collection[tuple[str, str]] = (), extended_json: bool = False
+) -> DataFrame:
+    """Each line with its ``pieces``; a bad line has none, and its text in ``bad_body``.
 
-    A bad line gives a single row with a null ``position`` and its text in ``bad_body``.
+    The options are those of ``json_text.pieces``.
     """
-    parsed = spread(lines).withColumn("pieces", json_text.pieces("body"))
+    pieces = json_text.pieces("collection_name", "body", numbers_at, extended_json)
     return (
-        parsed.selectExpr(
-            "line_id",
-            "collection_name AS table_name",
-            "IF(pieces IS NULL, body, NULL) AS bad_body",
-            "pieces",
+        spread(lines)
+        .withColumn("pieces", pieces)
+        .selectExpr(
+            "line_id", "collection_name", "IF(pieces IS NULL, body, NULL) AS bad_body", "pieces"
         )
-        .selectExpr("*", "posexplode_outer(pieces) AS (position, piece)")
-        .selectExpr("line_id", "table_name", "bad_body", "position", "piece.*")
-        .withColumnRenamed("path", "column_name")
     )
 
 
-def bad_lines(pieces: DataFrame) -> DataFrame:
+def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold no JSON object, as they came."""
-    return pieces.where("position IS NULL").selectExpr(
-        "line_id", "table_name AS collection_name", "bad_body AS body"
-    )
+    bad = parsed.where("pieces IS NULL")
+    return bad.selectExpr("line_id", "collection_name", "bad_body AS body")
+
+
+def string_cells(parsed: DataFrame) -> DataFrame:
+    """One cell per string, with its path's ``last_key``."""
+    pieces = parsed.selectExpr("collection_name AS table_name", "inline(pieces)")
+    strings = pieces.where("NOT is_number")
+    return strings.selectExpr("table_name", "path AS column_name", "last_key", "value")
 
 
 def classify_fields(
-    pieces: DataFrame, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
+    parsed: DataFrame, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every path that holds strings, with ``sampled``, ``pii_type``, ``reason`` and ``is_text``.
 
     Keywords are tested on a path's last key; where several keys spell one path, on the shortest.
     """
-    strings = pieces.where("value IS NOT NULL")
+    strings = string_cells(parsed)
     shapes = summarize(
         summarize(strings, [*COLUMN_KEY, "last_key"], longest="max(length(value))"),
         COLUMN_KEY,
@@ -80,35 +93,82 @@ def classify_fields(
     )
 
 
-def known_names(pieces: DataFrame, fields: DataFrame) -> DataFrame:
+def known_names(parsed: DataFrame, fields: DataFrame) -> DataFrame:
     """The names on file at the name paths of all collections."""
     name_paths = fields.where(f"pii_type = '{NAME}'")
-    return names_on_file(pieces.join(name_paths, COLUMN_KEY, "left_semi"))
+    return names_on_file(string_cells(parsed).join(name_paths, COLUMN_KEY, "left_semi"))
 
 
-def rewrite_pieces(pieces: DataFrame, fields: DataFrame, anonymizer: Anonymizer) -> DataFrame:
-    """The pieces of the good lines as rewritten cells, with ``n_spans`` and their new ``json``.
+def rewrite_lines(
+    parsed: DataFrame, fields: DataFrame, anonymizer: Anonymizer, scratch: Scratch
+) -> DataFrame:
+    """Each good line with its ``new_body``, ``n_replaced`` and its ``treated`` values.
 
-    Strings at a path that ``fields`` does not list are scrubbed as prose, to be on the safe side.
+    A treated value has its ``path``, ``pointer``, ``segments``, what was ``written`` for them, and
+    whether it ``is_changed``. Strings at a path that ``fields`` does not list are scrubbed as
+    prose, to be on the safe side. The result reads from ``scratch``.
     """
-    cells = (
-        pieces.where("position IS NOT NULL")
-        .drop("bad_body", "last_key")
-        .join(fields.select(*COLUMN_KEY, "pii_type", "is_text"), COLUMN_KEY, "left")
-        .withColumn("is_text", F.expr("coalesce(is_text, value IS NOT NULL)"))
+    prepare_session(parsed.sparkSession)
+    good = parsed.where("pieces IS NOT NULL").selectExpr("* EXCEPT (bad_body)", _PATHS)
+    shape = ["collection_name", "paths"]
+    classes = scratch.stage(_classes_of_paths(good.select(shape).distinct(), fields))
+    classified = "struct(_piece AS piece, get(classes, _piece.path_number) AS how)"
+    lines = lookup_join(good, classes, shape, "left").selectExpr(
+        "line_id", "collection_name", f"transform(pieces, _piece -> {classified}) AS items"
+    )
+
+    finder = anonymizer.finder
+    prose = "concat_ws('\\n', filter(items, _it -> _it.how.is_text).piece.value)"
+    if finder.knows_names:
+        mentions = scratch.stage(finder.mentions(keyed_texts(lines, prose, ["line_id"])))
+        finder = finder.with_mentions(mentions)
+    rewritten = finder.prepare(lines, prose, ["line_id"]).selectExpr(
+        "line_id", "collection_name", f"transform(items, _it -> {_rewritten(anonymizer)}) AS items"
     )
-    literal = f"coalesce(IF(new_value = value, literal, NULL), {json_text.as_json('new_value')})"
-    return with_sql(
-        anonymizer.cells(cells, ["line_id"]),
-        {"n_spans": segments.span_count("segments"), "json": f"concat_ws('', before, {literal})"},
+    return rewritten.selectExpr(
+        "line_id",
+        "collection_name",
+        f"{segments.span_count('flatten(array_compact(items.segments))')} AS n_replaced",
+        "array_join(items.json, '') AS new_body",
+        "filter(items, _it -> _it.is_treated) AS treated",
     )
 
 
-def assemble(rewritten: DataFrame) -> DataFrame:
-    """Join rewritten pieces into one ``new_body`` per line, with its number of pseudonyms."""
-    return summarize(
-        rewritten,
-        ["line_id", "table_name AS collection_name"],
-        n_replaced="int(sum(n_spans))",
-        new_body="array_join(sort_array(collect_list(struct(position, json))).json, '')",
+def _classes_of_paths(shapes: DataFrame, fields: DataFrame) -> DataFrame:
+    """For each list of ``paths`` that some lines share, the ``classes`` in the same order."""
+    paths = shapes.selectExpr(
+        "collection_name AS table_name",
+        "sha2(to_json(paths), 256) AS shape",
+        "explode(paths) AS column_name",
+    )
+    how = "struct(column_name AS path, pii_type, coalesce(is_text, true) AS is_text)"
+    classes = summarize(
+        paths.join(fields, COLUMN_KEY, "left"),
+        ["table_name AS collection_name", "shape"],
+        classes=f"sort_array(collect_list({how}))",
+    )
+    return classes.selectExpr("collection_name", "classes.path AS paths", "classes")
+
+
+def _rewritten(anonymizer: Anonymizer) -> str:
+    """What becomes of the classified piece ``_it``."""
+    value, pseudonyms = "_it.piece.value", anonymizer.pseudonyms
+    as_text = anonymizer.segments_of(value, TypeIn("_it.how.pii_type"), is_text=True)
+    as_value = anonymizer.segments_of(value, TypeIn("_it.how.pii_type"), is_text=False)
+    parts = f"IF(_it.how.is_text AND NOT _it.piece.is_number, {as_text}, {as_value})"
+    written = (
+        f"IF(_it.piece.is_number, {pseudonyms.written_number('_parts')}, "
+        f"{pseudonyms.written('_parts')})"
+    )
+    string = f"coalesce(IF(_new = {value}, _it.piece.literal, NULL), {json_text.as_json('_new')})"
+    result = struct(
+        path="_it.piece.path",
+        pointer="_it.piece.pointer",
+        segments="_parts",
+        written="_written",
+        is_treated="_it.how.pii_type IS NOT NULL OR _it.how.is_text",
+        is_changed=f"_new != {value}",
+        json=f"concat_ws('', _it.piece.before, IF(_it.piece.is_number, _new, {string}))",
     )
+    result = let("_new", "array_join(_written, '')", result)
+    return let("_parts", parts, let("_written", written, result))

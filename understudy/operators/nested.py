@@ -1,11 +1,12 @@
 """Reach the strings of typed documents, through any depth of structs, arrays and maps.
 
 A path joins field names with dots and has ``[]`` for the elements of an array or the values of a
-map, as in ``team[].phones[]``. Rewriting is a plain projection: order, repeats, empty arrays and
-null parents all stay.
+map, as in ``team[].phones[]``, and ``{}`` for the keys of a map. Rewriting is a plain projection:
+order, repeats, empty arrays and null parents all stay.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
@@ -16,12 +17,44 @@ from understudy.operators.frames import spread, with_sql
 Rewrite = Callable[[Sql], Sql]
 
 
+class Leaf(NamedTuple):
+    """A field of an atomic type, with the last field name on its path."""
+
+    path: str
+    last_key: str
+    kind: DataType
+    is_in_map: bool
+
+
+def leaves_of(schema: StructType) -> list[Leaf]:
+    """The leaves of a schema, at any depth and of any type."""
+    return [leaf for f in schema for leaf in _walk(Leaf(f.name, f.name, f.dataType, False))]
+
+
+def is_map_key(path: str) -> bool:
+    """Whether a path leads to the keys of a map."""
+    return path.endswith("{}")
+
+
+def pointer_step(pointer: Sql, key: Sql) -> Sql:
+    """A JSON Pointer (RFC 6901) extended by a field name, key or position."""
+    return f"concat({pointer}, '/', replace(replace(string({key}), '~', '~0'), '/', '~1'))"
+
+
 class StringPaths:
     """The string leaves of one schema."""
 
     def __init__(self, schema: StructType):
         self._schema = schema
-        self.paths = [path for field in schema for path in _paths(field.name, field.dataType)]
+        strings = [leaf for leaf in leaves_of(schema) if isinstance(leaf.kind, StringType)]
+        self.paths = [leaf.path for leaf in strings]
+        self.paths_in_maps = [leaf.path for leaf in strings if leaf.is_in_map]
+        self.last_keys = {leaf.path: leaf.last_key for leaf in strings}
+
+    @classmethod
+    def nested_in(cls, schema: StructType) -> Self:
+        """The string leaves without the top-level string columns."""
+        return cls(StructType([f for f in schema if not isinstance(f.dataType, StringType)]))
 
     def rewrite(self, documents: DataFrame, rewrites: Mapping[str, Rewrite]) -> DataFrame:
         """Pass the value at each of the given paths through its function.
@@ -39,12 +72,13 @@ class StringPaths:
     def leaves(self, paths: Iterable[str]) -> Sql:
         """A document's non-null values at ``paths``: an array of ``path``, ``pointer``, ``value``.
 
-        ``pointer`` is a JSON Pointer (RFC 6901), such as ``/metadata/remarks/0``.
+        ``pointer`` is a JSON Pointer (RFC 6901), such as ``/metadata/remarks/0``. Where the keys of
+        a map are among the paths, it names an entry by its position.
         """
         wanted = set(paths)
         self._check(wanted)
         found = [
-            _leaves(quoted(f.name), f.name, _step("''", literal(f.name)), f.dataType, wanted)
+            _leaves(quoted(f.name), f.name, pointer_step("''", literal(f.name)), f.dataType, wanted)
             for f in self._schema
             if _leads_to(wanted, f.name, f.dataType)
         ]
@@ -62,6 +96,11 @@ class StringPaths:
         """A document's strings at ``paths`` as one text, a line each."""
         return f"concat_ws('\\n', CAST({self.leaves(paths)}.value AS array<string>))"
 
+    def holding(self, path: str, value: Sql) -> Sql:
+        """A value for the column that ``path`` lies in, with just that string. Not through maps."""
+        field = next(f for f in self._schema if _leads_to([path], f.name, f.dataType))
+        return _holding(value, field.name, field.dataType, path)
+
     def longer_than(self, documents: DataFrame, length: int) -> list[str]:
         """The paths at which some document has a string of more than ``length`` code points."""
         strings = self.values(spread(documents), self.paths)
@@ -74,16 +113,35 @@ class StringPaths:
             raise ValueError(f"no string field at {', '.join(unknown)}")
 
 
-def _paths(path: str, kind: DataType) -> Iterator[str]:
-    if isinstance(kind, StringType):
-        yield path
-    elif isinstance(kind, StructType):
+def _walk(node: Leaf) -> Iterator[Leaf]:
+    path, last_key, kind, is_in_map = node
+    if isinstance(kind, StructType):
         for field in kind:
-            yield from _paths(f"{path}.{field.name}", field.dataType)
+            yield from _walk(Leaf(f"{path}.{field.name}", field.name, field.dataType, is_in_map))
     elif isinstance(kind, ArrayType):
-        yield from _paths(f"{path}[]", kind.elementType)
+        yield from _walk(Leaf(f"{path}[]", last_key, kind.elementType, is_in_map))
     elif isinstance(kind, MapType):
-        yield from _paths(f"{path}[]", kind.valueType)
+        if isinstance(kind.keyType, StringType):
+            yield Leaf(f"{path}{{}}", last_key, kind.keyType, True)
+        yield from _walk(Leaf(f"{path}[]", last_key, kind.valueType, True))
+    else:
+        yield node
+
+
+def _paths(path: str, kind: DataType) -> Iterator[str]:
+    leaves = _walk(Leaf(path, "", kind, False))
+    return (leaf.path for leaf in leaves if isinstance(leaf.kind, StringType))
+
+
+def _holding(value: Sql, path: str, kind: DataType, wanted: str) -> Sql:
+    if not _leads_to([wanted], path, kind):
+        return "NULL"
+    if isinstance(kind, ArrayType):
+        return f"array({_holding(value, f'{path}[]', kind.elementType, wanted)})"
+    if isinstance(kind, StructType):
+        fields = {f.name: _holding(value, f"{path}.{f.name}", f.dataType, wanted) for f in kind}
+        return struct(**fields)
+    return value
 
 
 def _leads_to(wanted: Iterable[str], path: str, kind: DataType) -> bool:
@@ -105,7 +163,10 @@ def _rewritten(value: Sql, path: str, kind: DataType, rewrites: Mapping[str, Rew
         return f"transform({value}, {item} -> {new})"
     if isinstance(kind, MapType):
         new = _rewritten(item, f"{path}[]", kind.valueType, rewrites)
-        return f"transform_values({value}, ({key}, {item}) -> {new})"
+        entries = f"transform_values({value}, ({key}, {item}) -> {new})"
+        if new_key := rewrites.get(f"{path}{{}}"):
+            return f"transform_keys({entries}, ({key}, {item}) -> {new_key(key)})"
+        return entries
     if isinstance(kind, StructType):
         fields = {
             name: _rewritten(f"{value}.{quoted(name)}", f"{path}.{name}", field.dataType, rewrites)
@@ -117,7 +178,7 @@ def _rewritten(value: Sql, path: str, kind: DataType, rewrites: Mapping[str, Rew
 
 def _leaves(value: Sql, path: str, pointer: Sql, kind: DataType, wanted: set[str]) -> Sql:
     def below(child: Sql, inner: str, step: Sql, inner_kind: DataType) -> Sql:
-        return _leaves(child, inner, _step(pointer, step), inner_kind, wanted)
+        return _leaves(child, inner, pointer_step(pointer, step), inner_kind, wanted)
 
     item, key = _variables(path)
     if isinstance(kind, StructType):
@@ -131,12 +192,14 @@ def _leaves(value: Sql, path: str, pointer: Sql, kind: DataType, wanted: set[str
         of_element = below(item, f"{path}[]", key, kind.elementType)
         nested = f"transform({value}, ({item}, {key}) -> {of_element})"
     elif isinstance(kind, MapType):
-        of_entry = below(f"{item}.value", f"{path}[]", f"{item}.key", kind.valueType)
-        nested = f"transform(map_entries({value}), {item} -> {of_entry})"
+        step = key if f"{path}{{}}" in wanted else f"{item}.key"
+        sides = [("key", f"{path}{{}}", kind.keyType), ("value", f"{path}[]", kind.valueType)]
+        of_entry = ", ".join(
+            below(f"{item}.{side}", inner, step, inner_kind)
+            for side, inner, inner_kind in sides
+            if _leads_to(wanted, inner, inner_kind)
+        )
+        nested = f"transform(map_entries({value}), ({item}, {key}) -> concat({of_entry}))"
     else:
         return f"array({struct(path=literal(path), pointer=pointer, value=value)})"
     return f"coalesce(flatten({nested}), array())"
-
-
-def _step(pointer: Sql, key: Sql) -> Sql:
-    return f"concat({pointer}, '/', replace(replace(string({key}), '~', '~0'), '/', '~1'))"

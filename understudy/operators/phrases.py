@@ -3,20 +3,29 @@
 Texts and phrases are cut into pieces: a word, possibly empty, and the character after it. A phrase
 that occurs with no word character directly before or after it is a run of whole pieces. So it is
 enough to join the phrases with those runs that start with the first word of some phrase and have
-as many pieces as it has. Neither side is collected, and the phrases are never broadcast unchecked.
+as many pieces as it has. A long phrase is joined by its opening, and only a run that may be such an
+opening takes the pieces after it along, to be compared. The texts are read once, whatever the
+phrases are. Neither side is collected, and the phrases are never broadcast unchecked.
 """
 
+from copy import copy
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.functions.characters import matches
+from understudy.functions.characters import matches, simple_lower
 from understudy.functions.expressions import Sql
 from understudy.operators.frames import evaluate_once, lookup_join, summarize
+from understudy.sources.commits import CommittedTable
 
-# First words are hashed into this many slots, each listing at most _SHORT sizes. That bounds the
-# only table that is broadcast; a shared slot merely adds runs that join with nothing.
+# First words and openings are hashed into this many slots of one long each, which bounds the only
+# table that is broadcast to 32 MB. A shared slot merely adds runs that join with nothing.
 _SLOTS = 1 << 21
-_SHORT = 32
+
+# The pieces of an opening. In a first word's slot, bit n stands for an opening of n pieces. In an
+# opening's slot, bit _OPENING + n stands for a phrase of up to 2 ** n pieces.
+_OPENING = 32
 
 
 class PhraseIndex:
@@ -25,81 +34,88 @@ class PhraseIndex:
     Args:
         phrases: rows with a non-empty ``phrase``; other columns are passed on with each hit.
         word_character: the character class that words are made of.
+        ignore_case: whether both sides are compared in lower case.
     """
 
-    def __init__(self, phrases: DataFrame, word_character: str):
+    def __init__(self, phrases: DataFrame, word_character: str, ignore_case: bool = False):
         self._piece = f"{word_character}*(?s:.)"
-        # The join would add this filter to its own side only, which then shares no shuffle.
-        self._phrases = phrases.where("phrase IS NOT NULL")
-        self._long_phrases = phrases.where(
-            f"length(phrase) >= {_SHORT} AND array_size({self._pieces('phrase')}) > {_SHORT}"
+        self._compared = simple_lower if ignore_case else str
+        opening = self._compared(_unpadded(f"concat_ws('', slice(_pieces, 1, {_OPENING}))"))
+        self._phrases = phrases.selectExpr("*", f"{self._pieces('phrase')} AS _pieces").selectExpr(
+            "* EXCEPT (_pieces)",
+            f"coalesce({opening}, '') AS _opening",
+            "array_size(_pieces) AS _n_pieces",
+            f"{self._word_slot('_pieces[0]')} AS _slot",
+        )
+        size_bit = f"shiftleft(1L, least(_n_pieces, {_OPENING}))"
+        reach_bit = f"shiftleft(1L, {_OPENING} + length(bin(_n_pieces)))"
+        entries = self._phrases.selectExpr(
+            f"""stack(2, _slot, {size_bit},
+                      IF(_n_pieces > {_OPENING}, {_slot("_opening")}, NULL), {reach_bit})
+                AS (_slot, _bit)"""
         )
-        self._has_long_phrases = not self._long_phrases.isEmpty()
+        self._slots = summarize(entries.where("_slot IS NOT NULL"), ["_slot"], _bits="bit_or(_bit)")
+
+    def stored_in(self, folder: str) -> Self:
+        """The index as read from ``folder``, where it is built on first use only."""
+
+        def kept(name: str, rows: DataFrame) -> DataFrame:
+            table = CommittedTable(rows.sparkSession, f"{folder}/{name}")
+            table.commit("fixed", rows, snapshot=True)
+            return table.read()
+
+        index = copy(self)
+        index._phrases, index._slots = kept("phrases", self._phrases), kept("slots", self._slots)
+        return index
 
     def search(self, texts: DataFrame) -> DataFrame:
         """One row per occurrence in the column ``text``, overlapping ones included.
 
-        The rows have the other columns of ``texts`` and the columns of the phrases.
+        The rows have the other columns of ``texts``, the columns of the phrases, and the phrase as
+        it is ``written`` in the text.
         """
-        found = self._search_short(texts, self._phrases)
-        if self._has_long_phrases:
-            found = found.unionByName(self._search_long(texts))
-        return found.drop("_start")
-
-    def _search_short(self, texts: DataFrame, phrases: DataFrame) -> DataFrame:
-        bit = f"IF(array_size(_pieces) <= {_SHORT}, shiftleft(1L, array_size(_pieces)), 0)"
-        cut_phrases = phrases.selectExpr(f"{self._pieces('phrase')} AS _pieces")
-        slots = summarize(cut_phrases, [f"{_slot('_pieces[0]')} AS _slot"], bits=f"bit_or({bit})")
-        listed = f"filter(sequence(1, {_SHORT}), size -> bit_get(bits, size) = 1)"
-        sizes = slots.selectExpr("_slot", f"{listed} AS _sizes")
-        # From here to the runs is one generated loop, which passes _pieces on without copying it.
-        starts = (
-            self._cut(texts)
-            .selectExpr("*", "posexplode_outer(_pieces) AS (_start, _piece)")
-            .selectExpr("* EXCEPT (_piece)", f"{_slot('_piece')} AS _slot")
-            .join(F.broadcast(sizes), "_slot")
-            .drop("_slot")
-        )
-        return lookup_join(_runs(starts), phrases, ["phrase"], "inner")
-
-    def _search_long(self, texts: DataFrame) -> DataFrame:
-        """Search for the openings of long phrases first, and cut long runs only where one is."""
-        opening = _unpadded(f"concat_ws('', slice(_pieces, 1, {_SHORT}))")
-        openings = summarize(
-            self._long_phrases.selectExpr(f"{self._pieces('phrase')} AS _pieces"),
-            [f"{opening} AS phrase"],
-            _sizes="collect_set(array_size(_pieces))",
+        rest = self._compared(_unpadded("concat_ws('', slice(_following, 1, _n_pieces))"))
+        is_short = f"_n_pieces <= {_OPENING}"
+        whole = f"IF({is_short}, _run, concat_ws('', slice(_following, 1, _n_pieces)))"
+        return (
+            lookup_join(self._runs(texts), self._phrases.drop("_slot"), ["_opening"], "inner")
+            .where(f"{is_short} OR {rest} = {self._compared('phrase')}")
+            .selectExpr(
+                "* EXCEPT (_opening, _run, _following, _n_pieces)", f"{_unpadded(whole)} AS written"
+            )
         )
-        keyed = texts.selectExpr("*", "sha2(text, 256) AS _text_digest")
-        opened = summarize(
-            self._search_short(keyed.selectExpr("_text_digest", "text"), openings),
-            ["_text_digest"],
-            _openings="collect_set(struct(_start, _sizes))",
+
+    def _runs(self, texts: DataFrame) -> DataFrame:
+        """Each ``_run`` that may be an ``_opening``, and the ``_following`` pieces if needed."""
+        slots = F.broadcast(self._slots)
+        reach = f"int(least(shiftrightunsigned(_bits, {_OPENING + 1}) * 2, array_size(_pieces)))"
+        # From here to the end is one generated loop, which passes _pieces on without copying it.
+        sized = (
+            texts.selectExpr("* EXCEPT (text)", f"{self._pieces('text')} AS _pieces")
+            .selectExpr("*", "posexplode_outer(_pieces) AS (_start, _piece)")
+            .selectExpr("* EXCEPT (_piece)", f"{self._word_slot('_piece')} AS _slot")
+            .join(slots, "_slot")
+            .selectExpr("* EXCEPT (_slot)", f"explode_outer(sequence(1, {_OPENING})) AS _size")
+            .where("bit_get(_bits, _size) = 1 AND _start + _size <= array_size(_pieces)")
+            .drop("_bits")
         )
-        starts = self._cut(lookup_join(keyed, opened, ["_text_digest"], "inner")).selectExpr(
-            "* EXCEPT (_text_digest, _openings)", "inline(_openings)"
+        return (
+            evaluate_once(sized, "_run", "concat_ws('', slice(_pieces, _start + 1, _size))")
+            .selectExpr("*", f"{self._compared(_unpadded('_run'))} AS _opening")
+            .selectExpr("*", f"IF(_size = {_OPENING}, {_slot('_opening')}, NULL) AS _slot")
+            .join(slots, "_slot", "left")
+            .selectExpr(
+                "* EXCEPT (_pieces, _start, _size, _slot, _bits)",
+                f"slice(_pieces, _start + 1, IF(_bits IS NULL, NULL, {reach})) AS _following",
+            )
         )
-        digest = "sha2(phrase, 256) AS _digest"
-        runs = _runs(starts).selectExpr("* EXCEPT (phrase)", digest)
-        phrases = self._long_phrases.selectExpr("*", digest)
-        return lookup_join(runs, phrases, ["_digest"], "inner").drop("_digest")
 
     def _pieces(self, text: Sql) -> Sql:
         return matches(f"concat({text}, ' ')", self._piece)
 
-    def _cut(self, texts: DataFrame) -> DataFrame:
-        return texts.selectExpr("*", f"{self._pieces('text')} AS _pieces").drop("text")
-
-
-def _runs(starts: DataFrame) -> DataFrame:
-    """For each start, the runs of its ``_sizes`` that fit into the text, as ``phrase``."""
-    fitting = starts.selectExpr("*", "explode_outer(_sizes) AS _size").where(
-        "_start + _size <= array_size(_pieces)"
-    )
-    joined = evaluate_once(fitting, "_run", "concat_ws('', slice(_pieces, _start + 1, _size))")
-    return joined.selectExpr(
-        "* EXCEPT (_pieces, _sizes, _size, _run)", f"{_unpadded('_run')} AS phrase"
-    )
+    def _word_slot(self, piece: Sql) -> Sql:
+        """The slot of a piece's word or, if that is empty, of its one character."""
+        return _slot(self._compared(f"substr({piece}, 1, greatest(length({piece}) - 1, 1))"))
 
 
 def _unpadded(pieces: Sql) -> Sql:
@@ -107,6 +123,5 @@ def _unpadded(pieces: Sql) -> Sql:
     return f"substr({pieces}, 1, length({pieces}) - 1)"
 
 
-def _slot(piece: Sql) -> Sql:
-    """The slot of a piece's word or, if that is empty, of its one character."""
-    return f"xxhash64(substr({piece}, 1, greatest(length({piece}) - 1, 1))) & {_SLOTS - 1}"
+def _slot(text: Sql) -> Sql:
+    return f"xxhash64({text}) & {_SLOTS - 1}"

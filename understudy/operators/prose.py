@@ -6,7 +6,14 @@ from copy import copy
 from pyspark.sql import DataFrame
 
 from understudy.functions import segments
-from understudy.functions.characters import LETTER, SPACE, has_match, trim
+from understudy.functions.characters import (
+    LETTER,
+    NOT_AFTER_LETTER,
+    NOT_BEFORE_LETTER,
+    SPACE,
+    has_match,
+    trim,
+)
 from understudy.functions.expressions import Sql, quoted
 from understudy.functions.patterns import BASIC_RULES, NAME, NEW_NAMES, PhraseRule, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
@@ -18,6 +25,15 @@ from understudy.sources.database import Tables
 from understudy.sources.lexicon import Lexicon
 
 KNOWN_NAMES = PhraseRule("known_name", NAME, phrases="_known_names")
+KNOWN_NAMES_IN_ANY_CASE = PhraseRule(
+    "known_name", NAME, phrases="array_distinct(_known_names.phrase)", stand_for="_known_names"
+)
+REMEMBERED_NAMES = PhraseRule(
+    "remembered_name", NAME, phrases="_known_names", edges=(NOT_AFTER_LETTER, NOT_BEFORE_LETTER)
+)
+
+# Sorted, a spelling that is itself on file comes before the other names that it matches.
+_SPELLING = "struct(written AS phrase, written != phrase AS is_recased, phrase AS name)"
 
 
 def names_on_file(cells: DataFrame) -> DataFrame:
@@ -43,6 +59,9 @@ class SpanFinder:
 
     Args:
         known_names: the result of ``names_on_file``, of any size; None for no known names.
+        ignore_case: whether known names are found in any case. A span then stands for the name on
+            file that equals it, or else for the first that it matches, and gets that one's
+            pseudonym.
     """
 
     def __init__(
@@ -50,19 +69,29 @@ class SpanFinder:
         known_names: DataFrame | None = None,
         before: Sequence[SpanRule] = BASIC_RULES,
         after: Sequence[SpanRule] = (NEW_NAMES,),
+        ignore_case: bool = False,
     ):
         self._index = self._mentions = None
+        self._ignores_case = ignore_case
+        self.knows_names = known_names is not None
         self.rules = [*before, *after]
-        if known_names is not None:
-            self._index = PhraseIndex(known_names.selectExpr("name AS phrase"), LETTER)
-            self.rules.insert(len(before), KNOWN_NAMES)
+        if self.knows_names:
+            self._index = PhraseIndex(known_names.selectExpr("name AS phrase"), LETTER, ignore_case)
+            self.rules.insert(len(before), KNOWN_NAMES_IN_ANY_CASE if ignore_case else KNOWN_NAMES)
+
+    def stored_in(self, folder: str) -> "SpanFinder":
+        """A finder whose index of fixed known names is built once, in ``folder``. Guard that."""
+        finder, variant = copy(self), "any_case" if self._ignores_case else "exact"
+        finder._index = self._index.stored_in(f"{folder}/{variant}")
+        return finder
 
     def mentions(self, texts: DataFrame) -> DataFrame:
         """Those ``keyed_texts`` that hold known names, with these in place of the text."""
         hits = self._index.search(spread(texts))
         place = [name for name in texts.columns if name != "text"]
+        mention = _SPELLING if self._ignores_case else "phrase"
         # Sorted, so that a task that is run again deals its rows to the same partitions.
-        return summarize(hits, place, _known_names="sort_array(collect_set(phrase))")
+        return summarize(hits, place, _known_names=f"sort_array(collect_set({mention}))")
 
     def with_mentions(self, mentions: DataFrame) -> "SpanFinder":
         """A finder that searches no more, for rows whose ``mentions`` were found beforehand."""
@@ -93,6 +122,23 @@ class SpanFinder:
         )
 
 
+def with_remembered_names(
+    segmented: DataFrame, known_names: DataFrame, row_key: Sequence[str] = ()
+) -> DataFrame:
+    """Search what the ``segments`` left for the known names and for the new names of all rows.
+
+    So a name that was recognized in one text is also caught where it stands in a longer run, or is
+    glued to digits or underscores. The rows are read three times, so they should be stored.
+    """
+    new_names = explode_spans(segmented, []).where(f"stage = '{NEW_NAMES.stage}'")
+    finder = SpanFinder(known_names.union(new_names.select("original")).distinct())
+    left_over = f"concat_ws('\\n', {segments.stretches('segments')})"
+    return finder.prepare(segmented, left_over, row_key).selectExpr(
+        "* EXCEPT (segments, _known_names)",
+        f"{segments.split_further('segments', [REMEMBERED_NAMES])} AS segments",
+    )
+
+
 def scrub(segmented: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
     """Add ``n_spans`` and the ``masked`` and ``scrubbed`` text to rows with ``segments``."""
     return with_sql(

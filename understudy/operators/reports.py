@@ -56,12 +56,6 @@ def mapping(cells: DataFrame, pseudonyms: Pseudonymizer) -> DataFrame:
     return with_pseudonym(originals, pseudonyms)
 
 
-def written_mapping(rows: DataFrame, replacements: str) -> DataFrame:
-    """Each original with the pseudonym that was written for it, from arrays of replacements."""
-    replaced = rows.selectExpr(f"inline({replacements})")
-    return summarize(replaced, [*ORIGINAL_KEY, "pseudonym"], occurrences="count(*)")
-
-
 def statistics(cells: DataFrame) -> DataFrame:
     """Per type, the distinct originals, where they were found, and all their replacements."""
     per_original = summarize(

@@ -1,24 +1,32 @@
 """Rewrite tables by a plan. Both passes happen in one projection, so nothing is replaced twice.
 
 The first pass replaces the cells of classified columns. The second scrubs every TEXT cell that the
-first has left alone.
+first has left alone. The strings at a path inside a nested column are treated like a column.
 """
 
 from collections.abc import Sequence
+from copy import copy
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructType
 
 from understudy.functions import routing, segments
-from understudy.functions.expressions import Sql, let, named, quoted
+from understudy.functions.expressions import Sql, let, literal, named, quoted, struct
 from understudy.functions.pseudonyms import Pseudonymizer
-from understudy.functions.values import ROW_TYPE, PiiType
+from understudy.functions.values import LARGEST_NUMBERS, ROW_TYPE, PiiType
 from understudy.operators.frames import spread, union_all
-from understudy.operators.prose import KNOWN_NAMES, SpanFinder, keyed_texts
+from understudy.operators.nested import StringPaths, pointer_step
+from understudy.operators.prose import SpanFinder, keyed_texts
 from understudy.plans.treatments import Plan, Treatment, Treatments
+from understudy.session import prepare_session
 from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch
 
+# In a traced table, the treated strings of all nested columns.
+NESTED_TRACES = "_nested_traces"
+
 
 def trace(name: str, part: str) -> Sql:
     """The column that holds one part of the trace of the column ``name``."""
@@ -30,6 +38,38 @@ def is_changed(name: str) -> Sql:
     return f"{quoted(name)} != {trace(name, 'original')}"
 
 
+def split_treatments(schema: StructType, treatments: Treatments) -> tuple[Treatments, Treatments]:
+    """The treatments of top-level columns, and those of paths inside nested ones."""
+    paths = StringPaths.nested_in(schema).paths
+    flat = {c: how for c, how in treatments.items() if c in schema.names or c not in paths}
+    return flat, {path: how for path, how in treatments.items() if path in paths}
+
+
+def traced_cells(schema: StructType, treatments: Treatments) -> Sql:
+    """The non-null treated cells of a traced row, flat and nested, as one array.
+
+    Each has its column or ``path``, its JSON ``pointer``, its ``segments`` and what was
+    ``written``.
+    """
+    flat, nested = split_treatments(schema, treatments)
+    cells = [
+        struct(
+            path=literal(name),
+            pointer=pointer_step("''", literal(name)),
+            segments=trace(name, "segments"),
+            written=trace(name, "written"),
+        )
+        for name in flat
+    ]
+    arrays = []
+    if flat:
+        arrays.append(f"filter(array({', '.join(cells)}), _cell -> _cell.segments IS NOT NULL)")
+    if nested:
+        leaf = "struct(_leaf.path, _leaf.pointer, _leaf.value.segments, _leaf.value.written)"
+        arrays.append(f"transform({NESTED_TRACES}, _leaf -> {leaf})")
+    return f"concat({', '.join(arrays)})"
+
+
 class Anonymizer:
     """Applies treatments to tables and to frames of cells.
 
@@ -47,7 +87,13 @@ class Anonymizer:
     ):
         self.pseudonyms = pseudonyms
         self.finder = finder or SpanFinder()
-        self._second_pass = second_pass
+        self.second_pass = second_pass
+
+    def with_finder(self, finder: SpanFinder) -> Self:
+        """The same anonymizer with another finder."""
+        anonymizer = copy(self)
+        anonymizer.finder = finder
+        return anonymizer
 
     def per_table(self, database: Database, plan: Plan, scratch: Scratch) -> dict[str, Self]:
         """An anonymizer for each table under ``plan``, after one search of all their prose.
@@ -58,16 +104,15 @@ class Anonymizer:
         texts = {
             name: keyed_texts(table, prose, database.row_key(name))
             for name, table in database.tables.items()
-            if (prose := _all_prose(plan.for_table(name)))
+            if (prose := _all_prose(table.schema, plan.for_table(name)))
         }
         anonymizers = dict.fromkeys(database.tables, self)
-        if texts and KNOWN_NAMES in self.finder.rules:
+        if texts and self.finder.knows_names:
             numbered = (t.selectExpr("*", f"{i} AS _table") for i, t in enumerate(texts.values()))
             found = self.finder.mentions(union_all(numbered))
             parts = scratch.stage_parts(found, "_table", len(texts))
             for name, mentions in zip(texts, parts, strict=True):
-                finder = self.finder.with_mentions(mentions)
-                anonymizers[name] = Anonymizer(self.pseudonyms, finder, self._second_pass)
+                anonymizers[name] = self.with_finder(self.finder.with_mentions(mentions))
         return anonymizers
 
     def table(
@@ -77,7 +122,7 @@ class Anonymizer:
         row_key: Sequence[str] = (),
         masked: Sequence[str] = (),
     ) -> DataFrame:
-        """The table with its treated columns rewritten.
+        """The table with its treated columns and paths rewritten.
 
         For each column in ``masked``, ``trace(name, "masked")`` is added: the new value with every
         pseudonym shown as its type. Apart from that, the schema stays.
@@ -92,20 +137,27 @@ class Anonymizer:
         """Like ``table``, with a trace of each treated column beside it.
 
         Its parts are the ``original`` cell, its ``route``, its ``segments`` and what was
-        ``written`` for each of them.
+        ``written`` for each of them. ``NESTED_TRACES`` has the same parts as the ``value`` of each
+        treated string in a nested column, beside its ``path`` and ``pointer``.
         """
         if not treatments:
             return table
-        prose = _all_prose(treatments)
-        rows = self.finder.prepare(table, prose, row_key) if prose else spread(table)
-        traces = {name: self._trace(name, how) for name, how in treatments.items()}
+        prepare_session(table.sparkSession)
+        flat, nested = split_treatments(table.schema, treatments)
+        rows = self._prepared(table, treatments, row_key)
+        if nested:
+            rows = self._with_nested_traces(rows, StringPaths.nested_in(table.schema), nested)
+
+        kinds = {name: table.schema[name].dataType for name in flat}
+        traces = {name: self._trace(name, how, kinds[name]) for name, how in flat.items()}
         for part in ("route", "segments", "written"):
             rows = rows.selectExpr("*", *(f"{traces[c][part]} AS {trace(c, part)}" for c in traces))
-        new_values = {name: f"array_join({trace(name, 'written')}, '')" for name in treatments}
+        new_values = {name: _joined(trace(name, "written"), kinds[name]) for name in flat}
         return rows.selectExpr(
             *named({name: new_values.get(name, quoted(name)) for name in table.columns}),
-            *(f"{quoted(name)} AS {trace(name, 'original')}" for name in treatments),
-            *(trace(name, part) for name in treatments for part in traces[name]),
+            *(f"{quoted(name)} AS {trace(name, 'original')}" for name in flat),
+            *(trace(name, part) for name in flat for part in traces[name]),
+            *([NESTED_TRACES] if nested else []),
         )
 
     def cells(self, cells: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
@@ -119,6 +171,7 @@ class Anonymizer:
             routed = rows.selectExpr("*", f"{routing.route('value', ROW_TYPE, is_text)} AS route")
             return routed.selectExpr(*map(quoted, cells.columns), "route", f"{parts} AS segments")
 
+        prepare_session(cells.sparkSession)
         texts = self.finder.prepare(cells.where("is_text"), "value", row_key)
         return (
             segmented(texts, True)
@@ -127,19 +180,45 @@ class Anonymizer:
             .selectExpr("*", "array_join(written, '') AS new_value")
         )
 
-    def value(self, how: Treatment, value: Sql) -> Sql:
-        """One rewritten string, as an expression over rows that ``finder`` has prepared."""
-        parts = self._segments(value, how.pii_type, how.is_text, "_way")
-        rewritten = f"array_join({self._written(parts, how)}, '')"
-        return let("_way", routing.route(value, how.pii_type, how.is_text), rewritten)
+    def segments_of(self, value: Sql, pii_type: PiiType | None, is_text: bool) -> Sql:
+        """The segments of one string, as an expression over rows that ``finder`` has prepared."""
+        parts = self._segments(value, pii_type, is_text, "_way")
+        return let("_way", routing.route(value, pii_type, is_text), parts)
+
+    def _prepared(
+        self, table: DataFrame, treatments: Treatments, row_key: Sequence[str]
+    ) -> DataFrame:
+        """The table with the columns that ``_segments`` refers to."""
+        prose = _all_prose(table.schema, treatments)
+        return self.finder.prepare(table, prose, row_key) if prose else spread(table)
 
-    def _trace(self, name: str, how: Treatment) -> dict[str, Sql]:
+    def _with_nested_traces(
+        self, rows: DataFrame, strings: StringPaths, treatments: Treatments
+    ) -> DataFrame:
+        """Put each string's trace in its place, list the traces, and leave the new strings."""
+        rewrites = {path: partial(self._leaf_trace, how) for path, how in treatments.items()}
+        rows = strings.rewrite(rows, rewrites)
+        rows = rows.selectExpr("*", f"{strings.leaves(treatments)} AS {NESTED_TRACES}")
+        return strings.rewrite(rows, dict.fromkeys(treatments, "array_join({}.written, '')".format))
+
+    def _leaf_trace(self, how: Treatment, value: Sql) -> Sql:
+        written = self._written("_parts", how)
+        whole = struct(original=value, route="_way", segments="_parts", written=written)
+        parts = let("_parts", self._segments(value, how.pii_type, how.is_text, "_way"), whole)
+        route = routing.route(value, how.pii_type, how.is_text)
+        return f"IF({value} IS NULL, NULL, {let('_way', route, parts)})"
+
+    def _trace(self, name: str, how: Treatment, kind: DataType) -> dict[str, Sql]:
         """The expression of each part of a column's trace, in terms of the parts before it."""
-        value = quoted(name)
+        value, parts = quoted(name), trace(name, "segments")
+        written = self._written(parts, how)
+        if kind in LARGEST_NUMBERS:
+            value = f"string({value})"
+            written = self.pseudonyms.written_number(parts, LARGEST_NUMBERS[kind])
         return {
             "route": routing.route(value, how.pii_type, how.is_text),
             "segments": self._segments(value, how.pii_type, how.is_text, trace(name, "route")),
-            "written": self._written(trace(name, "segments"), how),
+            "written": written,
         }
 
     def _written(self, parts: Sql, how: Treatment) -> Sql:
@@ -150,10 +229,19 @@ class Anonymizer:
     def _segments(self, value: Sql, pii_type: PiiType | None, is_text: bool, route: Sql) -> Sql:
         if not is_text:
             return routing.value_segments(value, pii_type, route)
-        return routing.text_segments(value, pii_type, route, self.finder.rules, self._second_pass)
+        return routing.text_segments(value, pii_type, route, self.finder.rules, self.second_pass)
+
+
+def _joined(written: Sql, kind: DataType) -> Sql:
+    text = f"array_join({written}, '')"
+    return f"CAST({text} AS {kind.simpleString()})" if kind in LARGEST_NUMBERS else text
 
 
-def _all_prose(treatments: Treatments) -> Sql | None:
-    """A row's TEXT cells as one text, a line each; None if no column is TEXT."""
-    texts = ", ".join(quoted(name) for name, how in treatments.items() if how.is_text)
-    return f"concat_ws('\\n', {texts})" if texts else None
+def _all_prose(schema: StructType, treatments: Treatments) -> Sql | None:
+    """A row's TEXT cells as one text, a line each; None if no column or path is TEXT."""
+    prose = {name: how for name, how in treatments.items() if how.is_text}
+    flat, nested = split_treatments(schema, prose)
+    texts = [quoted(name) for name in flat]
+    if nested:
+        texts.append(StringPaths.nested_in(schema).joined(nested))
+    return f"concat_ws('\\n', {', '.join(texts)})" if texts else None

@@ -11,15 +11,19 @@ A policy is a YAML file::
             type: keep
 
 ``tables`` may also stand under a single key that names the store. Other keys of a rule are ignored.
+A name may be a nested path, such as ``team[].phones[]``, and ``phone`` also fits a column of whole
+numbers. A column that is listed both with a class and as ``free_text`` gets both passes. With
+``ignore_case: true`` beside ``tables``, names on file are found in prose whatever their case.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Container, Mapping
+from dataclasses import dataclass, field, replace
 
 import yaml
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType
 
+from understudy.functions.values import LARGEST_NUMBERS
+from understudy.operators.nested import StringPaths
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, KEEP, Plan, Treatment
 from understudy.sources.database import Tables
 from understudy.sources.files import Files
@@ -42,6 +46,7 @@ class Policy:
     """Treatments by ``(table, column)``."""
 
     rules: Mapping[tuple[str, str], Treatment] = field(default_factory=dict)
+    ignore_case: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Policy":
@@ -52,54 +57,72 @@ class Policy:
     def parse(cls, text: str) -> "Policy":
         """Read a policy from YAML text."""
         rules: dict[tuple[str, str], Treatment] = {}
-        for table, column, kind in _entries(text):
+        entries, ignore_case = _content(text)
+        for table, column, kind in entries:
             if kind not in _TYPES:
                 raise PolicyError(f"{table}.{column}: unknown type {kind!r}; use {list(_TYPES)}")
-            if rules.setdefault((table, column), _TYPES[kind]) != _TYPES[kind]:
+            both = {_TYPES[kind], rules.get((table, column), _TYPES[kind])}
+            classes = {how.pii_type for how in both - {AS_PROSE}}
+            if len(classes) > 1 or both == {KEEP, AS_PROSE}:
                 raise PolicyError(f"{table}.{column} has two different types")
-        return cls(rules)
+            is_text = any(how.is_text for how in both)
+            rules[table, column] = Treatment(next(iter(classes), None), is_text)
+        return cls(rules, ignore_case)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the rules as a new policy file."""
         types = {treatment: kind for kind, treatment in _TYPES.items()}
         tables: dict[str, dict] = {}
-        for (table, column), treatment in sorted(self.rules.items()):
+        for (table, column), how in sorted(self.rules.items()):
             section = tables.setdefault(table, {"columns": []})
-            section["columns"].append({"name": column, "type": types[treatment]})
-        Files(spark).write_text(path, yaml.safe_dump({"tables": tables}, allow_unicode=True))
+            parts = [how] if how in types else [Treatment(how.pii_type), AS_PROSE]
+            section["columns"] += [{"name": column, "type": types[part]} for part in parts]
+        content = {"ignore_case": self.ignore_case, "tables": tables}
+        Files(spark).write_text(path, yaml.safe_dump(content, allow_unicode=True))
+
+    def only(self, tables: Container[str]) -> "Policy":
+        """The rules for some of the tables."""
+        rules = {key: how for key, how in self.rules.items() if key[0] in tables}
+        return replace(self, rules=rules)
 
     def check(self, tables: Tables) -> None:
         """Reject rules that name no column, since a misspelled rule would leave data in clear."""
         for (table, column), treatment in self.rules.items():
             if table not in tables:
                 raise PolicyError(f"unknown table {table!r}")
-            if column not in tables[table].columns:
+            schema = tables[table].schema
+            if column in StringPaths(schema).paths:
+                continue
+            if column not in schema.names:
                 raise PolicyError(f"unknown column {table}.{column}")
-            is_string = isinstance(tables[table].schema[column].dataType, StringType)
-            if treatment != KEEP and not is_string:
+            is_number = schema[column].dataType in LARGEST_NUMBERS
+            if treatment != KEEP and not (is_number and treatment == AS_PHONE):
                 raise PolicyError(f"{table}.{column} is not a string column")
 
     def apply(self, detected: Plan) -> Plan:
-        """The detected plan with these rules on top. Giving a column a class keeps it TEXT."""
-
-        def overridden(table: str, column: str, rule: Treatment) -> Treatment:
-            if rule.pii_type is None:
-                return rule
-            return Treatment(rule.pii_type, detected.treatment(table, column).is_text)
-
-        overrides = [(*key, overridden(*key, rule)) for key, rule in self.rules.items()]
+        """The detected plan with these rules on top.
+
+        Giving a column a class keeps it TEXT, and keeping a nested column keeps all that is in it.
+        """
+        kept = [key for key, rule in self.rules.items() if rule == KEEP]
+        overrides = [(key[0], path, KEEP) for key in kept for path in detected.within(*key)]
+        for key, rule in self.rules.items():
+            stays_text = bool(rule.pii_type) and detected.treatment(*key).is_text
+            overrides.append((*key, Treatment(rule.pii_type, rule.is_text or stays_text)))
         return Plan([*detected, *overrides])
 
 
-def _entries(text: str) -> list[tuple[str, str, str]]:
+def _content(text: str) -> tuple[list[tuple[str, str, str]], bool]:
+    """Each rule's table, column and type, and whether case is ignored."""
     try:
         document = yaml.load(text, Loader=yaml.BaseLoader)
         if "tables" not in document:
             (document,) = document.values()
-        return [
+        entries = [
             (table, str(rule["name"]), str(rule["type"]))
             for table, section in document["tables"].items()
             for rule in section["columns"]
         ]
+        return entries, {"true": True, "false": False}[document.get("ignore_case", "false").lower()]
     except (yaml.YAMLError, AttributeError, KeyError, TypeError, ValueError) as error:
         raise PolicyError("expected tables, each with columns of a name and a type") from error

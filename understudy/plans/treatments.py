@@ -85,6 +85,12 @@ class Plan:
         """The treated columns of one table."""
         return {column: how for its_table, column, how in self if its_table == table}
 
+    def within(self, table: str, column: str) -> list[str]:
+        """Of a column and the paths that lead into it, those that are treated."""
+        openings = tuple(column + step for step in (".", "[]", "{}"))
+        treated = self.for_table(table)
+        return [name for name in treated if name == column or name.startswith(openings)]
+
     def columns(self, wanted: Callable[[Treatment], object] = bool) -> dict[str, list[str]]:
         """The treated columns by table, optionally only those whose treatment is ``wanted``."""
         found: dict[str, list[str]] = {}

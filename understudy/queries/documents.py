@@ -28,8 +28,8 @@ def detect_nested_pii(spark: SparkSession, folder: str) -> DataFrame:
     """The class of every document field that holds strings."""
     data = HelpDesk(spark, folder)
     with Scratch(spark) as scratch:
-        pieces = scratch.stage(documents.cut_into_pieces(data.table("collection_dump")))
-        fields = store(documents.classify_fields(pieces, data.lexicon), data.output("fields"))
+        parsed = scratch.stage(documents.parse_lines(data.table("collection_dump")))
+        fields = store(documents.classify_fields(parsed, data.lexicon), data.output("fields"))
     return fields.selectExpr(*documents.AS_FIELD_KEY, "sampled", "pii_type", "reason")
 
 
@@ -45,7 +45,9 @@ def anonymize_typed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write the orders anonymized, with no field named in advance; returns each treated string."""
     data = HelpDesk(spark, folder)
     orders, target = data.table("order_docs"), data.output("order_docs")
-    treated = typed_documents.anonymize_typed_documents(orders, target, data.settings, KEY)
+    treated = typed_documents.anonymize_typed_documents(
+        orders, "order_docs", target, data.settings, KEY
+    )
     written = StringPaths(orders.schema).values(spark.read.parquet(target), treated, KEY)
     return written.withColumnRenamed("value", "new_value")
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from understudy.concurrency import together
 from understudy.functions.pseudonyms import Pseudonymizer
@@ -16,6 +16,7 @@ from understudy.operators.cells import Columns, melt, planned_cells
 from understudy.operators.prose import SpanFinder, names_on_file
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, Plan
+from understudy.session import prepare_session
 from understudy.sources.database import Database, declared_types
 from understudy.sources.lexicon import Lexicon
 from understudy.sources.parquet import CATALOG_TABLE, LEXICON_TABLE, ParquetFolder
@@ -67,6 +68,10 @@ def _demonstration_secret() -> str:
 class HelpDesk(ParquetFolder):
     """The data set in one folder. Nothing is read before it is asked for."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        prepare_session(spark)
+
     @cached_property
     def lexicon(self) -> Lexicon:
         """The given and family names."""
@@ -140,11 +145,15 @@ class HelpDesk(ParquetFolder):
             planned_cells(self.database_tables, self.plan, [*KEY, *keep], columns), KEY
         )
 
-    def run(self, keep_review: bool = False, **settings: object) -> RunResult:
+    def run(
+        self, keep_review: bool = False, keep_mapping: bool = False, **settings: object
+    ) -> RunResult:
         """Anonymize the database into a new folder; ``settings`` override the default ones."""
         defaults, database = self._settings_and_database()
         chosen, target = replace(defaults, **settings), self.output("database")
-        return anonymize_database(database, target, chosen, keep_review=keep_review)
+        return anonymize_database(
+            database, target, chosen, keep_review=keep_review, keep_mapping=keep_mapping
+        )
 
     def output(self, name: str) -> str:
         """An unused path for a job to write to."""

@@ -20,7 +20,8 @@ from understudy.sources.workspace import store
 
 log = logging.getLogger(__name__)
 
-MODEL_VARIABLE = "UNDERSTUDY_SPACY_MODEL"
+SPACY_VARIABLE = "UNDERSTUDY_SPACY_MODEL"
+MODEL_VARIABLE = "UNDERSTUDY_ENTITY_MODEL"
 
 
 def name_rule_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,13 +71,11 @@ def scrub_text_learned(spark: SparkSession, folder: str) -> DataFrame:
 def pretrained_entity_scrub(spark: SparkSession, folder: str) -> DataFrame:
     """The database's treated cells when an entity model has a say in classes and in prose.
 
-    ``UNDERSTUDY_SPACY_MODEL`` names an installed spaCy pipeline. Without it, a word-list recognizer
-    built from the lexicon takes the model's place.
+    ``UNDERSTUDY_SPACY_MODEL`` names an installed spaCy pipeline, or ``UNDERSTUDY_ENTITY_MODEL`` the
+    folder of a saved model. With neither, one is first trained on the hand-marked examples.
     """
     data = HelpDesk(spark, folder)
-    name = os.environ.get(MODEL_VARIABLE)
-    model = pretrained.spacy_model(name) if name else pretrained.gazetteer_model(data.lexicon)
-    data.settings = replace(data.settings, entity_model=model)
+    data.settings = replace(data.settings, entity_model=_entity_model(data))
     return data.rewritten_cells().selectExpr(
         *(*COLUMN_KEY, "id", "pii_type"),
         f"{segments.span_count('segments')} AS n_spans",
@@ -85,6 +84,15 @@ def pretrained_entity_scrub(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _entity_model(data: HelpDesk) -> pretrained.ModelLoader:
+    if pipeline := os.environ.get(SPACY_VARIABLE):
+        return pretrained.spacy_model(pipeline)
+    if not (saved := os.environ.get(MODEL_VARIABLE)):
+        saved = data.output("entity_model")
+        pretrained.train_model(data.table("annotated_texts").where("fold = 'train'"), saved)
+    return pretrained.saved_model(data.spark, saved)
+
+
 def _examples(data: HelpDesk, kind: str, fold: str | None = None) -> DataFrame:
     examples = data.table("annotated_texts").where(f"kind = '{kind}'")
     return examples.where(f"fold = '{fold}'") if fold else examples

@@ -9,16 +9,19 @@ from understudy.functions.expressions import Sql
 from understudy.functions.patterns import EMAILS, EXTENDED_RULES, NEW_NAMES, PHONES, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.operators import reports
+from understudy.operators.cells import COLUMN_KEY
 from understudy.operators.frames import union_all
 from understudy.operators.prose import (
+    REMEMBERED_NAMES,
     SpanFinder,
     explode_spans,
     keep_listed_persons,
     rows_with_spans,
     scrub,
+    with_remembered_names,
 )
-from understudy.queries.helpdesk import KEY, HelpDesk, secret
-from understudy.sources.workspace import store
+from understudy.queries.helpdesk import KEY, TEXT_COLUMNS, HelpDesk, secret
+from understudy.sources.workspace import Scratch, store
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +44,33 @@ def scrub_text_known_names(spark: SparkSession, folder: str) -> DataFrame:
     return _scrub_tickets(data, SpanFinder(data.names_on_file, (), ()), data.pseudonyms)
 
 
+def scrub_text_caseless_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticket descriptions with the names on file replaced in any case, by their usual stand-ins."""
+    data = HelpDesk(spark, folder)
+    tickets = _segmented_tickets(data, SpanFinder(data.names_on_file, (), (), ignore_case=True))
+    as_written = "substr(description, _span.start_pos + 1, length(_span.original))"
+    spans = segments.located_spans("segments")
+    recased = f"filter({spans}, _span -> _span.original != {as_written})"
+    return scrub(tickets, data.pseudonyms).selectExpr(
+        "id", "n_spans", f"coalesce(array_size({recased}), 0) AS n_recased", "masked", "scrubbed"
+    )
+
+
+def scrub_text_remembered_names(spark: SparkSession, folder: str) -> DataFrame:
+    """All prose of the database scrubbed, with each name found in one text sought in the others."""
+    data = HelpDesk(spark, folder)
+    remembered = f"filter(segments, _part -> _part.stage = '{REMEMBERED_NAMES.stage}')"
+    with Scratch(spark) as scratch:
+        first = data.finder.find(data.cells(TEXT_COLUMNS, KEY), "value", KEY).drop("value")
+        segmented = with_remembered_names(scratch.stage(first), data.names_on_file, KEY)
+        scrubbed = scrub(segmented, data.pseudonyms).selectExpr(
+            *(*COLUMN_KEY, "id", "n_spans"),
+            f"array_size({remembered}) AS n_remembered",
+            *("masked", "scrubbed"),
+        )
+        return store(scrubbed, data.output("prose"))
+
+
 def scrub_text_new_names(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket descriptions with only the capitalized runs that look like names replaced."""
     data = HelpDesk(spark, folder)

@@ -1,10 +1,16 @@
 """Anonymize the whole database and write it out."""
 
+from dataclasses import replace
+from datetime import date
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from understudy.jobs import both_stores, database
+from understudy.concurrency import together
+from understudy.functions.characters import digit_count
+from understudy.functions.patterns import PHONE
+from understudy.functions.values import is_replaceable
+from understudy.jobs import both_stores, database, document_store, retention
 from understudy.jobs.settings import Passes
 from understudy.operators.cells import (
     COLUMN_KEY,
@@ -13,11 +19,14 @@ from understudy.operators.cells import (
     beside,
     melt,
 )
-from understudy.operators.frames import small_frame, summarize
+from understudy.operators.frames import lookup_join, small_frame, summarize
 from understudy.plans.policy import Policy
-from understudy.queries.helpdesk import PEOPLE_ON_FILE, HelpDesk
+from understudy.queries.helpdesk import KEY, PEOPLE_ON_FILE, HelpDesk
 
 _CHANGED_CELL = [*COLUMN_KEY, "id", "n_spans", "masked", "new_value"]
+_PEOPLE = retention.People(
+    "contacts", "pessoa", "mail", "telefone", "support_tickets", "requester_correio"
+)
 
 
 def anonymize_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +35,35 @@ def anonymize_database(spark: SparkSession, folder: str) -> DataFrame:
     return run.review().select(*COLUMN_KEY, "id", "masked", "new_value")
 
 
+def anonymize_mixed_database(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat tables and the nested orders as one database; returns each treated string."""
+    data = HelpDesk(spark, folder)
+    mixed = replace(data.database, tables=data.database_tables | data.tables(["order_docs"]))
+    target = data.output("database")
+    run = database.anonymize_database(mixed, target, data.settings, keep_review=True)
+    return run.review().select("table_name", "id", "pointer", "masked", "new_value")
+
+
+def anonymize_lifelike(spark: SparkSession, folder: str) -> DataFrame:
+    """A run with lifelike stand-ins of up to 40 characters; returns them, and which collide."""
+    mapping = HelpDesk(spark, folder).run(keep_mapping=True, max_length=40).mapping()
+    shared = summarize(mapping, ["pii_type", "pseudonym"], collides="count(*) > 1")
+    return lookup_join(mapping, shared, ["pii_type", "pseudonym"], "inner").select(
+        "pii_type", "original", "occurrences", "pseudonym", "collides"
+    )
+
+
+def anonymize_inactive_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """A run over only the people without activity since 2025; returns each cell that it changed."""
+    data = HelpDesk(spark, folder)
+    target, since = data.output("database"), date(2025, 1, 1)
+    run = retention.anonymize_inactive(
+        data.database, target, data.settings, _PEOPLE, since, keep_review=True
+    )
+    changed = run.review().where("n_spans > 0").select(*_CHANGED_CELL)
+    return changed.withColumnRenamed("n_spans", "n_replaced")
+
+
 def anonymize_database_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A run in two sittings, of which the first does only the tables of people.
 
@@ -64,7 +102,7 @@ def anonymize_database_thorough(spark: SparkSession, folder: str) -> DataFrame:
 def apply_policy(spark: SparkSession, folder: str) -> DataFrame:
     """A run under ``helpdesk_policy.yaml``; returns each string column's treatment and changes."""
     data = HelpDesk(spark, folder)
-    policy = Policy.parse(files(__package__).joinpath("helpdesk_policy.yaml").read_text("utf-8"))
+    policy = _policy("helpdesk_policy.yaml")
     run = data.run(policy=policy)
     treatments = small_frame(
         spark,
@@ -95,3 +133,38 @@ def anonymize_both_stores(spark: SparkSession, folder: str) -> DataFrame:
         data.output("collections"),
         data.settings,
     )
+
+
+def pseudonymize_numeric_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy records and documents under ``numeric_phones_policy.yaml``, numbers staying numbers.
+
+    Returns each of those numbers' stand-in, beside the one that it would get as text.
+    """
+    data = HelpDesk(spark, folder)
+    policy, lines = _policy("numeric_phones_policy.yaml"), data.table("collection_dump")
+    records = replace(data.database, tables=data.tables(["legacy_records"]))
+    for_records = replace(data.settings, policy=policy.only(records.tables))
+    for_documents = replace(data.settings, policy=policy.only(["contactos"]))
+    together(
+        spark,
+        lambda: database.anonymize_database(records, data.output("database"), for_records),
+        lambda: document_store.anonymize_document_store(lines, data.output("store"), for_documents),
+    )
+
+    in_records = melt(records.tables, {"legacy_records": ["order_number"]}, KEY).drop("column_name")
+    parsed = document_store.parse_under(for_documents, lines)
+    pieces = parsed.selectExpr("*", "inline_outer(pieces)")
+    in_documents = pieces.where("is_number").select("collection_name", "line_id", "value")
+    replaced = is_replaceable(PHONE, "value")
+    return in_records.union(in_documents).selectExpr(
+        "table_name AS source",
+        "id",
+        f"{digit_count('value')} AS n_digits",
+        f"{replaced} AS replaced",
+        f"bigint(IF({replaced}, {data.pseudonyms.phone_number('value')}, value)) AS new_value",
+        f"{data.pseudonyms.cell(PHONE, 'string(bigint(value))')} AS text_value",
+    )
+
+
+def _policy(file_name: str) -> Policy:
+    return Policy.parse(files(__package__).joinpath(file_name).read_text("utf-8"))

@@ -52,7 +52,8 @@ def stream_replica_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_pii_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many emails, phones and names enter ticket prose each day."""
     data = HelpDesk(spark, folder)
-    job = DailySpanCounts(spark, data.output("daily_counts"), "description", data.finder)
+    finder = data.finder.stored_in(data.output("name_index"))
+    job = DailySpanCounts(spark, data.output("daily_counts"), "description", finder)
     return job.catch_up(_feed(data))
 
 
@@ -68,7 +69,7 @@ def stream_documents(spark: SparkSession, folder: str) -> DataFrame:
     data = HelpDesk(spark, folder)
     classes = data.output("field_classes")
     save_field_classes(classes, data.table("collection_dump"), data.settings)
-    job = AnonymizedDocuments(spark, data.output("documents"), classes, data.pseudonyms)
+    job = AnonymizedDocuments(spark, data.output("documents"), classes, data.settings)
     return job.catch_up(data.stream("collection_dump", LINES_SCHEMA))
 
 

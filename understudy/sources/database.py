@@ -31,11 +31,13 @@ class Database:
         declared: SQL types by ``(table, column)``. None for a source that declares no types, in
             which case TEXT columns are recognized by the length of their values.
         key: the column that names a row, in the tables that have it. It need not be unique.
+        missing: tables that the source lists but does not hold.
     """
 
     tables: Tables
     declared: Mapping[tuple[str, str], DeclaredType] | None = field(default=None, repr=False)
     key: str = "id"
+    missing: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.tables:

@@ -1,5 +1,6 @@
 """A folder in which each table is a Parquet file or folder called ``<table>.parquet``."""
 
+import logging
 import re
 from collections.abc import Iterable
 
@@ -10,6 +11,8 @@ from understudy.concurrency import for_each
 from understudy.sources.database import DEFAULT_SCHEMA, Database, base_tables, declared_types
 from understudy.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 SUFFIX = ".parquet"
 CATALOG_TABLE = "column_catalog"
 LEXICON_TABLE = "name_lexicon"
@@ -68,6 +71,8 @@ class ParquetFolder:
         if CATALOG_TABLE not in stored:
             return Database(self.tables(name for name in stored if name != LEXICON_TABLE), key=key)
         catalog = self.table(CATALOG_TABLE)
-        listed = base_tables(catalog, schema).where(catalog["table_name"].isin(stored))
-        names = sorted(row["table_name"] for row in listed.collect())
-        return Database(self.tables(names), declared_types(catalog, names, schema), key)
+        listed = {row["table_name"] for row in base_tables(catalog, schema).collect()}
+        names = sorted(name for name in listed if file_stem(name) in stored)
+        if missing := tuple(sorted(listed - set(names))):
+            log.warning("the catalog lists tables that %s lacks: %s", self.folder, missing)
+        return Database(self.tables(names), declared_types(catalog, names, schema), key, missing)

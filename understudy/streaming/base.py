@@ -13,6 +13,7 @@ from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.settings import Settings
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Plan, Treatments
+from understudy.session import prepare_session
 from understudy.sources.commits import CommittedTable
 from understudy.sources.files import Files
 
@@ -39,6 +40,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job; ``trigger`` goes to ``DataStreamWriter.trigger``."""
+        prepare_session(stream.sparkSession)
         writer = stream.writeStream.foreachBatch(
             lambda batch, number: self.process(batch, f"batch-{number}")
         ).option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -71,8 +73,10 @@ class SavedClasses:
         plan.save(self._spark, f"{self._path}/plan.json")
 
     def load(self, table: str, settings: Settings) -> tuple[Treatments, Anonymizer]:
-        """One table's treatments, and an anonymizer with the known names."""
+        """One table's treatments, and an anonymizer whose index of the known names is stored."""
         plan = settings.passes.part_of(Plan.load(self._spark, f"{self._path}/plan.json"))
         if table not in plan.columns():
             raise LookupError(f"no column of {table!r} is treated; see {self._path}/plan.json")
-        return plan.for_table(table), settings.anonymizer_knowing(self._known_names.read())
+        anonymizer = settings.anonymizer_knowing(self._known_names.read())
+        finder = anonymizer.finder.stored_in(f"{self._path}/name_index")
+        return plan.for_table(table), anonymizer.with_finder(finder)

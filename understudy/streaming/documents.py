@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understudy.functions.pseudonyms import Pseudonymizer
+from understudy.jobs.document_store import field_classes, parse_under, part_of_fields
 from understudy.jobs.settings import Settings
 from understudy.operators import documents
-from understudy.operators.prose import SpanFinder
-from understudy.operators.rewriting import Anonymizer
 from understudy.sources.commits import CommittedTable
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
@@ -22,10 +20,9 @@ def save_field_classes(folder: str, lines: DataFrame, settings: Settings) -> Non
     The known names are real: guard the folder like the source.
     """
     with Scratch(lines.sparkSession) as scratch:
-        pieces = scratch.stage(documents.cut_into_pieces(lines))
-        classes = documents.classify_fields(pieces, settings.lexicon, settings.rules)
-        fields = store(classes, f"{folder}/fields")
-        documents.known_names(pieces, fields).write.parquet(f"{folder}/known_names")
+        parsed = scratch.stage(parse_under(settings, lines))
+        fields = store(field_classes(parsed, settings), f"{folder}/fields")
+        documents.known_names(parsed, fields).write.parquet(f"{folder}/known_names")
 
 
 class AnonymizedDocuments(StreamJob):
@@ -35,23 +32,26 @@ class AnonymizedDocuments(StreamJob):
 
     Args:
         classes: the folder that ``save_field_classes`` has written.
+        settings: as for the batch job, which then gives the same documents.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, classes: str, pseudonyms: Pseudonymizer):
-        super().__init__(spark, folder, pseudonyms)
+    def __init__(self, spark: SparkSession, folder: str, classes: str, settings: Settings):
+        super().__init__(spark, folder, settings.pseudonyms)
         self.quarantine = CommittedTable(spark, f"{folder}/quarantine")
         self._collections = f"{folder}/collections"
-        self._fields = spark.read.parquet(f"{classes}/fields")
-        known_names = spark.read.parquet(f"{classes}/known_names")
-        self._anonymizer = Anonymizer(pseudonyms, SpanFinder(known_names))
+        self._settings = settings
+        self._fields = part_of_fields(settings.passes, spark.read.parquet(f"{classes}/fields"))
+        anonymizer = settings.anonymizer_knowing(spark.read.parquet(f"{classes}/known_names"))
+        finder = anonymizer.finder.stored_in(f"{classes}/name_index")
+        self._anonymizer = anonymizer.with_finder(finder)
         Files(spark).make_folder(self._collections)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with Scratch(self.spark) as scratch:
-            pieces = scratch.stage(documents.cut_into_pieces(batch))
-            self.quarantine.commit(label, documents.bad_lines(pieces))
-            rewritten = documents.rewrite_pieces(pieces, self._fields, self._anonymizer)
-            self._append(documents.assemble(rewritten), label)
+            parsed = scratch.stage(parse_under(self._settings, batch))
+            self.quarantine.commit(label, documents.bad_lines(parsed))
+            rewritten = documents.rewrite_lines(parsed, self._fields, self._anonymizer, scratch)
+            self._append(rewritten.drop("treated"), label)
 
     def result(self) -> DataFrame:
         """Every line with its ``outcome``; a written one also with ``n_replaced``, ``new_body``."""

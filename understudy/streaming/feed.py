@@ -5,7 +5,7 @@ may come in any order and more than once.
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +26,19 @@ CHANGE_ID = "change_id"
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The stream with each change once.
 
-    Spark's state store keeps every id, so that no change is ever too late. Where lateness has a
-    known bound, give ``feed`` a watermark, and the ids behind it are forgotten.
+    Spark's state store keeps every id, so that no change is ever too late; the jobs put it on disk,
+    in RocksDB. Where lateness has a known bound, give ``feed`` a watermark, and the ids behind it
+    are forgotten.
     """
 
     # A stream is not combined before its shuffle, which would send a storm of copies to one task.
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_copies = np.unique(batch[CHANGE_ID], return_index=True)
-            yield batch.take(first_copies)
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    arrivals = feed.mapInArrow(thinned, feed.schema)
+    arrivals = feed.where(is_first_in_batch.asNondeterministic()(CHANGE_ID))
     if any("spark.watermarkDelayMs" in field.metadata for field in feed.schema):
         return arrivals.dropDuplicatesWithinWatermark([CHANGE_ID])
     return arrivals.dropDuplicates([CHANGE_ID])
