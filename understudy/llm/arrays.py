@@ -4,6 +4,7 @@ Rows of different lengths are held as one flat array and ``offsets``: row ``i``
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -53,6 +54,13 @@ def slices(batches: Iterable[pa.Array], most_bytes: int, most_rows: int) -> Iter
             start += n_rows
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep its peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of strings or binary values, and their offsets. Null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -51,7 +51,8 @@ def find_contamination(
         benchmark: has ``item_id`` and ``text``.
         window: the number of words in a searched phrase.
         shard_bytes: text per index. Building takes about 25 times as much memory. Larger shards
-            pay off for a large benchmark, which is searched once per shard.
+            pay off for a large benchmark, which is searched once per shard. A shard is at most one
+            Arrow batch, so raise ``spark.sql.execution.arrow.maxBytesPerBatch`` along with this.
     """
     items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text")
     files = stored(items.hint("rebalance"), "benchmark").inputFiles()

@@ -4,17 +4,30 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from understudy.llm.arrays import as_structs, slices
+from understudy.llm.arrays import as_structs, release_memory, slices
 from understudy.operators.frames import small_frame
 from understudy.sources.workspace import new_folder, store
 
 # A million fixed-width keys make a hash table of about 50 MB.
 _MOST_BROADCAST_KEYS = 1_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has a setting of its own.
+
+    The JVM copies each batch into several buffers outside its heap, and its allocator keeps their
+    space. With Spark's default of 64 MB, that adds hundreds of megabytes to each executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def with_text_fields(
     documents: DataFrame,
@@ -28,11 +41,13 @@ def with_text_fields(
     Only the text goes to Python, in slices of bounded size. Columns that have a field's name are
     replaced. The generator keeps Spark from running ``compute`` again for a later filter.
     """
+    use_small_batches(documents.sparkSession)
     schema = StructType.fromDDL(fields)
 
     @F.arrow_udf(schema)
     def text_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(compute, slices(batches, most_bytes, most_rows))
+        yield from map(compute, slices(batches, most_bytes, most_rows))
+        release_memory()
 
     computed = text_fields(F.col("text").cast("string"))
     return documents.drop(*schema.names).select("*", F.inline_outer(F.array(computed)))

@@ -9,8 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.llm.arrays import as_structs, flat_bytes, flat_values, run_starts, slices
-from understudy.llm.frames import even_sample, with_text_fields
+from understudy.llm.arrays import (
+    as_structs,
+    flat_bytes,
+    flat_values,
+    release_memory,
+    run_starts,
+    slices,
+)
+from understudy.llm.frames import even_sample, use_small_batches, with_text_fields
 from understudy.llm.logistic import Classifier, Ftrl, SparseRows
 
 UNDETERMINED = "und"
@@ -71,6 +78,7 @@ def train_language_model(
     Rows without a language, or without a letter in their text, teach nothing. If none is left, the
     model knows no language.
     """
+    use_small_batches(labelled.sparkSession)
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     idf = _inverse_document_frequencies(rows)
@@ -78,6 +86,7 @@ def train_language_model(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sample := list(batches):
             yield _fitted(pa.Table.from_batches(sample), idf, optimizer)
+            release_memory()
 
     sample = even_sample(rows, "lang", "text", sample_rows)
     fitted = sample.coalesce(1).mapInArrow(fit, _FITTED).toArrow()

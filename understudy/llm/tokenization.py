@@ -16,7 +16,6 @@ from understudy.llm.words import WHITE_SPACE, split_words
 
 _FIELDS = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 4 << 20
 _MOST_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
 
@@ -61,7 +60,7 @@ def cut_into_pieces(
         )
         return as_structs(pieces=as_lists(pieces, piece_offsets))
 
-    rows = with_text_fields(documents.select("doc_id", "text"), cut, _FIELDS, _SLICE_BYTES)
+    rows = with_text_fields(documents.select("doc_id", "text"), cut, _FIELDS)
     return rows.selectExpr("doc_id", "inline_outer(pieces)")
 
 
