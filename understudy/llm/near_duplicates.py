@@ -6,8 +6,8 @@ No step lists the pairs of a bucket, and no bucket is capped.
 2. Sets that share a bucket with another are candidates. Only their texts are read again.
 3. Each candidate meets the most central set of its buckets, in blocks of bounded size. That
    connects a group of near copies with work in proportion to its size.
-4. Buckets that still hold several components are searched exhaustively, block against block,
-   after an exact bound has removed the sets that merely share boilerplate.
+4. Buckets whose sets have not all met and are not all connected are searched exhaustively, block
+   against block, after an exact bound has removed the sets that merely share boilerplate.
 
 A set is addressed by ``key``, a hash of its document's id and text. Should two keys collide, both
 sets go wherever either belongs, which costs comparisons but changes no link.
@@ -92,18 +92,20 @@ class _Search:
         scratch = self._scratch
         members = scratch.stage(_shared_buckets(signed))
         sets = scratch.stage(self._full_sets(texts, members))
-        links = self._links(self._blocks_around_hubs(members), sets)
+        tasks = scratch.stage(self._blocks_around_hubs(members))
+        links = self._links(tasks, sets)
         components = smallest_reachable(links.union(_links_of_copies(signed)), scratch)
 
         labels = lookup_join(sets, components.toDF("doc_id", "component"), ["doc_id"], "left")
         labels = labels.selectExpr("key", "coalesce(component, doc_id) AS component")
-        undecided, n_undecided = scratch.stage_measured(_mixed_buckets(members.join(labels, "key")))
+        labels = labels.join(summarize(tasks, ["key"], task="max(struct(role, task)).task"), "key")
+        undecided, n_undecided = scratch.stage_measured(_undecided(members.join(labels, "key")))
         if n_undecided:
             hopeful = undecided.join(self._could_link(undecided, sets), "key", "left_semi")
-            undecided, n_undecided = scratch.stage_measured(_mixed_buckets(hopeful))
+            undecided, n_undecided = scratch.stage_measured(_undecided(hopeful))
         if not n_undecided:
             return components
-        links = self._links(self._block_pairs(undecided), sets, components)
+        links = self._links(scratch.stage(self._block_pairs(undecided)), sets, components)
         return smallest_reachable(links.union(components), scratch)
 
     def _full_sets(self, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -175,8 +177,7 @@ class _Search:
     def _links(
         self, tasks: DataFrame, sets: DataFrame, components: DataFrame | None = None
     ) -> DataFrame:
-        """Compare the sets of each task, but not those that ``components`` already connects."""
-        tasks = self._scratch.stage(tasks)
+        """Compare the sets of each stored task, unless ``components`` already connects them."""
         rows = sets.join(broadcast_if_few(tasks), "key")
         if components is None:
             rows = rows.withColumn("component", F.col("doc_id"))
@@ -215,7 +216,8 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return members.select("bucket", "key", "n_shingles", centrality.alias("centrality"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold more than one component."""
-    buckets = summarize(members, ["bucket"], is_mixed="min(component) != max(component)")
-    return lookup_join(members, buckets.where("is_mixed").select("bucket"), ["bucket"], "inner")
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one ``component`` and more than one ``task``."""
+    may_hide_link = "min(component) != max(component) AND min(task) != max(task)"
+    buckets = summarize(members, ["bucket"], is_open=may_hide_link).where("is_open")
+    return lookup_join(members, buckets.select("bucket"), ["bucket"], "inner")
