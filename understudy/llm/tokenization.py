@@ -1,8 +1,10 @@
 """Tokenize documents and cut them into pieces that fit a training sequence."""
 
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,13 @@ from understudy.llm.words import WHITE_SPACE, split_words
 
 _FIELDS = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 _ID = np.dtype("<u4")
+_SLICE_BYTES = 4 << 20
 _MOST_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
 
 # Made-up words that show whether a tokenizer treats a word alike wherever it stands.
-_PROBE_WORDS = ("It's", "naïve,", "42", "'s", "(ΟΔΟΣ)", "́x", "end.")
+_PROBE_WORDS = ("It's", "naïve,", "42", "'s", "(ΟΔΟΣ)", "\N{COMBINING ACUTE ACCENT}x", "end.")
+_PLAIN_PROBE_WORDS = ("a", "the", "isnt", ascii_lowercase, ascii_lowercase[::-1] * 20)
 
 
 def cut_into_pieces(
@@ -60,7 +64,7 @@ def cut_into_pieces(
         )
         return as_structs(pieces=as_lists(pieces, piece_offsets))
 
-    rows = with_text_fields(documents.select("doc_id", "text"), cut, _FIELDS)
+    rows = with_text_fields(documents.select("doc_id", "text"), cut, _FIELDS, _SLICE_BYTES)
     return rows.selectExpr("doc_id", "inline_outer(pieces)")
 
 
@@ -101,6 +105,8 @@ class _WordEncoder(_TextEncoder):
     """Runs the tokenizer once per distinct word, and remembers the first words that a task meets.
 
     Those include all frequent ones, so only about a tenth of the words reach the tokenizer.
+    Most tokenizers neither change nor split a plain word of the letters a to z. Where that is so,
+    such words go straight to the tokenizer's model, which takes a third of the time.
     """
 
     def __init__(self, definition: str):
@@ -125,17 +131,35 @@ class _WordEncoder(_TextEncoder):
         entries = np.full(len(vocabulary), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._remember(vocabulary.take(unknown))
+        is_plain = pc.match_substring_regex(vocabulary.take(unknown), "^[a-z]+$")
+        is_direct = is_plain.to_numpy(zero_copy_only=False) & self._keeps_plain_words
+        for chosen, encode in ((is_direct, self._by_model), (~is_direct, self._by_tokenizer)):
+            entries[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
+            self._remember(vocabulary.take(unknown[chosen]), encode)
         return entries
 
-    def _remember(self, words: pa.Array) -> None:
+    def _remember(self, words: pa.Array, encode: Callable[[list[str]], tuple[list, list]]) -> None:
         ids, lengths = [self._ids], [self._lengths]
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, _ID))
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            some_ids, their_lengths = encode(strings[start : start + _WORDS_PER_CALL])
+            ids.append(np.array(some_ids, _ID))
+            lengths.append(np.array(their_lengths, np.int64))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+
+    @cached_property
+    def _keeps_plain_words(self) -> bool:
+        added, probes = self._tokenizer.get_added_tokens_decoder(), list(_PLAIN_PROBE_WORDS)
+        has_added_words = any(token.content.isalpha() for token in added.values())
+        return not has_added_words and self._by_model(probes) == self._by_tokenizer(probes)
+
+    def _by_tokenizer(self, words: list[str]) -> tuple[list[int], list[int]]:
+        """The ids of all words, and how many each has."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return encoding.ids, np.bincount(owners, minlength=len(words)).tolist()
+
+    def _by_model(self, words: list[str]) -> tuple[list[int], list[int]]:
+        per_word = list(map(self._tokenizer.model.tokenize, words))
+        return [token.id for tokens in per_word for token in tokens], list(map(len, per_word))
