@@ -1,0 +1,49 @@
+import pytest
+
+from tests.support.samples import assert_same_rows
+from understudy.sources import commits
+from understudy.sources.commits import CommittedTable
+from understudy.sources.files import Files
+
+
+def append(table, number, **kind):
+    return table.commit(f"batch-{number}", table.spark.range(number, number + 1, 1, 1), **kind)
+
+
+def test_packs_stand_for_their_appends_also_after_a_restart(spark, tmp_path):
+    table = CommittedTable(spark, str(tmp_path))
+    for number in range(7):
+        append(table, number)
+        table.compact(2)
+        assert len(table.current_commits()) == (number + 1).bit_count()
+    reopened = CommittedTable(spark, str(tmp_path))
+    assert reopened.current_commits() == table.current_commits()
+    assert not append(reopened, 0)
+    assert_same_rows(reopened.read(), zip(range(7)))
+
+
+def test_a_stop_while_packing_neither_loses_nor_repeats_rows(spark, tmp_path, monkeypatch):
+    def die(*arguments):
+        raise OSError("made-up crash")
+
+    table = CommittedTable(spark, str(tmp_path))
+    append(table, 0)
+    append(table, 1)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Files, "publish", die)
+        table.compact(2)
+    assert_same_rows(table.read(), zip(range(2)))
+    table.compact(2)
+    assert len(table.current_commits()) == 1
+    assert_same_rows(table.read(), zip(range(2)))
+
+
+def test_updates_and_large_appends_are_not_packed(spark, tmp_path, monkeypatch):
+    table = CommittedTable(spark, str(tmp_path))
+    append(table, 0, key="id")
+    append(table, 1)
+    table.compact(2)
+    monkeypatch.setattr(commits, "_FILE_BYTES", 100)
+    append(table, 2)
+    table.compact(2)
+    assert len(table.commits()) == 3

@@ -56,9 +56,12 @@ def deliver(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_feed_has_every_change_once(spark, pseudonyms, deliver):
+@pytest.mark.parametrize("compact_every", [2, 16])
+def test_feed_has_every_change_once(spark, pseudonyms, deliver, compact_every):
     anonymizer = Anonymizer(pseudonyms)
-    result = deliver(lambda folder: AnonymizedFeed(spark, folder, TREATMENTS, anonymizer))
+    result = deliver(
+        lambda folder: AnonymizedFeed(spark, folder, TREATMENTS, anonymizer, (), compact_every)
+    )
     assert_same_rows(result, anonymizer.table(frame(spark, FEED, *CHANGES.values()), TREATMENTS))
 
 

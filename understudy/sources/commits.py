@@ -6,7 +6,7 @@ and replayed micro-batches harmless. Nothing is ever deleted, so earlier version
 """
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,27 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from understudy.functions.expressions import column
 from understudy.sources.files import Files, OwnFolder
 
+_FILE_BYTES = 128 << 20
+
 
 class Commit(NamedTuple):
     """A snapshot holds the whole table. Any other commit adds rows to it.
 
-    If it names a ``key``, its rows take the place of the earlier ones with the same keys.
+    If it names a ``key``, its rows take the place of the earlier ones with the same keys. A pack
+    holds the rows of the ``n_packed`` current commits before it, and is read in their place.
     """
 
     number: int
     is_snapshot: bool
     label: str
     key: str | None = None
+    n_packed: int = 0
 
     @classmethod
     def from_folder_name(cls, name: str) -> "Commit":
         """The inverse of ``folder_name``."""
         number, kind, rest = name.split("-", 2)
-        return cls(int(number), kind == "snapshot", *map(unquote, rest.split("@")))
+        n_packed = int(kind.removeprefix("pack")) if kind.startswith("pack") else 0
+        label_and_key = map(unquote, rest.split("@"))
+        return cls(int(number), kind == "snapshot", *label_and_key, n_packed=n_packed)
 
     def folder_name(self) -> str:
         """A name that sorts in commit order."""
         kind = "snapshot" if self.is_snapshot else "update" if self.key else "append"
+        if self.n_packed:
+            kind = f"pack{self.n_packed}"
         parts = [self.label, self.key] if self.key else [self.label]
         return f"{self.number:010d}-{kind}-{'@'.join(quote(part, safe='') for part in parts)}"
 
@@ -52,19 +60,17 @@ class CommittedTable:
         self.path = path
         self._files = Files(spark)
         self._by_label: dict[str, Commit] | None = None
+        # The current commits, oldest first, with how often their rows have been packed.
+        self._levels: dict[Commit, int] = {}
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
         return list(self._known().values())
 
     def current_commits(self) -> list[Commit]:
-        """The latest snapshot, if there is one, and the commits after it."""
-        current = []
-        for commit in reversed(self._known().values()):
-            current.append(commit)
-            if commit.is_snapshot:
-                break
-        return current[::-1]
+        """The latest snapshot, if there is one, and the commits after it that no pack holds."""
+        self._known()
+        return list(self._levels)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The current rows, or those of the given commits."""
@@ -73,7 +79,7 @@ class CommittedTable:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
         rows = None
         for update, run in groupby(chosen, lambda commit: commit.key and commit):
-            added = self.spark.read.parquet(*(f"{self.path}/{c.folder_name()}" for c in run))
+            added = self.spark.read.parquet(*map(self._folder, run))
             rows = added if rows is None else overlaid(rows, added, update and update.key)
         return rows
 
@@ -83,27 +89,64 @@ class CommittedTable:
         """Store ``rows`` as the next ``Commit``. False if the label was used before."""
         if label in self._known():
             return False
-        commit = Commit(self._next_number(), snapshot, label, key)
+        self._write(Commit(self._next_number(), snapshot, label, key), rows)
+        return True
+
+    def compact(self, fan_in: int = 16) -> None:
+        """Pack the latest ``fan_in`` small appends into one commit, and as many packs likewise.
+
+        Called after every append, it leaves a reader O(log n) of n small commits to open, and
+        rewrites a row as many times. Commits that already fill files are not rewritten.
+        """
+        if fan_in < 2:
+            raise ValueError("a pack holds at least two commits")
+        self._known()
+        while latest := self._latest_peers(fan_in):
+            n_files = sum(self._files.size(self._folder(c)) for c in latest) // _FILE_BYTES + 1
+            if 2 * n_files > fan_in:
+                return
+            label = f"packed-{latest[0].number}-to-{latest[-1].number}"
+            pack = Commit(self._next_number(), False, label, n_packed=fan_in)
+            self._write(pack, self.read(latest).coalesce(n_files))
+
+    def _latest_peers(self, count: int) -> list[Commit]:
+        """The latest ``count`` commits, if all only add rows and were packed equally often."""
+        latest = list(islice(reversed(self._levels), count))[::-1]
+        levels = [self._levels[c] for c in latest if not (c.is_snapshot or c.key)]
+        return latest if len(levels) == count and len(set(levels)) == 1 else []
+
+    def _write(self, commit: Commit, rows: DataFrame) -> None:
         pending = OwnFolder(self.spark, self.path, "_pending")
         try:
             rows.write.parquet(f"{pending.path}/rows")
             self._files.make_folder(self._claim(commit.number))
-            pending.publish(f"{pending.path}/rows", f"{self.path}/{commit.folder_name()}")
+            pending.publish(f"{pending.path}/rows", self._folder(commit))
         finally:
             pending.remove()
-        self._by_label[label] = commit
-        return True
+        self._note(commit)
+
+    def _note(self, commit: Commit) -> None:
+        self._by_label[commit.label] = commit
+        if commit.is_snapshot:
+            self._levels.clear()
+        packed = [self._levels.popitem()[1] for _ in range(commit.n_packed)]
+        self._levels[commit] = max(packed, default=-1) + 1
 
     def _known(self) -> dict[str, Commit]:
         if self._by_label is None or self._files.exists(self._claim(self._next_number())):
-            listed = map(Commit.from_folder_name, self._files.names(self.path))
-            self._by_label = {commit.label: commit for commit in listed}
+            names = self._files.names(self.path)
+            self._by_label, self._levels = {}, {}
+            for name in names:
+                self._note(Commit.from_folder_name(name))
         return self._by_label
 
     def _next_number(self) -> int:
         latest = next(reversed(self._by_label.values()), None)
         return latest.number + 1 if latest else 1
 
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.folder_name()}"
+
     def _claim(self, number: int) -> str:
         return f"{self.path}/_claims/{number}"
 

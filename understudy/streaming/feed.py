@@ -65,6 +65,7 @@ class AnonymizedFeed(OncePerChange):
 
     Args:
         masked: columns that are also stored in masked form, as by ``Anonymizer.table``.
+        compact_every: how many small batches are packed into one, as by ``CommittedTable.compact``.
     """
 
     def __init__(
@@ -74,16 +75,19 @@ class AnonymizedFeed(OncePerChange):
         treatments: Treatments,
         anonymizer: Anonymizer,
         masked: Sequence[str] = (),
+        compact_every: int = 16,
     ):
         super().__init__(spark, folder, anonymizer.pseudonyms)
         self._changes = CommittedTable(spark, f"{folder}/changes")
         self._treatments = treatments
         self._anonymizer = anonymizer
         self._masked = masked
+        self._compact_every = compact_every
 
     def store(self, changes: DataFrame, label: str) -> None:
         anonymized = self._anonymizer.table(changes, self._treatments, [CHANGE_ID], self._masked)
         self._changes.commit(label, anonymized)
+        self._changes.compact(self._compact_every)
 
     def result(self) -> DataFrame:
         return self._changes.read()
