@@ -1,6 +1,7 @@
 """All texts here are made up, many of them deliberately garbled."""
 
 import random
+from itertools import product
 
 import pytest
 
@@ -90,3 +91,10 @@ def test_degenerate_texts_of_a_million_characters_are_processed_whole(spark, uni
     repeats = 1_000_000 // len(unit)
     (found,) = masks(spark, [unit * repeats + " x@example.org"], KNOWN)
     assert found == mask * repeats + " [EMAIL]"
+
+
+def test_thousands_of_names_that_begin_alike_are_told_apart(spark):
+    words = ["a", "an", "ana", "a.b", "a\x01b", "anabela", "é", "rui"]
+    known = [" ".join(name) for n in range(1, 5) for name in product(words, repeat=n)]
+    text = "".join(f"{name}, anab; " for name in known)
+    assert masks(spark, [text], known) == ["[NAME], anab; " * len(known)]

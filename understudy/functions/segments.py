@@ -35,6 +35,9 @@ _SPAN_TAGS = ascii_lowercase
 _CLOSING = MARK + _STRETCH_TAG
 _FENCED_SPAN = f"{MARK}[a-z][^{MARK}]*"
 
+# The lengths of the shared beginnings by which phrases are grouped, from the innermost group out.
+_BEGINNINGS = "array(16, 12, 10, 8, 6, 4, 3, 2, 1)"
+
 
 def split_text(text: Sql, rules: Sequence[SpanRule]) -> Sql:
     """The segments of ``text``; each rule searches only the stretches left by earlier ones."""
@@ -154,9 +157,7 @@ def _fence_matches(marked: Sql, rule: PatternRule, opening: str) -> Sql:
 
 def _fence_phrases(marked: Sql, rule: PhraseRule, opening: str) -> Sql:
     # Descending order puts a phrase before its own prefixes.
-    ordered = f"sort_array({rule.phrases}, false)"
-    as_pattern = substitute(_escape("_phrase"), r"\p{Punct}", r"\\$0")
-    any_phrase = f"array_join(transform({ordered}, _phrase -> {as_pattern}), '|')"
+    any_phrase = let("_sorted", f"sort_array({rule.phrases}, false)", _any_of("_sorted"))
     initials = f"array_distinct(transform({rule.phrases}, _phrase -> left(_phrase, 1)))"
     fenced = _fence(
         "_text",
@@ -167,6 +168,28 @@ def _fence_phrases(marked: Sql, rule: PhraseRule, opening: str) -> Sql:
     return let("_text", marked, f"IF(array_size({rule.phrases}) > 0, {fenced}, _text)")
 
 
+def _any_of(phrases: Sql) -> Sql:
+    """A pattern that tries the sorted ``phrases`` in their order.
+
+    Neighbours that begin alike stand in a group behind a lookahead for that beginning, and the
+    groups nest as in a trie. So a text with thousands of names tries only a few at each word.
+    """
+
+    def shared_with(neighbour: Sql) -> Sql:
+        return f"int(left(get({phrases}, {neighbour}), _length) <=> left(_phrase, _length))"
+
+    grouped = f"""aggregate({_BEGINNINGS}, {_verbatim("_phrase")}, (_inner, _length) ->
+        CASE {shared_with("_place + 1")} - {shared_with("_place - 1")}
+        WHEN 1 THEN concat('(?=', {_verbatim("left(_phrase, _length)")}, ')(?:', _inner)
+        WHEN -1 THEN concat(_inner, ')')
+        ELSE _inner END)"""
+    return f"array_join(transform({phrases}, (_phrase, _place) -> {grouped}), '|')"
+
+
+def _verbatim(text: Sql) -> Sql:
+    return substitute(_escape(text), r"\p{Punct}", r"\\$0")
+
+
 def _fence(marked: Sql, filler: Sql, pattern: Sql, opening: str) -> Sql:
     """Step from the end of each match to the start of the next one, and put that in a fence."""
     skipped = _between(r"\G((?>", filler, f"|{_FENCED_SPAN}|(?s:.))*?)")
