@@ -12,6 +12,7 @@ from understudy.llm.frames import in_global_order
 from understudy.llm.hilbert_sharding import (
     assign_shards,
     hilbert_index,
+    read_shards,
     shards_to_read,
     write_shards,
 )
@@ -72,6 +73,31 @@ def test_shards_of_equal_bytes_can_be_skipped_by_either_dimension(spark, tmp_pat
         assert {shard for (shard,) in needed} <= set(chosen) and len(chosen) <= 12
 
 
+def test_a_large_shard_is_written_as_runs_that_can_be_skipped(spark, tmp_path):
+    rows = [(i, i % 20, i // 20) for i in range(400)] + [(400, None, 3)]
+    points = frame(spark, rows, "id long, x long, file long")
+    assigned = assign_shards(points, ["x", "file"], ["id"], 2)
+    manifest = write_shards(assigned, ["x", "file"], str(tmp_path), file_rows=30)
+    assert tuples(manifest, "shard", "first_slot", "n_rows") == Counter(
+        (shard, first, min(30, size - first))
+        for shard, size in shard_sizes(assigned).items()
+        for first in range(0, size, 30)
+    )
+    corner = read_shards(spark, str(tmp_path), {"x": (0, 3), "file": (2, 4)})
+    expected = points.where("x < 4 AND file BETWEEN 2 AND 4")
+    own = ["shard", "slot", "curve_index"]
+    assert tuples(corner.drop(*own)) == tuples(expected.drop(*own))
+    assert len(corner.inputFiles()) <= 3
+    assert read_shards(spark, str(tmp_path), {"x": (50, 60)}).isEmpty()
+
+
+def test_an_empty_table_is_written_and_read_back(spark, tmp_path):
+    assigned = small_frame(spark, [], "x long, slot long, shard int")
+    assert write_shards(assigned, ["x"], str(tmp_path)).isEmpty()
+    written = read_shards(spark, str(tmp_path), {})
+    assert written.isEmpty() and written.dtypes == assigned.dtypes
+
+
 @pytest.mark.parametrize("n_rows", [0, 2])
 def test_fewer_rows_than_shards(spark, n_rows):
     documents = frame(spark, [document(i, None, None) for i in range(n_rows)])

@@ -9,16 +9,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from understudy.concurrency import for_each
 from understudy.functions.expressions import column
 from understudy.llm.frames import in_global_order
+from understudy.sources.files import Files
 from understudy.sources.workspace import store
 
 _OWN_COLUMNS = ("curve_index", "shard", "slot")
 
+Ranges = Mapping[str, tuple[Any, Any]]
+
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     """The curve position of each column of coordinates below ``2 ** bits`` (Skilling, 2004)."""
@@ -94,15 +98,26 @@ def assign_shards(
     )
 
 
-def write_shards(assigned: DataFrame, dimensions: Sequence[str], folder: str) -> DataFrame:
-    """Write the result of ``assign_shards`` as one Parquet file per shard, in the order of slots.
+def write_shards(
+    assigned: DataFrame, dimensions: Sequence[str], folder: str, file_rows: int = 250_000
+) -> DataFrame:
+    """Write the result of ``assign_shards`` to ``<folder>/shards``, in the order of slots.
+
+    Each file is a run of at most ``file_rows`` slots of one shard. So many tasks write a large
+    shard, and its files can be skipped one by one.
 
-    Returns the manifest, which is stored beside them: each ``shard`` with its ``n_rows`` and the
-    ``least`` and ``greatest`` value of every dimension.
+    Returns the manifest, which is stored last: each ``shard`` and ``file`` with its ``first_slot``,
+    its ``n_rows`` and the ``least`` and ``greatest`` value of every dimension. An empty table has
+    no files.
     """
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(f"{folder}/shards")
-    manifest = assigned.groupBy("shard").agg(
+    runs = assigned.repartition("shard", F.expr(f"slot DIV {file_rows}"))
+    writer = runs.sortWithinPartitions("shard", "slot").write.option("maxRecordsPerFile", file_rows)
+    writer.partitionBy("shard").parquet(f"{folder}/shards")
+    written = assigned.sparkSession.read.schema(assigned.schema).parquet(f"{folder}/shards")
+    Files(assigned.sparkSession).write_json(f"{folder}/schema.json", written.schema.jsonValue())
+    file = written.metadataColumn("_metadata")["file_name"].alias("file")
+    manifest = written.groupBy("shard", file).agg(
+        F.min("slot").alias("first_slot"),
         F.count("*").alias("n_rows"),
         F.struct(*(F.min(column(name)).alias(name) for name in dimensions)).alias("least"),
         F.struct(*(F.max(column(name)).alias(name) for name in dimensions)).alias("greatest"),
@@ -110,11 +125,32 @@ def write_shards(assigned: DataFrame, dimensions: Sequence[str], folder: str) ->
     return store(manifest, f"{folder}/manifest")
 
 
-def shards_to_read(manifest: DataFrame, wanted: Mapping[str, tuple[Any, Any]]) -> list[int]:
+def shards_to_read(manifest: DataFrame, wanted: Ranges) -> list[int]:
     """The shards that may hold rows within the inclusive range wanted for each dimension."""
+    shards = _overlapping(manifest, wanted).select("shard").distinct()
+    return sorted(row["shard"] for row in shards.collect())
+
+
+def read_shards(spark: SparkSession, folder: str, wanted: Ranges) -> DataFrame:
+    """The written rows within the inclusive range wanted for each dimension; null is in no range.
+
+    Only files that the manifest cannot rule out are opened, and only their names are collected.
+    """
+    schema = StructType.fromJson(Files(spark).read_json(f"{folder}/schema.json"))
+    chosen = _overlapping(spark.read.parquet(f"{folder}/manifest"), wanted).select("shard", "file")
+    paths = [f"{folder}/shards/shard={shard}/{file}" for shard, file in chosen.collect()]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", f"{folder}/shards").parquet(*paths)
+    for name, (low, high) in wanted.items():
+        rows = rows.where(column(name).between(low, high))
+    return rows
+
+
+def _overlapping(manifest: DataFrame, wanted: Ranges) -> DataFrame:
     for name, (low, high) in wanted.items():
         manifest = manifest.where((F.col("least")[name] <= high) & (F.col("greatest")[name] >= low))
-    return sorted(row["shard"] for row in manifest.select("shard").collect())
+    return manifest
 
 
 def _quantile_cell(rows: DataFrame, dimension: str, bits: int) -> Column:
