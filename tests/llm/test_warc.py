@@ -114,3 +114,19 @@ def test_no_pages_give_no_records(spark, tmp_path):
 def test_the_corpus_reads_back_as_sql_says(spark, corpus):
     expected = sql_rows(sql.statement("archived_records"), corpus, "pages")
     assert tuples(queries.archive_pages(spark, corpus)) == expected
+
+
+def test_files_survive_a_shuffled_chunk_table_and_an_archive(spark, tmp_path):
+    payloads = {1: LONG_TEXT.encode(), 2: b"", None: bytes(range(256))}
+    rows = [(4, None, None, None)]
+    for page_id, payload in payloads.items():
+        (path := tmp_path / f"file {page_id}").write_bytes(payload)
+        rows += [(page_id, "http://a.example/", "video/mp4", path.as_uri())] * 2
+    files = frame(spark, rows, "page_id long, url string, media_type string, uri string")
+    scattered = warc.file_chunks(files, chunk_bytes=50_000).repartition(5)
+    archives = warc.write_archives(warc.in_record_order(scattered), str(tmp_path / "archives"))
+    assert tuples(warc.summarize_records(warc.read_chunks(archives)).drop("url")) == Counter(
+        (page_id, "response", len(payload), sha256(payload), None, True)
+        for page_id, payload in (payloads | {4: b""}).items()
+    )
+    assert warc.in_record_order(warc.file_chunks(files.limit(0))).isEmpty()

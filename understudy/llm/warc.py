@@ -1,12 +1,13 @@
 """Web archives as a table of chunks, so that no payload has to fit in memory.
 
 A row is one ``chunk_number`` of one ``record_id``, with the record's header fields beside it.
-``page_chunks`` and ``read_chunks`` make such a table, and ``write_archives`` takes one. Tasks open
-the archives themselves, so these must be on storage that Arrow reaches: a shared disk, HDFS, S3,
-Google Cloud Storage or Azure.
+``page_chunks``, ``file_chunks`` and ``read_chunks`` make such a table, and ``write_archives`` takes
+one. Tasks open the files themselves, so these must be on storage that Arrow reaches: a shared disk,
+HDFS, S3, Google Cloud Storage or Azure.
 """
 
 import gzip
+import hashlib
 import io
 import uuid
 from collections.abc import Iterable, Iterator
@@ -22,7 +23,14 @@ from pyspark.sql.types import StructType
 from understudy.functions.expressions import Sql
 from understudy.llm.frames import stored
 from understudy.llm.task_files import locate, open_file
-from understudy.llm.warc_format import RESPONSE, REVISIT, Chunk, RecordWriter, stream_chunks
+from understudy.llm.warc_format import (
+    RESPONSE,
+    REVISIT,
+    Chunk,
+    RecordWriter,
+    payload_chunks,
+    stream_chunks,
+)
 from understudy.operators.frames import lookup_join, summarize
 from understudy.sources.files import Files
 from understudy.sources.workspace import store
@@ -34,6 +42,7 @@ CHUNK_COLUMNS = """
     chunk_number int, is_last boolean, data binary, running_digest string
 """
 
+_PAGE = "struct(page_id IS NULL AS lacks_id, bigint(page_id) AS page_id, url)"
 _BATCH_BYTES = 4 << 20
 _BUFFER_BYTES = 1 << 20
 _ROW_BYTES = 512
@@ -50,7 +59,7 @@ def page_chunks(
     page has an empty payload. Other columns are ignored, and an empty table gives an empty result.
     """
     records = pages.selectExpr(
-        "struct(page_id IS NULL AS lacks_id, bigint(page_id) AS page_id, url) AS page",
+        f"{_PAGE} AS page",
         "binary(coalesce(html, '')) AS payload",
     ).withColumn("digest", F.sha2("payload", 256))
     large = records.where(F.length("payload") >= least_revisit_bytes)
@@ -78,6 +87,36 @@ def page_chunks(
     return records.selectExpr("* EXCEPT (payload)", f"inline_outer({chunks})")
 
 
+def file_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """One response per row, in ``CHUNK_COLUMNS``, for payloads too large to stand in a table.
+
+    ``files`` has ``page_id``, ``url``, ``media_type`` and the ``uri`` of the payload. A file is
+    streamed twice, since its record's header must state the digest; the job fails if it changes in
+    between. A null ``uri`` is an empty payload, and a repeated row repeats its record. Other
+    columns are ignored, and an empty table gives an empty result.
+    """
+    schema = StructType.fromDDL(CHUNK_COLUMNS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = chain.from_iterable(_chunks_of_file(row, chunk_bytes) for row in _rows(batches))
+        for some in _in_batches(chunks):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    sources = files.selectExpr("bigint(page_id) AS page_id", "url", "media_type", "uri")
+    record_id = F.expr(_record_id(_PAGE, "payload_digest"))
+    return sources.mapInArrow(read, schema).withColumn("record_id", record_id)
+
+
+def in_record_order(chunks: DataFrame) -> DataFrame:
+    """Bring each record's chunks together again, as ``write_archives`` needs after any shuffle.
+
+    Spark's sort spills, so no record has to fit in memory. A repeated chunk is kept once.
+    """
+    position = ["record_id", "chunk_number"]
+    return chunks.dropDuplicates(position).repartition("record_id").sortWithinPartitions(position)
+
+
 def write_archives(
     chunks: DataFrame, folder: str, archive_bytes: int = 256 << 20, compression_level: int = 4
 ) -> DataFrame:
@@ -156,9 +195,9 @@ def summarize_records(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _record_id(page: Sql) -> Sql:
+def _record_id(page: Sql, digest: Sql = "digest") -> Sql:
     """A version 8 UUID of a page and its payload, so that a revisit can name its response."""
-    digits = f"sha2(to_json({page}) || digest, 256)"
+    digits = f"sha2(to_json({page}) || {digest}, 256)"
     groups = "^(.{8})(.{4})(.{3})(.{3})(.{12}).*"
     return f"regexp_replace({digits}, '{groups}', '<urn:uuid:$1-$2-8$3-8$4-$5>')"
 
@@ -180,6 +219,18 @@ def _chunks_of(uri: str, chunk_bytes: int) -> Iterator[Chunk]:
             raise ValueError(f"{uri} is damaged: {damage}") from damage
 
 
+def _chunks_of_file(source: dict, chunk_bytes: int) -> Iterator[Chunk]:
+    uri = source["uri"]
+    with io.BytesIO() if uri is None else open_file(uri) as file:
+        digest = hashlib.file_digest(file, "sha256").hexdigest()
+        header = {"record_type": RESPONSE, "payload_bytes": file.tell(), "payload_digest": digest}
+        file.seek(0)
+        for chunk in payload_chunks(file, source | header | {"record_id": uri}, chunk_bytes):
+            if chunk["is_last"] and chunk["running_digest"] != digest:
+                raise ValueError(f"{uri} changed while it was read")
+            yield chunk
+
+
 def _in_batches(chunks: Iterable[Chunk]) -> Iterator[list[Chunk]]:
     batch, n_bytes = [], 0
     for chunk in chunks:

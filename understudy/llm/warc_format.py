@@ -85,19 +85,23 @@ def stream_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError("a record does not start with the WARC version")
-        record = _read_record_head(file)
-        digest, n_bytes = hashlib.sha256(), record["payload_bytes"]
-        for number, start in enumerate(range(0, max(n_bytes, 1), chunk_bytes)):
-            wanted = min(chunk_bytes, n_bytes - start)
-            if len(data := file.read(wanted)) < wanted:
-                raise ValueError(f"record {record['record_id']} is cut off")
-            digest.update(data)
-            yield record | {
-                "chunk_number": number,
-                "is_last": start + wanted == n_bytes,
-                "data": data,
-                "running_digest": digest.hexdigest(),
-            }
+        yield from payload_chunks(file, _read_record_head(file), chunk_bytes)
+
+
+def payload_chunks(file: BinaryIO, record: Chunk, chunk_bytes: int) -> Iterator[Chunk]:
+    """The next ``payload_bytes`` of a stream, as chunks with the fields of ``record``."""
+    digest, n_bytes = hashlib.sha256(), record["payload_bytes"]
+    for number, start in enumerate(range(0, max(n_bytes, 1), chunk_bytes)):
+        wanted = min(chunk_bytes, n_bytes - start)
+        if len(data := file.read(wanted)) < wanted:
+            raise ValueError(f"record {record['record_id']} is cut off")
+        digest.update(data)
+        yield record | {
+            "chunk_number": number,
+            "is_last": start + wanted == n_bytes,
+            "data": data,
+            "running_digest": digest.hexdigest(),
+        }
 
 
 def _header(first_line: str, fields: dict[str, Any]) -> bytes:
