@@ -72,6 +72,19 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return find_contamination(packed, benchmark, window).where("n_hit = 0").select("row.*")
 
 
+def cut_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Every document, without the spans that ``find_contamination`` finds in its text.
+
+    All other columns stay as they are, but that ``n_chars`` follows a changed text.
+    """
+    packed = documents.select(F.struct("*").alias("row"), "text")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in documents.columns:
+        row = row.withField("n_chars", F.expr("if(n_hit > 0, length(text), row.n_chars)"))
+    cut = remove_spans(find_contamination(packed, benchmark, window))
+    return cut.select(row.alias("row")).select("row.*")
+
+
 def remove_spans(marked: DataFrame) -> DataFrame:
     """Cut the ``spans`` of ``find_contamination`` out of ``text``. A null text stays null."""
     kept_parts = """zip_with(
