@@ -7,6 +7,7 @@ import pytest
 from tests.support.brute_force import Pseudonyms
 from tests.support.samples import LEXICON, SECRET, assert_same_rows, frame
 from understudy.cli import main
+from understudy.jobs.settings import Settings
 from understudy.operators.audits import AuditError
 from understudy.sources.commits import CommittedTable
 
@@ -58,6 +59,17 @@ def test_detection_takes_thresholds_and_keywords_and_saves_every_class(run, sour
     assert classes == {"id": None, "name": None, "email": "email", "subject": "email"}
 
 
+def test_a_report_agrees_with_the_run_and_can_reuse_its_classes(run, source, tmp_path, monkeypatch):
+    foreseen = json.loads(run("report", source=source))
+    done = json.loads(run("database", source=source, target=tmp_path / "out"))
+    originals = {row["pii_type"]: row["originals"] for row in foreseen["originals"]}
+    assert originals == done["distinct_originals"] == {"name": 1, "email": 1, "phone": 0}
+    changed = {row["column_name"]: row["changed_cells"] for row in foreseen["cells"]}
+    assert changed == {"*": 2, "name": 1, "email": 1}
+    monkeypatch.delattr(Settings, "plan")
+    assert json.loads(run("report", source=source, like=tmp_path / "out")) == foreseen
+
+
 def test_the_audit_finds_leaks_and_damage(spark, run, source, tmp_path):
     places = {"source": source, "target": tmp_path / "out"}
     run("database", **places)

@@ -14,10 +14,11 @@ from understudy.functions.lifelike import COUNTRY_CODES
 from understudy.jobs.audit import audit_run
 from understudy.jobs.catalog_copy import anonymize_namespace
 from understudy.jobs.csv_dump import detect_and_anonymize_csv
-from understudy.jobs.database import anonymize_database
+from understudy.jobs.database import anonymize_database, published_plan
 from understudy.jobs.document_store import anonymize_document_store
 from understudy.jobs.inspection import draft_policy
 from understudy.jobs.live_database import anonymize_in_place, data_tables
+from understudy.jobs.report import report_replacements
 from understudy.jobs.settings import Passes, Settings
 from understudy.jobs.typed_documents import anonymize_typed_documents
 from understudy.learning.pretrained import ModelLoader, saved_model, spacy_model
@@ -77,6 +78,14 @@ def audit(spark: SparkSession, arguments: Namespace) -> None:
         _print(audit_run(source, arguments.target, _settings(spark, arguments)))
 
 
+def report(spark: SparkSession, arguments: Namespace) -> None:
+    """count what a run replaces, per type and per column, changing nothing"""
+    settings = _settings(spark, arguments)
+    plan = published_plan(spark, arguments.like, settings) if arguments.like else None
+    with _source_database(spark, arguments) as source:
+        _print(report_replacements(source, settings, plan))
+
+
 def live(spark: SparkSession, arguments: Namespace) -> None:
     """anonymize in place the SQL database that the environment names"""
     sql = SqlDatabase(spark, ConnectionSettings.from_environment())

@@ -47,6 +47,10 @@ def _parser() -> ArgumentParser:
         "--mapping", metavar="FOLDER", help="write each original with its pseudonym; guard it"
     )
     add(commands.audit, _table_options, source=_TABLES, target="what 'database' wrote")
+    report = add(commands.report, _table_options, source=_TABLES)
+    report.add_argument(
+        "--like", metavar="TARGET", help="go by the classes of the run that wrote this folder"
+    )
     add(commands.live, _table_options)
     catalog = add(commands.catalog, _table_options, source="namespace", target="namespace")
     catalog.add_argument(

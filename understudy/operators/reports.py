@@ -99,13 +99,26 @@ def first_mappings(
     )
 
 
+def findings(cells: DataFrame) -> DataFrame:
+    """Each cell's ``route``, whether it ``is_changed``, and only the spans of its ``segments``.
+
+    This is narrow enough to store, so that several reports share one search.
+    """
+    return cells.selectExpr(
+        *COLUMN_KEY,
+        "route",
+        f"{segments.differ_from('segments', 'value')} AS is_changed",
+        f"{segments.spans('segments')} AS segments",
+    )
+
+
 def pass_report(cells: DataFrame, plan: Plan) -> DataFrame:
-    """The cells that each pass handled and changed per column, with sums under ``*``."""
+    """Per column, the ``findings`` that each pass handled and changed, with sums under ``*``."""
     has_span = f"{segments.span_count('segments')} > 0"
     measures = {
         "pass1_cells": "count(route)",
         "pass2_changed": f"count_if(coalesce(route = '{KEPT}', true) AND {has_span})",
-        "changed_cells": f"count_if({segments.differ_from('segments', 'value')})",
+        "changed_cells": "count_if(is_changed)",
     }
     return (
         summarize(cells, COLUMN_KEY, **measures)

@@ -28,7 +28,7 @@ def sample_mappings(spark: SparkSession, folder: str) -> DataFrame:
 def run_report(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that each pass handles and changes, per column, per table and in total."""
     data = HelpDesk(spark, folder)
-    return reports.pass_report(data.rewritten_cells(), data.plan)
+    return reports.pass_report(reports.findings(data.rewritten_cells()), data.plan)
 
 
 def pii_footprint(spark: SparkSession, folder: str) -> DataFrame:
