@@ -130,3 +130,19 @@ def test_files_survive_a_shuffled_chunk_table_and_an_archive(spark, tmp_path):
         for page_id, payload in (payloads | {4: b""}).items()
     )
     assert warc.in_record_order(warc.file_chunks(files.limit(0))).isEmpty()
+
+
+def test_line_breaks_in_a_media_type_leave_the_payload_intact():
+    # A made-up media type that tries to end the header early.
+    chunk = dict.fromkeys(["page_id", "url", "refers_to", "payload_digest"]) | {
+        "record_id": "<urn:x-test>",
+        "record_type": "response",
+        "media_type": "text/plain;\r\n\r\ncharset=utf-8\n",
+        "payload_bytes": 5,
+        "chunk_number": 0,
+        "is_last": True,
+        "data": b"hello",
+    }
+    RecordWriter(file := io.BytesIO(), "2024-01-01T00:00:00Z", 1).write(chunk)
+    (read,) = stream_chunks(io.BytesIO(gzip.decompress(file.getvalue())), 100)
+    assert (read["media_type"], read["data"]) == ("text/plain; charset=utf-8", b"hello")

@@ -51,10 +51,12 @@ class RecordWriter:
 
     def _head(self, chunk: Chunk) -> bytes:
         is_revisit = chunk["record_type"] == REVISIT
+        # A line break here would end the header early, and the rest would be read as payload.
+        media_type = chunk["media_type"] and " ".join(chunk["media_type"].split())
         http = _header(
             "HTTP/1.1 200 OK",
             {
-                "Content-Type": chunk["media_type"],
+                "Content-Type": media_type,
                 "Content-Length": None if is_revisit else chunk["payload_bytes"],
             },
         )
