@@ -104,6 +104,18 @@ def test_matches_brute_force_around_the_threshold(spark, percent, block_shingles
     assert tuples(found) == brute_force(rows, percent)
 
 
+def test_a_hub_without_followers_keeps_its_links(spark):
+    # In a chain of revisions, both neighbours of a hub may follow more central hubs further on.
+    chains = [prose(f"revised{chain}", 400).split() for chain in range(20)]
+    texts = [" ".join(words[i : i + 100]) for words in chains for i in range(0, 300, 10)]
+    rows = [document(i, text) for i, text in enumerate(texts)]
+    expected = brute_force(rows, 80)
+    assert sum(kept for *_, kept in expected) == len(chains)
+    found = find_near_duplicates(frame(spark, rows))
+    assert found.where("kept").count() == len(chains)
+    assert tuples(found) == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [document(2, text), document(2, text), document(5, text + " more"), document(6, text)]

@@ -97,8 +97,11 @@ class _Search:
         components = smallest_reachable(links.union(_links_of_copies(signed)), scratch)
 
         labels = lookup_join(sets, components.toDF("doc_id", "component"), ["doc_id"], "left")
-        labels = labels.selectExpr("key", "coalesce(component, doc_id) AS component")
-        labels = labels.join(summarize(tasks, ["key"], task="max(struct(role, task)).task"), "key")
+        met_in = summarize(tasks, ["key"], task="max(struct(role, task)).task")
+        # A hub without followers has met nobody, so it counts as a task of its own.
+        labels = labels.join(met_in, "key", "left").selectExpr(
+            "key", "coalesce(component, doc_id) AS component", "coalesce(task, key) AS task"
+        )
         undecided, n_undecided = scratch.stage_measured(_undecided(members.join(labels, "key")))
         if n_undecided:
             hopeful = undecided.join(self._could_link(undecided, sets), "key", "left_semi")
