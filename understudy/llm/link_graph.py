@@ -15,21 +15,21 @@ def personalised_pagerank(
     node that points to it. Divided by their sum, the scores are the usual PageRank in which dead
     ends restart at the seeds. Left as they are, they mean the same in a graph of any size.
 
-    Each step passes on only the mass that arrived in the last, and is stored in ``scratch``.
+    Each step passes on only the mass that arrived in the last, and is stored in ``scratch``. All
+    later steps together add at most ``damping / (1 - damping)`` times that mass to the scores.
 
     Args:
         edges: distinct ``source`` and ``target``.
         seeds: distinct ``node`` and a positive ``mass``.
         damping: the share of mass that is passed on, below 1.
-        tolerance: the steps end once this share of the seeds' mass, or less, is still moving.
+        tolerance: the most that all scores together may fall short, however many seeds there are.
         scratch: where the steps are stored; the result reads from it.
     """
     degrees = summarize(edges, ["source"], degree="count(*)")
     edges = scratch.stage(lookup_join(edges, degrees, ["source"], "inner"))
     state = seeds.selectExpr("node", "double(mass) AS score", "double(mass) AS moving")
-    state, seed_mass = scratch.stage_measured(state, "coalesce(sum(moving), 0)")
-    moving = seed_mass
-    while moving > tolerance * seed_mass:
+    state, moving = scratch.stage_measured(state, "coalesce(sum(moving), 0)")
+    while moving * damping / (1 - damping) > tolerance:
         senders = state.where("moving > 0").selectExpr("node AS source", "moving")
         passed = f"double({damping}) * moving / degree"
         arrivals = lookup_join(edges, senders, ["source"], "inner").selectExpr(

@@ -37,7 +37,8 @@ class Propagation:
 
     Attributes:
         damping: the share of a host's score that it passes on.
-        tolerance: the share of all starting scores that may be left unspread.
+        tolerance: the most that a score may fall short of its exact value, in a graph of any size.
+            Keep it far below ``least_distrust``.
         least_distrust: a host is blocked if its distrust is at least this,
         least_odds: and at least this many times its trust.
     """
