@@ -40,6 +40,15 @@ def forgetful_template(turns):
     return "".join(f"{turn.role}: {text}\n" for turn, text in zip(turns, texts))
 
 
+def template_with_preamble(turns):
+    return "Be brief. " + instruction_template(turns)
+
+
+def windowed_template(turns):
+    """Shows only the latest turns, but more of them than two segments hold."""
+    return instruction_template(turns[-260:])
+
+
 def texts_in(rendering):
     return [rendering.text[span.text_start : span.text_end] for span in rendering.spans]
 
@@ -73,6 +82,21 @@ def test_a_template_that_rewrites_history_is_reported_and_still_masked(spark):
     assert [row.text[start:end] for start, end in row.loss_spans] == ["same", DIALOGUE[3].text]
 
 
+@pytest.mark.parametrize(
+    ("template", "rewritten_at"),
+    [(template_with_preamble, None), (forgetful_template, 2), (windowed_template, 260)],
+)
+def test_an_unknown_template_gets_a_long_conversation_whole(spark, template, rewritten_at):
+    turns = DIALOGUE * 70
+    rows = [(conv_id, number, *turn) for conv_id in (1, None) for number, turn in enumerate(turns)]
+    found = format_conversations(frame(spark, rows, TURNS), template).collect()
+    spans = render_incrementally(template, turns).spans
+    answers = [(span.text_start, span.text_end) for span in spans if span.role == "assistant"]
+    assert Counter(row[:3] for row in found) == Counter([(1, 0, True), (None, 0, True)])
+    for row in found:
+        assert row[3:] == (template(turns), spans, answers, rewritten_at)
+
+
 @pytest.mark.parametrize("segment_turns", [3, 128])
 def test_digests_match_the_input_however_conversations_are_cut(spark, segment_turns):
     rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i} </s>") for i in range(200)]

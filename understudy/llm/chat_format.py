@@ -40,9 +40,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render conversations, and locate their turns by ``chat_templates.render_incrementally``.
 
-    A conversation of more than ``segment_turns`` turns is cut into segments of that many, which are
-    rendered on their own, by any task. No turn is dropped, and with ``instruction_template`` the
-    segments add up to the whole rendering. The result has a row per segment:
+    A template may treat a turn by what came before it, so it gets every prefix of the whole
+    conversation. One task does that, in a time that grows with the square of the number of turns.
+
+    Only ``instruction_template`` is known to mark each turn on its own. With it, a conversation of
+    more than ``segment_turns`` turns is cut into segments of that many, which any task can render
+    and which add up to the whole rendering. The result has a row per segment:
 
     - ``conv_id``, ``segment`` from 0, and ``is_whole`` if it is the only one.
     - ``text``, and the spans of its ``turns`` in code points.
@@ -56,7 +59,8 @@ def format_conversations(
     Args:
         turns: has ``conv_id``, ``turn``, ``role`` and ``text``.
         template: any function from a list of turns to a string.
-        segment_turns: the most turns that are rendered together. The time per turn grows with it.
+        segment_turns: the most turns that ``instruction_template`` renders together. The time per
+            turn grows with it.
     """
     schema = StructType.fromDDL(_RENDERING)
     arrow_type = to_arrow_type(schema)
@@ -66,7 +70,7 @@ def format_conversations(
         for segments in _few_at_a_time(_values(batches)):
             yield pa.array([_rendered(template, segment) for segment in segments], arrow_type)
 
-    segments = _segments(turns, segment_turns)
+    segments = _segments(turns, segment_turns if template is instruction_template else None)
     return segments.select(
         "conversation.conv_id", "segment", "is_whole", F.inline_outer(F.array(render("messages")))
     )
@@ -106,14 +110,28 @@ def read_back(formatted: DataFrame) -> DataFrame:
     )
 
 
-def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """At most ``segment_turns`` sorted ``messages`` per row. Only long conversations are ranked."""
+def _segments(turns: DataFrame, segment_turns: int | None) -> DataFrame:
+    """Rows of sorted ``messages``: at most ``segment_turns``, or with None a whole conversation."""
     # Inside a struct, a null id is a join key like any other.
     rows = turns.selectExpr(
         "struct(conv_id) AS conversation",
         """struct(turn IS NULL AS is_unnumbered, turn,
                   coalesce(role, '') AS role, coalesce(text, '') AS text) AS message""",
     )
+    placed = _uncut(rows) if segment_turns is None else _cut(rows, segment_turns)
+    return summarize(
+        placed.repartition("conversation", "segment"),
+        ["conversation", "segment", "is_whole"],
+        messages="sort_array(collect_list(message))",
+    )
+
+
+def _uncut(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("conversation", "0L AS segment", "true AS is_whole", "message")
+
+
+def _cut(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Give each message its ``segment``. Only long conversations are ranked."""
     sizes = rows.groupBy("conversation").count()
     long = sizes.where(F.col("count") > segment_turns).drop("count")
     long = broadcast_if_few(stored(long, "long-conversations"))
@@ -123,14 +141,7 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     cut = lookup_join(ranked, firsts, ["conversation"], "inner").selectExpr(
         "conversation", f"(rank - first_rank) DIV {segment_turns}", "false", "message"
     )
-    whole = rows.join(long, "conversation", "left_anti").selectExpr(
-        "conversation", "0L AS segment", "true AS is_whole", "message"
-    )
-    return summarize(
-        whole.union(cut).repartition("conversation", "segment"),
-        ["conversation", "segment", "is_whole"],
-        messages="sort_array(collect_list(message))",
-    )
+    return _uncut(rows.join(long, "conversation", "left_anti")).union(cut)
 
 
 def _rendered(template: Template, messages: list[dict]) -> tuple:
