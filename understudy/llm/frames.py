@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from understudy.llm.arrays import as_structs, release_memory, slices
-from understudy.operators.frames import small_frame
-from understudy.sources.workspace import new_folder, store
+from understudy.functions.expressions import Sql
+from understudy.llm.arrays import as_structs, release_memory, run_starts, slices
+from understudy.operators.frames import small_frame, summarize
+from understudy.sources.workspace import Scratch, new_folder, store
 
 # A million fixed-width keys make a hash table of about 50 MB.
 _MOST_BROADCAST_KEYS = 1_000_000
@@ -100,6 +101,57 @@ def in_global_order(
     return ranked, total
 
 
+def running_sums(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    keep: Sequence[str],
+    addends: Mapping[str, Sql],
+    scratch: Scratch,
+) -> DataFrame:
+    """``group``, ``keep``, and each addend's sum over the group's rows up to and with this one.
+
+    A window would pass a whole group through one task. Here the rows are cut into ranges of their
+    order, wherever groups begin, and one row per range is collected: its last, to carry on from.
+    The group is a long and the addends are longs from 0; none is null.
+    """
+    names = list(addends)
+    sums = ", ".join(f"{name} long" for name in names)
+
+    @F.arrow_udf(sums)
+    def sums_in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_group = last_sums = None
+        for batch in batches:
+            groups, *columns = (field.to_numpy() for field in batch.flatten())
+            values = np.stack(columns)
+            if groups[0] == last_group:
+                values[:, 0] += last_sums
+            totals = values.cumsum(axis=1)
+            firsts = np.maximum.accumulate(np.arange(len(groups)) * run_starts(groups))
+            totals -= (totals - values)[:, firsts]
+            last_group, last_sums = groups[-1], totals[:, -1]
+            yield as_structs(**dict(zip(names, totals, strict=True)))
+
+    ordered = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    inputs = F.struct(group, *(F.expr(f"bigint({addends[name]}) AS {name}") for name in names))
+    in_range = sums_in_task.asNondeterministic()(inputs).alias("_sums")
+    placed = scratch.stage(
+        ordered.select(group, *keep, F.spark_partition_id().alias("_range"), in_range)
+    )
+
+    carries, carry = [], None
+    lasts = summarize(placed, ["_range"], last=f"max(struct({group}, _sums))")
+    for number, (last_group, last_sums) in sorted(lasts.collect()):
+        if carry:
+            carries.append((number, *carry))
+        earlier = carry[1:] if carry and carry[0] == last_group else 0
+        carry = (last_group, *np.add(last_sums, earlier).tolist())
+    carries = small_frame(rows.sparkSession, carries, f"_range int, {group} long, {sums}")
+    return placed.join(F.broadcast(carries), ["_range", group], "left").selectExpr(
+        group, *keep, *(f"_sums.{name} + coalesce({name}, 0) AS {name}" for name in names)
+    )
+
+
 def even_sample(rows: DataFrame, stratum: str, content: str, most_rows: int) -> DataFrame:
     """At most ``most_rows`` distinct pairs of the two columns, about equally many per stratum.
 
