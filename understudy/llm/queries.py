@@ -11,9 +11,12 @@ from understudy.llm import (
     language_id,
     near_duplicates,
     packing,
+    periodic_runs,
     pii,
+    prefix_trie,
     tokenization,
     top_k_search,
+    toxicity,
     url_filter,
     warc,
 )
@@ -36,6 +39,7 @@ URL_RULES = (
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 4096
+TOXICITY_THRESHOLD = 0.3
 
 
 def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,6 +146,42 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a quarter of them."""
+    is_held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = ParquetFolder(spark, folder).table("labels").where(~is_held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted)
+
+
+def describe_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of those that end there."""
+    nodes = prefix_trie.digest_endings(prefix_trie.build_trie(turns, conversations))
+    return nodes.selectExpr("* EXCEPT (n_words)", "n_words")
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the one of most repeats, and two digests.
+
+    Of runs with equally many repeats, the first counts. The digests are those of the list of all
+    runs and of the collapsed text.
+    """
+    has_more_repeats = "_run.length * _best.period > _best.length * _run.period"
+    best = f"aggregate(runs, get(runs, 0), (_best, _run) -> if({has_more_repeats}, _run, _best))"
+    line = "concat(_run.start, ',', _run.length, ',', _run.period, '\\n')"
+    found = periodic_runs.find_runs(documents.select("doc_id", "text"))
+    return found.selectExpr("*", f"{best} AS best").selectExpr(
+        "doc_id",
+        "bigint(array_size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(array_join(transform(runs, _run -> {line}), ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def training_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Pieces of token ids with their ``ids_crc32``. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -5,7 +5,7 @@ file holds no code, and so is safe to load from shared storage.
 """
 
 from dataclasses import fields, is_dataclass
-from typing import Any, TypeVar, get_origin
+from typing import Any, TypeVar, get_args, get_origin
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -16,7 +16,7 @@ Model = TypeVar("Model")
 
 
 def save_model(spark: SparkSession, model: object, path: str) -> None:
-    """Write a ``LanguageModel`` or a ``PiiModel`` to a new file."""
+    """Write a ``LanguageModel``, a ``PiiModel`` or a ``ToxicityModel`` to a new file."""
     Files(spark).write_json(path, {type(model).__name__: _plain(model)})
 
 
@@ -35,6 +35,8 @@ def _plain(value: Any) -> Any:
         return {"type": value.dtype.name, "shape": value.shape, "values": value.ravel().tolist()}
     if isinstance(value, frozenset):
         return sorted(value)
+    if isinstance(value, tuple):
+        return list(map(_plain, value))
     return value.item() if isinstance(value, np.generic) else value
 
 
@@ -43,4 +45,6 @@ def _restored(kind: Any, saved: Any) -> Any:
         return kind(*(_restored(field.type, saved[field.name]) for field in fields(kind)))
     if kind is np.ndarray:
         return np.array(saved["values"], saved["type"]).reshape(saved["shape"])
+    if get_origin(kind) is tuple:
+        return tuple(_restored(get_args(kind)[0], element) for element in saved)
     return (get_origin(kind) or kind)(saved)
