@@ -16,7 +16,7 @@ import numpy as np
 _MOST_ITERATIONS = 500
 _TOLERANCE = 1e-7
 
-# Imagined examples, which keep all chances off 0 and 1: per cell of each pair's table, and flagged.
+# Imagined examples that keep all chances off 0 and 1: in each cell of a table, and of label 1.
 _CELL_PRIOR = 0.125
 _POSITIVE_PRIOR = 0.1
 
@@ -43,40 +43,61 @@ class CorrelatedVotes:
 
     @classmethod
     def fit(cls, votes: np.ndarray, unlabelled: np.ndarray, known: np.ndarray) -> "CorrelatedVotes":
-        """Fit to distinct rows of 0 and 1, starting from the belief that more flags mean label 1.
+        """Fit to distinct rows of 0 and 1.
+
+        Voters that agree may share a label or a weakness, and a fit tends to keep the explanation
+        that it starts with. So it starts once from the belief that more flags mean label 1, once
+        from the best model without dependencies, and the better result counts.
 
         Args:
             votes: a column per voter.
             unlabelled: how many examples of unknown label have each row's votes.
             known: likewise, those known to have label 0 and label 1, in two columns. May be zeros.
         """
-        beliefs = 1 - 0.99 * 0.6 ** votes.sum(axis=1)
-        for _ in range(_MOST_ITERATIONS):
-            expected = known + unlabelled[:, None] * np.stack([1 - beliefs, beliefs], axis=1)
-            model = cls._most_likely(votes, expected)
-            beliefs, earlier = model.posteriors(votes), beliefs
-            if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
-                break
-        return model
+        # A dependency costs two more chances, and has to earn them by Schwarz's criterion.
+        price = np.log(unlabelled.sum() + known.sum() + np.e)
+
+        def converged(beliefs: np.ndarray, dependency_price: float) -> "CorrelatedVotes":
+            for _ in range(_MOST_ITERATIONS):
+                expected = known + unlabelled[:, None] * np.stack([1 - beliefs, beliefs], axis=1)
+                model = cls._most_likely(votes, expected, dependency_price)
+                beliefs, earlier = model.posteriors(votes), beliefs
+                if np.abs(beliefs - earlier).max(initial=0) < _TOLERANCE:
+                    break
+            return model
+
+        def merit(model: "CorrelatedVotes") -> float:
+            logs = model._log_chances(votes)
+            likelihood = (known * logs).sum() + unlabelled @ np.logaddexp(*logs.T)
+            return likelihood - price * (model.parents >= 0).sum()
+
+        by_count = 1 - 0.99 * 0.6 ** votes.sum(axis=1)
+        starts = (converged(by_count, np.inf).posteriors(votes), by_count)
+        return max((converged(start, price) for start in starts), key=merit)
 
     def posteriors(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1, for each row of votes."""
+        logs = self._log_chances(votes)
+        return np.exp(logs[:, 1] - np.logaddexp(*logs.T))
+
+    def _log_chances(self, votes: np.ndarray) -> np.ndarray:
+        """Of each row of votes together with label 0, and with label 1."""
         parent_votes = votes[:, self.parents] * (self.parents >= 0)
         chances = self.chances[np.arange(len(self.parents)), :, parent_votes]
         logs = np.log(np.where(votes[:, :, None] > 0, chances, 1 - chances)).sum(axis=1)
-        log_odds = np.log(self.prior / (1 - self.prior)) + logs[:, 1] - logs[:, 0]
-        return np.exp(-np.logaddexp(0, -log_odds))
+        return logs + np.log([1 - self.prior, self.prior])
 
     @classmethod
-    def _most_likely(cls, votes: np.ndarray, expected: np.ndarray) -> "CorrelatedVotes":
+    def _most_likely(
+        cls, votes: np.ndarray, expected: np.ndarray, dependency_price: float
+    ) -> "CorrelatedVotes":
         sides = np.stack([1 - votes, votes]).astype(float)
         # tables[i, j, y, a, b]: the examples of label y on which voter i said a and voter j said b.
         tables = np.einsum("ny,ani,bnj->ijyab", expected, sides, sides, optimize=True) + _CELL_PRIOR
         own, other = tables.sum(axis=4, keepdims=True), tables.sum(axis=3, keepdims=True)
         totals = own.sum(axis=3, keepdims=True)
         information = (tables * np.log(tables * totals / (own * other))).sum(axis=(2, 3, 4))
-        # A dependency costs two more chances, and has to earn them by Schwarz's criterion.
-        parents = _heaviest_forest(information - np.log(expected.sum() + np.e))
+        parents = _heaviest_forest(information - dependency_price)
 
         voters = np.arange(len(parents))
         alone = own[voters, voters]

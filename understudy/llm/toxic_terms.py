@@ -30,9 +30,10 @@ def learn_toxic_terms(
 ) -> list[str]:
     """The terms of at least ``least_lift`` times the rate in toxic texts, if that is no chance.
 
-    Chance is ruled out by a likelihood-ratio test that allows for the number of terms tried. Of the
-    ``most_terms`` surest, those stay that neither begin nor continue a surer one. ``labelled`` has
-    ``text`` and a boolean ``is_toxic``; unless it has words of both kinds, nothing is learned.
+    Chance is ruled out by a likelihood-ratio test that allows for the number of terms tried. A term
+    that is too rare ever to pass is not tried (Tarone, 1990). Of the ``most_terms`` surest, those
+    stay that neither begin nor continue a surer one. ``labelled`` has ``text`` and a boolean
+    ``is_toxic``; unless it has words of both kinds, nothing is learned.
     """
     counts = _weighted(labelled, scratch).mapInArrow(
         _word_weights, "word string, toxic long, clean long"
@@ -44,22 +45,23 @@ def learn_toxic_terms(
     if not (totals["toxic"] and totals["clean"]):
         return []
 
-    stems = (f"if(length(word) >= {n}, left(word, {n}) || '{ANY_ENDING}', NULL)" for n in _STEM_LENGTHS)
-    terms = words.selectExpr(f"explode(array(word, {', '.join(stems)})) AS term", "toxic", "clean")
-    terms = summarize(
-        terms.where("term IS NOT NULL"), ["term"], toxic="sum(toxic) / 1e6", clean="sum(clean) / 1e6"
-    )
+    stem = f"if(length(word) >= {{0}}, left(word, {{0}}) || '{ANY_ENDING}', NULL)".format
+    forms = f"explode(array(word, {', '.join(map(stem, _STEM_LENGTHS))})) AS term"
+    terms = words.selectExpr(forms, "toxic", "clean").where("term IS NOT NULL")
+    terms = summarize(terms, ["term"], toxic="sum(toxic) / 1e6", clean="sum(clean) / 1e6")
+
     share = totals["toxic"] / (totals["toxic"] + totals["clean"])
     toxic, clean = F.col("toxic"), F.col("clean")
+    could_be_sure = (toxic + clean) * -math.log(share) >= math.log(totals["n_words"])
+    tried, n_tried = scratch.stage_measured(terms.where(could_be_sure))
     log_likelihood_ratio = sum(
         F.when(seen > 0, seen * F.log(seen / ((toxic + clean) * expected))).otherwise(0)
         for seen, expected in ((toxic, share), (clean, 1 - share))
     )
-    n_tried = totals["n_words"] * (1 + len(_STEM_LENGTHS))
     surest = (
-        terms.where(toxic / share >= least_lift * clean / (1 - share))
+        tried.where(toxic / share >= least_lift * clean / (1 - share))
         .select("term", log_likelihood_ratio.alias("evidence"))
-        .where(F.col("evidence") >= math.log(n_tried))
+        .where(F.col("evidence") >= math.log1p(n_tried))
         .orderBy(F.desc("evidence"), F.desc(F.length(F.rtrim("term", F.lit(ANY_ENDING)))), "term")
     )
     return _without_nested([row["term"] for row in surest.take(most_terms)])

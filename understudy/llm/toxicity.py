@@ -90,13 +90,14 @@ def train_toxicity_model(
             each. Word counts and votes cover all rows.
         most_terms: the greatest size of the learned word list.
     """
-    rows = documents.selectExpr("coalesce(string(text), '') AS text", *["doc_id"] * bool(labels))
+    ids = [] if labels is None else ["doc_id"]
+    rows = documents.selectExpr(*ids, "coalesce(string(text), '') AS text")
     with Scratch(documents.sparkSession) as scratch:
-        known = labels and scratch.stage(_known_labels(labels))
-        if known:
+        known, voters = None, tuple(voters)
+        if labels is not None:
+            known = scratch.stage(_known_labels(labels))
             labelled = rows.join(broadcast_if_few(known), "doc_id")
-            voters = (*voters, *voters_from(learn_toxic_terms(labelled, scratch, most_terms)))
-        voters = tuple(voters)
+            voters += voters_from(learn_toxic_terms(labelled, scratch, most_terms))
         if len(voters) > MOST_VOTERS:
             raise ValueError(f"at most {MOST_VOTERS} voters can take part; merge some word lists")
         ballots = scratch.stage(_ballots(rows, voters))
@@ -142,10 +143,10 @@ def _fitted_label_model(
     ballots: DataFrame, known: DataFrame | None, n_voters: int
 ) -> tuple[CorrelatedVotes, DataFrame]:
     """The model, and the ``posterior`` of each ``ballot`` that occurs."""
-    if known:
-        ballots = lookup_join(ballots, known, ["doc_id"], "left")
-    else:
+    if known is None:
         ballots = ballots.withColumn("is_toxic", F.lit(None).cast("boolean"))
+    else:
+        ballots = lookup_join(ballots, known, ["doc_id"], "left")
     counts = summarize(
         ballots,
         ["ballot"],
