@@ -45,7 +45,7 @@ def template_with_preamble(turns):
 
 
 def windowed_template(turns):
-    """Shows only the latest turns, but more of them than two segments hold."""
+    """Shows only the latest turns, which a short conversation would not reveal."""
     return instruction_template(turns[-260:])
 
 
@@ -84,21 +84,25 @@ def test_a_template_that_rewrites_history_is_reported_and_still_masked(spark):
 
 @pytest.mark.parametrize(
     ("template", "rewritten_at"),
-    [(template_with_preamble, None), (forgetful_template, 2), (windowed_template, 260)],
+    [
+        (instruction_template, None),
+        (template_with_preamble, None),
+        (forgetful_template, 2),
+        (windowed_template, 260),
+    ],
 )
-def test_an_unknown_template_gets_a_long_conversation_whole(spark, template, rewritten_at):
+def test_every_template_gets_a_long_conversation_whole(spark, template, rewritten_at):
     turns = DIALOGUE * 70
     rows = [(conv_id, number, *turn) for conv_id in (1, None) for number, turn in enumerate(turns)]
     found = format_conversations(frame(spark, rows, TURNS), template).collect()
     spans = render_incrementally(template, turns).spans
     answers = [(span.text_start, span.text_end) for span in spans if span.role == "assistant"]
-    assert Counter(row[:3] for row in found) == Counter([(1, 0, True), (None, 0, True)])
+    assert Counter(row.conv_id for row in found) == Counter([1, None])
     for row in found:
-        assert row[3:] == (template(turns), spans, answers, rewritten_at)
+        assert row[1:] == (template(turns), spans, answers, rewritten_at)
 
 
-@pytest.mark.parametrize("segment_turns", [3, 128])
-def test_digests_match_the_input_however_conversations_are_cut(spark, segment_turns):
+def test_digests_match_the_input(spark):
     rows = [(1, i, ("user", "assistant")[i % 2], f"turn {i} </s>") for i in range(200)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, None, "assistant", "last")]
     rows += [(2, 1, None, "no role"), (2, 2, "assistant", None), (2, 3, "system", "")]
@@ -115,9 +119,9 @@ def test_digests_match_the_input_however_conversations_are_cut(spark, segment_tu
         length = len(instruction_template(turns))
         expected[conv_id, len(turns), sha256(said), len(loss), sha256(loss), length] += 1
 
-    formatted = format_conversations(frame(spark, rows, TURNS), segment_turns=segment_turns)
+    formatted = format_conversations(frame(spark, rows, TURNS))
     assert tuples(read_back(formatted)) == expected
-    assert formatted.selectExpr("max(size(turns))").first()[0] == segment_turns
+    assert formatted.selectExpr("max(size(turns))").first()[0] == 200
 
 
 def test_no_turns_give_no_conversations(spark):

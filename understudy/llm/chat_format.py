@@ -1,14 +1,12 @@
 """Format conversations for training with any chat template, and mask the loss to the answers."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from understudy.llm.chat_templates import (
@@ -20,8 +18,8 @@ from understudy.llm.chat_templates import (
     render_incrementally,
     unescape,
 )
-from understudy.llm.frames import broadcast_if_few, in_global_order, stored
-from understudy.operators.frames import lookup_join, summarize
+from understudy.llm.frames import use_small_batches
+from understudy.operators.frames import summarize
 
 _RENDERING = """
     text string,
@@ -35,23 +33,19 @@ _DIGESTS = (
 _ROWS_AT_ONCE = 64
 
 
-def format_conversations(
-    turns: DataFrame, template: Template = instruction_template, segment_turns: int = 128
-) -> DataFrame:
+def format_conversations(turns: DataFrame, template: Template = instruction_template) -> DataFrame:
     """Render conversations, and locate their turns by ``chat_templates.render_incrementally``.
 
-    A template may treat a turn by what came before it, so it gets every prefix of the whole
-    conversation. One task does that, in a time that grows with the square of the number of turns.
-
-    Only ``instruction_template`` is known to mark each turn on its own. With it, a conversation of
-    more than ``segment_turns`` turns is cut into segments of that many, which any task can render
-    and which add up to the whole rendering. The result has a row per segment:
+    The result has one row per ``conv_id``:
 
-    - ``conv_id``, ``segment`` from 0, and ``is_whole`` if it is the only one.
     - ``text``, and the spans of its ``turns`` in code points.
     - ``loss_spans``: the assistant's texts, without their markers.
     - ``rewritten_at``: the first turn at which the template changed earlier output, or null.
 
+    A template may treat a turn by what came before it, so it gets every prefix of the whole
+    conversation, with its texts at their full length. A conversation must therefore fit one task's
+    memory, and takes a time that grows with its number of turns times its length.
+
     Turns go by number, with null last, and equal numbers by role and text. Repeated rows are
     repeated turns. A null role or text is empty, and rows without a ``conv_id`` form one
     conversation. Other columns are ignored, and an empty table gives an empty result.
@@ -59,21 +53,16 @@ def format_conversations(
     Args:
         turns: has ``conv_id``, ``turn``, ``role`` and ``text``.
         template: any function from a list of turns to a string.
-        segment_turns: the most turns that ``instruction_template`` renders together. The time per
-            turn grows with it.
     """
-    schema = StructType.fromDDL(_RENDERING)
-    arrow_type = to_arrow_type(schema)
-
-    @F.arrow_udf(schema)
-    def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for segments in _few_at_a_time(_values(batches)):
-            yield pa.array([_rendered(template, segment) for segment in segments], arrow_type)
-
-    segments = _segments(turns, segment_turns if template is instruction_template else None)
-    return segments.select(
-        "conversation.conv_id", "segment", "is_whole", F.inline_outer(F.array(render("messages")))
+    rows = turns.selectExpr(
+        "conv_id",
+        """struct(turn IS NULL AS is_unnumbered, turn,
+                  coalesce(role, '') AS role, coalesce(text, '') AS text) AS message""",
     )
+    conversations = summarize(
+        rows.repartition("conv_id"), ["conv_id"], messages="sort_array(collect_list(message))"
+    )
+    return _each(conversations, F.col("messages"), lambda it: _rendered(template, it), _RENDERING)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -82,66 +71,24 @@ def read_back(formatted: DataFrame) -> DataFrame:
     The turns are parsed from the text alone: ``n_turns``, and ``turns_sha256`` over each one's role
     and text, both followed by a line feed. ``loss_chars`` and ``loss_sha256`` cover the unescaped
     text under the loss mask, and ``formatted_chars`` is the length of the output.
-
-    A whole conversation is digested where it is. Only segments of longer ones are shuffled, to be
-    streamed through the digests in order.
     """
-    rows = formatted.select("conv_id", "segment", "is_whole", "text", "loss_spans")
-    result = StructType([rows.schema["conv_id"], *StructType.fromDDL(_DIGESTS)]).toNullable()
-    partial = StructType([*rows.schema, *result[1:]]).toNullable()
-    partial_arrow, result_arrow = to_arrow_schema(partial), to_arrow_schema(result)
-
-    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digested = (_digests([row]) if row["is_whole"] else row for row in _values(batches))
-        for some in _few_at_a_time(digested):
-            yield pa.RecordBatch.from_pylist(some, partial_arrow)
-
-    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(_values(batches), itemgetter("conv_id", "turns_sha256"))
-        digested = (next(group) if done else _digests(group) for (_, done), group in groups)
-        for some in _few_at_a_time(digested):
-            yield pa.RecordBatch.from_pylist(some, result_arrow)
-
-    return (
-        rows.mapInArrow(digest_whole, partial)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment")
-        .mapInArrow(digest_rest, result)
-    )
+    return _each(formatted, F.struct("text", "loss_spans"), _digests, _DIGESTS)
 
 
-def _segments(turns: DataFrame, segment_turns: int | None) -> DataFrame:
-    """Rows of sorted ``messages``: at most ``segment_turns``, or with None a whole conversation."""
-    # Inside a struct, a null id is a join key like any other.
-    rows = turns.selectExpr(
-        "struct(conv_id) AS conversation",
-        """struct(turn IS NULL AS is_unnumbered, turn,
-                  coalesce(role, '') AS role, coalesce(text, '') AS text) AS message""",
-    )
-    placed = _uncut(rows) if segment_turns is None else _cut(rows, segment_turns)
-    return summarize(
-        placed.repartition("conversation", "segment"),
-        ["conversation", "segment", "is_whole"],
-        messages="sort_array(collect_list(message))",
-    )
-
-
-def _uncut(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("conversation", "0L AS segment", "true AS is_whole", "message")
-
+def _each(conversations: DataFrame, value: Column, compute: Callable, fields: str) -> DataFrame:
+    """Each ``conv_id`` with the ``fields`` that ``compute`` makes of its value."""
+    use_small_batches(conversations.sparkSession)
+    schema = StructType.fromDDL(fields)
+    arrow_type = to_arrow_type(schema)
 
-def _cut(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Give each message its ``segment``. Only long conversations are ranked."""
-    sizes = rows.groupBy("conversation").count()
-    long = sizes.where(F.col("count") > segment_turns).drop("count")
-    long = broadcast_if_few(stored(long, "long-conversations"))
+    @F.arrow_udf(schema)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                values = batch.slice(start, _ROWS_AT_ONCE).to_pylist()
+                yield pa.array(list(map(compute, values)), arrow_type)
 
-    ranked, _ = in_global_order(rows.join(long, "conversation"), ["conversation", "message"])
-    firsts = summarize(ranked, ["conversation"], first_rank="min(rank)")
-    cut = lookup_join(ranked, firsts, ["conversation"], "inner").selectExpr(
-        "conversation", f"(rank - first_rank) DIV {segment_turns}", "false", "message"
-    )
-    return _uncut(rows.join(long, "conversation", "left_anti")).union(cut)
+    return conversations.select("conv_id", F.inline_outer(F.array(computed(value))))
 
 
 def _rendered(template: Template, messages: list[dict]) -> tuple:
@@ -152,29 +99,12 @@ def _rendered(template: Template, messages: list[dict]) -> tuple:
     return rendering.text, rendering.spans, loss_spans, rendering.rewritten_at
 
 
-def _digests(segments: Iterable[dict]) -> dict:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    row = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-    for segment in segments:
-        formatted = segment["text"]
-        row["conv_id"] = segment["conv_id"]
-        row["formatted_chars"] += len(formatted)
-        for role, text in parse_instructions(formatted):
-            row["n_turns"] += 1
-            turns.update(f"{role}\n{text}\n".encode())
-        for span in segment["loss_spans"]:
-            answer = unescape(formatted[span["start"] : span["end"]])
-            row["loss_chars"] += len(answer)
-            loss.update(answer.encode())
-    return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-
-
-def _values(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield from batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-
-
-def _few_at_a_time(values: Iterator) -> Iterator[list]:
-    while some := list(islice(values, _ROWS_AT_ONCE)):
-        yield some
+def _digests(conversation: dict) -> tuple:
+    formatted, spans = conversation["text"], conversation["loss_spans"]
+    said = [f"{role}\n{text}\n" for role, text in parse_instructions(formatted)]
+    loss = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
+    return len(said), _sha256("".join(said)), len(loss), _sha256(loss), len(formatted)
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
