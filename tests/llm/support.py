@@ -7,6 +7,8 @@ import duckdb
 from pyspark.sql import functions as F
 
 from understudy.operators.frames import small_frame
+from understudy.sources.files import Files
+from understudy.sources.workspace import shared_folder
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -73,3 +75,8 @@ def sql_rows(statement, folder, *tables):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shared_entries(spark):
+    """What lies in the session's shared folder."""
+    return set(Files(spark).names(shared_folder(spark)))

@@ -54,8 +54,13 @@ def with_text_fields(
     return documents.drop(*schema.names).select("*", F.inline_outer(F.array(computed)))
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder that a result may keep reading."""
+def stored(rows: DataFrame, purpose: str, scratch: Scratch | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table that a result may keep reading.
+
+    It goes with the caller's ``scratch``. Without one, it stays in the shared folder.
+    """
+    if scratch is not None:
+        return scratch.stage(rows)
     return store(rows, f"{new_folder(rows.sparkSession, purpose)}/rows")
 
 
@@ -68,7 +73,7 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 
 
 def in_global_order(
-    rows: DataFrame, order: Sequence[str], weight: str = "1"
+    rows: DataFrame, order: Sequence[str], weight: str = "1", scratch: Scratch | None = None
 ) -> tuple[DataFrame, int]:
     """Add each row's ``rank`` from 0, and the summed ``weight`` of all rows ``before`` it.
 
@@ -88,7 +93,7 @@ def in_global_order(
     ordered = rows.withColumn("weight", F.expr(weight).cast("long"))
     ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {"part": F.spark_partition_id(), "place": place_in_task.asNondeterministic()("weight")}
-    placed = stored(ordered.withColumns(places), "ordered-rows")
+    placed = stored(ordered.withColumns(places), "ordered-rows", scratch)
 
     bases, n_rows, total = [], 0, 0
     for part in sorted(placed.groupBy("part").agg(F.count("*"), F.sum("weight")).collect()):

@@ -17,7 +17,7 @@ from understudy.concurrency import for_each
 from understudy.functions.expressions import column
 from understudy.llm.frames import in_global_order
 from understudy.sources.files import Files
-from understudy.sources.workspace import store
+from understudy.sources.workspace import Scratch, store
 
 _OWN_COLUMNS = ("curve_index", "shard", "slot")
 
@@ -53,6 +53,7 @@ def assign_shards(
     n_shards: int,
     size_column: str | None = None,
     bits: int = 8,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and the gapless ``slot`` there, replacing columns so named.
 
@@ -71,6 +72,7 @@ def assign_shards(
         size_column: if given, shards get equal sums of it, give or take their largest row; a null
             or smaller size counts as 1. Otherwise their row counts differ by at most one.
         bits: each dimension has ``2 ** bits`` cells.
+        scratch: holds the tables that the result reads, as for ``frames.stored``.
     """
     if not 0 < bits * len(dimensions) < 64:
         raise ValueError("the dimensions must have between 1 and 63 bits in all")
@@ -87,7 +89,7 @@ def assign_shards(
         F.struct(*map(column, tie_breakers)).alias("tie"),
         size.cast("long").alias("size"),
     )
-    keyed, total = in_global_order(keyed, ["curve_index", "tie"], weight="size")
+    keyed, total = in_global_order(keyed, ["curve_index", "tie"], "size", scratch)
 
     # A row belongs to the shard in which its middle lies.
     shard = f"int(CAST(2 * before + size AS decimal(20)) * {n_shards} DIV {2 * max(total, 1)})"
@@ -156,9 +158,10 @@ def _overlapping(manifest: DataFrame, wanted: Ranges) -> DataFrame:
 def _quantile_cell(rows: DataFrame, dimension: str, bits: int) -> Column:
     """The cell of a row's value: the quantile at the middle of all rows with that value."""
     counts = rows.groupBy(column(dimension).alias("value")).count().where("value IS NOT NULL")
-    counts, total = in_global_order(counts, ["value"], weight="count")
-    cell = F.expr(f"CAST(2 * before + count AS decimal(20)) * {1 << bits} DIV {2 * max(total, 1)}")
-    cuts = sorted(counts.groupBy(cell).agg(F.min("value")).collect())
+    with Scratch(rows.sparkSession) as scratch:
+        counts, total = in_global_order(counts, ["value"], "count", scratch)
+        cell = f"CAST(2 * before + count AS decimal(20)) * {1 << bits} DIV {2 * max(total, 1)}"
+        cuts = sorted(counts.groupBy(F.expr(cell)).agg(F.min("value")).collect())
     if not cuts:
         return F.lit(0)
     cells, least_values = (F.lit(list(values)) for values in zip(*cuts, strict=True))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from understudy.llm.frames import stored
 from understudy.llm.packing_plan import Pattern, plan_sequences
 from understudy.operators.frames import small_frame
+from understudy.sources.workspace import Scratch
 
 _CLAIMS = "length long, first_rank long, n_ranks long, n_each long, first_id long, offset long"
 
@@ -22,7 +23,12 @@ _CLAIMS = "length long, first_rank long, n_ranks long, n_each long, first_id lon
 _ROW_TOKENS = 16
 
 
-def pack(pieces: DataFrame, capacity: int = 4096, group_tokens: int = 1 << 19) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int = 4096,
+    group_tokens: int = 1 << 19,
+    scratch: Scratch | None = None,
+) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, replacing columns of those names.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens and have no gaps. Pieces of one
@@ -35,9 +41,10 @@ def pack(pieces: DataFrame, capacity: int = 4096, group_tokens: int = 1 << 19) -
         capacity: the most tokens in a sequence.
         group_tokens: pieces of one length are ranked in groups of about this many tokens, so that
             a common length does not end up in one task.
+        scratch: holds the tables that the result reads, as for ``frames.stored``.
     """
     spark = pieces.sparkSession
-    rows = stored(pieces.drop("sequence_id", "offset"), "pieces")
+    rows = stored(pieces.drop("sequence_id", "offset"), "pieces", scratch)
     rows = rows.selectExpr("struct(*) AS row", "bigint(length) AS length")
     histogram = _histogram(rows, capacity)
 

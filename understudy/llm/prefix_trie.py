@@ -59,7 +59,10 @@ class PrefixTrie:
 
 
 def build_trie(
-    turns: DataFrame, conversations: DataFrame | None = None, block_turns: int = 4
+    turns: DataFrame,
+    conversations: DataFrame | None = None,
+    block_turns: int = 4,
+    scratch: Scratch | None = None,
 ) -> PrefixTrie:
     """The trie of the conversations' sequences of role and text, under a textless root of depth 0.
 
@@ -72,25 +75,27 @@ def build_trie(
         turns: has an integer ``conv_id``, ``turn``, ``role`` and ``text``. It is read once.
         conversations: further ``conv_id``s, which are members of the root even without a turn.
         block_turns: the turns in a block. It changes the work, but not the result.
+        scratch: holds the tables that the result reads, as for ``frames.stored``.
     """
     if block_turns < 1:
         raise ValueError("a block has at least one turn")
     spark = turns.sparkSession
-    with Scratch(spark) as scratch:
-        blocks = _blocks(_numbered_turns(turns, conversations, scratch), block_turns, scratch)
+    with Scratch(spark) as steps:
+        blocks = _blocks(_numbered_turns(turns, conversations, steps), block_turns, steps)
         unweighted = blocks.selectExpr("*", "0L AS n_leaves", "0L AS shared_words")
-        outline = scratch.stage(_stretches(unweighted))
-        children = scratch.stage(summarize(outline, ["above AS node"], n_children="count(*)"))
+        outline = steps.stage(_stretches(unweighted))
+        children = steps.stage(summarize(outline, ["above AS node"], n_children="count(*)"))
         outline = outline.join(children, "node", "left")
 
         def nodes() -> DataFrame:
             weighted = lookup_join(blocks, _ownership(blocks, outline), ["conv_id"], "inner")
             stretches = _stretches(weighted).join(children, "node", "left")
             parents = outline.selectExpr("node AS above", "conv_id AS parent_conv_id")
-            return stored(_nodes(lookup_join(stretches, parents, ["above"], "left")), "trie-nodes")
+            stretches = lookup_join(stretches, parents, ["above"], "left")
+            return stored(_nodes(stretches), "trie-nodes", scratch)
 
         def endings() -> DataFrame:
-            return stored(_endings(blocks, outline), "trie-endings")
+            return stored(_endings(blocks, outline), "trie-endings", scratch)
 
         return PrefixTrie(*together(spark, nodes, endings))
 
