@@ -146,3 +146,25 @@ def test_line_breaks_in_a_media_type_leave_the_payload_intact():
     RecordWriter(file := io.BytesIO(), "2024-01-01T00:00:00Z", 1).write(chunk)
     (read,) = stream_chunks(io.BytesIO(gzip.decompress(file.getvalue())), 100)
     assert (read["media_type"], read["data"]) == ("text/plain; charset=utf-8", b"hello")
+
+
+@pytest.mark.parametrize(
+    "damage", [{"data": b"jello"}, {"payload_bytes": 6}, {"running_digest": sha256(b"")}]
+)
+def test_the_writer_refuses_chunks_that_do_not_match_their_record(damage):
+    chunk = dict.fromkeys(["page_id", "url", "media_type", "refers_to"])
+    chunk |= {"record_id": "<urn:x-test>", "record_type": "response", "chunk_number": 0}
+    chunk |= {"is_last": True, "data": b"hello", "payload_bytes": 5}
+    chunk |= {"payload_digest": sha256(b"hello")}
+    writer = RecordWriter(io.BytesIO(), "", 1)
+    writer.write(chunk)
+    with pytest.raises(ValueError, match="damaged"):
+        writer.write(chunk | damage)
+
+
+def test_an_overlong_header_is_refused_rather_than_read_as_payload():
+    # A made-up response with one header line of 17 MB.
+    http = b"HTTP/1.1 200 OK\r\nCookie: " + b"x" * (17 << 20) + b"\r\n\r\nbody"
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(http)
+    with pytest.raises(ValueError, match="header is longer"):
+        list(stream_chunks(io.BytesIO(head + http), 100))

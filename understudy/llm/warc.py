@@ -33,7 +33,7 @@ from understudy.llm.warc_format import (
 )
 from understudy.operators.frames import lookup_join, summarize
 from understudy.sources.files import Files
-from understudy.sources.workspace import store
+from understudy.sources.workspace import Scratch, store
 
 CHUNK_BYTES = 64 << 10
 CHUNK_COLUMNS = """
@@ -49,7 +49,10 @@ _ROW_BYTES = 512
 
 
 def page_chunks(
-    pages: DataFrame, chunk_bytes: int = CHUNK_BYTES, least_revisit_bytes: int = 100
+    pages: DataFrame,
+    chunk_bytes: int = CHUNK_BYTES,
+    least_revisit_bytes: int = 100,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One record per page, in chunks. The payload is the page's ``html`` in UTF-8.
 
@@ -57,6 +60,7 @@ def page_chunks(
     ``page_id`` is a response. The others are revisits, which refer to it and have no payload. A
     null id comes last and equal ids go by ``url``; a wholly repeated row repeats its record. A null
     page has an empty payload. Other columns are ignored, and an empty table gives an empty result.
+    The result reads a table of the repeated payloads, which goes with ``scratch`` if one is given.
     """
     records = pages.selectExpr(
         f"{_PAGE} AS page",
@@ -65,7 +69,7 @@ def page_chunks(
     large = records.where(F.length("payload") >= least_revisit_bytes)
     firsts = summarize(large, ["digest"], first="min(page)", n_pages="count(*)")
     # Stored, its size is known before the join is planned. If it is small, no payload is shuffled.
-    firsts = stored(firsts.where("n_pages > 1").drop("n_pages"), "revisited-pages")
+    firsts = stored(firsts.where("n_pages > 1").drop("n_pages"), "revisited-pages", scratch)
 
     is_revisit = "coalesce(page != first, false)"
     records = records.join(firsts, "digest", "left").selectExpr(
@@ -80,11 +84,12 @@ def page_chunks(
         f"if({is_revisit}, X'', payload) AS payload",
     )
     last = f"int(greatest(payload_bytes - 1, 0) DIV {chunk_bytes})"
-    chunks = f"""transform(sequence(0, {last}), _number -> struct(
-        _number AS chunk_number,
-        _number = {last} AS is_last,
-        substring(payload, _number * {chunk_bytes} + 1, {chunk_bytes}) AS data))"""
-    return records.selectExpr("* EXCEPT (payload)", f"inline_outer({chunks})")
+    numbered = records.selectExpr("*", f"explode_outer(sequence(0, {last})) AS chunk_number")
+    return numbered.selectExpr(
+        "* EXCEPT (payload)",
+        f"chunk_number = {last} AS is_last",
+        f"substring(payload, chunk_number * {chunk_bytes} + 1, {chunk_bytes}) AS data",
+    )
 
 
 def file_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -124,6 +129,7 @@ def write_archives(
 
     A record's chunks must follow each other in one partition. A file ends with the first record
     that takes it over ``archive_bytes``. Characters that cannot stand in a URI are percent-encoded.
+    The job fails if the chunks of a response do not add up to its length and digest.
 
     Every attempt of a task writes files of its own. The result is stored as ``manifest`` in the
     folder and lists only those of the attempts that Spark committed, so read the archives through

@@ -1,6 +1,7 @@
 """Stream WARC 1.1 records (ISO 28500) to and from a file, one chunk of payload at a time."""
 
 import hashlib
+import sys
 import zlib
 from collections.abc import Iterator
 from string import punctuation
@@ -26,6 +27,7 @@ class RecordWriter:
     def __init__(self, file: BinaryIO, date: str, compression_level: int):
         self._file, self._date, self._level = file, date, compression_level
         self._member = None
+        self._digest, self._n_bytes = hashlib.sha256(), 0
         self._expected: tuple[str, int] | None = None
         self.n_records = 0
 
@@ -37,6 +39,8 @@ class RecordWriter:
         if self._expected is None:
             self._member = zlib.compressobj(self._level, wbits=_GZIP_CONTAINER)
             self._file.write(self._member.compress(self._head(chunk)))
+            self._digest, self._n_bytes = hashlib.sha256(), 0
+        self._check(chunk)
         self._file.write(self._member.compress(chunk["data"]))
         self._expected = (chunk["record_id"], chunk["chunk_number"] + 1)
         if chunk["is_last"]:
@@ -49,6 +53,17 @@ class RecordWriter:
         if self._expected:
             raise ValueError(f"chunk {self._expected} is missing")
 
+    def _check(self, chunk: Chunk) -> None:
+        """Hold the bytes so far against the running digest, and in the end against the head."""
+        self._digest.update(chunk["data"])
+        self._n_bytes += len(chunk["data"])
+        claims = {chunk.get("running_digest")}
+        if chunk["is_last"] and chunk["record_type"] == RESPONSE:
+            claims.add(chunk["payload_digest"])
+        has_other_length = chunk["is_last"] and self._n_bytes != chunk["payload_bytes"]
+        if has_other_length or claims - {None, self._digest.hexdigest()}:
+            raise ValueError(f"the chunks of record {chunk['record_id']} are damaged")
+
     def _head(self, chunk: Chunk) -> bytes:
         is_revisit = chunk["record_type"] == REVISIT
         # A line break here would end the header early, and the rest would be read as payload.
@@ -112,13 +127,13 @@ def _header(first_line: str, fields: dict[str, Any]) -> bytes:
 
 
 def _read_record_head(file: BinaryIO) -> Chunk:
-    fields, _ = _read_fields(file, _MOST_HEADER_BYTES)
+    fields, _ = _read_fields(file)
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("a record has no valid Content-Length")
     block_bytes = int(fields["content-length"])
     payload_fields, http_bytes = fields, 0
     if fields.get("content-type", "").startswith("application/http"):
-        payload_fields, http_bytes = _read_fields(file, min(block_bytes, _MOST_HEADER_BYTES))
+        payload_fields, http_bytes = _read_fields(file, block_bytes)
     page_id, url = fields.get(_PAGE_ID_FIELD.lower()), fields.get("warc-target-uri")
     _, _, digest = fields.get("warc-payload-digest", "").partition(_DIGEST_PREFIX)
     return {
@@ -133,11 +148,13 @@ def _read_record_head(file: BinaryIO) -> Chunk:
     }
 
 
-def _read_fields(file: BinaryIO, most_bytes: int) -> tuple[dict[str, str], int]:
-    """The fields up to the next blank line, by lower-case name, and the bytes that they took."""
+def _read_fields(file: BinaryIO, block_bytes: int = sys.maxsize) -> tuple[dict[str, str], int]:
+    """The fields up to a blank line or the block's end, by lower-case name, and their bytes."""
     fields, n_read = {}, 0
-    while line := file.readline(most_bytes - n_read):
+    while line := file.readline(min(block_bytes, _MOST_HEADER_BYTES + 1) - n_read):
         n_read += len(line)
+        if n_read > _MOST_HEADER_BYTES:
+            raise ValueError(f"a header is longer than {_MOST_HEADER_BYTES} bytes")
         if not line.strip():
             break
         name, _, value = line.decode(errors="replace").partition(":")
