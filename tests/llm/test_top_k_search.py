@@ -57,6 +57,13 @@ def test_scores_never_wrap_around(spark):
         top_k(vectors, vectors, 1).collect()
 
 
+def test_huge_components_are_fine_while_the_scores_fit(spark):
+    rows = [(1, [1e12, 0.0]), (2, [0.0, 1e12]), (3, [1.0, 1.0])]
+    vectors = sparse(spark, rows)
+    hits = top_k(vectors, vectors, 5)
+    assert tuples(hits) == brute_force(rows, lambda i: True, 5)
+
+
 def test_the_corpus_is_searched_as_sql_says(spark, corpus):
     expected = sql_rows(sql.statement("nearest_embeddings"), corpus, "embeddings")
     assert tuples(queries.search_embeddings(spark, corpus)) == expected

@@ -53,8 +53,8 @@ def top_k(
 
     Rows without an id take no part, and null terms are no terms. A repeated corpus row is a
     candidate each time. A repeated query is answered once, and different queries under one id each
-    on their own. Other columns are ignored, and an empty table gives an empty result. Weights so
-    large that a score might not fit in 64 bits fail the job.
+    on their own. Other columns are ignored, and an empty table gives an empty result. Scores never
+    wrap around: one of a block's best that does not fit in 64 bits fails the job.
 
     Args:
         queries: has ``id`` and the integer arrays ``terms`` and ``weights``, of equal length.
@@ -117,14 +117,16 @@ class _Postings:
         self._largest_weight = max(int(weights.max(initial=0)), -int(weights.min(initial=0)))
 
     def scores(self, terms: np.ndarray, weights: list[int]) -> np.ndarray:
-        """The inner product of one query with every row."""
-        if sum(map(abs, weights)) * self._largest_weight >= 1 << 63:
-            raise OverflowError("a score might not fit in 64 bits; scale the weights down")
+        """The exact inner product of one query with every row."""
+        # Where 64 bits might wrap around, Python's own integers take their place.
+        is_safe = sum(map(abs, weights)) * self._largest_weight < 1 << 63
+        kind = np.int64 if is_safe else object
         starts = self._offsets[np.searchsorted(self._terms, terms, "left")].tolist()
         ends = self._offsets[np.searchsorted(self._terms, terms, "right")].tolist()
-        scores = np.zeros(self._n_rows, np.int64)
+        scores = np.zeros(self._n_rows, kind)
         for start, end, weight in zip(starts, ends, weights, strict=True):
-            np.add.at(scores, self._rows[start:end], weight * self._weights[start:end])
+            postings = self._weights[start:end].astype(kind, copy=False)
+            np.add.at(scores, self._rows[start:end], weight * postings)
         return scores
 
 
@@ -162,4 +164,7 @@ def _highest(scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *arrays])
+    try:
+        return np.concatenate([np.empty(0, np.int64), *arrays]).astype(np.int64, copy=False)
+    except OverflowError:
+        raise OverflowError("a score does not fit in 64 bits; scale the weights down") from None
