@@ -1,9 +1,14 @@
 """Personalised PageRank over an edge table."""
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from understudy.operators.frames import lookup_join, summarize
-from understudy.sources.workspace import Scratch
+from understudy.sources.workspace import Scratch, store
+
+# A node's edges are dealt into parts of about this many, so that a hub is no single task's work.
+_PART_EDGES = 100_000
 
 
 def personalised_pagerank(
@@ -15,8 +20,9 @@ def personalised_pagerank(
     node that points to it. Divided by their sum, the scores are the usual PageRank in which dead
     ends restart at the seeds. Left as they are, they mean the same in a graph of any size.
 
-    Each step passes on only the mass that arrived in the last, and is stored in ``scratch``. All
-    later steps together add at most ``damping / (1 - damping)`` times that mass to the scores.
+    The edges are partitioned once. Each step sends them the mass that arrived in the last one, and
+    stores only what arrives then; the scores are the sum of all arrivals. All later steps together
+    add at most ``damping / (1 - damping)`` times the mass that can still move on.
 
     Args:
         edges: distinct ``source`` and ``target``.
@@ -25,19 +31,45 @@ def personalised_pagerank(
         tolerance: the most that all scores together may fall short, however many seeds there are.
         scratch: where the steps are stored; the result reads from it.
     """
-    degrees = summarize(edges, ["source"], degree="count(*)")
-    edges = scratch.stage(lookup_join(edges, degrees, ["source"], "inner"))
-    state = seeds.selectExpr("node", "double(mass) AS score", "double(mass) AS moving")
-    state, moving = scratch.stage_measured(state, "coalesce(sum(moving), 0)")
-    while moving * damping / (1 - damping) > tolerance:
-        senders = state.where("moving > 0").selectExpr("node AS source", "moving")
-        passed = f"double({damping}) * moving / degree"
-        arrivals = lookup_join(edges, senders, ["source"], "inner").selectExpr(
-            "target AS node", f"{passed} AS score", f"{passed} AS moving"
-        )
-        settled = state.selectExpr("node", "score", "0D AS moving")
-        state, moving = scratch.stage_measured(
-            summarize(settled.union(arrivals), ["node"], score="sum(score)", moving="sum(moving)"),
-            "sum(moving)",
-        )
-    return state.select("node", "score")
+    edges = edges.select("source", "target")
+    degrees = scratch.stage(summarize(edges, ["source AS node"], degree="count(*)"))
+    routes = partitioned_routes(edges, degrees, scratch)
+    arrivals = seeds.join(degrees, "node", "left").selectExpr("node", "degree", "double(mass)")
+    folder, n_steps, is_settled = scratch.new_path(), 0, False
+    try:
+        while not is_settled:
+            written = Observation()
+            moving = F.expr("coalesce(sum(nvl2(degree, mass, 0)), 0) AS moving")
+            arrived = store(arrivals.observe(written, moving), f"{folder}/{n_steps}")
+            is_settled = written.get["moving"] * damping / (1 - damping) <= tolerance
+            arrivals, n_steps = passed_on(arrived, routes, damping), n_steps + 1
+    finally:
+        routes.unpersist()
+    reader = edges.sparkSession.read.schema(arrived.schema)
+    return summarize(reader.parquet(folder, recursiveFileLookup=True), ["node"], score="sum(mass)")
+
+
+def partitioned_routes(edges: DataFrame, degrees: DataFrame, scratch: Scratch) -> DataFrame:
+    """The edges with the degree of their target, kept on the executors by source and ``part``.
+
+    What a lost executor held is rebuilt from the stored edges.
+    """
+    routes = lookup_join(edges, degrees.toDF("source", "degree"), ["source"], "inner")
+    routes = lookup_join(routes, degrees.toDF("target", "target_degree"), ["target"], "left")
+    part = f"pmod(xxhash64(target), degree DIV {_PART_EDGES} + 1) AS part"
+    routes = scratch.stage(routes.selectExpr("source", part, "target", "target_degree"))
+    routes = routes.repartition("source", "part").sortWithinPartitions("source", "part")
+    # Spark relies on a cached table's partitioning only once the table is filled.
+    routes.persist(StorageLevel.DISK_ONLY).count()
+    return routes
+
+
+def passed_on(arrived: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+    """One step: each ``node``, its ``degree`` and the ``mass`` that it gets from such rows."""
+    senders = arrived.where("degree IS NOT NULL").selectExpr(
+        "node AS source",
+        f"double({damping}) * mass / degree AS share",
+        f"explode(sequence(0, degree DIV {_PART_EDGES})) AS part",
+    )
+    sent = routes.join(senders.hint("merge"), ["source", "part"])
+    return summarize(sent, ["target AS node", "target_degree AS degree"], mass="sum(share)")

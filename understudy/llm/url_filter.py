@@ -24,9 +24,6 @@ _LINKED_HOST = (
     r"(?i)<a(?=\s)(?![^<>]*\bnofollow\b)[^<>]*?\shref\s*+=\s*+[\"']?(?:https?:)?//([^/?#\"'\s<>]+)"
 )
 
-# The most labels that a domain name can have.
-_MOST_LABELS = 127
-
 
 @dataclass(frozen=True)
 class Propagation:
@@ -54,7 +51,10 @@ class Propagation:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, propagation: Propagation = Propagation()
+    pages: DataFrame,
+    rules: DataFrame,
+    propagation: Propagation = Propagation(),
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``trust`` and ``distrust`` per page.
 
@@ -72,12 +72,13 @@ def judge_urls(
         pages: has ``page_id``, ``url`` and ``html``. It is read once.
         rules: any number of rows of ``RULE_COLUMNS``; the verdict is ``allow`` or ``block``.
         propagation: how the rules extend to other hosts.
+        scratch: holds the tables that the result reads, as for ``frames.stored``.
     """
-    with Scratch(pages.sparkSession) as scratch:
-        located = scratch.stage(_located(pages))
+    with Scratch(pages.sparkSession) as steps:
+        located = steps.stage(_located(pages))
         urls = located.drop("linked_hosts")
-        ruled = scratch.stage(lookup_join(urls, _best_rules(urls, rules), ["host", "path"], "left"))
-        scores = _host_scores(ruled, scratch.stage(_host_links(located)), propagation, scratch)
+        ruled = steps.stage(lookup_join(urls, _best_rules(urls, rules), ["host", "path"], "left"))
+        scores = _host_scores(ruled, steps.stage(_host_links(located)), propagation, steps)
         is_distrusted = (
             f"distrust >= greatest({propagation.least_distrust}, {propagation.least_odds} * trust)"
         )
@@ -90,13 +91,17 @@ def judge_urls(
             "coalesce(trust, 0) AS trust",
             "coalesce(distrust, 0) AS distrust",
         )
-        return stored(judged, "url-verdicts")
+        return stored(judged, "url-verdicts", scratch)
 
 
 def _lower_cased(host: Sql) -> Sql:
     return f"translate({host}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
+def _n_labels(host: Sql) -> Sql:
+    return f"length({host}) - length(replace({host}, '.')) + 1"
+
+
 def _located(pages: DataFrame) -> DataFrame:
     host, path = (
         f"regexp_extract(coalesce(url, ''), {literal(_HOST_AND_PATH)}, {group})" for group in (1, 2)
@@ -116,7 +121,8 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
         f"{_lower_cased('host')} AS domain", "coalesce(path, '') AS prefix", "verdict"
     )
     prefix_lengths = rules.selectExpr("domain", "length(prefix) AS prefix_length").distinct()
-    n_labels = f"least(length(host) - length(replace(host, '.')) + 1, {_MOST_LABELS})"
+    most_labels = rules.selectExpr(f"max({_n_labels('domain')})").first()[0] or 1
+    n_labels = f"least({_n_labels('host')}, {most_labels})"
     domains = urls.selectExpr("host", "path", f"explode(sequence(1, {n_labels})) AS n").selectExpr(
         "host", "path", "substring_index(host, '.', -n) AS domain"
     )
