@@ -1,8 +1,8 @@
 """Find passages of a benchmark in training documents, with one FM-index per shard of the corpus.
 
-A task cuts its documents into shards and indexes the words of each. The benchmark is stored once
-in the shared folder and streamed through every index in batches, so it is neither collected nor
-broadcast, and the documents are never shuffled.
+A task cuts its documents into shards and indexes the words of each. The benchmark is split into
+words once and stored as batches of word codes, which a task loads for all its shards. So it is
+neither collected nor broadcast, and the documents are never shuffled.
 """
 
 from collections.abc import Iterator
@@ -17,19 +17,28 @@ from pyspark.sql import functions as F
 
 from understudy.llm.arrays import as_lists, as_structs, flat_bytes, offsets_of, owners_of, ranges
 from understudy.llm.fm_index import FmIndex
-from understudy.llm.frames import stored, with_text_fields
+from understudy.llm.frames import stored, use_small_batches, with_text_fields
 from understudy.llm.task_files import open_file
 from understudy.llm.words import ASCII_NON_ALPHANUMERIC, split_words
+from understudy.sources.workspace import Scratch
 
 _FIELDS = (
     "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
 )
-_ITEMS_PER_BATCH = 4096
+_CODED_ITEMS = (
+    "vocabulary array<binary>, codes array<int>, n_words array<long>, item_ids array<string>"
+)
+# A task keeps this much of the benchmark in memory, and reads any more again for each shard.
+_MOST_KEPT_BYTES = 128 << 20
 _MOST_SHARD_ROWS = 1 << 16
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 4 << 20
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    shard_bytes: int = 4 << 20,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Mark every run of ``window`` words that a document shares with a benchmark item.
 
@@ -53,26 +62,34 @@ def find_contamination(
         shard_bytes: text per index. Building takes about 25 times as much memory. Larger shards
             pay off for a large benchmark, which is searched once per shard. A shard is at most one
             Arrow batch, so raise ``spark.sql.execution.arrow.maxBytesPerBatch`` along with this.
+        scratch: holds the tables that the result reads, as for ``frames.stored``.
     """
     items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "string(text) AS text")
-    files = stored(items.hint("rebalance"), "benchmark").inputFiles()
+    use_small_batches(benchmark.sparkSession)
+    coded = items.hint("rebalance").mapInArrow(_coded_items, _CODED_ITEMS)
+    batches = _StoredItems(stored(coded, "benchmark", scratch).inputFiles())
 
     def search_shard(texts: pa.Array) -> pa.StructArray:
         shard = _Shard(texts)
-        for batch in _batches(files):
-            shard.search(_Windows.of(batch, window))
+        for batch in batches:
+            shard.search(batch, window)
         return shard.findings()
 
     return with_text_fields(documents, search_shard, _FIELDS, shard_bytes, _MOST_SHARD_ROWS)
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, scratch: Scratch | None = None
+) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, with all their columns."""
     packed = documents.select(F.struct("*").alias("row"), "text")
-    return find_contamination(packed, benchmark, window).where("n_hit = 0").select("row.*")
+    marked = find_contamination(packed, benchmark, window, scratch=scratch)
+    return marked.where("n_hit = 0").select("row.*")
 
 
-def cut_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def cut_passages(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, scratch: Scratch | None = None
+) -> DataFrame:
     """Every document, without the spans that ``find_contamination`` finds in its text.
 
     All other columns stay as they are, but that ``n_chars`` follows a changed text.
@@ -81,7 +98,7 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame, window: int = 10) -
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.expr("if(n_hit > 0, length(text), row.n_chars)"))
-    cut = remove_spans(find_contamination(packed, benchmark, window))
+    cut = remove_spans(find_contamination(packed, benchmark, window, scratch=scratch))
     return cut.select(row.alias("row")).select("row.*")
 
 
@@ -96,32 +113,67 @@ def remove_spans(marked: DataFrame) -> DataFrame:
     )
 
 
-def _batches(files: list[str]) -> Iterator[pa.RecordBatch]:
-    for uri in files:
+def _coded_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of items as one row of ``_CODED_ITEMS``."""
+    for batch in batches:
+        words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
+        columns = {
+            "vocabulary": words.vocabulary,
+            "codes": words.codes,
+            "n_words": np.diff(words.offsets),
+            "item_ids": batch["item_id"],
+        }
+        yield pa.record_batch({name: as_lists(it, [0, len(it)]) for name, it in columns.items()})
+
+
+class _StoredItems:
+    """The rows of ``_CODED_ITEMS`` in some files. Each task has a copy, to pass over many times."""
+
+    def __init__(self, files: list[str]):
+        self._files = files
+        self._kept: dict[str, list[pa.RecordBatch]] = {}
+        self._room = _MOST_KEPT_BYTES
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        for uri in self._files:
+            yield from self._kept[uri] if uri in self._kept else self._read(uri)
+
+    def _read(self, uri: str) -> Iterator[pa.RecordBatch]:
+        rows = []
         with open_file(uri) as file:
-            yield from pq.ParquetFile(file).iter_batches(_ITEMS_PER_BATCH, use_threads=False)
+            for row in pq.ParquetFile(file).iter_batches(1, use_threads=False):
+                self._room -= row.nbytes
+                rows = [*rows, row] if self._room >= 0 else []
+                yield row
+        if self._room >= 0:
+            self._kept[uri] = rows
 
 
 @dataclass(frozen=True)
 class _Windows:
-    """The phrases of some items: ``codes[start:start + length]``, each from one of ``items``."""
+    """Phrases ``symbols[start:start + length]``, each from one of a batch's ``items``."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    symbols: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
-    item_ids: list[str]
 
     @classmethod
-    def of(cls, batch: pa.RecordBatch, window: int) -> "_Windows":
-        words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC)
-        n_words = np.diff(words.offsets)
-        n_windows = np.maximum(n_words - window + 1, n_words > 0)
-        items = owners_of(offsets_of(n_windows))
-        starts, lengths = ranges(words.offsets[:-1], n_windows), np.minimum(n_words, window)[items]
-        item_ids = batch["item_id"].to_pylist()
-        return cls(words.vocabulary, words.codes, starts, lengths, items, item_ids)
+    def of(cls, batch: pa.RecordBatch, window: int, vocabulary: pa.Array) -> "_Windows":
+        """Those whose words are all in a shard's ``vocabulary``; no other can occur there."""
+        known = pc.index_in(batch["vocabulary"].flatten(), vocabulary).fill_null(-1)
+        symbols = known.take(batch["codes"].flatten()).to_numpy()
+        bounds = offsets_of(batch["n_words"].flatten().to_numpy())
+
+        # Windows lie in the stretches between unknown words and the edges of items.
+        unknown = np.flatnonzero(symbols < 0)
+        firsts = np.sort(np.concatenate([bounds[:-1], unknown + 1]), kind="stable")
+        sizes = np.sort(np.concatenate([bounds[1:], unknown]), kind="stable") - firsts
+        firsts, sizes = firsts[sizes > 0], sizes[sizes > 0]
+        items = np.searchsorted(bounds, firsts, "right") - 1
+        lengths = np.minimum(np.diff(bounds), window)[items]
+        counts = np.maximum(sizes - lengths + 1, 0)
+        return cls(symbols, ranges(firsts, counts), lengths.repeat(counts), items.repeat(counts))
 
 
 class _Shard:
@@ -136,9 +188,9 @@ class _Shard:
         self._longest_hit = np.zeros(len(words.codes), np.int64)
         self._item_ids: list[set[str]] = [set() for _ in range(len(texts))]
 
-    def search(self, windows: _Windows) -> None:
-        symbols = pc.index_in(windows.vocabulary, self._words.vocabulary).fill_null(-1).to_numpy()
-        rows, counts = self._index.search(symbols[windows.codes], windows.starts, windows.lengths)
+    def search(self, items: pa.RecordBatch, window: int) -> None:
+        windows = _Windows.of(items, window, self._words.vocabulary)
+        rows, counts = self._index.search(windows.symbols, windows.starts, windows.lengths)
         found = np.flatnonzero(counts)
 
         # Equal windows have the same rows and length, and are located once for all their items.
@@ -150,8 +202,9 @@ class _Shard:
         np.maximum.at(self._longest_hit, positions - documents, np.repeat(lengths, counts))
 
         ids_of_phrase: list[set[str]] = [set() for _ in phrases]
-        for phrase, item in zip(phrase_of.tolist(), windows.items[found].tolist(), strict=True):
-            ids_of_phrase[phrase].add(windows.item_ids[item])
+        item_ids = items["item_ids"].flatten().take(windows.items[found]).to_pylist()
+        for phrase, item_id in zip(phrase_of.tolist(), item_ids, strict=True):
+            ids_of_phrase[phrase].add(item_id)
         pairs = np.unique(owners_of(offsets_of(counts)) * len(self._texts) + documents)
         for pair in pairs.tolist():
             phrase, document = divmod(pair, len(self._texts))
