@@ -1,16 +1,17 @@
 import random
-from collections import Counter
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, document, frame, prose, sql_rows, tuples
 from understudy.llm import queries, sql
 from understudy.llm.arrays import mix, offsets_of
 from understudy.llm.components import smallest_reachable
-from understudy.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from understudy.llm.set_sketch import SetSketch
+from understudy.llm.near_duplicates import _Search, drop_near_duplicates, find_near_duplicates
+from understudy.llm.set_sketch import SetSketch, band_keys
 from understudy.llm.shingles import Resemblance
 from understudy.operators.frames import small_frame
 from understudy.sources.workspace import Scratch
@@ -116,6 +117,38 @@ def test_a_hub_without_followers_keeps_its_links(spark):
     assert tuples(found) == expected
 
 
+def test_templated_pages_move_only_to_their_likely_partners(spark, monkeypatch):
+    # Ten slots of five variants each: the buckets chain into one cluster, but few pages are close.
+    chance, resemblance = random.Random(2), Resemblance(80)
+    slots = [[prose((slot, variant), 20) for variant in range(5)] for slot in range(10)]
+    texts = list({" ".join(map(chance.choice, slots)): None for _ in range(6000)})
+    hashes, offsets = resemblance.shingle_sets(pa.array(texts))
+    registers, sizes = resemblance.sketch.registers(hashes, offsets), np.diff(offsets)
+    buckets = defaultdict(list)
+    for number, keys in enumerate(band_keys(registers, resemblance.band_size).tolist()):
+        for key in keys:
+            buckets[key].append(number)
+    a, b = np.array(list({pair for own in buckets.values() for pair in combinations(own, 2)})).T
+    n_likely = resemblance.is_likely(registers[a], sizes[a], registers[b], sizes[b]).sum()
+
+    moved, compare = [], _Search._links
+    monkeypatch.setattr(_Search, "_links", lambda *it: moved.append(it[1].count()) or compare(*it))
+    rows = [document(i, text) for i, text in enumerate(texts)]
+    found = find_near_duplicates(frame(spark, rows), resemblance, block_shingles=1 << 16)
+    assert 0 < moved[1] <= 2 * n_likely < 2 * len(texts)
+
+    # Pages that differ in two slots are under 70% alike, so these are all pairs that can link.
+    alike = defaultdict(list)
+    for (number, text), slot in product(enumerate(texts), range(0, 200, 20)):
+        words = text.split()
+        alike[" ".join(words[:slot] + words[slot + 20 :])].append(rows[number])
+    verdicts = [it for own in alike.values() if own[1:] for it in brute_force(own, 80)]
+    labels = smallest_by_search([(row[0], row[2]) for row in verdicts])
+    expected = Counter((i, labels.get(i, i)) for i in range(len(texts)))
+    assert any(i != label for i, label in expected)
+    assert tuples(found, "doc_id", "component_id") == expected
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [document(2, text), document(2, text), document(5, text + " more"), document(6, text)]

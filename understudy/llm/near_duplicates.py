@@ -6,13 +6,19 @@ No step lists the pairs of a bucket, and no bucket is capped.
 2. Sets that share a bucket with another are candidates. Only their texts are read again.
 3. Each candidate meets the most central set of its buckets, in blocks of bounded size. That
    connects a group of near copies with work in proportion to its size.
-4. Buckets whose sets have not all met and are not all connected are searched exhaustively, block
-   against block, after an exact bound has removed the sets that merely share boilerplate.
+4. Buckets whose sets have not all met and are not all connected are screened exhaustively, on
+   registers alone, after an exact bound has removed the sets that merely share boilerplate.
+5. A full set then goes only to the blocks in which it has a likely partner. So it moves at most
+   once per such partner, and in a dense group at most once per block.
 
 A set is addressed by ``key``, a hash of its document's id and text. Should two keys collide, both
 sets go wherever either belongs, which costs comparisons but changes no link.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +33,14 @@ BLOCK_SHINGLES = 1 << 20
 # What a set adds to its block beside its shingles. This keeps a block to about 2,000 sets.
 _ROW_WEIGHT = 512
 
+_SCREENED = ["key", "home", "component", "met_in", "n_shingles", "registers"]
+
 
 def find_near_duplicates(
     documents: DataFrame,
     resemblance: Resemblance = Resemblance(),
     block_shingles: int = BLOCK_SHINGLES,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -46,14 +55,15 @@ def find_near_duplicates(
         documents: has an integer ``doc_id`` and ``text``. It is read twice.
         resemblance: what counts as a near duplicate.
         block_shingles: about how many shingles are in a block. A task holds two blocks.
+        scratch: holds the tables that the result reads, as for ``frames.stored``.
     """
     texts = documents.selectExpr(
         "bigint(doc_id) AS doc_id", "text", "xxhash64(doc_id, text) AS key"
     )
-    with Scratch(documents.sparkSession) as scratch:
-        search = _Search(resemblance, block_shingles, scratch)
+    with Scratch(documents.sparkSession) as steps:
+        search = _Search(resemblance, block_shingles, steps)
         signed = with_text_fields(texts, resemblance.signatures, SIGNATURE_FIELDS, most_rows=1024)
-        signed = scratch.stage(signed.drop("text"))
+        signed = steps.stage(signed.drop("text"))
         components = search.components(texts, signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
         labelled = lookup_join(signed, components.toDF("doc_id", "component"), ["doc_id"], "left")
         result = labelled.selectExpr(
@@ -62,19 +72,20 @@ def find_near_duplicates(
             "coalesce(component, doc_id) AS component_id",
             "component IS NULL AS kept",
         )
-        return stored(result, "near-duplicates")
+        return stored(result, "near-duplicates", scratch)
 
 
 def drop_near_duplicates(
-    documents: DataFrame, resemblance: Resemblance = Resemblance()
+    documents: DataFrame, resemblance: Resemblance = Resemblance(), scratch: Scratch | None = None
 ) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns.
 
     Of kept rows with the same id and text, one stays.
     """
-    verdicts = find_near_duplicates(documents, resemblance).where("doc_id IS NOT NULL")
+    verdicts = find_near_duplicates(documents, resemblance, scratch=scratch)
+    verdicts = verdicts.where("doc_id IS NOT NULL")
     ids = summarize(verdicts, ["doc_id"], kept="bool_and(kept)", n_rows="count(*)")
-    ids = broadcast_if_few(stored(ids.where("NOT kept OR n_rows > 1"), "duplicate-ids"))
+    ids = broadcast_if_few(stored(ids.where("NOT kept OR n_rows > 1"), "duplicate-ids", scratch))
     same_id = documents["doc_id"] == ids["doc_id"]
     repeated = documents.join(ids, same_id & ids["kept"], "left_semi")
     single = documents.join(ids, same_id, "left_anti")
@@ -108,7 +119,7 @@ class _Search:
             undecided, n_undecided = scratch.stage_measured(_undecided(hopeful))
         if not n_undecided:
             return components
-        links = self._links(scratch.stage(self._block_pairs(undecided)), sets, components)
+        links = self._links(scratch.stage(self._likely_meetings(undecided, sets)), sets, components)
         return smallest_reachable(links.union(components), scratch)
 
     def _full_sets(self, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -145,37 +156,54 @@ class _Search:
         enough = f"100 * count >= {self._resemblance.percent} * n_shingles"
         return self._scratch.stage(counts.count().where(enough).select("key"))
 
-    def _block_pairs(self, undecided: DataFrame) -> DataFrame:
-        """Cut each cluster of overlapping buckets into blocks, and send them to meet in pairs.
+    def _likely_meetings(self, undecided: DataFrame, sets: DataFrame) -> DataFrame:
+        """Each set's ``task`` and ``role`` for every block that holds a likely partner of it."""
+        homes = self._scratch.stage(self._home_blocks(undecided))
+        sketches = sets.select("key", "registers").join(homes, "key")
+        members = undecided.withColumnRenamed("task", "met_in").drop("centrality")
+        members = self._in_blocks(members.withColumn("weight", F.lit(_ROW_WEIGHT)), "bucket")
+        partners = "explode(sequence(0, n_early + if(block < n_early, n_late, 0) - 1)) AS partner"
+        screened = (
+            members.join(sketches, "key")
+            .selectExpr("*", partners)
+            .where("block != partner")
+            .selectExpr(*_meeting("bucket"), *_SCREENED)
+        )
+        resemblance = self._resemblance
+        likely = (
+            screened.repartition("task")
+            .sortWithinPartitions("task", "role")
+            .mapInArrow(
+                lambda batches: map(resemblance.likely_blocks, _whole_tasks(batches)),
+                "key long, block long, partner long",
+            )
+        )
+        return likely.distinct().selectExpr("key", *_meeting())
 
-        The blocks of a cluster's largest component come last and need not meet each other.
-        """
+    def _home_blocks(self, undecided: DataFrame) -> DataFrame:
+        """Each set's ``home``: one of the blocks of its cluster of overlapping buckets."""
         firsts = summarize(undecided, ["bucket"], b="min(key)")
         overlaps = lookup_join(undecided, firsts, ["bucket"], "inner").selectExpr("key AS a", "b")
         clusters = smallest_reachable(overlaps, self._scratch).toDF("key", "cluster")
         rows = undecided.selectExpr("key", "component", f"n_shingles + {_ROW_WEIGHT} AS weight")
         rows = rows.distinct().join(clusters, "key", "left")
-        rows = rows.withColumn("cluster", F.coalesce("cluster", "key"))
+        rows = self._in_blocks(rows.withColumn("cluster", F.coalesce("cluster", "key")), "cluster")
+        return rows.selectExpr("key", "xxhash64(cluster, block) AS home")
+
+    def _in_blocks(self, rows: DataFrame, group: str) -> DataFrame:
+        """Cut each group into blocks of bounded ``weight``: ``n_early``, and then ``n_late``.
 
+        The late ones hold the group's largest component, and need not meet each other.
+        """
         layouts = summarize(
-            summarize(rows, ["cluster", "component"], weight="sum(weight)"),
-            ["cluster"],
+            summarize(rows, [group, "component"], weight="sum(weight)"),
+            [group],
             largest="max(struct(weight, component)).component",
             n_early=self._n_blocks("sum(weight) - max(weight)"),
             n_late=self._n_blocks("max(weight)"),
         )
         block = "if(component = largest, n_early + pmod(key, n_late), pmod(key, n_early))"
-        partners = "sequence(0, n_early + if(component = largest, 0, n_late) - 1)"
-        return (
-            lookup_join(rows, layouts, ["cluster"], "inner")
-            .selectExpr("key", "cluster", f"{block} AS block", f"explode({partners}) AS partner")
-            .where("block != partner")
-            .selectExpr(
-                "key",
-                "xxhash64(cluster, least(block, partner), greatest(block, partner)) AS task",
-                f"if(block < partner, {ACTIVE}, {PASSIVE}) AS role",
-            )
-        )
+        return lookup_join(rows, layouts, [group], "inner").selectExpr("*", f"{block} AS block")
 
     def _links(
         self, tasks: DataFrame, sets: DataFrame, components: DataFrame | None = None
@@ -199,6 +227,25 @@ class _Search:
         return f"ceil(({weight}) / {self._block_shingles})"
 
 
+def _meeting(*group: str) -> list[str]:
+    """The ``task`` in which a ``block`` meets its ``partner``, and its ``role`` there."""
+    both = ", ".join([*group, "least(block, partner)", "greatest(block, partner)"])
+    return [f"xxhash64({both}) AS task", f"if(block <= partner, {ACTIVE}, {PASSIVE}) AS role"]
+
+
+def _whole_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by ``task``, in batches that split none."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        tasks = batch["task"].to_numpy()
+        if last_start := np.searchsorted(tasks, tasks[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _links_of_copies(signed: DataFrame) -> DataFrame:
     ids = signed.select("fingerprint", "doc_id")
     firsts = summarize(ids, ["fingerprint"], b="min(doc_id)", n_rows="count(*)").where("n_rows > 1")

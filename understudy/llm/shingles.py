@@ -110,6 +110,52 @@ class Resemblance:
             shingles=as_lists(hashes.view(np.int64), offsets),
         )
 
+    def is_likely(
+        self, sketches: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray
+    ) -> np.ndarray:
+        """For pairs of sets, whether both their sizes and their registers allow a link."""
+        least, n_registers = self.percent / 100, self.sketch.n_registers
+        # The second term covers the skew of the estimate where few registers differ.
+        error = math.sqrt(least * (1 - least) / n_registers) + 0.5 / n_registers
+        estimates = self.sketch.similarity(sketches, sizes, others, other_sizes)
+        fits = 100 * np.minimum(sizes, other_sizes) >= self.percent * np.maximum(sizes, other_sizes)
+        return fits & (estimates >= least - _STANDARD_ERRORS * error)
+
+    def likely_blocks(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Each set's ``key`` and home ``block``, with every home of a likely ``partner``.
+
+        The rows are sorted by ``task`` and ``role``. Those of one task are compared, unless they
+        share a ``component`` or have ``met_in`` one block, or are bound for each other's ``home``
+        already. All tasks advance together, by comparing each row with the one some steps on.
+        """
+        names = ("task", "role", "key", "home", "component", "met_in", "n_shingles")
+        tasks, roles, keys, homes, components, met_in, sizes = (rows[n].to_numpy() for n in names)
+        registers = np.frombuffer(flat_bytes(rows["registers"])[0], "<u2").reshape(len(rows), -1)
+
+        # A row has a flag for each distinct home in its task, at flags[row] + places[other row].
+        distinct, places = np.unique([tasks, homes], axis=1, return_inverse=True)
+        first, past_last = (np.searchsorted(distinct[0], tasks, side) for side in ("left", "right"))
+        bounds = offsets_of(past_last - first)
+        flags, is_bound = bounds[:-1] - first, np.zeros(bounds[-1], bool)
+
+        task_ends = np.searchsorted(tasks, tasks, "right")
+        live, steps = np.flatnonzero(roles != PASSIVE), 1
+        while len(live := live[live + steps < task_ends[live]]):
+            a, b = live, live + steps
+            is_open = (components[a] != components[b]) & (met_in[a] != met_in[b])
+            is_open &= ~(is_bound[flags[a] + places[b]] & is_bound[flags[b] + places[a]])
+            if is_open.any():
+                a, b = a[is_open], b[is_open]
+                likely = self.is_likely(registers[a], sizes[a], registers[b], sizes[b])
+                a, b = a[likely], b[likely]
+                is_bound[flags[a] + places[b]] = is_bound[flags[b] + places[a]] = True
+            steps += 1
+
+        raised = np.flatnonzero(is_bound)
+        owners = np.searchsorted(bounds, raised, "right") - 1
+        partners = distinct[1][raised - flags[owners]]
+        return pa.record_batch({"key": keys[owners], "block": homes[owners], "partner": partners})
+
     def links(self, rows: pa.Table) -> pa.Table:
         """Pairs ``a``, ``b`` of components that a verified pair of the block's rows connects.
 
@@ -135,7 +181,7 @@ class _Block:
     """Three tests of one row against others, from the cheapest to the exact one."""
 
     def __init__(self, rows: pa.Table, resemblance: Resemblance):
-        self._resemblance, self._sketch = resemblance, resemblance.sketch
+        self._resemblance = resemblance
         registers, _ = flat_bytes(rows["registers"].combine_chunks())
         self._registers = np.frombuffer(registers, "<u2").reshape(len(rows), -1)
         self._buckets = band_keys(self._registers, resemblance.band_size)
@@ -150,13 +196,9 @@ class _Block:
         return (self._buckets[others] == self._buckets[row]).any(axis=1)
 
     def is_likely(self, row: int, others: np.ndarray) -> np.ndarray:
-        least, n_registers = self._resemblance.percent / 100, self._sketch.n_registers
-        # The second term covers the skew of the estimate where few registers differ.
-        error = math.sqrt(least * (1 - least) / n_registers) + 0.5 / n_registers
-        estimates = self._sketch.similarity(
+        return self._resemblance.is_likely(
             self._registers[row], self._sizes[row], self._registers[others], self._sizes[others]
         )
-        return estimates >= least - _STANDARD_ERRORS * error
 
     def is_verified(self, row: int, others: np.ndarray) -> np.ndarray:
         sizes = self._sizes[others]
