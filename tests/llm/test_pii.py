@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from understudy.llm import queries
 from understudy.llm.label_model import LabelModel
 from understudy.llm.pii import find_pii, redact_pii, train_pii_model
 from understudy.llm.pii_candidates import candidates
-from understudy.llm.pii_labelers import Gazetteer
+from understudy.llm.pii_names import Gazetteer
 
 GAZETTEER = Gazetteer(frozenset({"Ana", "Rui"}), frozenset({"Silva", "Costa"}))
 PERSONAL = {
@@ -92,10 +93,13 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
     assert [span[:3] for span in candidates(text) if span.is_base] == base_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "a.", "Ab ", "+1", "a1:", "a-"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "1 ", "a@", "a.", "Ab ", "+1", "a1:", "a-", "A", "ana ", "Ab-"]
+)
 def test_long_runs_take_linear_time(pii_model, unit):
-    text = unit * 100_000 + " ; x@example.com"
+    text, started = unit * 200_000 + " ; x@example.com", time.process_time()
     assert ("email", len(text) - 13, len(text), True) in pii_model.spans(text)
+    assert time.process_time() - started < 5, "20 billion steps would take minutes"
 
 
 def test_reliabilities_are_recovered_without_labels():
@@ -140,3 +144,21 @@ def test_the_corpus_has_its_base_spans_and_its_secrets_found(spark, corpus):
             assert row[f"n_{kind}"] == sum(span[0] == kind for span in base)
         secrets = re.finditer("(?i)[0-9a-f]{40}", texts[row.doc_id])
         assert row.spans == ",".join(listed + [f"secret:{m.start()}:{m.end()}" for m in secrets])
+
+
+def test_names_are_found_in_texts_that_took_no_part_in_training(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    marked = spark.read.parquet(f"{folder}/annotated_texts.parquet").where("kind = 'prose'")
+    marked = marked.withColumnRenamed("body", "text")
+    model = train_pii_model(marked.where("fold = 'train'"), queries.name_gazetteer(spark, folder))
+
+    def touched(spans, others):
+        return [any(start < to and at < end for at, to in others) for start, end in spans]
+
+    caught, right = [], []
+    for row in find_pii(marked.where("fold = 'test'"), model).collect():
+        people = [entity[:2] for entity in row.entities if entity.label == "PER"]
+        names = [(span.start, span.end) for span in row.spans if span.kind == "name"]
+        caught += touched(people, names)
+        right += touched(names, people)
+    assert np.mean(caught) >= 0.9 and np.mean(right) >= 0.85

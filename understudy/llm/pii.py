@@ -17,7 +17,8 @@ from understudy.llm.frames import even_sample, with_text_fields
 from understudy.llm.label_model import LabelModel
 from understudy.llm.logistic import Classifier, Ftrl, SparseRows
 from understudy.llm.pii_candidates import KINDS, Candidate, candidates
-from understudy.llm.pii_labelers import LABELERS, N_FEATURES, Gazetteer, Mention
+from understudy.llm.pii_labelers import LABELERS, N_FEATURES, Mention
+from understudy.llm.pii_names import Gazetteer
 from understudy.sources.workspace import Scratch
 
 _BALLOTS = "ballots array<struct<kind: int, votes: array<int>, features: array<int>>>"
@@ -48,7 +49,7 @@ class PiiModel:
 
     def spans(self, text: str) -> list[Candidate]:
         """The base spans and the accepted candidates, by kind and then by position."""
-        found = candidates(text)
+        found = candidates(text, self.gazetteer)
         if loose := [span for span in found if not span.is_base]:
             features = [Mention(text, span, self.gazetteer).features() for span in loose]
             chances = self.classifier.probabilities(SparseRows.of_sets(features))[:, 1]
@@ -130,7 +131,7 @@ def redact_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
 def _ballots(texts: pa.Array, gazetteer: Gazetteer) -> pa.StructArray:
     kinds, votes, features, counts = [], [], [], []
     for text in texts.fill_null("").to_pylist():
-        found = candidates(text)
+        found = candidates(text, gazetteer)
         counts.append(len(found))
         for span in found:
             mention = Mention(text, span, gazetteer)

@@ -7,6 +7,8 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from understudy.llm.pii_names import Gazetteer
+
 EMAIL, IP, CARD, PHONE = BASE_KINDS = ("email", "ip", "card", "phone")
 IBAN, SECRET, NAME = "iban", "secret", "name"
 KINDS = (*BASE_KINDS, IBAN, SECRET, NAME)
@@ -30,15 +32,6 @@ _WITH_DIGITS = {
 }
 _LOOSE_WITH_DIGITS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _WITH_DIGITS.items()}
 
-_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
-_PARTICLE = "(?:d[aeo]s? |van |von )?"
-_TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Dear", "Hello", "Contact", "Herr", "Frau", "Sr", "Sra")
-_NOT_A_TITLE = "".join(rf"(?<!\b{title})" for title in _TITLES)
-_NAME = re.compile(
-    rf"{_CAPITAL}(?<!\w.){_SMALL}++(?= {_PARTICLE}{_CAPITAL}){_NOT_A_TITLE}"
-    rf"(?: {_PARTICLE}{_CAPITAL}{_SMALL}++){{1,3}}\b"
-)
-
 _DIGIT, _NOT_DIGITS = re.compile("[0-9]"), re.compile("[^0-9]+")
 _LUHN_DOUBLES = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
@@ -52,18 +45,18 @@ class Candidate(NamedTuple):
     is_base: bool
 
 
-def candidates(text: str) -> list[Candidate]:
+def candidates(text: str, gazetteer: Gazetteer = Gazetteer()) -> list[Candidate]:
     """The base spans, then the loose matches that overlap none of them."""
     has_digit = _DIGIT.search(text) is not None
     found = [Candidate(kind, *match.span(), True) for kind, match in _base_matches(text, has_digit)]
     taken = bytearray(len(text) if found else 0)
     for span in found:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    for kind, match in _loose_matches(text, has_digit):
+    for kind, start, end in _loose_matches(text, has_digit, gazetteer):
         # A loose address may be a base one with its accented letters, which must not stay behind.
-        covered = taken[match.start() : match.end()]
+        covered = taken[start:end]
         if 1 not in covered or (kind == EMAIL and 0 in covered):
-            found.append(Candidate(kind, *match.span(), False))
+            found.append(Candidate(kind, start, end, False))
     return found
 
 
@@ -95,14 +88,15 @@ def _base_matches(text: str, has_digit: bool) -> Iterator[tuple[str, re.Match]]:
             yield PHONE, match
 
 
-def _loose_matches(text: str, has_digit: bool) -> Iterator[tuple[str, re.Match]]:
-    patterns = {NAME: _NAME}
+def _loose_matches(text: str, has_digit: bool, names: Gazetteer) -> Iterator[tuple[str, int, int]]:
+    yield from ((NAME, *span) for span in names.spans(text))
+    patterns = {}
     if "@" in text or "at]" in text or "at)" in text:
         patterns[EMAIL] = _LOOSE_EMAIL
     if has_digit:
         patterns |= _LOOSE_WITH_DIGITS
     for kind, pattern in patterns.items():
-        yield from ((kind, match) for match in pattern.finditer(text))
+        yield from ((kind, *match.span()) for match in pattern.finditer(text))
 
 
 def _is_octet(part: str) -> bool:

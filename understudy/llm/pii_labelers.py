@@ -7,7 +7,6 @@ trusted as it is: ``label_model`` learns what their votes are worth.
 import ipaddress
 import re
 import zlib
-from dataclasses import dataclass
 from itertools import pairwise
 
 from understudy.llm.pii_candidates import (
@@ -22,6 +21,7 @@ from understudy.llm.pii_candidates import (
     digits_of,
     passes_luhn,
 )
+from understudy.llm.pii_names import Gazetteer
 
 N_FEATURES = 1 << 16
 
@@ -62,11 +62,14 @@ _KNOWN_STARTS = {
 }
 _UNASSIGNED_STARTS = {CARD: ("0", "1", "7", "8", "9"), IP: ("0.", "127.", "255.")}
 _TOP_LEVEL_DOMAINS = frozenset("com org net edu gov info io eu uk de fr es pt br it nl".split())
+# Words that make a name that of a place, a firm or a document, in English and Portuguese.
 _THING_WORDS = frozenset(
     """
     agreement airport association avenue bank center city college commons company corporation county
     department foundation group hospital hotel inc institute kingdom licence license limited ltd
     museum park policy public reserved river road school software states street university
+    avenida banco câmara centro companhia escola grupo instituto lda loja oficinas praça praia rua
+    universidade vila
     """.split()
 )
 
@@ -99,14 +102,6 @@ _CUE_WORDS = 3
 _SHAPE_CHARACTERS = 24
 
 
-@dataclass(frozen=True)
-class Gazetteer:
-    """The given and family names by which people are recognized."""
-
-    given_names: frozenset[str] = frozenset()
-    family_names: frozenset[str] = frozenset()
-
-
 class Mention:
     """A candidate in its text, as the labelers and the span classifier see it."""
 
@@ -157,7 +152,8 @@ class Mention:
 
     def _leading_entry(self) -> int:
         if self.kind == NAME:
-            return int(self.value.split()[0] in self._gazetteer.given_names)
+            first = self.value.split()[0]
+            return -1 if first.lower() in _THING_WORDS else int(self._gazetteer.is_given(first))
         is_known = self.value.startswith(_KNOWN_STARTS.get(self.kind, ()))
         return is_known - self.value.startswith(_UNASSIGNED_STARTS.get(self.kind, ()))
 
@@ -169,7 +165,7 @@ class Mention:
             return 0
         if any(word.lower() in _THING_WORDS for word in words):
             return -1
-        return int(words[-1] in self._gazetteer.family_names)
+        return int(len(words) > 1 and self._gazetteer.is_family(words[-1]))
 
     def _cue(self, nearest_first, cues: dict[str, str], counter_cues: frozenset[str]) -> int:
         own_cues = cues.get(self.kind, "").split()
