@@ -6,7 +6,7 @@ from itertools import count
 
 import pytest
 
-from tests.llm.support import DOCUMENT_COLUMNS, document, frame, prose, tuples
+from tests.llm.support import DOCUMENT_COLUMNS, document, frame, prose, shared_entries, tuples
 from understudy.llm import hilbert_sharding, warc
 from understudy.llm.cli import main
 from understudy.llm.queries import TOKENIZER_FILE
@@ -38,7 +38,9 @@ def run(spark, tmp_path):
 
     def command(name, source, *options, read=spark.read.parquet):
         target = str(tmp_path / f"target-{next(numbers)}")
+        before = shared_entries(spark)
         main([name, source, target, *map(str, options)])
+        assert shared_entries(spark) == before
         return read(target)
 
     return command
@@ -111,3 +113,25 @@ def test_a_saved_model_redacts_alike(run, table, tmp_path):
     source = table([document(1, "write to ana@example.com"), document(2, "call 912 345 678")])
     first, again = (tuples(run("redact", source, *saved), "text") for _ in range(2))
     assert first == again and ("write to [EMAIL]",) in first
+
+
+def test_build_trie(spark, run, table):
+    turns = [(1, 0, "user", "Hi there"), (2, 0, "user", "Hi there"), (2, 1, "assistant", "Hello")]
+    source = table(turns, "conv_id long, turn int, role string, text string")
+    folder = run("build-trie", source, read=str)
+    nodes, endings = (spark.read.parquet(f"{folder}/{part}") for part in ("nodes", "endings"))
+    assert set(tuples(nodes, "depth", "saved_tokens")) == {(0, 2), (1, 2), (2, 0)}
+    assert set(tuples(endings)) == {(1, 1, 1), (2, 2, 2)}
+
+
+def test_collapse_runs(run, table):
+    source = table([document(1, "no no no way")])
+    collapsed = run("collapse-runs", source, "--least-words=3", "--least-repeats=3")
+    assert collapsed.first().text == "no way"
+
+
+def test_toxic_documents_are_dropped(run, table):
+    # Made-up insults.
+    rude = [document(100 + i, f"{prose(i, 9)} you pathetic idiot") for i in range(5)]
+    kept = run("score-toxicity", table(DOCUMENTS + rude), "--drop-from", 0.3)
+    assert set(tuples(kept, "doc_id")) == {row[:1] for row in DOCUMENTS}

@@ -113,3 +113,28 @@ def test_the_corpus_is_dealt_into_24_equal_shards(spark, corpus):
         (row.doc_id, len(row.text.encode()) + 8, zlib.crc32(row.text.encode()), "rows", None)
         for row in rows
     )
+
+
+def test_places_are_those_of_a_plain_sort(spark, tmp_path):
+    chance = random.Random(4)
+    texts, langs = [None, "", *("é" * n for n in range(1, 30))], [None, "de", "en", "en", "fr"]
+    rows = [
+        document(i, chance.choice(texts), chance.choice(langs), f"s{chance.randrange(9)}")
+        for i in range(500)
+    ]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    payloads = [(row[1] or "").encode() for row in rows]
+    cells = []
+    for values in ([r[2] for r in rows], [r[3] for r in rows], list(map(len, payloads))):
+        known = sorted(value for value in values if value is not None)
+        middles = {value: 2 * known.index(value) + known.count(value) for value in set(known)}
+        cells.append([middles.get(value, 0) * 128 // len(known) for value in values])
+    keys = zip(hilbert_index(np.array(cells), 8), map(zlib.crc32, payloads), range(len(rows)))
+    expected, filled = Counter(), Counter()
+    for rank, (_, checksum, doc_id) in enumerate(sorted(keys)):
+        shard = (2 * rank + 1) * 24 // (2 * len(rows))
+        expected[doc_id, len(payloads[doc_id]) + 8, checksum, shard, filled[shard]] += 1
+        filled[shard] += 1
+    placed = queries.shard_documents(spark, str(tmp_path))
+    assert tuples(placed, "doc_id", "size", "text_crc32", "shard", "slot") == expected

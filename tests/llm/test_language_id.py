@@ -1,8 +1,10 @@
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, document, frame, prose, tuples
 from understudy.llm import queries
@@ -101,3 +103,35 @@ def test_held_out_accuracy_on_the_corpus(spark, data_dir):
         "count(*)", "avg(int(lang = lang_pred))", "avg(score)"
     ).first()
     assert n_rows > 250 and accuracy >= 0.97 and abs(confidence - accuracy) < 0.03
+
+
+def test_the_optimizer_takes_the_published_steps():
+    chance, ftrl = np.random.default_rng(5), Ftrl(l1=0.3, epochs=2, least_updates=0)
+    dense, targets = chance.random((40, 6)) < 0.4, np.eye(3)[chance.integers(3, size=40)]
+    examples, (z, n) = np.column_stack([dense, np.ones(40)]), np.zeros((2, 7, 3))
+
+    def weights():
+        rate = (ftrl.beta + np.sqrt(n)) / ftrl.alpha + ftrl.l2
+        return np.where(abs(z) <= ftrl.l1, 0, (np.sign(z) * ftrl.l1 - z) / rate)
+
+    def chances(x):
+        return np.exp(x @ weights()) / np.exp(x @ weights()).sum(axis=-1, keepdims=True)
+
+    order = np.random.default_rng(0)
+    for row in [*order.permutation(40), *order.permutation(40)]:
+        gradient = np.outer(examples[row], chances(examples[row]) - targets[row])
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / ftrl.alpha * weights()
+        n += gradient**2
+    rows = SparseRows.of_sets([np.flatnonzero(row) for row in dense])
+    fitted = ftrl.fit(rows, targets, 6)
+    assert fitted.probabilities(rows) == pytest.approx(chances(examples), abs=1e-6)
+
+
+def test_held_out_labels_change_no_prediction(spark, corpus, tmp_path):
+    predicted = tuples(queries.identify_languages(spark, corpus))
+    assert all(row[1] == (zlib.crc32(b"%d" % row[0]) % 3 == 1) for row in predicted)
+    held_out = [row[0] for row in predicted if row[1]]
+    documents = spark.read.parquet(f"{corpus}/documents.parquet")
+    relabelled = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
+    documents.withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(queries.identify_languages(spark, str(tmp_path))) == predicted

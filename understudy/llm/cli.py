@@ -1,8 +1,10 @@
 """The command line: ``python -m understudy.llm <command> SOURCE TARGET [options]``.
 
-Each command reads a Parquet table, applies one operator, and writes to a new folder.
+Each command reads a Parquet table, applies one operator, and writes to a new folder. It leaves
+nothing behind in the shared folder.
 """
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -15,34 +17,38 @@ from understudy.llm import (
     language_id,
     near_duplicates,
     packing,
+    periodic_runs,
     pii,
+    prefix_trie,
     tokenization,
     top_k_search,
+    toxicity,
     url_filter,
     warc,
 )
-from understudy.llm.pii_labelers import Gazetteer
+from understudy.llm.pii_names import Gazetteer
 from understudy.llm.saved_models import Model, load_model, save_model
 from understudy.llm.shingles import Resemblance
 from understudy.operators.frames import spread
 from understudy.session import build_session
 from understudy.sources.files import Files
 from understudy.sources.lexicon import FAMILY, GIVEN, Lexicon
+from understudy.sources.workspace import Scratch
 
 
-def filter_urls(pages: DataFrame, options: Namespace) -> None:
+def filter_urls(pages: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Allow or block each page, by rules and by the links between hosts."""
     reader = pages.sparkSession.read.options(header=True, enforceSchema=False, mode="FAILFAST")
     rules = reader.csv(options.rules, url_filter.RULE_COLUMNS)
-    url_filter.judge_urls(pages, rules).write.parquet(options.target)
+    url_filter.judge_urls(pages, rules, scratch=scratch).write.parquet(options.target)
 
 
-def archive(pages: DataFrame, options: Namespace) -> None:
+def archive(pages: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Write pages as web archives, storing equal payloads once."""
-    warc.write_archives(warc.page_chunks(pages), options.target)
+    warc.write_archives(warc.page_chunks(pages, scratch=scratch), options.target)
 
 
-def search(embeddings: DataFrame, options: Namespace) -> None:
+def search(embeddings: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Find each query's highest inner products among the embeddings."""
     queries, corpus = (
         top_k_search.quantized(vectors, "vec_id", "embedding", options.scale)
@@ -51,32 +57,32 @@ def search(embeddings: DataFrame, options: Namespace) -> None:
     top_k_search.top_k(queries, corpus, options.k).write.parquet(options.target)
 
 
-def decontaminate(documents: DataFrame, options: Namespace) -> None:
+def decontaminate(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Drop the documents that hold a passage of a benchmark, or cut those passages out."""
     benchmark = documents.sparkSession.read.parquet(options.benchmark)
     clean = decontamination.cut_passages if options.cut else decontamination.drop_contaminated
-    clean(documents, benchmark, options.window).write.parquet(options.target)
+    clean(documents, benchmark, options.window, scratch).write.parquet(options.target)
 
 
-def format_chats(turns: DataFrame, options: Namespace) -> None:
+def format_chats(turns: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Render conversations, with the spans of their turns and of the loss mask."""
     chat_format.format_conversations(turns).write.parquet(options.target)
 
 
-def deduplicate(documents: DataFrame, options: Namespace) -> None:
+def deduplicate(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Keep one document of each group of near duplicates."""
-    unique = near_duplicates.drop_near_duplicates(documents, Resemblance(options.percent))
+    unique = near_duplicates.drop_near_duplicates(documents, Resemblance(options.percent), scratch)
     unique.write.parquet(options.target)
 
 
-def pack(documents: DataFrame, options: Namespace) -> None:
+def pack(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Tokenize documents and pack them into training sequences."""
     capacity = options.capacity
     pieces = tokenization.cut_into_pieces(documents, options.tokenizer, options.end_id, capacity)
-    packing.assemble(packing.pack(pieces, capacity)).write.parquet(options.target)
+    packing.assemble(packing.pack(pieces, capacity, scratch=scratch)).write.parquet(options.target)
 
 
-def redact(documents: DataFrame, options: Namespace) -> None:
+def redact(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Replace personal data by tags."""
     spark = documents.sparkSession
 
@@ -90,13 +96,15 @@ def redact(documents: DataFrame, options: Namespace) -> None:
     pii.redact_pii(documents, model).write.parquet(options.target)
 
 
-def shard(rows: DataFrame, options: Namespace) -> None:
+def shard(rows: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Write shards whose files can be skipped by any of several columns."""
-    assigned = hilbert_sharding.assign_shards(rows, options.by, [options.key], options.shards)
+    assigned = hilbert_sharding.assign_shards(
+        rows, options.by, [options.key], options.shards, scratch=scratch
+    )
     hilbert_sharding.write_shards(assigned, options.by, options.target)
 
 
-def identify_languages(documents: DataFrame, options: Namespace) -> None:
+def identify_languages(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
     """Add each document's language and its probability."""
     model = _saved_or_trained(
         documents.sparkSession,
@@ -107,13 +115,43 @@ def identify_languages(documents: DataFrame, options: Namespace) -> None:
     language_id.identify_languages(documents, model).write.parquet(options.target)
 
 
+def build_trie(turns: DataFrame, options: Namespace, scratch: Scratch) -> None:
+    """Write the nodes of the conversations' prefix trie, and the node at which each one ends."""
+    trie = prefix_trie.build_trie(turns, block_turns=options.block_turns, scratch=scratch)
+    trie.nodes.write.parquet(f"{options.target}/nodes")
+    trie.endings.write.parquet(f"{options.target}/endings")
+
+
+def collapse_runs(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
+    """Cut each stretch that repeats word for word down to its first period."""
+    repetition = periodic_runs.Repetition(options.least_words, options.least_repeats)
+    periodic_runs.collapse_runs(documents, repetition).write.parquet(options.target)
+
+
+def score_toxicity(documents: DataFrame, options: Namespace, scratch: Scratch) -> None:
+    """Add each document's probability of being toxic, or drop the toxic ones."""
+    spark = documents.sparkSession
+
+    def train() -> toxicity.ToxicityModel:
+        labels = spark.read.parquet(options.labels) if options.labels else None
+        return toxicity.train_toxicity_model(documents, labels)
+
+    model = _saved_or_trained(spark, toxicity.ToxicityModel, options.model, train)
+    print(json.dumps(model.voter_report(), indent=2))
+    if options.drop_from is None:
+        toxicity.score_toxicity(documents, model).write.parquet(options.target)
+    else:
+        toxicity.drop_toxic(documents, model, options.drop_from).write.parquet(options.target)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A target that exists is refused before any work is done."""
     options = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     if Files(spark).exists(options.target):
         raise FileExistsError(options.target)
-    options.run(spread(spark.read.parquet(options.source)), options)
+    with Scratch(spark) as scratch:
+        options.run(spread(spark.read.parquet(options.source)), options, scratch)
 
 
 def _saved_or_trained(
@@ -177,4 +215,16 @@ def _parser() -> ArgumentParser:
 
     option = command(identify_languages, "text and, for training, lang")
     option("--model", help=model_help)
+
+    option = command(build_trie, "conv_id, turn, role and text")
+    option("--block-turns", type=int, default=4, help="the turns that are hashed together")
+
+    option = command(collapse_runs, "text")
+    option("--least-words", type=int, default=6, help="the shortest stretch that counts")
+    option("--least-repeats", type=int, default=4, help="how often its period must come")
+
+    option = command(score_toxicity, "text and, with labels, doc_id")
+    option("--model", help=model_help)
+    option("--labels", help="a Parquet table with doc_id and toxic, to learn more words from")
+    option("--drop-from", type=float, help="write only the documents that score below this")
     return parser

@@ -1,4 +1,7 @@
-"""Each corpus operator applied to a folder of Parquet tables, with production settings."""
+"""Each corpus operator applied to a folder of Parquet tables, with production settings.
+
+Nothing stays in the shared folder but a query's own result.
+"""
 
 import os
 
@@ -22,12 +25,12 @@ from understudy.llm import (
 )
 from understudy.llm.frames import stored
 from understudy.llm.pii_candidates import BASE_KINDS
-from understudy.llm.pii_labelers import Gazetteer
+from understudy.llm.pii_names import Gazetteer
 from understudy.llm.shingles import Resemblance
 from understudy.operators.frames import small_frame, spread
 from understudy.sources.lexicon import FAMILY, GIVEN, Lexicon
 from understudy.sources.parquet import LEXICON_TABLE, ParquetFolder
-from understudy.sources.workspace import new_folder
+from understudy.sources.workspace import Scratch, new_folder
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -50,8 +53,9 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, and report each record as it reads back."""
-    chunks = warc.page_chunks(_table(spark, folder, "pages"))
-    archives = warc.write_archives(chunks, new_folder(spark, "archives"))
+    with Scratch(spark) as scratch:
+        chunks = warc.page_chunks(_table(spark, folder, "pages"), scratch=scratch)
+        archives = warc.write_archives(chunks, new_folder(spark, "archives"))
     records = warc.summarize_records(warc.read_chunks(archives))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -67,15 +71,18 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each document's words lie in ten-word passages of the benchmark, and whose."""
     benchmark = ParquetFolder(spark, folder).table("benchmark")
-    marked = decontamination.find_contamination(_table(spark, folder, "documents"), benchmark)
-    return marked.selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        "bigint(array_size(item_ids)) AS n_items",
-        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
-        "n_hit > 0 AS contaminated",
-    )
+    documents = _table(spark, folder, "documents")
+    with Scratch(spark) as scratch:
+        marked = decontamination.find_contamination(documents, benchmark, scratch=scratch)
+        counts = marked.selectExpr(
+            "doc_id",
+            "n_words",
+            "n_hit",
+            "bigint(array_size(item_ids)) AS n_items",
+            "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+            "n_hit > 0 AS contaminated",
+        )
+        return stored(counts, "contamination")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +94,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in the training sequences, and its checksum."""
     pieces = training_pieces(_table(spark, folder, "documents"))
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    with Scratch(spark) as scratch:
+        return stored(packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, scratch=scratch), "packing")
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +117,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """24 shards of equally many documents, clustered by language, source and size.
 
-    Within a cell of the curve, equal texts lie side by side, where they compress best.
+    Within a cell of the curve, equal texts lie side by side, where they compress best. Equal row
+    counts come first, though, so equal texts may well be in different shards.
     """
     described = ParquetFolder(spark, folder).table("documents")
     described = described.selectExpr(
@@ -119,22 +128,25 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "coalesce(octet_length(text), 0) + 8L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
     )
-    assigned = hilbert_sharding.assign_shards(
-        stored(described, "document-sizes"),
-        dimensions=["lang", "source", "size"],
-        tie_breakers=["text_crc32", "doc_id"],
-        n_shards=24,
-    )
-    return assigned.selectExpr(
-        "doc_id",
-        "size",
-        "text_crc32",
-        "'rows' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
-        "curve_index",
-    )
+    with Scratch(spark) as scratch:
+        assigned = hilbert_sharding.assign_shards(
+            scratch.stage(described),
+            dimensions=["lang", "source", "size"],
+            tie_breakers=["text_crc32", "doc_id"],
+            n_shards=24,
+            scratch=scratch,
+        )
+        places = assigned.selectExpr(
+            "doc_id",
+            "size",
+            "text_crc32",
+            "'rows' AS law",
+            "shard",
+            "slot",
+            "int(NULL) AS grown_shard",
+            "curve_index",
+        )
+        return stored(places, "sharding")
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,8 +170,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """Every node of the conversations' prefix trie, with a digest of those that end there."""
-    nodes = prefix_trie.digest_endings(prefix_trie.build_trie(turns, conversations))
-    return nodes.selectExpr("* EXCEPT (n_words)", "n_words")
+    with Scratch(turns.sparkSession) as scratch:
+        trie = prefix_trie.build_trie(turns, conversations, scratch=scratch)
+        nodes = prefix_trie.digest_endings(trie).selectExpr("* EXCEPT (n_words)", "n_words")
+        return stored(nodes, "trie")
 
 
 def describe_runs(documents: DataFrame) -> DataFrame:
