@@ -2,51 +2,72 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the other tables,
 and works on all that the one before kept. All but the last return the columns they were given,
-whatever those are called. Every stage turns an empty table into an empty one.
+whatever those are called. Every stage turns an empty table into an empty one. Tables that its
+result still reads go with ``scratch``, if one is given, and otherwise stay in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from understudy.llm import decontamination, language_id, near_duplicates, packing, pii
+from understudy.llm.frames import stored
 from understudy.llm.queries import SEQUENCE_TOKENS, name_gazetteer, training_pieces
 from understudy.operators.frames import spread
 from understudy.sources.parquet import ParquetFolder
 from understudy.sources.workspace import Scratch
 
 
-def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_clear_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Drop documents that are not clearly in one of the languages that ``lang`` teaches.
 
-    Null and empty texts go, like all without a letter. A null ``lang`` is no reason to go.
+    Null and empty texts go, like all without a letter. A null ``lang`` is no reason to go. A very
+    long text is judged whole, and repeated rows all stay or all go.
     """
     return language_id.keep_identified(docs, language_id.train_language_model(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """Keep the smallest id of each group that five-word shingles link at 80% similarity or more.
 
     One of several repeated rows stays. Rows without an id or without words are linked with nothing.
+    A very long text is compared by all its shingles.
     """
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, scratch=scratch)
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten consecutive words with the benchmark. Null texts stay."""
+def drop_contaminated(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Drop documents that share ten consecutive words with the benchmark.
+
+    Null and empty texts stay. A very long text is searched whole, and repeated rows each count.
+    """
     benchmark = ParquetFolder(spark, sf_dir).table("benchmark")
-    return decontamination.drop_contaminated(docs, benchmark)
+    return decontamination.drop_contaminated(docs, benchmark, scratch=scratch)
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags such as ``[EMAIL]``. Every row stays, and null stays null."""
+def redact_personal_data(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
+    """Replace personal data by tags such as ``[EMAIL]``, anywhere in a text of any length.
+
+    Every row stays, repeated ones too, and null stays null.
+    """
     return pii.redact_pii(docs, pii.train_pii_model(docs, name_gazetteer(spark, sf_dir)))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, scratch: Scratch | None = None
+) -> DataFrame:
     """One row per piece of a document: its token ``ids``, its sequence and its offset there.
 
-    A null text is packed as an empty one. ``packing.assemble`` joins the pieces into sequences.
+    A null text is packed as an empty one, a very long one in several pieces, and a repeated row
+    each time. ``packing.assemble`` joins the pieces into sequences.
     """
-    return packing.pack(training_pieces(docs), SEQUENCE_TOKENS)
+    return packing.pack(training_pieces(docs), SEQUENCE_TOKENS, scratch=scratch)
 
 
 STAGES = [
@@ -62,11 +83,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each stage's result is written to the shared folder and read back as the next one's input. Those
-    tables hold personal data, and are removed once the last stage has stored its pieces.
+    tables hold personal data, and all but the last are removed in the end.
     """
     docs = spread(ParquetFolder(spark, sf_dir).table("documents"))
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.stage(stage(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
+            docs = scratch.stage(stage(spark, docs, sf_dir, scratch))
+        return stored(last(spark, docs, sf_dir, scratch), "training-pieces")
