@@ -1,4 +1,4 @@
-"""Jobs that change a stored table commit by commit. All rows and secrets here are made up."""
+"""Jobs that change a stored table run by run. All rows and secrets here are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from understudy.jobs.write_back import ChangeSetError, merge_changes
 from understudy.operators.prose import SpanFinder
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_NAME, AS_PROSE
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import Batches, Versions
 
 ROWS = [(1, "a", 10), (2, "b", 20), (3, None, 30)]
 CHANGES = "id bigint, note string"
@@ -21,8 +21,8 @@ CHANGES = "id bigint, note string"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = CommittedTable(spark, str(tmp_path / "table"))
-    stored.commit("first", frame(spark, f"{CHANGES}, n int", *ROWS), snapshot=True)
+    stored = Versions(spark, str(tmp_path / "table"))
+    stored.add(frame(spark, f"{CHANGES}, n int", *ROWS))
     return stored
 
 
@@ -31,16 +31,16 @@ def test_a_merge_touches_only_its_cells_and_keeps_a_backup(spark, table):
     assert merge_changes(table, changes, "id") == 2
     assert merge_changes(table, changes, "id") == 0
     assert_same_rows(table.read(), [(1, None, 10), (2, "b", 20), (3, "c", 30)])
-    backup, _ = table.commits()
-    assert_same_rows(table.read([backup]), ROWS)
+    assert table.latest() == 2
+    assert_same_rows(table.read(1), ROWS)
 
 
-def test_a_merge_stores_only_its_rows_until_a_snapshot_is_due(spark, table):
-    reader = CommittedTable(spark, table.path)
+def test_every_merge_is_a_version_that_other_readers_see(spark, table):
+    reader = Versions(spark, table.path)
     for key, note in [(1, "x"), (1, "y"), (2, "z"), (1, "x")]:
-        assert merge_changes(table, frame(spark, CHANGES, (key, note)), "id", snapshot_every=3) == 1
+        assert merge_changes(table, frame(spark, CHANGES, (key, note)), "id") == 1
         assert reader.read().where(f"id = {key}").collect() == [(key, note, 10 * key)]
-    assert [reader.read([commit]).count() for commit in reader.commits()] == [3, 1, 1, 3, 1]
+    assert reader.latest() == 5
     assert_same_rows(reader.read(), [(1, "x", 10), (2, "z", 20), (3, None, 30)])
 
 
@@ -66,12 +66,12 @@ def test_a_failed_commit_leaves_the_table_as_it_was(table):
     before = stored_files(table.path)
     failing = table.read().withColumn("n", F.expr("IF(id = 3, raise_error('made-up fault'), n)"))
     with pytest.raises(Exception, match="made-up fault"):
-        table.commit("second", failing, snapshot=True)
+        table.add(failing)
     assert stored_files(table.path) == before
 
 
 def test_incremental_runs_add_each_row_once(spark, tmp_path):
-    target = CommittedTable(spark, str(tmp_path / "copy"))
+    target = Batches(spark, str(tmp_path / "copy"))
     source = texts(spark, "abcde")
 
     def run(condition, new_text="upper(text)"):
@@ -93,12 +93,12 @@ def test_new_names_refresh_only_the_texts_whose_spans_change(spark, pseudonyms,
         Anonymizer(pseudonyms, SpanFinder(frame(spark, "name string", *zip(names))))
         for names in (["ana"], ["ana", "eva", "Rui Paz"])
     )
-    copy = ScrubbedCopy(CommittedTable(spark, str(tmp_path)), "id", "text", {"text": AS_PROSE})
+    copy = ScrubbedCopy(Versions(spark, str(tmp_path)), "id", "text", {"text": AS_PROSE})
     copy.initialize(source, earlier)
     assert [copy.refresh(source, later) for _ in range(2)] == [1, 0]
     afresh = later.table(source, {"text": AS_PROSE})
     assert_same_rows(copy.stored.read().select("id", "text"), afresh)
-    assert len(copy.stored.commits()) == 2
+    assert copy.stored.latest() == 2
 
 
 def test_a_stored_pseudonym_outlives_later_loads(spark, pseudonyms, tmp_path):

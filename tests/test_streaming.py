@@ -56,12 +56,9 @@ def deliver(spark, tmp_path, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("compact_every", [2, 16])
-def test_feed_has_every_change_once(spark, pseudonyms, deliver, compact_every):
+def test_feed_has_every_change_once(spark, pseudonyms, deliver):
     anonymizer = Anonymizer(pseudonyms)
-    result = deliver(
-        lambda folder: AnonymizedFeed(spark, folder, TREATMENTS, anonymizer, (), compact_every)
-    )
+    result = deliver(lambda folder: AnonymizedFeed(spark, folder, TREATMENTS, anonymizer))
     assert_same_rows(result, anonymizer.table(frame(spark, FEED, *CHANGES.values()), TREATMENTS))
 
 
@@ -81,7 +78,7 @@ def test_a_long_run_in_a_plain_session_keeps_its_costs_flat(spark, settings, tmp
     query.awaitTermination()
     assert_same_rows(job.result().select("change_id"), zip([*range(-7, 1), *range(100, 108)]))
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
-    assert listed == [f"{folder}/changes"]
+    assert not listed
     classes.load("t", settings)
     assert stored_files(f"{folder}.classes") == index
 
@@ -105,13 +102,12 @@ def test_a_watermark_lets_old_ids_be_forgotten(spark, tmp_path):
     assert query.lastProgress.stateOperators[0].numRowsTotal == len(CHANGES) - 1
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_late_changes_neither_revive_nor_overwrite_rows(spark, pseudonyms, deliver, snapshot_every):
+def test_late_changes_neither_revive_nor_overwrite_rows(spark, pseudonyms, deliver):
     anonymizer, schema = Anonymizer(pseudonyms), "id bigint, who string, note string"
 
     def new_job(folder):
         job = AnonymizedReplica(
-            spark, folder, "id", "row", list(TREATMENTS), TREATMENTS, anonymizer, (), snapshot_every
+            spark, folder, "id", "row", list(TREATMENTS), TREATMENTS, anonymizer
         )
         job.initialize(frame(spark, schema, (1, "Ana", "x"), (2, "Ana", "y"), (3, "Ana", "z")))
         return job

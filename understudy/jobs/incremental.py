@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from understudy.functions.expressions import column
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import Batches
 from understudy.sources.workspace import Scratch
 
 
 def add_new_rows(
-    source: DataFrame, target: CommittedTable, key: str, rewrite: Callable[[DataFrame], DataFrame]
+    source: DataFrame, target: Batches, key: str, rewrite: Callable[[DataFrame], DataFrame]
 ) -> int:
     """Append the rewritten source rows whose unique ``key`` the target lacks; returns how many.
 
@@ -19,7 +19,7 @@ def add_new_rows(
     rows with low keys are found, and a stopped run can be repeated without doubling anything. Only
     key columns are compared; whole rows are touched for the new keys alone.
     """
-    run_no = len(target.commits()) + 1
+    run_no = len(target.labels()) + 1
     counts = Observation()
     with Scratch(source.sparkSession) as scratch:
         if run_no > 1:
@@ -27,5 +27,5 @@ def add_new_rows(
             new_rows = source.join(scratch.stage(missing), [key], "left_semi")
             source = new_rows.select(*map(column, source.columns))
         added = rewrite(source).withColumn("run_no", F.lit(run_no))
-        target.commit(f"run-{run_no}", added.observe(counts, F.count("*").alias("rows")))
+        target.add(f"run-{run_no}", added.observe(counts, F.count("*").alias("rows")))
     return counts.get["rows"]

@@ -10,19 +10,19 @@ from understudy.operators.cells import cell_originals
 from understudy.operators.frames import summarize
 from understudy.operators.reports import ORIGINAL_KEY, with_pseudonym
 from understudy.plans.treatments import Treatments
-from understudy.sources.commits import MergedTable
+from understudy.sources.batches import Batches
 
 
 class MappingStore:
     """Each original with its ``first_load``, ``last_load``, ``occurrences`` and ``pseudonym``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, ORIGINAL_KEY, _merge, snapshot_every=1)
+        self._loads = Batches(spark, path)
 
     def merge_load(
         self, load: int, table: DataFrame, treatments: Treatments, pseudonyms: Pseudonymizer
     ) -> bool:
-        """Insert a table's new originals and update the known ones, in one commit.
+        """Insert a table's new originals and update the known ones, all or none.
 
         Loads are numbered in rising order. A stored pseudonym never changes. Returns False, having
         changed nothing, if this load was merged before.
@@ -34,11 +34,11 @@ class MappingStore:
             last_load=f"{load:d}",
             occurrences="count(*)",
         )
-        return self._table.add(f"load-{load}", with_pseudonym(entries, pseudonyms))
+        return self._loads.add(f"load-{load}", with_pseudonym(entries, pseudonyms))
 
     def read(self) -> DataFrame:
         """The stored mapping."""
-        return self._table.read()
+        return _merge(self._loads.read())
 
 
 def _merge(entries: DataFrame) -> DataFrame:

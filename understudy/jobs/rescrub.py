@@ -1,7 +1,7 @@
 """Bring a stored anonymized table up to date when more people go on file.
 
 The copy notes where each text's spans were. A later run searches the source texts again, knowing
-more names, and commits only the texts whose spans have changed. Since it starts from the source, no
+more names, and updates only the texts whose spans have changed. Since it starts from the source, no
 pseudonym is ever replaced again.
 """
 
@@ -14,7 +14,7 @@ from understudy.functions.expressions import quoted
 from understudy.jobs.write_back import merge_changes
 from understudy.operators.rewriting import Anonymizer, trace
 from understudy.plans.treatments import Treatments
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import Versions
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ class ScrubbedCopy:
     ``offsets``, a digest of where the spans are.
     """
 
-    def __init__(self, stored: CommittedTable, key: str, text: str, treatments: Treatments):
+    def __init__(self, stored: Versions, key: str, text: str, treatments: Treatments):
         self.stored = stored
         self._key = key
         self._text = text
@@ -34,8 +34,8 @@ class ScrubbedCopy:
 
     def initialize(self, source: DataFrame, anonymizer: Anonymizer) -> None:
         """Store the first copy, unless that is done."""
-        rows = self._noted(source, self._treatments, anonymizer)
-        self.stored.commit("first", rows, snapshot=True)
+        if not self.stored.latest():
+            self.stored.add(self._noted(source, self._treatments, anonymizer))
 
     def refresh(self, source: DataFrame, anonymizer: Anonymizer) -> int:
         """Update the texts that now have other spans, all or none; returns how many."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from understudy.functions.expressions import named, quoted
 from understudy.operators.frames import summarize
-from understudy.sources.commits import CommittedTable, overlaid
+from understudy.sources.batches import Versions
 from understudy.sources.workspace import Scratch
 
 
@@ -12,14 +12,11 @@ class ChangeSetError(ValueError):
     """A change set does not fit the table that it is to be merged into."""
 
 
-def merge_changes(
-    table: CommittedTable, changes: DataFrame, key: str, snapshot_every: int = 20
-) -> int:
+def merge_changes(table: Versions, changes: DataFrame, key: str) -> int:
     """Set the other columns of ``changes`` in the rows with its keys; returns how many rows differ.
 
-    Nothing is inserted or deleted. One new commit holds just the rows with those keys, and the
-    previous version stays as a backup. Reading lays the commits over each other, so every
-    ``snapshot_every``-th stores the whole table. A change set that changes nothing commits nothing.
+    Nothing is inserted or deleted. One join gives the table's next version, and the previous one
+    stays as a backup. A change set that changes nothing writes nothing.
     """
     stored = table.read()
     foreign = sorted(name for name, _ in set(changes.dtypes) - set(stored.dtypes))
@@ -27,21 +24,15 @@ def merge_changes(
         raise ChangeSetError(f"the table has no such column or another type: {', '.join(foreign)}")
     names = [name for name in changes.columns if name != key]
     values = f"struct({', '.join(map(quoted, names))})"
-    columns = named({c: f"_new.{quoted(c)}" if c in names else quoted(c) for c in stored.columns})
+    merged = {c: f"IF(_new IS NULL, {quoted(c)}, _new.{quoted(c)})" for c in names}
 
     with Scratch(table.spark) as scratch:
         staged = scratch.stage(changes)
         _require_known_keys_once(staged, stored, key)
-        touched = stored.join(staged.selectExpr(quoted(key), f"{values} AS _new"), [key])
-        touched, n_differing = scratch.stage_measured(
-            touched.selectExpr(*columns, f"_new != {values} AS _differs"), "count_if(_differs)"
-        )
-        rows, current = touched.drop("_differs"), table.current_commits()
-        label = f"merge_{current[-1].number}"
-        if n_differing and len(current) < snapshot_every:
-            table.commit(label, rows, key=key)
-        elif n_differing:
-            table.commit(label, overlaid(stored, rows, key), snapshot=True)
+        new = staged.selectExpr(quoted(key), f"{values} AS _new")
+        if n_differing := stored.join(new, [key]).where(f"_new != {values}").count():
+            columns = named({name: merged.get(name, quoted(name)) for name in stored.columns})
+            table.add(stored.join(new, [key], "left").selectExpr(*columns))
     return n_differing
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from understudy.functions.characters import matches, simple_lower
 from understudy.functions.expressions import Sql
 from understudy.operators.frames import evaluate_once, lookup_join, summarize
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import write_once
 
 # First words and openings are hashed into this many slots of one long each, which bounds the only
 # table that is broadcast to 32 MB. A shared slot merely adds runs that join with nothing.
@@ -60,9 +60,8 @@ class PhraseIndex:
         """The index as read from ``folder``, where it is built on first use only."""
 
         def kept(name: str, rows: DataFrame) -> DataFrame:
-            table = CommittedTable(rows.sparkSession, f"{folder}/{name}")
-            table.commit("fixed", rows, snapshot=True)
-            return table.read()
+            write_once(rows, f"{folder}/{name}")
+            return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
         index = copy(self)
         index._phrases, index._slots = kept("phrases", self._phrases), kept("slots", self._slots)

@@ -1,7 +1,7 @@
 """What the streaming jobs have in common.
 
 Each job owns one folder, with Spark's checkpoint and the job's output side by side. A micro-batch
-is committed under its number, so a batch that is replayed after a stop is stored once.
+gets a folder named by its number, so a batch that is replayed after a stop is stored once.
 """
 
 from abc import ABC, abstractmethod
@@ -14,7 +14,7 @@ from understudy.jobs.settings import Settings
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Plan, Treatments
 from understudy.session import prepare_session
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import write_once
 from understudy.sources.files import Files
 
 
@@ -61,7 +61,7 @@ class SavedClasses:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._path = f"{folder.rstrip('/')}.classes"
-        self._known_names = CommittedTable(spark, f"{self._path}/known_names")
+        self._known_names = f"{self._path}/known_names"
 
     def exist(self) -> bool:
         """Whether they have been saved."""
@@ -69,7 +69,7 @@ class SavedClasses:
 
     def save(self, plan: Plan, known_names: DataFrame) -> None:
         """Store both; saving can be repeated after a stop."""
-        self._known_names.commit("fixed", known_names, snapshot=True)
+        write_once(known_names, self._known_names)
         plan.save(self._spark, f"{self._path}/plan.json")
 
     def load(self, table: str, settings: Settings) -> tuple[Treatments, Anonymizer]:
@@ -77,6 +77,7 @@ class SavedClasses:
         plan = settings.passes.part_of(Plan.load(self._spark, f"{self._path}/plan.json"))
         if table not in plan.columns():
             raise LookupError(f"no column of {table!r} is treated; see {self._path}/plan.json")
-        anonymizer = settings.anonymizer_knowing(self._known_names.read())
+        known_names = self._spark.read.schema("name string").parquet(self._known_names)
+        anonymizer = settings.anonymizer_knowing(known_names)
         finder = anonymizer.finder.stored_in(f"{self._path}/name_index")
         return plan.for_table(table), anonymizer.with_finder(finder)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from understudy.functions.expressions import column, quoted
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import Treatments
-from understudy.sources.commits import CommittedTable, MergedTable
+from understudy.sources.batches import Batches, write_once
 from understudy.sources.workspace import Scratch
 from understudy.streaming.base import StreamJob
 
@@ -65,7 +65,6 @@ class AnonymizedFeed(OncePerChange):
 
     Args:
         masked: columns that are also stored in masked form, as by ``Anonymizer.table``.
-        compact_every: how many small batches are packed into one, as by ``CommittedTable.compact``.
     """
 
     def __init__(
@@ -75,26 +74,23 @@ class AnonymizedFeed(OncePerChange):
         treatments: Treatments,
         anonymizer: Anonymizer,
         masked: Sequence[str] = (),
-        compact_every: int = 16,
     ):
         super().__init__(spark, folder, anonymizer.pseudonyms)
-        self._changes = CommittedTable(spark, f"{folder}/changes")
+        self._changes = Batches(spark, f"{folder}/changes")
         self._treatments = treatments
         self._anonymizer = anonymizer
         self._masked = masked
-        self._compact_every = compact_every
 
     def store(self, changes: DataFrame, label: str) -> None:
         anonymized = self._anonymizer.table(changes, self._treatments, [CHANGE_ID], self._masked)
-        self._changes.commit(label, anonymized)
-        self._changes.compact(self._compact_every)
+        self._changes.add(label, anonymized)
 
     def result(self) -> DataFrame:
         return self._changes.read()
 
 
 class AnonymizedReplica(StreamJob):
-    """A copy of a table in ``<folder>/replica``, anonymized before anything is stored.
+    """A copy of a table, as its first state and its changes, anonymized before anything is stored.
 
     A change has the row's key in ``feed_key``, an ``op`` and the whole row after it. For each key
     the change with the highest id decides. Deleted keys stay as hidden tombstones, so that a late,
@@ -102,7 +98,6 @@ class AnonymizedReplica(StreamJob):
 
     Args:
         columns: the replicated columns beside ``key``.
-        snapshot_every: after how many batches the stored changes are folded into the table.
     """
 
     def __init__(
@@ -115,10 +110,10 @@ class AnonymizedReplica(StreamJob):
         treatments: Treatments,
         anonymizer: Anonymizer,
         masked: Sequence[str] = (),
-        snapshot_every: int = 100,
     ):
         super().__init__(spark, folder, anonymizer.pseudonyms)
-        self._replica = MergedTable(spark, f"{folder}/replica", [key], self._latest, snapshot_every)
+        self._initial = f"{folder}/initial"
+        self._changes = Batches(spark, f"{folder}/changes")
         self._key = key
         self._feed_key = feed_key
         self._columns = [quoted(name) for name in columns]
@@ -127,14 +122,14 @@ class AnonymizedReplica(StreamJob):
         self._masked = masked
 
     def initialize(self, table: DataFrame) -> None:
-        """Write the first replica from the table's state before the feed, unless that is done."""
+        """Store the table's state before the feed, unless that is done. The result needs it."""
         rows = table.select(
             column(self._key),
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(False).alias("is_deleted"),
             *self._columns,
         )
-        self._store("initial", rows)
+        write_once(self._anonymized(rows), self._initial)
 
     def process(self, batch: DataFrame, label: str) -> None:
         changes = batch.select(
@@ -143,14 +138,18 @@ class AnonymizedReplica(StreamJob):
             F.col("op").eqNullSafe("delete").alias("is_deleted"),
             *self._columns,
         )
-        self._store(label, self._latest(changes))
+        self._changes.add(label, self._anonymized(self._latest(changes)))
 
     def result(self) -> DataFrame:
-        return self._replica.read().where("NOT is_deleted").drop("is_deleted")
-
-    def _store(self, label: str, rows: DataFrame) -> None:
-        anonymized = self._anonymizer.table(rows, self._treatments, [self._key], self._masked)
-        self._replica.add(label, anonymized)
+        rows = self.spark.read.parquet(self._initial)
+        if self._changes.labels():
+            changes = self._changes.read()
+            unchanged = rows.join(changes, [self._key], "left_anti")
+            rows = self._latest(changes).unionByName(unchanged)
+        return rows.where("NOT is_deleted").drop("is_deleted")
+
+    def _anonymized(self, rows: DataFrame) -> DataFrame:
+        return self._anonymizer.table(rows, self._treatments, [self._key], self._masked)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         """Each task keeps only its latest row of a key before the shuffle, however busy the key."""

@@ -1,7 +1,6 @@
 """Running aggregates over a change feed, in which every change counts once."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,25 +12,18 @@ from understudy.operators.frames import summarize
 from understudy.operators.prose import SpanFinder
 from understudy.operators.reports import ORIGINAL_KEY, with_pseudonym
 from understudy.plans.treatments import Treatments
-from understudy.sources.commits import MergedTable
+from understudy.sources.batches import Batches
 from understudy.streaming.feed import CHANGE_ID, OncePerChange
 
 CHANGED_AT = "changed_at"
 
 
 class RunningAggregate(OncePerChange):
-    """Merges the totals of each batch's changes into ``<folder>/totals``."""
+    """Stores each batch's totals in ``<folder>/totals``, and adds them up for the result."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        snapshot_every: int,
-        pseudonyms: Pseudonymizer | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, pseudonyms: Pseudonymizer | None = None):
         super().__init__(spark, folder, pseudonyms)
-        self._totals = MergedTable(spark, f"{folder}/totals", key, self.merge, snapshot_every)
+        self._totals = Batches(spark, f"{folder}/totals")
 
     @abstractmethod
     def totals_of(self, changes: DataFrame) -> DataFrame:
@@ -45,7 +37,7 @@ class RunningAggregate(OncePerChange):
         self._totals.add(label, self.totals_of(changes))
 
     def result(self) -> DataFrame:
-        return self._totals.read()
+        return self.merge(self._totals.read())
 
 
 class DailySpanCounts(RunningAggregate):
@@ -54,7 +46,7 @@ class DailySpanCounts(RunningAggregate):
     _KEY = ("change_date", "pii_type")
 
     def __init__(self, spark: SparkSession, folder: str, text: str, finder: SpanFinder):
-        super().__init__(spark, folder, self._KEY, snapshot_every=1)
+        super().__init__(spark, folder)
         self._text = text
         self._finder = finder
 
@@ -78,14 +70,9 @@ class OriginalsRegister(RunningAggregate):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        treatments: Treatments,
-        pseudonyms: Pseudonymizer,
-        snapshot_every: int = 100,
+        self, spark: SparkSession, folder: str, treatments: Treatments, pseudonyms: Pseudonymizer
     ):
-        super().__init__(spark, folder, ORIGINAL_KEY, snapshot_every, pseudonyms)
+        super().__init__(spark, folder, pseudonyms)
         self._treatments = treatments
         self._pseudonyms = pseudonyms
 
