@@ -3,6 +3,8 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from understudy.operators.frames import small_frame
 from understudy.sources.lexicon import Lexicon
 
@@ -54,3 +56,13 @@ def final_plan(rows):
     """The physical plan after running it, as adaptive execution has left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def stored_text(folder):
+    """All that the files under a folder hold, to search for what must not be there."""
+
+    def content(path):
+        is_table = path.suffix == ".parquet"
+        return str(pq.ParquetFile(path).read().to_pylist() if is_table else path.read_bytes())
+
+    return "\n".join(map(content, stored_files(folder)))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, StructField, VariantType
 
 Sql = str
 
@@ -64,7 +64,7 @@ def content_hash(fields: Iterable[StructField]) -> Sql:
     parts = []
     for field in fields:
         value = quoted(field.name)
-        is_atomic = isinstance(field.dataType, AtomicType)
+        is_atomic = isinstance(field.dataType, AtomicType) and field.dataType != VariantType()
         parts += [f"{value} IS NULL", value if is_atomic else f"to_json(struct({value}))"]
     return f"xxhash64({', '.join(parts)})"
 

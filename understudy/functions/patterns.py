@@ -22,6 +22,9 @@ CARD, IP = "card", "ip"
 
 LONGEST_NAME = 150
 
+# A path with this has an address or a number for a key, and must not stand in a report.
+PERSONAL_IN_PATH = "@|[0-9](?:[ ()-]{0,2}[0-9]){7}"
+
 # Fences the spans found so far while a text is searched; see ``segments``.
 MARK = "\x01"
 
@@ -85,7 +88,23 @@ class PhraseRule:
     stand_for: Sql | None = None
 
 
-SpanRule = PatternRule | PhraseRule
+@dataclass(frozen=True)
+class LayoutRule:
+    """Finds the stretches of some layouts with no digit beside them, leftmost and then longest.
+
+    Attributes:
+        stage: the rule's name, reported with each span.
+        pii_type: what its spans hold.
+        layouts: texts in which 9 stands for any digit 0-9: the same for all rows, or an expression
+            for each row's own array, which may be null.
+    """
+
+    stage: str
+    pii_type: str
+    layouts: tuple[str, ...] | Sql
+
+
+SpanRule = PatternRule | PhraseRule | LayoutRule
 
 
 def _email_rule(letters: str) -> PatternRule:

@@ -5,6 +5,7 @@ from understudy.jobs.settings import Settings
 from understudy.operators import audits, reports
 from understudy.operators.cells import COLUMN_KEY, all_string_paths, planned_cells
 from understudy.operators.frames import summarize
+from understudy.operators.variants import all_variant_paths
 from understudy.sources.database import Database
 from understudy.sources.files import OwnFolder
 from understudy.sources.parquet import ParquetFolder
@@ -21,12 +22,11 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
     written = ParquetFolder(spark, target).tables(source.tables)
     audits.require_only_planned_changes(audits.compare_tables(source, written), plan)
 
-    key = [source.key] if all(map(source.row_key, source.tables)) else []
+    key, inside = source.common_key, all_variant_paths(source.tables, plan)
+    strings = {name: own + inside[name] for name, own in all_string_paths(source.tables).items()}
     folder = OwnFolder(spark, state_folder(target), "audit")
     with Scratch(spark) as scratch:
-        cells = planned_cells(
-            source.tables, settings.passes.part_of(plan), key, all_string_paths(source.tables)
-        )
+        cells = planned_cells(source.tables, settings.passes.part_of(plan), key, strings)
         rewritten = settings.anonymizer(source, plan).cells(cells, key)
         segmented = audits.stage_segments(rewritten, key, scratch)
         leaks = store(audits.leaks(segmented, key, scratch), f"{folder.path}/leaks")

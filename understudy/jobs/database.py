@@ -3,7 +3,7 @@
 Until the last table is finished, everything lives in the state folder ``<target>.run``::
 
     settings.json           what a restart must agree with; no secret, only a check value
-    plan.json               the classes of columns and nested paths
+    plan.json               the classes of columns, and of the paths in nested and VARIANT ones
     attempts/<n>.json       one per start
     output/<n>/...          what attempt n wrote, finished or not
     finished/<table>.json   the attempt that finished the table, its counts and five written rows
@@ -16,14 +16,19 @@ finished table they hold only keyed fingerprints.
 """
 
 import logging
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
 from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, VariantType
 
 from understudy.concurrency import for_each
 from understudy.functions import notes
+from understudy.functions.patterns import PERSONAL_IN_PATH
+from understudy.functions.places import ANY_KEY
+from understudy.functions.variants import INSIDE
 from understudy.jobs.settings import Settings
 from understudy.jobs.work_table import (
     COLUMN_COUNTS,
@@ -40,6 +45,7 @@ from understudy.jobs.work_table import (
 from understudy.operators.cells import COLUMN_KEY_SCHEMA
 from understudy.operators.detection import classify_other_types
 from understudy.operators.frames import small_frame, union_all
+from understudy.operators.nested import VariantPaths, leaves_of
 from understudy.operators.profiles import ROW_AS_JSON
 from understudy.operators.rewriting import Anonymizer
 from understudy.operators.selection import SelectiveAnonymizer
@@ -259,13 +265,14 @@ class DatabaseRun:
         log.info("finished %s: %s", name, counts.columns)
 
     def _report(self, finished: Mapping[str, FinishedTable], treated: list[WorkTable]) -> dict:
-        columns = {name: table.columns for name, table in finished.items()}
+        columns = {name: self._without_keys(name, it.columns) for name, it in finished.items()}
         fingerprints = _notes(treated, finished, FINGERPRINTS)
         report = {
             "columns": columns,
             "total_cells": sum(n["cells"] for table in columns.values() for n in table.values()),
             "distinct_originals": count_originals(self._spark, fingerprints),
             "classified_but_left_alone": self._left_alone(),
+            "not_examined": self._not_examined(),
             "listed_but_missing_tables": list(self._database.missing),
         }
         if self._settings.max_length:
@@ -274,6 +281,27 @@ class DatabaseRun:
             report["selection"] = self._selection.description
         return report
 
+    def _without_keys(self, table: str, counts: Mapping[str, Mapping[str, int]]) -> dict:
+        """The counts, with the paths that hold an address or a number summed up per column."""
+        held, shown = VariantPaths(self._database.tables[table].schema), {}
+        for name, own in counts.items():
+            if re.search(PERSONAL_IN_PATH, name) and held.inside([name]):
+                name = f"{held.holders([name])[0]}{INSIDE}{ANY_KEY}"
+                if name not in shown:
+                    log.warning("%s.%s has personal keys; see most_field_names", table, name)
+            shown[name] = {count: n + shown.get(name, {}).get(count, 0) for count, n in own.items()}
+        return shown
+
+    def _not_examined(self) -> list[dict]:
+        """The columns and fields whose values nobody has looked at, since they are no strings."""
+        return [
+            {"table": name, "column": leaf.path, "type": leaf.kind.simpleString()}
+            for name, table in sorted(self._database.tables.items())
+            for leaf in leaves_of(table.schema)
+            if not isinstance(leaf.kind, StringType | VariantType)
+            and self._to_do.treatment(name, leaf.path) == KEEP
+        ]
+
     def _left_alone(self) -> list[dict]:
         """The columns that look personal but stay in clear: for their type, or by the passes."""
         other_types = classify_other_types(self._database.tables, self._settings.rules)

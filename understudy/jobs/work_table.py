@@ -6,21 +6,22 @@ schema, so a note travels as a row that is null but for one of the table's strin
 """
 
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from understudy.functions import notes
-from understudy.functions.expressions import Sql, literal, named, quoted
+from understudy.functions.expressions import Sql, literal, named, quoted, struct
 from understudy.functions.patterns import PII_TYPES
 from understudy.functions.routing import ROUTES
 from understudy.operators.frames import small_frame, summarize, union_all
 from understudy.operators.nested import StringPaths
 from understudy.operators.rewriting import (
     NESTED_TRACES,
+    VARIANT_TRACES,
     Anonymizer,
     is_changed,
     split_treatments,
@@ -36,6 +37,11 @@ COLUMN_COUNTS = ("cells", *ROUTES, "changed_cells")
 # The parts of a work table. Only the mapping shows originals.
 ROWS, FINGERPRINTS, REVIEW, MAPPING = "rows", "fingerprints", "review", "mapping"
 
+# VARIANT values may have thousands of paths. A write counts their strings together, under this
+# name, and a further part has the notes that they are counted by, path by path.
+_IN_VARIANTS = "variant_strings"
+_LEAF_DIFFERS = "array_join(_leaf.value.written, '') != _leaf.value.original"
+
 _NOTE_FIELD = StructField("_note", StringType())
 
 
@@ -59,19 +65,21 @@ class CountedWrite:
     """Counts what a traced table holds while it is being written."""
 
     def __init__(self, schema: StructType, treatments: Treatments):
-        flat, nested = split_treatments(schema, treatments)
+        flat, nested, inner = split_treatments(schema, treatments)
+        leaves = {path: (NESTED_TRACES, f"_leaf.path = {literal(path)}") for path in nested}
+        if inner:
+            leaves[_IN_VARIANTS] = VARIANT_TRACES, "true"
         self._per_row: dict[str, dict[str, list[Sql]]] = {
-            name: {count: [] for count in COLUMN_COUNTS} for name in treatments
+            name: {count: [] for count in COLUMN_COUNTS} for name in [*flat, *leaves]
         }
         for name in flat:
             is_cell = f"{quoted(name)} IS NOT NULL"
             for count, test in _cell_tests(is_cell, trace(name, "route"), is_changed(name)).items():
                 self._per_row[name][count].append(f"IF({test}, 1, 0)")
-        differs = "array_join(_leaf.value.written, '') != _leaf.value.original"
-        for path in nested:
-            for count, test in _cell_tests("true", "_leaf.value.route", differs).items():
-                wanted = f"_leaf -> _leaf.path = {literal(path)} AND {test}"
-                self._per_row[path][count].append(f"array_size(filter({NESTED_TRACES}, {wanted}))")
+        for name, (traces, is_own) in leaves.items():
+            for count, test in _cell_tests("true", "_leaf.value.route", _LEAF_DIFFERS).items():
+                wanted = f"_leaf -> {is_own} AND {test}"
+                self._per_row[name][count].append(f"array_size(filter({traces}, {wanted}))")
         changes = [n for counts in self._per_row.values() for n in counts["changed_cells"]]
         self.row_is_changed = f"{' + '.join(['0', *changes])} > 0"
         self._observation = Observation()
@@ -123,14 +131,14 @@ class WorkTable:
         """
         source, columns = self.database.tables[self.name], list(map(quoted, self.schema.names))
         wanted = self._notes(anonymizer, extras) if self.treatments else {}
-        folders = {part: f"{path}/_part={part}" for part in [ROWS, *wanted]}
+        folders = {part: f"{path}/{self._part_column}={part}" for part in [ROWS, *wanted]}
         counter = CountedWrite(source.schema, self.treatments)
         is_written = counter.row_is_changed if self.only_changes else "true"
         traced = anonymizer.traced(source, self.treatments, self._key)
 
         if wanted and self._carrier:
             noted = counter.watch(traced).where(is_written).selectExpr(*columns, _listed(wanted))
-            self._in_one_schema(noted).write.partitionBy("_part").parquet(path)
+            self._in_one_schema(noted).write.partitionBy(self._part_column).parquet(path)
         else:
             counter.watch(traced).where(is_written).select(columns).write.parquet(folders[ROWS])
             for part, note in wanted.items():
@@ -141,7 +149,12 @@ class WorkTable:
             source.select(columns).limit(0).write.parquet(folders[ROWS])
         for folder in folders.values():
             files.make_folder(folder)
-        return counter.counts(), folders
+        counts = counter.counts()
+        if _IN_VARIANTS in folders:
+            per_path = self._counts_in_variants(folders.pop(_IN_VARIANTS))
+            others = {name: n for name, n in counts.columns.items() if name != _IN_VARIANTS}
+            counts = replace(counts, columns=others | per_path)
+        return counts, folders
 
     def rows(self, folder: str) -> DataFrame:
         """The ``ROWS`` in a folder that ``write`` has named."""
@@ -154,6 +167,8 @@ class WorkTable:
             return rows.toDF("note").where("note != ''")
         field, path = self._carrier
         rows = self.database.spark.read.schema(StructType([field])).parquet(folder)
+        if isinstance(field.dataType, VariantType):
+            return rows.selectExpr(f"string({quoted(field.name)}) AS note")
         return rows.selectExpr(f"{StringPaths(rows.schema).joined([path])} AS note")
 
     def review(self, folder: str) -> DataFrame:
@@ -167,13 +182,25 @@ class WorkTable:
     def _key(self) -> list[str]:
         return self.database.row_key(self.name)
 
+    @cached_property
+    def _part_column(self) -> str:
+        """What the parts are told apart by: a name that no column has."""
+        taken = {name.lower() for name in self.schema.names}
+        return min({"_part" + "_" * n for n in range(len(taken) + 1)} - taken)
+
+    @cached_property
+    def _variant_paths(self) -> Treatments:
+        return split_treatments(self.database.tables[self.name].schema, self.treatments)[2]
+
     @cached_property
     def _carrier(self) -> tuple[StructField, str] | None:
-        """The column and path of the string that carries the notes.
+        """The column and path of the string, or the VARIANT column, that carries the notes.
 
-        A table without a string outside maps has none, and is read again for its notes.
+        A table with neither outside maps has none, and is read again for its notes.
         """
         for field in self.schema:
+            if isinstance(field.dataType, VariantType):
+                return field, field.name
             strings = StringPaths(StructType([field]))
             for path in strings.paths:
                 if path not in strings.paths_in_maps:
@@ -187,18 +214,35 @@ class WorkTable:
             REVIEW: notes.review(cells, self._key),
             MAPPING: notes.mapping(cells),
         }
-        return {part: every[part] for part in [FINGERPRINTS, *extras]}
+        wanted = {part: every[part] for part in [FINGERPRINTS, *extras]}
+        if self._variant_paths:
+            leaf = struct(path="_leaf.path", route="_leaf.value.route", differs=_LEAF_DIFFERS)
+            wanted[_IN_VARIANTS] = f"to_json(transform({VARIANT_TRACES}, _leaf -> {leaf}))"
+        return wanted
+
+    def _counts_in_variants(self, folder: str) -> dict[str, dict[str, int]]:
+        schema = "array<struct<path: string, route: string, differs: boolean>>"
+        strings = notes.unpacked(self.notes(folder), schema).selectExpr("inline(note)")
+        tests = _cell_tests("true", "route", "differs")
+        counted = summarize(strings, ["path"], **{n: f"count_if({tests[n]})" for n in tests})
+        counts = dict.fromkeys(self._variant_paths, dict.fromkeys(COLUMN_COUNTS, 0))
+        return counts | {row["path"]: {n: row[n] for n in tests} for row in counted.collect()}
 
     def _in_one_schema(self, noted: DataFrame) -> DataFrame:
-        """Each row as itself, and once more for each of its notes, tagged by ``_part``."""
+        """Each row as itself, and once more for each of its notes, tagged with its part."""
         field, path = self._carrier
-        carried = {field.name: StringPaths(StructType([field])).holding(path, "_note")}
+        carried = {field.name: "CAST(note AS variant)"}
+        if not isinstance(field.dataType, VariantType):
+            carried = {field.name: StringPaths(StructType([field])).holding(path, "note")}
+        numbered = {name: f"column_{number}" for number, name in enumerate(self.schema.names)}
         values = {
-            name: f"IF(_part = '{ROWS}', {quoted(name)}, {carried.get(name, 'NULL')})"
-            for name in self.schema.names
+            name: f"IF(part = '{ROWS}', {value}, {carried.get(name, 'NULL')})"
+            for name, value in numbered.items()
         }
-        tagged = noted.selectExpr("* EXCEPT (_notes)", "explode_outer(_notes) AS (_part, _note)")
-        return tagged.where("_note != ''").selectExpr("_part", *named(values))
+        tagged = noted.toDF(*numbered.values(), "notes").selectExpr(
+            "* EXCEPT (notes)", "explode_outer(notes) AS (part, note)"
+        )
+        return tagged.where("note != ''").selectExpr(*named({self._part_column: "part", **values}))
 
 
 def count_originals(spark: SparkSession, fingerprints: Iterable[DataFrame]) -> dict[str, int]:
@@ -225,7 +269,7 @@ def _distinct_fingerprints(spark: SparkSession, fingerprints: Iterable[DataFrame
 
 def _listed(wanted: Mapping[str, Sql]) -> Sql:
     entries = ", ".join(f"'{part}', {note}" for part, note in wanted.items())
-    return f"map('{ROWS}', 'the row itself', {entries}) AS _notes"
+    return f"map('{ROWS}', 'the row itself', {entries})"
 
 
 def _cell_tests(is_cell: Sql, route: Sql, differs: Sql) -> dict[str, Sql]:

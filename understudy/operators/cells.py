@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from understudy.functions import variants
 from understudy.functions.expressions import Sql, literal, named, quoted, struct
 from understudy.functions.values import LARGEST_NUMBERS, original_of, shortened
-from understudy.operators.frames import small_frame, string_columns, union_all
-from understudy.operators.nested import StringPaths
+from understudy.operators.frames import evaluate_once, small_frame, string_columns, union_all
+from understudy.operators.nested import StringPaths, VariantPaths
 from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Tables
 
@@ -45,7 +46,8 @@ def melt(
 ) -> DataFrame:
     """The non-null cells of ``columns``, by default all string columns, in one scan per table.
 
-    ``columns`` may also name nested paths, which are scanned apart, and columns of whole numbers.
+    ``columns`` may also name columns of whole numbers, and paths into nested and VARIANT columns,
+    which are scanned apart.
 
     Args:
         keep: columns of the tables, such as a key, to put beside each cell.
@@ -70,9 +72,21 @@ def melt(
         listed = f"inline_outer(concat({', '.join(map(at, paths))}))"
         return tables[table].selectExpr(f"{literal(table)} AS table_name", *kept, listed)
 
+    def variant_cells_of(table: str, held: VariantPaths, paths: Sequence[str]) -> DataFrame:
+        described = (struct(column_name=literal(path), **traits(table, path)) for path in paths)
+        return (
+            evaluate_once(tables[table], "_held", held.leaves(held.holders(paths)))
+            .select(*kept, F.explode_outer(variants.strings_at("_held", paths)).alias("_string"))
+            .selectExpr("*", f"get(array({', '.join(described)}), _string.number) AS _column")
+            .selectExpr(f"{literal(table)} AS table_name", *kept, "_column.*", "_string.value")
+        )
+
     parts = []
     for table, names in columns.items():
         schema = tables[table].schema
+        if inner := VariantPaths(schema).inside(names):
+            parts.append(variant_cells_of(table, VariantPaths(schema), inner))
+            names = sorted(set(names) - set(inner))
         strings = StringPaths.nested_in(schema)
         numeric = (field.name for field in schema if field.dataType in LARGEST_NUMBERS)
         numbers = {name: f"string({quoted(name)})" for name in numeric}

@@ -4,7 +4,7 @@ A column is judged by keywords in its name and by a vote among its distinct samp
 strings at a nested path are judged like a column that is named after the path's last key.
 """
 
-from collections.abc import Container
+from collections.abc import Callable, Container
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import AtomicType, StringType
@@ -35,6 +35,11 @@ from understudy.sources.lexicon import Lexicon
 # A column gets the first of these classes that it qualifies for.
 _PRECEDENCE = (EMAIL, PHONE, NAME)
 
+_HAS_PATTERN = f"{segments.span_count(segments.split_text('value', BASIC_RULES))} > 0"
+
+# Adds to a sample whether each ``value`` ``is_person``.
+NameVote = Callable[[DataFrame], DataFrame]
+
 
 def keyword_flags(name: Sql, rules: DetectionRules = DEFAULT_RULES) -> dict[str, Sql]:
     """Which keyword lists a column name hits. The flags are independent of each other."""
@@ -57,6 +62,11 @@ def looks_like_person(lexicon: Lexicon) -> Sql:
     return f"({mentions_person('value', lexicon)} OR {has_name_shape('value')})"
 
 
+def lexicon_vote(lexicon: Lexicon) -> NameVote:
+    """The name vote by ``looks_like_person``."""
+    return lambda sample: with_sql(sample, {"is_person": looks_like_person(lexicon)})
+
+
 def with_pattern_votes(cells: DataFrame) -> DataFrame:
     """Add whether each value ``votes_email`` and whether it ``votes_phone``."""
     return with_sql(
@@ -132,6 +142,44 @@ def classify_cells(
     return decide(sample_votes(sample_values(cells, rules.sample_size), is_person, rules), rules)
 
 
+def classify_strings(
+    strings: DataFrame,
+    name_vote: NameVote,
+    rules: DetectionRules = DEFAULT_RULES,
+    patterns_make_text: bool = False,
+) -> DataFrame:
+    """``sampled``, ``pii_type``, ``reason``, ``is_text`` and ``is_key`` of paths without a schema.
+
+    Keywords are tested on a path's last key; where several keys spell one path, on the shortest. A
+    path is TEXT if it has a long string, unless it holds keys.
+
+    Args:
+        strings: cells with their ``last_key`` and whether each ``is_key``. They are read thrice.
+        patterns_make_text: whether an email or phone also makes a path without a class TEXT.
+    """
+    per_key = summarize(
+        strings,
+        [*COLUMN_KEY, "last_key", "is_key"],
+        longest="max(length(value))",
+        has_pattern=f"bool_or({_HAS_PATTERN if patterns_make_text else 'false'})",
+    )
+    shapes = summarize(
+        per_key,
+        COLUMN_KEY,
+        last_key="min_by(last_key, struct(length(last_key), last_key))",
+        is_long=f"max(longest) > {PROSE_LENGTH}",
+        has_pattern="bool_or(has_pattern)",
+        is_key="bool_and(is_key)",
+    )
+    sample = name_vote(sample_values(strings, rules.sample_size))
+    votes = sample_votes(sample, "is_person", rules).join(shapes, COLUMN_KEY)
+    return decide(votes, rules, name_column="last_key").selectExpr(
+        *(*COLUMN_KEY, "int(voters) AS sampled", "pii_type", "reason"),
+        "NOT is_key AND (is_long OR (has_pattern AND pii_type IS NULL)) AS is_text",
+        "is_key",
+    )
+
+
 def evidence(tables: Tables, *rule_sets: DetectionRules) -> DataFrame:
     """The cells that detection needs to see.
 
@@ -256,8 +304,7 @@ def text_columns(
     def is_searched(*key: str) -> dict[str, Sql]:
         return {"is_searched": str(not has_types and key not in classified)}
 
-    has_pattern = f"{segments.span_count(segments.split_text('value', BASIC_RULES))} > 0"
-    is_prose = f"length(value) > {PROSE_LENGTH} OR (is_searched AND {has_pattern})"
+    is_prose = f"length(value) > {PROSE_LENGTH} OR (is_searched AND {_HAS_PATTERN})"
     prose = melt(tables, untyped, traits=is_searched).where(is_prose)
     return found | {tuple(row) for row in prose.select(*COLUMN_KEY).distinct().collect()}
 

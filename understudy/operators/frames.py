@@ -5,7 +5,7 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
@@ -52,13 +52,15 @@ def materialized(per_column: DataFrame) -> DataFrame:
     return small_frame(per_column.sparkSession, per_column.collect(), per_column.schema.toDDL())
 
 
-def evaluate_once(rows: DataFrame, name: str, costly: Sql) -> DataFrame:
-    """Add a column that later filters read instead of computing it again.
+def evaluate_once(rows: DataFrame, name: str, costly: Sql | Column) -> DataFrame:
+    """Add a column that later filters and expressions read instead of computing it again.
 
-    Spark pushes a filter through a projection by copying the expression into it, but it does
-    not push one through a generator.
+    Spark copies an expression from a projection to where it is used, but not from a generator. The
+    argument of a Python function needs this too, if a lambda in it uses an outer lambda's variable:
+    Spark then fails to plan the call.
     """
-    return rows.withColumn(name, F.expr(f"explode_outer(array({costly}))"))
+    value = F.expr(costly) if isinstance(costly, str) else costly
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def _few_file_sizes(rows: DataFrame) -> list[int]:

@@ -5,16 +5,19 @@ map, as in ``team[].phones[]``, and ``{}`` for the keys of a map. Rewriting is a
 order, repeats, empty arrays and null parents all stay.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from understudy.functions.expressions import Sql, literal, quoted, struct
+from understudy.functions.variants import INSIDE
 from understudy.operators.frames import spread, with_sql
 
 Rewrite = Callable[[Sql], Sql]
+# Gives a leaf's new value from its value, path and pointer.
+_NewLeaf = Callable[[Sql, str, Sql], Sql]
 
 
 class Leaf(NamedTuple):
@@ -42,32 +45,30 @@ def pointer_step(pointer: Sql, key: Sql) -> Sql:
 
 
 class StringPaths:
-    """The string leaves of one schema."""
+    """The string leaves of one schema, in rows whose column names have a ``prefix`` before them."""
 
-    def __init__(self, schema: StructType):
+    _leaf_type: type[DataType] = StringType
+
+    def __init__(self, schema: StructType, prefix: str = ""):
         self._schema = schema
-        strings = [leaf for leaf in leaves_of(schema) if isinstance(leaf.kind, StringType)]
+        self._prefix = prefix
+        strings = [leaf for leaf in leaves_of(schema) if isinstance(leaf.kind, self._leaf_type)]
         self.paths = [leaf.path for leaf in strings]
         self.paths_in_maps = [leaf.path for leaf in strings if leaf.is_in_map]
         self.last_keys = {leaf.path: leaf.last_key for leaf in strings}
 
     @classmethod
-    def nested_in(cls, schema: StructType) -> Self:
+    def nested_in(cls, schema: StructType, prefix: str = "") -> Self:
         """The string leaves without the top-level string columns."""
-        return cls(StructType([f for f in schema if not isinstance(f.dataType, StringType)]))
+        others = [field for field in schema if not isinstance(field.dataType, StringType)]
+        return cls(StructType(others), prefix)
 
     def rewrite(self, documents: DataFrame, rewrites: Mapping[str, Rewrite]) -> DataFrame:
         """Pass the value at each of the given paths through its function.
 
         The values need not be strings any more, as long as the documents have this schema's shape.
         """
-        self._check(rewrites)
-        changed = {
-            field.name: _rewritten(quoted(field.name), field.name, field.dataType, rewrites)
-            for field in self._schema
-            if _leads_to(rewrites, field.name, field.dataType)
-        }
-        return with_sql(documents, changed)
+        return self._rewrite(documents, rewrites, lambda value, path, _: rewrites[path](value))
 
     def leaves(self, paths: Iterable[str]) -> Sql:
         """A document's non-null values at ``paths``: an array of ``path``, ``pointer``, ``value``.
@@ -77,11 +78,7 @@ class StringPaths:
         """
         wanted = set(paths)
         self._check(wanted)
-        found = [
-            _leaves(quoted(f.name), f.name, pointer_step("''", literal(f.name)), f.dataType, wanted)
-            for f in self._schema
-            if _leads_to(wanted, f.name, f.dataType)
-        ]
+        found = [_leaves(*column, wanted) for column in self._columns_with(wanted)]
         if not found:
             return "CAST(array() AS array<struct<path: string, pointer: string, value: void>>)"
         return f"filter(concat({', '.join(found)}), _leaf -> _leaf.value IS NOT NULL)"
@@ -107,12 +104,52 @@ class StringPaths:
         long_paths = strings.where(f"length(value) > {length}").select("path").distinct()
         return sorted(row["path"] for row in long_paths.collect())
 
+    def _columns_with(self, paths: Collection[str]) -> Iterator[tuple[Sql, str, Sql, DataType]]:
+        """The value, name, pointer and type of each column in which one of the paths lies."""
+        for field in self._schema:
+            if _leads_to(paths, field.name, field.dataType):
+                pointer = pointer_step("''", literal(field.name))
+                yield quoted(self._prefix + field.name), field.name, pointer, field.dataType
+
+    def _rewrite(self, documents: DataFrame, paths: Collection[str], new: _NewLeaf) -> DataFrame:
+        self._check(paths)
+        changed = {
+            self._prefix + column[1]: _rewritten(*column, paths, new)
+            for column in self._columns_with(paths)
+        }
+        return with_sql(documents, changed)
+
     def _check(self, paths: Iterable[str]) -> None:
         unknown = sorted(set(paths) - set(self.paths))
         if unknown:
             raise ValueError(f"no string field at {', '.join(unknown)}")
 
 
+class VariantPaths(StringPaths):
+    """The same for the VARIANT leaves of a schema. What is inside them, only the data tells."""
+
+    _leaf_type = VariantType
+
+    def holders(self, inner_paths: Iterable[str]) -> list[str]:
+        """The leaves that some of the given paths lead into."""
+        inner = list(inner_paths)
+        return [own for own in self.paths if any(path.startswith(own + INSIDE) for path in inner)]
+
+    def inside(self, names: Iterable[str]) -> list[str]:
+        """Those of some columns and paths that lead into one of the leaves."""
+        return [name for name in names if name not in self._schema.names and self.holders([name])]
+
+    def replace(
+        self, documents: DataFrame, paths: Collection[str], pointers: Sql, values: Sql
+    ) -> DataFrame:
+        """Put each of the ``values`` at the pointer in the same place of ``pointers``."""
+
+        def new(value: Sql, path: str, pointer: Sql) -> Sql:
+            return f"get({values}, int(array_position({pointers}, {pointer})) - 1)"
+
+        return self._rewrite(documents, paths, new)
+
+
 def _walk(node: Leaf) -> Iterator[Leaf]:
     path, last_key, kind, is_in_map = node
     if isinstance(kind, StructType):
@@ -121,8 +158,7 @@ def _walk(node: Leaf) -> Iterator[Leaf]:
     elif isinstance(kind, ArrayType):
         yield from _walk(Leaf(f"{path}[]", last_key, kind.elementType, is_in_map))
     elif isinstance(kind, MapType):
-        if isinstance(kind.keyType, StringType):
-            yield Leaf(f"{path}{{}}", last_key, kind.keyType, True)
+        yield Leaf(f"{path}{{}}", last_key, kind.keyType, True)
         yield from _walk(Leaf(f"{path}[]", last_key, kind.valueType, True))
     else:
         yield node
@@ -130,7 +166,7 @@ def _walk(node: Leaf) -> Iterator[Leaf]:
 
 def _paths(path: str, kind: DataType) -> Iterator[str]:
     leaves = _walk(Leaf(path, "", kind, False))
-    return (leaf.path for leaf in leaves if isinstance(leaf.kind, StringType))
+    return (leaf.path for leaf in leaves if isinstance(leaf.kind, StringType | VariantType))
 
 
 def _holding(value: Sql, path: str, kind: DataType, wanted: str) -> Sql:
@@ -154,26 +190,31 @@ def _variables(path: str) -> tuple[Sql, Sql]:
     return f"_item{depth}", f"_key{depth}"
 
 
-def _rewritten(value: Sql, path: str, kind: DataType, rewrites: Mapping[str, Rewrite]) -> Sql:
+def _rewritten(
+    value: Sql, path: str, pointer: Sql, kind: DataType, wanted: Collection[str], new: _NewLeaf
+) -> Sql:
+    def below(child: Sql, inner: str, step: Sql, inner_kind: DataType) -> Sql:
+        return _rewritten(child, inner, pointer_step(pointer, step), inner_kind, wanted, new)
+
     item, key = _variables(path)
-    if not _leads_to(rewrites, path, kind):
+    if not _leads_to(wanted, path, kind):
         return value
     if isinstance(kind, ArrayType):
-        new = _rewritten(item, f"{path}[]", kind.elementType, rewrites)
-        return f"transform({value}, {item} -> {new})"
+        element = below(item, f"{path}[]", key, kind.elementType)
+        return f"transform({value}, ({item}, {key}) -> {element})"
     if isinstance(kind, MapType):
-        new = _rewritten(item, f"{path}[]", kind.valueType, rewrites)
-        entries = f"transform_values({value}, ({key}, {item}) -> {new})"
-        if new_key := rewrites.get(f"{path}{{}}"):
-            return f"transform_keys({entries}, ({key}, {item}) -> {new_key(key)})"
+        entry = below(item, f"{path}[]", key, kind.valueType)
+        entries = f"transform_values({value}, ({key}, {item}) -> {entry})"
+        if (keys := f"{path}{{}}") in wanted:
+            return f"transform_keys({entries}, ({key}, {item}) -> {new(key, keys, pointer)})"
         return entries
     if isinstance(kind, StructType):
         fields = {
-            name: _rewritten(f"{value}.{quoted(name)}", f"{path}.{name}", field.dataType, rewrites)
+            name: below(f"{value}.{quoted(name)}", f"{path}.{name}", literal(name), field.dataType)
             for name, field in zip(kind.names, kind, strict=True)
         }
         return f"IF({value} IS NULL, NULL, {struct(**fields)})"
-    return rewrites[path](value)
+    return new(value, path, pointer)
 
 
 def _leaves(value: Sql, path: str, pointer: Sql, kind: DataType, wanted: set[str]) -> Sql:

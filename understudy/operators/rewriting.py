@@ -1,31 +1,37 @@
 """Rewrite tables by a plan. Both passes happen in one projection, so nothing is replaced twice.
 
 The first pass replaces the cells of classified columns. The second scrubs every TEXT cell that the
-first has left alone. The strings at a path inside a nested column are treated like a column.
+first has left alone. The strings at a path inside a nested or VARIANT column are treated like a
+column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from functools import partial
+from itertools import compress
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-from understudy.functions import routing, segments
+from understudy.functions import routing, segments, variants
 from understudy.functions.expressions import Sql, let, literal, named, quoted, struct
 from understudy.functions.pseudonyms import Pseudonymizer
-from understudy.functions.values import LARGEST_NUMBERS, ROW_TYPE, PiiType
-from understudy.operators.frames import spread, union_all
-from understudy.operators.nested import StringPaths, pointer_step
+from understudy.functions.values import LARGEST_NUMBERS, ROW_TYPE, PiiType, TypeIn
+from understudy.operators.frames import evaluate_once, spread, union_all
+from understudy.operators.nested import StringPaths, VariantPaths, pointer_step
 from understudy.operators.prose import SpanFinder, keyed_texts
 from understudy.plans.treatments import Plan, Treatment, Treatments
 from understudy.session import prepare_session
 from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch
 
-# In a traced table, the treated strings of all nested columns.
-NESTED_TRACES = "_nested_traces"
+# In a traced table, the treated strings of all nested columns, and those of all VARIANT values.
+NESTED_TRACES, VARIANT_TRACES = "nested__traces", "variant__traces"
+
+# While a table is rewritten, its own columns have this before their names. So none of them can be
+# mistaken for a column or a variable that the expressions bring in.
+SOURCE = "source:"
 
 
 def trace(name: str, part: str) -> Sql:
@@ -38,20 +44,22 @@ def is_changed(name: str) -> Sql:
     return f"{quoted(name)} != {trace(name, 'original')}"
 
 
-def split_treatments(schema: StructType, treatments: Treatments) -> tuple[Treatments, Treatments]:
-    """The treatments of top-level columns, and those of paths inside nested ones."""
+def split_treatments(schema: StructType, treatments: Treatments) -> tuple[Treatments, ...]:
+    """The treatments of top-level columns, of paths in nested ones, and of paths in VARIANTs."""
     paths = StringPaths.nested_in(schema).paths
-    flat = {c: how for c, how in treatments.items() if c in schema.names or c not in paths}
-    return flat, {path: how for path, how in treatments.items() if path in paths}
+    inner = {path: treatments[path] for path in VariantPaths(schema).inside(treatments)}
+    others = [(name, how) for name, how in treatments.items() if name not in inner]
+    flat = {name: how for name, how in others if name in schema.names or name not in paths}
+    return flat, {path: how for path, how in others if path in paths}, inner
 
 
 def traced_cells(schema: StructType, treatments: Treatments) -> Sql:
-    """The non-null treated cells of a traced row, flat and nested, as one array.
+    """The non-null treated cells of a traced row, at any depth, as one array.
 
     Each has its column or ``path``, its JSON ``pointer``, its ``segments`` and what was
     ``written``.
     """
-    flat, nested = split_treatments(schema, treatments)
+    flat, nested, inner = split_treatments(schema, treatments)
     cells = [
         struct(
             path=literal(name),
@@ -64,9 +72,9 @@ def traced_cells(schema: StructType, treatments: Treatments) -> Sql:
     arrays = []
     if flat:
         arrays.append(f"filter(array({', '.join(cells)}), _cell -> _cell.segments IS NOT NULL)")
-    if nested:
-        leaf = "struct(_leaf.path, _leaf.pointer, _leaf.value.segments, _leaf.value.written)"
-        arrays.append(f"transform({NESTED_TRACES}, _leaf -> {leaf})")
+    leaf = "struct(_leaf.path, _leaf.pointer, _leaf.value.segments, _leaf.value.written)"
+    for traces in compress([NESTED_TRACES, VARIANT_TRACES], [nested, inner]):
+        arrays.append(f"transform({traces}, _leaf -> {leaf})")
     return f"concat({', '.join(arrays)})"
 
 
@@ -102,7 +110,9 @@ class Anonymizer:
         is stored, a table with few mentions gets them by broadcast and is not shuffled at all.
         """
         texts = {
-            name: keyed_texts(table, prose, database.row_key(name))
+            name: keyed_texts(
+                _opened(table, plan.for_table(name)), prose, _renamed(database.row_key(name))
+            )
             for name, table in database.tables.items()
             if (prose := _all_prose(table.schema, plan.for_table(name)))
         }
@@ -138,15 +148,19 @@ class Anonymizer:
 
         Its parts are the ``original`` cell, its ``route``, its ``segments`` and what was
         ``written`` for each of them. ``NESTED_TRACES`` has the same parts as the ``value`` of each
-        treated string in a nested column, beside its ``path`` and ``pointer``.
+        treated string in a nested column, beside its ``path`` and ``pointer``. ``VARIANT_TRACES``
+        has them for the strings in VARIANT values.
         """
         if not treatments:
             return table
         prepare_session(table.sparkSession)
-        flat, nested = split_treatments(table.schema, treatments)
+        flat, nested, inner = split_treatments(table.schema, treatments)
         rows = self._prepared(table, treatments, row_key)
+        if inner:
+            rows = self._with_variant_traces(rows, VariantPaths(table.schema, SOURCE), inner)
         if nested:
-            rows = self._with_nested_traces(rows, StringPaths.nested_in(table.schema), nested)
+            strings = StringPaths.nested_in(table.schema, SOURCE)
+            rows = self._with_nested_traces(rows, strings, nested)
 
         kinds = {name: table.schema[name].dataType for name in flat}
         traces = {name: self._trace(name, how, kinds[name]) for name, how in flat.items()}
@@ -154,10 +168,10 @@ class Anonymizer:
             rows = rows.selectExpr("*", *(f"{traces[c][part]} AS {trace(c, part)}" for c in traces))
         new_values = {name: _joined(trace(name, "written"), kinds[name]) for name in flat}
         return rows.selectExpr(
-            *named({name: new_values.get(name, quoted(name)) for name in table.columns}),
-            *(f"{quoted(name)} AS {trace(name, 'original')}" for name in flat),
+            *named({name: new_values.get(name, _source(name)) for name in table.columns}),
+            *(f"{_source(name)} AS {trace(name, 'original')}" for name in flat),
             *(trace(name, part) for name in flat for part in traces[name]),
-            *([NESTED_TRACES] if nested else []),
+            *compress([NESTED_TRACES, VARIANT_TRACES], [nested, inner]),
         )
 
     def cells(self, cells: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
@@ -188,9 +202,38 @@ class Anonymizer:
     def _prepared(
         self, table: DataFrame, treatments: Treatments, row_key: Sequence[str]
     ) -> DataFrame:
-        """The table with the columns that ``_segments`` refers to."""
-        prose = _all_prose(table.schema, treatments)
-        return self.finder.prepare(table, prose, row_key) if prose else spread(table)
+        """The table as ``_opened``, with the further columns that ``_segments`` refers to."""
+        rows, prose = _opened(table, treatments), _all_prose(table.schema, treatments)
+        return self.finder.prepare(rows, prose, _renamed(row_key)) if prose else spread(rows)
+
+    def _with_variant_traces(
+        self, rows: DataFrame, held: VariantPaths, treatments: Treatments
+    ) -> DataFrame:
+        """Trace the strings that ``_opened`` has taken out, and put the new ones back in."""
+        hows = (
+            struct(path=literal(path), pii_type=literal(how.pii_type), is_text=str(how.is_text))
+            for path, how in treatments.items()
+        )
+        value, pii_type = "_string.value", TypeIn("_how.pii_type")
+
+        def either(expression: Callable[[bool], Sql]) -> Sql:
+            if not any(how.is_text for how in treatments.values()):
+                return expression(False)
+            return f"IF(_how.is_text, {expression(True)}, {expression(False)})"
+
+        written = self.pseudonyms.written("_parts")
+        whole = struct(original=value, route="_way", segments="_parts", written=written)
+        parts = either(lambda is_text: self._segments(value, pii_type, is_text, "_way"))
+        route = either(partial(routing.route, value, pii_type))
+        traced = let("_way", route, let("_parts", parts, whole))
+        leaf = struct(path="_how.path", pointer="_string.pointer", value=traced)
+        leaf = let("_how", f"array({', '.join(hows)})[_string.number]", leaf)
+        rows = rows.selectExpr("*", f"transform(_strings, _string -> {leaf}) AS {VARIANT_TRACES}")
+
+        new_strings = f"transform({VARIANT_TRACES}, _leaf -> array_join(_leaf.value.written, ''))"
+        new_values = variants.with_new_strings("_held", list(treatments), "_strings")
+        rows = evaluate_once(evaluate_once(rows, "_strings", new_strings), "_values", new_values)
+        return held.replace(rows, held.holders(treatments), "_held.pointer", "_values")
 
     def _with_nested_traces(
         self, rows: DataFrame, strings: StringPaths, treatments: Treatments
@@ -210,7 +253,7 @@ class Anonymizer:
 
     def _trace(self, name: str, how: Treatment, kind: DataType) -> dict[str, Sql]:
         """The expression of each part of a column's trace, in terms of the parts before it."""
-        value, parts = quoted(name), trace(name, "segments")
+        value, parts = _source(name), trace(name, "segments")
         written = self._written(parts, how)
         if kind in LARGEST_NUMBERS:
             value = f"string({value})"
@@ -237,11 +280,31 @@ def _joined(written: Sql, kind: DataType) -> Sql:
     return f"CAST({text} AS {kind.simpleString()})" if kind in LARGEST_NUMBERS else text
 
 
+def _source(name: str) -> Sql:
+    return quoted(SOURCE + name)
+
+
+def _renamed(names: Sequence[str]) -> list[str]:
+    return [SOURCE + name for name in names]
+
+
+def _opened(table: DataFrame, treatments: Treatments) -> DataFrame:
+    """The table under its ``SOURCE`` names, with any VARIANTs ``_held`` and their ``_strings``."""
+    rows, held = table.toDF(*_renamed(table.columns)), VariantPaths(table.schema, SOURCE)
+    if not (paths := held.inside(treatments)):
+        return rows
+    rows = evaluate_once(spread(rows), "_held", held.leaves(held.holders(paths)))
+    return evaluate_once(rows, "_strings", variants.strings_at("_held", paths))
+
+
 def _all_prose(schema: StructType, treatments: Treatments) -> Sql | None:
-    """A row's TEXT cells as one text, a line each; None if no column or path is TEXT."""
+    """An opened row's TEXT cells as one text, a line each; None if no column or path is TEXT."""
     prose = {name: how for name, how in treatments.items() if how.is_text}
-    flat, nested = split_treatments(schema, prose)
-    texts = [quoted(name) for name in flat]
+    flat, nested, inner = split_treatments(schema, prose)
+    texts = [_source(name) for name in flat]
     if nested:
-        texts.append(StringPaths.nested_in(schema).joined(nested))
+        texts.append(StringPaths.nested_in(schema, SOURCE).joined(nested))
+    if inner:
+        flags = ", ".join(str(path in inner) for path in VariantPaths(schema).inside(treatments))
+        texts.append(f"filter(_strings, _string -> array({flags})[_string.number]).value")
     return f"concat_ws('\\n', {', '.join(texts)})" if texts else None

@@ -12,7 +12,7 @@ from understudy.functions.routing import REPLACED
 from understudy.functions.values import ROW_TYPE, PiiType, by_type
 from understudy.operators.frames import lookup_join, summarize
 from understudy.operators.persons import mail_identifier, phone_identifier
-from understudy.operators.rewriting import Anonymizer, traced_cells
+from understudy.operators.rewriting import SOURCE, Anonymizer, traced_cells
 from understudy.plans.treatments import Treatments
 
 
@@ -40,21 +40,22 @@ class SelectiveAnonymizer(Anonymizer):
         self, table: DataFrame, treatments: Treatments, row_key: Sequence[str]
     ) -> DataFrame:
         # Rows that share this hash are offered each other's originals, which are chosen anyway.
-        content = f"{content_hash(table.schema)} AS _content"
+        content = f"{content_hash(table.schema)} AS row__content"
         unselective = Anonymizer(self.pseudonyms, self.finder, self.second_pass)
         spans = segments.spans(f"flatten({traced_cells(table.schema, treatments)}.segments)")
         originals = (
             unselective.traced(table.selectExpr("*", content), treatments, row_key)
-            .selectExpr("_content", f"inline({spans})")
+            .selectExpr("row__content", f"inline({spans})")
             .selectExpr("*", f"{term_of(ROW_TYPE, 'original')} AS term")
         )
         chosen = summarize(
             lookup_join(originals, self._terms, ["pii_type", "term"], "left_semi"),
-            ["_content"],
+            ["row__content"],
             _chosen="sort_array(collect_set(concat(pii_type, ':', original)))",
         )
         rows = super()._prepared(table.selectExpr("*", content), treatments, row_key)
-        return lookup_join(rows, chosen, ["_content"], "left")
+        rows = rows.withColumnRenamed(f"{SOURCE}row__content", "row__content")
+        return lookup_join(rows, chosen, ["row__content"], "left")
 
     def _segments(self, value: Sql, pii_type: PiiType | None, is_text: bool, route: Sql) -> Sql:
         is_chosen = "array_contains(_chosen, concat(_part.pii_type, ':', _part.original))"

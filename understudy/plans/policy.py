@@ -11,9 +11,10 @@ A policy is a YAML file::
             type: keep
 
 ``tables`` may also stand under a single key that names the store. Other keys of a rule are ignored.
-A name may be a nested path, such as ``team[].phones[]``, and ``phone`` also fits a column of whole
-numbers. A column that is listed both with a class and as ``free_text`` gets both passes. With
-``ignore_case: true`` beside ``tables``, names on file are found in prose whatever their case.
+A name may be a nested path, such as ``team[].phones[]``, or one inside a VARIANT column, such as
+``doc:customer.email``. ``phone`` also fits a column of whole numbers. A column that is listed both
+with a class and as ``free_text`` gets both passes. With ``ignore_case: true`` beside ``tables``,
+names on file are found in prose whatever their case.
 """
 
 from collections.abc import Container, Mapping
@@ -23,7 +24,7 @@ import yaml
 from pyspark.sql import SparkSession
 
 from understudy.functions.values import LARGEST_NUMBERS
-from understudy.operators.nested import StringPaths
+from understudy.operators.nested import StringPaths, VariantPaths
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, KEEP, Plan, Treatment
 from understudy.sources.database import Tables
 from understudy.sources.files import Files
@@ -91,7 +92,7 @@ class Policy:
             if table not in tables:
                 raise PolicyError(f"unknown table {table!r}")
             schema = tables[table].schema
-            if column in StringPaths(schema).paths:
+            if column in StringPaths(schema).paths or VariantPaths(schema).inside([column]):
                 continue
             if column not in schema.names:
                 raise PolicyError(f"unknown column {table}.{column}")

@@ -87,7 +87,7 @@ class Plan:
 
     def within(self, table: str, column: str) -> list[str]:
         """Of a column and the paths that lead into it, those that are treated."""
-        openings = tuple(column + step for step in (".", "[]", "{}"))
+        openings = tuple(column + step for step in (".", "[]", "{}", ":"))
         treated = self.for_table(table)
         return [name for name in treated if name == column or name.startswith(openings)]
 

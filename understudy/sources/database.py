@@ -48,6 +48,11 @@ class Database:
         """The session that the tables belong to."""
         return next(iter(self.tables.values())).sparkSession
 
+    @property
+    def common_key(self) -> list[str]:
+        """``[key]`` if every table has that column, else nothing."""
+        return [self.key] if all(map(self.row_key, self.tables)) else []
+
     def declared_type(self, table: str, column: str) -> DeclaredType:
         """A column's declared type; both fields are None if there is none."""
         return (self.declared or {}).get((table, column), DeclaredType())
