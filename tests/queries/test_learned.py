@@ -117,3 +117,38 @@ def test_a_saved_entity_model_hides_people_and_spares_places(spark, larger, tmp_
     sentence = texts(spark, ["Falei com Ana Monte e Rui Serra hoje."])
     found = ModelSpanFinder(saved_model(spark, str(tmp_path))).find(sentence, "text")
     assert in_order(found, segments.masked("segments")) == ["Falei com [NAME] e [NAME] hoje."]
+
+
+def test_one_model_marks_all_four_kinds_of_entity(spark, larger):
+    held_out = examples(larger, "prose", "test") + examples(larger, "cell", "test")
+    bodies = {row["id"]: row["body"] for row in held_out}
+    true = {(row["id"], *entity.values()) for row in held_out for entity in row["entities"] or []}
+    spans = learned.learn_entity_tagger(spark, larger.folder).collect()
+    assert all(text and bodies[key][start:end] == text for key, start, end, _, text in spans)
+    predicted = {span[:4] for span in spans}
+    assert f1_score(predicted, true) >= 0.93
+    for label in ("PER", "LOC", "ORG", "MISC"):
+        assert f1_score(*({it for it in own if it[3] == label} for own in (predicted, true))) >= 0.9
+
+
+def test_in_documents_the_model_hides_people_and_spares_other_runs(spark, larger):
+    written = learned.anonymize_documents_learned(spark, larger.folder)
+    rows = {row[:2]: row for row in written.collect()}
+    assert len(rows) == len(larger.document_cells)
+    given, family = larger.listed("given"), larger.listed("family")
+    hidden, spared = [], []
+    for cell in larger.document_cells:
+        row = rows[cell.row["line_id"], cell.column]
+        assert row.masked.count("[EMAIL]") == bf.masked(cell.parts).count("[EMAIL]")
+        for span in (part for part in cell.parts if part.stage == "new_name" and not cell.route):
+            words = span.text.split()
+            if words[0] in given and words[-1] in family:
+                hidden.append(not any(word in row.masked for word in words))
+            elif (given | family).isdisjoint(words):
+                spared.append(span.text in row.masked)
+    assert sum(hidden) >= 0.9 * len(hidden) > 0 and sum(spared) >= 0.8 * len(spared) > 0
+
+    for field, strings in larger.document_strings.items():
+        [pii_type] = {rows[line["line_id"], pointer].pii_type for line, pointer, *_ in strings}
+        usual, reason = larger.document_classes[field]
+        assert pii_type == usual or ({pii_type, usual} == {"name", None} and reason != "keyword")

@@ -1,8 +1,5 @@
 """All examples here are made up."""
 
-import sys
-from types import SimpleNamespace
-
 import pytest
 
 from tests.support.awkward_rows import PROSE
@@ -10,7 +7,7 @@ from tests.support.samples import LEXICON, frame, in_order, texts
 from understudy.functions import segments
 from understudy.learning.entity_classifier import EntityClassifier
 from understudy.learning.name_tagger import NameTagger
-from understudy.learning.pretrained import ModelSpanFinder, detect_plan_with_model, spacy_model
+from understudy.learning.pretrained import ModelSpanFinder, PersonSpanFinder, detect_plan_with_model
 from understudy.plans.treatments import AS_NAME, Plan
 from understudy.sources.database import Database
 
@@ -69,7 +66,12 @@ def test_a_saved_classifier_predicts_unseen_values(spark, tmp_path):
 @pytest.fixture
 def own_model():
     entities = {"zed": "PER", "Vila Nova": "LOC", "Vila Velha": "LOC"}
-    return lambda: lambda values: [[e for e in entities.items() if e[0] in v] for v in values]
+
+    def found_in(value):
+        places = ((value.find(text), len(text), label) for text, label in entities.items())
+        return [(start, start + length, label) for start, length, label in places if start >= 0]
+
+    return lambda: lambda values: map(found_in, values)
 
 
 def test_a_callers_model_overrules_name_shape_in_prose(spark, own_model):
@@ -84,8 +86,17 @@ def test_a_callers_model_overrules_name_shape_in_columns(spark, own_model):
     assert detect_plan_with_model(database, own_model) == expected
 
 
-def test_a_spacy_pipeline_is_read_as_pairs_of_text_and_label(monkeypatch):
-    found = [SimpleNamespace(text="zed", label_="PERSON"), SimpleNamespace(text="x", label_="LOC")]
-    pipeline = SimpleNamespace(pipe=lambda values: [SimpleNamespace(ents=found) for _ in values])
-    monkeypatch.setitem(sys.modules, "spacy", SimpleNamespace(load={"made_up": pipeline}.get))
-    assert list(spacy_model("made_up")()(["text"])) == [[("zed", "PER"), ("x", "LOC")]]
+def test_persons_give_way_to_earlier_spans_and_replace_capitalized_runs(spark):
+    def model():
+        return lambda values: [[(0, value.find(" in "), "PER")] for value in values]
+
+    known = frame(spark, "name string", ("rui paz",))
+    prose = ["eva rui paz, zed in Vila Nova", "a@example.org in Lisboa Norte", "zoé in 🙂", None]
+    found = PersonSpanFinder(model, known).find(texts(spark, prose), "text")
+    assert in_order(found, "array_join(segments.original, '')") == prose
+    assert in_order(found, segments.masked("segments")) == [
+        "[NAME] [NAME], [NAME] in Vila Nova",
+        "[EMAIL] in Lisboa Norte",
+        "[NAME] in 🙂",
+        None,
+    ]

@@ -12,18 +12,52 @@ from understudy.functions import segments
 from understudy.functions.expressions import Sql, literal, strings, struct
 
 PERSON, NO_ENTITY = "PER", "NONE"
-THINGS = ("LOC", "ORG", "MISC")
-LABELS = (PERSON, *THINGS, NO_ENTITY)
+ENTITY_LABELS = (PERSON, "LOC", "ORG", "MISC")
+LABELS = (*ENTITY_LABELS, NO_ENTITY)
+ALL_LABELS = "*"
 
 # The label of an example's first entity.
 FIRST_LABEL = f"coalesce(get(entities, 0).label, '{NO_ENTITY}')"
 
 
-def marked_offsets(labels: Sequence[str] = (PERSON,)) -> Sql:
-    """The distinct ``(start_pos, end_pos)`` of an example's entities with one of the labels."""
+def marked_entities(labels: Sequence[str] = ENTITY_LABELS) -> Sql:
+    """An example's distinct entities that have both offsets and one of the labels, in order."""
     is_located = "e.start_pos IS NOT NULL AND e.end_pos IS NOT NULL"
     wanted = f"filter(entities, e -> array_contains({strings(labels)}, e.label) AND {is_located})"
-    return f"coalesce(array_distinct({_offsets(wanted)}), array())"
+    entity = struct(start_pos="int(s.start_pos)", end_pos="int(s.end_pos)", label="s.label")
+    return f"coalesce(sort_array(array_distinct(transform({wanted}, s -> {entity}))), array())"
+
+
+def marked_offsets(labels: Sequence[str] = (PERSON,)) -> Sql:
+    """The distinct ``(start_pos, end_pos)`` of an example's entities with one of the labels."""
+    return f"array_distinct({_offsets(marked_entities(labels))})"
+
+
+def entity_accuracy(examples: DataFrame, predicted: Sql) -> DataFrame:
+    """Precision, recall and F1 of the ``predicted`` entities, per ``label`` and for all as ``*``.
+
+    An entity is correct only if its offsets and its label are. A ratio is null if its divisor is 0.
+    """
+
+    def score(label: str) -> Sql:
+        is_counted = "true" if label == ALL_LABELS else f"s.label = '{label}'"
+        counts = {
+            f"n_{kind}": f"coalesce(sum(array_size(filter(`{kind}`, s -> {is_counted}))), 0)"
+            for kind in ("true", "predicted", "correct")
+        }
+        return struct(label=literal(label), **counts)
+
+    return (
+        examples.selectExpr(f"{marked_entities()} AS `true`", f"{predicted} AS predicted")
+        .selectExpr("*", "array_intersect(predicted, `true`) AS correct")
+        .selectExpr(f"inline(array({', '.join(map(score, [*ENTITY_LABELS, ALL_LABELS]))}))")
+        .selectExpr(
+            "*",
+            "try_divide(n_correct, n_predicted) AS span_precision",
+            "try_divide(n_correct, n_true) AS span_recall",
+            "try_divide(2 * n_correct, n_predicted + n_true) AS span_f1",
+        )
+    )
 
 
 def span_accuracy(examples: DataFrame, predictions: Mapping[str, Sql]) -> DataFrame:

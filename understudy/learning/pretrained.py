@@ -4,21 +4,22 @@ What the model takes for a place, a firm or a product overrules the shape of a n
 is not classified as names, and such a phrase is not replaced as a new name.
 
 A model is given as a loader: a function that runs once in each task and returns a recognizer. A
-recognizer takes a list of texts and gives, for each, its entities as ``(text, label)`` pairs, with
-``PER`` as the label of a person.
+recognizer takes a list of texts and gives, for each, its entities as ``(start, end, label)``, in
+code points with the end exclusive. ``PER`` is the label of a person. An ``EntityTagger`` has one.
 """
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from understudy.concurrency import for_each
-from understudy.functions.characters import LETTER, NOT_AFTER_WORD, has_match, trim
+from understudy.functions.characters import LETTER, NOT_AFTER_WORD, has_match
 from understudy.functions.expressions import Sql
 from understudy.functions.patterns import (
     BASIC_RULES,
@@ -30,96 +31,85 @@ from understudy.functions.patterns import (
     SpanRule,
 )
 from understudy.functions.values import has_name_shape
-from understudy.learning.annotations import PERSON, THINGS
-from understudy.learning.name_tagger import NameTagger, tagged_spans
-from understudy.learning.tokens import Tokens
+from understudy.learning.annotations import PERSON
+from understudy.learning.entity_tagger import Entity, EntityTagger
 from understudy.operators.cells import all_string_paths, melt
-from understudy.operators.detection import decide_by_last_key, plan_from, sample_votes
+from understudy.operators.detection import NameVote, decide_by_last_key, plan_from, sample_votes
+from understudy.operators.frames import evaluate_once, spread, with_sql
 from understudy.operators.prose import SpanFinder
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Plan
 from understudy.sources.database import Database
+from understudy.sources.lexicon import Lexicon
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Recognizer = Callable[[list[str]], Iterable[Iterable[tuple[str, str]]]]
+Recognizer = Callable[[list[str]], Iterable[Iterable[Entity]]]
 ModelLoader = Callable[[], Recognizer]
 
 _ENTITIES = "_entities"
+_STAGE = "model_name"
+_MODEL_FILE = "tagger.json"
 
-# The two taggers of a saved model, each with the labels it learns and what a missed token costs.
-# Sparing a phrase may leave a person in clear, so things must be the likelier reading.
-_TAGGERS = {PERSON: ((PERSON,), 3), "THING": (THINGS, 1)}
+# From the first letter to the last, with the accents that may follow it.
+_ACCENTS = "\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}"
+_LETTER_TO_LETTER = re.compile(rf"[^\W\d_](?:.*[^\W\d_])?[{_ACCENTS}]*", re.DOTALL)
 
 
-def spacy_model(name: str = "pt_core_news_lg") -> ModelLoader:
-    """A spaCy pipeline, which must be installed on the executors."""
+def train_model(examples: DataFrame, folder: str, lexicon: Lexicon | None = None) -> None:
+    """Train an ``EntityTagger`` on marked examples, and save it in a folder."""
+    EntityTagger.train(examples, lexicon).save(examples.sparkSession, f"{folder}/{_MODEL_FILE}")
 
-    def load() -> Recognizer:
-        import spacy
 
-        pipeline = spacy.load(name)
-        pipeline.max_length = sys.maxsize
-        return lambda texts: (
-            [(entity.text, entity.label_.replace("PERSON", PERSON)) for entity in document.ents]
-            for document in pipeline.pipe(texts)
-        )
-
-    return load
-
-
-def train_model(examples: DataFrame, folder: str) -> None:
-    """Train taggers of persons and of places, firms and products on marked examples; save both."""
+def saved_model(spark: SparkSession, folder: str) -> ModelLoader:
+    """The model that ``train_model`` has saved."""
+    recognizer = EntityTagger.load(spark, f"{folder}/{_MODEL_FILE}").recognizer
+    return lambda: recognizer
 
-    def train(label: str) -> None:
-        tagger = NameTagger.train(examples, *_TAGGERS[label])
-        tagger.save(examples.sparkSession, f"{folder}/{label}.json")
 
-    for_each(examples.sparkSession, _TAGGERS, train)
+def recognize(text: Sql, model: ModelLoader) -> Column:
+    """A text's entities: ``start_pos``, ``end_pos``, ``label`` and ``text``. Null has none."""
 
+    def entities(recognizer: Recognizer, values: list[str | None]) -> list:
+        texts = [value or "" for value in values]
+        return [
+            [(start, end, label, own[start:end]) for start, end, label in found]
+            for own, found in zip(texts, recognizer(texts), strict=True)
+        ]
 
-def saved_model(spark: SparkSession, folder: str) -> ModelLoader:
-    """The model that ``train_model`` has saved."""
-    taggers = {label: NameTagger.load(spark, f"{folder}/{label}.json") for label in _TAGGERS}
-    models = {label: (t.intercept, np.array(t.weights, np.int32)) for label, t in taggers.items()}
+    fields = "start_pos: int, end_pos: int, label: string, text: string"
+    return _on_batches(model, entities, f"array<struct<{fields}>>", text)
 
-    def entities(texts: list[str]) -> list[list[tuple[str, str]]]:
-        tokens, found = Tokens(texts), [[] for _ in texts]
-        for label, model in models.items():
-            for number, start, end in tagged_spans(tokens, *model):
-                found[number].append((texts[number][start:end], label))
-        return found
 
-    return lambda: entities
+def with_entities(rows: DataFrame, text: Sql, model: ModelLoader) -> DataFrame:
+    """Add the ``predicted`` entities of a text, shaped like the marks of an example."""
+    found = spread(rows).withColumn("predicted", recognize(text, model))
+    mark = "struct(_entity.start_pos, _entity.end_pos, _entity.label)"
+    return with_sql(found, {"predicted": f"transform(predicted, _entity -> {mark})"})
 
 
-def recognize(text: Sql, model: ModelLoader) -> Column:
-    """The model's entities in a text, as an array of ``text`` and ``label``; empty for null."""
-    result_type = pa.list_(pa.struct([("text", pa.string()), ("label", pa.string())]))
+def model_vote(model: ModelLoader, rules: DetectionRules = DEFAULT_RULES) -> NameVote:
+    """A short value is a name if it holds a person. Its shape counts only if it holds no entity."""
+    is_voter = f"sample_rank <= {rules.name_voters} AND length(value) <= {LONGEST_NAME}"
+    by_model = f"array_contains({_ENTITIES}.label, '{PERSON}')"
+    is_person = f"IF(array_size({_ENTITIES}) > 0, {by_model}, {has_name_shape('value')})"
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        recognizer = model()
-        for batch in batches:
-            found = recognizer([value or "" for value in batch.to_pylist()])
-            yield pa.array([list(entities) for entities in found], result_type)
+    def vote(sample: DataFrame) -> DataFrame:
+        judged = sample.withColumn(_ENTITIES, recognize(f"IF({is_voter}, value, NULL)", model))
+        return with_sql(judged, {"is_person": is_person})
 
-    return F.arrow_udf(run, "array<struct<text: string, label: string>>")(F.expr(text))
+    return vote
 
 
 def detect_plan_with_model(
     database: Database, model: ModelLoader, rules: DetectionRules = DEFAULT_RULES
 ) -> Plan:
-    """Like ``detect_plan``, but the model votes on names. Shape counts only if it abstains."""
-    is_voter = f"sample_rank <= {rules.name_voters} AND length(value) <= {LONGEST_NAME}"
+    """Like ``detect_plan``, but with the ``model_vote`` on names."""
     cells = melt(database.tables, all_string_paths(database.tables))
-    sample = sample_values(cells, rules.sample_size).withColumn(
-        _ENTITIES, recognize(f"IF({is_voter}, {trim('value')}, NULL)", model)
-    )
-    by_model = f"array_contains({_ENTITIES}.label, '{PERSON}')"
-    is_person = f"IF(array_size({_ENTITIES}) > 0, {by_model}, {has_name_shape('value')})"
-    votes = sample_votes(sample, is_person, rules)
+    sample = model_vote(model, rules)(sample_values(cells, rules.sample_size))
+    votes = sample_votes(sample, "is_person", rules)
     return plan_from(database, decide_by_last_key(votes, database.tables, rules))
 
 
@@ -148,5 +138,67 @@ class ModelSpanFinder(SpanFinder):
         self._model = model
 
     def prepare(self, rows: DataFrame, text: Sql, row_key: Sequence[str] = ()) -> DataFrame:
-        prepared = super().prepare(rows, text, row_key)
-        return prepared.withColumn(_ENTITIES, recognize(text, self._model))
+        prepared = evaluate_once(super().prepare(rows, text, row_key), _ENTITIES, text)
+        return prepared.withColumn(_ENTITIES, recognize(_ENTITIES, self._model))
+
+
+class PersonSpanFinder(SpanFinder):
+    """A ``SpanFinder`` in which the model's persons take the place of capitalized runs altogether.
+
+    The model reads each whole text on its own. Where one of its persons overlaps a span of the
+    rules, that span stands, and the words around it become spans of their own.
+    """
+
+    def __init__(
+        self,
+        model: ModelLoader,
+        known_names: DataFrame | None = None,
+        before: Sequence[SpanRule] = BASIC_RULES,
+        ignore_case: bool = False,
+    ):
+        super().__init__(known_names, before, (), ignore_case)
+        self._model = model
+
+    def find(self, rows: DataFrame, text: str, row_key: Sequence[str] = ()) -> DataFrame:
+        found = evaluate_once(super().find(rows, text, row_key), "segments", "array(segments)")
+        return found.withColumn("segments", self.completed("segments")[0])
+
+    def completed(self, segment_lists: Sql) -> Column:
+        def complete(recognizer: Recognizer, rows: list[list]) -> list:
+            lists = (parts for row in rows for parts in row if parts)
+            found = iter(recognizer(["".join(it["original"] for it in parts) for parts in lists]))
+            return [[parts and _with_persons(parts, next(found)) for parts in row] for row in rows]
+
+        segments = "array<struct<stage: string, pii_type: string, original: string>>"
+        return _on_batches(self._model, complete, f"array<{segments}>", segment_lists)
+
+
+def _on_batches(model: ModelLoader, compute: Callable, result: str, value: Sql) -> Column:
+    result_type = to_arrow_type(DataType.fromDDL(result))
+
+    def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        recognizer = model()
+        for batch in batches:
+            yield pa.array(compute(recognizer, batch.to_pylist()), result_type)
+
+    return F.arrow_udf(apply_model, result)(F.expr(value))
+
+
+def _with_persons(segments: list[dict], entities: Iterable[Entity]) -> list[tuple]:
+    text = "".join(part["original"] for part in segments)
+    pending = sorted((entity[:2] for entity in entities if entity[2] == PERSON), reverse=True)
+    parts, done, end = [], 0, 0
+    for part in segments:
+        end += len(part["original"])
+        while pending and pending[-1][0] < end:
+            first, last = pending[-1]
+            name = _LETTER_TO_LETTER.search(text, max(first, done), min(last, end))
+            if name and not part["pii_type"]:
+                parts += [(None, None, text[done : name.start()]), (_STAGE, NAME, name[0])]
+                done = name.end()
+            if last > end:
+                break
+            pending.pop()
+        parts.append((part["stage"], part["pii_type"], text[done:end]))
+        done = end
+    return parts

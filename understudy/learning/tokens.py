@@ -5,8 +5,9 @@ Training and tagging both go through here, inside Spark's tasks, so they cannot
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby
+from unicodedata import combining, normalize
 from zlib import crc32
 
 import numpy as np
@@ -20,8 +21,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ACCENT = "[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]"
 _TOKEN_AND_GAP = re.compile(rf"(?:(?:[^\W\d_]+|{_ACCENT})+|\d+|.)\s*", re.DOTALL)
 
+_TRAITS = ("word", "ending", "shape", "case", "listed")
+
 # Each feature combines traits of the tokens at some distances from the one that is judged.
-_FEATURES = (
+FEATURES = (
     *([("word", distance)] for distance in range(-3, 4)),
     *([("shape", distance)] for distance in range(-2, 3)),
     *([("ending", distance)] for distance in range(-1, 2)),
@@ -42,16 +45,19 @@ class Tokens:
         text_no: which of the texts the token is in.
         start, end: its code point offsets in that text, end exclusive.
         is_word: whether it starts with a letter.
+        is_first: whether it is the first of its text.
     """
 
-    def __init__(self, texts: Sequence[str | None]):
+    def __init__(self, texts: Sequence[str | None], listed: Mapping[str, int] | None = None):
+        """``listed``, from ``listed_words``, gives the trait of that name; by default it is 0."""
         per_text = [_TOKEN_AND_GAP.findall(text or "") for text in texts]
         pieces = pa.array(list(chain.from_iterable(per_text)), pa.string()).dictionary_encode()
-        distinct = np.array([_traits(piece) for piece in pieces.dictionary.to_pylist()], np.int64)
-        *traits, is_word, length, with_gap = distinct.reshape(-1, 6)[pieces.indices.to_numpy()].T
-        self._traits = dict(zip(("word", "ending", "shape"), np.uint32(traits), strict=True))
+        distinct = np.int64([_traits(piece, listed) for piece in pieces.dictionary.to_pylist()])
+        *traits, is_word, length, with_gap = distinct.reshape(-1, 8)[pieces.indices.to_numpy()].T
+        self._traits = dict(zip(_TRAITS, np.uint32(traits), strict=True))
         self.is_word = is_word > 0
         self.text_no = np.repeat(np.arange(len(texts)), [len(found) for found in per_text])
+        self.is_first = np.diff(self.text_no, prepend=-1) > 0
         text_starts = np.cumsum([0, *(len(text or "") for text in texts)])
         self.start = np.cumsum(with_gap) - with_gap - text_starts[self.text_no]
         self.end = self.start + length
@@ -62,25 +68,36 @@ class Tokens:
         nearest = wanted.clip(0, len(values) - 1)
         return values[nearest] * ((nearest == wanted) & (self.text_no[nearest] == self.text_no))
 
-    def features(self) -> Iterator[np.ndarray]:
+    def features(self, wanted: Sequence[list] = FEATURES) -> Iterator[np.ndarray]:
         """Each feature in turn, as a 32-bit hash per token."""
-        for number, feature in enumerate(_FEATURES):
+        for number, feature in enumerate(wanted):
             hashed = np.full(len(self.start), number + 1, np.uint32)
             for trait, distance in feature:
                 hashed = hashed * _ODD_MULTIPLIER + self.beside(self._traits[trait], distance)
             yield hashed
 
 
-def _traits(piece: str) -> tuple[int, ...]:
-    """Hashes of a token's word, ending and shape; whether it is a word; its length and its piece's.
+def listed_words(given: Iterable[str], family: Iterable[str]) -> dict[str, int]:
+    """Name words without case or accents: 1 for a given name, 2 for a family name, 3 for both."""
+    given, family = set(map(_plain, given)), set(map(_plain, family))
+    return {word: (word in given) + 2 * (word in family) for word in sorted(given | family)}
+
+
+def _plain(word: str) -> str:
+    return "".join(c for c in normalize("NFD", word.lower()) if not combining(c))
+
+
+def _traits(piece: str, listed: Mapping[str, int] | None) -> tuple[int, ...]:
+    """A token's ``_TRAITS`` as numbers; whether it is a word; its length and its piece's.
 
-    The shape has ``A``, ``a`` and ``9`` for each run of capitals, other letters and digits, and
-    tells whether a space or a line break follows.
+    The case has ``A``, ``a`` and ``9`` for each run of capitals, other letters and digits. The
+    shape also tells whether a space or a line break follows.
     """
     token = piece.rstrip()
     word, gap = token.lower(), piece[len(token) :]
     kinds = ("A" if c.isupper() else "9" if c.isdecimal() else "a" for c in token if c.isalnum())
     shape = "".join(kind for kind, _ in groupby(kinds)) or token
     spacing = "\n" if "\n" in gap else " " * bool(gap)
-    hashes = (crc32(trait.encode()) for trait in (word, word[-3:], shape + spacing))
-    return *hashes, token[:1].isalpha(), len(token), len(piece)
+    hashes = (crc32(trait.encode()) for trait in (word, word[-3:], shape + spacing, shape))
+    entry = listed.get(_plain(word), 0) if listed else 0
+    return *hashes, entry, token[:1].isalpha(), len(token), len(piece)

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from copy import copy
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from understudy.functions import segments
 from understudy.functions.characters import (
@@ -121,6 +122,10 @@ class SpanFinder:
             f"{segments.split_text(quoted(text), self.rules)} AS segments",
         )
 
+    def completed(self, segment_lists: Sql) -> Column:
+        """Several texts' segments by ``rules``, each possibly null, with any spans beyond those."""
+        return F.expr(segment_lists)
+
 
 def with_remembered_names(
     segmented: DataFrame, known_names: DataFrame, row_key: Sequence[str] = ()

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from understudy.functions import segments
 from understudy.functions.patterns import NEW_NAMES
+from understudy.jobs.document_store import anonymize_document_store
+from understudy.jobs.entity_model import train_and_score
 from understudy.learning import pretrained
 from understudy.learning.annotations import FIRST_LABEL, span_accuracy
 from understudy.learning.entity_classifier import EntityClassifier
@@ -20,7 +22,6 @@ from understudy.sources.workspace import store
 
 log = logging.getLogger(__name__)
 
-SPACY_VARIABLE = "UNDERSTUDY_SPACY_MODEL"
 MODEL_VARIABLE = "UNDERSTUDY_ENTITY_MODEL"
 
 
@@ -68,11 +69,40 @@ def scrub_text_learned(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def learn_entity_tagger(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, save and score one model of all entities; returns its spans in the test fold."""
+    data = HelpDesk(spark, folder)
+    tagged = train_and_score(
+        _fold(data, "train"), _fold(data, "test"), data.output("entity_model"), data.lexicon
+    )
+    return tagged.selectExpr("id", "body", "inline(predicted)").selectExpr(
+        "* EXCEPT (body)", "substr(body, start_pos + 1, end_pos - start_pos) AS span_text"
+    )
+
+
+def anonymize_documents_learned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all collections with an entity model deciding on names; returns every string.
+
+    The model comes from where that of ``pretrained_entity_scrub`` does.
+    """
+    data = HelpDesk(spark, folder)
+    run = anonymize_document_store(
+        data.table("collection_dump"),
+        data.output("collections"),
+        replace(data.settings, entity_model=_entity_model(data)),
+        keep_review=True,
+        review_untreated=True,
+    )
+    return run.review_with_classes().select(
+        "line_id", "pointer", "collection_name", "pii_type", "masked", "new_value"
+    )
+
+
 def pretrained_entity_scrub(spark: SparkSession, folder: str) -> DataFrame:
     """The database's treated cells when an entity model has a say in classes and in prose.
 
-    ``UNDERSTUDY_SPACY_MODEL`` names an installed spaCy pipeline, or ``UNDERSTUDY_ENTITY_MODEL`` the
-    folder of a saved model. With neither, one is first trained on the hand-marked examples.
+    ``UNDERSTUDY_ENTITY_MODEL`` names the folder of a saved model. Without it, one is first trained
+    on the hand-marked examples.
     """
     data = HelpDesk(spark, folder)
     data.settings = replace(data.settings, entity_model=_entity_model(data))
@@ -85,14 +115,16 @@ def pretrained_entity_scrub(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entity_model(data: HelpDesk) -> pretrained.ModelLoader:
-    if pipeline := os.environ.get(SPACY_VARIABLE):
-        return pretrained.spacy_model(pipeline)
     if not (saved := os.environ.get(MODEL_VARIABLE)):
         saved = data.output("entity_model")
-        pretrained.train_model(data.table("annotated_texts").where("fold = 'train'"), saved)
+        pretrained.train_model(_fold(data, "train"), saved, data.lexicon)
     return pretrained.saved_model(data.spark, saved)
 
 
+def _fold(data: HelpDesk, fold: str) -> DataFrame:
+    return data.table("annotated_texts").where(f"fold = '{fold}'")
+
+
 def _examples(data: HelpDesk, kind: str, fold: str | None = None) -> DataFrame:
     examples = data.table("annotated_texts").where(f"kind = '{kind}'")
     return examples.where(f"fold = '{fold}'") if fold else examples
