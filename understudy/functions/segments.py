@@ -20,7 +20,14 @@ from string import ascii_lowercase
 
 from understudy.functions.characters import substitute
 from understudy.functions.expressions import Sql, let, literal, running_totals, strings, struct
-from understudy.functions.patterns import MARK, PII_TYPES, PatternRule, PhraseRule, SpanRule
+from understudy.functions.patterns import (
+    MARK,
+    PII_TYPES,
+    LayoutRule,
+    PatternRule,
+    PhraseRule,
+    SpanRule,
+)
 
 WHOLE_CELL = "cell"
 
@@ -42,9 +49,9 @@ _BEGINNINGS = "array(16, 12, 10, 8, 6, 4, 3, 2, 1)"
 def split_text(text: Sql, rules: Sequence[SpanRule]) -> Sql:
     """The segments of ``text``; each rule searches only the stretches left by earlier ones."""
     marked = _escape(text)
+    fences = {PatternRule: _fence_matches, PhraseRule: _fence_phrases, LayoutRule: _fence_layouts}
     for tag, rule in zip(_SPAN_TAGS[: len(rules)], rules, strict=True):
-        fence = _fence_phrases if isinstance(rule, PhraseRule) else _fence_matches
-        marked = fence(marked, rule, MARK + tag)
+        marked = fences[type(rule)](marked, rule, MARK + tag)
     parts = _split_marked(marked, rules)
     for rule in rules:
         if isinstance(rule, PhraseRule) and rule.stand_for:
@@ -168,6 +175,29 @@ def _fence_phrases(marked: Sql, rule: PhraseRule, opening: str) -> Sql:
     return let("_text", marked, f"IF(array_size({rule.phrases}) > 0, {fenced}, _text)")
 
 
+def _fence_layouts(marked: Sql, rule: LayoutRule, opening: str) -> Sql:
+    def pattern(layout: Sql) -> Sql:
+        return _replace(_verbatim(layout), "9", r"\d")
+
+    if isinstance(rule.layouts, tuple):
+        # Without a lambda, Spark folds the pattern into a constant and compiles it once.
+        longest_first = sorted(rule.layouts, key=len, reverse=True)
+        patterns = f"array({', '.join(pattern(literal(layout)) for layout in longest_first)})"
+        initials = literal("".join(sorted({layout[0] for layout in rule.layouts})))
+    else:
+        by_length = "(_one, _other) -> length(_other) - length(_one)"
+        longest_first = f"array_sort({rule.layouts}, {by_length})"
+        patterns = f"transform({longest_first}, _layout -> {pattern('_layout')})"
+        initials = f"array_join(transform({rule.layouts}, _layout -> left(_layout, 1)), '')"
+    fenced = _fence(
+        "_text",
+        _between(f"[^{MARK}", pattern(initials), "]+"),
+        _between(r"(?<!\d)(?:", f"array_join({patterns}, '|')", r")(?!\d)"),
+        opening,
+    )
+    return let("_text", marked, f"IF({initials} != '', {fenced}, _text)")
+
+
 def _any_of(phrases: Sql) -> Sql:
     """A pattern that tries the sorted ``phrases`` in their order.
 

@@ -6,17 +6,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from understudy.concurrency import together
 from understudy.functions.lifelike import COUNTRY_CODES, LifelikePseudonymizer
-from understudy.functions.patterns import BASIC_RULES, EXTENDED_RULES
+from understudy.functions.patterns import BASIC_RULES, EXTENDED_RULES, PHONE, LayoutRule
 from understudy.functions.pseudonyms import Pseudonymizer
-from understudy.learning.pretrained import ModelLoader, ModelSpanFinder, detect_plan_with_model
+from understudy.learning.pretrained import (
+    ModelLoader,
+    ModelSpanFinder,
+    PersonSpanFinder,
+    detect_plan_with_model,
+    model_vote,
+)
 from understudy.operators.cells import all_string_columns
-from understudy.operators.detection import detect_plan
+from understudy.operators.detection import NameVote, detect_plan, lexicon_vote
+from understudy.operators.phone_layouts import STAGE
 from understudy.operators.prose import SpanFinder, names_in_plan
 from understudy.operators.rewriting import Anonymizer
+from understudy.operators.variants import classify_variants, has_variants
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
-from understudy.plans.treatments import Plan
+from understudy.plans.treatments import Plan, Treatment
 from understudy.sources.database import TEXT, Database
 from understudy.sources.lexicon import DEFAULT_LOCALE, Lexicon
 
@@ -60,6 +69,10 @@ class Settings:
         country_codes: those that such lifelike numbers keep.
         extended_json: whether JSON documents wrap their numbers, dates and ids in strings, as
             ``{"$numberLong": "5"}`` does. These then stay as they are.
+        most_field_names: if given, the objects at a path of JSON documents or VARIANT values are
+            keyed by data when they have more distinct keys than this. Such keys are classified and
+            replaced like a column. By default all keys stay.
+        phone_layouts: further ways to write a phone in prose, such as ``(99) 9999-9999``.
     """
 
     secret: str = field(repr=False)
@@ -76,6 +89,8 @@ class Settings:
     max_length: int | None = None
     country_codes: tuple[str, ...] = COUNTRY_CODES
     extended_json: bool = False
+    most_field_names: int | None = None
+    phone_layouts: tuple[str, ...] = ()
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
@@ -97,26 +112,38 @@ class Settings:
             "choice of passes": self.passes.value,
             "choice of patterns": self.extended_patterns,
             "choice of text columns": self.all_columns_as_text,
+            "set of phone layouts": self.phone_layouts or None,
+            "limit on field names": self.most_field_names,
             "use of an entity model": self.entity_model is not None,
         }
 
-    def finder(self, known_names: DataFrame | None) -> SpanFinder:
+    @property
+    def name_vote(self) -> NameVote:
+        """How a sampled value is told to be a name: by the entity model, or else by the lexicon."""
+        if self.entity_model is None:
+            return lexicon_vote(self.lexicon)
+        return model_vote(self.entity_model, self.rules)
+
+    def finder(
+        self, known_names: DataFrame | None, with_model: type[SpanFinder] = ModelSpanFinder
+    ) -> SpanFinder:
         """Finds the spans in prose, by the chosen patterns and model and the given names."""
         patterns = EXTENDED_RULES if self.extended_patterns else BASIC_RULES
+        if self.phone_layouts:
+            *others, fixed_phones = patterns
+            patterns = (*others, LayoutRule(STAGE, PHONE, self.phone_layouts), fixed_phones)
         ignore_case = self.ignore_case or self.policy.ignore_case
         if self.entity_model is None:
             return SpanFinder(known_names, patterns, ignore_case=ignore_case)
-        return ModelSpanFinder(self.entity_model, known_names, patterns, ignore_case)
+        return with_model(self.entity_model, known_names, patterns, ignore_case)
 
     def plan(self, database: Database) -> Plan:
         """Classify a database and lay the policy over the result."""
         self.policy.check(database.tables)
-        if self.all_columns_as_text:
-            columns = all_string_columns(database.tables).items()
-            database = replace(database, declared={(t, c): TEXT for t, cs in columns for c in cs})
-        if self.entity_model is None:
-            return self.policy.apply(detect_plan(database, self.lexicon, self.rules))
-        return self.policy.apply(detect_plan_with_model(database, self.entity_model, self.rules))
+        typed, in_variants = together(
+            database.spark, lambda: self._typed_plan(database), lambda: self._variant_plan(database)
+        )
+        return self.policy.apply(Plan([*typed, *in_variants]))
 
     def anonymizer(self, database: Database, plan: Plan) -> Anonymizer:
         """An anonymizer that knows the names in all the name columns of a database."""
@@ -128,3 +155,25 @@ class Settings:
         """An anonymizer that also looks for the given names in prose."""
         second_pass = self.passes is not Passes.STRUCTURED
         return Anonymizer(self.pseudonyms, self.finder(known_names), second_pass)
+
+    def document_anonymizer(self, known_names: DataFrame) -> Anonymizer:
+        """The same for JSON documents, where an entity model alone decides on further names."""
+        second_pass = self.passes is not Passes.STRUCTURED
+        return Anonymizer(self.pseudonyms, self.finder(known_names, PersonSpanFinder), second_pass)
+
+    def _typed_plan(self, database: Database) -> Plan:
+        if self.all_columns_as_text:
+            columns = all_string_columns(database.tables).items()
+            database = replace(database, declared={(t, c): TEXT for t, cs in columns for c in cs})
+        if self.entity_model is None:
+            return detect_plan(database, self.lexicon, self.rules)
+        return detect_plan_with_model(database, self.entity_model, self.rules)
+
+    def _variant_plan(self, database: Database) -> Plan:
+        if not has_variants(database.tables):
+            return Plan()
+        classes = classify_variants(database, self.name_vote, self.rules, self.most_field_names)
+        return Plan(
+            (*row[:2], Treatment(row.pii_type, row.is_text or self.all_columns_as_text))
+            for row in classes.collect()
+        )

@@ -12,7 +12,7 @@ from understudy.operators.frames import summarize
 # Bounds the broadcast of cut-offs. A column without one is ranked in full, with the same result.
 _MOST_CUT_OFFS = 100_000
 
-_DIGEST = "sha2(value, 256)"
+DIGEST = "sha2(value, 256)"
 # A cut-off is the first hex digits of a digest, as many as fit a long.
 _DIGITS = 15
 
@@ -26,10 +26,15 @@ def sample_values(cells: DataFrame, size: int) -> DataFrame:
     values = cells.selectExpr(*COLUMN_KEY, "value")
     contenders = (
         values.join(F.broadcast(_cut_offs(values, size)), COLUMN_KEY, "left")
-        .where(f"_cut_off IS NULL OR left({_DIGEST}, {_DIGITS}) <= _cut_off")
+        .where(f"_cut_off IS NULL OR left({DIGEST}, {_DIGITS}) <= _cut_off")
         .drop("_cut_off")
     )
-    return _lowest(contenders.distinct(), _DIGEST, size)
+    return lowest_digests(contenders.distinct(), size)
+
+
+def lowest_digests(values: DataFrame, size: int) -> DataFrame:
+    """``sample_values`` for cells that are distinct already, in one scan."""
+    return lowest(values, DIGEST, size)
 
 
 def sample_cells(cells: DataFrame, key: Sequence[str], counts: DataFrame, size: int) -> DataFrame:
@@ -42,10 +47,11 @@ def sample_cells(cells: DataFrame, key: Sequence[str], counts: DataFrame, size:
     contenders = beside(cells, counts).where(
         f"({draw} / pow(2, 64) + 0.5) * cells <= {size + 10 * size**0.5 + 100}"
     )
-    return _lowest(contenders.drop("cells"), draw, size)
+    return lowest(contenders.drop("cells"), draw, size)
 
 
-def _lowest(cells: DataFrame, order: Sql, size: int) -> DataFrame:
+def lowest(cells: DataFrame, order: Sql, size: int) -> DataFrame:
+    """Each column's first rows, with ``sample_rank``. Every task sends on only its own first."""
     rank = f"row_number() OVER (PARTITION BY table_name, column_name ORDER BY {order})"
     return cells.selectExpr("*", f"{rank} AS sample_rank").where(f"sample_rank <= {size}")
 
@@ -59,7 +65,7 @@ def _cut_offs(values: DataFrame, size: int) -> DataFrame:
     are then held against the bound, so the sample is exact.
     """
     numbered = values.where("xxhash64(value) & 15 = 0").selectExpr(
-        *COLUMN_KEY, f"bigint(conv(left({_DIGEST}, {_DIGITS}), 16, 10)) AS number"
+        *COLUMN_KEY, f"bigint(conv(left({DIGEST}, {_DIGITS}), 16, 10)) AS number"
     )
     minima = summarize(numbered, [*COLUMN_KEY, f"number % {4 * size}"], lowest="min(number)")
     return (

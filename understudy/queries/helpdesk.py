@@ -13,6 +13,8 @@ from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.jobs.database import RunResult, anonymize_database
 from understudy.jobs.settings import SECRET_VARIABLE, Settings
 from understudy.operators.cells import Columns, melt, planned_cells
+from understudy.operators.detection import detect_plan
+from understudy.operators.phone_layouts import phones_on_file
 from understudy.operators.prose import SpanFinder, names_on_file
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, Plan
@@ -113,6 +115,12 @@ class HelpDesk(ParquetFolder):
         """The names of all contacts and employees."""
         return names_on_file(self.cells(PEOPLE_ON_FILE))
 
+    @cached_property
+    def phones_on_file(self) -> DataFrame:
+        """The values of all columns that detection takes for phones."""
+        tables, lexicon = together(self.spark, lambda: self.database_tables, lambda: self.lexicon)
+        return phones_on_file(tables, detect_plan(Database(tables, declared={}), lexicon))
+
     @cached_property
     def finder(self) -> SpanFinder:
         """Finds all spans in prose, knowing the names of contacts and employees."""

@@ -8,6 +8,7 @@ from understudy.functions import segments
 from understudy.functions.expressions import Sql
 from understudy.functions.patterns import EMAILS, EXTENDED_RULES, NEW_NAMES, PHONES, SpanRule
 from understudy.functions.pseudonyms import Pseudonymizer
+from understudy.jobs.phone_layouts import scrub_by_learned_layouts
 from understudy.operators import reports
 from understudy.operators.cells import COLUMN_KEY
 from understudy.operators.frames import union_all
@@ -38,6 +39,17 @@ def scrub_text_phones(spark: SparkSession, folder: str) -> DataFrame:
     return _scrub_tickets(HelpDesk(spark, folder), _only(PHONES), Pseudonymizer(secret()))
 
 
+def scrub_induced_phone_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every TEXT cell with the numbers replaced that are written like three or more phones on file.
+
+    Also counts the spans that the fixed pattern would miss, and those whose number is on file.
+    """
+    data = HelpDesk(spark, folder)
+    cells, target = data.cells(TEXT_COLUMNS, KEY), data.output("phone_layouts")
+    pseudonyms = Pseudonymizer(secret())
+    return scrub_by_learned_layouts(data.phones_on_file, cells, KEY, pseudonyms, target).cells
+
+
 def scrub_text_known_names(spark: SparkSession, folder: str) -> DataFrame:
     """Ticket descriptions with only the names of contacts and employees replaced."""
     data = HelpDesk(spark, folder)
