@@ -55,9 +55,3 @@ def test_the_first_pass_alone_leaves_prose(spark, lines, settings, tmp_path):
     chosen = replace(settings, passes=Passes.STRUCTURED, extended_json=True)
     result = anonymize_document_store(lines, str(tmp_path / "out"), chosen)
     assert_same_rows(result.report(), [("c", "hotel", 1, 1)])
-
-
-def test_a_setting_that_cannot_apply_is_refused(lines, settings, tmp_path):
-    with pytest.raises(ValueError, match="entity model"):
-        anonymize_document_store(lines, str(tmp_path / "out"), replace(settings, entity_model=list))
-    assert not list(tmp_path.iterdir())

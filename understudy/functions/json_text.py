@@ -8,7 +8,7 @@ import json
 import re
 import sys
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Container, Iterator
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from understudy.functions.expressions import Sql
+from understudy.functions.places import ANY_KEY, Place
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,10 +37,9 @@ class _Number(str):
 
 
 class _Node(NamedTuple):
-    path: str | None
-    last_key: str | None
-    pointer: str
+    place: Place
     value: Any
+    is_key: bool = False
 
 
 def leaf_counts(body: Column | str) -> Column:
@@ -48,11 +48,45 @@ def leaf_counts(body: Column | str) -> Column:
     return _per_document(lambda _, document: _count_leaves(document), fields)(F.lit(""), body)
 
 
+def whole_numbers(body: Column | str) -> Column:
+    """The ``path`` and ``number`` of each leaf that is written as a whole number of 64 bits."""
+
+    def numbers(_: str, document: dict) -> list[tuple]:
+        found = (leaf for leaf in _leaves(document) if isinstance(leaf.value, _Number))
+        return [(leaf.place.path, int(leaf.value)) for leaf in found if _is_bigint(leaf.value)]
+
+    return _per_document(numbers, [("path", pa.string()), ("number", pa.int64())])(F.lit(""), body)
+
+
+def field_names(
+    collection: Column | str, body: Column | str, keyed: Container[tuple[str, str]]
+) -> Column:
+    """Each ``key`` of the objects that are not ``keyed``, with the ``path`` it would fold into."""
+
+    def keys(name: str, document: dict) -> list[tuple]:
+        found, pending = {}, [(Place(), document)]
+        while pending:
+            place, value = pending.pop()
+            if isinstance(value, list):
+                pending += ((place.element(0), it) for it in value if isinstance(it, dict | list))
+                continue
+            is_keyed = (name, path := place.any_field) in keyed
+            for raw_key, item in value.items():
+                key = ANY_KEY if is_keyed else _encodable(raw_key)
+                found[path, key] = None
+                if isinstance(item, dict | list):
+                    pending.append((place.field("", key), item))
+        return [entry for entry in found if (name, entry[0]) not in keyed]
+
+    return _per_document(keys, [("path", pa.string()), ("key", pa.string())])(collection, body)
+
+
 def pieces(
     collection: Column | str,
     body: Column | str,
-    numbers_at: Collection[tuple[str, str]] = (),
+    numbers_at: Container[tuple[str, str]] = (),
     extended_json: bool = False,
+    keyed: Container[tuple[str, str]] = (),
 ) -> Column:
     """A document as its strings, each with the JSON text before it; null if it is no JSON object.
 
@@ -65,15 +99,17 @@ def pieces(
             too, one that ``is_number``.
         extended_json: whether the strings in type wrappers, as in ``{"$numberLong": "5"}``, are
             taken for the numbers, dates and ids that they are.
+        keyed: the collections and paths, such as ``access.*``, of the entries of objects that are
+            keyed by data. Each of their keys is a piece too, one that ``is_key``.
     """
-    wanted = frozenset(numbers_at)
 
     def cut(name: str, document: dict) -> list[tuple]:
-        return _cut_at_values(document, lambda path: (name, path) in wanted, extended_json)
+        nodes = _walk(document, lambda path: (name, path) in keyed)
+        return _cut_at_values(nodes, lambda path: (name, path) in numbers_at, extended_json)
 
     names = ("before", "path", "last_key", "pointer", "value", "literal")
     fields = [(name, pa.string()) for name in names]
-    fields += [("is_number", pa.bool_()), ("path_number", pa.int32())]
+    fields += [("is_number", pa.bool_()), ("is_key", pa.bool_()), ("path_number", pa.int32())]
     return _per_document(cut, fields)(collection, body)
 
 
@@ -106,32 +142,40 @@ def _parse(body: str | None) -> dict | None:
     return parsed if isinstance(parsed, dict) else None
 
 
-def _walk(document: dict) -> Iterator[str | _Node]:
-    """The document in order: its leaves, and as text the punctuation and keys between them."""
-    pending: list[str | _Node] = [_Node(None, None, "", document)]
+def _walk(document: dict, is_keyed: Callable[[str], bool]) -> Iterator[str | _Node]:
+    """The document in order: its leaves and data keys, and as text all that is between them."""
+    pending: list[str | _Node] = [_Node(Place(), document)]
     while pending:
         node = pending.pop()
         if isinstance(node, str) or not isinstance(node.value, dict | list):
             yield node
         else:
-            pending.extend(reversed(list(_children(node))))
+            pending.extend(reversed(list(_children(node, is_keyed))))
+
 
+def _leaves(document: dict) -> Iterator[_Node]:
+    return (node for node in _walk(document, lambda _: False) if not isinstance(node, str))
 
-def _children(parent: _Node) -> Iterator[str | _Node]:
-    path, last_key, pointer, container = parent
+
+def _children(parent: _Node, is_keyed: Callable[[str], bool]) -> Iterator[str | _Node]:
+    place, container, _ = parent
     if isinstance(container, list):
         yield "["
         for i, item in enumerate(container):
             yield "," if i else ""
-            yield _Node(f"{path}[]", last_key, f"{pointer}/{i}", item)
+            yield _Node(place.element(i), item)
         yield "]"
         return
     yield "{"
+    has_data_keys = is_keyed(place.any_field)
     for i, (raw_key, item) in enumerate(container.items()):
-        yield f"{',' if i else ''}{_quote(raw_key)}:"
-        key = _encodable(raw_key)
-        step = key.replace("~", "~0").replace("/", "~1")
-        yield _Node(key if path is None else f"{path}.{key}", key, f"{pointer}/{step}", item)
+        key, comma = _encodable(raw_key), "," if i else ""
+        own = place.field(key, ANY_KEY if has_data_keys else key)
+        if has_data_keys:
+            yield from (comma, _Node(own.own_key(), raw_key, True), ":")
+        else:
+            yield f"{comma}{_quote(raw_key)}:"
+        yield _Node(own, item)
     yield "}"
 
 
@@ -142,39 +186,40 @@ def _json_type(value: Any) -> str:
 
 
 def _count_leaves(document: dict) -> list[tuple]:
-    leaves = (node for node in _walk(document) if not isinstance(node, str))
-    counts = Counter((leaf.path, _json_type(leaf.value)) for leaf in leaves)
+    counts = Counter((leaf.place.path, _json_type(leaf.value)) for leaf in _leaves(document))
     return [(*key, n_values) for key, n_values in counts.items()]
 
 
 def _cut_at_values(
-    document: dict, wants_number: Callable[[str], bool], extended_json: bool
+    nodes: Iterator[str | _Node], wants_number: Callable[[str], bool], extended_json: bool
 ) -> list[tuple]:
     found, between = [], []
-    for node in _walk(document):
+    for node in nodes:
         if isinstance(node, str):
             between.append(node)
             continue
-        path, last_key, pointer, value = node
+        (path, last_key, pointer, _), value, is_key = node
         kind = _json_type(value)
-        is_wrapped = extended_json and kind == "string" and bool(_TYPE_WRAPPER.search(pointer))
+        may_be_wrapped = extended_json and kind == "string" and not is_key
+        is_wrapped = may_be_wrapped and bool(_TYPE_WRAPPER.search(pointer))
         if is_wrapped:
             path = _WHOLE_NUMBER_WRAPPER.sub("", path)
 
         if kind == "string" and not is_wrapped:
             decoded = _encodable(value)
             literal = None if decoded == value else _quote(value)
-            found.append(("".join(between), path, last_key, pointer, decoded, literal, False))
+            before = "".join(between)
+            found.append((before, path, last_key, pointer, decoded, literal, False, is_key))
             between = []
         elif isinstance(value, str) and wants_number(path) and _is_bigint(value):
             quote = '"' * is_wrapped
             before = "".join(between) + quote
-            found.append((before, path, last_key, pointer, str(value), None, True))
+            found.append((before, path, last_key, pointer, str(value), None, True, False))
             between = [quote]
         else:
             between.append(value if kind == "number" else json.dumps(value))
     numbers = {path: number for number, path in enumerate(sorted({piece[1] for piece in found}))}
-    return [*((*piece, numbers[piece[1]]) for piece in found), ("".join(between), *[None] * 7)]
+    return [*((*piece, numbers[piece[1]]) for piece in found), ("".join(between), *[None] * 8)]
 
 
 def _is_bigint(text: str) -> bool:

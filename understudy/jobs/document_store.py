@@ -5,7 +5,9 @@ A folder beside it, ``<target>.run``, gets the field classes, the report and the
 quarantine holds the unreadable lines as they came, personal data included.
 
 In a policy, a collection is a table and a path such as ``customer.phones[]`` a column. Whole
-numbers are replaced only at the paths that it gives the type ``phone``.
+numbers are replaced only at the paths that it gives the type ``phone``. Keys are replaced only
+where ``Settings.most_field_names`` has shown them to be data. The report counts the numbers and
+keys that look personal and stay.
 """
 
 import logging
@@ -16,11 +18,15 @@ from pyspark.sql.types import StructType
 
 from understudy.concurrency import together
 from understudy.functions import notes
-from understudy.functions.patterns import PHONE
+from understudy.functions.characters import has_match
+from understudy.functions.patterns import PERSONAL_IN_PATH, PHONE
+from understudy.functions.places import ANY_KEY, THE_KEYS
 from understudy.jobs.settings import Passes, Settings
 from understudy.operators import documents
 from understudy.operators.cells import COLUMN_KEY, COLUMN_KEY_SCHEMA
-from understudy.operators.frames import small_frame, summarize, with_sql
+from understudy.operators.data_keys import KeyedObjects
+from understudy.operators.detection import classify_strings
+from understudy.operators.frames import lookup_join, small_frame, summarize, with_sql
 from understudy.plans.policy import Policy
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
@@ -40,24 +46,40 @@ class DocumentRunResult:
     state: str
 
     def report(self) -> DataFrame:
-        """Per treated path, its ``strings`` and ``changed_strings``."""
+        """Per treated path, its ``strings`` and ``changed_strings``; for data keys, the keys.
+
+        Paths that hold an address or a number are counted together, as ``*``.
+        """
         return self.spark.read.parquet(f"{self.state}/report")
 
+    def left_in_clear(self) -> DataFrame:
+        """Per collection, the keys and numbers that look personal and were not examined."""
+        return self.spark.read.parquet(f"{self.state}/left_in_clear")
+
     def quarantine(self) -> DataFrame:
         """The lines that were left out because they hold no JSON object."""
         return self.spark.read.parquet(f"{self.state}/quarantine")
 
     def review(self) -> DataFrame:
         """Each treated value by line and pointer, masked and as written; needs ``keep_review``."""
-        key = StructType.fromDDL(_LINE_KEY)
-        return notes.read_review(_notes(self.spark, f"{self.state}/review"), key).select(
-            "line_id", "pointer", "collection_name", "masked", "new_value"
-        )
+        return self._review().select("line_id", "pointer", "collection_name", "masked", "new_value")
+
+    def review_with_classes(self) -> DataFrame:
+        """The ``review`` with ``path``, ``pii_type`` and ``part``, which is key or value."""
+        fields = self.spark.read.parquet(f"{self.state}/fields")
+        fields = fields.selectExpr(*documents.AS_FIELD_KEY, "pii_type", "is_key")
+        reviewed = lookup_join(self._review(), fields, ["collection_name", "path"], "left")
+        entry_path = f"IF(is_key, left(path, length(path) - {len(THE_KEYS)}), path)"
+        return with_sql(reviewed, {"part": "IF(is_key, 'key', 'value')", "path": entry_path})
 
     def mapping(self) -> DataFrame:
         """Each original with the pseudonym written for it; needs ``keep_mapping``."""
         return notes.read_mapping(_notes(self.spark, f"{self.state}/mapping"))
 
+    def _review(self) -> DataFrame:
+        key = StructType.fromDDL(_LINE_KEY)
+        return notes.read_review(_notes(self.spark, f"{self.state}/review"), key)
+
 
 def anonymize_document_store(
     lines: DataFrame,
@@ -65,48 +87,56 @@ def anonymize_document_store(
     settings: Settings,
     keep_review: bool = False,
     keep_mapping: bool = False,
+    review_untreated: bool = False,
 ) -> DocumentRunResult:
     """Classify the fields of all collections and write the documents with their strings replaced.
 
-    Each line is parsed once and rewritten once, and the notes on it go to folders of their own in
-    the same write. The options are those of ``DatabaseRun``.
+    Each line is parsed once, apart from any search for data keys, and rewritten once. The notes on
+    it go to folders of their own in the same write. The options are those of ``DatabaseRun``, and
+    with ``review_untreated`` the review has every string.
     """
     spark, target = lines.sparkSession, target.rstrip("/")
     if Files(spark).exists(target):
         raise FileExistsError(target)
     extras = {}
     if keep_review:
-        extras["review"] = notes.review("treated", ["line_id", "collection_name"])
+        reviewed = "strings" if review_untreated else "treated"
+        extras["review"] = notes.review(reviewed, ["line_id", "collection_name"])
     if keep_mapping:
         extras["mapping"] = notes.mapping("treated")
 
+    keyed = documents.keyed_objects(lines, settings.most_field_names)
     with Scratch(spark) as scratch:
-        parsed = scratch.stage(parse_under(settings, lines))
+        parsed = scratch.stage(parse_under(settings, lines, keyed))
         state = OwnFolder(spark, f"{target}.run", "attempt")
-        fields, _ = together(
+
+        def rewrite() -> None:
+            fields = store(field_classes(parsed, settings), f"{state.path}/fields")
+            known_names = scratch.stage(documents.known_names(parsed, fields))
+            anonymizer = settings.document_anonymizer(known_names)
+            to_do = part_of_fields(settings.passes, fields)
+            rewritten = documents.rewrite_lines(parsed, to_do, anonymizer, scratch, bool(keyed))
+            _write(rewritten, extras, state.path)
+
+        together(
             spark,
-            lambda: store(field_classes(parsed, settings), f"{state.path}/fields"),
+            rewrite,
             lambda: documents.bad_lines(parsed).write.parquet(f"{state.path}/quarantine"),
+            lambda: documents.left_in_clear(parsed).write.parquet(f"{state.path}/left_in_clear"),
         )
-        known_names = scratch.stage(documents.known_names(parsed, fields))
-        anonymizer = settings.anonymizer_knowing(known_names)
-        to_do = part_of_fields(settings.passes, fields)
-        _write(documents.rewrite_lines(parsed, to_do, anonymizer, scratch), extras, state.path)
     state.publish(f"{state.path}/collections", target)
     return DocumentRunResult(spark, target, state.path)
 
 
-def parse_under(settings: Settings, lines: DataFrame) -> DataFrame:
+def parse_under(settings: Settings, lines: DataFrame, keyed: KeyedObjects) -> DataFrame:
     """``documents.parse_lines`` as the settings ask for it."""
-    if settings.entity_model is not None:
-        raise ValueError("an entity model cannot classify schemaless documents")
-    phones = [path for path, how in settings.policy.rules.items() if how.pii_type == PHONE]
-    return documents.parse_lines(lines, phones, settings.extended_json)
+    phones = {path for path, how in settings.policy.rules.items() if how.pii_type == PHONE}
+    return documents.parse_lines(lines, phones, settings.extended_json, keyed)
 
 
 def field_classes(parsed: DataFrame, settings: Settings) -> DataFrame:
     """The detected class of every path, with the policy laid over it."""
-    fields = documents.classify_fields(parsed, settings.lexicon, settings.rules)
+    fields = classify_strings(documents.string_cells(parsed), settings.name_vote, settings.rules)
     if settings.all_columns_as_text:
         fields = with_sql(fields, {"is_text": "true"})
     return _under_policy(fields, settings.policy, parsed) if settings.policy.rules else fields
@@ -138,6 +168,7 @@ def _under_policy(fields: DataFrame, policy: Policy, parsed: DataFrame) -> DataF
         f"IF({has_rule}, ruled_type, pii_type) AS pii_type",
         f"IF({has_rule}, 'policy', reason) AS reason",
         f"coalesce(ruled_text, false) OR ({stays_text}) AS is_text",
+        "coalesce(is_key, false) AS is_key",
     )
 
 
@@ -148,7 +179,8 @@ def _write(rewritten: DataFrame, extras: dict[str, str], state: str) -> None:
     parts = {"collections": "new_body", "changes": changes, **extras}
     entries = ", ".join(f"'{part}', {text}" for part, text in parts.items())
     tagged = (
-        rewritten.selectExpr("collection_name", f"map({entries}) AS parts")
+        rewritten.selectExpr("*", "filter(strings, _it -> _it.is_treated) AS treated")
+        .selectExpr("collection_name", f"map({entries}) AS parts")
         .selectExpr("collection_name", "explode_outer(parts) AS (part, text)")
         .where("text != ''")
         .selectExpr("part", "IF(part = 'collections', collection_name, 'all')", "text")
@@ -172,7 +204,8 @@ def _report(changes: DataFrame) -> DataFrame:
     each = "inline(arrays_zip(paths, is_changed)) AS (path, differs)"
     strings = strings.selectExpr("collection_name", each)
     counts = {"strings": "count(*)", "changed_strings": "count_if(differs)"}
-    return summarize(strings, ["collection_name", "path"], **counts)
+    shown = f"IF({has_match('path', PERSONAL_IN_PATH)}, '{ANY_KEY}', path) AS path"
+    return summarize(strings, ["collection_name", shown], **counts)
 
 
 def _notes(spark: SparkSession, folder: str) -> DataFrame:

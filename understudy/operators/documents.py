@@ -1,27 +1,31 @@
 """Classify and rewrite schemaless JSON documents.
 
-``lines`` have a unique ``line_id``, a ``collection_name`` and a JSON ``body``. A line is good if
-its body is exactly one JSON object. For classification each string becomes a cell, with its
-collection for the table and its path for the column. Keys can be data, so the number of paths is
-unbounded and their classes stay a DataFrame. Rewriting happens on the line's own row.
+``lines`` have a ``collection_name``, a ``line_id`` that is unique within it and a JSON ``body``. A
+line is good if its body is exactly one JSON object. For classification each string becomes a cell,
+with its collection for the table and its path for the column. Unless data keys are folded, the
+number of paths is unbounded, so their classes stay a DataFrame. Rewriting happens on the line's
+own row.
 """
 
-from collections.abc import Collection
+from collections.abc import Container
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from understudy.concurrency import for_each
 from understudy.functions import json_text, segments
-from understudy.functions.expressions import let, struct
-from understudy.functions.patterns import NAME
+from understudy.functions.characters import substitute
+from understudy.functions.expressions import Sql, let, literal, struct
+from understudy.functions.patterns import EMAILS, NAME, PHONES
+from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.values import TypeIn
 from understudy.operators.cells import COLUMN_KEY
-from understudy.operators.detection import decide, looks_like_person, sample_votes
-from understudy.operators.frames import lookup_join, spread, summarize
-from understudy.operators.prose import keyed_texts, names_on_file
+from understudy.operators.data_keys import KeyedObjects, find_keyed_objects
+from understudy.operators.detection import classify_strings, lexicon_vote
+from understudy.operators.frames import lookup_join, spread, summarize, with_sql
+from understudy.operators.prose import names_on_file
 from understudy.operators.rewriting import Anonymizer
-from understudy.operators.sampling import sample_values
-from understudy.plans.rules import DEFAULT_RULES, PROSE_LENGTH, DetectionRules
+from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.session import prepare_session
 from understudy.sources.lexicon import Lexicon
 from understudy.sources.workspace import Scratch
@@ -34,6 +38,9 @@ AS_FIELD_KEY = ["table_name AS collection_name", "column_name AS path"]
 # A line's distinct paths, in the order that its pieces number them.
 _PATHS = "sort_array(array_distinct(array_compact(pieces.path))) AS paths"
 
+_EMAILS_IN_REST = segments.split_text("rest", [EMAILS])
+_NUMBER_LIKE_PHONE = r"[:,\[][0-9]{9,15}(?=[,\]}])"
+
 
 def field_paths(lines: DataFrame) -> DataFrame:
     """Per collection, path and JSON type, the number of leaves and of the lines that hold one."""
@@ -42,14 +49,28 @@ def field_paths(lines: DataFrame) -> DataFrame:
     return summarize(leaves, key, n_values="sum(n_values)", n_lines="count(*)")
 
 
+def keyed_objects(lines: DataFrame, most_field_names: int | None) -> KeyedObjects:
+    """The objects of each collection whose keys are data, as by ``find_keyed_objects``."""
+
+    def field_names(keyed: KeyedObjects) -> DataFrame:
+        found = F.inline_outer(json_text.field_names("collection_name", "body", keyed))
+        entries = spread(lines).select(F.col("collection_name").alias("table_name"), found)
+        return entries.where("path IS NOT NULL")
+
+    return find_keyed_objects(field_names, most_field_names)
+
+
 def parse_lines(
-    lines: DataFrame, numbers_at: Collection[tuple[str, str]] = (), extended_json: bool = False
+    lines: DataFrame,
+    numbers_at: Container[tuple[str, str]] = (),
+    extended_json: bool = False,
+    keyed: Container[tuple[str, str]] = (),
 ) -> DataFrame:
     """Each line with its ``pieces``; a bad line has none, and its text in ``bad_body``.
 
     The options are those of ``json_text.pieces``.
     """
-    pieces = json_text.pieces("collection_name", "body", numbers_at, extended_json)
+    pieces = json_text.pieces("collection_name", "body", numbers_at, extended_json, keyed)
     return (
         spread(lines)
         .withColumn("pieces", pieces)
@@ -66,30 +87,35 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 
 
 def string_cells(parsed: DataFrame) -> DataFrame:
-    """One cell per string, with its path's ``last_key``."""
-    pieces = parsed.selectExpr("collection_name AS table_name", "inline(pieces)")
-    strings = pieces.where("NOT is_number")
-    return strings.selectExpr("table_name", "path AS column_name", "last_key", "value")
+    """One cell per string and data key, with its ``line_id``, ``last_key`` and ``is_key``."""
+    pieces = parsed.selectExpr("collection_name AS table_name", "line_id", "inline(pieces)")
+    return pieces.where("NOT is_number").selectExpr(
+        "table_name", "path AS column_name", "line_id", "last_key", "is_key", "value"
+    )
 
 
 def classify_fields(
     parsed: DataFrame, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every path that holds strings, with ``sampled``, ``pii_type``, ``reason`` and ``is_text``.
+    """``classify_strings`` for every path that holds strings, with the usual vote on names."""
+    return classify_strings(string_cells(parsed), lexicon_vote(lexicon), rules)
 
-    Keywords are tested on a path's last key; where several keys spell one path, on the shortest.
+
+def left_in_clear(parsed: DataFrame) -> DataFrame:
+    """Per collection, what looks personal among the keys and numbers that are no pieces.
+
+    These are the ``emails_in_keys``, the ``phones_in_keys`` and the whole ``numbers_like_phones``.
     """
-    strings = string_cells(parsed)
-    shapes = summarize(
-        summarize(strings, [*COLUMN_KEY, "last_key"], longest="max(length(value))"),
-        COLUMN_KEY,
-        last_key="min_by(last_key, struct(length(last_key), last_key))",
-        is_text=f"max(longest) > {PROSE_LENGTH}",
-    )
-    sample = sample_values(strings, rules.sample_size)
-    votes = sample_votes(sample, looks_like_person(lexicon), rules).join(shapes, COLUMN_KEY)
-    return decide(votes, rules, name_column="last_key").selectExpr(
-        *COLUMN_KEY, "CAST(voters AS INT) AS sampled", "pii_type", "reason", "is_text"
+    emails = f"IF(contains(rest, '@'), {segments.span_count(_EMAILS_IN_REST)}, 0)"
+    in_key = literal(f'{PHONES.pattern}[^"]{{0,100}}+":')
+    has_digits = f"rlike(rest, {literal('[0-9]{3}')})"
+    rests = parsed.selectExpr("collection_name", "array_join(pieces.before, ' ') AS rest")
+    return summarize(
+        rests.where("rest IS NOT NULL"),
+        ["collection_name"],
+        emails_in_keys=f"sum({emails})",
+        phones_in_keys=f"sum(IF({has_digits}, regexp_count(rest, {in_key}), 0))",
+        numbers_like_phones=f"sum(regexp_count(rest, {literal(_NUMBER_LIKE_PHONE)}))",
     )
 
 
@@ -100,37 +126,49 @@ def known_names(parsed: DataFrame, fields: DataFrame) -> DataFrame:
 
 
 def rewrite_lines(
-    parsed: DataFrame, fields: DataFrame, anonymizer: Anonymizer, scratch: Scratch
+    parsed: DataFrame,
+    fields: DataFrame,
+    anonymizer: Anonymizer,
+    scratch: Scratch,
+    has_data_keys: bool = False,
 ) -> DataFrame:
-    """Each good line with its ``new_body``, ``n_replaced`` and its ``treated`` values.
+    """Each good line with its ``new_body``, ``n_replaced`` and all its ``strings``.
 
-    A treated value has its ``path``, ``pointer``, ``segments``, what was ``written`` for them, and
-    whether it ``is_changed``. Strings at a path that ``fields`` does not list are scrubbed as
-    prose, to be on the safe side. The result reads from ``scratch``.
+    A string has its ``path``, ``pointer``, ``segments``, what was ``written`` for them, and whether
+    it ``is_treated`` and ``is_changed``. Strings at a path that ``fields`` does not list are
+    scrubbed as prose, to be on the safe side. The result reads from ``scratch``.
+
+    Lines that were parsed with data keys need ``has_data_keys``. Where new keys of one object would
+    be equal, all but the first then end in a keyed hash of their original, so no entry is lost.
     """
     prepare_session(parsed.sparkSession)
+    finder, pseudonyms = anonymizer.finder, anonymizer.pseudonyms
     good = parsed.where("pieces IS NOT NULL").selectExpr("* EXCEPT (bad_body)", _PATHS)
     shape = ["collection_name", "paths"]
-    classes = scratch.stage(_classes_of_paths(good.select(shape).distinct(), fields))
-    classified = "struct(_piece AS piece, get(classes, _piece.path_number) AS how)"
-    lines = lookup_join(good, classes, shape, "left").selectExpr(
-        "line_id", "collection_name", f"transform(pieces, _piece -> {classified}) AS items"
-    )
-
-    finder = anonymizer.finder
-    prose = "concat_ws('\\n', filter(items, _it -> _it.how.is_text).piece.value)"
+    lookups = [_classes_of_paths(good.select(shape).distinct(), fields)]
     if finder.knows_names:
-        mentions = scratch.stage(finder.mentions(keyed_texts(lines, prose, ["line_id"])))
-        finder = finder.with_mentions(mentions)
-    rewritten = finder.prepare(lines, prose, ["line_id"]).selectExpr(
-        "line_id", "collection_name", f"transform(items, _it -> {_rewritten(anonymizer)}) AS items"
-    )
-    return rewritten.selectExpr(
+        prose = string_cells(parsed).join(fields.where("NOT is_text"), COLUMN_KEY, "left_anti")
+        lookups.append(finder.mentions(prose.selectExpr("line_id", "value AS text")))
+    classes, *mentions = for_each(parsed.sparkSession, lookups, scratch.stage).values()
+    lines = lookup_join(good, classes, shape, "left")
+    for found in mentions:
+        lines = lines.join(found, "line_id", "left")
+
+    hows = "transform(pieces, _piece -> get(classes, _piece.path_number))"
+    lines = with_sql(spread(lines, source=parsed), {"hows": hows})
+    lines = with_sql(lines, {"parts": _per_piece("hows", "_how", _segments(anonymizer))})
+    prose_parts = "transform(parts, (_parts, _n) -> IF(hows[_n].is_text, _parts, NULL))"
+    lines = lines.withColumn("prose_parts", finder.completed(prose_parts))
+    chosen = "zip_with(prose_parts, parts, (_prose, _other) -> coalesce(_prose, _other))"
+    lines = with_sql(lines, {"items": _per_piece(chosen, "_parts", _item(pseudonyms))})
+    if has_data_keys:
+        lines = with_sql(lines, {"items": _with_distinct_keys(pseudonyms)})
+    return with_sql(lines, {"items": _per_piece("items", "_it", _described())}).selectExpr(
         "line_id",
         "collection_name",
         f"{segments.span_count('flatten(array_compact(items.segments))')} AS n_replaced",
         "array_join(items.json, '') AS new_body",
-        "filter(items, _it -> _it.is_treated) AS treated",
+        "slice(items, 1, array_size(items) - 1) AS strings",
     )
 
 
@@ -150,25 +188,49 @@ def _classes_of_paths(shapes: DataFrame, fields: DataFrame) -> DataFrame:
     return classes.selectExpr("collection_name", "classes.path AS paths", "classes")
 
 
-def _rewritten(anonymizer: Anonymizer) -> str:
-    """What becomes of the classified piece ``_it``."""
-    value, pseudonyms = "_it.piece.value", anonymizer.pseudonyms
-    as_text = anonymizer.segments_of(value, TypeIn("_it.how.pii_type"), is_text=True)
-    as_value = anonymizer.segments_of(value, TypeIn("_it.how.pii_type"), is_text=False)
-    parts = f"IF(_it.how.is_text AND NOT _it.piece.is_number, {as_text}, {as_value})"
-    written = (
-        f"IF(_it.piece.is_number, {pseudonyms.written_number('_parts')}, "
-        f"{pseudonyms.written('_parts')})"
+def _per_piece(values: Sql, name: str, result: Sql) -> Sql:
+    return f"zip_with(pieces, {values}, (_cut, {name}) -> {result})"
+
+
+def _segments(anonymizer: Anonymizer) -> Sql:
+    as_text, as_value = (
+        anonymizer.segments_of("_cut.value", TypeIn("_how.pii_type"), is_text)
+        for is_text in (True, False)
     )
-    string = f"coalesce(IF(_new = {value}, _it.piece.literal, NULL), {json_text.as_json('_new')})"
+    return f"IF(_how.is_text AND NOT _cut.is_number, {as_text}, {as_value})"
+
+
+def _item(pseudonyms: Pseudonymizer) -> Sql:
+    as_number, as_string = pseudonyms.written_number("_parts"), pseudonyms.written("_parts")
+    return struct(segments="_parts", written=f"IF(_cut.is_number, {as_number}, {as_string})")
+
+
+def _with_distinct_keys(pseudonyms: Pseudonymizer) -> Sql:
+    owner = substitute("_cut.pointer", r"/[^/]*+\z", "")
+    entry = f"IF(_cut.is_key, to_json(array({owner}, array_join(_it.written, ''))), NULL)"
+    repeated = "array_distinct(filter(_sorted, (_entry, _n) -> _entry = get(_sorted, _n - 1)))"
+    ending = f"concat('#', {pseudonyms.fingerprint('coalesce(_cut.literal, _cut.value)')})"
+    marked = struct(
+        segments=f"array_append(_it.segments, {segments.stretch('_ending')})",
+        written="array_append(_it.written, _ending)",
+    )
+    is_later = "array_contains(_repeated, _all[_n]) AND array_position(_all, _all[_n]) <= _n"
+    chosen = f"IF({is_later}, {let('_cut', 'pieces[_n]', let('_ending', ending, marked))}, _it)"
+    items = f"transform(items, (_it, _n) -> {chosen})"
+    items = let("_repeated", let("_sorted", "sort_array(_all)", repeated), items)
+    return let("_all", _per_piece("items", "_it", entry), items)
+
+
+def _described() -> Sql:
+    string = f"coalesce(IF(_new = _cut.value, _cut.literal, NULL), {json_text.as_json('_new')})"
+    how = "get(classes, _cut.path_number)"
     result = struct(
-        path="_it.piece.path",
-        pointer="_it.piece.pointer",
-        segments="_parts",
-        written="_written",
-        is_treated="_it.how.pii_type IS NOT NULL OR _it.how.is_text",
-        is_changed=f"_new != {value}",
-        json=f"concat_ws('', _it.piece.before, IF(_it.piece.is_number, _new, {string}))",
+        path="_cut.path",
+        pointer="_cut.pointer",
+        segments="_it.segments",
+        written="_it.written",
+        is_treated=f"{how}.pii_type IS NOT NULL OR {how}.is_text",
+        is_changed="_new != _cut.value",
+        json=f"concat_ws('', _cut.before, IF(_cut.is_number, _new, {string}))",
     )
-    result = let("_new", "array_join(_written, '')", result)
-    return let("_parts", parts, let("_written", written, result))
+    return let("_new", "array_join(_it.written, '')", result)

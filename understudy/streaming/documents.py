@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from understudy.jobs.document_store import field_classes, parse_under, part_of_fields
 from understudy.jobs.settings import Settings
 from understudy.operators import documents
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import Batches
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
 from understudy.streaming.base import StreamJob
@@ -15,12 +15,14 @@ _WRITTEN_SCHEMA = "line_id bigint, collection_name string, n_replaced int, new_b
 
 
 def save_field_classes(folder: str, lines: DataFrame, settings: Settings) -> None:
-    """Fix the field classes and known names that a stream will go by, from an export.
+    """Fix the field classes, data keys and known names that a stream will go by, from an export.
 
     The known names are real: guard the folder like the source.
     """
+    keyed = documents.keyed_objects(lines, settings.most_field_names)
+    Files(lines.sparkSession).write_json(f"{folder}/keyed_objects.json", sorted(keyed))
     with Scratch(lines.sparkSession) as scratch:
-        parsed = scratch.stage(parse_under(settings, lines))
+        parsed = scratch.stage(parse_under(settings, lines, keyed))
         fields = store(field_classes(parsed, settings), f"{folder}/fields")
         documents.known_names(parsed, fields).write.parquet(f"{folder}/known_names")
 
@@ -37,21 +39,24 @@ class AnonymizedDocuments(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, classes: str, settings: Settings):
         super().__init__(spark, folder, settings.pseudonyms)
-        self.quarantine = CommittedTable(spark, f"{folder}/quarantine")
+        self.quarantine = Batches(spark, f"{folder}/quarantine")
         self._collections = f"{folder}/collections"
         self._settings = settings
+        self._keyed = frozenset(map(tuple, Files(spark).read_json(f"{classes}/keyed_objects.json")))
         self._fields = part_of_fields(settings.passes, spark.read.parquet(f"{classes}/fields"))
-        anonymizer = settings.anonymizer_knowing(spark.read.parquet(f"{classes}/known_names"))
+        anonymizer = settings.document_anonymizer(spark.read.parquet(f"{classes}/known_names"))
         finder = anonymizer.finder.stored_in(f"{classes}/name_index")
         self._anonymizer = anonymizer.with_finder(finder)
         Files(spark).make_folder(self._collections)
 
     def process(self, batch: DataFrame, label: str) -> None:
         with Scratch(self.spark) as scratch:
-            parsed = scratch.stage(parse_under(self._settings, batch))
-            self.quarantine.commit(label, documents.bad_lines(parsed))
-            rewritten = documents.rewrite_lines(parsed, self._fields, self._anonymizer, scratch)
-            self._append(rewritten.drop("treated"), label)
+            parsed = scratch.stage(parse_under(self._settings, batch, self._keyed))
+            self.quarantine.add(label, documents.bad_lines(parsed))
+            rewritten = documents.rewrite_lines(
+                parsed, self._fields, self._anonymizer, scratch, bool(self._keyed)
+            )
+            self._append(rewritten.drop("strings"), label)
 
     def result(self) -> DataFrame:
         """Every line with its ``outcome``; a written one also with ``n_replaced``, ``new_body``."""
