@@ -7,7 +7,8 @@ from understudy.functions.patterns import EMAILS
 from understudy.operators import profiles
 from understudy.operators.cells import COLUMN_KEY, melt
 from understudy.operators.detection import detect_plan
-from understudy.operators.frames import spread
+from understudy.operators.frames import spread, with_sql
+from understudy.operators.keys import discover_keys
 from understudy.operators.sampling import sample_values
 from understudy.plans.rules import DEFAULT_RULES
 from understudy.queries.helpdesk import KEY, TEXT_COLUMNS, HelpDesk
@@ -37,6 +38,12 @@ def keyed_scan(spark: SparkSession, folder: str) -> DataFrame:
     return cells.selectExpr(*COLUMN_KEY, *KEY, "value AS cell_value")
 
 
+def discover_table_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minimal set of columns that identifies a table's rows, to update them by."""
+    keys = discover_keys(HelpDesk(spark, folder).database_tables)
+    return with_sql(keys, {"key_columns": "array_join(key_columns, ',')"})
+
+
 def sample_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The repeatable sample of distinct values per string column that detection goes by."""
     cells = melt(HelpDesk(spark, folder).database_tables)
