@@ -24,6 +24,8 @@ _DOMAINS = ("@example.com", "@example.org", "@example.net")
 _MAILBOX_DIGITS = 6
 _NAME_LENGTHS = (2, 3, 4)
 
+ADDRESS_FORM = r"\A[a-z]+\.[a-z]+[0-9]{1,6}@example\.(?:com|org|net)\z"
+
 
 class LifelikePseudonymizer(Pseudonymizer):
     """Gives ``Rita Eva Lima Neto``, ``rui.costa482913@example.org`` and ``+351 208 415 093``.
@@ -48,13 +50,19 @@ class LifelikePseudonymizer(Pseudonymizer):
             raise ValueError(f"the lexicon gives no address of at most {max_length} characters")
         super().__init__(secret, _fitting_names(name_words, max_length))
         self._max_length = max_length
-        self._country_codes = sorted(country_codes, key=len, reverse=True)
+        self.country_codes = sorted(country_codes, key=len, reverse=True)
 
     @property
     def identity(self) -> dict[str, str]:
-        form = f"lifelike, up to {self._max_length}, keeping {' '.join(self._country_codes)}"
+        form = f"lifelike, up to {self._max_length}, keeping {' '.join(self.country_codes)}"
         return super().identity | {"form of stand-ins": form}
 
+    @property
+    def n_addresses(self) -> int:
+        """How many different addresses there are to give."""
+        n_mailboxes = len(self._mailbox_given) * len(self._mailbox_family) * 10**_MAILBOX_DIGITS
+        return n_mailboxes * len(_DOMAINS)
+
     def email(self, original: Sql) -> Sql:
         """A given and a family name in plain ASCII and up to six digits, at a reserved domain."""
         spelled = f"""concat(
@@ -65,7 +73,7 @@ class LifelikePseudonymizer(Pseudonymizer):
 
     def phone(self, original: Sql) -> Sql:
         """The original with a freshly drawn digit in place of each digit after its country code."""
-        codes = f"filter({strings([*self._country_codes, ''])}, _c -> startswith({original}, _c))"
+        codes = f"filter({strings([*self.country_codes, ''])}, _c -> startswith({original}, _c))"
 
         def with_code(number: Sql) -> Sql:
             return f"concat(_code, substr({number}, length(_code) + 1))"

@@ -74,6 +74,12 @@ def statistics(cells: DataFrame) -> DataFrame:
     )
 
 
+def first_seen(cells: DataFrame, time_column: str) -> DataFrame:
+    """Every replaced original, with the earliest time of the rows that it is in."""
+    spans = explode_spans(cells, [time_column])
+    return summarize(spans, ORIGINAL_KEY, first_seen=f"min({quoted(time_column)})")
+
+
 def first_mappings(
     cells: DataFrame, pseudonyms: Pseudonymizer, time_column: str, show_originals: bool = False
 ) -> DataFrame:
@@ -81,9 +87,7 @@ def first_mappings(
 
     The column ``original`` is null unless ``show_originals`` asks for the real values.
     """
-    originals = summarize(
-        explode_spans(cells, [time_column]), ORIGINAL_KEY, first_seen=f"min({quoted(time_column)})"
-    )
+    originals = first_seen(cells, time_column)
     rank = "row_number() OVER (PARTITION BY pii_type ORDER BY first_seen NULLS LAST, original)"
     quota = by_type(ROW_TYPE, {kind: str(size) for kind, size in _SAMPLE_SIZES.items()})
     # The constant bound lets every task keep just its own first rows before the shuffle.
