@@ -2,7 +2,11 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import SparkSession
+
+from understudy.sources.files import Files
 
 # Parts of column names, in English, Portuguese and Spanish, that point to each kind of content.
 EMAIL_KEYWORDS = ("correio", "correo", "mail")
@@ -60,6 +64,16 @@ class DetectionRules:
         if not all(0 <= percent <= 100 for percent in percents):
             raise ValueError("vote thresholds are percentages, from 0 to 100")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DetectionRules":
+        """Read rules that ``save`` has written."""
+        stored = Files(spark).read_json(path).items()
+        return cls(**{name: tuple(it) if isinstance(it, list) else it for name, it in stored})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules as a JSON file, for review and for later runs."""
+        Files(spark).write_json(path, asdict(self))
+
     def keyword_pattern(self, keywords: Sequence[str]) -> str:
         """The Java regular expression that finds any of the keywords in a column name."""
         caseless = (f"(?{'i' if word.isascii() else 'iu'}:{re.escape(word)})" for word in keywords)

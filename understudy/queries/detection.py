@@ -4,15 +4,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from understudy.concurrency import for_each
 from understudy.functions import values
-from understudy.functions.expressions import Sql, named
+from understudy.functions.expressions import Sql, literal, named
+from understudy.functions.patterns import EMAIL, NAME, PHONE
 from understudy.jobs.inspection import draft_policy
-from understudy.operators import detection, profiles
-from understudy.operators.cells import COLUMN_KEY, beside, melt
+from understudy.jobs.tuning import tune_thresholds
+from understudy.operators import detection, numeric_phones, profiles
+from understudy.operators.cells import COLUMN_KEY, all_string_columns, beside, melt
+from understudy.operators.frames import union_all
 from understudy.plans.rules import DEFAULT_RULES, NAME_KEYWORDS
 from understudy.queries.helpdesk import HelpDesk
 from understudy.sources.parquet import CATALOG_TABLE
-from understudy.sources.workspace import store
+from understudy.sources.workspace import Scratch, store
 
 WAREHOUSE_TABLES = tuple("region nation customer supplier part orders lineitem events".split())
 
@@ -24,6 +28,15 @@ SITE_RULES = replace(
     name_keywords=(*NAME_KEYWORDS, "field5", "utilizador"),
 )
 
+# What the columns hold, by hand. All others hold none of these, but for two that change over time.
+_TRUE_CLASSES = {
+    NAME: """requester_nome assigned_to_person pessoa full_name owner_nombre reviewer field1 field5
+             middle_name""",
+    EMAIL: "requester_correio reviewer_contact field2",
+    PHONE: "telefone field3 whatsapp",
+}
+_MIXED_COLUMNS = ("field4", "contact")
+
 
 def column_keyword_match(spark: SparkSession, folder: str) -> DataFrame:
     """The keyword lists that each column name of the whole catalog hits."""
@@ -140,5 +153,37 @@ def saved_plan_drift(spark: SparkSession, folder: str) -> DataFrame:
     return detection.class_drift(saved, classes(f"created_at IS NULL OR NOT {is_early}"))
 
 
+def detect_numeric_phones(spark: SparkSession, folder: str) -> DataFrame:
+    """Which integer columns and numeric document fields hold phones, rather than ids."""
+    data = HelpDesk(spark, folder)
+    stores = {
+        "database": numeric_phones.numbers_in_tables(data.database_tables),
+        "documents": numeric_phones.numbers_in_documents(data.table("collection_dump")),
+    }
+    with Scratch(spark) as scratch:
+        phones = scratch.stage(data.phones_on_file)
+
+        def judged(name: str) -> DataFrame:
+            fields = numeric_phones.judge_numbers(stores[name], phones, scratch)
+            return fields.selectExpr(f"{literal(name)} AS store", "*")
+
+        fields = union_all(for_each(spark, stores, judged).values())
+        return store(fields.withColumnRenamed("column_name", "field_name"), data.output("numbers"))
+
+
+def tune_detection_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The thresholds that best fit the columns month by month, and their errors on new tables."""
+    data = HelpDesk(spark, folder)
+    by_name = {name: kind for kind, names in _TRUE_CLASSES.items() for name in names.split()}
+    true_classes = {
+        (table, name): EMAIL if "mail" in name else by_name.get(name)
+        for table, names in all_string_columns(data.database_tables).items()
+        for name in names
+        if name not in _MIXED_COLUMNS
+    }
+    month, vote = "year(created_at) * 100 + month(created_at)", detection.lexicon_vote(data.lexicon)
+    return tune_thresholds(data.database_tables, true_classes, month, vote, data.output("tuning"))
+
+
 def _verdicts(data: HelpDesk, is_person: Sql = "false") -> DataFrame:
     return detection.classify_cells(melt(data.database_tables), is_person)
