@@ -1,6 +1,7 @@
 """Every command from end to end. All rows, numbers and secrets here are made up."""
 
 import json
+import re
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests.support.samples import LEXICON, SECRET, assert_same_rows, frame
 from understudy.cli import main
 from understudy.jobs.settings import Settings
 from understudy.operators.audits import AuditError
-from understudy.sources.commits import CommittedTable
+from understudy.sources.batches import Batches
 
 WORDS = LEXICON.name_words()
 NEW = Pseudonyms(SECRET, WORDS.given, WORDS.family, WORDS.layout())
@@ -145,7 +146,7 @@ def test_a_feed_goes_by_the_classes_of_its_first_start(spark, run, source, tmp_p
         )
         run("feed", table="users", **places)
         places["source"] = tmp_path / "not read again"
-    written = CommittedTable(spark, str(tmp_path / "out/changes")).read()
+    written = Batches(spark, str(tmp_path / "out/changes")).read()
     assert_same_rows(written, [(i, 1, NAME, None, "x") for i in range(3)])
     with pytest.raises(LookupError, match="usres"):
         run("feed", table="usres", **places)
@@ -155,3 +156,51 @@ def test_a_secret_is_required(monkeypatch):
     monkeypatch.delenv("UNDERSTUDY_SECRET")
     with pytest.raises(SystemExit):
         main(["database", "--source", "in", "--target", "out"])
+
+
+@pytest.fixture
+def phone_book(spark, tmp_path):
+    rows = [(i, f"(11) 9876-543{i}", 1198765430 + i, f"ring (22) 1234-567{i}") for i in range(4)]
+    rows = [(*row[:3], row[3].ljust(60, ".")) for row in rows]
+    schema = "id bigint, tel string, alt bigint, memo string"
+    frame(spark, schema, *rows).write.parquet(str(tmp_path / "in/book.parquet"))
+    return tmp_path / "in"
+
+
+def test_learned_layouts_and_confirmed_numbers_feed_a_run(spark, run, phone_book, tmp_path):
+    layouts, policy = tmp_path / "layouts", tmp_path / "policy.yaml"
+    assert "(99) 9999-9999" in run("layouts", source=phone_book, target=layouts)
+    assert "alt" in run("numbers", source=phone_book, draft_policy=policy)
+    learned = {"policy": policy, "phone_layouts": layouts}
+    run("database", source=phone_book, target=tmp_path / "out", **learned)
+    for row in spark.read.parquet(str(tmp_path / "out/book.parquet")).collect():
+        assert row.alt != 1198765430 + row.id
+        assert re.match(r"ring \(\d\d\) \d{4}-\d{4}\.", row.memo) and "1234-567" not in row.memo
+
+
+def test_tuned_rules_are_used_by_later_runs(spark, run, tmp_path):
+    source, cities = tmp_path / "in", ["Vila Nova", "Porto"]
+    frame(spark, "city string", *zip(cities)).write.parquet(str(source / "shops.parquet"))
+    truth = tmp_path / "truth.yaml"
+    truth.write_text("tables: {shops: {columns: [{name: city, type: keep}]}}")
+    assert "default_errors" in run("tune", source=source, truth=truth, target=tmp_path / "tuned")
+    assert "content" in run("detect", source=source)
+    assert "content" not in run("detect", source=source, rules=tmp_path / "tuned/rules.json")
+
+
+def test_keys_tracking_and_the_register(spark, run, source, tmp_path):
+    assert "[email]" in run("keys", source=source)
+    assert "keyword" in run("track", source=source, target=tmp_path / "classes")
+    assert run("track", source=source, target=tmp_path / "classes").startswith("0 new files")
+    run("register", source=source, target=tmp_path / "register")
+    register = Batches(spark, str(tmp_path / "register")).read()
+    entries = dict(register.select("original", "n_words").collect())
+    assert entries["rui da paz"] == 2 and entries["rui@example.org"] is None
+
+
+def test_a_learned_model_serves_documents(run, data_dir, tmp_path):
+    tables, model = data_dir / "sf0.001", tmp_path / "model"
+    scores = json.loads(run("learn", source=tables / "annotated_texts.parquet", target=model))
+    assert [score["label"] for score in scores] == ["PER", "LOC", "ORG", "MISC", "*"]
+    options = {"source": tables / "collection_dump.parquet", "target": tmp_path / "out"}
+    assert "quarantined" in run("documents", "--data-keys", entity_model=model, **options)

@@ -5,7 +5,7 @@ import posixpath
 from argparse import Namespace
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,15 +16,25 @@ from understudy.jobs.catalog_copy import anonymize_namespace
 from understudy.jobs.csv_dump import detect_and_anonymize_csv
 from understudy.jobs.database import anonymize_database, published_plan
 from understudy.jobs.document_store import anonymize_document_store
+from understudy.jobs.entity_model import SCORES_FILE, train_and_score
+from understudy.jobs.incremental_detection import RunningClasses
 from understudy.jobs.inspection import draft_policy
 from understudy.jobs.live_database import anonymize_in_place, data_tables
+from understudy.jobs.phone_layouts import LAYOUTS_FOLDER, scrub_by_learned_layouts
 from understudy.jobs.report import report_replacements
 from understudy.jobs.settings import Passes, Settings
+from understudy.jobs.tuning import tune_thresholds
 from understudy.jobs.typed_documents import anonymize_typed_documents
-from understudy.learning.pretrained import ModelLoader, saved_model, spacy_model
-from understudy.operators.detection import classify_tables, plan_from
+from understudy.jobs.unique_register import UniqueRegister
+from understudy.learning.pretrained import saved_model
+from understudy.operators import numeric_phones
+from understudy.operators.cells import melt, planned_cells
+from understudy.operators.detection import classify_tables, detect_plan, lexicon_vote, plan_from
 from understudy.operators.frames import materialized, summarize
-from understudy.operators.prose import names_in_plan
+from understudy.operators.keys import discover_keys
+from understudy.operators.phone_layouts import few_layouts, phones_on_file
+from understudy.operators.prose import explode_spans, names_in_plan
+from understudy.operators.variants import classify_variants, has_variants
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Treatments
@@ -42,12 +52,18 @@ SQL_SOURCE = "sql"
 VOTES = ("email", "phone", "name")
 KEYWORD_LISTS = (*VOTES, "veto")
 
+_SHOWN_ROWS = 100
+
 
 def detect(spark: SparkSession, arguments: Namespace) -> None:
     """show which columns hold personal data, changing nothing"""
     with _source_database(spark, arguments) as source:
-        lexicon = _lexicon(spark, arguments)
-        classes = materialized(classify_tables(source.tables, lexicon, _rules(arguments)))
+        lexicon, rules = _lexicon(spark, arguments), _rules(spark, arguments)
+        classes = materialized(classify_tables(source.tables, lexicon, rules))
+        if has_variants(source.tables):
+            inside = classify_variants(source, lexicon_vote(lexicon), rules, arguments.data_keys)
+            inside = inside.selectExpr("*", "pii_type IS NOT NULL AS rewritten")
+            classes = classes.union(inside.select(classes.columns))
         _show(classes)
         if arguments.save:
             Files(spark).write_json(arguments.save, [row.asDict() for row in classes.collect()])
@@ -115,8 +131,7 @@ def csv(spark: SparkSession, arguments: Namespace) -> None:
 
 def documents(spark: SparkSession, arguments: Namespace) -> None:
     """anonymize the JSON export of a document store"""
-    source = arguments.source.rstrip("/")
-    lines = spark.read.parquet(source) if source.endswith(SUFFIX) else read_export(spark, source)
+    lines = _lines(spark, arguments.source)
     result = anonymize_document_store(lines, arguments.target, _settings(spark, arguments))
     totals = {name: f"sum({name})" for name in ("strings", "changed_strings")}
     _show(summarize(result.report(), ["collection_name"], treated_paths="count(*)", **totals))
@@ -145,6 +160,87 @@ def feed(spark: SparkSession, arguments: Namespace) -> None:
     job.start(arriving, **trigger).awaitTermination()
 
 
+def track(spark: SparkSession, arguments: Namespace) -> None:
+    """keep the classes of growing tables current, reading only their new files"""
+    running = RunningClasses(spark, arguments.target, _settings(spark, arguments))
+    print(f"{running.add_new_files(ParquetFolder(spark, arguments.source))} new files")
+    if running.latest():
+        _show(running.classes().drop("load_no", "last_key", "is_string"))
+
+
+def keys(spark: SparkSession, arguments: Namespace) -> None:
+    """show every minimal set of columns that identifies a table's rows"""
+    with _source_database(spark, arguments) as source:
+        _show(discover_keys(source.tables))
+
+
+def register(spark: SparkSession, arguments: Namespace) -> None:
+    """enter a run's originals in a register of short stand-ins that never collide"""
+    settings = _settings(spark, arguments)
+    stored = UniqueRegister(spark, arguments.target, settings)
+    with _source_database(spark, arguments) as source:
+        plan = settings.plan(source)
+        cells = planned_cells(source.tables, settings.passes.part_of(plan))
+        originals = explode_spans(settings.anonymizer(source, plan).cells(cells), [])
+        stored.add_load(max(stored.loads(), default=0) + 1, originals)
+    _show(summarize(stored.read(), ["pii_type", "first_load"], originals="count(*)"))
+
+
+def layouts(spark: SparkSession, arguments: Namespace) -> None:
+    """learn how the phone columns write numbers, and try those layouts on the prose"""
+    settings = _settings(spark, arguments)
+    with _source_database(spark, arguments) as source:
+        plan, key = settings.plan(source), source.common_key
+        result = scrub_by_learned_layouts(
+            phones_on_file(source.tables, plan),
+            melt(source.tables, plan.prose().columns(), key),
+            key,
+            settings.pseudonyms,
+            arguments.target,
+            arguments.least_phones,
+        )
+    result.per_layout.orderBy("n_spans", "layout", ascending=False).show(_SHOWN_ROWS, False)
+    print(f"{result.uncovered.count()} matches of the fixed pattern lie outside these spans")
+
+
+def numbers(spark: SparkSession, arguments: Namespace) -> None:
+    """find the phones that are stored as numbers, and draft the policy that replaces them"""
+    rules = _rules(spark, arguments)
+    with _source_database(spark, arguments) as source, Scratch(spark) as scratch:
+        plan = detect_plan(replace(source, declared={}), _lexicon(spark, arguments), rules)
+        cells = numeric_phones.numbers_in_tables(source.tables)
+        if arguments.documents:
+            cells = numeric_phones.numbers_in_documents(_lines(spark, arguments.documents))
+        phones = phones_on_file(source.tables, plan)
+        judged = scratch.stage(numeric_phones.judge_numbers(cells, phones, scratch, rules))
+        judged.where("by_vote").orderBy("on_file", ascending=False).show(_SHOWN_ROWS, False)
+        if arguments.draft_policy:
+            numeric_phones.policy_for(judged).save(spark, arguments.draft_policy)
+
+
+def tune(spark: SparkSession, arguments: Namespace) -> None:
+    """fit the vote thresholds to hand-classified columns, and cross-validate them"""
+    truth, vote = Policy.load(spark, arguments.truth), lexicon_vote(_lexicon(spark, arguments))
+    classes = {key: how.pii_type for key, how in truth.rules.items()}
+    rules = _rules(spark, arguments)
+    with _source_database(spark, arguments) as source:
+        truth.check(source.tables)
+        _show(tune_thresholds(source.tables, classes, arguments.by, vote, arguments.target, rules))
+
+
+def learn(spark: SparkSession, arguments: Namespace) -> None:
+    """train a model of people, places, firms and other entities on marked examples"""
+    examples = spark.read.parquet(arguments.source)
+    folds = (examples.where(examples["fold"] == fold) for fold in ("train", "test"))
+    train_and_score(*folds, arguments.target, _lexicon(spark, arguments))
+    _print(Files(spark).read_json(f"{arguments.target}/{SCORES_FILE}"))
+
+
+def _lines(spark: SparkSession, source: str) -> DataFrame:
+    source = source.rstrip("/")
+    return spark.read.parquet(source) if source.endswith(SUFFIX) else read_export(spark, source)
+
+
 @contextmanager
 def _source_database(spark: SparkSession, arguments: Namespace) -> Iterator[Database]:
     if arguments.source != SQL_SOURCE:
@@ -155,14 +251,17 @@ def _source_database(spark: SparkSession, arguments: Namespace) -> Iterator[Data
         yield sql.snapshot(data_tables(sql), arguments.key, scratch)
 
 
-def _rules(arguments: Namespace) -> DetectionRules:
-    given, built_in = vars(arguments), asdict(DEFAULT_RULES)
-    return DetectionRules(
-        sample_size=arguments.sample_size,
-        whole_words=arguments.whole_words,
-        **{f"{kind}_percent": given[f"{kind}_percent"] for kind in VOTES},
+def _rules(spark: SparkSession, arguments: Namespace) -> DetectionRules:
+    """The saved or the default rules, with what the options change or add."""
+    rules = DetectionRules.load(spark, arguments.rules) if arguments.rules else DEFAULT_RULES
+    given = vars(arguments)
+    numeric = ["sample_size", *(f"{kind}_percent" for kind in VOTES)]
+    return replace(
+        rules,
+        whole_words=rules.whole_words or arguments.whole_words,
+        **{name: given[name] for name in numeric if given[name] is not None},
         **{
-            f"{kind}_keywords": (*built_in[f"{kind}_keywords"], *given[f"{kind}_keyword"])
+            f"{kind}_keywords": (*getattr(rules, f"{kind}_keywords"), *given[f"{kind}_keyword"])
             for kind in KEYWORD_LISTS
         },
     )
@@ -174,23 +273,26 @@ def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
         lexicon=_lexicon(spark, arguments),
         locale=arguments.locale,
         name_length=arguments.name_length,
-        rules=_rules(arguments),
+        rules=_rules(spark, arguments),
         policy=Policy.load(spark, arguments.policy) if arguments.policy else Policy(),
         passes=Passes(arguments.passes),
         extended_patterns=arguments.extended_patterns,
         all_columns_as_text=arguments.all_columns_as_text,
-        entity_model=_entity_model(spark, arguments),
+        entity_model=arguments.entity_model and saved_model(spark, arguments.entity_model),
         ignore_case=arguments.ignore_case,
         max_length=arguments.max_length,
         country_codes=tuple(arguments.country_code or COUNTRY_CODES),
         extended_json=arguments.extended_json,
+        most_field_names=arguments.data_keys,
+        phone_layouts=_phone_layouts(spark, arguments.phone_layouts),
     )
 
 
-def _entity_model(spark: SparkSession, arguments: Namespace) -> ModelLoader | None:
-    if arguments.entity_model:
-        return saved_model(spark, arguments.entity_model)
-    return spacy_model(arguments.spacy_model) if arguments.spacy_model else None
+def _phone_layouts(spark: SparkSession, folder: str | None) -> tuple[str, ...]:
+    learned = few_layouts(spark.read.parquet(f"{folder}/{LAYOUTS_FOLDER}")) if folder else ()
+    if learned is None:
+        raise ValueError("too many layouts for a run; learn them with a higher --least-phones")
+    return learned
 
 
 def _lexicon(spark: SparkSession, arguments: Namespace) -> Lexicon:
@@ -210,7 +312,7 @@ def _show(per_column: DataFrame) -> None:
     rows.orderBy(*rows.columns[:2]).show(rows.count(), truncate=False)
 
 
-def _print(report: dict) -> None:
+def _print(report: dict | list) -> None:
     print(json.dumps(report, indent=2, ensure_ascii=False))
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from understudy.cli import commands
 from understudy.functions.lifelike import COUNTRY_CODES
 from understudy.jobs.settings import SECRET_VARIABLE, Passes
+from understudy.operators.data_keys import MOST_FIELD_NAMES
 from understudy.plans.rules import DEFAULT_RULES
 from understudy.sources.lexicon import DEFAULT_LOCALE
 
@@ -25,7 +26,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="understudy", description="Find and pseudonymize personal data.")
-    parser.set_defaults(source=None, spacy_model=None, entity_model=None, extended_json=False)
+    parser.set_defaults(source=None, extended_json=False)
     choices = parser.add_subparsers(required=True, metavar="command")
 
     def add(run: Callable, options: Callable, **required: str) -> ArgumentParser:
@@ -41,18 +42,18 @@ def _parser() -> ArgumentParser:
     detect.add_argument(
         "--draft-policy", metavar="FILE", help="also scan the other columns and suggest rules"
     )
-    database = add(commands.database, _table_options, source=_TABLES, target=_NEW_FOLDER)
+    database = add(commands.database, _rewriting_options, source=_TABLES, target=_NEW_FOLDER)
     database.add_argument("--review", metavar="FOLDER", help="write each treated cell, masked")
     database.add_argument(
         "--mapping", metavar="FOLDER", help="write each original with its pseudonym; guard it"
     )
-    add(commands.audit, _table_options, source=_TABLES, target="what 'database' wrote")
-    report = add(commands.report, _table_options, source=_TABLES)
+    add(commands.audit, _rewriting_options, source=_TABLES, target="what 'database' wrote")
+    report = add(commands.report, _rewriting_options, source=_TABLES)
     report.add_argument(
         "--like", metavar="TARGET", help="go by the classes of the run that wrote this folder"
     )
-    add(commands.live, _table_options)
-    catalog = add(commands.catalog, _table_options, source="namespace", target="namespace")
+    add(commands.live, _rewriting_options)
+    catalog = add(commands.catalog, _rewriting_options, source="namespace", target="namespace")
     catalog.add_argument(
         "--text-column",
         action="append",
@@ -60,7 +61,9 @@ def _parser() -> ArgumentParser:
         help="a column that holds prose; repeatable (default: by length)",
     )
     schema = "the columns, as in 'id bigint, name string'"
-    csv = add(commands.csv, _table_options, source="CSV files", target=_NEW_FOLDER, schema=schema)
+    csv = add(
+        commands.csv, _rewriting_options, source="CSV files", target=_NEW_FOLDER, schema=schema
+    )
     csv.add_argument("--crlf", action="store_true", help="the source's records end in CR LF")
     csv.add_argument(
         "--single-line",
@@ -74,32 +77,63 @@ def _parser() -> ArgumentParser:
         action="store_true",
         help="keep the numbers, dates and ids that the export wraps in $numberLong and the like",
     )
-    add(commands.nested, _table_options, source="a Parquet table", target=_NEW_FOLDER)
+    add(commands.nested, _rewriting_options, source="a Parquet table", target=_NEW_FOLDER)
     feed = add(
         commands.feed,
-        _table_options,
+        _rewriting_options,
         source=f"{_TABLES}; classified at the first start",
         table="the table whose changes arrive",
         changes="folder in which Parquet files with a change_id arrive",
         target="folder for the output and the checkpoint",
     )
     feed.add_argument("--every", help="keep running, as in '1 minute' (default: catch up and stop)")
+
+    folder = "folder of <table>.parquet"
+    add(commands.track, _rewriting_options, source=folder, target="folder for the summaries")
+    add(commands.keys, _key_option, source=_TABLES)
+    add(commands.register, _rewriting_options, source=_TABLES, target="the register; guard it")
+    layouts = add(commands.layouts, _rewriting_options, source=_TABLES, target=_NEW_FOLDER)
+    layouts.add_argument(
+        "--least-phones", type=int, default=3, help="that must share a layout (default: 3)"
+    )
+    numbers = add(commands.numbers, _detection_options, source=_TABLES)
+    numbers.add_argument("--documents", help=f"search these instead of the tables: {lines}")
+    numbers.add_argument("--draft-policy", metavar="FILE", help="write rules for what is confirmed")
+    truth = "a policy file with the true type of some string columns, 'keep' for harmless ones"
+    tune = add(commands.tune, _detection_options, source=_TABLES, truth=truth, target=_NEW_FOLDER)
+    tune.add_argument(
+        "--by", default="NULL", help="SQL that cuts each column into examples, as in 'year(added)'"
+    )
+    marked = "a Parquet table of fold ('train' or 'test'), body and entities"
+    add(commands.learn, _lexicon_option, source=marked, target=_NEW_FOLDER)
     return parser
 
 
+def _lexicon_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--lexicon",
+        help="Parquet table of word, kind and locale (default: name_lexicon.parquet in or beside"
+        " the source, else a short built-in list)",
+    )
+
+
+def _key_option(command: ArgumentParser) -> None:
+    command.add_argument("--key", default="id", help="the column that names a row (default: id)")
+
+
 def _detection_options(command: ArgumentParser) -> None:
+    command.add_argument("--rules", metavar="FILE", help="start from the rules that 'tune' saved")
     command.add_argument(
         "--sample-size",
         type=int,
-        default=DEFAULT_RULES.sample_size,
-        help="distinct values to sample per column (default: %(default)s)",
+        help=f"distinct values to sample per column (default: {DEFAULT_RULES.sample_size})",
     )
     for kind in commands.VOTES:
+        usual = getattr(DEFAULT_RULES, f"{kind}_percent")
         command.add_argument(
             f"--{kind}-percent",
             type=int,
-            default=getattr(DEFAULT_RULES, f"{kind}_percent"),
-            help=f"a vote for {kind} needs more than this share of hits (default: %(default)s)",
+            help=f"a vote for {kind} needs more than this share of hits (default: {usual})",
         )
     for kind in commands.KEYWORD_LISTS:
         command.add_argument(
@@ -113,11 +147,16 @@ def _detection_options(command: ArgumentParser) -> None:
         "--whole-words", action="store_true", help="match keywords only as whole words of a name"
     )
     command.add_argument(
-        "--lexicon",
-        help="Parquet table of word, kind and locale (default: name_lexicon.parquet in or beside"
-        " the source, else a short built-in list)",
-    )
-    command.add_argument("--key", default="id", help="the column that names a row (default: id)")
+        "--data-keys",
+        type=int,
+        nargs="?",
+        const=MOST_FIELD_NAMES,
+        metavar="N",
+        help="in documents and VARIANT columns, take keys for data where a path has more than N"
+        " (default: %(const)s)",
+    )
+    _lexicon_option(command)
+    _key_option(command)
 
 
 def _rewriting_options(command: ArgumentParser) -> None:
@@ -150,6 +189,9 @@ def _rewriting_options(command: ArgumentParser) -> None:
         action="store_true",
         help="also replace accented mailboxes, cards, IP addresses and foreign phones in prose",
     )
+    command.add_argument(
+        "--phone-layouts", metavar="FOLDER", help="also replace in prose what 'layouts' has learned"
+    )
     command.add_argument("--policy", help="YAML file of column rules that override detection")
     command.add_argument("--passes", choices=[p.value for p in Passes], default=Passes.BOTH.value)
     command.add_argument(
@@ -157,11 +199,7 @@ def _rewriting_options(command: ArgumentParser) -> None:
         action="store_true",
         help="run the second pass on every string column, not only on text columns",
     )
+    command.add_argument(
+        "--entity-model", metavar="FOLDER", help="a model saved by 'learn', to recognize names by"
+    )
     _detection_options(command)
-
-
-def _table_options(command: ArgumentParser) -> None:
-    _rewriting_options(command)
-    model = command.add_mutually_exclusive_group()
-    model.add_argument("--spacy-model", help="an installed spaCy pipeline to recognize names by")
-    model.add_argument("--entity-model", metavar="FOLDER", help="a saved entity model instead")
