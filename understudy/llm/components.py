@@ -13,10 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from understudy.operators.frames import lookup_join
+from understudy.operators.frames import lookup_join, summarize
 from understudy.sources.workspace import Scratch
 
-_CHECKSUM = "sum(CAST(xxhash64(a, b) AS decimal(38)))"
 _BATCHES_AT_ONCE = 64
 
 
@@ -25,12 +24,17 @@ def smallest_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
     The smallest node of each component is its label, and has no row.
     """
-    edges, checksum = scratch.stage_measured(_as_local_stars(edges), _CHECKSUM)
-    previous = None
-    while checksum != previous:
-        previous = checksum
-        edges, checksum = scratch.stage_measured(_as_local_stars(_moved_down(edges)), _CHECKSUM)
-    return edges.distinct().toDF("node", "component")
+    edges = scratch.stage(_as_local_stars(edges))
+    while not _is_forest_of_stars(edges):
+        edges = scratch.stage(_as_local_stars(_moved_down(edges)))
+    return edges.toDF("node", "component")
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node that has an edge to a smaller one has no other edge."""
+    ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, is_larger)")
+    nodes = summarize(ends, ["node"], is_unsettled="bool_or(is_larger) AND count(*) > 1")
+    return nodes.where("is_unsettled").count() == 0
 
 
 def _moved_down(edges: DataFrame) -> DataFrame:

@@ -108,10 +108,13 @@ class _Search:
         components = smallest_reachable(links.union(_links_of_copies(signed)), scratch)
 
         labels = lookup_join(sets, components.toDF("doc_id", "component"), ["doc_id"], "left")
-        met_in = summarize(tasks, ["key"], task="max(struct(role, task)).task")
+        met_in = summarize(tasks, ["key"], met="max(struct(role, task, hub))")
         # A hub without followers has met nobody, so it counts as a task of its own.
         labels = labels.join(met_in, "key", "left").selectExpr(
-            "key", "coalesce(component, doc_id) AS component", "coalesce(task, key) AS task"
+            "key",
+            "coalesce(component, doc_id) AS component",
+            "coalesce(met.task, key) AS task",
+            "coalesce(met.hub, key) AS hub",
         )
         undecided, n_undecided = scratch.stage_measured(_undecided(members.join(labels, "key")))
         if n_undecided:
@@ -142,7 +145,8 @@ class _Search:
             "key", "hub", "pmod(key, n_blocks) AS block", f"{ACTIVE} AS role"
         )
         leaders = sizes.selectExpr("hub", "hub", "explode(sequence(0, n_blocks - 1))", f"{HUB}")
-        return followers.union(leaders).selectExpr("key", "xxhash64(hub, block) AS task", "role")
+        everyone = followers.union(leaders)
+        return everyone.selectExpr("key", "hub", "xxhash64(hub, block) AS task", "role")
 
     def _could_link(self, undecided: DataFrame, sets: DataFrame) -> DataFrame:
         """The sets of which other components hold enough shingles between them for a link."""
@@ -157,8 +161,13 @@ class _Search:
         return self._scratch.stage(counts.count().where(enough).select("key"))
 
     def _likely_meetings(self, undecided: DataFrame, sets: DataFrame) -> DataFrame:
-        """Each set's ``task`` and ``role`` for every block that holds a likely partner of it."""
-        homes = self._scratch.stage(self._home_blocks(undecided))
+        """Each set's ``task`` and ``role`` for every block that is ``home`` to a likely partner.
+
+        The followers of a hub share their homes, so a dense group has few of them.
+        """
+        weight = f"n_shingles + {_ROW_WEIGHT} AS weight"
+        rows = undecided.selectExpr("key", "hub", "component", weight).distinct()
+        homes = self._in_blocks(rows, "hub").selectExpr("key", "xxhash64(hub, block) AS home")
         sketches = sets.select("key", "registers").join(homes, "key")
         members = undecided.withColumnRenamed("task", "met_in").drop("centrality")
         members = self._in_blocks(members.withColumn("weight", F.lit(_ROW_WEIGHT)), "bucket")
@@ -180,16 +189,6 @@ class _Search:
         )
         return likely.distinct().selectExpr("key", *_meeting())
 
-    def _home_blocks(self, undecided: DataFrame) -> DataFrame:
-        """Each set's ``home``: one of the blocks of its cluster of overlapping buckets."""
-        firsts = summarize(undecided, ["bucket"], b="min(key)")
-        overlaps = lookup_join(undecided, firsts, ["bucket"], "inner").selectExpr("key AS a", "b")
-        clusters = smallest_reachable(overlaps, self._scratch).toDF("key", "cluster")
-        rows = undecided.selectExpr("key", "component", f"n_shingles + {_ROW_WEIGHT} AS weight")
-        rows = rows.distinct().join(clusters, "key", "left")
-        rows = self._in_blocks(rows.withColumn("cluster", F.coalesce("cluster", "key")), "cluster")
-        return rows.selectExpr("key", "xxhash64(cluster, block) AS home")
-
     def _in_blocks(self, rows: DataFrame, group: str) -> DataFrame:
         """Cut each group into blocks of bounded ``weight``: ``n_early``, and then ``n_late``.
 
