@@ -117,6 +117,8 @@ def test_a_saved_entity_model_hides_people_and_spares_places(spark, larger, tmp_
     sentence = texts(spark, ["Falei com Ana Monte e Rui Serra hoje."])
     found = ModelSpanFinder(saved_model(spark, str(tmp_path))).find(sentence, "text")
     assert in_order(found, segments.masked("segments")) == ["Falei com [NAME] e [NAME] hoje."]
+    assert "Maria" not in larger.given_names
+    assert saved_model(spark, str(tmp_path))()(["Maria Santos"]) == [[(0, 12, "PER")]]
 
 
 def test_one_model_marks_all_four_kinds_of_entity(spark, larger):

@@ -13,6 +13,8 @@ import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_letters, ascii_lowercase
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from understudy.learning.annotations import ENTITY_LABELS, marked_entities
+from understudy.learning.annotations import ENTITY_LABELS, PERSON, marked_entities
 from understudy.learning.chains import Chains
 from understudy.learning.descent import minimize
 from understudy.learning.tokens import FEATURES, Tokens, listed_words
@@ -46,6 +48,7 @@ _SLOT_BITS = 18
 _ODD_MULTIPLIER = np.uint32(2654435761)
 # A feature that was seen once would only help to learn that example by heart.
 _FEWEST_OCCURRENCES = 2
+_EXAMPLES_PER_STRANGER = 3
 
 _UNITS = 1 << 20
 _WEIGHT_UNITS = 1000
@@ -163,8 +166,10 @@ def _entities(
 def _tagged_tokens(listed: Mapping[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator:
     """Each example as the list of its tokens, with their features and their marked tags."""
     for batch in batches:
-        marks = iter(batch["marked"].to_pylist())
-        for bodies in _few_at_a_time(batch["body"].fill_null("").to_pylist()):
+        examples = zip(batch["body"].fill_null("").to_pylist(), batch["marked"].to_pylist())
+        examples = [it for example in examples for it in (example, *_with_strangers(*example))]
+        marks = (entities for _, entities in examples)
+        for bodies in _few_at_a_time([body for body, _ in examples]):
             tokens = Tokens(bodies, listed)
             bounds = np.searchsorted(tokens.text_no, np.arange(len(bodies) + 1)).astype(np.int32)
             slots = _slots(tokens)
@@ -178,6 +183,22 @@ def _tagged_tokens(listed: Mapping[str, int], batches: Iterator[pa.RecordBatch])
             yield pa.record_batch({"tokens": pa.ListArray.from_arrays(bounds, each)})
 
 
+def _with_strangers(body: str, entities: list[dict]) -> list[tuple]:
+    """For some examples, a copy in which the people have names that nobody has ever heard.
+
+    Most marked people are in the lexicon, and a model would otherwise learn that all people are.
+    """
+    shift, remainder = divmod(crc32(body.encode()), _EXAMPLES_PER_STRANGER)
+    people = [entity for entity in entities if entity["label"] == PERSON]
+    if remainder or not people:
+        return []
+    shifted = (ascii_lowercase * 2)[1 + shift % 25 :][:26]
+    letters, cipher = list(body), str.maketrans(ascii_letters, shifted + shifted.upper())
+    for name in (slice(person["start_pos"], person["end_pos"]) for person in people):
+        letters[name] = body[name].translate(cipher)
+    return [("".join(letters), entities)]
+
+
 def _marked_tags(tokens: Tokens, bounds: np.ndarray, marks: Iterator[list[dict]]) -> np.ndarray:
     tags = np.zeros(len(tokens.start), np.int32)
     for first, past_last, entities in zip(bounds[:-1], bounds[1:], marks, strict=False):
