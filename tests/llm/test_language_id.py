@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +136,16 @@ def test_held_out_labels_change_no_prediction(spark, corpus, tmp_path):
     relabelled = F.when(F.col("doc_id").isin(held_out), "xx").otherwise(F.col("lang"))
     documents.withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
     assert tuples(queries.identify_languages(spark, str(tmp_path))) == predicted
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, language_model):
+    classifier = language_model.classifier
+    undecided = replace(classifier, weights=0 * classifier.weights, bias=0 * classifier.bias)
+    model = replace(language_model, classifier=undecided)
+    row = identify_languages(frame(spark, TRAINING[1:2]), model).first()
+    assert (row.lang_pred, row.score) == ("de", pytest.approx(1 / 3))
+
+
+def test_more_languages_than_sampled_rows_are_refused(spark):
+    with pytest.raises(ValueError, match="every value of lang"):
+        train_language_model(frame(spark, TRAINING), sample_rows=2)

@@ -76,7 +76,8 @@ def train_language_model(
     and only the weights are collected.
 
     Rows without a language, or without a letter in their text, teach nothing. If none is left, the
-    model knows no language.
+    model knows no language. More languages than ``sample_rows`` are refused, since some would have
+    no example.
     """
     use_small_batches(labelled.sparkSession)
     rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text")
