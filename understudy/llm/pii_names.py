@@ -61,7 +61,8 @@ class Gazetteer:
         """An "e" belongs to a name, unless it stands between a whole one and a given name."""
         name: list[re.Match] = []
         for word in words:
-            if name[1:] and text[name[-1].end() : word.start()] == " e " and self.is_given(word[0]):
+            follows_and = len(name) > 1 and text[name[-1].end() : word.start()] == " e "
+            if follows_and and self.is_given(word[0]):
                 yield from self._without_opening(text, name)
                 name = []
             if name or word[0] not in _TITLES:
@@ -70,11 +71,11 @@ class Gazetteer:
 
     def _without_opening(self, text: str, words: list[re.Match]) -> Iterator[tuple[int, int]]:
         """A sentence's first word has its capital anyway, and is left out before a whole name."""
-        if words[2:] and self.is_given(words[1][0]) and not self.is_given(words[0][0]):
+        if len(words) > 2 and self.is_given(words[1][0]) and not self.is_given(words[0][0]):
             start = words[0].start()
             if _AFTER_SENTENCE.search(text[max(start - 4, 0) : start]):
                 words = words[1:]
-        if words[1:] or (words and self.is_given(words[0][0])):
+        if len(words) > 1 or (words and self.is_given(words[0][0])):
             yield words[0].start(), words[-1].end()
 
     def _lower_case_names(self, text: str) -> Iterator[tuple[int, int]]:
