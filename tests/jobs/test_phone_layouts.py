@@ -78,7 +78,7 @@ def test_odd_layouts_match_literally(spark, model, pseudonyms, tmp_path, monkeyp
 
     describe = described(phones, model.new)
     assert_same_rows(result.cells, [("t", "text", i, *describe(it)) for i, it in enumerate(prose)])
-    assert ("999999999", 3, 2, 0, 0) in result.per_layout.collect()
+    assert ("999999999", 3, 2, 1, 1) in result.per_layout.collect()
     assert ("9999-9999", 3, 3, 3, 3) in result.per_layout.collect()
     assert result.layouts.count() == 5
     assert result.uncovered.where("id = 5").count() == 3000

@@ -128,7 +128,9 @@ def anonymize_document_store(
     return DocumentRunResult(spark, target, state.path)
 
 
-def parse_under(settings: Settings, lines: DataFrame, keyed: KeyedObjects) -> DataFrame:
+def parse_under(
+    settings: Settings, lines: DataFrame, keyed: KeyedObjects = frozenset()
+) -> DataFrame:
     """``documents.parse_lines`` as the settings ask for it."""
     phones = {path for path, how in settings.policy.rules.items() if how.pii_type == PHONE}
     return documents.parse_lines(lines, phones, settings.extended_json, keyed)

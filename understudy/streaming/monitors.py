@@ -87,10 +87,11 @@ class OriginalsRegister(RunningAggregate):
         return with_pseudonym(originals, self._pseudonyms)
 
     def merge(self, totals: DataFrame) -> DataFrame:
-        return summarize(
+        merged = summarize(
             totals,
             [*ORIGINAL_KEY, "pseudonym"],
             first_seen="min(first_seen)",
             last_seen="max(last_seen)",
             occurrences="sum(occurrences)",
         )
+        return merged.select(totals.columns)
