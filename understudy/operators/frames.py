@@ -76,12 +76,14 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Share a few files among the cores before CPU-heavy work; large inputs are left alone.
 
     A Parquet row group is read by one task, so a few files of few row groups would otherwise keep
-    most of the cluster idle. After a join, ``source`` names the side whose files count.
+    most of the cluster idle. After a join, ``source`` names the side whose files count. However
+    many these are, adaptive execution may have put the joined rows into one task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     sizes = _few_file_sizes(rows if source is None else source)
     shares = min(cores, sum(sizes) // _SMALLEST_SHARE_BYTES)
-    if sum(sizes) >= cores * _ROW_GROUP_BYTES or shares <= len(sizes):
+    n_tasks = len(sizes) if source is None else 1
+    if sum(sizes) >= cores * _ROW_GROUP_BYTES or shares <= n_tasks:
         return rows
     return rows.repartition(shares)
 
