@@ -10,6 +10,7 @@ QUERIES = [
     discovery.list_tables,
     discovery.free_text_columns,
     discovery.keyed_scan,
+    discovery.discover_table_keys,
     discovery.sample_columns,
     discovery.phone_format_profile,
     detection.column_keyword_match,
@@ -18,6 +19,7 @@ QUERIES = [
     detection.detect_email_columns,
     detection.detect_phone_columns,
     detection.detect_name_columns,
+    detection.tune_detection_thresholds,
     discovery.column_value_overlap,
     people.link_person_records,
     people.match_misspelled_names,

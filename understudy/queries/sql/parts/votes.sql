@@ -8,7 +8,7 @@ WITH given AS (
                AS mentions_person
     FROM {{ranked_values}}
 )
-SELECT table_name, column_name, sample_rank, mentions_person, unnest({{keyword_flags}}),
+SELECT table_name, column_name, value, sample_rank, mentions_person, unnest({{keyword_flags}}),
        regexp_matches(value, '^\w[\w.%+-]*@[A-Za-z0-9.-]+\.[A-Za-z]{2,}([^\pL\pN_]|$)')
            AS votes_email,
        NOT contains(value, '@')
