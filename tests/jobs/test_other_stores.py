@@ -143,3 +143,19 @@ def test_connection_settings_come_from_the_environment():
     assert "made-up" not in repr(settings)
     with pytest.raises(LookupError):
         ConnectionSettings.from_environment({})
+
+
+def test_a_table_without_an_id_is_updated_by_a_key_found_in_its_rows(sql, settings):
+    sql.execute(
+        'CREATE TABLE "seats" ("owner" VARCHAR(99), "row" VARCHAR(2), "seat" INT, "code" INT)',
+        """INSERT INTO "seats" VALUES ('eva', 'A', 1, NULL), ('', 'A', 2, 7), ('ana', 'B', 1, 8)""",
+        'CREATE TABLE "twins" ("owner" VARCHAR(99), "n" INT)',
+        """INSERT INTO "twins" VALUES ('eva', 1), ('ana', 1)""",
+    )
+    with pytest.raises(ValueError, match="no columns of twins"):
+        anonymize_in_place(sql, settings, find_keys=True)
+    sql.execute('DROP TABLE "twins"')
+    updated = anonymize_in_place(sql, settings, find_keys=True).updated_rows
+    assert updated == {"memos": 2, "seats": 2, "users": 1}
+    owners = [owner for (owner,) in sql.query('SELECT "owner" FROM "seats" ORDER BY "row", "seat"')]
+    assert owners[1] == "" and len({*owners, "eva", "ana"}) == 5

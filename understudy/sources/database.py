@@ -32,12 +32,14 @@ class Database:
             which case TEXT columns are recognized by the length of their values.
         key: the column that names a row, in the tables that have it. It need not be unique.
         missing: tables that the source lists but does not hold.
+        own_keys: for some tables, the columns that name a row in place of ``key``.
     """
 
     tables: Tables
     declared: Mapping[tuple[str, str], DeclaredType] | None = field(default=None, repr=False)
     key: str = "id"
     missing: tuple[str, ...] = ()
+    own_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.tables:
@@ -51,7 +53,7 @@ class Database:
     @property
     def common_key(self) -> list[str]:
         """``[key]`` if every table has that column, else nothing."""
-        return [self.key] if all(map(self.row_key, self.tables)) else []
+        return [self.key] if all(self.key in it.columns for it in self.tables.values()) else []
 
     def declared_type(self, table: str, column: str) -> DeclaredType:
         """A column's declared type; both fields are None if there is none."""
@@ -62,8 +64,9 @@ class Database:
         return self.declared_type(table, column).data_type == TEXT.data_type
 
     def row_key(self, table: str) -> list[str]:
-        """``[key]`` if the table has that column, else nothing."""
-        return [self.key] if self.key in self.tables[table].columns else []
+        """The table's own key, or ``[key]`` if it has that column, or else nothing."""
+        usual = [self.key] if self.key in self.tables[table].columns else []
+        return list(self.own_keys.get(table, usual))
 
 
 def base_tables(catalog: DataFrame, schema: str = DEFAULT_SCHEMA) -> DataFrame:
