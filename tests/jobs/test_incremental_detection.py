@@ -84,3 +84,15 @@ def test_only_new_files_are_read(spark, settings, tmp_path):
     assert catch_up() == 1
     assert_same_rows(running.classes().select(verdict), expected)
     assert {row.column_name for row in running.classes().where("changed").collect()} == {"a", "tel"}
+
+
+def test_paths_inside_variant_values_come_and_change_class(spark, settings, tmp_path):
+    loads = [['{"owner": "eva", "x": "code"}'], ['{"x": "a@x.example"}', '{"x": "b@x.example"}']]
+    running = RunningClasses(spark, str(tmp_path), settings)
+    for number, bodies in enumerate(loads, start=1):
+        table = frame(spark, "body string", *zip(bodies)).selectExpr("parse_json(body) AS doc")
+        running.add_load(number, {"t": table})
+    assert_same_rows(
+        running.classes().select("column_name", "pii_type", "changed", "sampled"),
+        [("doc", None, False, None), ("doc:owner", "name", False, 1), ("doc:x", "email", True, 3)],
+    )

@@ -114,6 +114,8 @@ def test_the_report_counts_by_path_and_lists_what_was_not_examined(run):
         ("typed", "id", "bigint"),
         ("typed", "photo", "binary"),
     ]
+    [left] = run.report["left_in_variants"]
+    assert tuple(left.values()) == ("typed", "doc", 0, 0, 1)
 
 
 def test_a_policy_names_paths_and_the_audit_sees_into_them(spark, settings, tmp_path):
@@ -129,11 +131,13 @@ def test_a_policy_names_paths_and_the_audit_sees_into_them(spark, settings, tmp_
 def test_data_keys_are_replaced_on_request_only(spark, settings, tmp_path, monkeypatch):
     addresses = [f"user{i}@x.example" for i in range(300)]
     access = {address: {"owner": ANA} for address in [*addresses, f" {addresses[0]}"]}
-    body = json.dumps({"access": access, "*": "star", "deep": json.loads("[" * 400 + "]" * 400)})
+    deep = json.loads("[" * 400 + "912345678" + "]" * 400)
+    body = json.dumps({"access": access, "*": "star", "deep": deep})
     source = Database({"t": texts(spark, [body]).selectExpr("id", "parse_json(text) AS doc")})
 
     kept = anonymize_database(source, str(tmp_path / "kept"), settings)
     assert kept.report["columns"]["t"].keys() == {"doc:*"} and "@" not in json.dumps(kept.report)
+    assert tuple(kept.report["left_in_variants"][0].values()) == ("t", "doc", 301, 1, 0)
 
     monkeypatch.setattr(variants, "MOST_PATHS", 10)
     with pytest.raises(ValueError, match="most_field_names"):
@@ -141,6 +145,7 @@ def test_data_keys_are_replaced_on_request_only(spark, settings, tmp_path, monke
     run = anonymize_database(source, f"{tmp_path}/a/out", replace(settings, most_field_names=50))
     assert "x.example" not in stored_text(tmp_path / "a")
     assert run.report["columns"]["t"].keys() == {"doc:access.*{}", "doc:access.*.owner"}
+    assert tuple(run.report["left_in_variants"][0].values()) == ("t", "doc", 0, 1, 0)
     looked_up = f"doc:access['{NEW.of('email', addresses[7])}'].owner::string"
     owner, written = run.tables()["t"].selectExpr(looked_up, "to_json(doc)").first()
     assert owner == NEW.of("name", ANA)

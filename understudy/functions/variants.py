@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from understudy.functions.expressions import Sql
+from understudy.functions.patterns import PERSONAL_IN_PATH
 from understudy.functions.places import ANY_KEY, Place
 from understudy.functions.variant_encoding import OBJECT, STRING, Node, decode, encode
 
@@ -28,6 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 INSIDE = ":"
 
 _DATA_KEY = re.compile(rf"(?<=[.{INSIDE}]){re.escape(ANY_KEY)}")
+_PERSONAL_KEY = re.compile(PERSONAL_IN_PATH)
+_LIKE_PHONES = range(10**8, 10**15)
 
 
 def keyed_objects(paths: Iterable[str]) -> frozenset[str]:
@@ -67,6 +70,23 @@ def all_strings(held: Sql, keyed: Collection[str]) -> Column:
     return _per_variant(rows, "path string, last_key string, is_key boolean, value string", held)
 
 
+def left_in_clear(held: Sql, keyed: Collection[str]) -> Column:
+    """For each VARIANT, its ``path`` and what may be personal beside its strings and data keys."""
+
+    def rows(variant: dict) -> Iterator[tuple]:
+        placed = _placed(nodes := decode(variant["value"]), variant, keyed)
+        keys = (node.key or "" for node, _, has_data_key in placed if not has_data_key)
+        yield (
+            variant["path"],
+            sum(bool(_PERSONAL_KEY.search(key)) for key in keys),
+            sum((node.integer or 0) in _LIKE_PHONES for node in nodes),
+            sum(node.is_binary for node in nodes),
+        )
+
+    counts = "personal_keys bigint, numbers_like_phones bigint, binary_values bigint"
+    return _per_variant(rows, f"path string, {counts}", held)
+
+
 def strings_at(held: Sql, paths: Sequence[str]) -> Column:
     """Each ``value`` at one of the paths, with its ``pointer`` and that path's ``number``."""
     numbers, keyed = {path: number for number, path in enumerate(paths)}, keyed_objects(paths)

@@ -28,18 +28,19 @@ from understudy.sources.batches import published
 from understudy.sources.database import Tables
 from understudy.sources.files import Files
 from understudy.sources.parquet import ParquetFolder
-from understudy.sources.workspace import store
+from understudy.sources.workspace import Scratch, store
 
 log = logging.getLogger(__name__)
 
 
 class RunningClasses:
-    """The classes of the columns and nested paths of all loads so far, kept in ``folder``."""
+    """The classes of the columns and string paths of all loads so far, kept in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         prepare_session(spark)
         self._spark, self._files = spark, Files(spark)
         self._loads, self._settings = f"{folder}/loads", settings
+        self._rules, self._name_vote = settings.rules, settings.name_vote
         lexicon_check = hashlib.sha256(repr(sorted(settings.lexicon.entries)).encode()).hexdigest()
         votes_depend_on = {
             "secret": settings.pseudonyms.secret_check,
@@ -62,25 +63,10 @@ class RunningClasses:
             return False
         if number > latest + 1:
             raise ValueError(f"load {latest + 1} must come before load {number}")
-        rules, columns = self._settings.rules, column_summaries.listed_columns(tables)
-        summary = column_summaries.summarize_columns(tables, self._settings.name_vote, rules)
-        before = columns.selectExpr(*COLUMN_KEY, "string(NULL) AS type_before")
-        if latest:
-            earlier = self._spark.read.parquet(f"{self._loads}/{latest}/summary")
-            summary = column_summaries.merged([self._crypt("aes_decrypt", earlier), summary], rules)
-            classes = self.classes()
-            absent = classes.join(columns, COLUMN_KEY, "left_anti").select(columns.columns)
-            columns = columns.union(absent)
-            before = classes.selectExpr(*COLUMN_KEY, "pii_type AS type_before")
-
-        with published(self._spark, f"{self._loads}/{number}") as load:
-            summary = store(self._crypt("aes_encrypt", summary), f"{load}/summary")
-            beside(column_summaries.classes_of(summary, columns, rules), before).selectExpr(
-                f"{number:d} AS load_no",
-                "* EXCEPT (type_before)",
-                "pii_type IS DISTINCT FROM type_before AS changed",
-            ).write.parquet(f"{load}/classes")
-            self._files.write_json(f"{load}/files.json", files or {})
+        with Scratch(self._spark) as scratch:
+            cells, columns = column_summaries.cells_and_columns(tables, self._rules, scratch)
+            summary = column_summaries.summarize_columns(cells, self._name_vote, self._rules)
+            self._store(number, summary, columns, files or {})
         return True
 
     def add_new_files(self, source: ParquetFolder) -> int:
@@ -113,6 +99,26 @@ class RunningClasses:
         folders = (f"{self._loads}/{number}/classes" for number in self._files.names(self._loads))
         return self._spark.read.parquet(*folders)
 
+    def _store(self, number: int, summary: DataFrame, columns: DataFrame, files: Mapping) -> None:
+        rules = self._rules
+        before = columns.selectExpr(*COLUMN_KEY, "string(NULL) AS type_before")
+        if number > 1:
+            earlier = self._spark.read.parquet(f"{self._loads}/{number - 1}/summary")
+            summary = column_summaries.merged([self._crypt("aes_decrypt", earlier), summary], rules)
+            classes = self.classes()
+            absent = classes.join(columns, COLUMN_KEY, "left_anti").select(columns.columns)
+            columns = columns.union(absent)
+            before = classes.selectExpr(*COLUMN_KEY, "pii_type AS type_before")
+
+        with published(self._spark, f"{self._loads}/{number}") as load:
+            summary = store(self._crypt("aes_encrypt", summary), f"{load}/summary")
+            beside(column_summaries.classes_of(summary, columns, rules), before).selectExpr(
+                f"{number:d} AS load_no",
+                "* EXCEPT (type_before)",
+                "pii_type IS DISTINCT FROM type_before AS changed",
+            ).write.parquet(f"{load}/classes")
+            self._files.write_json(f"{load}/files.json", files)
+
     def _crypt(self, function: str, summary: DataFrame) -> DataFrame:
         key = self._settings.pseudonyms.digest("summary", "concat(table_name, '.', column_name)")
         return with_sql(summary, {"digest": f"{function}(digest, unhex({key}))"})

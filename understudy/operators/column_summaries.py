@@ -19,17 +19,18 @@ from understudy.operators.detection import (
 from understudy.operators.frames import small_frame, string_columns, summarize, union_all
 from understudy.operators.nested import StringPaths
 from understudy.operators.sampling import DIGEST, lowest, sample_values
+from understudy.operators.variants import few_paths, has_variants, variant_cells
 from understudy.plans.rules import DetectionRules
 from understudy.sources.database import Tables
+from understudy.sources.workspace import Scratch
 
 _VOTES = ("votes_email", "votes_phone", "is_person")
 _COUNTS = {"sampled": "voters", **{n: n for n in ("email_hits", "phone_hits", "name_hits")}}
 
 
-def summarize_columns(tables: Tables, name_vote: NameVote, rules: DetectionRules) -> DataFrame:
-    """The ``digest`` and the votes of each sampled value of every column and nested path."""
-    sample = sample_values(evidence(tables, rules), rules.sample_size)
-    voted = with_pattern_votes(name_vote(sample))
+def summarize_columns(cells: DataFrame, name_vote: NameVote, rules: DetectionRules) -> DataFrame:
+    """The ``digest`` and the votes of each sampled value of every column."""
+    voted = with_pattern_votes(name_vote(sample_values(cells, rules.sample_size)))
     return voted.selectExpr(*COLUMN_KEY, f"unhex({DIGEST}) AS digest", *_VOTES, "sample_rank")
 
 
@@ -40,19 +41,29 @@ def merged(summaries: list[DataFrame], rules: DetectionRules) -> DataFrame:
     return lowest(values, "digest", rules.sample_size)
 
 
-def listed_columns(tables: Tables) -> DataFrame:
-    """Every column and nested string path, with its ``last_key`` and whether it ``is_string``."""
-    rows = []
+def cells_and_columns(
+    tables: Tables, rules: DetectionRules, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The cells to summarize, and all columns and string paths with ``last_key`` and ``is_string``.
+
+    Keys inside VARIANT values are not folded, since later rows could overturn that.
+    """
+    cells, rows = evidence(tables, rules), []
+    if has_variants(tables):
+        inside = scratch.stage(variant_cells(tables))
+        shortest = "min_by(last_key, struct(length(last_key), last_key))"
+        rows += [(*row, True) for row in few_paths(summarize(inside, COLUMN_KEY, key=shortest))]
+        cells = cells.unionByName(inside.select(cells.columns))
     for name, table in tables.items():
         strings, nested = string_columns(table), StringPaths.nested_in(table.schema)
         rows += [(name, column, column, column in strings) for column in table.columns]
         rows += [(name, path, key, True) for path, key in nested.last_keys.items()]
     schema = f"{COLUMN_KEY_SCHEMA}, last_key string, is_string boolean"
-    return small_frame(next(iter(tables.values())).sparkSession, rows, schema)
+    return cells, small_frame(cells.sparkSession, rows, schema)
 
 
 def classes_of(summary: DataFrame, columns: DataFrame, rules: DetectionRules) -> DataFrame:
-    """The ``listed_columns`` with ``pii_type`` and ``reason``, ``sampled`` and each vote's hits.
+    """The ``columns`` with ``pii_type`` and ``reason``, ``sampled`` and each vote's hits.
 
     The counts are 0 for a column without values, and null for one that is no string.
     """

@@ -40,22 +40,49 @@ def classify_variants(
     tables = database.tables
     keyed = find_keyed_objects(lambda it: _read(tables, variants.field_names, it), most_field_names)
     with Scratch(database.spark) as scratch:
-        strings = scratch.stage(_cells(tables, keyed))
+        strings = scratch.stage(variant_cells(tables, keyed))
         classes = classify_strings(strings, name_vote, rules, database.declared is None)
-        return small_frame(database.spark, _few(classes), classes.schema.toDDL())
+        return small_frame(database.spark, few_paths(classes), classes.schema.toDDL())
 
 
 def all_variant_paths(tables: Tables, plan: Plan) -> dict[str, list[str]]:
     """The paths that hold strings, treated or not, with data keys folded as in the plan."""
-    treated = plan.columns().items()
-    keyed = frozenset((t, path) for t, paths in treated for path in variants.keyed_objects(paths))
     found: dict[str, list[str]] = {name: [] for name in tables}
     if has_variants(tables):
-        for table, path in _few(_cells(tables, keyed).select(COLUMN_KEY).distinct()):
+        for table, path in few_paths(variant_cells(tables, _keyed(plan))[COLUMN_KEY].distinct()):
             found[table].append(path)
     return found
 
 
+def left_in_variants(tables: Tables, plan: Plan) -> list[dict]:
+    """The VARIANT columns in which a run leaves keys, numbers or bytes that may be personal."""
+    counts = _read(tables, variants.left_in_clear, _keyed(plan))
+    names = counts.columns[2:]
+    totals = counts.groupBy("table_name", "path").sum(*names).toDF("table", "column", *names)
+    return [row.asDict() for row in sorted(totals.collect()) if any(row[2:])]
+
+
+def variant_cells(tables: Tables, keyed: KeyedObjects = frozenset()) -> DataFrame:
+    """One cell per string and data key inside a VARIANT, with its ``last_key`` and ``is_key``."""
+    return _read(tables, variants.all_strings, keyed).withColumnRenamed("path", "column_name")
+
+
+def few_paths(per_path: DataFrame) -> list:
+    """The rows of a table with one per path, unless there are over ``MOST_PATHS``."""
+    rows = per_path.limit(MOST_PATHS + 1).collect()
+    if len(rows) > MOST_PATHS:
+        raise ValueError(
+            f"the VARIANT columns have over {MOST_PATHS} paths, so some of their keys must be data;"
+            " set most_field_names to have those found"
+        )
+    return rows
+
+
+def _keyed(plan: Plan) -> KeyedObjects:
+    treated = plan.columns().items()
+    return frozenset((t, path) for t, paths in treated for path in variants.keyed_objects(paths))
+
+
 def _held(tables: Tables) -> dict[str, Sql]:
     reached = {name: VariantPaths(table.schema) for name, table in tables.items()}
     return {name: own.leaves(own.paths) for name, own in reached.items() if own.paths}
@@ -70,17 +97,3 @@ def _read(tables: Tables, read: Callable[..., Column], keyed: KeyedObjects) -> D
         )
         for name, held in _held(tables).items()
     ).where("path IS NOT NULL")
-
-
-def _cells(tables: Tables, keyed: KeyedObjects) -> DataFrame:
-    return _read(tables, variants.all_strings, keyed).withColumnRenamed("path", "column_name")
-
-
-def _few(per_path: DataFrame) -> list:
-    rows = per_path.limit(MOST_PATHS + 1).collect()
-    if len(rows) > MOST_PATHS:
-        raise ValueError(
-            f"the VARIANT columns have over {MOST_PATHS} paths, so some of their keys must be data;"
-            " set most_field_names to have those found"
-        )
-    return rows
