@@ -5,10 +5,16 @@ from dataclasses import replace
 
 import pytest
 
+from tests.support import brute_force as bf
 from tests.support.samples import SECRET, assert_same_rows, frame, stored_files
+from understudy.jobs.database import anonymize_database
 from understudy.jobs.settings import Settings
 from understudy.jobs.unique_register import UniqueRegister
+from understudy.operators.joining import RegisteredAnonymizer
 from understudy.operators.unique_pseudonyms import NoFreeStandIn
+from understudy.plans.treatments import AS_NAME
+from understudy.queries.runs import anonymize_by_register
+from understudy.sources.database import Database
 from understudy.sources.lexicon import Lexicon
 
 ORIGINALS = "pii_type string, original string"
@@ -83,13 +89,35 @@ def test_a_repeated_or_impossible_load_changes_nothing(spark, register, tmp_path
     assert one_family.add_load(1, frame(spark, ORIGINALS)) and one_family.read().isEmpty()
 
 
-def test_columns_are_replaced_by_their_entries(spark, register):
-    new = {entry[:2]: entry.pseudonym for entry in register.read().collect()}
-    schema, classes = "original string, `a.b` string, n int", {"original": "name", "a.b": "phone"}
-    table = frame(spark, schema, ("Ana Paz", " 00351002 ", 1), (" ", " 12 ", 2), (None, None, 3))
-    assert_same_rows(
-        register.replace(table, classes),
-        [(new["name", "Ana Paz"], new["phone", "00351002"], 1), (" ", "12", 2), (None, None, 3)],
-    )
+def test_runs_keep_their_stand_ins_as_the_database_grows(spark, tmp_path):
+    def run(n_people):
+        rows = [(f"p{'e' * n}", {"memo": f"ask p{'e' * n}.".ljust(60)}) for n in range(n_people)]
+        table = frame(spark, "name string, more struct<memo: string>", *rows, (" ", None))
+        stored = UniqueRegister(spark, f"{tmp_path}/register", TINY)
+        source, target = Database({"t": table}), f"{tmp_path}/{n_people}"
+        result = anonymize_database(source, target, TINY, register=stored)
+        assert not any(result.report["colliding_originals"].values())
+        written = result.tables()["t"].where("name != ' '").collect()
+        assert all(row.more.memo.startswith(f"ask {row.name}.") for row in written)
+        return {row.name for row in written}
+
+    few, many = run(4), run(40)
+    assert (len(few), len(many)) == (4, 40) and few < many
+
+
+def test_an_original_that_is_not_registered_is_never_written(spark, register):
+    anonymizer = RegisteredAnonymizer(TINY.anonymizer_knowing(None), register.read(), SECRET)
     with pytest.raises(Exception, match="not in the register"):
-        register.replace(frame(spark, schema, ("stranger", None, 1)), classes).collect()
+        anonymizer.table(frame(spark, "name string", ("stranger",)), {"name": AS_NAME}).collect()
+
+
+def test_the_database_gets_one_short_stand_in_for_each_original(spark, folder, model):
+    cells = [cell for cell in model.cells if cell.is_treated]
+    rows = anonymize_by_register(spark, folder).collect()
+    assert_same_rows([row[:4] for row in rows], [(*it.place, bf.masked(it.parts)) for it in cells])
+
+    written = {row[:3]: row.new_value for row in rows}
+    whole = [it for it in cells if it.route == "replaced" and it.table != "legacy_records"]
+    pairs = {(it.parts[0][1:], written[it.place]) for it in whole}
+    assert len(pairs) == len({old for old, _ in pairs}) == len({new for _, new in pairs})
+    assert all(len(new.split()) == 2 for (pii_type, _), new in pairs if pii_type == "name")

@@ -28,12 +28,12 @@ from understudy.jobs.typed_documents import anonymize_typed_documents
 from understudy.jobs.unique_register import UniqueRegister
 from understudy.learning.pretrained import saved_model
 from understudy.operators import numeric_phones
-from understudy.operators.cells import melt, planned_cells
+from understudy.operators.cells import melt
 from understudy.operators.detection import classify_tables, detect_plan, lexicon_vote, plan_from
 from understudy.operators.frames import materialized, summarize
 from understudy.operators.keys import discover_keys
 from understudy.operators.phone_layouts import few_layouts, phones_on_file
-from understudy.operators.prose import explode_spans, names_in_plan
+from understudy.operators.prose import names_in_plan
 from understudy.operators.variants import classify_variants, has_variants
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
@@ -73,11 +73,13 @@ def detect(spark: SparkSession, arguments: Namespace) -> None:
 
 def database(spark: SparkSession, arguments: Namespace) -> None:
     """anonymize all tables into a new folder, resuming a stopped run"""
+    settings = _settings(spark, arguments)
     with _source_database(spark, arguments) as source:
         result = anonymize_database(
             source,
             arguments.target,
-            _settings(spark, arguments),
+            settings,
+            register=arguments.register and UniqueRegister(spark, arguments.register, settings),
             keep_review=bool(arguments.review),
             keep_mapping=bool(arguments.mapping),
         )
@@ -105,7 +107,8 @@ def report(spark: SparkSession, arguments: Namespace) -> None:
 def live(spark: SparkSession, arguments: Namespace) -> None:
     """anonymize in place the SQL database that the environment names"""
     sql = SqlDatabase(spark, ConnectionSettings.from_environment())
-    _print(asdict(anonymize_in_place(sql, _settings(spark, arguments), arguments.key)))
+    settings = _settings(spark, arguments)
+    _print(asdict(anonymize_in_place(sql, settings, arguments.key, arguments.find_keys)))
 
 
 def catalog(spark: SparkSession, arguments: Namespace) -> None:
@@ -179,10 +182,7 @@ def register(spark: SparkSession, arguments: Namespace) -> None:
     settings = _settings(spark, arguments)
     stored = UniqueRegister(spark, arguments.target, settings)
     with _source_database(spark, arguments) as source:
-        plan = settings.plan(source)
-        cells = planned_cells(source.tables, settings.passes.part_of(plan))
-        originals = explode_spans(settings.anonymizer(source, plan).cells(cells), [])
-        stored.add_load(max(stored.loads(), default=0) + 1, originals)
+        stored.add_database(source, settings.plan(source))
     _show(summarize(stored.read(), ["pii_type", "first_load"], originals="count(*)"))
 
 

@@ -47,12 +47,17 @@ def _parser() -> ArgumentParser:
     database.add_argument(
         "--mapping", metavar="FOLDER", help="write each original with its pseudonym; guard it"
     )
+    database.add_argument(
+        "--register", metavar="FOLDER", help="give stand-ins that never collide, from this register"
+    )
     add(commands.audit, _rewriting_options, source=_TABLES, target="what 'database' wrote")
     report = add(commands.report, _rewriting_options, source=_TABLES)
     report.add_argument(
         "--like", metavar="TARGET", help="go by the classes of the run that wrote this folder"
     )
-    add(commands.live, _rewriting_options)
+    add(commands.live, _rewriting_options).add_argument(
+        "--find-keys", action="store_true", help="update each table by a key found in its rows"
+    )
     catalog = add(commands.catalog, _rewriting_options, source="namespace", target="namespace")
     catalog.add_argument(
         "--text-column",

@@ -30,6 +30,7 @@ from understudy.functions.patterns import PERSONAL_IN_PATH
 from understudy.functions.places import ANY_KEY
 from understudy.functions.variants import INSIDE
 from understudy.jobs.settings import Settings
+from understudy.jobs.unique_register import UniqueRegister
 from understudy.jobs.work_table import (
     COLUMN_COUNTS,
     FINGERPRINTS,
@@ -45,10 +46,12 @@ from understudy.jobs.work_table import (
 from understudy.operators.cells import COLUMN_KEY_SCHEMA
 from understudy.operators.detection import classify_other_types
 from understudy.operators.frames import small_frame, union_all
+from understudy.operators.joining import RegisteredAnonymizer
 from understudy.operators.nested import VariantPaths, leaves_of
 from understudy.operators.profiles import ROW_AS_JSON
 from understudy.operators.rewriting import Anonymizer
 from understudy.operators.selection import SelectiveAnonymizer
+from understudy.operators.variants import has_variants, left_in_variants
 from understudy.plans.treatments import KEEP, Plan
 from understudy.sources.database import Database
 from understudy.sources.files import Files, OwnFolder
@@ -152,6 +155,7 @@ class DatabaseRun:
         keep_mapping: also keep which pseudonym each original got. That undoes the anonymization,
             so it is off by default and never goes into the target.
         selection: if given, only these originals are replaced.
+        register: if given, all originals are first entered in it, and get its stand-ins.
     """
 
     def __init__(
@@ -162,12 +166,16 @@ class DatabaseRun:
         keep_review: bool = False,
         keep_mapping: bool = False,
         selection: Selection | None = None,
+        register: UniqueRegister | None = None,
     ):
+        if selection and register:
+            raise ValueError("a run takes a selection or a register, but not both")
         self._spark = database.spark
         self._files = Files(self._spark)
         self._database = database
         self._settings = settings
         self._selection = selection
+        self._register = register
         self._extras = list(compress([REVIEW, MAPPING], [keep_review, keep_mapping]))
         self._work_folders: list[OwnFolder] = []
         self.target = target.rstrip("/")
@@ -202,6 +210,10 @@ class DatabaseRun:
         anonymizer = self._settings.anonymizer(self._database, self.plan)
         if self._selection:
             anonymizer = SelectiveAnonymizer(anonymizer, self._selection.terms)
+        if self._register:
+            self._register.add_database(self._database, self.plan)
+            entries = self._register.read()
+            anonymizer = RegisteredAnonymizer(anonymizer, entries, self._settings.secret)
         with Scratch(self._spark) as scratch:
             ready = anonymizer.per_table(self._database, self._to_do.only(pending), scratch)
             for_each(self._spark, pending, lambda it: self._finish(it, ready[it], attempt, work))
@@ -236,6 +248,7 @@ class DatabaseRun:
             "source": {name: table.dtypes for name, table in self._database.tables.items()},
             "choice of outputs": self._extras,
             "selection": self._selection and self._selection.description,
+            "register": self._register and self._register.path,
         }
 
     def _load_or_detect_plan(self) -> Plan:
@@ -275,7 +288,11 @@ class DatabaseRun:
             "not_examined": self._not_examined(),
             "listed_but_missing_tables": list(self._database.missing),
         }
-        if self._settings.max_length:
+        if has_variants(self._database.tables):
+            report["left_in_variants"] = left = left_in_variants(self._database.tables, self._to_do)
+            if left:
+                log.warning("keys or values that were not examined look personal: %s", left)
+        if self._settings.max_length or self._register:
             report["colliding_originals"] = count_collisions(self._spark, fingerprints)
         if self._selection:
             report["selection"] = self._selection.description
@@ -287,8 +304,6 @@ class DatabaseRun:
         for name, own in counts.items():
             if re.search(PERSONAL_IN_PATH, name) and held.inside([name]):
                 name = f"{held.holders([name])[0]}{INSIDE}{ANY_KEY}"
-                if name not in shown:
-                    log.warning("%s.%s has personal keys; see most_field_names", table, name)
             shown[name] = {count: n + shown.get(name, {}).get(count, 0) for count, n in own.items()}
         return shown
 

@@ -4,19 +4,18 @@ A keyed hash alone cannot promise that: short stand-ins are few, so some are bou
 price is stored state. The register undoes the anonymization, so guard it like the source.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from understudy.functions.expressions import literal, named
 from understudy.functions.patterns import NAME
-from understudy.functions.values import canonical, original_of
 from understudy.jobs.settings import Settings
-from understudy.operators.frames import lookup_join
+from understudy.operators.cells import planned_cells
+from understudy.operators.prose import explode_spans
 from understudy.operators.reports import ORIGINAL_KEY
 from understudy.operators.unique_pseudonyms import Proposals, assign_unique
+from understudy.plans.treatments import Plan
 from understudy.session import prepare_session
 from understudy.sources.batches import Batches
+from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch
 
 _LONGEST_ADDRESS = 40
@@ -66,30 +65,17 @@ class UniqueRegister:
             )
             return self._entries.add(str(load), entries)
 
+    def add_database(self, database: Database, plan: Plan) -> None:
+        """Enter, as the next load, all that a run by this plan replaces in cells and in prose."""
+        key = database.common_key
+        cells = planned_cells(database.tables, self._settings.passes.part_of(plan), key)
+        searched = self._settings.anonymizer(database, plan).cells(cells, key)
+        self.add_load(max(self.loads(), default=0) + 1, explode_spans(searched, []))
+
     def read(self) -> DataFrame:
         """All entries."""
         return self._entries.read()
 
-    def replace(self, table: DataFrame, classes: Mapping[str, str]) -> DataFrame:
-        """The table with the cells of some columns, each of the given type, replaced by a join.
-
-        An original that is not in the register fails the job, rather than staying in clear.
-        """
-        values = {name: f"column_{number}" for number, name in enumerate(table.columns)}
-        rows = table.toDF(*values.values())
-        for name, pii_type in classes.items():
-            cell, entries = values[name], self.read().where(f"pii_type = {literal(pii_type)}")
-            rows = lookup_join(
-                rows.selectExpr("*", f"{original_of(pii_type, cell)} AS old_{cell}"),
-                entries.selectExpr(f"original AS old_{cell}", f"pseudonym AS new_{cell}"),
-                [f"old_{cell}"],
-                "left",
-            )
-            values[name] = f"""CASE WHEN old_{cell} IS NULL THEN {canonical(pii_type, cell)}
-                WHEN new_{cell} IS NOT NULL THEN new_{cell}
-                ELSE raise_error({literal(f"a value of {name} is not in the register")}) END"""
-        return rows.selectExpr(*named(values))
-
     def _proposals(self, n_names: int) -> Proposals:
         settings = self._settings
         words, longest = settings.lexicon.name_words(settings.locale), settings.max_length

@@ -1,19 +1,17 @@
 """Replace only the originals of some people, and leave everyone else readable."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from understudy.functions import segments
 from understudy.functions.characters import fold
-from understudy.functions.expressions import Sql, content_hash, let
+from understudy.functions.expressions import Sql, let
 from understudy.functions.patterns import EMAIL, NAME, PHONE
 from understudy.functions.routing import REPLACED
 from understudy.functions.values import ROW_TYPE, PiiType, by_type
 from understudy.operators.frames import lookup_join, summarize
+from understudy.operators.joining import ROW_CONTENT, JoiningAnonymizer
 from understudy.operators.persons import mail_identifier, phone_identifier
-from understudy.operators.rewriting import SOURCE, Anonymizer, traced_cells
-from understudy.plans.treatments import Treatments
+from understudy.operators.rewriting import Anonymizer
 
 
 def term_of(pii_type: PiiType, value: Sql) -> Sql:
@@ -22,40 +20,27 @@ def term_of(pii_type: PiiType, value: Sql) -> Sql:
     return by_type(pii_type, reduced)
 
 
-class SelectiveAnonymizer(Anonymizer):
+class SelectiveAnonymizer(JoiningAnonymizer):
     """Of the replacements that ``anonymizer`` would make in a table, makes those of some terms.
 
-    A first search finds each row's originals and joins them with the terms. Only the rows that have
-    one are searched again, to be rewritten. Every other character stays exactly as it is.
+    Only the rows that have one are searched again, to be rewritten. Every other character stays
+    exactly as it is.
 
     Args:
         terms: any number of rows with a ``pii_type`` and a ``term``, as ``term_of`` gives it.
     """
 
     def __init__(self, anonymizer: Anonymizer, terms: DataFrame):
-        super().__init__(anonymizer.pseudonyms, anonymizer.finder, anonymizer.second_pass)
+        super().__init__(anonymizer)
         self._terms = terms
 
-    def _prepared(
-        self, table: DataFrame, treatments: Treatments, row_key: Sequence[str]
-    ) -> DataFrame:
-        # Rows that share this hash are offered each other's originals, which are chosen anyway.
-        content = f"{content_hash(table.schema)} AS row__content"
-        unselective = Anonymizer(self.pseudonyms, self.finder, self.second_pass)
-        spans = segments.spans(f"flatten({traced_cells(table.schema, treatments)}.segments)")
-        originals = (
-            unselective.traced(table.selectExpr("*", content), treatments, row_key)
-            .selectExpr("row__content", f"inline({spans})")
-            .selectExpr("*", f"{term_of(ROW_TYPE, 'original')} AS term")
-        )
-        chosen = summarize(
-            lookup_join(originals, self._terms, ["pii_type", "term"], "left_semi"),
-            ["row__content"],
+    def _per_row(self, originals: DataFrame) -> DataFrame:
+        reduced = originals.selectExpr("*", f"{term_of(ROW_TYPE, 'original')} AS term")
+        return summarize(
+            lookup_join(reduced, self._terms, ["pii_type", "term"], "left_semi"),
+            [ROW_CONTENT],
             _chosen="sort_array(collect_set(concat(pii_type, ':', original)))",
         )
-        rows = super()._prepared(table.selectExpr("*", content), treatments, row_key)
-        rows = rows.withColumnRenamed(f"{SOURCE}row__content", "row__content")
-        return lookup_join(rows, chosen, ["row__content"], "left")
 
     def _segments(self, value: Sql, pii_type: PiiType | None, is_text: bool, route: Sql) -> Sql:
         is_chosen = "array_contains(_chosen, concat(_part.pii_type, ':', _part.original))"

@@ -12,6 +12,7 @@ from understudy.functions.patterns import PHONE
 from understudy.functions.values import is_replaceable
 from understudy.jobs import both_stores, database, document_store, retention
 from understudy.jobs.settings import Passes
+from understudy.jobs.unique_register import UniqueRegister
 from understudy.operators.cells import (
     COLUMN_KEY,
     COLUMN_KEY_SCHEMA,
@@ -53,6 +54,16 @@ def anonymize_lifelike(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def anonymize_by_register(spark: SparkSession, folder: str) -> DataFrame:
+    """A run with short stand-ins that no two originals share; returns each treated cell."""
+    data = HelpDesk(spark, folder)
+    register = UniqueRegister(spark, data.output("register"), data.settings)
+    run = database.anonymize_database(
+        data.database, data.output("database"), data.settings, keep_review=True, register=register
+    )
+    return run.review().select(*COLUMN_KEY, "id", "masked", "new_value")
+
+
 def anonymize_inactive_persons(spark: SparkSession, folder: str) -> DataFrame:
     """A run over only the people without activity since 2025; returns each cell that it changed."""
     data = HelpDesk(spark, folder)
