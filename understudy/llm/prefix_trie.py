@@ -38,6 +38,8 @@ _MEMBERS = {
     "owner_shared_words": "min(owner_shared_words)",
 }
 _STRETCH = ["above", "node", "top_depth", "words_above", "turns"]
+_FIRST_TURN = "turns[0].digest AS first_turn"
+_OPENING = ["above", "first_turn"]
 _ID_BITS_PER_LIST = 12
 _DIGESTS_AT_ONCE = 4096
 
@@ -81,15 +83,17 @@ def build_trie(
         raise ValueError("a block has at least one turn")
     spark = turns.sparkSession
     with Scratch(spark) as steps:
-        blocks = _blocks(_numbered_turns(turns, conversations, steps), block_turns, steps)
+        numbered = _numbered_turns(turns, conversations, steps)
+        blocks = steps.stage(_blocks(numbered, block_turns, steps))
+        forks = steps.stage(_forks(blocks))
         unweighted = blocks.selectExpr("*", "0L AS n_leaves", "0L AS shared_words")
-        outline = steps.stage(_stretches(unweighted))
+        outline = steps.stage(_stretches(unweighted, forks))
         children = steps.stage(summarize(outline, ["above AS node"], n_children="count(*)"))
-        outline = outline.join(children, "node", "left")
 
         def nodes() -> DataFrame:
-            weighted = lookup_join(blocks, _ownership(blocks, outline), ["conv_id"], "inner")
-            stretches = _stretches(weighted).join(children, "node", "left")
+            owned = _ownership(blocks, outline.join(children, "node", "left"))
+            weighted = lookup_join(blocks, steps.stage(owned), ["conv_id"], "inner")
+            stretches = _stretches(weighted, forks).join(children, "node", "left")
             parents = outline.selectExpr("node AS above", "conv_id AS parent_conv_id")
             stretches = lookup_join(stretches, parents, ["above"], "left")
             return stored(_nodes(stretches), "trie-nodes", scratch)
@@ -189,13 +193,16 @@ def _blocks(numbered: DataFrame, block_turns: int, scratch: Scratch) -> DataFram
     )
 
 
-def _stretches(blocks: DataFrame) -> DataFrame:
+def _forks(blocks: DataFrame) -> DataFrame:
+    """The first turns with which several different blocks start under one node."""
+    siblings = blocks.selectExpr("above", _FIRST_TURN, "node").distinct()
+    return summarize(siblings, _OPENING, diverges="count(*) > 1").where("diverges")
+
+
+def _stretches(blocks: DataFrame, forks: DataFrame) -> DataFrame:
     """Group equal blocks, and refine those that share their first turn with a sibling."""
     members = blocks.selectExpr("*", "1L AS n_convs", "shared_words AS owner_shared_words")
-    grouped = summarize(members, _STRETCH, **_MEMBERS)
-    grouped = grouped.selectExpr("*", "turns[0].digest AS first_turn")
-    opening = ["above", "first_turn"]
-    forks = summarize(grouped, opening, diverges="count(*) > 1").where("diverges")
+    grouped = summarize(members, _STRETCH, **_MEMBERS).selectExpr("*", _FIRST_TURN)
 
     node = f"if(_i + 1 = array_size(turns), node, {_inner_node('_i + 1')})"
     single_turn = struct(
@@ -205,7 +212,7 @@ def _stretches(blocks: DataFrame) -> DataFrame:
         words_above=f"words_above + {_words_in('slice(turns, 1, _i)')}",
         turns="array(_turn)",
     )
-    judged = lookup_join(grouped, forks, opening, "left")
+    judged = lookup_join(grouped, forks, _OPENING, "left")
     refined = judged.where("diverges").selectExpr(
         f"inline(transform(turns, (_turn, _i) -> {single_turn}))", *_MEMBERS
     )
