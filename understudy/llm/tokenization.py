@@ -18,7 +18,7 @@ from understudy.llm.words import WHITE_SPACE, split_words
 
 _FIELDS = "pieces array<struct<piece: int, start: long, length: long, ids: binary>>"
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _MOST_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 512
 
