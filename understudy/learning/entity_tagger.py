@@ -26,7 +26,6 @@ from understudy.learning.annotations import ENTITY_LABELS, PERSON, marked_entiti
 from understudy.learning.chains import Chains
 from understudy.learning.descent import minimize
 from understudy.learning.tokens import FEATURES, Tokens, listed_words
-from understudy.operators.frames import spread
 from understudy.sources.files import Files
 from understudy.sources.lexicon import FAMILY, GIVEN, Lexicon
 from understudy.sources.workspace import Scratch
@@ -53,8 +52,7 @@ _EXAMPLES_PER_STRANGER = 3
 _UNITS = 1 << 20
 _WEIGHT_UNITS = 1000
 _IMPOSSIBLE = -(10**12)
-_TOKENS_PER_TASK = 250_000
-_FEWEST_TASKS = 4
+_FEWEST_TOKENS_PER_TASK = 10_000
 _CHARACTERS_AT_ONCE = 250_000
 _EXAMPLES_AT_ONCE = 500
 
@@ -96,7 +94,8 @@ class EntityTagger:
             most_passes: over the examples. Fewer are made once the fit stops improving.
         """
         listed = listed_words(lexicon.words(GIVEN), lexicon.words(FAMILY)) if lexicon else {}
-        marked = spread(examples.selectExpr("body", f"{marked_entities()} AS marked"))
+        marked = examples.selectExpr("body", f"{marked_entities()} AS marked")
+        marked = marked.repartition(examples.sparkSession.sparkContext.defaultParallelism)
         with Scratch(examples.sparkSession) as scratch:
             tokens = marked.mapInArrow(partial(_tagged_tokens, listed), _TOKENS)
             texts, n_tokens = scratch.stage_measured(tokens, "sum(array_size(tokens))")
@@ -104,7 +103,7 @@ class EntityTagger:
                 raise ValueError("there are no examples to learn from")
             slots, counts = _common_slots(texts)
             # In every pass each task sends a whole gradient, so none should be tiny.
-            few = texts.coalesce(max(_FEWEST_TASKS, n_tokens // _TOKENS_PER_TASK))
+            few = texts.coalesce(n_tokens // _FEWEST_TOKENS_PER_TASK + 1)
 
             def penalized(weights: np.ndarray) -> tuple[float, np.ndarray]:
                 loss, gradient = loss_and_gradient(few, slots, weights)

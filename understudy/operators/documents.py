@@ -148,11 +148,13 @@ def rewrite_lines(
     lookups = [_classes_of_paths(good.select(shape).distinct(), fields)]
     if finder.knows_names:
         prose = string_cells(parsed).join(fields.where("NOT is_text"), COLUMN_KEY, "left_anti")
-        lookups.append(finder.mentions(prose.selectExpr("line_id", "value AS text")))
+        texts = prose.selectExpr("xxhash64(table_name, line_id) AS line", "value AS text")
+        lookups.append(finder.mentions(texts))
     classes, *mentions = for_each(parsed.sparkSession, lookups, scratch.stage).values()
     lines = lookup_join(good, classes, shape, "left")
     for found in mentions:
-        lines = lines.join(found, "line_id", "left")
+        keyed = lines.selectExpr("*", "xxhash64(collection_name, line_id) AS line")
+        lines = keyed.join(found, "line", "left")
 
     hows = "transform(pieces, _piece -> get(classes, _piece.path_number))"
     lines = with_sql(spread(lines, source=parsed), {"hows": hows})
