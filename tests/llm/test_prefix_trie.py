@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.brute_force import trie_nodes
 from tests.llm.support import LONG_TEXT, frame, tuples
+from tests.test_recovery import losing_shuffle_output
 from understudy.llm.frames import running_sums
 from understudy.llm.prefix_trie import build_trie, digest_endings
 from understudy.llm.queries import describe_trie
@@ -49,7 +50,8 @@ def test_the_trie_is_the_same_for_any_block_size(uncoalesced, block_turns):
     said = branching_conversations()
     rows = [(conv_id, 3 * i, *turn) for conv_id in said for i, turn in enumerate(said[conv_id])]
     ids = frame(uncoalesced, [(conv_id,) for conv_id in said], "conv_id long")
-    trie = build_trie(frame(uncoalesced, rows, TURNS), ids, block_turns)
+    with losing_shuffle_output(uncoalesced):
+        trie = build_trie(frame(uncoalesced, rows, TURNS), ids, block_turns)
     assert tuples(digest_endings(trie), *COLUMNS) == trie_nodes(said)
     assert tuples(trie.endings, "member", "depth") == Counter((c, len(said[c])) for c in said)
 
