@@ -32,32 +32,35 @@ def phones_of(model):
     return {bf.trim(value) for key in columns for value in model.values(*key)}
 
 
-def described(phones, new):
-    """Gives a text's three counts, and the text masked and scrubbed."""
+def searched(phones, prose, new):
+    """Each text's three counts with its masked and scrubbed form, and the report per layout."""
     counts = Counter(map(layout_of, phones))
-    layouts = bf.Phrases((it for it in counts if counts[it] >= 3 and it.count("9") >= 8), "9")
-    on_file = set(map(last_nine, phones)) - {None}
-
-    def describe(text):
+    learned = [it for it in counts if counts[it] >= 3 and it.count("9") >= 8]
+    layouts, on_file = bf.Phrases(learned, "9"), set(map(last_nine, phones)) - {None}
+    cells, found, beyond, strangers = [], Counter(), Counter(), Counter()
+    for text in prose:
         parts = bf.split(text, [("layout", "phone", lambda own: layouts(layout_of(own)))])
         spans, fixed = list(bf.located(parts)), bf.matcher(bf.PHONE)(text)
-        beyond = sum(not any(a <= start and end <= b for a, b in fixed) for start, end, _ in spans)
-        known = sum(last_nine(part.text) in on_file for *_, part in spans)
-        return len(spans), beyond, known, bf.masked(parts), new.text(parts)
-
-    return describe
+        outside = [it for *at, it in spans if not any(a <= at[0] and at[1] <= b for a, b in fixed)]
+        unknown = [it for *_, it in spans if last_nine(it.text) not in on_file]
+        for total, own in ((found, bf.spans(parts)), (beyond, outside), (strangers, unknown)):
+            total.update(layout_of(part.text) for part in own)
+        totals = len(spans), len(outside), len(spans) - len(unknown)
+        cells.append((*totals, bf.masked(parts), new.text(parts)))
+    return cells, [(it, counts[it], found[it], beyond[it], strangers[it]) for it in learned]
 
 
 def test_the_prose_of_the_database(spark, data_dir):
     model = bf.Model(folder := str(data_dir / "sf0.01"), SECRET)
-    describe = described(phones_of(model), model.new)
-    expected = [
-        (table, column, row["id"], *describe(row[column]))
+    prose = {
+        (table, column, row["id"]): row[column]
         for table, columns in TEXT_COLUMNS.items()
         for column in columns
         for row in model.rows(table)
         if row[column] is not None
-    ]
+    }
+    cells, _ = searched(phones_of(model), prose.values(), model.new)
+    expected = [(*place, *cell) for place, cell in zip(prose, cells, strict=True)]
     assert any(row[4] for row in expected), "some numbers are beyond the fixed pattern"
     assert_same_rows(scrub_induced_phone_layouts(spark, folder), expected)
 
@@ -76,10 +79,9 @@ def test_odd_layouts_match_literally(spark, model, pseudonyms, tmp_path, monkeyp
     on_file = frame(spark, "phone string", *zip(phones))
     result = scrub_by_learned_layouts(on_file, cells, ["id"], pseudonyms, str(tmp_path))
 
-    describe = described(phones, model.new)
-    assert_same_rows(result.cells, [("t", "text", i, *describe(it)) for i, it in enumerate(prose)])
-    assert ("999999999", 3, 2, 1, 1) in result.per_layout.collect()
-    assert ("9999-9999", 3, 3, 3, 3) in result.per_layout.collect()
+    expected, per_layout = searched(phones, prose, model.new)
+    assert_same_rows(result.cells, [("t", "text", i, *cell) for i, cell in enumerate(expected)])
+    assert_same_rows(result.per_layout, per_layout)
     assert result.layouts.count() == 5
     assert result.uncovered.where("id = 5").count() == 3000
 
