@@ -7,7 +7,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import collapsed, described_runs, runs_of, words_of
@@ -18,6 +18,7 @@ from understudy.llm.periodic_runs import Repetition, collapse_runs, find_runs, r
 from understudy.llm.queries import describe_runs
 from understudy.llm.words import WHITE_SPACE, split_words
 
+UNHURRIED = settings(deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
 UNITS = st.lists(st.sampled_from("abc"), min_size=1, max_size=4)
 REPEATS = st.recursive(
     UNITS,
@@ -34,7 +35,7 @@ def found_in(texts, repetition=Repetition()):
     return list(zip(starts, lengths, periods))
 
 
-@settings(deadline=None, database=None, max_examples=400)
+@settings(UNHURRIED, max_examples=400)
 @given(st.lists(REPEATS, min_size=1, max_size=3), st.integers(1, 9), st.integers(2, 5))
 def test_runs_are_those_of_their_definition(texts, least_words, least_repeats):
     expected, n_before = [], 0
@@ -46,7 +47,7 @@ def test_runs_are_those_of_their_definition(texts, least_words, least_repeats):
     assert found_in([" ".join(words) for words in texts], repetition) == expected
 
 
-@settings(deadline=None, database=None)
+@UNHURRIED
 @given(REPEATS)
 def test_common_prefixes_are_exact_and_all_pairs_are_maximal(words):
     symbols = [*map(ord, words), 0]
