@@ -8,6 +8,7 @@ import pytest
 from tests.support import brute_force as bf
 from tests.support.samples import SECRET, assert_same_rows, frame, stored_files
 from tests.test_recovery import losing_shuffle_output
+from understudy.jobs.audit import audit_run
 from understudy.jobs.database import anonymize_database
 from understudy.jobs.settings import Settings
 from understudy.jobs.unique_register import UniqueRegister
@@ -92,12 +93,17 @@ def test_a_repeated_or_impossible_load_changes_nothing(spark, register, tmp_path
 
 
 def test_runs_keep_their_stand_ins_as_the_database_grows(spark, tmp_path):
-    def run(n_people):
+    short_names = replace(TINY, name_length=2)
+
+    def people(n_people):
         rows = [(f"p{'e' * n}", {"memo": f"ask p{'e' * n}.".ljust(60)}) for n in range(n_people)]
         table = frame(spark, "name string, more struct<memo: string>", *rows, (" ", None))
+        return Database({"t": table})
+
+    def run(n_people):
         stored = UniqueRegister(spark, f"{tmp_path}/register", TINY)
-        source, target = Database({"t": table}), f"{tmp_path}/{n_people}"
-        result = anonymize_database(source, target, TINY, register=stored)
+        source, target = people(n_people), f"{tmp_path}/{n_people}"
+        result = anonymize_database(source, target, short_names, register=stored)
         assert not any(result.report["colliding_originals"].values())
         written = result.tables()["t"].where("name != ' '").collect()
         assert all(row.more.memo.startswith(f"ask {row.name}.") for row in written)
@@ -106,6 +112,9 @@ def test_runs_keep_their_stand_ins_as_the_database_grows(spark, tmp_path):
     few, many = run(4), run(40)
     assert (len(few), len(many)) == (4, 40) and few < many
 
+    findings = audit_run(people(40), f"{tmp_path}/40", short_names)
+    assert not any(entry["colliding"] for entry in findings["collisions"])
+
 
 def test_an_original_that_is_not_registered_is_never_written(spark, register):
     anonymizer = RegisteredAnonymizer(TINY.anonymizer_knowing(None), register.read(), SECRET)

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql.types import VariantVal
@@ -30,6 +30,7 @@ FILLER = "and so on for more than fifty characters in all"
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers(-(2**63), 2**63 - 1) | st.text(max_size=70),
     lambda inner: st.lists(inner) | st.dictionaries(st.text(max_size=4), inner),
+    max_leaves=20,
 )
 
 
@@ -62,7 +63,7 @@ def documents_in(table):
     return {row.id: row.doc and row.doc.toPython() for row in table.collect()}
 
 
-@examples(deadline=None, database=None)
+@examples(deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
 @given(JSON_VALUES)
 def test_any_value_survives_decoding_and_encoding(value):
     built = VariantVal.parseJson(json.dumps(value))

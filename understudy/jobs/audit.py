@@ -2,6 +2,7 @@
 
 from understudy.jobs.database import published_plan, state_folder
 from understudy.jobs.settings import Settings
+from understudy.jobs.unique_register import UniqueRegister
 from understudy.operators import audits, reports
 from understudy.operators.cells import COLUMN_KEY, all_string_paths, planned_cells
 from understudy.operators.frames import summarize
@@ -16,7 +17,8 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
     """Audit what ``anonymize_database`` published in ``target`` under the same settings.
 
     Raises if anything but personal values changed. Otherwise returns, without any personal value,
-    the ``collisions`` per type, the ``leaks`` per column, and the folder that lists each leak.
+    the ``collisions`` per type, the ``leaks`` per column, and the folder that lists each leak. If
+    the run had a register, the collisions are those of all its entries.
     """
     spark, plan = source.spark, published_plan(source.spark, target, settings)
     written = ParquetFolder(spark, target).tables(source.tables)
@@ -30,7 +32,10 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
         rewritten = settings.anonymizer(source, plan).cells(cells, key)
         segmented = audits.stage_segments(rewritten, key, scratch)
         leaks = store(audits.leaks(segmented, key, scratch), f"{folder.path}/leaks")
-        collisions = audits.collisions(reports.mapping(segmented, settings.pseudonyms)).collect()
+        mapping = reports.mapping(segmented, settings.pseudonyms)
+        if register := folder.read_json(f"{state_folder(target)}/settings.json").get("register"):
+            mapping = UniqueRegister(spark, register, settings).read()
+        collisions = audits.collisions(mapping).collect()
     per_column = summarize(leaks, [*COLUMN_KEY, "pii_type"], findings="count(*)").collect()
     findings = {
         "collisions": [row.asDict() for row in sorted(collisions)],
