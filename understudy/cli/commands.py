@@ -208,7 +208,7 @@ def numbers(spark: SparkSession, arguments: Namespace) -> None:
     rules = _rules(spark, arguments)
     with _source_database(spark, arguments) as source, Scratch(spark) as scratch:
         plan = detect_plan(replace(source, declared={}), _lexicon(spark, arguments), rules)
-        cells = numeric_phones.numbers_in_tables(source.tables)
+        cells = numeric_phones.numbers_in_tables(source.tables, arguments.data_keys)
         if arguments.documents:
             cells = numeric_phones.numbers_in_documents(_lines(spark, arguments.documents))
         phones = phones_on_file(source.tables, plan)
@@ -285,6 +285,7 @@ def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
         extended_json=arguments.extended_json,
         most_field_names=arguments.data_keys,
         phone_layouts=_phone_layouts(spark, arguments.phone_layouts),
+        numeric_phones=arguments.numeric_phones,
     )
 
 

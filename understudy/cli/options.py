@@ -197,6 +197,11 @@ def _rewriting_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--phone-layouts", metavar="FOLDER", help="also replace in prose what 'layouts' has learned"
     )
+    command.add_argument(
+        "--numeric-phones",
+        action="store_true",
+        help="also replace whole numbers, at any depth, where most of a field's are phones on file",
+    )
     command.add_argument("--policy", help="YAML file of column rules that override detection")
     command.add_argument("--passes", choices=[p.value for p in Passes], default=Passes.BOTH.value)
     command.add_argument(

@@ -36,6 +36,13 @@ class _Number(str):
     """A JSON number, kept as it was written."""
 
 
+class Everywhere:
+    """Holds every collection and path."""
+
+    def __contains__(self, _: object) -> bool:
+        return True
+
+
 class _Node(NamedTuple):
     place: Place
     value: Any

@@ -32,6 +32,9 @@ _DATA_KEY = re.compile(rf"(?<=[.{INSIDE}]){re.escape(ANY_KEY)}")
 _PERSONAL_KEY = re.compile(PERSONAL_IN_PATH)
 _LIKE_PHONES = range(10**8, 10**15)
 
+# The attributes of a node that can be replaced.
+_KEY, _STRING, _NUMBER = "key", "content", "integer"
+
 
 def keyed_objects(paths: Iterable[str]) -> frozenset[str]:
     """The objects keyed by data that some paths lead through, each as the path of its entries."""
@@ -64,22 +67,34 @@ def all_strings(held: Sql, keyed: Collection[str]) -> Column:
     """Each string and data key as a ``value``, with its ``path``, ``last_key`` and ``is_key``."""
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, is_key in _strings(decode(variant["value"]), variant, keyed):
-            yield place.path, place.last_key, is_key, node.key if is_key else node.content
+        for node, place, part in _strings(decode(variant["value"]), variant, keyed):
+            yield place.path, place.last_key, part == _KEY, getattr(node, part)
 
     return _per_variant(rows, "path string, last_key string, is_key boolean, value string", held)
 
 
-def left_in_clear(held: Sql, keyed: Collection[str]) -> Column:
-    """For each VARIANT, its ``path`` and what may be personal beside its strings and data keys."""
+def all_numbers(held: Sql, keyed: Collection[str]) -> Column:
+    """Each whole number as a decimal ``value``, with its ``path``."""
+
+    def rows(variant: dict) -> Iterator[tuple]:
+        for node, place, _ in _placed(decode(variant["value"]), variant, keyed):
+            if node.integer is not None:
+                yield place.path, str(node.integer)
+
+    return _per_variant(rows, "path string, value string", held)
+
+
+def left_in_clear(held: Sql, keyed: Collection[str], numbers_at: Collection[str] = ()) -> Column:
+    """For each VARIANT, its ``path`` and what may be personal beside what ``strings_at`` gives."""
 
     def rows(variant: dict) -> Iterator[tuple]:
         placed = _placed(nodes := decode(variant["value"]), variant, keyed)
         keys = (node.key or "" for node, _, has_data_key in placed if not has_data_key)
+        numbers = (node.integer or 0 for node, place, _ in placed if place.path not in numbers_at)
         yield (
             variant["path"],
             sum(bool(_PERSONAL_KEY.search(key)) for key in keys),
-            sum((node.integer or 0) in _LIKE_PHONES for node in nodes),
+            sum(number in _LIKE_PHONES for number in numbers),
             sum(node.is_binary for node in nodes),
         )
 
@@ -87,19 +102,24 @@ def left_in_clear(held: Sql, keyed: Collection[str]) -> Column:
     return _per_variant(rows, f"path string, {counts}", held)
 
 
-def strings_at(held: Sql, paths: Sequence[str]) -> Column:
-    """Each ``value`` at one of the paths, with its ``pointer`` and that path's ``number``."""
+def strings_at(held: Sql, paths: Sequence[str], numbers_at: Collection[str] = ()) -> Column:
+    """Each ``value`` at one of the paths, with its ``pointer`` and that path's ``number``.
+
+    At the paths that are also in ``numbers_at``, a whole number is a value too, which ``is_number``.
+    """
     numbers, keyed = {path: number for number, path in enumerate(paths)}, keyed_objects(paths)
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, is_key in _strings(decode(variant["value"]), variant, keyed):
+        for node, place, part in _strings(decode(variant["value"]), variant, keyed, numbers_at):
             if place.path in numbers:
-                yield numbers[place.path], place.pointer, node.key if is_key else node.content
+                yield numbers[place.path], place.pointer, str(getattr(node, part)), part == _NUMBER
 
-    return _per_variant(rows, "number int, pointer string, value string", held)
+    return _per_variant(rows, "number int, pointer string, value string, is_number boolean", held)
 
 
-def with_new_strings(held: Sql, paths: Sequence[str], new_values: Sql) -> Column:
+def with_new_strings(
+    held: Sql, paths: Sequence[str], new_values: Sql, numbers_at: Collection[str] = ()
+) -> Column:
     """The VARIANT values alone, with ``new_values`` in place of what ``strings_at`` gives.
 
     Where keys of one object would become equal, the later ones get a number, so no entry is lost.
@@ -110,9 +130,9 @@ def with_new_strings(held: Sql, paths: Sequence[str], new_values: Sql) -> Column
         pending = iter(values)
         for variant in variants:
             nodes = decode(variant["value"])
-            for node, place, is_key in list(_strings(nodes, variant, keyed)):
+            for node, place, part in list(_strings(nodes, variant, keyed, numbers_at)):
                 if place.path in wanted:
-                    setattr(node, "key" if is_key else "content", next(pending))
+                    setattr(node, part, int(next(pending)) if part == _NUMBER else next(pending))
             for node in nodes:
                 if node.kind == OBJECT:
                     _keep_keys_apart(node.children)
@@ -154,13 +174,17 @@ def _placed(nodes: list[Node], variant: dict, keyed: Collection[str]) -> list[tu
     return found
 
 
-def _strings(nodes: list[Node], variant: dict, keyed: Collection[str]) -> Iterator[tuple]:
-    """The nodes that have a data key or are a string, with its place and whether it is the key."""
+def _strings(
+    nodes: list[Node], variant: dict, keyed: Collection[str], numbers_at: Collection[str] = ()
+) -> Iterator[tuple]:
+    """Each data key, string and wanted number, as its node, its place and the node's attribute."""
     for node, place, has_data_key in _placed(nodes, variant, keyed):
         if has_data_key:
-            yield node, place.own_key(), True
+            yield node, place.own_key(), _KEY
         if node.kind == STRING:
-            yield node, place, False
+            yield node, place, _STRING
+        elif place.path in numbers_at and node.integer is not None:
+            yield node, place, _NUMBER
 
 
 def _keep_keys_apart(fields: list[Node]) -> None:

@@ -5,12 +5,13 @@ A folder beside it, ``<target>.run``, gets the field classes, the report and the
 quarantine holds the unreadable lines as they came, personal data included.
 
 In a policy, a collection is a table and a path such as ``customer.phones[]`` a column. Whole
-numbers are replaced only at the paths that it gives the type ``phone``. Keys are replaced only
-where ``Settings.most_field_names`` has shown them to be data. The report counts the numbers and
-keys that look personal and stay.
+numbers are replaced only at the paths that it gives the type ``phone``, and at those that
+``Settings.numeric_phones`` finds. Keys are replaced only where ``Settings.most_field_names`` has
+shown them to be data. The report counts the numbers and keys that look personal and stay.
 """
 
 import logging
+from collections.abc import Set
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from understudy.concurrency import together
 from understudy.functions import notes
 from understudy.functions.characters import has_match
+from understudy.functions.json_text import Everywhere
 from understudy.functions.patterns import PERSONAL_IN_PATH, PHONE
 from understudy.functions.places import ANY_KEY, THE_KEYS
 from understudy.jobs.settings import Passes, Settings
@@ -27,6 +29,7 @@ from understudy.operators.cells import COLUMN_KEY, COLUMN_KEY_SCHEMA
 from understudy.operators.data_keys import KeyedObjects
 from understudy.operators.detection import classify_strings
 from understudy.operators.frames import lookup_join, small_frame, summarize, with_sql
+from understudy.operators.numeric_phones import confirmed_fields
 from understudy.plans.policy import Policy
 from understudy.sources.files import Files, OwnFolder
 from understudy.sources.workspace import Scratch, store
@@ -91,9 +94,9 @@ def anonymize_document_store(
 ) -> DocumentRunResult:
     """Classify the fields of all collections and write the documents with their strings replaced.
 
-    Each line is parsed once, apart from any search for data keys, and rewritten once. The notes on
-    it go to folders of their own in the same write. The options are those of ``DatabaseRun``, and
-    with ``review_untreated`` the review has every string.
+    Each line is parsed once, apart from any search for data keys or numeric phones, and rewritten
+    once. The notes on it go to folders of their own in the same write. The options are those of
+    ``DatabaseRun``, and with ``review_untreated`` the review has every string.
     """
     spark, target = lines.sparkSession, target.rstrip("/")
     if Files(spark).exists(target):
@@ -109,9 +112,18 @@ def anonymize_document_store(
     with Scratch(spark) as scratch:
         parsed = scratch.stage(parse_under(settings, lines, keyed))
         state = OwnFolder(spark, f"{target}.run", "attempt")
+        fields, _ = together(
+            spark,
+            lambda: store(field_classes(parsed, settings), f"{state.path}/fields"),
+            lambda: documents.bad_lines(parsed).write.parquet(f"{state.path}/quarantine"),
+        )
+        if settings.numeric_phones:
+            phones = documents.cells_of_class(parsed, fields, PHONE).selectExpr("value AS phone")
+            opened = documents.parse_lines(lines, Everywhere(), settings.extended_json, keyed)
+            if found := confirmed_fields(documents.number_cells(opened), phones, settings.rules):
+                parsed = scratch.stage(parse_under(settings, lines, keyed, found))
 
         def rewrite() -> None:
-            fields = store(field_classes(parsed, settings), f"{state.path}/fields")
             known_names = scratch.stage(documents.known_names(parsed, fields))
             anonymizer = settings.document_anonymizer(known_names)
             to_do = part_of_fields(settings.passes, fields)
@@ -121,7 +133,6 @@ def anonymize_document_store(
         together(
             spark,
             rewrite,
-            lambda: documents.bad_lines(parsed).write.parquet(f"{state.path}/quarantine"),
             lambda: documents.left_in_clear(parsed).write.parquet(f"{state.path}/left_in_clear"),
         )
     state.publish(f"{state.path}/collections", target)
@@ -129,10 +140,14 @@ def anonymize_document_store(
 
 
 def parse_under(
-    settings: Settings, lines: DataFrame, keyed: KeyedObjects = frozenset()
+    settings: Settings,
+    lines: DataFrame,
+    keyed: KeyedObjects = frozenset(),
+    found_phones: Set[tuple[str, str]] = frozenset(),
 ) -> DataFrame:
-    """``documents.parse_lines`` as the settings ask for it."""
+    """``documents.parse_lines`` as the settings ask for it; a policy overrules ``found_phones``."""
     phones = {path for path, how in settings.policy.rules.items() if how.pii_type == PHONE}
+    phones |= found_phones - settings.policy.rules.keys()
     return documents.parse_lines(lines, phones, settings.extended_json, keyed)
 
 

@@ -19,7 +19,8 @@ from understudy.learning.pretrained import (
 )
 from understudy.operators.cells import all_string_columns
 from understudy.operators.detection import NameVote, detect_plan, lexicon_vote
-from understudy.operators.phone_layouts import STAGE
+from understudy.operators.numeric_phones import numbers_in_tables, with_numeric_phones
+from understudy.operators.phone_layouts import STAGE, phones_on_file
 from understudy.operators.prose import SpanFinder, names_in_plan
 from understudy.operators.rewriting import Anonymizer
 from understudy.operators.variants import classify_variants, has_variants
@@ -73,6 +74,8 @@ class Settings:
             keyed by data when they have more distinct keys than this. Such keys are classified and
             replaced like a column. By default all keys stay.
         phone_layouts: further ways to write a phone in prose, such as ``(99) 9999-9999``.
+        numeric_phones: whether fields of whole numbers, at any depth and under any name, are
+            replaced where most of their values are phones on file. They stay numbers.
     """
 
     secret: str = field(repr=False)
@@ -91,6 +94,7 @@ class Settings:
     extended_json: bool = False
     most_field_names: int | None = None
     phone_layouts: tuple[str, ...] = ()
+    numeric_phones: bool = False
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
@@ -114,6 +118,7 @@ class Settings:
             "choice of text columns": self.all_columns_as_text,
             "set of phone layouts": self.phone_layouts or None,
             "limit on field names": self.most_field_names,
+            "search for numeric phones": self.numeric_phones or None,
             "use of an entity model": self.entity_model is not None,
         }
 
@@ -143,7 +148,12 @@ class Settings:
         typed, in_variants = together(
             database.spark, lambda: self._typed_plan(database), lambda: self._variant_plan(database)
         )
-        return self.policy.apply(Plan([*typed, *in_variants]))
+        detected = Plan([*typed, *in_variants])
+        if self.numeric_phones:
+            numbers = numbers_in_tables(database.tables, self.most_field_names)
+            phones = phones_on_file(database.tables, self.policy.apply(detected))
+            detected = with_numeric_phones(detected, numbers, phones, self.rules)
+        return self.policy.apply(detected)
 
     def anonymizer(self, database: Database, plan: Plan) -> Anonymizer:
         """An anonymizer that knows the names in all the name columns of a database."""

@@ -13,7 +13,7 @@ from understudy.functions import variants
 from understudy.functions.expressions import Sql, literal, named, quoted, struct
 from understudy.functions.values import LARGEST_NUMBERS, original_of, shortened
 from understudy.operators.frames import evaluate_once, small_frame, string_columns, union_all
-from understudy.operators.nested import StringPaths, VariantPaths
+from understudy.operators.nested import CellPaths, StringPaths, VariantPaths
 from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Tables
 
@@ -43,6 +43,7 @@ def melt(
     columns: Columns | None = None,
     keep: Sequence[str] = (),
     traits: Callable[[str, str], dict[str, Sql]] = lambda table, column: {},
+    numbers_at: Columns | None = None,
 ) -> DataFrame:
     """The non-null cells of ``columns``, by default all string columns, in one scan per table.
 
@@ -52,6 +53,7 @@ def melt(
     Args:
         keep: columns of the tables, such as a key, to put beside each cell.
         traits: gives further constant columns for the cells of a table's column.
+        numbers_at: the paths into VARIANT columns at which whole numbers are cells too.
     """
     if columns is None:
         columns = all_string_columns(tables)
@@ -64,9 +66,10 @@ def melt(
         ]
         return tables[table].selectExpr(f"{literal(table)} AS table_name", *kept, *_stacked(rows))
 
-    def nested_cells_of(table: str, strings: StringPaths, paths: Sequence[str]) -> DataFrame:
+    def nested_cells_of(table: str, strings: CellPaths, paths: Sequence[str]) -> DataFrame:
         def at(path: str) -> Sql:
-            cell = struct(column_name=literal(path), **traits(table, path), value="_leaf.value")
+            value = "string(_leaf.value)"
+            cell = struct(column_name=literal(path), **traits(table, path), value=value)
             return f"transform({strings.leaves([path])}, _leaf -> {cell})"
 
         listed = f"inline_outer(concat({', '.join(map(at, paths))}))"
@@ -74,9 +77,10 @@ def melt(
 
     def variant_cells_of(table: str, held: VariantPaths, paths: Sequence[str]) -> DataFrame:
         described = (struct(column_name=literal(path), **traits(table, path)) for path in paths)
+        strings = variants.strings_at("_held", paths, (numbers_at or {}).get(table, ()))
         return (
             evaluate_once(tables[table], "_held", held.leaves(held.holders(paths)))
-            .select(*kept, F.explode_outer(variants.strings_at("_held", paths)).alias("_string"))
+            .select(*kept, F.explode_outer(strings).alias("_string"))
             .selectExpr("*", f"get(array({', '.join(described)}), _string.number) AS _column")
             .selectExpr(f"{literal(table)} AS table_name", *kept, "_column.*", "_string.value")
         )
@@ -87,7 +91,7 @@ def melt(
         if inner := VariantPaths(schema).inside(names):
             parts.append(variant_cells_of(table, VariantPaths(schema), inner))
             names = sorted(set(names) - set(inner))
-        strings = StringPaths.nested_in(schema)
+        strings = CellPaths.nested_in(schema)
         numeric = (field.name for field in schema if field.dataType in LARGEST_NUMBERS)
         numbers = {name: f"string({quoted(name)})" for name in numeric}
         if flat := [name for name in names if name in schema.names or name not in strings.paths]:
@@ -107,6 +111,7 @@ def planned_cells(
     """
     if columns is None:
         columns = plan.columns()
+    numbers_at = plan.columns(lambda how: how.with_numbers)
 
     def class_of(table: str, name: str) -> dict[str, Sql]:
         return {"pii_type": literal(plan.treatment(table, name).pii_type)}
@@ -116,7 +121,8 @@ def planned_cells(
             table: [name for name in names if plan.treatment(table, name).is_text == is_text]
             for table, names in columns.items()
         }
-        return melt(tables, chosen, keep, class_of).selectExpr("*", f"{is_text} AS is_text")
+        cells = melt(tables, chosen, keep, class_of, numbers_at)
+        return cells.selectExpr("*", f"{is_text} AS is_text")
 
     return scan(True).unionByName(scan(False))
 

@@ -16,7 +16,7 @@ from understudy.concurrency import for_each
 from understudy.functions import json_text, segments
 from understudy.functions.characters import substitute
 from understudy.functions.expressions import Sql, let, literal, struct
-from understudy.functions.patterns import EMAILS, NAME, PHONES
+from understudy.functions.patterns import EMAILS, NAME, PHONE, PHONES
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.values import TypeIn
 from understudy.operators.cells import COLUMN_KEY
@@ -94,6 +94,18 @@ def string_cells(parsed: DataFrame) -> DataFrame:
     )
 
 
+def number_cells(parsed: DataFrame) -> DataFrame:
+    """One cell per whole number that was cut out, as decimal text."""
+    pieces = parsed.selectExpr("collection_name AS table_name", "inline_outer(pieces)")
+    return pieces.where("is_number").selectExpr("table_name", "path AS column_name", "value")
+
+
+def cells_of_class(parsed: DataFrame, fields: DataFrame, pii_type: str) -> DataFrame:
+    """The strings at the paths of one class, in all collections."""
+    paths = fields.where(f"pii_type = {literal(pii_type)}")
+    return string_cells(parsed).join(paths, COLUMN_KEY, "left_semi")
+
+
 def classify_fields(
     parsed: DataFrame, lexicon: Lexicon, rules: DetectionRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -121,8 +133,7 @@ def left_in_clear(parsed: DataFrame) -> DataFrame:
 
 def known_names(parsed: DataFrame, fields: DataFrame) -> DataFrame:
     """The names on file at the name paths of all collections."""
-    name_paths = fields.where(f"pii_type = '{NAME}'")
-    return names_on_file(string_cells(parsed).join(name_paths, COLUMN_KEY, "left_semi"))
+    return names_on_file(cells_of_class(parsed, fields, NAME))
 
 
 def rewrite_lines(
@@ -195,10 +206,9 @@ def _per_piece(values: Sql, name: str, result: Sql) -> Sql:
 
 
 def _segments(anonymizer: Anonymizer) -> Sql:
-    as_text, as_value = (
-        anonymizer.segments_of("_cut.value", TypeIn("_how.pii_type"), is_text)
-        for is_text in (True, False)
-    )
+    value_type = TypeIn(f"IF(_cut.is_number, '{PHONE}', _how.pii_type)")
+    as_text = anonymizer.segments_of("_cut.value", TypeIn("_how.pii_type"), True)
+    as_value = anonymizer.segments_of("_cut.value", value_type, False)
     return f"IF(_how.is_text AND NOT _cut.is_number, {as_text}, {as_value})"
 
 
@@ -231,7 +241,7 @@ def _described() -> Sql:
         pointer="_cut.pointer",
         segments="_it.segments",
         written="_it.written",
-        is_treated=f"{how}.pii_type IS NOT NULL OR {how}.is_text",
+        is_treated=f"{how}.pii_type IS NOT NULL OR {how}.is_text OR _cut.is_number",
         is_changed="_new != _cut.value",
         json=f"concat_ws('', _cut.before, IF(_cut.is_number, _new, {string}))",
     )

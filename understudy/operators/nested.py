@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from understudy.functions.expressions import Sql, literal, quoted, struct
+from understudy.functions.values import LARGEST_NUMBERS
 from understudy.functions.variants import INSIDE
 from understudy.operators.frames import spread, with_sql
 
 Rewrite = Callable[[Sql], Sql]
 # Gives a leaf's new value from its value, path and pointer.
 _NewLeaf = Callable[[Sql, str, Sql], Sql]
+# Some leaves' types by path. Names with dots can give two leaves of different types one path.
+_Wanted = Mapping[str, type[DataType]]
 
 
 class Leaf(NamedTuple):
@@ -47,20 +50,22 @@ def pointer_step(pointer: Sql, key: Sql) -> Sql:
 class StringPaths:
     """The string leaves of one schema, in rows whose column names have a ``prefix`` before them."""
 
-    _leaf_type: type[DataType] = StringType
+    _leaf_types: tuple[type[DataType], ...] = (StringType,)
 
     def __init__(self, schema: StructType, prefix: str = ""):
         self._schema = schema
         self._prefix = prefix
-        strings = [leaf for leaf in leaves_of(schema) if isinstance(leaf.kind, self._leaf_type)]
+        strings = [leaf for leaf in leaves_of(schema) if isinstance(leaf.kind, self._leaf_types)]
         self.paths = [leaf.path for leaf in strings]
         self.paths_in_maps = [leaf.path for leaf in strings if leaf.is_in_map]
         self.last_keys = {leaf.path: leaf.last_key for leaf in strings}
+        preferred_last = sorted(strings, key=lambda it: isinstance(it.kind, self._leaf_types[0]))
+        self.kinds = {leaf.path: leaf.kind for leaf in preferred_last}
 
     @classmethod
     def nested_in(cls, schema: StructType, prefix: str = "") -> Self:
-        """The string leaves without the top-level string columns."""
-        others = [field for field in schema if not isinstance(field.dataType, StringType)]
+        """The leaves without those that are top-level columns."""
+        others = [field for field in schema if not isinstance(field.dataType, cls._leaf_types)]
         return cls(StructType(others), prefix)
 
     def rewrite(self, documents: DataFrame, rewrites: Mapping[str, Rewrite]) -> DataFrame:
@@ -76,8 +81,7 @@ class StringPaths:
         ``pointer`` is a JSON Pointer (RFC 6901), such as ``/metadata/remarks/0``. Where the keys of
         a map are among the paths, it names an entry by its position.
         """
-        wanted = set(paths)
-        self._check(wanted)
+        wanted = self._wanted(paths)
         found = [_leaves(*column, wanted) for column in self._columns_with(wanted)]
         if not found:
             return "CAST(array() AS array<struct<path: string, pointer: string, value: void>>)"
@@ -95,8 +99,9 @@ class StringPaths:
 
     def holding(self, path: str, value: Sql) -> Sql:
         """A value for the column that ``path`` lies in, with just that string. Not through maps."""
-        field = next(f for f in self._schema if _leads_to([path], f.name, f.dataType))
-        return _holding(value, field.name, field.dataType, path)
+        wanted = self._wanted([path])
+        field = next(f for f in self._schema if _leads_to(wanted, f.name, f.dataType))
+        return _holding(value, field.name, field.dataType, wanted)
 
     def longer_than(self, documents: DataFrame, length: int) -> list[str]:
         """The paths at which some document has a string of more than ``length`` code points."""
@@ -104,7 +109,7 @@ class StringPaths:
         long_paths = strings.where(f"length(value) > {length}").select("path").distinct()
         return sorted(row["path"] for row in long_paths.collect())
 
-    def _columns_with(self, paths: Collection[str]) -> Iterator[tuple[Sql, str, Sql, DataType]]:
+    def _columns_with(self, paths: _Wanted) -> Iterator[tuple[Sql, str, Sql, DataType]]:
         """The value, name, pointer and type of each column in which one of the paths lies."""
         for field in self._schema:
             if _leads_to(paths, field.name, field.dataType):
@@ -112,23 +117,36 @@ class StringPaths:
                 yield quoted(self._prefix + field.name), field.name, pointer, field.dataType
 
     def _rewrite(self, documents: DataFrame, paths: Collection[str], new: _NewLeaf) -> DataFrame:
-        self._check(paths)
+        wanted = self._wanted(paths)
         changed = {
-            self._prefix + column[1]: _rewritten(*column, paths, new)
-            for column in self._columns_with(paths)
+            self._prefix + column[1]: _rewritten(*column, wanted, new)
+            for column in self._columns_with(wanted)
         }
         return with_sql(documents, changed)
 
-    def _check(self, paths: Iterable[str]) -> None:
-        unknown = sorted(set(paths) - set(self.paths))
-        if unknown:
+    def _wanted(self, paths: Iterable[str]) -> _Wanted:
+        asked = set(paths)
+        if unknown := sorted(asked - self.kinds.keys()):
             raise ValueError(f"no string field at {', '.join(unknown)}")
+        return {path: type(self.kinds[path]) for path in asked}
+
+
+class CellPaths(StringPaths):
+    """The same for all leaves that can be treated: strings, and numbers wide enough for a phone."""
+
+    _leaf_types = (StringType, *map(type, LARGEST_NUMBERS))
+
+    @property
+    def numbers(self) -> list[str]:
+        """The paths of the numbers, but for the keys of maps, of which no two may become equal."""
+        numeric = (path for path, kind in self.kinds.items() if kind in LARGEST_NUMBERS)
+        return [path for path in numeric if not is_map_key(path)]
 
 
 class VariantPaths(StringPaths):
     """The same for the VARIANT leaves of a schema. What is inside them, only the data tells."""
 
-    _leaf_type = VariantType
+    _leaf_types = (VariantType,)
 
     def holders(self, inner_paths: Iterable[str]) -> list[str]:
         """The leaves that some of the given paths lead into."""
@@ -164,13 +182,8 @@ def _walk(node: Leaf) -> Iterator[Leaf]:
         yield node
 
 
-def _paths(path: str, kind: DataType) -> Iterator[str]:
-    leaves = _walk(Leaf(path, "", kind, False))
-    return (leaf.path for leaf in leaves if isinstance(leaf.kind, StringType | VariantType))
-
-
-def _holding(value: Sql, path: str, kind: DataType, wanted: str) -> Sql:
-    if not _leads_to([wanted], path, kind):
+def _holding(value: Sql, path: str, kind: DataType, wanted: _Wanted) -> Sql:
+    if not _leads_to(wanted, path, kind):
         return "NULL"
     if isinstance(kind, ArrayType):
         return f"array({_holding(value, f'{path}[]', kind.elementType, wanted)})"
@@ -180,8 +193,9 @@ def _holding(value: Sql, path: str, kind: DataType, wanted: str) -> Sql:
     return value
 
 
-def _leads_to(wanted: Iterable[str], path: str, kind: DataType) -> bool:
-    return not set(wanted).isdisjoint(_paths(path, kind))
+def _leads_to(wanted: _Wanted, path: str, kind: DataType) -> bool:
+    leaves = _walk(Leaf(path, "", kind, False))
+    return any(isinstance(leaf.kind, wanted.get(leaf.path, ())) for leaf in leaves)
 
 
 def _variables(path: str) -> tuple[Sql, Sql]:
@@ -191,7 +205,7 @@ def _variables(path: str) -> tuple[Sql, Sql]:
 
 
 def _rewritten(
-    value: Sql, path: str, pointer: Sql, kind: DataType, wanted: Collection[str], new: _NewLeaf
+    value: Sql, path: str, pointer: Sql, kind: DataType, wanted: _Wanted, new: _NewLeaf
 ) -> Sql:
     def below(child: Sql, inner: str, step: Sql, inner_kind: DataType) -> Sql:
         return _rewritten(child, inner, pointer_step(pointer, step), inner_kind, wanted, new)
@@ -217,7 +231,7 @@ def _rewritten(
     return new(value, path, pointer)
 
 
-def _leaves(value: Sql, path: str, pointer: Sql, kind: DataType, wanted: set[str]) -> Sql:
+def _leaves(value: Sql, path: str, pointer: Sql, kind: DataType, wanted: _Wanted) -> Sql:
     def below(child: Sql, inner: str, step: Sql, inner_kind: DataType) -> Sql:
         return _leaves(child, inner, pointer_step(pointer, step), inner_kind, wanted)
 

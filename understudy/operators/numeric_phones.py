@@ -4,6 +4,8 @@ Any number of nine digits looks like a phone, and so do many ids and order numbe
 apart is that the same numbers are on file in phone columns. So a vote proposes and a join confirms.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -11,13 +13,16 @@ from pyspark.sql.types import IntegralType
 from understudy.functions import json_text
 from understudy.functions.expressions import quoted
 from understudy.functions.values import looks_like_phone
+from understudy.functions.variants import INSIDE
 from understudy.operators.cells import COLUMN_KEY, melt
 from understudy.operators.frames import spread, summarize, with_sql
+from understudy.operators.nested import CellPaths
 from understudy.operators.phone_layouts import with_on_file
-from understudy.operators.sampling import lowest_digests
+from understudy.operators.sampling import lowest_digests, sample_values
+from understudy.operators.variants import has_variants, variant_numbers
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
-from understudy.plans.treatments import AS_PHONE
+from understudy.plans.treatments import AS_PHONE, KEEP, Plan, Treatment
 from understudy.sources.database import Tables
 from understudy.sources.workspace import Scratch
 
@@ -25,8 +30,11 @@ from understudy.sources.workspace import Scratch
 _MOST_RULES = 10_000
 
 
-def numbers_in_tables(tables: Tables) -> DataFrame:
-    """The cells of all integer columns, as decimal text."""
+def numbers_in_tables(tables: Tables, most_field_names: int | None = None) -> DataFrame:
+    """The whole numbers of all columns, nested fields and VARIANT paths, as cells of decimal text.
+
+    The keys of maps are left out. ``most_field_names`` folds data keys inside VARIANT values.
+    """
     columns = {
         name: [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
         for name, table in tables.items()
@@ -35,7 +43,9 @@ def numbers_in_tables(tables: Tables) -> DataFrame:
         name: with_sql(tables[name], {column: f"string({quoted(column)})" for column in own})
         for name, own in columns.items()
     }
-    return melt(as_text, columns)
+    nested = {name: CellPaths.nested_in(table.schema).numbers for name, table in tables.items()}
+    typed = melt(as_text, {name: columns[name] + nested[name] for name in tables})
+    return typed.union(variant_numbers(tables, most_field_names)) if has_variants(tables) else typed
 
 
 def numbers_in_documents(lines: DataFrame) -> DataFrame:
@@ -56,22 +66,46 @@ def judge_numbers(
     """
     values = scratch.stage(with_on_file(numbers.distinct(), "value", phones))
     counts = summarize(values, COLUMN_KEY, n_values="count(*)", on_file="count_if(is_on_file)")
-    votes = summarize(
-        lowest_digests(values, rules.sample_size),
-        COLUMN_KEY,
-        sampled="int(count(*))",
-        hits=f"int(count_if({looks_like_phone('value')}))",
-    )
-    by_vote = f"hits * 100 > sampled * {rules.phone_percent}"
+    votes = _votes(lowest_digests(values, rules.sample_size), rules)
     return counts.join(votes, COLUMN_KEY).selectExpr(
-        *(*COLUMN_KEY, "n_values", "sampled", "hits", f"{by_vote} AS by_vote", "on_file"),
-        f"{by_vote} AND 2 * on_file > n_values AS confirmed",
+        *(*COLUMN_KEY, "n_values", "sampled", "hits", "by_vote", "on_file"),
+        "by_vote AND 2 * on_file > n_values AS confirmed",
     )
 
 
+def confirmed_fields(
+    numbers: DataFrame, phones: DataFrame, rules: DetectionRules = DEFAULT_RULES
+) -> set[tuple[str, str]]:
+    """The fields that ``judge_numbers`` confirms. Only those that win the vote are shuffled."""
+    with Scratch(numbers.sparkSession) as scratch:
+        stored = scratch.stage(numbers)
+        votes = _votes(sample_values(stored, rules.sample_size), rules)
+        proposed = stored.join(scratch.stage(votes.where("by_vote")), COLUMN_KEY, "left_semi")
+        return set(policy_for(judge_numbers(proposed, phones, scratch, rules)).rules)
+
+
+def with_numeric_phones(
+    plan: Plan, numbers: DataFrame, phones: DataFrame, rules: DetectionRules = DEFAULT_RULES
+) -> Plan:
+    """The plan with the confirmed fields. Treated strings that share such a path keep their class."""
+
+    def treatment(table: str, path: str) -> Treatment:
+        of_strings = plan.treatment(table, path)
+        return replace(AS_PHONE if of_strings == KEEP else of_strings, with_numbers=INSIDE in path)
+
+    found = confirmed_fields(numbers, phones, rules)
+    return Plan([*plan, *((*field, treatment(*field)) for field in found)])
+
+
 def policy_for(judged: DataFrame) -> Policy:
     """The policy under which a run replaces the confirmed fields, and keeps them numbers."""
     fields = judged.where("confirmed").select(COLUMN_KEY).limit(_MOST_RULES + 1).collect()
     if len(fields) > _MOST_RULES:
         raise ValueError(f"over {_MOST_RULES} fields hold phones, which is too many for a policy")
     return Policy({tuple(field): AS_PHONE for field in fields})
+
+
+def _votes(sample: DataFrame, rules: DetectionRules) -> DataFrame:
+    hits = f"int(count_if({looks_like_phone('value')}))"
+    votes = summarize(sample, COLUMN_KEY, sampled="int(count(*))", hits=hits)
+    return with_sql(votes, {"by_vote": f"hits * 100 > sampled * {rules.phone_percent}"})

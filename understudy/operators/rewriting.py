@@ -16,12 +16,13 @@ from pyspark.sql.types import DataType, StructType
 
 from understudy.functions import routing, segments, variants
 from understudy.functions.expressions import Sql, let, literal, named, quoted, struct
+from understudy.functions.patterns import PHONE
 from understudy.functions.pseudonyms import Pseudonymizer
 from understudy.functions.values import LARGEST_NUMBERS, ROW_TYPE, PiiType, TypeIn
 from understudy.operators.frames import evaluate_once, spread, union_all
-from understudy.operators.nested import StringPaths, VariantPaths, pointer_step
+from understudy.operators.nested import CellPaths, StringPaths, VariantPaths, pointer_step
 from understudy.operators.prose import SpanFinder, keyed_texts
-from understudy.plans.treatments import Plan, Treatment, Treatments
+from understudy.plans.treatments import Plan, Treatment, Treatments, number_paths
 from understudy.session import prepare_session
 from understudy.sources.database import Database
 from understudy.sources.workspace import Scratch
@@ -46,7 +47,7 @@ def is_changed(name: str) -> Sql:
 
 def split_treatments(schema: StructType, treatments: Treatments) -> tuple[Treatments, ...]:
     """The treatments of top-level columns, of paths in nested ones, and of paths in VARIANTs."""
-    paths = StringPaths.nested_in(schema).paths
+    paths = CellPaths.nested_in(schema).paths
     inner = {path: treatments[path] for path in VariantPaths(schema).inside(treatments)}
     others = [(name, how) for name, how in treatments.items() if name not in inner]
     flat = {name: how for name, how in others if name in schema.names or name not in paths}
@@ -159,7 +160,7 @@ class Anonymizer:
         if inner:
             rows = self._with_variant_traces(rows, VariantPaths(table.schema, SOURCE), inner)
         if nested:
-            strings = StringPaths.nested_in(table.schema, SOURCE)
+            strings = CellPaths.nested_in(table.schema, SOURCE)
             rows = self._with_nested_traces(rows, strings, nested)
 
         kinds = {name: table.schema[name].dataType for name in flat}
@@ -215,37 +216,45 @@ class Anonymizer:
             for path, how in treatments.items()
         )
         value, pii_type = "_string.value", TypeIn("_how.pii_type")
+        own_how = f"array({', '.join(hows)})[_string.number]"
+        written = self.pseudonyms.written("_parts")
+        if numbers_at := number_paths(treatments):
+            as_phone = struct(path="_listed.path", pii_type=literal(PHONE), is_text="false")
+            own_how = let("_listed", own_how, f"IF(_string.is_number, {as_phone}, _listed)")
+            as_number = self.pseudonyms.written_number("_parts")
+            written = f"IF(_string.is_number, {as_number}, {written})"
 
         def either(expression: Callable[[bool], Sql]) -> Sql:
             if not any(how.is_text for how in treatments.values()):
                 return expression(False)
             return f"IF(_how.is_text, {expression(True)}, {expression(False)})"
 
-        written = self.pseudonyms.written("_parts")
         whole = struct(original=value, route="_way", segments="_parts", written=written)
         parts = either(lambda is_text: self._segments(value, pii_type, is_text, "_way"))
         route = either(partial(routing.route, value, pii_type))
         traced = let("_way", route, let("_parts", parts, whole))
         leaf = struct(path="_how.path", pointer="_string.pointer", value=traced)
-        leaf = let("_how", f"array({', '.join(hows)})[_string.number]", leaf)
+        leaf = let("_how", own_how, leaf)
         rows = rows.selectExpr("*", f"transform(_strings, _string -> {leaf}) AS {VARIANT_TRACES}")
 
         new_strings = f"transform({VARIANT_TRACES}, _leaf -> array_join(_leaf.value.written, ''))"
-        new_values = variants.with_new_strings("_held", list(treatments), "_strings")
+        new_values = variants.with_new_strings("_held", list(treatments), "_strings", numbers_at)
         rows = evaluate_once(evaluate_once(rows, "_strings", new_strings), "_values", new_values)
         return held.replace(rows, held.holders(treatments), "_held.pointer", "_values")
 
     def _with_nested_traces(
-        self, rows: DataFrame, strings: StringPaths, treatments: Treatments
+        self, rows: DataFrame, strings: CellPaths, treatments: Treatments
     ) -> DataFrame:
         """Put each string's trace in its place, list the traces, and leave the new strings."""
-        rewrites = {path: partial(self._leaf_trace, how) for path, how in treatments.items()}
-        rows = strings.rewrite(rows, rewrites)
+        kinds = {path: strings.kinds[path] for path in treatments}
+        traces = {path: partial(self._leaf_trace, treatments[path], kinds[path]) for path in kinds}
+        rows = strings.rewrite(rows, traces)
         rows = rows.selectExpr("*", f"{strings.leaves(treatments)} AS {NESTED_TRACES}")
-        return strings.rewrite(rows, dict.fromkeys(treatments, "array_join({}.written, '')".format))
+        new_values = {path: _joined("{}.written", kind).format for path, kind in kinds.items()}
+        return strings.rewrite(rows, new_values)
 
-    def _leaf_trace(self, how: Treatment, value: Sql) -> Sql:
-        written = self._written("_parts", how)
+    def _leaf_trace(self, how: Treatment, kind: DataType, stored: Sql) -> Sql:
+        value, written = self._as_text(stored, "_parts", how, kind)
         whole = struct(original=value, route="_way", segments="_parts", written=written)
         parts = let("_parts", self._segments(value, how.pii_type, how.is_text, "_way"), whole)
         route = routing.route(value, how.pii_type, how.is_text)
@@ -253,17 +262,19 @@ class Anonymizer:
 
     def _trace(self, name: str, how: Treatment, kind: DataType) -> dict[str, Sql]:
         """The expression of each part of a column's trace, in terms of the parts before it."""
-        value, parts = _source(name), trace(name, "segments")
-        written = self._written(parts, how)
-        if kind in LARGEST_NUMBERS:
-            value = f"string({value})"
-            written = self.pseudonyms.written_number(parts, LARGEST_NUMBERS[kind])
+        value, written = self._as_text(_source(name), trace(name, "segments"), how, kind)
         return {
             "route": routing.route(value, how.pii_type, how.is_text),
             "segments": self._segments(value, how.pii_type, how.is_text, trace(name, "route")),
             "written": written,
         }
 
+    def _as_text(self, value: Sql, parts: Sql, how: Treatment, kind: DataType) -> tuple[Sql, Sql]:
+        """A string or number as text, and what is written for its ``parts``."""
+        if kind in LARGEST_NUMBERS:
+            return f"string({value})", self.pseudonyms.written_number(parts, LARGEST_NUMBERS[kind])
+        return value, self._written(parts, how)
+
     def _written(self, parts: Sql, how: Treatment) -> Sql:
         if how.is_text:
             return self.pseudonyms.written(parts)
@@ -294,7 +305,8 @@ def _opened(table: DataFrame, treatments: Treatments) -> DataFrame:
     if not (paths := held.inside(treatments)):
         return rows
     rows = evaluate_once(spread(rows), "_held", held.leaves(held.holders(paths)))
-    return evaluate_once(rows, "_strings", variants.strings_at("_held", paths))
+    strings = variants.strings_at("_held", paths, number_paths(treatments))
+    return evaluate_once(rows, "_strings", strings)
 
 
 def _all_prose(schema: StructType, treatments: Treatments) -> Sql | None:

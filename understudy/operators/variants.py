@@ -1,6 +1,6 @@
 """Classify the strings inside a database's VARIANT columns, each path as one more column."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def classify_variants(
     too; otherwise each makes a path of its own.
     """
     tables = database.tables
-    keyed = find_keyed_objects(lambda it: _read(tables, variants.field_names, it), most_field_names)
+    keyed = _find_keyed(tables, most_field_names)
     with Scratch(database.spark) as scratch:
         strings = scratch.stage(variant_cells(tables, keyed))
         classes = classify_strings(strings, name_vote, rules, database.declared is None)
@@ -56,7 +56,8 @@ def all_variant_paths(tables: Tables, plan: Plan) -> dict[str, list[str]]:
 
 def left_in_variants(tables: Tables, plan: Plan) -> list[dict]:
     """The VARIANT columns in which a run leaves keys, numbers or bytes that may be personal."""
-    counts = _read(tables, variants.left_in_clear, _keyed(plan))
+    replaced = {(table, path) for table, path, how in plan if how.with_numbers}
+    counts = _read(tables, variants.left_in_clear, _keyed(plan), replaced)
     names = counts.columns[2:]
     totals = counts.groupBy("table_name", "path").sum(*names).toDF("table", "column", *names)
     return [row.asDict() for row in sorted(totals.collect()) if any(row[2:])]
@@ -67,6 +68,12 @@ def variant_cells(tables: Tables, keyed: KeyedObjects = frozenset()) -> DataFram
     return _read(tables, variants.all_strings, keyed).withColumnRenamed("path", "column_name")
 
 
+def variant_numbers(tables: Tables, most_field_names: int | None = None) -> DataFrame:
+    """One cell per whole number inside a VARIANT, with data keys folded as for its strings."""
+    numbers = _read(tables, variants.all_numbers, _find_keyed(tables, most_field_names))
+    return numbers.withColumnRenamed("path", "column_name")
+
+
 def few_paths(per_path: DataFrame) -> list:
     """The rows of a table with one per path, unless there are over ``MOST_PATHS``."""
     rows = per_path.limit(MOST_PATHS + 1).collect()
@@ -78,6 +85,10 @@ def few_paths(per_path: DataFrame) -> list:
     return rows
 
 
+def _find_keyed(tables: Tables, most_field_names: int | None) -> KeyedObjects:
+    return find_keyed_objects(lambda it: _read(tables, variants.field_names, it), most_field_names)
+
+
 def _keyed(plan: Plan) -> KeyedObjects:
     treated = plan.columns().items()
     return frozenset((t, path) for t, paths in treated for path in variants.keyed_objects(paths))
@@ -88,12 +99,14 @@ def _held(tables: Tables) -> dict[str, Sql]:
     return {name: own.leaves(own.paths) for name, own in reached.items() if own.paths}
 
 
-def _read(tables: Tables, read: Callable[..., Column], keyed: KeyedObjects) -> DataFrame:
-    """The rows that one of the readers in ``functions.variants`` finds in all tables."""
+def _read(
+    tables: Tables, read: Callable[..., Column], *paths: Collection[tuple[str, str]]
+) -> DataFrame:
+    """What a reader of ``functions.variants`` finds in each table, given its share of ``paths``."""
     return union_all(
         evaluate_once(spread(tables[name]), "held", held).select(
             F.lit(name).alias("table_name"),
-            F.inline_outer(read("held", {path for table, path in keyed if table == name})),
+            F.inline_outer(read("held", *({p for table, p in it if table == name} for it in paths))),
         )
         for name, held in _held(tables).items()
     ).where("path IS NOT NULL")

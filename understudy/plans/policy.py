@@ -12,9 +12,9 @@ A policy is a YAML file::
 
 ``tables`` may also stand under a single key that names the store. Other keys of a rule are ignored.
 A name may be a nested path, such as ``team[].phones[]``, or one inside a VARIANT column, such as
-``doc:customer.email``. ``phone`` also fits a column of whole numbers. A column that is listed both
-with a class and as ``free_text`` gets both passes. With ``ignore_case: true`` beside ``tables``,
-names on file are found in prose whatever their case.
+``doc:customer.email``. ``phone`` also fits whole numbers, at any depth. A column that is listed
+both with a class and as ``free_text`` gets both passes. With ``ignore_case: true`` beside
+``tables``, names on file are found in prose whatever their case.
 """
 
 from collections.abc import Container, Mapping
@@ -23,8 +23,9 @@ from dataclasses import dataclass, field, replace
 import yaml
 from pyspark.sql import SparkSession
 
-from understudy.functions.values import LARGEST_NUMBERS
-from understudy.operators.nested import StringPaths, VariantPaths
+from understudy.functions.patterns import PHONE
+from understudy.functions.variants import INSIDE
+from understudy.operators.nested import CellPaths, StringPaths, VariantPaths
 from understudy.plans.treatments import AS_EMAIL, AS_NAME, AS_PHONE, AS_PROSE, KEEP, Plan, Treatment
 from understudy.sources.database import Tables
 from understudy.sources.files import Files
@@ -94,9 +95,9 @@ class Policy:
             schema = tables[table].schema
             if column in StringPaths(schema).paths or VariantPaths(schema).inside([column]):
                 continue
-            if column not in schema.names:
+            is_number = column in CellPaths(schema).numbers
+            if column not in schema.names and not is_number:
                 raise PolicyError(f"unknown column {table}.{column}")
-            is_number = schema[column].dataType in LARGEST_NUMBERS
             if treatment != KEEP and not (is_number and treatment == AS_PHONE):
                 raise PolicyError(f"{table}.{column} is not a string column")
 
@@ -109,7 +110,9 @@ class Policy:
         overrides = [(key[0], path, KEEP) for key in kept for path in detected.within(*key)]
         for key, rule in self.rules.items():
             stays_text = bool(rule.pii_type) and detected.treatment(*key).is_text
-            overrides.append((*key, Treatment(rule.pii_type, rule.is_text or stays_text)))
+            with_numbers = rule.pii_type == PHONE and INSIDE in key[1]
+            how = Treatment(rule.pii_type, rule.is_text or stays_text, with_numbers)
+            overrides.append((*key, how))
         return Plan([*detected, *overrides])
 
 

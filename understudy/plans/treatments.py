@@ -1,7 +1,7 @@
 """The plan of a run: how each column is treated. It holds no values and can be saved."""
 
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
@@ -16,10 +16,13 @@ class Treatment:
     Attributes:
         pii_type: the column's class, by which the first pass replaces its cells; None for none.
         is_text: whether it may hold prose, which the second pass scrubs.
+        with_numbers: for a path without a schema, whether the whole numbers beside its strings are
+            replaced, as phones.
     """
 
     pii_type: str | None = None
     is_text: bool = False
+    with_numbers: bool = field(default=False, repr=False)
 
     def __post_init__(self) -> None:
         if self.pii_type not in (None, *PII_TYPES):
@@ -38,6 +41,11 @@ KEEP = Treatment()
 Treatments = Mapping[str, Treatment]
 
 
+def number_paths(treatments: Treatments) -> frozenset[str]:
+    """The paths without a schema whose whole numbers are replaced."""
+    return frozenset(path for path, how in treatments.items() if how.with_numbers)
+
+
 class Plan:
     """Treatments by table and column. A column that is not listed is kept."""
 
@@ -59,7 +67,7 @@ class Plan:
     def load(cls, spark: SparkSession, path: str) -> "Plan":
         """Read a plan that ``save`` has written."""
         return cls(
-            (entry["table"], entry["column"], Treatment(entry["pii_type"], entry["is_text"]))
+            (entry.pop("table"), entry.pop("column"), Treatment(**entry))
             for entry in Files(spark).read_json(path)
         )
 
@@ -105,7 +113,7 @@ class Plan:
 
     def classified(self) -> "Plan":
         """The part of the plan that the first pass carries out."""
-        return Plan(entry for entry in self if entry[2].pii_type)
+        return Plan(entry for entry in self if entry[2].pii_type or entry[2].with_numbers)
 
     def prose(self) -> "Plan":
         """The plan of a second pass on its own: every TEXT column is prose, classified or not."""
