@@ -12,6 +12,7 @@ from understudy.functions.variant_encoding import Node, encode
 from understudy.jobs.audit import audit_run
 from understudy.jobs.database import anonymize_database
 from understudy.jobs.document_store import anonymize_document_store
+from understudy.jobs.report import report_replacements
 from understudy.operators.documents import LINES_SCHEMA
 from understudy.plans.policy import Policy, PolicyError
 from understudy.plans.treatments import AS_NAME, AS_PHONE, KEEP, Plan, Treatment
@@ -90,6 +91,13 @@ def test_no_phone_is_left_and_the_report_says_what_is(source, searching, run):
     assert audit_run(source, run.target, searching)["leaks"] == []
 
 
+def test_a_dry_report_counts_the_same_numbers_as_the_run(source, searching, run):
+    cells = report_replacements(source, searching, run.plan)["cells"]
+    counted = {(it["table_name"], it["column_name"]): it["changed_cells"] for it in cells}
+    for path, counts in run.report["columns"]["calls"].items():
+        assert counted["calls", path] == counts["changed_cells"]
+
+
 def test_numbers_stay_unless_asked_for_and_a_policy_has_the_last_word(source, settings, searching):
     assert settings.plan(source).for_table("calls") == {"doc:reach[]": Treatment("email")}
     rules = {("calls", "route"): KEEP, ("calls", "doc"): KEEP, ("calls", "doc:no"): AS_PHONE}

@@ -28,16 +28,17 @@ from understudy.jobs.typed_documents import anonymize_typed_documents
 from understudy.jobs.unique_register import UniqueRegister
 from understudy.learning.pretrained import saved_model
 from understudy.operators import numeric_phones
-from understudy.operators.cells import melt
+from understudy.operators.cells import COLUMN_KEY, COLUMN_KEY_SCHEMA, melt
 from understudy.operators.detection import classify_tables, detect_plan, lexicon_vote, plan_from
-from understudy.operators.frames import materialized, summarize
+from understudy.operators.frames import materialized, small_frame, summarize
+from understudy.operators.json_columns import JsonColumns, declared_json, find_json
 from understudy.operators.keys import discover_keys
 from understudy.operators.phone_layouts import few_layouts, phones_on_file
 from understudy.operators.prose import names_in_plan
 from understudy.operators.variants import classify_variants, has_variants
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
-from understudy.plans.treatments import Treatments
+from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Database
 from understudy.sources.files import Files
 from understudy.sources.jdbc import ConnectionSettings, SqlDatabase
@@ -60,10 +61,12 @@ def detect(spark: SparkSession, arguments: Namespace) -> None:
     with _source_database(spark, arguments) as source:
         lexicon, rules = _lexicon(spark, arguments), _rules(spark, arguments)
         classes = materialized(classify_tables(source.tables, lexicon, rules))
-        if has_variants(source.tables):
-            inside = classify_variants(source, lexicon_vote(lexicon), rules, arguments.data_keys)
+        if has_variants(source.tables, json_at := _json_columns(source, arguments)):
+            vote = lexicon_vote(lexicon)
+            inside = classify_variants(source, vote, rules, arguments.data_keys, json_at)
             inside = inside.selectExpr("*", "pii_type IS NOT NULL AS rewritten")
-            classes = classes.union(inside.select(classes.columns))
+            whole = classes.join(small_frame(spark, json_at, COLUMN_KEY_SCHEMA), COLUMN_KEY, "anti")
+            classes = whole.union(inside.select(whole.columns))
         _show(classes)
         if arguments.save:
             Files(spark).write_json(arguments.save, [row.asDict() for row in classes.collect()])
@@ -208,7 +211,9 @@ def numbers(spark: SparkSession, arguments: Namespace) -> None:
     rules = _rules(spark, arguments)
     with _source_database(spark, arguments) as source, Scratch(spark) as scratch:
         plan = detect_plan(replace(source, declared={}), _lexicon(spark, arguments), rules)
-        cells = numeric_phones.numbers_in_tables(source.tables, arguments.data_keys)
+        json_at = _json_columns(source, arguments)
+        plan = Plan(entry for entry in plan if entry[:2] not in json_at)
+        cells = numeric_phones.numbers_in_tables(source.tables, arguments.data_keys, json_at)
         if arguments.documents:
             cells = numeric_phones.numbers_in_documents(_lines(spark, arguments.documents))
         phones = phones_on_file(source.tables, plan)
@@ -251,6 +256,11 @@ def _source_database(spark: SparkSession, arguments: Namespace) -> Iterator[Data
         yield sql.snapshot(data_tables(sql), arguments.key, scratch)
 
 
+def _json_columns(source: Database, arguments: Namespace) -> JsonColumns:
+    declared = declared_json(source)
+    return declared | find_json(source.tables) if arguments.json_columns else declared
+
+
 def _rules(spark: SparkSession, arguments: Namespace) -> DetectionRules:
     """The saved or the default rules, with what the options change or add."""
     rules = DetectionRules.load(spark, arguments.rules) if arguments.rules else DEFAULT_RULES
@@ -286,6 +296,7 @@ def _settings(spark: SparkSession, arguments: Namespace) -> Settings:
         most_field_names=arguments.data_keys,
         phone_layouts=_phone_layouts(spark, arguments.phone_layouts),
         numeric_phones=arguments.numeric_phones,
+        json_columns=arguments.json_columns,
     )
 
 

@@ -160,6 +160,11 @@ def _detection_options(command: ArgumentParser) -> None:
         help="in documents and VARIANT columns, take keys for data where a path has more than N"
         " (default: %(const)s)",
     )
+    command.add_argument(
+        "--json-columns",
+        action="store_true",
+        help="find the string columns that hold JSON documents, and treat each path inside them",
+    )
     _lexicon_option(command)
     _key_option(command)
 

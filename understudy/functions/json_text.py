@@ -60,7 +60,7 @@ def whole_numbers(body: Column | str) -> Column:
 
     def numbers(_: str, document: dict) -> list[tuple]:
         found = (leaf for leaf in _leaves(document) if isinstance(leaf.value, _Number))
-        return [(leaf.place.path, int(leaf.value)) for leaf in found if _is_bigint(leaf.value)]
+        return [(leaf.place.path, int(leaf.value)) for leaf in found if is_bigint(leaf.value)]
 
     return _per_document(numbers, [("path", pa.string()), ("number", pa.int64())])(F.lit(""), body)
 
@@ -79,7 +79,7 @@ def field_names(
                 continue
             is_keyed = (name, path := place.any_field) in keyed
             for raw_key, item in value.items():
-                key = ANY_KEY if is_keyed else _encodable(raw_key)
+                key = ANY_KEY if is_keyed else encodable(raw_key)
                 found[path, key] = None
                 if isinstance(item, dict | list):
                     pending.append((place.field("", key), item))
@@ -125,6 +125,28 @@ def as_json(string: Sql) -> Sql:
     return f"IF({string} IS NULL, NULL, btrim(to_json(array({string})), '[]'))"
 
 
+def parse_value(text: str) -> Any:
+    """The value of a JSON text, with its numbers as they are written; None if it is not JSON."""
+
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=reject)
+    except (ValueError, RecursionError):
+        return None
+
+
+def is_bigint(text: str) -> bool:
+    """Whether a text is a whole JSON number of up to 64 bits."""
+    return bool(_WHOLE_NUMBER.fullmatch(text)) and -(2**63) <= int(text) < 2**63
+
+
+def encodable(text: str) -> str:
+    """JSON can escape half a surrogate pair, which UTF-8 cannot hold."""
+    return text if text.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
+
+
 def _per_document(convert: Callable[[str, dict], list[tuple]], fields: list[tuple]) -> Callable:
     result_type = pa.list_(pa.struct(fields))
 
@@ -137,15 +159,7 @@ def _per_document(convert: Callable[[str, dict], list[tuple]], fields: list[tupl
 
 
 def _parse(body: str | None) -> dict | None:
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    try:
-        parsed = json.loads(
-            body or "", parse_int=_Number, parse_float=_Number, parse_constant=reject
-        )
-    except (ValueError, RecursionError):
-        return None
+    parsed = parse_value(body or "")
     return parsed if isinstance(parsed, dict) else None
 
 
@@ -176,7 +190,7 @@ def _children(parent: _Node, is_keyed: Callable[[str], bool]) -> Iterator[str |
     yield "{"
     has_data_keys = is_keyed(place.any_field)
     for i, (raw_key, item) in enumerate(container.items()):
-        key, comma = _encodable(raw_key), "," if i else ""
+        key, comma = encodable(raw_key), "," if i else ""
         own = place.field(key, ANY_KEY if has_data_keys else key)
         if has_data_keys:
             yield from (comma, _Node(own.own_key(), raw_key, True), ":")
@@ -213,12 +227,12 @@ def _cut_at_values(
             path = _WHOLE_NUMBER_WRAPPER.sub("", path)
 
         if kind == "string" and not is_wrapped:
-            decoded = _encodable(value)
+            decoded = encodable(value)
             literal = None if decoded == value else _quote(value)
             before = "".join(between)
             found.append((before, path, last_key, pointer, decoded, literal, False, is_key))
             between = []
-        elif isinstance(value, str) and wants_number(path) and _is_bigint(value):
+        elif isinstance(value, str) and wants_number(path) and is_bigint(value):
             quote = '"' * is_wrapped
             before = "".join(between) + quote
             found.append((before, path, last_key, pointer, str(value), None, True, False))
@@ -229,16 +243,7 @@ def _cut_at_values(
     return [*((*piece, numbers[piece[1]]) for piece in found), ("".join(between), *[None] * 8)]
 
 
-def _is_bigint(text: str) -> bool:
-    return bool(_WHOLE_NUMBER.fullmatch(text)) and -(2**63) <= int(text) < 2**63
-
-
-def _encodable(text: str) -> str:
-    """JSON can escape half a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)
-
-
 def _quote(text: str) -> str:
-    if _encodable(text) == text:
+    if encodable(text) == text:
         return json.encoder.encode_basestring(text)
     return json.encoder.encode_basestring_ascii(text)

@@ -2,7 +2,8 @@
 
 ``held`` is an array of each such ``value`` with its own ``path`` and ``pointer`` in the row. A path
 inside one follows a colon, as in Spark SQL: ``doc:customer.phones[]``. A star in a field's name is
-escaped there, so a path itself tells which objects on it are keyed by data.
+escaped there, so a path itself tells which objects on it are keyed by data. A value that
+``is_json`` is a string; if that is a JSON document, it is opened in the same way.
 
 Only decoding and encoding run in Python, on Arrow batches. Spark decides what a string becomes.
 """
@@ -19,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from understudy.functions.expressions import Sql
+from understudy.functions.json_splicing import JsonText, is_document
 from understudy.functions.patterns import PERSONAL_IN_PATH
 from understudy.functions.places import ANY_KEY, Place
 from understudy.functions.variant_encoding import OBJECT, STRING, Node, decode, encode
@@ -45,7 +47,7 @@ def leaves(held: Sql) -> Column:
     """Each leaf's ``pointer`` and ``json_type``, and its ``value`` if it is a string."""
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, _ in _placed(decode(variant["value"]), variant, ()):
+        for node, place, _ in _placed(_nodes(variant), variant, ()):
             if node.kind < OBJECT:
                 yield place.pointer, node.json_type, node.content if node.kind == STRING else None
 
@@ -56,7 +58,7 @@ def field_names(held: Sql, keyed: Collection[str]) -> Column:
     """Each ``key`` of the objects that are not ``keyed``, with the ``path`` it would fold into."""
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, _ in _placed(decode(variant["value"]), variant, keyed):
+        for node, place, _ in _placed(_nodes(variant), variant, keyed):
             if node.kind == OBJECT and place.any_field not in keyed:
                 yield from ((place.any_field, child.key) for child in node.children)
 
@@ -67,7 +69,7 @@ def all_strings(held: Sql, keyed: Collection[str]) -> Column:
     """Each string and data key as a ``value``, with its ``path``, ``last_key`` and ``is_key``."""
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, part in _strings(decode(variant["value"]), variant, keyed):
+        for node, place, part in _strings(_nodes(variant), variant, keyed):
             yield place.path, place.last_key, part == _KEY, getattr(node, part)
 
     return _per_variant(rows, "path string, last_key string, is_key boolean, value string", held)
@@ -77,7 +79,7 @@ def all_numbers(held: Sql, keyed: Collection[str]) -> Column:
     """Each whole number as a decimal ``value``, with its ``path``."""
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, _ in _placed(decode(variant["value"]), variant, keyed):
+        for node, place, _ in _placed(_nodes(variant), variant, keyed):
             if node.integer is not None:
                 yield place.path, str(node.integer)
 
@@ -88,7 +90,7 @@ def left_in_clear(held: Sql, keyed: Collection[str], numbers_at: Collection[str]
     """For each VARIANT, its ``path`` and what may be personal beside what ``strings_at`` gives."""
 
     def rows(variant: dict) -> Iterator[tuple]:
-        placed = _placed(nodes := decode(variant["value"]), variant, keyed)
+        placed = _placed(nodes := _nodes(variant), variant, keyed)
         keys = (node.key or "" for node, _, has_data_key in placed if not has_data_key)
         numbers = (node.integer or 0 for node, place, _ in placed if place.path not in numbers_at)
         yield (
@@ -105,12 +107,12 @@ def left_in_clear(held: Sql, keyed: Collection[str], numbers_at: Collection[str]
 def strings_at(held: Sql, paths: Sequence[str], numbers_at: Collection[str] = ()) -> Column:
     """Each ``value`` at one of the paths, with its ``pointer`` and that path's ``number``.
 
-    At the paths that are also in ``numbers_at``, a whole number is a value too, which ``is_number``.
+    At the paths that are also in ``numbers_at``, a whole number is a value that ``is_number``.
     """
     numbers, keyed = {path: number for number, path in enumerate(paths)}, keyed_objects(paths)
 
     def rows(variant: dict) -> Iterator[tuple]:
-        for node, place, part in _strings(decode(variant["value"]), variant, keyed, numbers_at):
+        for node, place, part in _strings(_nodes(variant), variant, keyed, numbers_at):
             if place.path in numbers:
                 yield numbers[place.path], place.pointer, str(getattr(node, part)), part == _NUMBER
 
@@ -129,14 +131,16 @@ def with_new_strings(
     def rewritten(variants: list[dict], values: list[str]) -> Iterator[dict]:
         pending = iter(values)
         for variant in variants:
-            nodes = decode(variant["value"])
+            nodes, closed = _opened(variant)
+            objects = [node.children for node in nodes if node.kind == OBJECT]
+            old_keys = [[child.key for child in fields] for fields in objects]
             for node, place, part in list(_strings(nodes, variant, keyed, numbers_at)):
                 if place.path in wanted:
                     setattr(node, part, int(next(pending)) if part == _NUMBER else next(pending))
-            for node in nodes:
-                if node.kind == OBJECT:
-                    _keep_keys_apart(node.children)
-            yield encode(nodes)
+            for fields, keys in zip(objects, old_keys, strict=True):
+                if [child.key for child in fields] != keys:
+                    _keep_keys_apart(fields)
+            yield closed()
 
     result_type = pa.list_(pa.struct({"value": pa.binary(), "metadata": pa.binary()}))
 
@@ -159,6 +163,19 @@ def _per_variant(rows: Callable[[dict], Iterator[tuple]], fields: str, held: Sql
     return F.arrow_udf(read_variants, result)(F.expr(held))
 
 
+def _opened(variant: dict) -> tuple[list[Node], Callable[[], dict]]:
+    """The nodes of a VARIANT or of the JSON text in it, and a function that encodes them again."""
+    nodes = decode(variant["value"])
+    if not (variant["is_json"] and is_document(nodes[0].content)):
+        return nodes, lambda: encode(nodes)
+    text = JsonText(nodes[0].content)
+    return text.nodes, lambda: encode([Node(None, STRING, text.spliced())])
+
+
+def _nodes(variant: dict) -> list[Node]:
+    return _opened(variant)[0]
+
+
 def _placed(nodes: list[Node], variant: dict, keyed: Collection[str]) -> list[tuple]:
     """Each node with its place, and whether its key is data."""
     own_name = variant["path"].rpartition(".")[2].replace("[]", "")

@@ -4,10 +4,12 @@ from understudy.jobs.database import published_plan, state_folder
 from understudy.jobs.settings import Settings
 from understudy.jobs.unique_register import UniqueRegister
 from understudy.operators import audits, reports
-from understudy.operators.cells import COLUMN_KEY, all_string_paths, planned_cells
+from understudy.operators.cells import COLUMN_KEY, Columns, all_string_paths, planned_cells
 from understudy.operators.frames import summarize
+from understudy.operators.json_columns import json_in_plan
 from understudy.operators.variants import all_variant_paths
-from understudy.sources.database import Database
+from understudy.plans.treatments import Plan
+from understudy.sources.database import Database, Tables
 from understudy.sources.files import OwnFolder
 from understudy.sources.parquet import ParquetFolder
 from understudy.sources.workspace import Scratch, store
@@ -24,8 +26,7 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
     written = ParquetFolder(spark, target).tables(source.tables)
     audits.require_only_planned_changes(audits.compare_tables(source, written), plan)
 
-    key, inside = source.common_key, all_variant_paths(source.tables, plan)
-    strings = {name: own + inside[name] for name, own in all_string_paths(source.tables).items()}
+    key, strings = source.common_key, _audited(source.tables, plan)
     folder = OwnFolder(spark, state_folder(target), "audit")
     with Scratch(spark) as scratch:
         cells = planned_cells(source.tables, settings.passes.part_of(plan), key, strings)
@@ -44,3 +45,12 @@ def audit_run(source: Database, target: str, settings: Settings) -> dict:
     }
     folder.write_json(f"{folder.path}/findings.json", findings)
     return findings
+
+
+def _audited(tables: Tables, plan: Plan) -> Columns:
+    """Every column and path that holds strings; for opened JSON text, the paths inside it."""
+    inside, opened = all_variant_paths(tables, plan), json_in_plan(tables, plan)
+    return {
+        name: [path for path in own if (name, path) not in opened] + inside[name]
+        for name, own in all_string_paths(tables).items()
+    }

@@ -47,6 +47,7 @@ from understudy.operators.cells import COLUMN_KEY_SCHEMA
 from understudy.operators.detection import classify_other_types
 from understudy.operators.frames import small_frame, union_all
 from understudy.operators.joining import RegisteredAnonymizer
+from understudy.operators.json_columns import json_in_plan
 from understudy.operators.nested import VariantPaths, leaves_of
 from understudy.operators.profiles import ROW_AS_JSON
 from understudy.operators.rewriting import Anonymizer
@@ -288,8 +289,9 @@ class DatabaseRun:
             "not_examined": self._not_examined(),
             "listed_but_missing_tables": list(self._database.missing),
         }
-        if has_variants(self._database.tables):
-            report["left_in_variants"] = left = left_in_variants(self._database.tables, self._to_do)
+        tables = self._database.tables
+        if has_variants(tables, json_at := json_in_plan(tables, self.plan)):
+            report["left_in_variants"] = left = left_in_variants(tables, self._to_do, json_at)
             if left:
                 log.warning("keys or values that were not examined look personal: %s", left)
         if self._settings.max_length or self._register:

@@ -19,6 +19,13 @@ from understudy.learning.pretrained import (
 )
 from understudy.operators.cells import all_string_columns
 from understudy.operators.detection import NameVote, detect_plan, lexicon_vote
+from understudy.operators.json_columns import (
+    JsonColumns,
+    declared_json,
+    find_json,
+    json_in_plan,
+    with_json_opened,
+)
 from understudy.operators.numeric_phones import numbers_in_tables, with_numeric_phones
 from understudy.operators.phone_layouts import STAGE, phones_on_file
 from understudy.operators.prose import SpanFinder, names_in_plan
@@ -26,7 +33,7 @@ from understudy.operators.rewriting import Anonymizer
 from understudy.operators.variants import classify_variants, has_variants
 from understudy.plans.policy import Policy
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
-from understudy.plans.treatments import Plan, Treatment
+from understudy.plans.treatments import KEEP, Plan, Treatment
 from understudy.sources.database import TEXT, Database
 from understudy.sources.lexicon import DEFAULT_LOCALE, Lexicon
 
@@ -76,6 +83,8 @@ class Settings:
         phone_layouts: further ways to write a phone in prose, such as ``(99) 9999-9999``.
         numeric_phones: whether fields of whole numbers, at any depth and under any name, are
             replaced where most of their values are phones on file. They stay numbers.
+        json_columns: whether string columns are searched for JSON documents, which are then treated
+            path by path. Columns declared ``json`` or ``jsonb`` are treated so in any case.
     """
 
     secret: str = field(repr=False)
@@ -95,6 +104,7 @@ class Settings:
     most_field_names: int | None = None
     phone_layouts: tuple[str, ...] = ()
     numeric_phones: bool = False
+    json_columns: bool = False
 
     @cached_property
     def pseudonyms(self) -> Pseudonymizer:
@@ -119,6 +129,7 @@ class Settings:
             "set of phone layouts": self.phone_layouts or None,
             "limit on field names": self.most_field_names,
             "search for numeric phones": self.numeric_phones or None,
+            "search for JSON columns": self.json_columns or None,
             "use of an entity model": self.entity_model is not None,
         }
 
@@ -145,12 +156,15 @@ class Settings:
     def plan(self, database: Database) -> Plan:
         """Classify a database and lay the policy over the result."""
         self.policy.check(database.tables)
+        json_at = self._json_columns(database)
         typed, in_variants = together(
-            database.spark, lambda: self._typed_plan(database), lambda: self._variant_plan(database)
+            database.spark,
+            lambda: self._typed_plan(database),
+            lambda: self._variant_plan(database, json_at),
         )
-        detected = Plan([*typed, *in_variants])
+        detected = with_json_opened(Plan([*typed, *in_variants]), json_at)
         if self.numeric_phones:
-            numbers = numbers_in_tables(database.tables, self.most_field_names)
+            numbers = numbers_in_tables(database.tables, self.most_field_names, json_at)
             phones = phones_on_file(database.tables, self.policy.apply(detected))
             detected = with_numeric_phones(detected, numbers, phones, self.rules)
         return self.policy.apply(detected)
@@ -179,10 +193,20 @@ class Settings:
             return detect_plan(database, self.lexicon, self.rules)
         return detect_plan_with_model(database, self.entity_model, self.rules)
 
-    def _variant_plan(self, database: Database) -> Plan:
-        if not has_variants(database.tables):
+    def _json_columns(self, database: Database) -> JsonColumns:
+        """Those declared, found or entered by a policy's path, unless it treats them whole."""
+        ruled = self.policy.apply(Plan())
+        columns = declared_json(database) | json_in_plan(database.tables, ruled)
+        if self.json_columns:
+            columns |= find_json(database.tables)
+        return frozenset(key for key in columns if ruled.treatment(*key) == KEEP)
+
+    def _variant_plan(self, database: Database, json_at: JsonColumns) -> Plan:
+        if not has_variants(database.tables, json_at):
             return Plan()
-        classes = classify_variants(database, self.name_vote, self.rules, self.most_field_names)
+        classes = classify_variants(
+            database, self.name_vote, self.rules, self.most_field_names, json_at
+        )
         return Plan(
             (*row[:2], Treatment(row.pii_type, row.is_text or self.all_columns_as_text))
             for row in classes.collect()

@@ -61,7 +61,7 @@ def _checked_rows(database: Database, name: str, plan: Plan, anonymizer: Anonymi
     measured = table.selectExpr(
         "*", f"{content_hash(table.schema)} AS _content", f"{overlong} AS _overlong"
     )
-    treatments = {c: how for c, how in plan.for_table(name).items() if c in limits}
+    treatments = {it: plan.treatment(name, it) for c in limits for it in plan.within(name, c)}
     return anonymizer.table(measured, treatments, [database.key]).selectExpr(
         f"{literal(name)} AS table_name",
         f"{quoted(database.key)} AS id",

@@ -28,7 +28,7 @@ from understudy.operators.rewriting import (
     trace,
     traced_cells,
 )
-from understudy.plans.treatments import Treatments
+from understudy.plans.treatments import Plan, Treatments
 from understudy.sources.database import Database
 from understudy.sources.files import Files
 
@@ -113,13 +113,20 @@ class WorkTable:
     treatments: Treatments
     only_changes: bool = False
 
+    @cached_property
+    def treated_columns(self) -> list[str]:
+        """The columns that are treated, as a whole or at some path inside."""
+        names = self.database.tables[self.name].columns
+        paths = Plan((self.name, it, how) for it, how in self.treatments.items() if it not in names)
+        return [name for name in names if name in self.treatments or paths.within(self.name, name)]
+
     @cached_property
     def schema(self) -> StructType:
         """The schema of the written rows."""
         whole = self.database.tables[self.name].schema
         if not self.only_changes:
             return whole
-        return StructType([whole[name] for name in [*self._key, *self.treatments]])
+        return StructType([whole[name] for name in [*self._key, *self.treated_columns]])
 
     def write(
         self, anonymizer: Anonymizer, path: str, extras: Collection[str] = ()

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from understudy.functions import variants
 from understudy.functions.expressions import Sql, literal, named, quoted, struct
+from understudy.functions.patterns import PHONE
 from understudy.functions.values import LARGEST_NUMBERS, original_of, shortened
 from understudy.operators.frames import evaluate_once, small_frame, string_columns, union_all
 from understudy.operators.nested import CellPaths, StringPaths, VariantPaths
@@ -43,7 +44,7 @@ def melt(
     columns: Columns | None = None,
     keep: Sequence[str] = (),
     traits: Callable[[str, str], dict[str, Sql]] = lambda table, column: {},
-    numbers_at: Columns | None = None,
+    inner_numbers: bool = False,
 ) -> DataFrame:
     """The non-null cells of ``columns``, by default all string columns, in one scan per table.
 
@@ -53,7 +54,7 @@ def melt(
     Args:
         keep: columns of the tables, such as a key, to put beside each cell.
         traits: gives further constant columns for the cells of a table's column.
-        numbers_at: the paths into VARIANT columns at which whole numbers are cells too.
+        inner_numbers: whether paths into VARIANT columns give their whole numbers, not strings.
     """
     if columns is None:
         columns = all_string_columns(tables)
@@ -77,10 +78,11 @@ def melt(
 
     def variant_cells_of(table: str, held: VariantPaths, paths: Sequence[str]) -> DataFrame:
         described = (struct(column_name=literal(path), **traits(table, path)) for path in paths)
-        strings = variants.strings_at("_held", paths, (numbers_at or {}).get(table, ()))
+        strings = variants.strings_at("_held", paths, frozenset(paths if inner_numbers else ()))
         return (
             evaluate_once(tables[table], "_held", held.leaves(held.holders(paths)))
             .select(*kept, F.explode_outer(strings).alias("_string"))
+            .where(f"_string.is_number = {inner_numbers}")
             .selectExpr("*", f"get(array({', '.join(described)}), _string.number) AS _column")
             .selectExpr(f"{literal(table)} AS table_name", *kept, "_column.*", "_string.value")
         )
@@ -111,7 +113,6 @@ def planned_cells(
     """
     if columns is None:
         columns = plan.columns()
-    numbers_at = plan.columns(lambda how: how.with_numbers)
 
     def class_of(table: str, name: str) -> dict[str, Sql]:
         return {"pii_type": literal(plan.treatment(table, name).pii_type)}
@@ -121,10 +122,17 @@ def planned_cells(
             table: [name for name in names if plan.treatment(table, name).is_text == is_text]
             for table, names in columns.items()
         }
-        cells = melt(tables, chosen, keep, class_of, numbers_at)
-        return cells.selectExpr("*", f"{is_text} AS is_text")
-
-    return scan(True).unionByName(scan(False))
+        return melt(tables, chosen, keep, class_of).selectExpr("*", f"{is_text} AS is_text")
+
+    scans = [scan(True), scan(False)]
+    numbers_at = {
+        table: VariantPaths(tables[table].schema).inside(it for it in paths if it in columns[table])
+        for table, paths in plan.only(columns).columns(lambda how: how.with_numbers).items()
+    }
+    if any(numbers_at.values()):
+        numbers = melt(tables, numbers_at, keep, inner_numbers=True)
+        scans.append(numbers.selectExpr("*", f"'{PHONE}' AS pii_type", "false AS is_text"))
+    return union_all(scans)
 
 
 def distinct_values(cells: DataFrame) -> DataFrame:

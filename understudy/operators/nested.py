@@ -144,18 +144,36 @@ class CellPaths(StringPaths):
 
 
 class VariantPaths(StringPaths):
-    """The same for the VARIANT leaves of a schema. What is inside them, only the data tells."""
+    """The same for the VARIANT leaves of a schema. What is inside them, only the data tells.
 
-    _leaf_types = (VariantType,)
+    ``paths`` lists just those. But a path may also lead into a string, which is then JSON text.
+    """
+
+    _leaf_types = (VariantType, StringType)
+
+    def __init__(self, schema: StructType, prefix: str = ""):
+        super().__init__(schema, prefix)
+        self.paths = [path for path in self.kinds if not self._is_json(path)]
+
+    def leaves(self, paths: Iterable[str]) -> Sql:
+        """As for strings, with each ``value`` as a VARIANT, and whether it ``is_json`` text."""
+        found = []
+        for path in paths:
+            fields = f"CAST(_leaf.value AS variant) AS value, {self._is_json(path)} AS is_json"
+            held = f"struct(_leaf.path, _leaf.pointer, {fields})"
+            found.append(f"transform({super().leaves([path])}, _leaf -> {held})")
+        return f"concat({', '.join(found)})"
 
     def holders(self, inner_paths: Iterable[str]) -> list[str]:
         """The leaves that some of the given paths lead into."""
         inner = list(inner_paths)
-        return [own for own in self.paths if any(path.startswith(own + INSIDE) for path in inner)]
+        values = (own for own in self.kinds if not is_map_key(own))
+        return [own for own in values if any(path.startswith(own + INSIDE) for path in inner)]
 
     def inside(self, names: Iterable[str]) -> list[str]:
         """Those of some columns and paths that lead into one of the leaves."""
-        return [name for name in names if name not in self._schema.names and self.holders([name])]
+        typed = {*self._schema.names, *(leaf.path for leaf in leaves_of(self._schema))}
+        return [it for it in names if INSIDE in it and it not in typed and self.holders([it])]
 
     def replace(
         self, documents: DataFrame, paths: Collection[str], pointers: Sql, values: Sql
@@ -163,10 +181,14 @@ class VariantPaths(StringPaths):
         """Put each of the ``values`` at the pointer in the same place of ``pointers``."""
 
         def new(value: Sql, path: str, pointer: Sql) -> Sql:
-            return f"get({values}, int(array_position({pointers}, {pointer})) - 1)"
+            variant = f"get({values}, int(array_position({pointers}, {pointer})) - 1)"
+            return f"CAST({variant} AS {self.kinds[path].simpleString()})"
 
         return self._rewrite(documents, paths, new)
 
+    def _is_json(self, path: str) -> bool:
+        return isinstance(self.kinds.get(path), StringType)
+
 
 def _walk(node: Leaf) -> Iterator[Leaf]:
     path, last_key, kind, is_in_map = node

@@ -16,6 +16,7 @@ from understudy.functions.values import looks_like_phone
 from understudy.functions.variants import INSIDE
 from understudy.operators.cells import COLUMN_KEY, melt
 from understudy.operators.frames import spread, summarize, with_sql
+from understudy.operators.json_columns import JsonColumns
 from understudy.operators.nested import CellPaths
 from understudy.operators.phone_layouts import with_on_file
 from understudy.operators.sampling import lowest_digests, sample_values
@@ -30,10 +31,12 @@ from understudy.sources.workspace import Scratch
 _MOST_RULES = 10_000
 
 
-def numbers_in_tables(tables: Tables, most_field_names: int | None = None) -> DataFrame:
+def numbers_in_tables(
+    tables: Tables, most_field_names: int | None = None, json_at: JsonColumns = frozenset()
+) -> DataFrame:
     """The whole numbers of all columns, nested fields and VARIANT paths, as cells of decimal text.
 
-    The keys of maps are left out. ``most_field_names`` folds data keys inside VARIANT values.
+    The keys of maps are left out. The options are those of ``classify_variants``.
     """
     columns = {
         name: [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
@@ -45,7 +48,9 @@ def numbers_in_tables(tables: Tables, most_field_names: int | None = None) -> Da
     }
     nested = {name: CellPaths.nested_in(table.schema).numbers for name, table in tables.items()}
     typed = melt(as_text, {name: columns[name] + nested[name] for name in tables})
-    return typed.union(variant_numbers(tables, most_field_names)) if has_variants(tables) else typed
+    if not has_variants(tables, json_at):
+        return typed
+    return typed.union(variant_numbers(tables, most_field_names, json_at))
 
 
 def numbers_in_documents(lines: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def confirmed_fields(
 def with_numeric_phones(
     plan: Plan, numbers: DataFrame, phones: DataFrame, rules: DetectionRules = DEFAULT_RULES
 ) -> Plan:
-    """The plan with the confirmed fields. Treated strings that share such a path keep their class."""
+    """The plan with the confirmed fields. Treated strings at the same path keep their class."""
 
     def treatment(table: str, path: str) -> Treatment:
         of_strings = plan.treatment(table, path)

@@ -1,4 +1,7 @@
-"""Classify the strings inside a database's VARIANT columns, each path as one more column."""
+"""Classify the strings inside a database's VARIANT columns, each path as one more column.
+
+The string columns in ``json_at`` hold JSON text, and count as VARIANT columns here.
+"""
 
 from collections.abc import Callable, Collection
 
@@ -6,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from understudy.functions import variants
-from understudy.functions.expressions import Sql
 from understudy.operators.cells import COLUMN_KEY
 from understudy.operators.data_keys import KeyedObjects, find_keyed_objects
 from understudy.operators.detection import NameVote, classify_strings
 from understudy.operators.frames import evaluate_once, small_frame, spread, union_all
+from understudy.operators.json_columns import JsonColumns, json_in_plan
 from understudy.operators.nested import VariantPaths
 from understudy.plans.rules import DEFAULT_RULES, DetectionRules
 from understudy.plans.treatments import Plan
@@ -21,9 +24,9 @@ from understudy.sources.workspace import Scratch
 MOST_PATHS = 50_000
 
 
-def has_variants(tables: Tables) -> bool:
+def has_variants(tables: Tables, json_at: JsonColumns = frozenset()) -> bool:
     """Whether some table holds VARIANT values, in a column of its own or inside another."""
-    return bool(_held(tables))
+    return bool(json_at) or any(VariantPaths(table.schema).paths for table in tables.values())
 
 
 def classify_variants(
@@ -31,16 +34,16 @@ def classify_variants(
     name_vote: NameVote,
     rules: DetectionRules = DEFAULT_RULES,
     most_field_names: int | None = None,
+    json_at: JsonColumns = frozenset(),
 ) -> DataFrame:
     """``classify_strings`` for every path inside the VARIANT values of a database that has some.
 
     The result is computed at once. With ``most_field_names``, data keys are found and classified
     too; otherwise each makes a path of its own.
     """
-    tables = database.tables
-    keyed = _find_keyed(tables, most_field_names)
+    keyed = _find_keyed(_held(database.tables, json_at), most_field_names)
     with Scratch(database.spark) as scratch:
-        strings = scratch.stage(variant_cells(tables, keyed))
+        strings = scratch.stage(variant_cells(database.tables, keyed, json_at))
         classes = classify_strings(strings, name_vote, rules, database.declared is None)
         return small_frame(database.spark, few_paths(classes), classes.schema.toDDL())
 
@@ -48,29 +51,36 @@ def classify_variants(
 def all_variant_paths(tables: Tables, plan: Plan) -> dict[str, list[str]]:
     """The paths that hold strings, treated or not, with data keys folded as in the plan."""
     found: dict[str, list[str]] = {name: [] for name in tables}
-    if has_variants(tables):
-        for table, path in few_paths(variant_cells(tables, _keyed(plan))[COLUMN_KEY].distinct()):
+    if has_variants(tables, json_at := json_in_plan(tables, plan)):
+        paths = variant_cells(tables, _keyed(plan), json_at)[COLUMN_KEY].distinct()
+        for table, path in few_paths(paths):
             found[table].append(path)
     return found
 
 
-def left_in_variants(tables: Tables, plan: Plan) -> list[dict]:
+def left_in_variants(tables: Tables, plan: Plan, json_at: JsonColumns = frozenset()) -> list[dict]:
     """The VARIANT columns in which a run leaves keys, numbers or bytes that may be personal."""
     replaced = {(table, path) for table, path, how in plan if how.with_numbers}
-    counts = _read(tables, variants.left_in_clear, _keyed(plan), replaced)
+    counts = _read(_held(tables, json_at), variants.left_in_clear, _keyed(plan), replaced)
     names = counts.columns[2:]
     totals = counts.groupBy("table_name", "path").sum(*names).toDF("table", "column", *names)
     return [row.asDict() for row in sorted(totals.collect()) if any(row[2:])]
 
 
-def variant_cells(tables: Tables, keyed: KeyedObjects = frozenset()) -> DataFrame:
+def variant_cells(
+    tables: Tables, keyed: KeyedObjects = frozenset(), json_at: JsonColumns = frozenset()
+) -> DataFrame:
     """One cell per string and data key inside a VARIANT, with its ``last_key`` and ``is_key``."""
-    return _read(tables, variants.all_strings, keyed).withColumnRenamed("path", "column_name")
+    strings = _read(_held(tables, json_at), variants.all_strings, keyed)
+    return strings.withColumnRenamed("path", "column_name")
 
 
-def variant_numbers(tables: Tables, most_field_names: int | None = None) -> DataFrame:
+def variant_numbers(
+    tables: Tables, most_field_names: int | None = None, json_at: JsonColumns = frozenset()
+) -> DataFrame:
     """One cell per whole number inside a VARIANT, with data keys folded as for its strings."""
-    numbers = _read(tables, variants.all_numbers, _find_keyed(tables, most_field_names))
+    held = _held(tables, json_at)
+    numbers = _read(held, variants.all_numbers, _find_keyed(held, most_field_names))
     return numbers.withColumnRenamed("path", "column_name")
 
 
@@ -85,8 +95,8 @@ def few_paths(per_path: DataFrame) -> list:
     return rows
 
 
-def _find_keyed(tables: Tables, most_field_names: int | None) -> KeyedObjects:
-    return find_keyed_objects(lambda it: _read(tables, variants.field_names, it), most_field_names)
+def _find_keyed(held: Tables, most_field_names: int | None) -> KeyedObjects:
+    return find_keyed_objects(lambda it: _read(held, variants.field_names, it), most_field_names)
 
 
 def _keyed(plan: Plan) -> KeyedObjects:
@@ -94,19 +104,24 @@ def _keyed(plan: Plan) -> KeyedObjects:
     return frozenset((t, path) for t, paths in treated for path in variants.keyed_objects(paths))
 
 
-def _held(tables: Tables) -> dict[str, Sql]:
-    reached = {name: VariantPaths(table.schema) for name, table in tables.items()}
-    return {name: own.leaves(own.paths) for name, own in reached.items() if own.paths}
+def _held(tables: Tables, json_at: JsonColumns) -> Tables:
+    """The tables that have VARIANT values, with each row's listed in ``held``."""
+    found = {}
+    for name, table in tables.items():
+        reached = VariantPaths(table.schema)
+        if paths := reached.paths + sorted(path for owner, path in json_at if owner == name):
+            found[name] = evaluate_once(spread(table), "held", reached.leaves(paths))
+    return found
 
 
 def _read(
-    tables: Tables, read: Callable[..., Column], *paths: Collection[tuple[str, str]]
+    held: Tables, read: Callable[..., Column], *paths: Collection[tuple[str, str]]
 ) -> DataFrame:
     """What a reader of ``functions.variants`` finds in each table, given its share of ``paths``."""
-    return union_all(
-        evaluate_once(spread(tables[name]), "held", held).select(
-            F.lit(name).alias("table_name"),
-            F.inline_outer(read("held", *({p for table, p in it if table == name} for it in paths))),
-        )
-        for name, held in _held(tables).items()
-    ).where("path IS NOT NULL")
+
+    def found_in(name: str) -> DataFrame:
+        own = ({path for table, path in listed if table == name} for listed in paths)
+        found = F.inline_outer(read("held", *own))
+        return held[name].select(F.lit(name).alias("table_name"), found)
+
+    return union_all(map(found_in, held)).where("path IS NOT NULL")

@@ -11,8 +11,8 @@ A policy is a YAML file::
             type: keep
 
 ``tables`` may also stand under a single key that names the store. Other keys of a rule are ignored.
-A name may be a nested path, such as ``team[].phones[]``, or one inside a VARIANT column, such as
-``doc:customer.email``. ``phone`` also fits whole numbers, at any depth. A column that is listed
+A name may be a nested path, such as ``team[].phones[]``, or one inside a VARIANT or JSON text, such
+as ``doc:customer.email``. ``phone`` also fits whole numbers, at any depth. A column that is listed
 both with a class and as ``free_text`` gets both passes. With ``ignore_case: true`` beside
 ``tables``, names on file are found in prose whatever their case.
 """
@@ -93,7 +93,11 @@ class Policy:
             if table not in tables:
                 raise PolicyError(f"unknown table {table!r}")
             schema = tables[table].schema
-            if column in StringPaths(schema).paths or VariantPaths(schema).inside([column]):
+            held = VariantPaths(schema)
+            holders = held.holders(held.inside([column]))
+            if any(self.rules.get((table, holder), KEEP) != KEEP for holder in holders):
+                raise PolicyError(f"{table}.{column} lies in a column that is treated as a whole")
+            if holders or column in StringPaths(schema).paths:
                 continue
             is_number = column in CellPaths(schema).numbers
             if column not in schema.names and not is_number:

@@ -22,6 +22,7 @@ from understudy.operators.cells import (
 )
 from understudy.operators.frames import lookup_join, small_frame, summarize
 from understudy.plans.policy import Policy
+from understudy.plans.treatments import KEEP
 from understudy.queries.helpdesk import KEY, PEOPLE_ON_FILE, HelpDesk
 
 _CHANGED_CELL = [*COLUMN_KEY, "id", "n_spans", "masked", "new_value"]
@@ -146,6 +147,23 @@ def anonymize_both_stores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def anonymize_json_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """A run that also covers the raw export as an ordinary table, and finds the JSON in it.
+
+    Returns each treated string of the export, by its pointer in the row. An unreadable body is one
+    such string, and is scrubbed rather than set aside.
+    """
+    data, export = HelpDesk(spark, folder), "collection_dump"
+    tables = data.database_tables | data.tables([export])
+    source = replace(data.database, tables=tables, own_keys={export: ("line_id",)})
+    # The keyword in that column's name would make people of the collections.
+    policy = Policy({(export, "collection_name"): KEEP})
+    settings = replace(data.settings, json_columns=True, policy=policy)
+    run = database.anonymize_database(source, data.output("database"), settings, keep_review=True)
+    strings = run.review().where(f"table_name = '{export}'")
+    return strings.selectExpr("line_id", "column_name AS path", "pointer", "masked", "new_value")
+
+
 def pseudonymize_numeric_phones(spark: SparkSession, folder: str) -> DataFrame:
     """Legacy records and documents under ``numeric_phones_policy.yaml``, numbers staying numbers.
 
