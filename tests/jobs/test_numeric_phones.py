@@ -13,6 +13,7 @@ from understudy.jobs.audit import audit_run
 from understudy.jobs.database import anonymize_database
 from understudy.jobs.document_store import anonymize_document_store
 from understudy.jobs.report import report_replacements
+from understudy.jobs.settings import Passes
 from understudy.operators.documents import LINES_SCHEMA
 from understudy.plans.policy import Policy, PolicyError
 from understudy.plans.treatments import AS_NAME, AS_PHONE, KEEP, Plan, Treatment
@@ -123,6 +124,15 @@ def test_tables_without_numbers_or_rows_need_nothing(spark, searching):
     assert searching.plan(Database({"t": frame(spark, "label string")})) == Plan()
 
 
+def test_the_second_pass_alone_leaves_numbers_and_says_so(spark, settings, tmp_path):
+    body = f'{{"x":{PHONES[0]}}}'
+    chosen = replace(settings, passes=Passes.FREE_TEXT, policy=Policy({("c", "x"): AS_PHONE}))
+    lines = frame(spark, LINES_SCHEMA, (1, "c", body))
+    run = anonymize_document_store(lines, f"{tmp_path}/out", chosen)
+    assert spark.read.text(run.target).first().value == body
+    assert run.left_in_clear().first().numbers_like_phones == 1
+
+
 def test_json_documents_are_searched_alike(spark, searching, new, tmp_path):
     def document(number, kept):
         wrapped, by_day = {"$numberLong": str(number)}, {f"day {n}": number for n in range(9)}

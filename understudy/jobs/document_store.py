@@ -148,7 +148,8 @@ def parse_under(
     """``documents.parse_lines`` as the settings ask for it; a policy overrules ``found_phones``."""
     phones = {path for path, how in settings.policy.rules.items() if how.pii_type == PHONE}
     phones |= found_phones - settings.policy.rules.keys()
-    return documents.parse_lines(lines, phones, settings.extended_json, keyed)
+    numbers_at = () if settings.passes is Passes.FREE_TEXT else phones
+    return documents.parse_lines(lines, numbers_at, settings.extended_json, keyed)
 
 
 def field_classes(parsed: DataFrame, settings: Settings) -> DataFrame:
