@@ -4,12 +4,14 @@ from functools import partial
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support.awkward_rows import PROSE
 from tests.support.samples import LEXICON, assert_same_rows, frame
 from tests.test_learning import EXAMPLES, NAMES, marked
 from understudy.learning import entity_tagger
+from understudy.learning import tokens as tokenizing
 from understudy.learning.annotations import entity_accuracy, marked_entities
 from understudy.learning.chains import Chains
 from understudy.learning.descent import minimize
@@ -82,6 +84,40 @@ def test_spans_are_disjoint_and_do_not_depend_on_other_texts(tagger):
         assert all(one[1] <= other[0] for one, other in zip(found, found[1:]))
 
 
+def test_a_recognizer_examines_each_word_once_over_all_its_batches(tagger, monkeypatch):
+    examined, traits = [], tokenizing._traits
+    monkeypatch.setattr(tokenizing, "_traits", lambda *it: examined.append(it[0]) or traits(*it))
+    recognizer = tagger.recognizer
+    for _ in range(3):
+        assert recognizer(["ask Zed Quill today."]) == [[(4, 13, "PER")]]
+    assert examined == ["ask ", "Zed ", "Quill ", "today", "."]
+    assert recognizer([]) == []
+
+
+def test_a_full_vocabulary_starts_anew(monkeypatch):
+    texts = ["one two three four five one two"]
+    expected = np.stack(list(tokenizing.Tokens(texts).features()))
+    monkeypatch.setattr(tokenizing, "_MOST_PIECES", 3)
+    vocabulary = tokenizing.Vocabulary()
+    assert (np.stack(list(tokenizing.Tokens(texts, vocabulary).features())) == expected).all()
+    assert len(vocabulary) <= 3
+
+
+def test_a_task_lays_out_the_weights_once_however_many_examples_it_has(monkeypatch):
+    person = {"start_pos": 4, "end_pos": 7, "label": "PER"}
+    examples = pa.record_batch({"body": ["ask Zed today."] * 1200, "marked": [[person]] * 1200})
+    laid_out, lay_out = [], entity_tagger._transitions
+    monkeypatch.setattr(entity_tagger, "_transitions", lambda it: laid_out.append(1) or lay_out(it))
+
+    def gradient(some):
+        tokens = entity_tagger._tagged_tokens({}, [some])
+        (sums,) = entity_tagger._partial_sums(np.arange(9990), np.zeros((10_000, N_TAGS)), tokens)
+        return np.column_stack(sums.columns[1:])
+
+    assert (gradient(examples) == 1200 * gradient(examples[:1])).all()
+    assert len(laid_out) == 2
+
+
 def test_a_model_is_the_same_after_shuffling_and_saving(spark, tagger, tmp_path):
     shuffled = frame(spark, EXAMPLES, *reversed(ROWS)).repartition(3)
     EntityTagger.train(shuffled, LEXICON).save(spark, f"{tmp_path}/model.json")

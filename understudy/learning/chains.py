@@ -5,6 +5,7 @@ row of ``transitions`` is for a sequence's first token, which has no tag before
 """
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,27 +15,37 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Chains:
-    """Sequences that follow each other in one array of tokens. All advance a token at a time."""
+    """Sequences that follow each other in one array of tokens. All advance a token at a time.
+
+    Inside, arrays have a row per tag, and the tokens stand step by step with the longest sequence
+    first. So the tokens of a step, and those before them, are slices and need not be gathered.
+    """
 
     def __init__(self, is_first: np.ndarray):
         starts = np.flatnonzero(is_first)
         lengths = np.diff(starts, append=len(is_first))
-        self._firsts = starts[np.argsort(-lengths, kind="stable")]
-        n_longer = len(starts) - np.cumsum(np.bincount(lengths))
-        self._later_steps = [self._firsts[:n] + step for step, n in enumerate(n_longer[:-1])][1:]
+        firsts = starts[np.argsort(-lengths, kind="stable")]
+        widths = (len(starts) - np.cumsum(np.bincount(lengths)))[:-1]
+        offsets, steps = np.cumsum(widths) - widths, np.repeat(np.arange(len(widths)), widths)
+        self._tokens = firsts[np.arange(len(steps)) - offsets[steps]] + steps
+        self._places = np.empty_like(self._tokens)
+        self._places[self._tokens] = np.arange(len(steps))
+        self._firsts = slice(len(starts))
+        later = zip(pairwise(offsets.tolist()), widths[1:].tolist(), strict=True)
+        self._later_steps = [
+            (slice(before, before + n), slice(own, own + n)) for (before, own), n in later
+        ]
 
     def best_tags(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
         """The tags of each sequence's highest-scoring tagging (Viterbi, 1967)."""
-        best, came_from = scores.copy(), np.zeros(scores.shape, np.int8)
-        best[self._firsts] += transitions[-1]
-        for tokens in self._later_steps:
-            continued = best[tokens - 1, :, None] + transitions[:-1]
-            came_from[tokens] = continued.argmax(axis=1)
-            best[tokens] += continued.max(axis=1)
-        tags = best.argmax(axis=1)
-        for tokens in reversed(self._later_steps):
-            tags[tokens - 1] = came_from[tokens, tags[tokens]]
-        return tags
+        best, moves = self._by_step(scores), transitions[:-1]
+        best[:, self._firsts] += transitions[-1, :, None]
+        for before, own in self._later_steps:
+            best[:, own] += (best[:, None, before] + moves[:, :, None]).max(axis=0)
+        tags = best.argmax(axis=0)
+        for before, own in reversed(self._later_steps):
+            tags[before] = (best[:, before] + moves.take(tags[own], axis=1)).argmax(axis=0)
+        return tags[self._places]
 
     def pair_chances(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
         """Per token, the chance of each tag before with each own tag, by forward and backward sums.
@@ -42,20 +53,29 @@ class Chains:
         A tagging's chance goes with the exponential of its score. Also returns each token's share
         of the logarithm of what the chances of its sequence are divided by.
         """
-        highest = scores.max(axis=1, keepdims=True)
-        weights, moves = np.exp(scores - highest), np.exp(transitions)
-        pairs, totals = np.zeros((len(scores), *moves.shape)), np.ones(len(scores))
-
-        pairs[self._firsts, -1] = moves[-1] * weights[self._firsts]
-        for step, tokens in enumerate([self._firsts, *self._later_steps]):
-            if step:
-                before = pairs[tokens - 1].sum(axis=1)
-                pairs[tokens, :-1] = before[:, :, None] * moves[:-1] * weights[tokens, None]
-            totals[tokens] = pairs[tokens].sum(axis=(1, 2))
-            pairs[tokens] /= totals[tokens, None, None]
-
-        # So far a token knows only those before it. The next tells the true chance of its tags.
-        for tokens in reversed(self._later_steps):
-            known, so_far = pairs[tokens, :-1].sum(axis=2), pairs[tokens - 1].sum(axis=1)
-            pairs[tokens - 1] *= (known / np.maximum(so_far, np.finfo(float).tiny))[:, None]
-        return pairs, np.log(totals) + highest[:, 0]
+        scores = self._by_step(scores)
+        highest = scores.max(axis=0)
+        weights, moves = np.exp(scores - highest), np.exp(transitions)[:, :, None]
+
+        # Unlike NumPy's, the built-in sum adds in one order however many sequences there are.
+        so_far = moves[-1] * weights
+        totals = sum(so_far)
+        so_far[:, self._firsts] /= totals[self._firsts]
+        earlier = np.zeros((len(moves), len(totals)))
+        earlier[-1, self._firsts] = 1
+        for before, own in self._later_steps:
+            earlier[:-1, own] = so_far[:, before]
+            reached = sum(so_far[:, None, before] * moves[:-1]) * weights[:, own]
+            totals[own] = sum(reached)
+            so_far[:, own] = reached / totals[own]
+
+        ahead, backward = weights / totals, moves[:-1].swapaxes(0, 1)
+        for before, own in reversed(self._later_steps):
+            ahead[:, before] *= sum(ahead[:, None, own] * backward)
+
+        pairs = earlier.take(self._places, axis=1)[:, None] * moves
+        pairs *= ahead.take(self._places, axis=1)
+        return pairs.transpose(2, 0, 1), (np.log(totals) + highest)[self._places]
+
+    def _by_step(self, scores: np.ndarray) -> np.ndarray:
+        return scores.take(self._tokens, axis=0).T.copy()

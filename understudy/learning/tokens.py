@@ -4,6 +4,7 @@ Training and tagging both go through here, inside Spark's tasks, so they cannot
 """
 
 import re
+import struct
 import sys
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby
@@ -11,7 +12,6 @@ from unicodedata import combining, normalize
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
 from pyspark import cloudpickle
 
 # Ship this module with the tasks, so that executors need not have the package.
@@ -36,6 +36,23 @@ FEATURES = (
     [("shape", 0), ("shape", 1), ("word", 2)],
 )
 _ODD_MULTIPLIER = np.uint32(2654435761)
+_MOST_PIECES = 200_000
+
+
+class Vocabulary(dict):
+    """The packed traits of each piece, worked out when it is first seen. Once full, it starts anew.
+
+    ``listed``, from ``listed_words``, gives the trait of that name; by default it is 0.
+    """
+
+    def __init__(self, listed: Mapping[str, int] | None = None):
+        self._listed = listed
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= _MOST_PIECES:
+            self.clear()
+        self[piece] = packed = struct.pack("8I", *_traits(piece, self._listed))
+        return packed
 
 
 class Tokens:
@@ -48,25 +65,28 @@ class Tokens:
         is_first: whether it is the first of its text.
     """
 
-    def __init__(self, texts: Sequence[str | None], listed: Mapping[str, int] | None = None):
-        """``listed``, from ``listed_words``, gives the trait of that name; by default it is 0."""
+    def __init__(self, texts: Sequence[str | None], vocabulary: Vocabulary | None = None):
+        """Batches that share a ``vocabulary`` examine each word only once between them."""
+        known = Vocabulary() if vocabulary is None else vocabulary
         per_text = [_TOKEN_AND_GAP.findall(text or "") for text in texts]
-        pieces = pa.array(list(chain.from_iterable(per_text)), pa.string()).dictionary_encode()
-        distinct = np.int64([_traits(piece, listed) for piece in pieces.dictionary.to_pylist()])
-        *traits, is_word, length, with_gap = distinct.reshape(-1, 8)[pieces.indices.to_numpy()].T
-        self._traits = dict(zip(_TRAITS, np.uint32(traits), strict=True))
+        packed = b"".join(map(known.__getitem__, chain.from_iterable(per_text)))
+        numbers = np.frombuffer(packed, np.uint32).reshape(-1, 8).T.copy()
+        self._traits = dict(zip(_TRAITS, numbers[: len(_TRAITS)], strict=True))
+        is_word, length, with_gap = numbers[len(_TRAITS) :].astype(np.int64)
         self.is_word = is_word > 0
-        self.text_no = np.repeat(np.arange(len(texts)), [len(found) for found in per_text])
-        self.is_first = np.diff(self.text_no, prepend=-1) > 0
+        counts = np.int64([len(found) for found in per_text])
+        self.text_no = np.repeat(np.arange(len(texts)), counts)
+        self._n_after = np.cumsum(counts)[self.text_no] - np.arange(len(length)) - 1
+        self._n_before = counts[self.text_no] - self._n_after - 1
+        self.is_first = self._n_before == 0
         text_starts = np.cumsum([0, *(len(text or "") for text in texts)])
         self.start = np.cumsum(with_gap) - with_gap - text_starts[self.text_no]
         self.end = self.start + length
 
     def beside(self, values: np.ndarray, distance: int) -> np.ndarray:
         """For each token, the value of the one ``distance`` after it; zero beyond its text."""
-        wanted = np.arange(len(values)) + distance
-        nearest = wanted.clip(0, len(values) - 1)
-        return values[nearest] * ((nearest == wanted) & (self.text_no[nearest] == self.text_no))
+        room = self._n_after if distance > 0 else self._n_before
+        return np.roll(values, -distance) * (room >= abs(distance))
 
     def features(self, wanted: Sequence[list] = FEATURES) -> Iterator[np.ndarray]:
         """Each feature in turn, as a 32-bit hash per token."""
