@@ -53,6 +53,26 @@ def test_large_keys_are_found_without_testing_most_sets(spark, monkeypatch):
     assert max(len(key.columns) for key in found) >= 6 and len(tested) < 2**9 // 3
 
 
+def test_a_row_that_is_alone_with_a_value_is_left_out_of_its_sets(spark, monkeypatch):
+    rows = [(n, n, n % 2) for n in range(500)] + [(0, 1, 0), (None, None, 0), (None, None, 1)]
+    taking_part, refute = set(), keys._refutations
+
+    def watched(digests, *others):
+        taking_part.add(tuple(digests.selectExpr("count(cell_0)", "count(cell_1)").first()))
+        return refute(digests, *others)
+
+    monkeypatch.setattr(keys, "_refutations", watched)
+    found = minimal_keys(frame(spark, "a int, b int, c int", *rows, rows[7]))
+    assert_same_rows(found, brute_force("abc", [*rows, rows[7]]))
+    assert taking_part == {(4, 4)}
+
+
+def test_lone_values_are_told_apart_in_a_wide_table(spark):
+    rows = [[n if column in (3, 63, 69) else 0 for column in range(70)] for n in range(3)]
+    table = frame(spark, ", ".join(f"c{column} int" for column in range(70)), *rows)
+    assert [key.columns for key in minimal_keys(table)] == [("c3",), ("c63",), ("c69",)]
+
+
 def test_values_of_any_type_compare_exactly(spark):
     table = spark.sql("""
         SELECT * FROM VALUES
