@@ -46,6 +46,17 @@ def test_phrase_search_finds_every_occurrence_of_any_length(spark):
     assert_same_rows(index.search(texts(spark, values)).select("id", "phrase"), expected)
 
 
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_runs_that_only_begin_like_a_phrase_are_not_shuffled(spark, tmp_path, is_stored):
+    phrases = ["The" + " end" * n for n in range(1, 9)]
+    index = PhraseIndex(frame(spark, "phrase string", *zip(phrases)), f"[{WORD}]", ignore_case=True)
+    if is_stored:
+        index = index.stored_in(str(tmp_path))
+    searched = texts(spark, ["".join(f"the {n} " for n in range(500)) + "THE END"])
+    assert index._runs(searched).count() == 1
+    assert_same_rows(index.search(searched).select("phrase", "written"), [("The end", "THE END")])
+
+
 def test_a_hot_name_and_a_hot_row_are_split_among_tasks(as_if_large):
     copies = as_if_large.range(200_000).selectExpr("IF(id % 3 = 0, 'ask Eva', NULL) AS text")
     finder = SpanFinder(names_on_file(cells(as_if_large, ["Eva"])))
