@@ -44,6 +44,20 @@ def test_a_very_long_name_adds_no_scan_of_the_texts(spark, tmp_path):
     assert [part.original for part in found.first().segments] == ["to ", long_name, ", eva"]
 
 
+def test_a_table_is_shuffled_only_once_to_get_its_known_names(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "texts")
+    rows = spark.range(12_000 * cores, numPartitions=cores)
+    rows.selectExpr("id", "concat(sha2(string(id), 512), ' Eva') AS text").write.parquet(path)
+    finder = SpanFinder(names_on_file(cells(spark, ["Eva"])))
+    prepared = finder.prepare(spark.read.parquet(path), "text", ["id"])
+    assert "RoundRobin" not in final_plan(prepared.selectExpr("count(_known_names)"))
+    placed = prepared.selectExpr("*", "spark_partition_id() AS task")
+    n_rows, n_tasks = placed.selectExpr(
+        "count_if(endswith(text, _known_names[0]))", "count(DISTINCT task)"
+    ).first()
+    assert n_rows == 12_000 * cores and n_tasks >= min(cores, 8) - 1
+
+
 def test_a_scan_of_cells_pushes_its_filter_down(spark, folder):
     plan = final_plan(discovery.keyed_scan(spark, folder))
     assert "PushedFilters: [IsNotNull(description)]" in plan
