@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 
 from understudy.concurrency import together
-from understudy.jobs.database import anonymize_database
+from understudy.jobs.database import anonymize_database, state_folder
 from understudy.jobs.document_store import anonymize_document_store
 from understudy.jobs.settings import Settings
 from understudy.operators.audits import AuditError
 from understudy.operators.reports import ORIGINAL_KEY
+from understudy.sources.files import OwnFolder
+from understudy.sources.workspace import store
 from understudy.sources.database import Database
 
 
@@ -20,19 +22,25 @@ def anonymize_both_stores(
 ) -> DataFrame:
     """Run both jobs under one secret and return ``shared_originals`` of what they wrote.
 
-    Each store keeps its own classes and known names. The mappings stay in the state folders beside
-    the targets, and must be guarded like the source.
+    Each store keeps its own classes and known names. The mappings and the result stay in the state
+    folders beside the targets, and must be guarded like the source.
     """
     tables, documents = together(
         database.spark,
         lambda: anonymize_database(database, table_target, settings, keep_mapping=True),
         lambda: anonymize_document_store(lines, document_target, settings, keep_mapping=True),
     )
-    return shared_originals(tables.mapping(), documents.mapping())
+    folder = OwnFolder(database.spark, state_folder(table_target), "shared")
+    return shared_originals(tables.mapping(), documents.mapping(), f"{folder.path}/originals")
 
 
-def shared_originals(in_tables: DataFrame, in_documents: DataFrame) -> DataFrame:
-    """The originals replaced in both stores; raises if the stores disagree on a pseudonym."""
+def shared_originals(
+    in_tables: DataFrame, in_documents: DataFrame, path: str | None = None
+) -> DataFrame:
+    """The originals replaced in both stores; raises if the stores disagree on a pseudonym.
+
+    With a ``path`` they are stored there first, so that the mappings are read and joined only once.
+    """
 
     def side(mapping: DataFrame, store: str) -> DataFrame:
         return mapping.selectExpr(
@@ -47,6 +55,8 @@ def shared_originals(in_tables: DataFrame, in_documents: DataFrame) -> DataFrame
             *("table_occurrences", "document_occurrences", "table_pseudonym", "document_pseudonym"),
         )
     )
+    if path:
+        shared = store(shared, path)
     disagreements = shared.where("table_pseudonym != document_pseudonym").count()
     if disagreements:
         raise AuditError(f"the stores disagree on the pseudonyms of {disagreements} originals")
