@@ -6,6 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.samples import cells, final_plan, texts
+from understudy.functions.expressions import strings
+from understudy.functions.segments import _any_of
 from understudy.operators.frames import spread
 from understudy.operators.prose import SpanFinder, names_on_file, scrub
 from understudy.queries import discovery, prose
@@ -58,6 +60,15 @@ def test_a_table_is_shuffled_only_once_to_get_its_known_names(spark, tmp_path):
     assert n_rows == 12_000 * cores and n_tasks >= min(cores, 8) - 1
 
 
+@pytest.mark.parametrize(("n_names", "is_grouped"), [(3, False), (30, True)])
+def test_only_many_names_of_a_text_are_grouped_by_their_beginnings(spark, n_names, is_grouped):
+    names = ["Eva" + " a" * n for n in reversed(range(n_names))]
+    assert ("(?=" in spark.sql(f"SELECT {_any_of(strings(names))}").first()[0]) == is_grouped
+    finder = SpanFinder(names_on_file(cells(spark, names)))
+    found = finder.find(texts(spark, [", ".join(names)]), "text").first().segments
+    assert [part.original for part in found if part.pii_type] == names
+
+
 def test_a_scan_of_cells_pushes_its_filter_down(spark, folder):
     plan = final_plan(discovery.keyed_scan(spark, folder))
     assert "PushedFilters: [IsNotNull(description)]" in plan
