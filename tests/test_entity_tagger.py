@@ -143,3 +143,25 @@ def test_an_entity_is_correct_only_with_both_offsets_and_its_label(spark):
             ("*", 3, 2, 1, 0.5, 1 / 3, 0.4),
         ],
     )
+
+
+def test_a_few_long_examples_do_not_slow_every_share_of_a_pass():
+    bodies = (["ask Zed today."] * 499 + ["and so on " * 50]) * 6
+    examples = pa.record_batch({"body": bodies, "marked": [[]] * len(bodies)})
+    shares = list(entity_tagger._unpacked(entity_tagger._tagged_tokens({}, [examples])))
+    lengths = [np.diff(np.flatnonzero(first), append=len(first)) for *_, first in shares]
+    assert sorted(np.concatenate(lengths)) == [4] * 2994 + [150] * 6
+    assert sum(map(max, lengths)) < 400
+
+
+@pytest.mark.parametrize("most_tokens", [60, 10**6])
+def test_the_sums_per_slot_are_exact(monkeypatch, most_tokens):
+    monkeypatch.setattr(entity_tagger, "_MOST_TOKENS_IN_FLOATS", most_tokens)
+    chance, kept = np.random.default_rng(0), np.array([1, 4, 6])
+    sums, expected = entity_tagger._SlotSums(kept), np.zeros((7, N_TAGS), np.int64)
+    for _ in range(3):
+        features = chance.integers(7, size=(5, 50))
+        errors = chance.integers(-(2**20), 2**20, (N_TAGS, 50))
+        sums.add(features, errors.astype(float))
+        np.add.at(expected, features, errors.T)
+    assert (sums.totals() == expected[kept]).all()

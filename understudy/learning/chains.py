@@ -65,13 +65,13 @@ class Chains:
         earlier[-1, self._firsts] = 1
         for before, own in self._later_steps:
             earlier[:-1, own] = so_far[:, before]
-            reached = sum(so_far[:, None, before] * moves[:-1]) * weights[:, own]
+            reached = _moved(so_far[:, before], moves[:-1]) * weights[:, own]
             totals[own] = sum(reached)
             so_far[:, own] = reached / totals[own]
 
         ahead, backward = weights / totals, moves[:-1].swapaxes(0, 1)
         for before, own in reversed(self._later_steps):
-            ahead[:, before] *= sum(ahead[:, None, own] * backward)
+            ahead[:, before] *= _moved(ahead[:, own], backward)
 
         pairs = earlier.take(self._places, axis=1)[:, None] * moves
         pairs *= ahead.take(self._places, axis=1)
@@ -79,3 +79,8 @@ class Chains:
 
     def _by_step(self, scores: np.ndarray) -> np.ndarray:
         return scores.take(self._tokens, axis=0).T.copy()
+
+
+def _moved(chances: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """A matrix product that adds in one order, as NumPy does along the outermost axis."""
+    return np.multiply(chances[:, None], moves, order="C").sum(axis=0)
