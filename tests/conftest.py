@@ -71,3 +71,15 @@ def settings():
 @pytest.fixture(scope="session")
 def pseudonyms(settings):
     return settings.pseudonyms
+
+
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Watches a function, which still runs; gives the list of the arguments of its calls."""
+
+    def watch(owner, name):
+        calls, function = [], getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given: calls.append(given) or function(*given))
+        return calls
+
+    return watch
