@@ -18,6 +18,9 @@ def add_new_rows(
     Each row gets the ``run_no`` that added it. The target itself is the record of progress, so late
     rows with low keys are found, and a stopped run can be repeated without doubling anything. Only
     key columns are compared; whole rows are touched for the new keys alone.
+
+    New rows tend to lie together in a few files, and ``rewrite`` may read them more than once. So
+    they are picked once, and stored in even shares for all tasks.
     """
     run_no = len(target.labels()) + 1
     counts = Observation()
@@ -26,6 +29,7 @@ def add_new_rows(
             missing = source.select(column(key)).join(target.read(), [key], "left_anti")
             new_rows = source.join(scratch.stage(missing), [key], "left_semi")
             source = new_rows.select(*map(column, source.columns))
+        source = scratch.stage(source.repartition(column(key)))
         added = rewrite(source).withColumn("run_no", F.lit(run_no))
         target.add(f"run-{run_no}", added.observe(counts, F.count("*").alias("rows")))
     return counts.get["rows"]
