@@ -35,6 +35,20 @@ def test_a_merge_touches_only_its_cells_and_keeps_a_backup(spark, table):
     assert_same_rows(table.read(1), ROWS)
 
 
+def test_a_merge_counts_changes_while_it_writes_a_compact_version(spark, table, calls_of):
+    counts, tests = (calls_of(type(table.read()), action) for action in ("count", "isEmpty"))
+    assert merge_changes(table, frame(spark, CHANGES, (1, "a"), (2, None), (3, "c")), "id") == 2
+    assert not any("note" in rows.columns for (rows,) in counts + tests)
+    assert all(path.endswith(".zstd.parquet") for path in table.read().inputFiles())
+
+
+def test_a_change_that_hashes_like_the_stored_row_is_merged(spark, tmp_path):
+    stored, schema = Versions(spark, str(tmp_path)), "id int, one string, other string"
+    stored.add(frame(spark, schema, (1, "a", None)))
+    assert merge_changes(stored, frame(spark, schema, (1, None, "a")), "id") == 1
+    assert_same_rows(stored.read(), [(1, None, "a")])
+
+
 def test_every_merge_is_a_version_that_other_readers_see(spark, table):
     reader = Versions(spark, table.path)
     for key, note in [(1, "x"), (1, "y"), (2, "z"), (1, "x")]:

@@ -1,8 +1,9 @@
 """Merge changed cells into a stored table by key, all or nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from understudy.functions.expressions import named, quoted
+from understudy.functions.expressions import Sql, named, quoted
 from understudy.operators.frames import summarize
 from understudy.sources.batches import Versions
 from understudy.sources.workspace import Scratch
@@ -30,10 +31,20 @@ def merge_changes(table: Versions, changes: DataFrame, key: str) -> int:
         staged = scratch.stage(changes)
         _require_known_keys_once(staged, stored, key)
         new = staged.selectExpr(quoted(key), f"{values} AS _new")
-        if n_differing := stored.join(new, [key]).where(f"_new != {values}").count():
-            columns = named({name: merged.get(name, quoted(name)) for name in stored.columns})
-            table.add(stored.join(new, [key], "left").selectExpr(*columns))
-    return n_differing
+        joined, differs = stored.join(new, [key], "left"), f"_new != {values}"
+        if _hash_alike(staged, stored, key, values) and joined.where(differs).isEmpty():
+            return 0
+        columns = named({name: merged.get(name, quoted(name)) for name in stored.columns})
+        counts = Observation()
+        table.add(joined.observe(counts, F.expr(f"count_if({differs}) AS n")).selectExpr(*columns))
+    return counts.get["n"]
+
+
+def _hash_alike(changes: DataFrame, stored: DataFrame, key: str, values: Sql) -> bool:
+    """Whether the changes may all be stored already. It tells without shuffling any value."""
+    hashed = quoted(key), f"xxhash64({values}) AS _new"
+    new, old = changes.selectExpr(*hashed), stored.selectExpr(*hashed)
+    return new.join(old, [key, "_new"], "left_anti").isEmpty()
 
 
 def _require_known_keys_once(changes: DataFrame, stored: DataFrame, key: str) -> None:
