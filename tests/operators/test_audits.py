@@ -7,10 +7,12 @@ from tests.support.samples import assert_same_rows, frame
 from understudy.jobs.both_stores import shared_originals
 from understudy.operators import audits, profiles, reports
 from understudy.operators.cells import planned_cells
+from understudy.operators.phrases import PhraseIndex
 from understudy.operators.prose import SpanFinder
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_NAME, Plan
 from understudy.sources.database import Database
+from understudy.sources.workspace import Scratch
 
 PEOPLE = "id int, who string, age int"
 PLAN = Plan.of({"t": {"who": AS_NAME}})
@@ -79,3 +81,18 @@ def test_overlap_is_found_among_more_columns_than_a_word_has_bits(spark):
     columns = [f"concat('value {number % 129} ', id) AS c{number}" for number in range(130)]
     overlap = profiles.value_overlap({"t": spark.range(3).selectExpr(*columns)})
     assert_same_rows(overlap, [("t.c0", "t.c129", 3, 3, 1.0), ("t.c129", "t.c0", 3, 3, 1.0)])
+
+
+def test_stretches_too_short_for_any_original_are_not_searched(spark, calls_of):
+    # In lower case, the four dotted capitals are eight characters.
+    originals, in_clear = ["Eva Luzo", "İİİİ"], ["open", ", ", "EVA LUZO", "İİİİ"]
+    parts = [("name", it) for it in originals] + [(None, it) for it in in_clear]
+    schema = """table_name string, column_name string, id int,
+        segments array<struct<pii_type: string, original: string>>"""
+    cells = frame(spark, schema, *(("t", "c", n, [part]) for n, part in enumerate(parts)))
+    searches = calls_of(PhraseIndex, "search")
+    with Scratch(spark) as scratch:
+        found = audits.leaks(cells, ["id"], scratch)
+        assert_same_rows(found, [("t", "c", 4, "name", 1), ("t", "c", 5, "name", 1)])
+    ((_, searched),) = searches
+    assert_same_rows(searched.select("id"), [(4,), (5,)])
