@@ -2,8 +2,8 @@ from itertools import accumulate
 
 import pytest
 
-from tests.support.samples import frame, in_order
-from understudy.functions.expressions import literal, named, quoted, running_totals
+from tests.support.samples import final_plan, frame, in_order
+from understudy.functions.expressions import let, literal, named, quoted, running_totals
 
 HOSTILE = ["it's", "\\", "\\'", "\\n", "%\\_", "a`b.c", "--", "\n\x00\x01🙂"]
 VARIABLE = "${spark.master}"
@@ -29,3 +29,10 @@ def test_running_totals_of_every_length(spark):
     arrays = [list(range(3, 3 + size)) for size in range(70)]
     rows = frame(spark, "id int, numbers array<int>", *enumerate(arrays))
     assert in_order(rows, running_totals("numbers")) == [list(accumulate(a)) for a in arrays]
+
+
+def test_a_shared_value_is_handed_on_without_a_copy(spark):
+    rows = frame(spark, "id int, words array<string>", (0, ["a", None]), (1, None))
+    nested = let("_all", "words", let("_first", "get(_all, 0)", "struct(_first, _all)"))
+    assert in_order(rows, nested) == [("a", ["a", None]), (None, None)]
+    assert "transform" not in final_plan(rows.repartition(2).selectExpr(f"{nested} AS value"))
