@@ -1,10 +1,10 @@
-"""How a rewritten table and its notes are stored. The address is made up for the test."""
+"""How a rewritten table and its notes are stored. The addresses are made up for the test."""
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.samples import texts
-from understudy.jobs.work_table import WorkTable
+from understudy.jobs.work_table import FINGERPRINTS, WorkTable, count_originals
 from understudy.operators.rewriting import Anonymizer
 from understudy.plans.treatments import AS_EMAIL
 from understudy.sources.database import Database
@@ -19,3 +19,13 @@ def test_all_parts_are_compact_unless_a_codec_is_chosen(spark, pseudonyms, tmp_p
     WorkTable(database, "people", {"text": AS_EMAIL}).write(Anonymizer(pseudonyms), f"{tmp_path}/t")
     files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert [file.row_group(0).column(1).compression for file in files] == [codec, codec]
+
+
+@pytest.mark.parametrize(("options", "n_digits"), [({}, 32), ({"may_collide": True}, 48)])
+def test_only_stand_ins_that_may_collide_are_noted(spark, pseudonyms, tmp_path, options, n_digits):
+    people = texts(spark, ["eva@example.org", "rui@example.org", "eva@example.org", "none", None])
+    work = WorkTable(Database({"people": people}), "people", {"text": AS_EMAIL}, **options)
+    _, folders = work.write(Anonymizer(pseudonyms), f"{tmp_path}/t")
+    noted = work.notes(folders[FINGERPRINTS])
+    assert max(len(row.note) for row in noted.collect()) == len("email::") + n_digits
+    assert count_originals(spark, [noted]) == {"name": 0, "email": 2, "phone": 0}
