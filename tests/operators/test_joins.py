@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import brute_force as bf
-from tests.support.samples import assert_same_rows, cells, final_plan, frame, texts
+from tests.support.samples import assert_same_rows, cells, final_plan, frame, in_order, texts
 from understudy.functions.characters import WORD
 from understudy.operators.components import connected_components
 from understudy.operators.lexicon_growth import grow_lexicon
 from understudy.operators.persons import identifiers
-from understudy.operators.phrases import PhraseIndex
+from understudy.operators.phrases import PhraseIndex, _sizes
 from understudy.operators.prose import SpanFinder, names_on_file
 from understudy.operators.spelling import near_misses
 from understudy.sources.workspace import Scratch
@@ -57,6 +57,13 @@ def test_runs_that_only_begin_like_a_phrase_are_not_shuffled(spark, tmp_path, is
     assert_same_rows(index.search(searched).select("phrase", "written"), [("The end", "THE END")])
 
 
+def test_a_word_tries_no_size_beyond_its_longest_phrase(spark):
+    slots = [(bits, n) for n in range(1, 33) for bits in (1 << n, (2 << n) - 2, 1 << n | 1 << 40)]
+    slots.append((1 << 40, 1))
+    rows = frame(spark, "id int, bits bigint", *enumerate(bits for bits, _ in slots))
+    assert in_order(rows, _sizes("bits")) == [list(range(1, n + 1)) for _, n in slots]
+
+
 def test_a_hot_name_and_a_hot_row_are_split_among_tasks(as_if_large):
     copies = as_if_large.range(200_000).selectExpr("IF(id % 3 = 0, 'ask Eva', NULL) AS text")
     finder = SpanFinder(names_on_file(cells(as_if_large, ["Eva"])))
