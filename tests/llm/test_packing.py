@@ -1,16 +1,18 @@
 import os
+import random
 import zlib
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_DOCUMENTS, document, frame, prose, tuples
-from understudy.llm import queries
+from understudy.llm import queries, tokenization
 from understudy.llm.packing import assemble, pack
 from understudy.llm.packing_plan import best_fit, fit_patterns, plan_sequences
 from understudy.llm.tokenization import cut_into_pieces
@@ -73,6 +75,35 @@ def test_pieces_hold_the_tokenizers_own_ids(spark, name):
     assert tuples(pieces) == plain_pieces(rows, name, 100)
 
 
+def test_everyday_words_go_straight_to_the_model(calls_of):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoder = tokenization._WordEncoder(tokenizer.to_str())
+    encoder.encode(pa.array(["one, two!! three. four"]))
+    calls = calls_of(encoder, "_by_tokenizer")
+    text = "Hello, AÇÃO!! Straße. Привет it's"
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+    assert calls == [(["it's"],)]
+    assert encoder.encode(pa.array([None, " "]))[1].tolist() == [0, 0, 0]
+
+
+@pytest.mark.parametrize("change", [None, "keeps case", "added token"])
+def test_random_words_get_the_tokenizers_own_ids(change):
+    tokenizer, chance = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), random.Random(2)
+    if change == "keeps case":
+        tokenizer.normalizer = None
+    if change == "added token":
+        tokenizer.add_tokens(["b!?"])
+    # Garbled words, made up for the test.
+    letters = [*tokenization._LETTERS, *"abEİΣ'1\u0301" * 9, "b!?", "<|endoftext|>"]
+    words = (
+        chance.choices(letters, k=1 + n % 5) + chance.choices(tokenization._PUNCTUATION, k=n % 4)
+        for n in range(20_000)
+    )
+    text = " ".join(map("".join, words))
+    ids, _ = tokenization._WordEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text).ids
+
+
 def test_sequences_hold_every_piece_whatever_the_partitioning(spark):
     rows = [document(i, prose(i, i % 45)) for i in range(150)]
     rows += [document(7, None)] * 80 + [document(None, prose(0, 9))] * 2

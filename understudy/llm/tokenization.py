@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
 from string import ascii_lowercase
 
@@ -26,6 +26,21 @@ _WORDS_PER_CALL = 512
 _PROBE_WORDS = ("It's", "naïve,", "42", "'s", "(ΟΔΟΣ)", "\N{COMBINING ACUTE ACCENT}x", "end.")
 _PLAIN_PROBE_WORDS = ("a", "the", "isnt", ascii_lowercase, ascii_lowercase[::-1] * 20)
 
+# An everyday word is a run of Latin or Cyrillic letters, and any punctuation after it.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, chain(range(0x180), range(0x400, 0x460)))
+    if letter.isalpha() and len(letter.lower()) == 1
+)
+_PUNCTUATION = '!"#$%&()*+,./:;=?@_~-'
+
+# Byte-level models spell a byte as in Latin-1, and the unprintable ones as code points from 256.
+_UNPRINTABLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_SPELLINGS = [
+    256 + _UNPRINTABLE_BYTES.index(byte) if byte in _UNPRINTABLE_BYTES else byte
+    for byte in range(256)
+]
+
 
 def cut_into_pieces(
     documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096
@@ -79,6 +94,19 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     return all(ids(gap + gap.join(_PROBE_WORDS) + gap) == alone for gap in gaps)
 
 
+def _heads_and_tails(words: pa.Array) -> list[pa.Array]:
+    """Each everyday word's letters in lower case, and its punctuation. Other words stay whole."""
+    words = words.cast(pa.string())
+    heads, tails = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LETTERS)
+    is_everyday = pc.equal(pc.ascii_rtrim(tails, _PUNCTUATION), "")
+    heads = pc.if_else(is_everyday, pc.utf8_lower(heads), words)
+    return [heads, pc.if_else(is_everyday, tails, "")]
+
+
+def _byte_spelled(word: str) -> str:
+    return word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)
+
+
 class _TextEncoder:
     """Runs the tokenizer on each text."""
 
@@ -107,6 +135,9 @@ class _WordEncoder(_TextEncoder):
     Those include all frequent ones, so only about a tenth of the words reach the tokenizer.
     Most tokenizers neither change nor split a plain word of the letters a to z. Where that is so,
     such words go straight to the tokenizer's model, which takes a third of the time.
+
+    Where the tokenizer only lower-cases an everyday word and splits off its punctuation, Arrow does
+    that beforehand. Then all forms of a word share one entry, which also comes from the model.
     """
 
     def __init__(self, definition: str):
@@ -116,22 +147,33 @@ class _WordEncoder(_TextEncoder):
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, WHITE_SPACE, lower_case=False)
-        entries = self._look_up(words.vocabulary)[words.codes]
-        starts, lengths = offsets_of(self._lengths), self._lengths[entries]
-        ids = self._ids[ranges(starts[entries], lengths)]
+        entries = self._entries(words.vocabulary)
+        starts, part_lengths = offsets_of(self._lengths), self._lengths[entries]
+        word_ids = self._ids[ranges(starts[entries].ravel(), part_lengths.ravel())]
+        word_lengths = part_lengths.sum(axis=1)
+        lengths = word_lengths[words.codes]
+        ids = word_ids[ranges(offsets_of(word_lengths)[words.codes], lengths)]
 
         n_kept = min(len(self._words), _MOST_REMEMBERED_WORDS)
         self._words, self._lengths = self._words[:n_kept], self._lengths[:n_kept]
         self._ids = self._ids[: starts[n_kept]]
         return ids, offsets_of(lengths)[words.offsets]
 
+    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
+        """A row for each word, with the entries of its parts."""
+        if not self._splits_everyday_words:
+            return self._look_up(vocabulary)[:, None]
+        parts = pa.concat_arrays(_heads_and_tails(vocabulary)).cast(pa.binary()).dictionary_encode()
+        return self._look_up(parts.dictionary)[parts.indices.to_numpy()].reshape(2, -1).T
+
     def _look_up(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's entry among the remembered ones, after adding those that are new."""
         places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         entries = np.full(len(vocabulary), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = np.flatnonzero(entries < 0)
-        is_plain = pc.match_substring_regex(vocabulary.take(unknown), "^[a-z]+$")
+        plain = f"^[{_LETTERS.lower() if self._splits_everyday_words else ascii_lowercase}]+$"
+        is_plain = pc.match_substring_regex(vocabulary.take(unknown).cast(pa.string()), plain)
         is_direct = is_plain.to_numpy(zero_copy_only=False) & self._keeps_plain_words
         for chosen, encode in ((is_direct, self._by_model), (~is_direct, self._by_tokenizer)):
             entries[unknown[chosen]] = len(self._words) + np.arange(chosen.sum())
@@ -154,6 +196,22 @@ class _WordEncoder(_TextEncoder):
         has_added_words = any(token.content.isalpha() for token in added.values())
         return not has_added_words and self._by_model(probes) == self._by_tokenizer(probes)
 
+    @cached_property
+    def _splits_everyday_words(self) -> bool:
+        """Whether a word's ids are those of its head and tail, for any letters and signs."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if normalizer := self._tokenizer.normalizer:
+            added += list(map(normalizer.normalize_str, added))
+        if any(set(content) <= set(_LETTERS + _PUNCTUATION) for content in added):
+            return False
+        probes = [f"{letter}a{letter * 2}{end}" for letter in _LETTERS for end in ("", ".")]
+        probes += map("".join, product(["The"], _PUNCTUATION, ["", *_PUNCTUATION]))
+        probes.append(_LETTERS + _PUNCTUATION * 3)
+        heads, tails = (part.to_pylist() for part in _heads_and_tails(pa.array(probes)))
+        apart, _ = self._by_tokenizer(list(chain.from_iterable(zip(heads, tails, strict=True))))
+        whole, _ = self._by_tokenizer(probes)
+        return apart == whole and self._by_model(heads) == self._by_tokenizer(heads)
+
     def _by_tokenizer(self, words: list[str]) -> tuple[list[int], list[int]]:
         """The ids of all words, and how many each has."""
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -161,5 +219,6 @@ class _WordEncoder(_TextEncoder):
         return encoding.ids, np.bincount(owners, minlength=len(words)).tolist()
 
     def _by_model(self, words: list[str]) -> tuple[list[int], list[int]]:
-        per_word = list(map(self._tokenizer.model.tokenize, words))
+        spelled = [word if word.isascii() else _byte_spelled(word) for word in words]
+        per_word = list(map(self._tokenizer.model.tokenize, spelled))
         return [token.id for tokens in per_word for token in tokens], list(map(len, per_word))
